@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -82,9 +83,14 @@ def store(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFra
     return read_parquet(df.sparkSession, path, df.schema)
 
 
-def read_nested(spark: SparkSession, path: str) -> DataFrame:
-    """Every Parquet file below ``path``, however its folders are named and nested."""
-    return spark.read.option("recursiveFileLookup", "true").parquet(path)
+def read_nested(spark: SparkSession, path: str, schema_if_empty: StructType) -> DataFrame:
+    """Every Parquet file below an existing folder, however its subfolders are named and nested."""
+    try:
+        return spark.read.option("recursiveFileLookup", "true").parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return no_rows(spark, schema_if_empty)
 
 
 def save_clustered(df: DataFrame, table: str, path: str, key: str, buckets: int, sort_by: Sequence[str] = ()) -> DataFrame:

@@ -71,6 +71,14 @@ def write_tables(folder: Path, **tables: Iterable[tuple | dict]) -> str:
     return str(folder)
 
 
+def write_files(folder: Path, contents: dict[str, str]) -> str:
+    """A folder with text files at the given relative paths."""
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(content, encoding="utf-8")
+    return str(folder)
+
+
 def read_records(data_dir: str, table: str) -> list[dict]:
     """A table's rows, read without Spark."""
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
@@ -113,8 +121,8 @@ def assert_rows(actual: DataFrame | pa.Table | Iterable[tuple], expected: DataFr
 def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
     """The DataFrame has the columns, types and rows that the SQL gives in DuckDB."""
     found, wanted = actual.toArrow(), run_sql(data_dir, sql)
-    assert found.schema.names == wanted.schema.names
-    assert found.schema.types == wanted.schema.types
+    assert found.schema.names == wanted.schema.names, found.schema.names
+    assert found.schema.types == wanted.schema.types, found.schema.types
     assert_rows(found, wanted)
 
 
