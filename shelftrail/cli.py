@@ -4,30 +4,30 @@ from __future__ import annotations
 
 import argparse
 import datetime
-import importlib
 import inspect
-import pkgutil
+import logging
 import sys
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from shelftrail import plans
+from shelftrail.jobs import JOBS, TOPICS, Job, purpose
 from shelftrail.operators.data_tests import DataTestsFailed, require_passed
-from shelftrail.operators.days import today
+from shelftrail.operators.days import resolve_phrase, today
 from shelftrail.plans.extraction.export import extract_all_shops
 from shelftrail.plans.marts.backfill import backfill
 from shelftrail.plans.marts.facts import GRAINS
 from shelftrail.plans.marts.incremental import load_newest_day
 from shelftrail.plans.marts.store import Mart
 from shelftrail.plans.staging.stage import StagingArea
+from shelftrail.plans.warehouse.history import DailyHistory
 from shelftrail.plans.warehouse.loads import load_day, load_everything
 from shelftrail.session import build_session
-from shelftrail.shops import WAREHOUSE_SHOPS, Shop, choose_shops, read_shops
+from shelftrail.shops import ALL_SHOPS, WAREHOUSE_SHOPS, Shop, choose_shops, read_shops
 from shelftrail.sources.jdbc import URL_VARIABLE, JdbcWarehouse
-from shelftrail.sources.landing import stream_feed_files
+from shelftrail.sources.landing import FeedFolder
 from shelftrail.sources.parquet import write_parquet
-from shelftrail.sources.warehouse import ParquetWarehouse, Warehouse
+from shelftrail.sources.warehouse import LOAD_MODES, ParquetWarehouse, Warehouse
 from shelftrail.streaming.categories import CrawlSessions, DailyCategoryStats
 from shelftrail.streaming.facts import FactAppender
 from shelftrail.streaming.job import stream_observations
@@ -43,29 +43,81 @@ OBSERVATION_STREAMS = {
 }
 
 
-def table_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions under ``plans`` that need nothing but a session and a data folder, by name."""
-    jobs = {}
-    for found in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
-        for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-            parameters = inspect.signature(function).parameters.values()
-            required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
-            if required == ["spark", "data_dir"] and not name.startswith(("_", "read_")):
-                jobs[name] = function
-    return jobs
+class UsageError(Exception):
+    """The options make no sense together."""
+
+
+def _day(text: str) -> datetime.date:
+    """A day written as 2024-12-03, as 20241203, or as a phrase such as 'yesterday'."""
+    return datetime.date.fromisoformat(text) if text[-1:].isdigit() else resolve_phrase(text)
+
+
+def _file_date(text: str) -> str:
+    return _day(text).strftime("%Y%m%d")
 
 
 def _shops(spark: SparkSession, options: argparse.Namespace) -> list[Shop]:
-    return choose_shops(read_shops(spark, options.config) if options.config else WAREHOUSE_SHOPS, options.shop)
+    built_in = ALL_SHOPS if options.shop else WAREHOUSE_SHOPS
+    shops = choose_shops(read_shops(spark, options.config) if options.config else built_in, options.shop)
+    if not shops:
+        raise UsageError(f"no shop is configured under the names {options.shop}")
+    return shops
 
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     return ParquetWarehouse(spark, options.warehouse) if options.warehouse else JdbcWarehouse.from_environment(spark)
 
 
+def _settable(job: Job) -> dict[str, object]:
+    """The parameters of a job that ``--set`` can change, with their defaults."""
+    parameters = inspect.signature(job).parameters
+    return {name: parameters[name].default for name in parameters if name not in ("spark", "data_dir", "output_dir")}
+
+
+def _like(default: object, text: str) -> object:
+    """A parameter's text as a value of the same kind as its default; lists are separated by commas."""
+    match default:
+        case bool():
+            return {"true": True, "false": False}[text]
+        case datetime.date():
+            return _day(text)
+        case tuple():
+            return tuple(text.split(","))
+        case None:
+            return text
+    return type(default)(text)
+
+
+def _job_arguments(job: Job, options: argparse.Namespace) -> dict[str, object]:
+    arguments = {"output_dir": options.output} if "output_dir" in inspect.signature(job).parameters else {}
+    defaults = _settable(job)
+    for setting in options.set:
+        name, _, text = setting.partition("=")
+        try:
+            arguments[name] = _like(defaults[name], text)
+        except (KeyError, ValueError) as error:
+            raise UsageError(f"cannot set {setting!r}; {job.__name__} takes {defaults}") from error
+    return arguments
+
+
+def _list_jobs() -> None:
+    """List the jobs that 'run' takes, with their purposes and parameters."""
+    for topic, jobs in TOPICS.items():
+        print(f"\n{topic}")
+        for job in jobs:
+            parameters = ", ".join(_settable(job))
+            print(f"  {job.__name__:28} {purpose(job)}" + (f" [{parameters}]" if parameters else ""))
+
+
+def _run(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a job over a folder of tables and write its result to OUTPUT/JOB."""
+    job = JOBS[options.job]
+    write_parquet(job(spark, options.data, **_job_arguments(job, options)), f"{options.output}/{options.job}")
+
+
 def _extract(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Turn fetched pages into numbered feed files."""
-    extract_all_shops(spark, options.data, options.output, options.shop)
+    """Turn fetched pages into numbered feed files in OUTPUT/landing."""
+    extract_all_shops(spark, options.data, options.output, options.shop or ())
 
 
 def _stage(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -74,8 +126,9 @@ def _stage(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Replace the warehouse tables by everything that is staged."""
-    load_everything(StagingArea(spark, options.staging), _warehouse(spark, options), _shops(spark, options))
+    """Load everything that is staged, by default in place of the warehouse tables."""
+    staging = StagingArea(spark, options.staging)
+    load_everything(staging, _warehouse(spark, options), _shops(spark, options), options.mode)
 
 
 def _append(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -84,12 +137,18 @@ def _append(spark: SparkSession, options: argparse.Namespace) -> None:
     load_day(staging, _warehouse(spark, options), options.date, shops=_shops(spark, options))
 
 
+def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take observations, however late, into a history stored by day."""
+    arrivals = spark.read.parquet(options.input)
+    DailyHistory(spark, options.output, arrivals.schema).take_in(arrivals, options.load_id)
+
+
 def _mart(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the warehouse's newest day into each shop's star schema and test it."""
-    reports = []
+    warehouse, reports = _warehouse(spark, options), []
     for shop in _shops(spark, options):
         mart = Mart(spark, f"{options.output}/{shop.name}", options.calendar_end)
-        load_newest_day(mart, _warehouse(spark, options).read(shop.name), shop, grain=options.grain)
+        load_newest_day(mart, warehouse.read(shop.prices_table), shop, grain=options.grain)
         mart.write_calendar()
         reports.append(mart.test())
     for report in reports:
@@ -97,83 +156,89 @@ def _mart(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Load the daily fact over all history, resuming after the last finished month."""
+    """Load each shop's star schema over all history, resuming after the last finished month."""
+    warehouse = _warehouse(spark, options)
     for shop in _shops(spark, options):
-        backfill(Mart(spark, f"{options.output}/{shop.name}"), _warehouse(spark, options).read(shop.name), shop)
-
-
-def _run(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run a job over a folder of tables and write its result to OUTPUT/JOB."""
-    job = table_jobs()[options.job]
-    stores_tables = "output_dir" in inspect.signature(job).parameters
-    result = job(spark, options.data, output_dir=options.output) if stores_tables else job(spark, options.data)
-    write_parquet(result, f"{options.output}/{options.job}")
+        mart = Mart(spark, f"{options.output}/{shop.name}")
+        backfill(mart, warehouse.read(shop.prices_table), shop, grain=options.grain)
 
 
 def _stream_files(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Stage feed files as they land."""
-    running = [
-        FileStager(spark, f"{options.output}/{shop.name}", shop).start(
-            stream_feed_files(spark, options.landing, shop.name), options.every
-        )
-        for shop in _shops(spark, options)
-    ]
-    while any(query.isActive for query in running):
-        for query in running:
-            query.awaitTermination(1)
-    for query in running:
-        query.awaitTermination()
+    """Stage one shop's feed files as they land."""
+    shop, *others = _shops(spark, options)
+    if others:
+        raise UsageError("a stream follows one shop; choose it with --shop")
+    landing = FeedFolder(spark, options.landing, shop.name)
+    FileStager(spark, f"{options.output}/{shop.name}", shop).run(landing.stream(options.batch_files), options.every)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a table current from a folder of arriving observations."""
     job = OBSERVATION_STREAMS[options.stream](spark, options.output)
-    job.start(stream_observations(spark, options.input), options.every).awaitTermination()
+    job.run(stream_observations(spark, options.input, options.batch_files), options.every)
+
+
+_ARGUMENTS = {
+    "job": {"choices": list(JOBS), "metavar": "JOB", "help": "the job's name, as the command 'jobs' lists it"},
+    "stream": {"choices": list(OBSERVATION_STREAMS)},
+    "--data": {"required": True, "help": "folder of input tables, each TABLE.parquet, or a Parquet warehouse"},
+    "--input": {"required": True, "help": "folder of Parquet files with observations"},
+    "--landing": {"required": True, "help": "folder of feed files, each SHOP/yyyymmdd-NNN.json"},
+    "--staging": {"required": True, "help": "folder of staged Parquet"},
+    "--output": {"required": True, "help": "folder to write to"},
+    "--load-id": {"required": True, "help": "a name for this load; a name already taken in is skipped"},
+    "--warehouse": {"help": f"folder of a Parquet warehouse; by default the database at ${URL_VARIABLE}"},
+    "--mode": {"choices": LOAD_MODES, "default": "replace", "help": "what becomes of the rows already there"},
+    "--shop": {"action": "append", "help": "a shop to process; may be repeated"},
+    "--config": {"help": "JSON file of shop definitions to use instead of the built-in ones"},
+    "--date": {"type": _file_date, "help": "file date, such as 20241203, yesterday or 2_days_ago"},
+    "--grain": {"choices": list(GRAINS), "default": "second", "help": "one price per product and day or second"},
+    "--calendar-end": {"type": _day, "default": today(), "help": "last day of the calendar; today by default"},
+    "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a parameter of the job"},
+    "--every": {"help": "keep running at this interval, such as '5 minutes'; by default stop when caught up"},
+    "--batch-files": {"type": int, "help": "most files in one batch; by default all that have arrived"},
+}
+
+_COMMANDS: dict[str, tuple[Callable, str]] = {
+    "jobs": (_list_jobs, ""),
+    "run": (_run, "job --data --output --set"),
+    "extract": (_extract, "--data --output --shop"),
+    "stage": (_stage, "--landing --staging --date --shop --config"),
+    "load": (_load, "--staging --warehouse --mode --shop --config"),
+    "append": (_append, "--staging --warehouse --date --shop --config"),
+    "archive": (_archive, "--input --output --load-id"),
+    "mart": (_mart, "--warehouse --output --grain --calendar-end --shop --config"),
+    "backfill": (_backfill, "--warehouse --output --grain --shop --config"),
+    "stream-files": (_stream_files, "--landing --output --every --batch-files --shop --config"),
+    "stream": (_stream, "stream --input --output --every --batch-files"),
+}
 
 
 def _parser() -> argparse.ArgumentParser:
-    arguments = {
-        "job": {"choices": sorted(table_jobs()), "metavar": "JOB", "help": "one of: %(choices)s"},
-        "stream": {"choices": list(OBSERVATION_STREAMS)},
-        "--data": {"required": True, "help": "folder of input tables, each TABLE.parquet"},
-        "--input": {"required": True, "help": "folder to which Parquet files of observations are added"},
-        "--landing": {"required": True, "help": "folder of feed files, each SHOP/yyyymmdd-NNN.json"},
-        "--staging": {"required": True, "help": "folder of staged Parquet"},
-        "--output": {"required": True, "help": "folder to write to"},
-        "--warehouse": {"help": f"folder of a Parquet warehouse; by default the database at ${URL_VARIABLE}"},
-        "--shop": {"action": "append", "help": "a shop to process, may be repeated; all by default"},
-        "--config": {"help": "JSON file of shop definitions to use instead of the built-in ones"},
-        "--date": {"help": "file date, yyyymmdd"},
-        "--grain": {"choices": list(GRAINS), "default": "second", "help": "one price per product and day or second"},
-        "--calendar-end": {"type": datetime.date.fromisoformat, "default": today(), "help": "today by default"},
-        "--every": {"help": "keep running at this interval, such as '5 minutes'; by default stop when caught up"},
-    }
-    commands = {
-        "extract": (_extract, "--data --output --shop"),
-        "stage": (_stage, "--landing --staging --date --shop --config"),
-        "load": (_load, "--staging --warehouse --shop --config"),
-        "append": (_append, "--staging --warehouse --date --shop --config"),
-        "mart": (_mart, "--warehouse --output --grain --calendar-end --shop --config"),
-        "backfill": (_backfill, "--warehouse --output --shop --config"),
-        "run": (_run, "job --data --output"),
-        "stream-files": (_stream_files, "--landing --output --every --shop --config"),
-        "stream": (_stream, "stream --input --output --every"),
-    }
     parser = argparse.ArgumentParser(prog="shelftrail", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, (action, names) in commands.items():
+    for name, (action, arguments) in _COMMANDS.items():
         command = subparsers.add_parser(name, help=action.__doc__, description=action.__doc__)
         command.set_defaults(action=action)
-        for argument in names.split():
-            command.add_argument(argument, **arguments[argument])
+        for argument in arguments.split():
+            command.add_argument(argument, **_ARGUMENTS[argument])
     return parser
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command. The exit status is 1 if data tests failed."""
-    options = _parser().parse_args(arguments)
+    """Run one command. The exit status is 1 if data tests failed and 2 for wrong options."""
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if options.action is _list_jobs:
+        _list_jobs()
+        return 0
+
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("shelftrail").setLevel(logging.INFO)
     try:
         options.action(spark or build_session(), options)
+    except UsageError as error:
+        parser.error(str(error))
     except DataTestsFailed as failure:
         print(f"data tests failed: {failure}", file=sys.stderr)
         return 1

@@ -12,12 +12,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
-
+from shelftrail.functions.reuse import computed_once
 
-def _once(value: Column, use) -> Column:
-    """Apply ``use`` to a costly value without Spark computing it again for every mention."""
-    return F.get(F.transform(F.array(value), use), 0)
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 
 
 def parse_document(text: Column | str, data_type: str) -> Column:
@@ -32,13 +29,13 @@ def parse_document(text: Column | str, data_type: str) -> Column:
         whole = result["reached_the_end"] & result["damage"].isNull() & (F.size(result["values"]) == 1)
         return F.when(whole, F.get(result["values"], 0))
 
-    return _once(parsed, only_value)
+    return computed_once(parsed, only_value)
 
 
 def parse_object_array(text: Column | str, element_type: str) -> Column:
     """The elements of a JSON array of objects; null for any other text."""
     elements = parse_document(text, f"array<{element_type}>")
-    return _once(elements, lambda array: F.when(F.forall(array, F.isnotnull), array))
+    return computed_once(elements, lambda array: F.when(F.forall(array, F.isnotnull), array))
 
 
 def parse_records(text: Column | str, fields: Iterable[str]) -> Column:
@@ -55,7 +52,7 @@ def from_json_text(text: Column, data_type: str) -> Column:
     """Give one field of :func:`parse_records` its declared type, null if it has another."""
     if data_type.startswith(("struct", "array", "map")):
         return F.from_json(text, data_type)
-    return text.try_cast(data_type)
+    return text if data_type == "string" else text.try_cast(data_type)
 
 
 def json_type(value: Column) -> Column:

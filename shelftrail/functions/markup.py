@@ -1,14 +1,20 @@
-"""Pick text and attributes out of HTML by CSS selectors.
+"""Pick text and attributes out of HTML by tag, class and attribute.
 
-Spark has no HTML parser, so this one step runs in Python on Arrow batches. It only finds raw
-values; all cleaning is left to Spark expressions.
+Spark has no HTML reader, so this one step runs in Python on Arrow batches. It only finds raw
+values; all cleaning is left to Spark expressions. Pages are the bulk of all input, so a page is cut
+into tags by a single regular expression, and only what is asked for gets decoded.
 """
 
 from __future__ import annotations
 
+import html
+import html.entities
 import re
-from collections.abc import Mapping
-from html.parser import HTMLParser
+import sys
+from bisect import bisect_right
+from collections.abc import Mapping, Set
+from functools import cache
+from operator import attrgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -26,12 +32,26 @@ _BLOCKS = _HEADINGS | frozenset(
     "address article aside blockquote dd details div dl dt fieldset figcaption figure footer form "
     "header li main menu nav ol p pre section table ul".split()
 )
-_CELLS = frozenset("caption table td th template".split())
-_UNRENDERED = frozenset("script style template".split())
+_CELLS = frozenset("caption table td th".split())
 _LIST_ITEM_LIMITS = _BLOCKS - {"address", "div", "p"}
 
+_MARKUP = re.compile(
+    r"""<(?:
+        !--(?:-?>|.*?(?:--!?>|\Z))                                           # a comment
+      | (script|style|template|textarea|title)[\s/>].*?(?:</\1[^>]*>|\Z)     # an element that shows no content
+      | (/?[a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>     # a tag and its attributes
+      | [a-z].*                                                              # a tag that the page ends in
+      | [!?/][^>]*+>?                                                        # a doctype or the like
+    )""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+_ENTITY = re.compile(r"&(#?[0-9A-Za-z]+[;=]?)")
 _SELECTOR_STEP = re.compile(r'(?=\S)([\w-]*)(?:\.([\w-]+))?(?:\[([\w-]+)="([^"]*)"\])?(?:\s+|$)')
 
+# A selector, outermost element first: the tag, class, attribute and value each must have; '' for any.
+_Steps = tuple[tuple[str, str, str, str], ...]
+
 
 class Pick(NamedTuple):
     """An attribute, or else the text, of the first match in a block; no selector means the block."""
@@ -40,107 +60,130 @@ class Pick(NamedTuple):
     attribute: str | None = None
 
 
+def _decode_entity(entity: re.Match) -> str:
+    """In an attribute only a complete entity counts, so that a URL keeps its '&copy=1'."""
+    is_complete = entity[1].startswith("#") or entity[1] in html.entities.html5
+    return html.unescape(entity[0]) if is_complete else entity[0]
+
+
+def _read_attributes(source: str) -> dict[str, str]:
+    attributes: dict[str, str] = {}
+    for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(source):
+        value = double_quoted or single_quoted or bare
+        attributes.setdefault(name.lower(), _ENTITY.sub(_decode_entity, value) if "&" in value else value)
+    return attributes
+
+
 class _Element:
-    __slots__ = ("tag", "attributes", "classes", "parent", "hidden", "start", "end", "text_start", "text_end")
+    """A tag with the ``source`` of its attributes. It holds the page's texts from ``start`` up to ``end``."""
 
-    def fits(self, tag: str, css_class: str, attribute: str, value: str) -> bool:
-        return (
-            (not css_class or css_class in self.classes)
-            and (not tag or tag == self.tag)
-            and (not attribute or self.attributes.get(attribute) == value)
-        )
+    __slots__ = ("tag", "source", "parent", "start", "end")
+
+    def __init__(self, tag: str, source: str, parent: _Element | None, start: int) -> None:
+        self.tag, self.source, self.parent, self.start = tag, source, parent, start
+        self.end = start if tag in _VOID else sys.maxsize
+
+
+class _Page:
+    """A page's elements in document order, with unclosed and stray tags mended as browsers do."""
 
-    def matches(self, steps: list[tuple[str, ...]]) -> bool:
-        if self.hidden or not self.fits(*steps[-1]):
+    def __init__(self, markup: str) -> None:
+        # Splitting gives a text, the three groups of the markup after it, the next text, and so on.
+        parts = _MARKUP.split(markup.replace("\r\n", "\n").replace("\r", "\n"))
+        self.texts = parts[::4]
+        self.elements: list[_Element] = []
+        self.attributes = cache(_read_attributes)
+        self._matches: dict[_Steps, list[_Element]] = {}
+        self._open: _Element | None = None
+        self._paragraph_began = False
+        for place, (tag, source) in enumerate(zip(parts[2::4], parts[3::4]), start=1):
+            if tag and tag[0] == "/":
+                self._end_tag(tag[1:].lower(), place)
+            elif tag:
+                self._start_tag(tag.lower(), source, place)
+
+    def find(self, steps: _Steps) -> list[_Element]:
+        if steps not in self._matches:
+            css_class = steps[-1][1]
+            likely = [element for element in self.elements if css_class in element.source]
+            self._matches[steps] = [element for element in likely if self._is_match(element, steps)]
+        return self._matches[steps]
+
+    def pick(self, block: _Element, steps: _Steps, attribute: str | None) -> str | None:
+        found = block
+        if steps:
+            matches = self.find(steps)
+            first = bisect_right(matches, block.start, key=attrgetter("start"))
+            if first == len(matches) or matches[first].start >= block.end:
+                return None
+            found = matches[first]
+        if attribute:
+            return self.attributes(found.source).get(attribute)
+        return "".join(map(html.unescape, self.texts[found.start : found.end]))
+
+    def _is_match(self, element: _Element, steps: _Steps) -> bool:
+        if not self._fits(element, *steps[-1]):
             return False
-        missing, ancestor = len(steps) - 1, self.parent
+        missing, ancestor = len(steps) - 1, element.parent
         while missing and ancestor:
-            missing -= ancestor.fits(*steps[missing - 1])
+            missing -= self._fits(ancestor, *steps[missing - 1])
             ancestor = ancestor.parent
         return not missing
 
+    def _fits(self, element: _Element, tag: str, css_class: str, attribute: str, value: str) -> bool:
+        return (
+            (not tag or tag == element.tag)
+            and (not css_class or css_class in self.attributes(element.source).get("class", "").split())
+            and (not attribute or self.attributes(element.source).get(attribute) == value)
+        )
 
-class _Page(HTMLParser):
-    """A page's elements in document order, with unclosed and stray tags mended as browsers do."""
-
-    def __init__(self, html: str) -> None:
-        super().__init__()
-        self.elements: list[_Element] = []
-        self.texts: list[str] = []
-        self.current: _Element | None = None
-        self.feed(html.replace("\r\n", "\n").replace("\r", "\n"))
-        self.close()
-
-    def handle_starttag(self, tag, attrs):
-        if tag == "li":
-            self._close({"li"}, _LIST_ITEM_LIMITS)
+    def _start_tag(self, tag: str, source: str, place: int) -> None:
+        if tag in ("a", "li"):
+            self._close({tag}, _BLOCKS if tag == "a" else _LIST_ITEM_LIMITS, place)
         if tag in _BLOCKS:
-            self._close({"p"}, _BLOCKS)
-        elif tag == "a":
-            self._close({"a"}, _BLOCKS)
-        element = _Element()
-        element.tag, element.parent = tag, self.current
-        element.attributes = {name: value or "" for name, value in reversed(attrs)}
-        element.classes = element.attributes.get("class", "").split()
-        element.hidden = tag in _UNRENDERED or (self.current is not None and self.current.hidden)
+            if self._paragraph_began:
+                self._close({"p"}, _BLOCKS, place)
+            self._paragraph_began = tag == "p"
+        element = _Element(tag, source, self._open, place)
         self.elements.append(element)
-        element.start, element.text_start = len(self.elements), len(self.texts)
-        if tag in _VOID:
-            element.end, element.text_end = element.start, element.text_start
-        else:
-            element.end = element.text_end = None
-            self.current = element
-
-    handle_startendtag = handle_starttag
-
-    def handle_endtag(self, tag):
-        if tag not in ("body", "html"):
-            structural = tag in _BLOCKS or tag in _CELLS
-            self._close(_HEADINGS if tag in _HEADINGS else {tag}, _CELLS if structural else _BLOCKS)
+        if tag not in _VOID:
+            self._open = element
 
-    def handle_data(self, data):
-        if self.current is None or not self.current.hidden:
-            self.texts.append(data)
+    def _end_tag(self, tag: str, place: int) -> None:
+        if self._open and self._open.tag == tag:
+            self._open.end, self._open = place, self._open.parent
+        elif tag not in ("body", "html"):
+            is_structural = tag in _BLOCKS or tag in _CELLS
+            self._close(_HEADINGS if tag in _HEADINGS else {tag}, _CELLS if is_structural else _BLOCKS, place)
 
-    def _close(self, tags, limits):
+    def _close(self, tags: Set[str], limits: Set[str], place: int) -> None:
         """Close the nearest open element among ``tags``, unless one of ``limits`` is nearer."""
-        target = self.current
+        target = self._open
         while target and target.tag not in tags:
             target = None if target.tag in limits else target.parent
-        while target and self.current is not target.parent:
-            self.current.end, self.current.text_end = len(self.elements), len(self.texts)
-            self.current = self.current.parent
-
-    def pick(self, block: _Element, steps: list[tuple[str, ...]], attribute: str | None) -> str | None:
-        inside = self.elements[block.start : block.end]
-        found = next((element for element in inside if element.matches(steps)), None) if steps else block
-        if found is None:
-            return None
-        return found.attributes.get(attribute) if attribute else "".join(self.texts[found.text_start : found.text_end])
+        while target and self._open is not target.parent:
+            self._open.end, self._open = place, self._open.parent
 
 
-def select_blocks(html: Column | str, block: str, picks: Mapping[str, Pick]) -> Column:
-    """One struct of ``picks`` for each element matching ``block``; null for an unreadable page.
+def select_blocks(page: Column | str, block: str, picks: Mapping[str, Pick]) -> Column:
+    """One struct of ``picks`` for each element of the HTML ``page`` that matches ``block``.
 
     A selector is a chain of descendants, each written ``tag.class[attribute="value"]`` with any
-    part left out. Entities are decoded; comments, scripts and templates are ignored.
+    part left out. Entities are decoded; comments, scripts and templates are ignored. Any text is
+    some page, so this never fails; a null page gives null.
     """
-    block_steps = _SELECTOR_STEP.findall(block)
-    wanted = [(_SELECTOR_STEP.findall(pick.selector), pick.attribute) for pick in picks.values()]
+    block_steps = tuple(_SELECTOR_STEP.findall(block))
+    wanted = [(tuple(_SELECTOR_STEP.findall(pick.selector)), pick.attribute) for pick in picks.values()]
     arrow_type = pa.list_(pa.struct([(name, pa.string()) for name in picks]))
 
-    def blocks_of(text: str | None) -> list[tuple] | None:
-        if text is None:
-            return None
-        try:
-            page = _Page(text)
-        except (AssertionError, ValueError):
+    def blocks_of(content: bytes | None) -> list[tuple] | None:
+        if content is None:
             return None
-        found = (element for element in page.elements if element.matches(block_steps))
-        return [tuple(page.pick(element, *pick) for pick in wanted) for element in found]
+        parsed = _Page(content.decode(errors="replace"))
+        return [tuple(parsed.pick(found, *pick) for pick in wanted) for found in parsed.find(block_steps)]
 
     @F.arrow_udf("array<struct<" + ",".join(f"`{name}`:string" for name in picks) + ">>")
     def html_blocks(pages: pa.Array) -> pa.Array:
-        return pa.array([blocks_of(page.as_py()) for page in pages], arrow_type)
+        return pa.array([blocks_of(content.as_py()) for content in pages.cast(pa.large_binary())], arrow_type)
 
-    return html_blocks(html)
+    return html_blocks(page)

@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelftrail.functions.reuse import computed_once
+
 # What is deleted from a printed price, and what is kept of the rest with and without decimals.
 _PRICE_NOISE = r"[^\d|.]+"
 _DECIMAL_PRICE = r"^\d*\.?\d{0,2}"
 _WHOLE_PRICE = r"^\d*"
 
 _NUMBER = r"^[+-]?(?:\d++\.?\d*+|\.\d++)\z"
-_PACK_SIZE = r"^(?:(\d{1,6})x)?(\d{1,6}(?:\.\d{1,3})?)(g|kg|ml|l|pcs)\z"
+_PACK_SIZE = r"^(?:\d{1,6}x)?\d{1,6}(?:\.\d{1,3})?(g|kg|ml|l|pcs)\z"
 SIZE_IN_NAME = r"(?i)\b(?:\d++ ?x ?)?\d++(?:\.\d++)? ?(?:g|kg|ml|l|pcs)\b"
 
 
@@ -65,13 +67,21 @@ def percentage(text: Column | str) -> Column:
 
 
 def pack_size(text: Column | str) -> Column:
-    """A size such as '2 x 1.5 L' as ``struct<quantity, unit>``: an exact decimal of g, ml or pcs."""
-    compact = F.replace(F.lower(text), F.lit(" "))
-    count, number, unit = (F.regexp_extract(compact, _PACK_SIZE, group) for group in (1, 2, 3))
-    packs = F.coalesce(count.try_cast("decimal(6)"), F.lit(1))
-    quantity = packs * number.try_cast("decimal(9,3)") * F.when(unit.isin("kg", "l"), 1000).otherwise(1)
-    base_unit = F.when(unit == "kg", "g").when(unit == "l", "ml").when(unit != "", unit)
-    return F.struct(quantity.alias("quantity"), base_unit.alias("unit"))
+    """A size such as '2 x 1.5 L' as ``struct<quantity, unit>``: an exact decimal of g, ml or pcs.
+
+    Case and spaces don't matter. Anything else, such as 'Each', gives null.
+    """
+
+    def measured(compact: Column) -> Column:
+        unit = F.regexp_extract(compact, _PACK_SIZE, 1)
+        factors = F.btrim(compact, unit)
+        packs = F.when(compact.contains("x"), F.substring_index(compact, "x", 1).cast("decimal(6)")).otherwise(1)
+        each = F.substring_index(factors, "x", -1).cast("decimal(9,3)")
+        quantity = packs * each * F.when(unit.isin("kg", "l"), 1000).otherwise(1)
+        base_unit = F.when(compact.endswith("g"), "g").when(compact.endswith("l"), "ml").otherwise("pcs")
+        return F.when(compact.rlike(_PACK_SIZE), F.struct(quantity.alias("quantity"), base_unit.alias("unit")))
+
+    return computed_once(F.replace(F.lower(text), F.lit(" ")), measured)
 
 
 def size_in_name(name: Column | str) -> Column:

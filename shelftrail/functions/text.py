@@ -51,11 +51,6 @@ def word_set(name: Column | str) -> Column:
     return F.sort_array(F.array_distinct(spaced_words(F.regexp_replace(name, "[^A-Za-z0-9]+", " "))))
 
 
-def has_words(name: Column | str) -> Column:
-    """Whether :func:`word_set` would find anything, without the cost of building it."""
-    return F.rlike(name, F.lit("[A-Za-z0-9]"))
-
-
 def file_date(file_name: Column | str) -> Column:
     """The date part of ``yyyymmdd-NNN.json``; a name without '-' stands for itself."""
     return F.substring_index(file_name, "-", 1)

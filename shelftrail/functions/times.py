@@ -57,9 +57,14 @@ def epoch_seconds(time: Column | str) -> Column:
     return midnight_seconds(time) + F.hour(time) * 3600 + F.minute(time) * 60 + F.second(time)
 
 
-def epoch_micros(time: Column | str) -> Column:
-    """Epoch microseconds."""
-    return F.timestamp_diff("MICROSECOND", moment(_EPOCH), time)
+def as_instant(time: Column | str) -> Column:
+    """A zoneless UTC time as the timestamp type with a zone, which watermarks require."""
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", moment(_EPOCH), time))
+
+
+def as_file_date(time: Column | str) -> Column:
+    """A time's date in the form that feed files carry in their names."""
+    return F.date_format(F.to_date(time), FILE_DATE_FORMAT)
 
 
 def is_later_by(later: Column, earlier: Column, gap: datetime.timedelta) -> Column:

@@ -7,9 +7,8 @@ apart. Texts of unlike length are compared by their best-fitting stretch, at a d
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Mapping
 from difflib import SequenceMatcher
-from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -78,23 +77,43 @@ def score_ceiling(name: str, brand: str) -> float:
     return max(min(any_view, by_length), any_view * (_stretch_weight(name, brand) or 1)) + 1
 
 
-def _best(name: str, brands: list[str], form_of: Callable[[str], str]) -> tuple[int, int, str]:
+def _can_reach(name: str, brand: str, score: int) -> bool:
+    """False where a much shorter brand would have to stand in the name, and doesn't, to score so high."""
+    is_much_shorter = 0 < len(brand) * _STRETCH_FROM <= len(name)
+    # From 100 characters on, a stretch with one character amiss still counts as a full match.
+    return score < 100 * _STRETCH_WEIGHT or not is_much_shorter or len(brand) >= 100 or brand in name
+
+
+def best_of(name: str, forms: Mapping[str, str]) -> tuple[int, int, str]:
+    """The best of ``{brand: comparable form}`` for a name, as ``(-score, -length, brand)``.
+
+    Scoring is slow, so brands that stand in the name go first and the rest only while they could win.
+    """
     text = comparable(re.sub(r"\W", " ", name.lower()))
-    best = (1, 0, "")
-    for ceiling, brand in sorted(((score_ceiling(text, form_of(brand)), brand) for brand in brands), reverse=True):
+
+    def ranked(brand: str) -> tuple[int, int, str]:
+        return -weighted_ratio(text, forms[brand]), -len(brand), brand
+
+    best = min((ranked(brand) for brand, form in forms.items() if form in text), default=(1, 0, ""))
+    rivals = [brand for brand, form in forms.items() if form not in text and _can_reach(text, form, -best[0])]
+    for ceiling, brand in sorted(((score_ceiling(text, forms[brand]), brand) for brand in rivals), reverse=True):
         if ceiling < -best[0]:
             break
-        best = min(best, (-weighted_ratio(text, form_of(brand)), -len(brand), brand))
+        best = min(best, ranked(brand))
     return best
 
 
 def best_weighted(name: Column | str, brands: Column | str) -> Column:
-    """The best of an array of brands as ``(-score, -length, brand)``, so that the least struct wins."""
+    """:func:`best_of` an array of brands as a struct, so that the least of several structs wins."""
     rank = pa.struct([("minus_score", pa.int32()), ("minus_length", pa.int32()), ("brand", pa.string())])
 
     @F.arrow_udf("struct<minus_score:int, minus_length:int, brand:string>")
     def best_weighted_brand(names: pa.Array, choices: pa.Array) -> pa.Array:
-        form_of = cache(comparable)
-        return pa.array([_best(name.as_py(), block.as_py(), form_of) for name, block in zip(names, choices)], rank)
+        ranks, block, forms = [], None, {}
+        for name, brands in zip(names, choices):
+            if brands != block:
+                block, forms = brands, {brand: comparable(brand) for brand in brands.as_py()}
+            ranks.append(best_of(name.as_py(), forms))
+        return pa.array(ranks, rank)
 
     return best_weighted_brand(name, brands)

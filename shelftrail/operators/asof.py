@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelftrail.functions.times import epoch_seconds
+from shelftrail.functions.times import epoch_seconds, moment
+from shelftrail.operators.dedup import first_per_key
+from shelftrail.session import checkpoint
 
 
 def join_as_of(
@@ -15,13 +17,19 @@ def join_as_of(
 ) -> DataFrame:
     """Add to each probe ``known``: a struct of its key's latest fact at or before its time, or null.
 
-    ``facts`` has one row per key and time; keys and times are not null. Probes and facts are sorted
-    together instead of paired. A key's timeline is cut into buckets that different tasks handle, and
-    only each bucket's last fact passes through the window over the whole key.
+    Keys and times are not null. Of several facts with the same key and time, the one with the
+    smallest other columns counts.
+
+    Probes and facts are sorted together instead of paired. A key's timeline is cut into buckets that
+    different tasks handle, and only each bucket's last fact passes through the window over the key.
     """
-    fact = F.struct(time, *(name for name in facts.columns if name not in (*keys, time)))
-    events = probes.unionByName(facts.select(*keys, time, fact.alias("_fact")), allowMissingColumns=True).withColumns(
-        {"_is_probe": F.col("_fact").isNull(), "_bucket": F.floor(epoch_seconds(time) / bucket_seconds)}
+    details = [name for name in facts.columns if name not in (*keys, time)]
+    probes = checkpoint(probes)
+    facts = checkpoint(_facts_in_reach(probes, facts, keys, time, details))
+
+    packed = facts.select(*keys, time, F.struct(time, *details).alias("_fact"))
+    events = probes.unionByName(packed, allowMissingColumns=True).withColumns(
+        {"_is_probe": F.isnull("_fact"), "_bucket": F.floor(epoch_seconds(time) / bucket_seconds)}
     )
     bucket = [*keys, "_bucket"]
 
@@ -41,3 +49,17 @@ def join_as_of(
         .where("_is_probe")
         .select(*probes.columns, "known")
     )
+
+
+def _facts_in_reach(
+    probes: DataFrame, facts: DataFrame, keys: Sequence[str], time: str, details: Sequence[str]
+) -> DataFrame:
+    """One fact per key and time within the probes' period, and each key's last one before it.
+
+    Probes usually cover a few days of a long history, most of which is thus never shuffled.
+    """
+    first, last = probes.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
+    if first is None:
+        return facts.limit(0)
+    slotted = facts.where(F.col(time) <= moment(last)).withColumn("_slot", F.greatest(time, moment(first)))
+    return first_per_key(slotted, [*keys, "_slot"], [F.desc(time), *details]).drop("_slot")

@@ -1,8 +1,8 @@
 """Give every product name the brand of a dictionary that fits it best.
 
-The best brand is wanted however poorly it fits, so no index can rule brands out. Where a plain join
-doesn't settle a name, it is scored against the dictionary inside an expression that returns only
-the winner. Name-brand pairs never become rows.
+Most names contain a brand and are settled by an equi-join. For the others the best brand is wanted
+however poorly it fits, so no index can rule brands out. They are scored against the dictionary
+inside an expression that returns only the winner; name-brand pairs never become rows.
 """
 
 from __future__ import annotations
@@ -12,10 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelftrail.functions.reuse import computed_once
 from shelftrail.functions.text import spaced_words
 from shelftrail.functions.weighted_ratio import best_weighted
 from shelftrail.operators.skew import join_summary
-from shelftrail.session import checkpoint
+from shelftrail.session import checkpoint, concurrently
 
 # A dictionary is cut into blocks of about this many bytes; a usual one is a single block.
 BLOCK_BYTES = 256 * 1024
@@ -28,36 +29,38 @@ def closest_brand(names: DataFrame, brands: DataFrame, block_bytes: int = BLOCK_
     the longer text that needs no edit, rounded down. Ties go to the longest brand, then the first.
     Without brands, brand and score are null.
     """
-    names = checkpoint(names.select("name").distinct().withColumn("name_id", F.md5("name")))
     words = spaced_words("brand")
     entries = brands.select("brand", F.array_join(words, " ").alias("form"), F.size(words).alias("width"))
-    entries = checkpoint(entries.where(F.col("form") != "").distinct())
+    # A name's pieces carry its hash, since a long name would otherwise be copied once per word.
+    names, entries = concurrently(
+        names.sparkSession,
+        checkpoint,
+        [names.select("name").distinct().withColumn("name_id", F.md5("name")), entries.where("form != ''").distinct()],
+    )
     widths, size = entries.agg(F.collect_set("width"), F.sum(F.octet_length("brand"))).first()
     if not widths:
         return _unmatched(names)
+    blocks = size // block_bytes + 1
 
-    contained = _pieces(names, widths).join(entries, F.col("piece") == F.col("form"))
-    exact = contained.groupBy("name_id").agg(F.min(_rank(F.lit(100), F.col("form"), F.col("brand"))).alias("best"))
-    settled = checkpoint(names.join(exact, "name_id", "left"))
+    dictionary = F.broadcast(entries) if blocks == 1 else entries
+    contained = _pieces(names, widths).join(dictionary, F.col("piece") == F.col("form"))
+    exact = contained.select("name_id", _rank(F.lit(100), F.length("form"), F.col("brand")).alias("best"))
+    settled = checkpoint(_with_best(names, exact))
 
     # Names share most of their words, so each distinct piece is scored once.
-    pieces = _pieces(settled.where(F.col("best").isNull()), widths)
-    distinct_pieces = pieces.groupBy("width", "piece").count()
-    blocks = entries.select("width", F.struct("form", "brand").alias("entry"))
-    scored = (
-        _with_dictionary(distinct_pieces, "piece", blocks, size // block_bytes + 1, ["width"])
-        .groupBy("width", "piece", "count")
-        .agg(F.min(F.array_min(F.transform("entries", _rank_by_distance))).alias("best"))
-    )
-    nearest = join_summary(pieces, checkpoint(scored), ["width", "piece"], "count")
-    nearest = nearest.groupBy("name_id").agg(F.min("best").alias("nearest"))
-    return _matches(settled.join(nearest, "name_id", "left").withColumn("best", F.coalesce("best", "nearest")))
+    pieces = _pieces(settled.where(F.isnull("best")), widths)
+    scores = _score_pieces(pieces.groupBy("piece", "width").count(), entries, blocks)
+    near = join_summary(pieces, checkpoint(scores), ["piece", "width"], "count").select("name_id", "best")
+    return _matches(_with_best(settled, near))
 
 
 def best_weighted_brand(names: DataFrame, brands: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Like :func:`closest_brand`, by the score of :mod:`shelftrail.functions.weighted_ratio`."""
-    names = names.select("name").distinct()
-    entries = checkpoint(brands.select(F.col("brand").alias("entry")).dropna().distinct())
+    names, entries = concurrently(
+        names.sparkSession,
+        checkpoint,
+        [names.select("name").distinct(), brands.select(F.col("brand").alias("entry")).dropna().distinct()],
+    )
     size = entries.agg(F.sum(F.octet_length("entry"))).first()[0]
     if size is None:
         return _unmatched(names)
@@ -65,8 +68,38 @@ def best_weighted_brand(names: DataFrame, brands: DataFrame, block_bytes: int =
     return _matches(scored.groupBy("name").agg(F.min(best_weighted("name", "entries")).alias("best")))
 
 
+def _pieces(names: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """Each name's distinct runs of ``width`` words; a shorter name is its own run."""
+    split = names.select("name_id", spaced_words("name").alias("words"))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - F.col("width") + 1, F.lit(1)))
+    runs = F.transform(starts, lambda start: F.array_join(F.slice("words", start, F.col("width")), " "))
+    by_width = split.withColumn("width", F.explode(F.lit(sorted(widths))))
+    return by_width.select("name_id", "width", F.explode(F.array_distinct(runs)).alias("piece"))
+
+
+def _score_pieces(pieces: DataFrame, entries: DataFrame, blocks: int) -> DataFrame:
+    """Add to each piece the ``best`` among the brands of as many words."""
+
+    def score(entry: Column) -> Column:
+        longer = F.greatest(F.length("piece"), -entry["minus_length"])
+        return F.call_function("div", 100 * (longer - F.levenshtein("piece", entry["form"])), longer)
+
+    def winner(scores: Column) -> Column:
+        # Entries are sorted longest first, so the first one with the top score also wins the tie.
+        entry = F.element_at("entries", F.array_position(scores, F.array_max(scores)).cast("int"))
+        return _rank(F.array_max(scores).cast("int"), -entry["minus_length"], entry["brand"])
+
+    sortable = F.struct((-F.length("form")).alias("minus_length"), "brand", "form")
+    packed = entries.select("width", sortable.alias("entry"))
+    return (
+        _with_dictionary(pieces, "piece", packed, blocks, ["width"])
+        .groupBy(pieces.columns)
+        .agg(F.min(computed_once(F.transform("entries", score), winner)).alias("best"))
+    )
+
+
 def _with_dictionary(items: DataFrame, item: str, entries: DataFrame, blocks: int, on: Sequence[str] = ()) -> DataFrame:
-    """Give each item one row per dictionary block, with the block as the array ``entries``.
+    """Give each item one row per dictionary block, with the block as the sorted array ``entries``.
 
     Items are hashed into shards and each shard gets its own copy of the blocks, which keeps every
     core busy and puts no limit on the dictionary's size.
@@ -81,28 +114,22 @@ def _with_dictionary(items: DataFrame, item: str, entries: DataFrame, blocks: in
         return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
 
     tile = [*on, "_block", "_shard"]
-    packed = entries.groupBy(*on, hashed("entry", blocks).alias("_block")).agg(F.collect_list("entry").alias("entries"))
+    packed = entries.groupBy(*on, hashed("entry", blocks).alias("_block")).agg(
+        F.sort_array(F.collect_list("entry")).alias("entries")
+    )
     sharded = items.withColumn("_shard", hashed(item, shards)).withColumn("_block", every(blocks))
     return sharded.repartition(tasks, *tile).join(packed.withColumn("_shard", every(shards)), tile)
 
 
-def _pieces(names: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """Each name's distinct runs of ``width`` words; a shorter name is its own run."""
-    split = names.select("name_id", spaced_words("name").alias("words"))
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - F.col("width") + 1, F.lit(1)))
-    runs = F.transform(starts, lambda start: F.array_join(F.slice("words", start, F.col("width")), " "))
-    by_width = split.withColumn("width", F.explode(F.lit(sorted(widths))))
-    return by_width.select("name_id", "width", F.explode(F.array_distinct(runs)).alias("piece"))
-
-
-def _rank(score: Column, form: Column, brand: Column) -> Column:
-    return F.struct((-score).alias("minus_score"), (-F.length(form)).alias("minus_length"), brand.alias("brand"))
+def _rank(score: Column, length: Column, brand: Column) -> Column:
+    """A match in the form in which the least one is the best."""
+    return F.struct((-score).alias("minus_score"), (-length).alias("minus_length"), brand.alias("brand"))
 
 
-def _rank_by_distance(entry: Column) -> Column:
-    longer = F.greatest(F.length("piece"), F.length(entry["form"]))
-    score = F.floor(100 * (longer - F.levenshtein("piece", entry["form"])) / longer)
-    return _rank(score.cast("int"), entry["form"], entry["brand"])
+def _with_best(names: DataFrame, matches: DataFrame) -> DataFrame:
+    """The names, each with the ``best`` of its matches so far."""
+    together = names.unionByName(matches, allowMissingColumns=True)
+    return together.groupBy("name_id").agg(F.max("name").alias("name"), F.min("best").alias("best"))
 
 
 def _matches(ranked: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,26 +11,42 @@ from shelftrail.operators.columns import column
 
 CHUNK_SEED = 1234
 
+# What tells apart the rows of a Parquet scan, even equal ones, wherever the files are stored.
+PLACE_IN_FILE = ("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
+
 
-def assign_chunks(df: DataFrame, chunk_size: int, seed: int = CHUNK_SEED, copies_per_task: int = 50_000) -> DataFrame:
+def assign_chunks(
+    df: DataFrame,
+    chunk_size: int,
+    identity: Sequence[str] = (),
+    seed: int = CHUNK_SEED,
+    copies_per_task: int = 50_000,
+) -> DataFrame:
     """Add ``chunk_id``, from 0 to ``max(rows // chunk_size, 1) - 1``.
 
-    The id is a seeded hash of the row's values and its number among equal rows. It therefore doesn't
-    change with partitioning or task retries, and equal rows spread over all chunks. Rows with more
-    than ``copies_per_task`` copies are expanded by several tasks.
+    The id is a seeded hash, so unlike a random number it doesn't change with partitioning or task
+    retries. Given ``identity``, columns that tell all rows apart, this takes no shuffle. Otherwise a
+    row is known by its values and its number among equal rows, which spreads those over all chunks.
     """
     if chunk_size < 1:
         raise ValueError("chunk_size must be at least 1")
     chunks = max(df.count() // chunk_size, 1)
     values = [column(name) for name in df.columns]
-    counted = df.groupBy(*values).agg(F.count("*").alias("_copies"))
+    rows = df if identity else _with_copy_number(df, copies_per_task)
+    hashed = F.xxhash64(F.lit(seed), *(identity or [*values, "_copy"]))
+    return rows.select(*values, F.pmod(hashed, F.lit(chunks)).alias("chunk_id"))
+
 
+def _with_copy_number(df: DataFrame, copies_per_task: int) -> DataFrame:
+    """Number equal rows in ``_copy`` by counting them and writing them out again.
+
+    A row with more than ``copies_per_task`` copies is written out by several tasks.
+    """
+    counted = df.groupBy(*map(column, df.columns)).agg(F.count("*").alias("_copies"))
     is_hot = F.col("_copies") > copies_per_task
     starts = F.explode(F.sequence(F.lit(1), "_copies", F.lit(copies_per_task)))
     tasks = df.sparkSession.sparkContext.defaultParallelism
     hot = counted.where(is_hot).withColumn("_start", starts).repartition(tasks)
     runs = counted.where(~is_hot).withColumn("_start", F.lit(1)).unionByName(hot)
-
     numbers = F.sequence("_start", F.least(F.col("_start") + (copies_per_task - 1), "_copies"))
-    chunk_id = F.pmod(F.xxhash64(F.lit(seed), *values, "_copy"), F.lit(chunks))
-    return runs.withColumn("_copy", F.explode(numbers)).select(*values, chunk_id.alias("chunk_id"))
+    return runs.withColumn("_copy", F.explode(numbers))

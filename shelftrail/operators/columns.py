@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import re
 from collections.abc import Iterable, Mapping, Sequence
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, StructType
 
 from shelftrail.functions.keys import surrogate_key
+from shelftrail.functions.times import moment
 
 
 def column(name: str) -> Column:
@@ -87,3 +89,13 @@ def add_hash_keys(df: DataFrame, keys: Mapping[str, Sequence[str]], first_only:
     return df.withColumns(
         {key: surrogate_key(*map(column, names[:1] if first_only else names)) for key, names in keys.items()}
     )
+
+
+def with_load_time(df: DataFrame, name: str = "last_updated") -> DataFrame:
+    """Add the current UTC time as a constant, which stays the same however often ``df`` is computed."""
+    return df.withColumn(name, moment(datetime.datetime.now(datetime.UTC).replace(tzinfo=None)))
+
+
+def with_lineage(scan: DataFrame) -> DataFrame:
+    """Add to rows that were read from files their ``file_path``, and the time as ``last_updated``."""
+    return with_load_time(scan.withColumn("file_path", F.col("_metadata.file_path")))

@@ -19,7 +19,7 @@ _UNIT_AS_MONTHS_AND_DAYS = {"day": (0, 1), "week": (0, 7), "month": (1, 0), "yea
 
 def today() -> datetime.date:
     """The current date in UTC."""
-    return datetime.datetime.now(datetime.timezone.utc).date()
+    return datetime.datetime.now(datetime.UTC).date()
 
 
 def resolve_phrase(phrase: str, anchor: datetime.date | None = None) -> datetime.date:

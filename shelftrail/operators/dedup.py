@@ -26,8 +26,20 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], ties: Sequence[Column | s
     return first_per_key(df, keys, [F.desc("created_at"), *ties])
 
 
+def latest_state(df: DataFrame, keys: Sequence[str], state: Sequence[str]) -> DataFrame:
+    """Each key's ``state`` columns at its latest ``created_at``, the smallest of them in a tie.
+
+    A product's attributes seldom change, so counting equal states together leaves few rows to sort.
+    """
+    last_seen = df.groupBy(*keys, *state).agg(F.max("created_at").alias("created_at"))
+    return latest_per_key(last_seen, keys, state).drop("created_at")
+
+
 def at_max_date(df: DataFrame, keys: Sequence[str], date_column: str) -> DataFrame:
-    """Every row at its key's greatest date. A null key part counts as ''; undated rows are dropped."""
+    """Every row at its key's greatest date. A null key part counts as ''; undated rows are dropped.
+
+    Any number of rows may tie, so this is a join, which Spark can split for a hot key, and not a rank.
+    """
     parts = {f"_key_{name}": F.coalesce(column(name).cast("string"), F.lit("")) for name in keys}
     keyed = df.withColumns(parts)
     newest = keyed.groupBy(*parts).agg(F.max(date_column).alias(date_column))

@@ -2,30 +2,61 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftrail.operators.skew import join_summary
-from shelftrail.session import checkpoint
+from shelftrail.session import checkpoint, ship_with_tasks
+
+ship_with_tasks(__name__)
 
+EDGES_PER_TASK = 250_000
 SHORT_CHAIN = 256
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """For a two-column edge list, each ``node`` with the smallest node of its component as ``root``.
 
-    Roots themselves have no row. This is the alternating star algorithm of Kiveris et al.,
-    "Connected Components in MapReduce and Beyond" (2014); the edge list never grows.
+    Roots themselves have no row. In each pass, tasks first join up what their own share of the edges
+    connects. What crosses tasks is joined by the alternating star steps of Kiveris et al., "Connected
+    Components in MapReduce and Beyond" (2014). The edge list never grows.
     """
     one, other = map(F.col, edges.columns)
     links = edges.where(one != other).select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
     while True:
         links = checkpoint(links.distinct())
-        if _neighbourhoods(links).where("roots > 1 or (roots = 1 and degree > 1)").isEmpty():
+        tasks = links.count() // edges_per_task + 1
+        links = links.repartitionByRange(tasks, "root", "node").mapInArrow(_join_within_task, links.schema)
+        if tasks == 1:
+            return links
+        links = checkpoint(links.distinct())
+        if _are_stars(links):
             return links
         links = _small_star(checkpoint(_large_star(links).distinct()))
 
 
+def _join_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Point every node at the smallest one that this task's edges connect it to."""
+    share = list(batches)
+    if not share:
+        return
+    links = pa.Table.from_batches(share)
+    names = pa.chunked_array(links["node"].chunks + links["root"].chunks).unique().sort()
+    one, other = (pc.index_in(links[end], names).to_numpy() for end in ("node", "root"))
+    root = np.arange(len(names))
+    while (root[one] != root[other]).any():
+        np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
+        while (root != root[root]).any():
+            root = root[root]
+    moved = np.flatnonzero(root != np.arange(len(names)))
+    yield pa.record_batch({"node": names.take(moved), "root": names.take(root[moved])})
+
+
 def _neighbourhoods(links: DataFrame) -> DataFrame:
     """Per node: its links, how many of them lead to smaller nodes, and the lowest node in reach."""
     ends = F.array(F.struct("node", "root"), F.struct(F.col("root").alias("node"), "root"))
@@ -40,6 +71,11 @@ def _neighbourhoods(links: DataFrame) -> DataFrame:
     )
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node either is a root or has one root and no other link."""
+    return _neighbourhoods(links).where("roots > 0 and degree > 1").isEmpty()
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Point every node past its root, at the lowest neighbour of that root."""
     roots = _neighbourhoods(links).select(F.col("node").alias("root"), "degree", "lowest")
@@ -61,38 +97,39 @@ def follow_links(links: DataFrame, starts: DataFrame, short_chain: int = SHORT_C
     nodes are walked in one expression; larger ones by repeated joins.
     """
     is_short = F.col("nodes") <= short_chain
-    visits = _walk_short(links, starts.where(is_short))
-    if not starts.where(~is_short).isEmpty():
-        visits = visits.unionByName(_walk_long(links, starts.where(~is_short)))
-    return visits
+    if starts.where(~is_short).isEmpty():
+        return _walk_short(links.join(starts, "group"))
+    sized = checkpoint(join_summary(links, starts, ["group"], "nodes"))
+    long_walks = _walk_long(sized.where(~is_short).select(links.columns), starts.where(~is_short))
+    return _walk_short(sized.where(is_short)).unionByName(long_walks)
 
 
-def _walk_short(links: DataFrame, starts: DataFrame) -> DataFrame:
-    groups = (
-        links.join(starts, "group")
-        .groupBy("group", "start")
-        .agg(F.map_from_entries(F.collect_list(F.struct("node", "next"))).alias("next_of"))
-    )
+def _walk_short(links: DataFrame) -> DataFrame:
+    next_of = F.map_from_entries(F.collect_list(F.struct("node", "next")))
+    groups = links.groupBy("group", "start").agg(next_of.alias("next_of"))
 
-    def advance(path, _):
+    def advance(path: Column, _: Column) -> Column:
         following = F.try_element_at("next_of", F.element_at(path, -1))
         is_new = F.array_contains(F.map_keys("next_of"), following) & ~F.array_contains(path, following)
         return F.when(is_new, F.concat(path, F.array(following))).otherwise(path)
 
     first = F.array("start").cast(f"array<{links.schema['node'].dataType.simpleString()}>")
-    return groups.select("group", F.posexplode(F.aggregate(F.map_keys("next_of"), first, advance)).alias("step", "node"))
+    path = F.aggregate(F.map_keys("next_of"), first, advance)
+    return groups.select("group", F.posexplode(path).alias("step", "node"))
 
 
 def _walk_long(links: DataFrame, starts: DataFrame) -> DataFrame:
     """Pointer doubling: each pass jumps twice as far, until no new node comes into reach."""
     place = ["group", "node"]
-    links = links.join(starts, "group", "left_semi")
-    jumps = checkpoint(links.join(links.select("group", F.col("node").alias("next")), ["group", "next"], "left_semi"))
+    known = links.select("group", F.col("node").alias("next"))
+    jumps = checkpoint(links.join(known, ["group", "next"], "left_semi"))
     visits = starts.select("group", F.col("start").alias("node"), F.lit(0).cast("bigint").alias("step"))
     stride, reached = 1, 0
     while (count := visits.count()) > reached:
-        landed = visits.join(jumps, place).select("group", F.col("next").alias("node"), F.col("step") + stride)
-        visits = checkpoint(visits.union(landed).groupBy(*place).agg(F.min("step").alias("step")))
+        landed = visits.join(jumps, place).select(
+            "group", F.col("next").alias("node"), (F.col("step") + stride).alias("step")
+        )
+        visits = checkpoint(visits.unionByName(landed).groupBy(*place).agg(F.min("step").alias("step")))
         first_leg = jumps.select("group", F.col("node").alias("origin"), F.col("next").alias("node"))
         jumps = checkpoint(first_leg.join(jumps, place).select("group", F.col("origin").alias("node"), "next"))
         stride, reached = stride * 2, count

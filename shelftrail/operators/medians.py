@@ -8,27 +8,41 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftrail.operators.skew import with_running_total
+from shelftrail.session import checkpoint
 
 # A 32-bit value falls into one of 65536 bands of 65536 values, which bounds both windows.
 _BAND_BITS = 16
 
 
+def array_median(values: Column) -> Column:
+    """The median of an array without nulls; null if it is empty."""
+    return F.get(F.sort_array(values), F.shiftright(F.size(values) - 1, 1))
+
+
 def short_median(value: Column | str) -> Column:
     """Aggregate for groups that the calendar keeps short, such as one product's days in a month."""
-    return F.get(F.sort_array(F.collect_list(value)), F.shiftright(F.count(value) - 1, 1).cast("int"))
+    return array_median(F.collect_list(value))
 
 
-def median_by_key(df: DataFrame, keys: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
-    """``median`` and ``count`` of an int column per non-null key, for groups of any size.
+def histogram(df: DataFrame, keys: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
+    """The ``frequency`` of each non-null value per key; ``weight`` says how often a row counts.
 
-    The values are reduced to a histogram before any shuffle; ``weight`` says how often a row counts.
+    Rows are counted before they are shuffled, and the result is stored so that it can be used again.
     """
-    histogram = (
-        df.where(F.col(value).isNotNull())
-        .groupBy(*keys, value)
-        .agg((F.sum(weight) if weight else F.count("*")).alias("_weight"))
-    )
-    totals = with_running_total(histogram, keys, F.shiftright(value, _BAND_BITS), [value], F.col("_weight"))
+    frequency = F.sum(weight) if weight else F.count("*")
+    return checkpoint(df.where(F.isnotnull(value)).groupBy(*keys, value).agg(frequency.alias("frequency")))
+
+
+def histogram_median(counted: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """``median`` and ``count`` per non-null key of a :func:`histogram` of an int column."""
+    frequency, reached = F.col("frequency"), F.col("running_total")
+    totals = with_running_total(counted, keys, F.shiftright(value, _BAND_BITS), [value], frequency)
     middle = F.shiftright(F.col("group_total") + 1, 1)
-    holds_middle = middle.between(F.col("running_total") - F.col("_weight") + 1, F.col("running_total"))
-    return totals.where(holds_middle).select(*keys, F.col(value).alias("median"), F.col("group_total").alias("count"))
+    return totals.where(middle.between(reached - frequency + 1, reached)).select(
+        *keys, F.col(value).alias("median"), F.col("group_total").alias("count")
+    )
+
+
+def median_by_key(df: DataFrame, keys: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
+    """``median`` and ``count`` of an int column per non-null key, for groups of any size."""
+    return histogram_median(histogram(df, keys, value, weight), keys, value)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -10,53 +11,87 @@ from pyspark.sql import functions as F
 from shelftrail.operators.skew import join_summary
 from shelftrail.session import checkpoint
 
-# Sets of up to this many words are keyed by pairs of words; longer ones would have too many pairs.
-PAIR_KEYS_UP_TO = 32
+# Sets of up to this many words are matched through their subsets. At a threshold of 0.8 the largest
+# of them has 106 subsets to offer; a set of fifteen would have 576.
+SHORT_SET = 14
 
 
-def similar_sets(left: DataFrame, right: DataFrame, threshold: Fraction, pair_keys_up_to: int = PAIR_KEYS_UP_TO) -> DataFrame:
+def similar_sets(left: DataFrame, right: DataFrame, threshold: Fraction, short_set: int = SHORT_SET) -> DataFrame:
     """All ``left_id, right_id, similarity`` whose word sets reach a Jaccard ``threshold``.
 
-    Each side has one row per ``id`` with its distinct ``words``. With words ordered rarest first,
-    two similar sets share two words near the front of both (the extended prefix filter of Wang, Li
-    and Feng, 2012). Only sets that agree on such a pair are compared, so common words bring no
-    candidates, and no qualifying pair is missed.
+    Each side has one row per ``id`` with its distinct ``words``, which hold no spaces. No qualifying
+    pair is missed. Both sides are read several times, so they should be cheap to compute.
     """
-    sides = left.select("id", "words", F.lit(True).alias("is_left")).union(right.select("id", "words", F.lit(False)))
-    tokens = sides.select("id", "is_left", F.explode("words").alias("word"))
-    rarest_first = F.sort_array(F.collect_list(F.struct("count", "word")))["word"]
-    counted = join_summary(tokens, tokens.groupBy("word").count(), ["word"], "count")
-    sets = checkpoint(counted.groupBy("id", "is_left").agg(rarest_first.alias("words")))
+    size = F.size("words")
+    pairs = _pairs_by_common_subset(left.where(size <= short_set), right.where(size <= short_set), threshold)
+
+    # A set that is similar to a long one cannot itself be much shorter.
+    long_sides = [side.where(size >= math.ceil((short_set + 1) * threshold)) for side in (left, right)]
+    if not any(side.isEmpty() for side in long_sides):
+        pairs = pairs.unionByName(_pairs_by_rare_word(*long_sides, threshold))
+    return pairs.groupBy("left_id", "right_id").agg(F.max("similarity").alias("similarity"))
+
+
+def _spare_words(size: Column, threshold: Fraction) -> Column:
+    """How many words of a set a similar set may lack."""
+    return F.floor(size * (threshold.denominator - threshold.numerator) / threshold.denominator).cast("int")
 
+
+def _subsets(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each set less any choice of its spare words: the ``subset`` as text, its ``kept`` and ``dropped`` counts."""
     size = F.size("words")
-    overlap = F.ceil(size * threshold.numerator / threshold.denominator).cast("int")
-    pair_keys, word_keys = _pair_keys(F.slice("words", 1, size - overlap + 2)), F.slice("words", 1, size - overlap + 1)
-
-    def keyed(side: str, is_left: bool, by_pairs: Column, by_words: Column) -> DataFrame:
-        nothing = F.array().cast("array<string>")
-        keys = F.concat(F.when(by_pairs, pair_keys).otherwise(nothing), F.when(by_words, word_keys).otherwise(nothing))
-        return sets.where(F.col("is_left") == is_left).select(
-            F.col("id").alias(f"{side}_id"), F.col("words").alias(f"{side}_words"), F.explode(keys).alias("key")
-        )
 
-    # The left set's size decides the kind of key; a right set offers the kinds its partners may use.
-    left_by_pairs = (overlap >= 2) & (size <= pair_keys_up_to)
-    right_by_words = (size <= int(1 / threshold**2)) | (size > int(threshold * pair_keys_up_to))
-    candidates = keyed("left", True, left_by_pairs, ~left_by_pairs).join(
-        keyed("right", False, overlap <= pair_keys_up_to, right_by_words), "key"
+    def with_and_without(choices: Column, word: Column) -> Column:
+        open_choices = F.filter(choices, lambda choice: F.size(choice) < F.col("spare"))
+        return F.concat(choices, F.transform(open_choices, lambda choice: F.concat(choice, F.array(word))))
+
+    choices = F.aggregate("words", F.array(F.array()).cast("array<array<string>>"), with_and_without)
+    ordered = sets.select("id", F.sort_array("words").alias("words"), _spare_words(size, threshold).alias("spare"))
+    return ordered.withColumn("choice", F.explode(choices)).select(
+        "id",
+        F.array_join(F.array_except("words", "choice"), " ").alias("subset"),
+        (size - F.size("choice")).alias("kept"),
+        F.size("choice").alias("dropped"),
     )
 
-    shared = F.size(F.array_intersect("left_words", "right_words"))
-    either = F.size("left_words") + F.size("right_words") - shared
-    qualifying = candidates.where(shared * threshold.denominator >= either * threshold.numerator)
-    return qualifying.select("left_id", "right_id", (shared / either).alias("similarity")).distinct()
 
+def _pairs_by_common_subset(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFrame:
+    """Sets meet on what they have in common and on how many words beyond it the right one may have.
 
-def _pair_keys(front: Column) -> Column:
-    def with_earlier_words(word: Column, position: Column) -> Column:
-        return F.transform(F.slice(front, 1, position), lambda earlier: F.concat_ws(" ", earlier, word))
+    Every joined pair therefore qualifies, and the work follows the size of the result however
+    common the words are. A pair's greatest ``similarity`` is its true one.
+    """
+    most_in_either = F.floor(F.col("kept") * threshold.denominator / threshold.numerator).cast("int")
+    left_size = F.col("kept") + F.col("dropped")
+    offered = _subsets(left, threshold).withColumn("extra", F.explode(F.sequence(F.lit(0), most_in_either - left_size)))
+    sought = _subsets(right, threshold).select(F.col("id").alias("right_id"), "subset", F.col("dropped").alias("extra"))
+    return offered.join(sought, ["subset", "extra"]).select(
+        F.col("id").alias("left_id"), "right_id", (F.col("kept") / (left_size + F.col("extra"))).alias("similarity")
+    )
+
+
+def _pairs_by_rare_word(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFrame:
+    """Prefix filtering (Chaudhuri et al., 2006): two similar sets share one of their rarest words."""
+    sides = left.withColumn("side", F.lit("left")).unionByName(right.withColumn("side", F.lit("right")))
+    tokens = sides.select("id", "side", F.explode("words").alias("word"))
+    counted = join_summary(tokens, tokens.groupBy("word").count(), ["word"], "count")
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "word")))["word"]
+    sets = checkpoint(counted.groupBy("id", "side").agg(rarest_first.alias("words")))
 
-    return F.flatten(F.transform(front, with_earlier_words))
+    def by_rare_word(side: str) -> DataFrame:
+        rarest = F.slice("words", 1, _spare_words(F.size("words"), threshold) + 1)
+        return sets.where(F.col("side") == side).select(
+            F.col("id").alias(f"{side}_id"), F.col("words").alias(f"{side}_words"), F.explode(rarest).alias("word")
+        )
+
+    shared = F.size(F.array_intersect("left_words", "right_words"))
+    either = F.size("left_words") + F.size("right_words") - shared
+    return (
+        by_rare_word("left")
+        .join(by_rare_word("right"), "word")
+        .where(shared * threshold.denominator >= either * threshold.numerator)
+        .select("left_id", "right_id", (shared / either).alias("similarity"))
+    )
 
 
 def one_edit_links(spellings: DataFrame) -> DataFrame:
@@ -69,8 +104,9 @@ def one_edit_links(spellings: DataFrame) -> DataFrame:
     known = spellings.toDF("spelling")
     gaps = known.withColumn("position", F.explode(F.sequence(F.lit(1), F.length("spelling"))))
     gaps = gaps.withColumn("rest", F.overlay("spelling", F.lit(""), "position", 1))
+    insertions = gaps.join(known.toDF("rest"), "rest", "left_semi").select("spelling", F.col("rest").alias("linked"))
 
-    insertions = gaps.join(known.toDF("rest"), "rest", "left_semi").select("spelling", "rest")
-    alike = gaps.groupBy("position", "rest").agg(F.min("spelling").alias("first"), F.count("*").alias("members"))
-    replacements = join_summary(gaps, alike.where("members > 1"), ["position", "rest"], "members")
-    return insertions.union(replacements.select("spelling", "first")).toDF("spelling", "linked")
+    # Members differ in a single character, so a group is no larger than the alphabet.
+    alike = gaps.groupBy("rest", "position").agg(F.collect_list("spelling").alias("members"))
+    replacements = alike.where(F.size("members") > 1).withColumn("linked", F.array_min("members"))
+    return insertions.unionByName(replacements.select(F.explode("members").alias("spelling"), "linked"))

@@ -1,4 +1,4 @@
-"""Joins and running totals that spread a hot key over many tasks."""
+"""Keep all cores evenly busy: salted joins, banded running totals and size-checked broadcasts."""
 
 from __future__ import annotations
 
@@ -7,13 +7,38 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelftrail.session import checkpoint
+
 ROWS_PER_TASK = 200_000
+BROADCAST_BYTES = 64 * 1024 * 1024
 
 # Only the heaviest keys are salted, which bounds their broadcast list. Every key beyond them
 # holds less than 1/10000 of the rows and is joined in the ordinary way.
 SALTED_KEYS = 10_000
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Share a small table's rows among all cores ahead of costly work on each row.
+
+    A few Parquet row groups would otherwise keep only a few cores busy. A table that is large
+    enough to give every core several tasks is never shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
+
+
+def broadcast_if_small(lookup: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Compute a derived table, measure it and mark it for broadcast only if it fits ``max_bytes``.
+
+    Spark learns an aggregate's size only after it has begun to shuffle the join's other side too.
+    Measuring first saves that shuffle. A larger table takes an ordinary join, whose skewed
+    partitions adaptive execution splits.
+    """
+    stored = checkpoint(lookup)
+    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(stored) if size <= max_bytes else stored.hint("merge")
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], size_column: str, rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
@@ -41,7 +66,7 @@ def with_running_total(
     """Add ``running_total`` and ``group_total`` of ``weight`` per non-null key.
 
     Rows are ordered by ``band`` and then by ``order``. No task sees a whole key: totals run within
-    each band, and only one sum per band passes through the key's window.
+    each band, and only one sum per band passes through the key's window. ``df`` is read twice.
     """
     banded = df.withColumn("_band", band)
     whole_key = Window.partitionBy(*keys)

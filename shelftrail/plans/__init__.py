@@ -1 +1,6 @@
-"""The jobs. A function of ``(spark, data_dir)`` runs one of them over the tables in a folder."""
+"""The jobs.
+
+A function of ``(spark, data_dir)`` runs a job over the tables in a folder. The work itself is done
+by the function of DataFrames beside it, which also takes rows from anywhere else. Jobs that store
+tables have an ``output_dir``; without one they use scratch space that lasts as long as the session.
+"""

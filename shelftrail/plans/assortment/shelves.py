@@ -1,68 +1,69 @@
-"""Changes to what the shops offer, as opposed to what they charge."""
+"""What the shops have on offer: stock, and products that come and go."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelftrail.functions.numbers import pack_size
 from shelftrail.operators.days import fill_gaps
 from shelftrail.operators.dedup import latest_per_key
-from shelftrail.plans.observations import read_priced, sightings
+from shelftrail.plans.observations import by_day, sightings
 from shelftrail.shops import GROCER
 from shelftrail.sources.tables import read_all_prices, read_prices
 
 OUT_OF_STOCK = "outOfStock"
 
 
-def pack_size_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Packs that shrank or grew under the same URL; a smaller pack at no lower price is a hidden rise."""
-    rows = read_priced(spark, data_dir, GROCER)
-    sized = rows.select("url", "day", "created_at", "price", F.inline(F.array(pack_size("item_size")))).where("quantity > 0")
-    by_day = Window.partitionBy("url", "unit").orderBy("day")
-    steps = latest_per_key(sized, ["url", "unit", "day"], ["price", "quantity"]).withColumns(
-        {"previous_quantity": F.lag("quantity").over(by_day), "previous_price": F.lag("price").over(by_day)}
-    )
-    quantity, old_quantity, price, old_price = map(F.col, ("quantity", "previous_quantity", "price", "previous_price"))
-    return steps.where(quantity != old_quantity).select(
-        "url",
-        "unit",
-        "day",
-        quantity.cast("double"),
-        old_quantity.cast("double"),
-        price,
-        old_price,
-        ((price / quantity.cast("double")) / (old_price / old_quantity.cast("double"))).alias("unit_price_ratio"),
-        ((quantity < old_quantity) & (price >= old_price)).alias("hidden_rise"),
-    )
-
+def stockouts(observations: DataFrame) -> DataFrame:
+    """Each run of observed days that a product ended out of stock; days without a sighting don't end it.
 
-def stockout_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of observed days on which a grocer product was out of stock, and when it came back."""
-    rows = sightings(read_prices(spark, data_dir, GROCER)).dropna(subset="stock_status")
+    ``back_on`` is the day it was next seen available. It and ``days_out`` are null while it is still out.
+    """
+    rows = sightings(observations).where(F.isnotnull("stock_status"))
     states = rows.withColumn("is_out", F.col("stock_status") == OUT_OF_STOCK)
-    by_day = Window.partitionBy("url").orderBy("day")
     days = latest_per_key(states, ["url", "day"], [F.desc("is_out")]).withColumns(
-        {"spell": F.count_if(~F.col("is_out")).over(by_day), "next_day": F.lead("day").over(by_day)}
+        {"spell": F.count_if(~F.col("is_out")).over(by_day()), "next_day": F.lead("day").over(by_day())}
     )
-    spells = days.where("is_out").groupBy("url", "spell").agg(
-        F.min("day").alias("first_day"),
-        F.max("day").alias("last_day"),
-        F.count("*").alias("days_seen"),
-        F.max_by("next_day", "day").alias("back_on"),
+    spells = (
+        days.where("is_out")
+        .groupBy("url", "spell")
+        .agg(
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
+            F.count("*").alias("days_seen"),
+            F.max_by("next_day", "day").alias("back_on"),
+        )
     )
     return spells.withColumn("days_out", F.datediff("back_on", "first_day")).drop("spell")
 
 
-def assortment_churn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per shop and week, the products that are active, new, back again or gone."""
-    seen = sightings(read_all_prices(spark, data_dir)).select("source", "url", F.trunc("day", "week").alias("week"))
+def weekly_churn(observations: DataFrame) -> DataFrame:
+    """Per ``source`` and week from Monday, the products seen, and how they differ from the week before.
+
+    ``new_urls`` were never seen before, ``returned`` are back after a pause and ``dropped`` were there
+    the week before but not now. Weeks without any sighting are included.
+    """
+    seen = sightings(observations).select("source", "url", F.trunc("day", "week").alias("week")).distinct()
     days_away = F.datediff("week", F.lag("week").over(Window.partitionBy("source", "url").orderBy("week")))
-    counts = seen.distinct().withColumn("days_away", days_away).groupBy("source", "week").agg(
-        F.count("*").alias("active"),
-        F.count_if(F.isnull("days_away")).alias("new_urls"),
-        F.count_if(F.col("days_away") > 7).alias("returned"),
+    counts = (
+        seen.withColumn("days_away", days_away)
+        .groupBy("source", "week")
+        .agg(
+            F.count("*").alias("active"),
+            F.count_if(F.isnull("days_away")).alias("new_urls"),
+            F.count_if(F.col("days_away") > 7).alias("returned"),
+        )
     )
     stayed = F.col("active") - F.col("new_urls") - F.col("returned")
     active_before = F.lag("active", default=0).over(Window.partitionBy("source").orderBy("week"))
     return fill_gaps(counts, ["source"], "week", step=7).withColumn("dropped", active_before - stayed)
+
+
+def stockout_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find when the grocer's products were out of stock and when they came back; see :func:`stockouts`."""
+    return stockouts(read_prices(spark, data_dir, GROCER))
+
+
+def assortment_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per shop and week the products that are new, back or gone; see :func:`weekly_churn`."""
+    return weekly_churn(read_all_prices(spark, data_dir))

@@ -2,20 +2,35 @@
 
 from shelftrail.plans.sql import BOTH_SHOPS, DAY, URL, priced
 
-PACK_SIZE_CHANGES = rf"""
-WITH parts AS (
-    SELECT *, regexp_extract(
-        replace(lower(item_size), ' ', ''), '^(?:(\d{{1,6}})x)?(\d{{1,6}}(?:\.\d{{1,3}})?)(g|kg|ml|l|pcs)$',
-        ['packs', 'amount', 'symbol']
-    ) AS s
-    FROM {priced("grocer_prices")}
-), sized AS (
-    SELECT url, day, created_at, price, CASE s.symbol WHEN 'kg' THEN 'g' WHEN 'l' THEN 'ml' ELSE s.symbol END AS unit,
+_SIZED = rf"""(
+    SELECT url, day, created_at, price, trim(category, ' ') AS category,
+        CASE s.symbol WHEN 'kg' THEN 'g' WHEN 'l' THEN 'ml' ELSE s.symbol END AS unit,
         CAST(coalesce(try_cast(s.packs AS INTEGER), 1) * try_cast(s.amount AS DECIMAL(24, 3))
             * CASE WHEN s.symbol IN ('kg', 'l') THEN 1000 ELSE 1 END AS DOUBLE) AS quantity
-    FROM parts
-), kept AS (
-    SELECT * FROM sized WHERE quantity > 0
+    FROM (
+        SELECT *, regexp_extract(
+            replace(lower(item_size), ' ', ''), '^(?:(\d{{1,6}})x)?(\d{{1,6}}(?:\.\d{{1,3}})?)(g|kg|ml|l|pcs)$',
+            ['packs', 'amount', 'symbol']
+        ) AS s
+        FROM {priced("grocer_prices")}
+    ) WHERE quantity > 0
+)"""
+
+BEST_BUYS = f"""
+WITH last_seen AS (
+    SELECT *, price * CAST(CASE unit WHEN 'pcs' THEN 1 ELSE 1000 END AS DOUBLE) / quantity AS unit_price
+    FROM {_SIZED} WHERE category IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY url ORDER BY created_at DESC, price, quantity, unit, category) = 1
+)
+SELECT category, unit,
+    CAST(row_number() OVER (PARTITION BY category, unit ORDER BY unit_price, url) AS INTEGER) AS rank,
+    url, price, quantity, unit_price
+FROM last_seen QUALIFY rank <= 5
+"""
+
+PACK_SIZE_CHANGES = f"""
+WITH kept AS (
+    SELECT * FROM {_SIZED}
     QUALIFY row_number() OVER (PARTITION BY url, unit, day ORDER BY created_at DESC, price, quantity) = 1
 )
 SELECT url, unit, day, quantity, lag(quantity) OVER w AS previous_quantity, price, lag(price) OVER w AS previous_price,

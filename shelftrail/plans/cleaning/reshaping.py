@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelftrail.operators.columns import append_tag, conform, snake_case_names
 from shelftrail.operators.nested import arrays_to_rows, nested_as_json, structs_to_rows
 from shelftrail.plans.extraction.grocer import response_products
-from shelftrail.sources.tables import read_payloads, read_table
+from shelftrail.sources.tables import read_payloads, read_prices, read_table
 
 WAREHOUSE_LAYOUT = {
     "item_url": "product_url",
@@ -20,35 +20,35 @@ WAREHOUSE_LAYOUT = {
 
 
 def affix_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Marketplace prices with their shop-specific columns tagged, ready to stand beside another shop's."""
-    prices = read_table(spark, data_dir, "market_prices").select("created_at", "item_url", "brand", "price", "prev_price")
+    """Tag the marketplace's own price columns, so that they can stand beside another shop's."""
+    prices = read_prices(spark, data_dir).select("created_at", "item_url", "brand", "price", "prev_price")
     return append_tag(prices, "_market", ["brand", "price", "prev_price", "stock_status"])
 
 
 def map_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The marketplace feed in the warehouse layout, with '' for the columns it lacks."""
+    """Bring the marketplace feed into the warehouse layout, with '' for the columns it lacks."""
     return conform(read_table(spark, data_dir, "market_feed"), WAREHOUSE_LAYOUT)
 
 
 def snake_case_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The camel-case fields of the grocer's API products under snake_case names."""
+    """Rename the camel-case fields of the grocer's API products to snake_case."""
     fields = (f"product.{name}" for name in ("id", "productOrigin", "productCategoriesHearchi", "isExpress", "VAT"))
     products = response_products(read_payloads(spark, data_dir, "grocer_responses")).dropna(subset="position")
     return snake_case_names(products.select("response_id", "position", *fields), replace=("Hearchi", "Path"))
 
 
 def nested_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The grocer's catalog with its nested columns as JSON text, to fit a flat table."""
+    """Turn the nested columns of the grocer's catalog into JSON text, to fit a flat table."""
     return nested_as_json(read_table(spark, data_dir, "grocer_catalog"))
 
 
 def explode_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per catalog product, category level and badge."""
+    """Flatten the grocer's catalog to one row per product, category level and badge."""
     catalog = read_table(spark, data_dir, "grocer_catalog").select("source_id", "fetched_at", "category", "badges")
     return arrays_to_rows(catalog).withColumnRenamed("badges", "badge")
 
 
 def unstack_structs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per catalog product, stock field and link."""
+    """Flatten the grocer's catalog to one row per product, stock field and link."""
     catalog = read_table(spark, data_dir, "grocer_catalog").select("source_id", "fetched_at", "stock", "links")
     return structs_to_rows(catalog, labels={"links": "link"})

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftrail.functions.times import parse_timestamp
-from shelftrail.operators.chunks import assign_chunks
+from shelftrail.operators.chunks import PLACE_IN_FILE, assign_chunks
 from shelftrail.operators.days import date_spine, resolve_phrase, within_days
 from shelftrail.operators.dedup import collapse_reloads, latest_records
 from shelftrail.operators.incremental import unseen_by_rule
-from shelftrail.sources.tables import read_table, union_all
+from shelftrail.sources.tables import read_prices, read_table, union_all
 
 REPORT_DAY = datetime.date(2024, 10, 31)
 REPORT_RANGES = (
@@ -26,8 +26,13 @@ REPORT_RANGES = (
 )
 
 
-def daily_totals(observations: DataFrame, ranges: Sequence[tuple[str, str]], anchor: datetime.date | None = None) -> DataFrame:
-    """Rows and price sum for every day of each ``(start, end)`` range of phrases; the anchor defaults to today."""
+def daily_totals(
+    observations: DataFrame, ranges: Sequence[tuple[str, str]], anchor: datetime.date | None = None
+) -> DataFrame:
+    """Rows and price sum for every day, with or without data, of each ``(start, end)`` range of phrases.
+
+    Phrases count back from ``anchor``, today by default. Both ends are included.
+    """
     bounds = {phrases: [resolve_phrase(phrase, anchor) for phrase in phrases] for phrases in ranges}
     days = union_all(
         date_spine(observations.sparkSession, first, last).select(
@@ -44,30 +49,32 @@ def daily_totals(observations: DataFrame, ranges: Sequence[tuple[str, str]], anc
     return days.join(totals, "day", "left").fillna({"row_count": 0}).select(*days.columns, "row_count", "price_sum")
 
 
-def relative_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The marketplace's :func:`daily_totals` over the standard report ranges."""
-    return daily_totals(read_table(spark, data_dir, "market_prices"), REPORT_RANGES, REPORT_DAY)
+def relative_date_range(spark: SparkSession, data_dir: str, anchor: datetime.date = REPORT_DAY) -> DataFrame:
+    """Total the marketplace's observations over ranges such as '2_weeks_ago'; see :func:`daily_totals`."""
+    return daily_totals(read_prices(spark, data_dir), REPORT_RANGES, anchor)
 
 
 def chunk_assign(spark: SparkSession, data_dir: str, chunk_size: int = 1000) -> DataFrame:
-    """Marketplace prices in repeatable random chunks, to be worked on one at a time."""
-    prices = read_table(spark, data_dir, "market_prices").select("created_at", "item_url", "price", "loaded_at")
-    return assign_chunks(prices, chunk_size)
+    """Split the marketplace's prices into repeatable random chunks, to be worked on one at a time."""
+    prices = read_prices(spark, data_dir).select("created_at", "item_url", "price", "loaded_at")
+    return assign_chunks(prices, chunk_size, identity=PLACE_IN_FILE)
 
 
-def dedup_max_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most recent feed records of each sku and URL."""
+def dedup_max_date(
+    spark: SparkSession, data_dir: str, keys: Sequence[str] = ("sku", "item_url"), date_column: str = "created_at"
+) -> DataFrame:
+    """Keep the most recent marketplace feed records of each key; records without a readable time go."""
     feed = read_table(spark, data_dir, "market_feed").drop("file_name")
-    return latest_records(feed.withColumn("created_at", parse_timestamp("created_at")), ["sku", "item_url"], "created_at")
+    return latest_records(feed.withColumn(date_column, parse_timestamp(date_column)), keys, date_column)
 
 
 def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each marketplace observation once, with how often and when it was first loaded."""
-    return collapse_reloads(read_table(spark, data_dir, "market_prices"), "loaded_at")
+    """Show each marketplace observation once, with how often and when it was first loaded."""
+    return collapse_reloads(read_prices(spark, data_dir), "loaded_at")
 
 
 def unseen_keys_null_aware(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed's skus that the warehouse lacks, under each way of treating null keys."""
+    """Find the feed's skus that the warehouse lacks, under each way of treating null keys."""
     sku = F.trim("sku").alias("sku")
     candidates = read_table(spark, data_dir, "market_feed").groupBy(sku).agg(F.count("*").alias("feed_rows"))
-    return unseen_by_rule(candidates, read_table(spark, data_dir, "market_prices").select(sku), "sku")
+    return unseen_by_rule(candidates, read_prices(spark, data_dir).select(sku), "sku")

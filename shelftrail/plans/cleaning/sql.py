@@ -40,7 +40,8 @@ TYPED_FEED = rf"""
 SELECT item_url,
     CAST(try_strptime(regexp_extract(trim({FILE_DATE}, ' '), '^\d{{8}}$'), '%Y%m%d') AS DATE) AS file_date,
     {FEED_TIME} AS created_at,
-    try_cast(trunc(try_cast(regexp_extract(trim(price, ' '), '^[+-]?(\d+\.?\d*|\.\d+)$') AS DOUBLE)) AS INTEGER) AS price,
+    try_cast(trunc(try_cast(regexp_extract(trim(price, ' '), '^[+-]?(\d+\.?\d*|\.\d+)$') AS DOUBLE))
+        AS INTEGER) AS price,
     try_cast(regexp_extract(trim(rating, ' '), '^[+-]?(\d+\.?\d*|\.\d+)$') AS DOUBLE) AS rating, discount
 FROM market_feed
 """

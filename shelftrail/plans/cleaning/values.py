@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelftrail.functions.numbers import parse_double, price_text
 from shelftrail.functions.text import file_date, without_trailing_slash
@@ -22,32 +21,32 @@ FEED_TYPES = {
 
 
 def typed_cast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The marketplace feed in its configured types, with null for whatever cannot be read."""
+    """Give the marketplace feed its configured types, with null for whatever cannot be read."""
     feed = read_table(spark, data_dir, "market_feed").withColumn("file_date", file_date("file_name"))
     return cast_columns(feed.select("item_url", "file_date", "created_at", "price", "rating", "discount"), FEED_TYPES)
 
 
 def epoch_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When the grocer's offers end, as readable UTC time and as a date."""
+    """Turn the epoch seconds at which the grocer's offers end into a readable UTC time and a date."""
     offers = read_table(spark, data_dir, "grocer_catalog").select("source_id", "fetched_at", "offer_ends")
     return cast_columns(offers, {"epoch": ["offer_ends"]})
 
 
 def coalesce_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each catalog product's best available name and the price a customer pays."""
+    """Fill each catalog product's name and the price a customer pays from the first usable candidate."""
     candidates = {"pay_price": ["price.offer", "price.regular"], "name": ["title", "brand.name", "source_id"]}
     filled = fill_from(read_table(spark, data_dir, "grocer_catalog"), candidates)
     return filled.select("source_id", "fetched_at", "name", "pay_price")
 
 
 def clean_url(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed's product URLs beside their form without padding and trailing slash."""
+    """Show the feed's product URLs beside their form without padding and trailing slash."""
     feed = read_table(spark, data_dir, "market_feed")
     return feed.select("file_name", "item_url", without_trailing_slash("item_url").alias("clean_url"))
 
 
 def md5_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hash keys of each feed record's sku and product, the latter in its current and its older form."""
+    """Add hash keys for each feed record's sku and product, the latter in its current and its older form."""
     product = ["brand", "name"]
     feed = read_table(spark, data_dir, "market_feed").select("sku", *product)
     keyed = add_hash_keys(feed, {"sku_key": ["sku"], "product_key": product})
@@ -55,10 +54,11 @@ def md5_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number in each printed former price, with and without decimals."""
-    return read_table(spark, data_dir, "market_feed").select(
+    """Get the number out of each printed former price of the feed, with and without decimals."""
+    texts = read_table(spark, data_dir, "market_feed").select(
         "item_url",
         "prev_price",
         price_text("prev_price").alias("price_text"),
         price_text("prev_price", decimals=False).alias("whole_text"),
-    ).withColumn("amount", parse_double("price_text"))
+    )
+    return texts.withColumn("amount", parse_double("price_text"))

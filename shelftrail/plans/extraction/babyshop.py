@@ -25,7 +25,11 @@ _BLOCK_PARTS = {
 
 
 def babyshop_blocks(pages: DataFrame) -> DataFrame:
-    """One row per product block. ``skip_reason`` marks an incomplete block, or a page that has none."""
+    """One row per product block.
+
+    Blocks name no category, so it is taken from the page's URL, and they show a stock badge only
+    when something is amiss. ``skip_reason`` marks an incomplete block, or a page that has none.
+    """
     blocks = F.posexplode_outer(select_blocks("html", _BLOCK, _BLOCK_PARTS)).alias("index", "block")
     skip_reason = (
         F.when(F.isnull("index"), "no_products")

@@ -2,27 +2,34 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelftrail.functions.times import FILE_DATE_FORMAT
+from shelftrail.functions.times import as_file_date
 from shelftrail.plans.extraction.babyshop import babyshop_blocks
 from shelftrail.plans.extraction.grocer import grocer_products
 from shelftrail.plans.extraction.market import market_cards
 from shelftrail.plans.extraction.pharmacy import pharmacy_products
-from shelftrail.session import checkpoint, concurrently, scratch_folder
+from shelftrail.session import checkpoint, concurrently, output_folder, run_together
 from shelftrail.shops import BABYSHOP, GROCER, MARKET, PHARMACY, Shop
 from shelftrail.sources.feeds import write_feed
-from shelftrail.sources.landing import read_feed_files
+from shelftrail.sources.landing import FeedFolder
 from shelftrail.sources.parquet import write_parquet
 from shelftrail.sources.tables import read_payloads, read_table, union_all
 
+log = logging.getLogger(__name__)
+
 
 class Extraction(NamedTuple):
-    """A shop, the table of its fetched pages with their id column, and how to read a page."""
+    """A shop, the table of its fetched pages with their id column, and how to read the pages.
+
+    ``parse`` gives one row per product found, with the page's id, the product's ``position`` on the
+    page, the record's fields, and a ``skip_reason`` that is null for a usable record.
+    """
 
     shop: Shop
     table: str
@@ -31,64 +38,70 @@ class Extraction(NamedTuple):
 
 
 EXTRACTIONS = {
-    extraction.shop.name: extraction
-    for extraction in (
-        Extraction(MARKET, "market_pages", "page_id", market_cards),
-        Extraction(GROCER, "grocer_responses", "response_id", grocer_products),
-        Extraction(BABYSHOP, "babyshop_pages", "page_id", babyshop_blocks),
-        Extraction(PHARMACY, "pharmacy_responses", "response_id", pharmacy_products),
-    )
+    MARKET.name: Extraction(MARKET, "market_pages", "page_id", market_cards),
+    GROCER.name: Extraction(GROCER, "grocer_responses", "response_id", grocer_products),
+    BABYSHOP.name: Extraction(BABYSHOP, "babyshop_pages", "page_id", babyshop_blocks),
+    PHARMACY.name: Extraction(PHARMACY, "pharmacy_responses", "response_id", pharmacy_products),
 }
 
 
-def _file_date(time: str) -> Column:
-    return F.date_format(F.to_date(time), FILE_DATE_FORMAT).alias("file_date")
-
+def export_pages(pages: DataFrame, extraction: Extraction, output_dir: str) -> DataFrame:
+    """Extract one shop's records from its pages, export them and return them.
 
-def extract_shop(spark: SparkSession, data_dir: str, shop_name: str, output_dir: str | None = None) -> DataFrame:
-    """Extract one shop's records, export them and return them.
-
-    Feed files go to ``<output_dir>/landing/<shop>``. Skipped products and pages without products are
-    reported with their page and reason in ``<output_dir>/skipped/<shop>``.
+    Feed files go to ``<output_dir>/landing/<shop>``. No page stops the run: incomplete products and
+    pages without products are listed with their reason in ``<output_dir>/skipped/<shop>``.
     """
-    shop, table, page_id, parse = EXTRACTIONS[shop_name]
-    output_dir = output_dir or scratch_folder(spark, "extraction")
-    found = checkpoint(parse(read_payloads(spark, data_dir, table)))
+    shop, identity = extraction.shop, [extraction.page_id, "position"]
+    found = checkpoint(extraction.parse(pages))
     records = found.where(F.isnull("skip_reason")).drop("skip_reason")
-    skipped = found.dropna(subset="skip_reason").select(page_id, "position", "skip_reason", _file_date("created_at"))
-
-    def export() -> None:
-        write_feed(records, f"{output_dir}/landing", shop.name, [page_id, "position"], shop.records_per_file)
+    skipped = found.where(F.isnotnull("skip_reason")).select(
+        *identity, "skip_reason", as_file_date("created_at").alias("file_date")
+    )
+    run_together(
+        pages.sparkSession,
+        lambda: write_feed(records, f"{output_dir}/landing", shop.name, identity, shop.records_per_file),
+        lambda: write_parquet(skipped, f"{output_dir}/skipped/{shop.name}", ["file_date"], only_written_folders=True),
+    )
+    log.info("exported the feed of %s to %s/landing", shop.name, output_dir)
+    return records
 
-    def report() -> None:
-        write_parquet(skipped, f"{output_dir}/skipped/{shop.name}", ["file_date"], only_written_folders=True)
 
-    concurrently(spark, lambda step: step(), [export, report])
-    return records
+def _extract(spark: SparkSession, data_dir: str, shop_name: str, output_dir: str | None) -> DataFrame:
+    extraction = EXTRACTIONS[shop_name]
+    return export_pages(read_payloads(spark, data_dir, extraction.table), extraction, output_folder(spark, output_dir))
 
 
 def extract_market_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The marketplace's listing pages as product records, exported as feed files."""
-    return extract_shop(spark, data_dir, MARKET.name, output_dir)
+    """Turn the marketplace's listing pages into product records and export them as feed files."""
+    return _extract(spark, data_dir, MARKET.name, output_dir)
 
 
 def extract_grocer_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The grocer's JSON responses as product records, exported as feed files."""
-    return extract_shop(spark, data_dir, GROCER.name, output_dir)
+    """Turn the grocer's JSON responses into product records and export them as feed files."""
+    return _extract(spark, data_dir, GROCER.name, output_dir)
 
 
 def extract_babyshop_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The baby shop's collection pages as product records, exported as feed files."""
-    return extract_shop(spark, data_dir, BABYSHOP.name, output_dir)
+    """Turn the baby shop's collection pages into product records and export them as feed files."""
+    return _extract(spark, data_dir, BABYSHOP.name, output_dir)
 
 
 def extract_pharmacy_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The pharmacy's responses as product records with matched brands, exported as feed files."""
-    return extract_shop(spark, data_dir, PHARMACY.name, output_dir)
+    """Turn the pharmacy's responses into product records with matched brands and export them as feed files."""
+    return _extract(spark, data_dir, PHARMACY.name, output_dir)
+
+
+def export_totals(pages: DataFrame, feed_files: DataFrame) -> DataFrame:
+    """For each day on which pages were fetched: the pages, and the records and files that were exported."""
+    fetched = pages.groupBy(as_file_date("fetched_at").alias("file_date")).agg(F.count("*").alias("pages"))
+    exported = feed_files.groupBy("file_date").agg(
+        F.sum(F.json_array_length("content")).alias("records"), F.count("*").alias("files")
+    )
+    return fetched.join(exported, "file_date", "left").fillna(0)
 
 
 def extract_all_shops(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, shops: Iterable[str] | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, shops: Iterable[str] = ()
 ) -> DataFrame:
     """Extract the chosen shops, all by default, and count pages, records and files per shop and day.
 
@@ -97,19 +110,12 @@ def extract_all_shops(
     chosen = list(dict.fromkeys(shops or EXTRACTIONS))
     if unknown := [name for name in chosen if name not in EXTRACTIONS]:
         raise ValueError(f"no extraction for {unknown}; choose from {list(EXTRACTIONS)}")
-    output_dir = output_dir or scratch_folder(spark, "extraction")
-
-    def extract_and_tally(name: str) -> DataFrame:
-        extract_shop(spark, data_dir, name, output_dir)
-        pages = read_table(spark, data_dir, EXTRACTIONS[name].table).select(_file_date("fetched_at"), "fetched_at")
-        exported = read_feed_files(spark, f"{output_dir}/landing", name)
-        sizes = exported.select("file_date", "file_path", F.json_array_length("content").alias("size"))
-        return union_all([pages, sizes]).withColumn("source", F.lit(name))
-
-    tallies = union_all(concurrently(spark, extract_and_tally, chosen))
-    counts = tallies.groupBy("source", "file_date").agg(
-        F.count("fetched_at").alias("pages"),
-        F.coalesce(F.sum("size"), F.lit(0)).alias("records"),
-        F.count("file_path").alias("files"),
-    )
-    return counts.where("pages > 0")
+    folder = output_folder(spark, output_dir)
+
+    def extract_and_count(name: str) -> DataFrame:
+        _extract(spark, data_dir, name, folder)
+        pages = read_table(spark, data_dir, EXTRACTIONS[name].table)
+        exported = FeedFolder(spark, f"{folder}/landing", name).read()
+        return export_totals(pages, exported).select(F.lit(name).alias("source"), "*")
+
+    return union_all(concurrently(spark, extract_and_count, chosen))

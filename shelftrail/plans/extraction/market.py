@@ -27,7 +27,11 @@ _CARD_PARTS = {
 
 
 def market_cards(pages: DataFrame) -> DataFrame:
-    """One row per card. ``skip_reason`` marks an incomplete card, or a page that has none."""
+    """One row per card of the listing itself; advertised products elsewhere on the page don't count.
+
+    Only the price is reduced to a number. The other fields stay as printed, for staging to clean.
+    ``skip_reason`` marks a card without link or price, or a page that has no cards.
+    """
     cards = F.posexplode_outer(select_blocks("html", _CARD, _CARD_PARTS)).alias("index", "card")
     skip_reason = (
         F.when(F.isnull("index"), "no_products")

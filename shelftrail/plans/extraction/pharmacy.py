@@ -1,7 +1,12 @@
-"""Products and brand lists in the pharmacy's responses: HTML inside JSON inside JSON."""
+"""Products and brand lists in the pharmacy's responses: HTML inside JSON inside JSON.
+
+A response counts only if both layers of JSON are whole and its status is 'success'.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +15,7 @@ from shelftrail.functions.markup import Pick, select_blocks
 from shelftrail.functions.numbers import price_text
 from shelftrail.functions.text import empty_to_null
 from shelftrail.operators.brand_match import best_weighted_brand, closest_brand
+from shelftrail.operators.skew import broadcast_if_small
 from shelftrail.session import checkpoint, concurrently
 from shelftrail.sources.tables import read_payloads
 
@@ -61,34 +67,52 @@ def brand_entries(responses: DataFrame) -> DataFrame:
     return found.select("response_id", "fetched_at", "index", "entry.*")
 
 
-def _brand_names(responses: DataFrame) -> DataFrame:
+def brand_names(responses: DataFrame) -> DataFrame:
+    """Every distinct lower-cased ``brand`` that any of the lists names."""
     return brand_entries(responses).select(F.lower("brand").alias("brand")).distinct()
 
 
-def pharmacy_products(responses: DataFrame, match=closest_brand) -> DataFrame:
+def brand_dictionary(responses: DataFrame) -> DataFrame:
+    """Each brand id with its newest name, since brands get renamed and their ids stay.
+
+    ``names`` counts the names that the id has had and ``responses`` the responses that list it.
+    """
+    entries = brand_entries(responses).dropna(subset=["brand_id", "brand"])
+    return entries.groupBy("brand_id").agg(
+        F.max_by("brand", F.struct("fetched_at", "response_id", "index")).alias("brand"),
+        F.max("fetched_at").alias("last_seen"),
+        F.count_distinct("brand").alias("names"),
+        F.count_distinct("response_id").alias("responses"),
+    )
+
+
+def pharmacy_products(
+    responses: DataFrame, match: Callable[[DataFrame, DataFrame], DataFrame] = closest_brand
+) -> DataFrame:
     """The cards with the best matching brand from the shop's own lists, since cards name none.
 
-    ``match`` is one of the operators of :mod:`shelftrail.operators.brand_match`.
+    ``match`` is one of the operators of :mod:`shelftrail.operators.brand_match`; its score becomes
+    ``brand_match_ratio``.
     """
-    cards, brands = concurrently(responses.sparkSession, checkpoint, [pharmacy_cards(responses), _brand_names(responses)])
+    spark = responses.sparkSession
+    cards, brands = concurrently(spark, checkpoint, [pharmacy_cards(responses), brand_names(responses)])
     matches = match(cards.dropna(subset="name"), brands).withColumnRenamed("score", "brand_match_ratio")
     front = ["response_id", "position", "created_at", *matches.columns]
-    return cards.join(matches, "name", "left").select(*front, *(name for name in cards.columns if name not in front))
+    rest = [name for name in cards.columns if name not in front]
+    return cards.join(broadcast_if_small(matches), "name", "left").select(*front, *rest)
 
 
 def brand_match_weighted_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct pharmacy product name with its best brand by the weighted 0 to 100 score."""
+    """Give each distinct pharmacy product name its best brand by the weighted 0 to 100 score.
+
+    This is the score that the pharmacy's crawler writes into its feeds, so old feeds can be checked
+    against it. Of equally good brands the longest wins, then the first.
+    """
     responses = read_payloads(spark, data_dir, "pharmacy_responses")
-    matches = best_weighted_brand(pharmacy_cards(responses).dropna(subset="name"), _brand_names(responses))
+    matches = best_weighted_brand(pharmacy_cards(responses).dropna(subset="name"), brand_names(responses))
     return matches.withColumnRenamed("score", "brand_match_ratio")
 
 
 def pharmacy_brand_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each brand id with its newest name, how many names it has had and how many responses list it."""
-    entries = brand_entries(read_payloads(spark, data_dir, "pharmacy_responses")).dropna(subset=["brand_id", "brand"])
-    return entries.groupBy("brand_id").agg(
-        F.max_by("brand", F.struct("fetched_at", "response_id", "index")).alias("brand"),
-        F.max("fetched_at").alias("last_seen"),
-        F.count_distinct("brand").alias("names"),
-        F.count_distinct("response_id").alias("responses"),
-    )
+    """Collect the pharmacy's brand ids with their current names; see :func:`brand_dictionary`."""
+    return brand_dictionary(read_payloads(spark, data_dir, "pharmacy_responses"))

@@ -12,84 +12,107 @@ import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelftrail.plans.observations import daily_prices, read_priced
-from shelftrail.session import checkpoint, scratch_folder
+from shelftrail.operators.medians import array_median
+from shelftrail.plans.observations import daily_offers
+from shelftrail.plans.pricing.promotions import is_promoted
+from shelftrail.session import checkpoint, output_folder
 from shelftrail.sources.parquet import store, write_parquet
+from shelftrail.sources.tables import read_prices
 
 HORIZON_DAYS = 7
 REPLAYED_WEEKS = 6
+
+# A product gets a forecast if it has this many daily prices and was seen this recently.
 MIN_HISTORY = 10
 MAX_SILENCE_DAYS = 14
 
-# The regular price is the median of this many recent prices; twice or half of it is a misreading.
-_RECENT_PRICES = 21
-_MISREAD_FACTOR = 2
 # A situation's lesson is trusted only if it rests on this many replayed days.
 _MIN_EXAMPLES = 30
-_SITUATION = ["direction", "is_fresh", "age"]
-_CANDIDATES = ["current", "previous", "regular"]
+_OLD_PROMOTION_DAYS = 21
 
+# The last price, the median of the last three, and the median of the last three outside promotions.
+_CANDIDATES = ["last_price", "steady_price", "shelf_price"]
+_SITUATION = ["is_confirmed", "is_far_off", "promotion_age"]
 
-def _log_error(estimate: str) -> Column:
-    return F.abs(F.log(F.col(estimate) / F.col("actual")))
+
+def price_histories(observations: DataFrame) -> DataFrame:
+    """One row per product with its daily offers as parallel arrays, newest first."""
+    offer = F.struct(
+        "day", "price", is_promoted().alias("promoted"), F.when(~is_promoted(), F.col("price")).alias("shelf_price")
+    )
+    newest_first = F.sort_array(F.collect_list(offer), asc=False)
+    products = daily_offers(observations).repartition("url").groupBy("url").agg(newest_first.alias("offers"))
+    return products.select(
+        "url",
+        F.col("offers.day").alias("days"),
+        F.col("offers.price").alias("prices"),
+        F.col("offers.promoted").alias("promoted"),
+        F.col("offers.shelf_price").alias("shelf_prices"),
+    )
 
 
-def _cases(daily: DataFrame, week_start: Column) -> DataFrame:
-    """One row per product and day of the target week (``weeks_back`` 0) and of the weeks before it.
+def _cases(histories: DataFrame, week_start: Column) -> DataFrame:
+    """One row per product and day of the week from ``week_start``, with its situation and candidates.
 
-    Everything but ``actual`` is worked out from the prices before that row's week.
+    Everything but ``actual`` is worked out from the days before that week.
     """
-    newest_first = F.sort_array(F.collect_list(F.struct("day", "price")), asc=False)
-    products = daily.groupBy("url").agg(newest_first.alias("history")).withColumn("start", week_start)
-    weeks = products.withColumn("weeks_back", F.explode(F.sequence(F.lit(0), F.lit(REPLAYED_WEEKS))))
-    weeks = weeks.withColumn("start", F.date_sub("start", F.col("weeks_back") * HORIZON_DAYS))
-    weeks = weeks.withColumn("past", F.filter("history", lambda seen: seen["day"] < F.col("start")))
-    silence = F.datediff("start", F.get("past", 0)["day"])
-    known = weeks.where((F.size("past") >= MIN_HISTORY) & (silence <= MAX_SILENCE_DAYS))
-
-    recent = F.slice("past", 1, _RECENT_PRICES)
-    regular = F.get(F.sort_array(recent["price"]), F.shiftright(F.size(recent), 1)).cast("double")
-    plausible = F.filter(recent, lambda seen: (seen["price"] / F.col("regular")).between(1 / _MISREAD_FACTOR, _MISREAD_FACTOR))
-    confirmed = F.get("past", 0)["price"] == F.get("past", 1)["price"]
-    cleaned = known.withColumn("regular", regular).withColumn("recent", F.when(confirmed, recent).otherwise(plausible))
-
-    current = F.get("recent", 0)["price"]
-    before_change = F.get(F.filter("recent", lambda seen: seen["price"] != current), 0)
-    in_week = F.filter("history", lambda seen: F.datediff(seen["day"], "start").between(0, HORIZON_DAYS - 1))
-    states = cleaned.select(
-        "url",
-        "weeks_back",
-        F.get("past", 0)["price"].alias("last_price"),
-        current.cast("double").alias("current"),
-        F.coalesce(before_change["price"], current).cast("double").alias("previous"),
-        "regular",
-        (~F.get("recent", 1)["price"].eqNullSafe(current)).alias("is_fresh"),
-        before_change["day"].alias("changed_after"),
-        F.map_from_entries(in_week).alias("actuals"),
-        "start",
+    weeks = histories.withColumn("start", week_start)
+    weeks = weeks.withColumn("unknown", F.size(F.filter("days", lambda day: day >= F.col("start"))))
+
+    def known(values: str) -> Column:
+        return F.slice(values, F.col("unknown") + 1, F.size(values))
+
+    def median_of_newest(prices: Column) -> Column:
+        return array_median(F.slice(prices, 1, 3))
+
+    promoted_days = F.array_position(F.concat(known("promoted"), F.array(F.lit(False))), False).cast("int") - 1
+    states = weeks.withColumns(
+        {
+            "last_price": F.get("prices", "unknown"),
+            "steady_price": median_of_newest(known("prices")),
+            "shelf_price": median_of_newest(F.array_compact(known("shelf_prices"))),
+            "promoted_since": F.get(known("days"), promoted_days - 1),
+        }
     )
-    return states.withColumn("day", F.explode(F.sequence("start", F.date_add("start", HORIZON_DAYS - 1)))).withColumns(
+
+    silence = F.datediff("start", F.get("days", "unknown"))
+    is_followed = (F.size("days") - F.col("unknown") >= MIN_HISTORY) & (silence <= MAX_SILENCE_DAYS)
+    week = F.when(is_followed, F.sequence(F.lit(0), F.lit(HORIZON_DAYS - 1)))
+    days = states.withColumn("offset", F.explode(week)).withColumn("day", F.date_add("start", "offset"))
+    age = F.least(F.datediff("day", "promoted_since"), F.lit(_OLD_PROMOTION_DAYS))
+    return days.withColumns(
         {
-            "actual": F.try_element_at("actuals", "day"),
-            "direction": F.signum(F.col("current") - F.col("regular")),
-            "age": F.least(F.datediff("day", "changed_after"), F.lit(3 * HORIZON_DAYS)),
+            "shelf_price": F.coalesce("shelf_price", "steady_price"),
+            "is_confirmed": F.col("last_price") == F.col("steady_price"),
+            "is_far_off": ~(F.col("last_price") / F.col("steady_price")).between(0.5, 2),
+            "promotion_age": F.when(F.isnotnull("promoted_since"), age).otherwise(0),
+            "actual": F.get("prices", F.array_position("days", F.col("day")).cast("int") - 1),
         }
     )
 
 
-def forecast_week(daily: DataFrame, week_start: datetime.date | None) -> DataFrame:
-    """Forecasts for the seven days from ``week_start``, learned from earlier daily prices only."""
-    cases = _cases(daily, F.lit(week_start).cast("date"))
+def _log_error(estimate: str) -> Column:
+    return F.abs(F.log(F.col(estimate) / F.col("actual")))
+
+
+def forecast_week(histories: DataFrame, week_start: datetime.date | None) -> DataFrame:
+    """Forecasts for the seven days from ``week_start``, learned from earlier days only.
+
+    ``actual`` is the price that was really seen, if the histories reach that far.
+    """
+    start = F.lit(week_start).cast("date")
+    past_starts = F.array(*(F.date_sub(start, HORIZON_DAYS * back) for back in range(1, REPLAYED_WEEKS + 1)))
     errors = F.array(*(F.round(F.sum(_log_error(name)), 6) for name in _CANDIDATES))
     lessons = (
-        cases.where("weeks_back > 0 and actual is not null")
+        _cases(histories, F.explode(past_starts))
         .groupBy(_SITUATION)
-        .agg(F.array_position(errors, F.array_min(errors)).cast("int").alias("choice"), F.count("*").alias("examples"))
+        .agg(F.array_position(errors, F.array_min(errors)).alias("choice"), F.count("actual").alias("examples"))
         .where(F.col("examples") >= _MIN_EXAMPLES)
     )
-    forecast = F.element_at(F.array(*_CANDIDATES), F.coalesce("choice", F.lit(1)))
-    target = cases.where("weeks_back = 0").join(lessons, _SITUATION, "left")
-    return target.select("url", "day", "last_price", "actual", forecast.alias("forecast"))
+    forecast = F.element_at(F.array(*_CANDIDATES), F.coalesce("choice", F.lit(1)).cast("int")).cast("double")
+    # Two flags and 22 ages make 88 situations at most.
+    cases = _cases(histories, start).join(F.broadcast(lessons), _SITUATION, "left")
+    return cases.select("url", "day", "last_price", "actual", forecast.alias("forecast"))
 
 
 def forecast_errors(forecasts: DataFrame) -> DataFrame:
@@ -102,10 +125,10 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
 
 
 def forecast_product_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Forecast the history's last week as if it were unknown; store ``forecasts`` and ``forecast_errors``."""
-    folder = output_dir or scratch_folder(spark, "forecast")
-    daily = checkpoint(daily_prices(read_priced(spark, data_dir)))
-    week_start = daily.agg(F.date_sub(F.max("day"), HORIZON_DAYS - 1)).first()[0]
-    forecasts = store(forecast_week(daily, week_start), f"{folder}/forecasts")
+    """Forecast the marketplace's last week as if it were unknown; store ``forecasts`` and ``forecast_errors``."""
+    folder = output_folder(spark, output_dir)
+    histories = checkpoint(price_histories(read_prices(spark, data_dir)))
+    week_start = histories.agg(F.date_sub(F.max(F.get("days", 0)), HORIZON_DAYS - 1)).first()[0]
+    forecasts = store(forecast_week(histories, week_start), f"{folder}/forecasts")
     write_parquet(forecast_errors(forecasts), f"{folder}/forecast_errors")
     return forecasts

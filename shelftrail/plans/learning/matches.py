@@ -9,44 +9,55 @@ from pyspark.sql import functions as F
 
 from shelftrail.functions.numbers import SIZE_IN_NAME, pack_size, size_in_name
 from shelftrail.functions.text import word_set
+from shelftrail.operators.skew import spread
 from shelftrail.session import checkpoint
 from shelftrail.sources.tables import read_table
 
+# One pair in this many is held out to judge the model by.
 FOLDS = 5
 
 
 def _unmatched_words(words: str, others: str) -> Column:
     """How many words have no counterpart within one typo."""
-    return F.size(F.filter(F.array_except(words, others), lambda word: ~F.exists(others, lambda other: F.levenshtein(word, other, 1) >= 0)))
+
+    def is_unmatched(word: Column) -> Column:
+        return ~F.exists(others, lambda other: F.levenshtein(word, other, threshold=1) >= 0)
+
+    return F.size(F.filter(F.array_except(words, others), is_unmatched))
 
 
 def pair_features(pairs: DataFrame) -> DataFrame:
     """Add ``features``, which say how the words and the pack sizes of the two names differ."""
-    parsed = pairs
+    parts = {}
     for shop in ("market", "grocer"):
         name = F.coalesce(f"{shop}_name", F.lit(""))
-        parsed = parsed.withColumns({shop: word_set(F.regexp_replace(name, SIZE_IN_NAME, " ")), "size": size_in_name(name)})
-        parsed = parsed.withColumn(f"{shop}_size", pack_size("size"))
-    compared = parsed.withColumns(
-        {"market_only": _unmatched_words("market", "grocer"), "grocer_only": _unmatched_words("grocer", "market")}
+        parts[f"{shop}_words"] = word_set(F.regexp_replace(name, SIZE_IN_NAME, " "))
+        parts[f"{shop}_size"] = pack_size(size_in_name(name))
+    compared = pairs.withColumns(parts).withColumns(
+        {
+            "market_only": _unmatched_words("market_words", "grocer_words"),
+            "grocer_only": _unmatched_words("grocer_words", "market_words"),
+        }
     )
-    both_sized = F.isnotnull("market_size.unit") & F.isnotnull("grocer_size.unit")
+    shared_words = F.size(F.array_intersect("market_words", "grocer_words"))
+    all_words = F.size(F.array_union("market_words", "grocer_words"))
+    both_sized = F.isnotnull("market_size") & F.isnotnull("grocer_size")
     signals = [
-        F.size(F.array_intersect("market", "grocer")) / F.greatest(F.size(F.array_union("market", "grocer")), F.lit(1)),
+        shared_words / F.greatest(all_words, F.lit(1)),
         F.log1p("market_only"),
         F.log1p("grocer_only"),
         F.least("market_only", "grocer_only") > 0,
         both_sized,
         both_sized & (F.col("market_size") != F.col("grocer_size")),
-        F.least(F.size("market"), F.size("grocer")) == 0,
+        F.least(F.size("market_words"), F.size("grocer_words")) == 0,
     ]
     features = array_to_vector(F.array(*(signal.cast("double") for signal in signals)))
     return compared.select(*pairs.columns, features.alias("features"))
 
 
-def learn_product_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the held-out fold and the unjudged pairs by logistic regression on the other judged pairs."""
-    pairs = checkpoint(pair_features(read_table(spark, data_dir, "match_labels")).select("pair_id", "is_match", "features"))
+def match_scores(labelled_pairs: DataFrame) -> DataFrame:
+    """A ``score`` from 0 to 1 for the held-out and the unjudged pairs, by logistic regression on the rest."""
+    pairs = checkpoint(pair_features(labelled_pairs).select("pair_id", "is_match", "features"))
     is_asked = (F.col("pair_id") % FOLDS == 0) | F.isnull("is_match")
     training = pairs.where(~is_asked).withColumn("label", F.col("is_match").cast("double"))
 
@@ -57,3 +68,8 @@ def learn_product_matches(spark: SparkSession, data_dir: str) -> DataFrame:
         model = LogisticRegression(regParam=0.003, maxIter=25, tol=1e-4).fit(training)
         scored = model.transform(pairs.where(is_asked)).withColumn("score", vector_to_array("probability")[1])
     return scored.select("pair_id", "is_match", "score", (F.col("score") >= 0.5).alias("predicted"))
+
+
+def learn_product_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from judged pairs whether two shops' names mean the same product; see :func:`match_scores`."""
+    return match_scores(spread(read_table(spark, data_dir, "match_labels")))

@@ -3,82 +3,129 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftrail.functions.numbers import pack_size, size_in_name
 from shelftrail.functions.text import category_pieces, empty_to_null, product_url, top_category, word_set
-from shelftrail.operators.dedup import latest_per_key
+from shelftrail.operators.dedup import latest_state
 from shelftrail.operators.medians import median_by_key
-from shelftrail.plans.observations import read_priced
+from shelftrail.operators.skew import join_summary
+from shelftrail.plans.observations import priced
 from shelftrail.session import checkpoint
-from shelftrail.sources.tables import read_table
+from shelftrail.sources.tables import read_prices
+
+# A model has one weight for each of the commonest terms, so its size doesn't grow with the data.
+CATEGORY_TERMS = 20_000
+PRICE_TERMS = 400
 
-# Words are hashed into a fixed number of features, so a model's size doesn't grow with the data.
-HASHED_FEATURES = 2**15
 UNITS = ("g", "ml", "pcs")
 
+# A brand's premium is damped as if it had this many more products at no premium.
+_BRAND_PRIOR = 3
+
 
 def is_held_out(url: Column | str) -> Column:
     """Whether a product belongs to the fixed 3/16 that no model is trained on."""
     return F.substring(F.md5(url), 1, 1).isin("0", "1", "2")
 
 
-def _hashed(df: DataFrame, terms: Column, output: str) -> DataFrame:
-    hasher = HashingTF(inputCol="terms", outputCol=output, numFeatures=HASHED_FEATURES, binary=True)
-    return hasher.transform(df.withColumn("terms", terms))
+def _term_encoder(training: DataFrame, size: int, output: str) -> CountVectorizerModel:
+    """An encoder of ``terms`` as indicators of the ``size`` terms that most training products have."""
+    counts = training.select(F.explode("terms").alias("term")).groupBy("term").count()
+    vocabulary = [row.term for row in counts.orderBy(F.desc("count"), "term").take(size)]
+    return CountVectorizerModel.from_vocabulary(vocabulary or [""], "terms", output, binary=True)
 
 
-def learn_category_from_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict the top category of held-out and unfiled products by naive Bayes over their names' words."""
-    listings = read_table(spark, data_dir, "market_prices").dropna(subset=["item_url", "name"]).withColumns(
+def predicted_categories(observations: DataFrame) -> DataFrame:
+    """The top category of held-out and unfiled products, by naive Bayes over the words of their names.
+
+    Each product counts as it was last seen. ``label`` is its stated category, to judge the model by.
+    """
+    listings = observations.where(F.isnotnull("item_url") & F.isnotnull("name")).withColumns(
         {"url": product_url("item_url"), "label": empty_to_null(top_category("category"))}
     )
-    latest = checkpoint(latest_per_key(listings, ["url"], ["name", "label"]).select("url", "name", "label"))
-    products = _hashed(latest, word_set("name"), "features")
+    products = checkpoint(latest_state(listings, ["url"], ["name", "label"]).withColumn("terms", word_set("name")))
     is_asked = is_held_out("url") | F.isnull("label")
     training, asked = products.where(~is_asked), products.where(is_asked)
 
     indexer = StringIndexer(inputCol="label", outputCol="label_no").fit(training)
-    if len(indexer.labels) < 2:
-        return asked.select("url", "label", F.lit(next(iter(indexer.labels), None)).cast("string").alias("predicted"))
-    model = NaiveBayes(labelCol="label_no", smoothing=0.1).fit(indexer.transform(training))
-    to_label = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
-    return to_label.transform(model.transform(asked)).select("url", "label", "predicted")
-
-
-def _price_features(products: DataFrame) -> DataFrame:
-    """Words, brand and category nodes as indicators, and the logarithm of the pack size per unit."""
-    sized = products.withColumn("size", size_in_name("name")).withColumn("size", pack_size("size"))
-    pieces = category_pieces("category")
-    tags = [F.concat(F.lit("/"), F.array_join(F.slice(pieces, 1, depth), "/")) for depth in (1, 2, 3)]
-    tags += [F.concat(F.lit("brand:"), F.array_join(word_set("brand"), " ")), F.concat(F.lit("unit:"), "size.unit")]
-    terms = F.concat(word_set(F.coalesce("name", F.lit(""))), F.array_compact(F.array(*tags)))
-    log_sizes = {
-        f"log_{unit}": F.when(F.col("size.unit") == unit, F.log1p("size.quantity")).otherwise(0.0) for unit in UNITS
-    }
-    assembler = VectorAssembler(inputCols=["indicators", *log_sizes], outputCol="features")
-    return assembler.transform(_hashed(sized, terms, "indicators").withColumns(log_sizes))
+    labels = indexer.labels
+    if len(labels) < 2:
+        return asked.select("url", "label", F.lit(labels[0] if labels else None).cast("string").alias("predicted"))
+    encoder = _term_encoder(training, CATEGORY_TERMS, "features")
+    model = NaiveBayes(labelCol="label_no", smoothing=0.1).fit(indexer.transform(encoder.transform(training)))
+    to_label = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
+    return to_label.transform(model.transform(encoder.transform(asked))).select("url", "label", "predicted")
+
+
+def _priced_products(observations: DataFrame) -> DataFrame:
+    """Each product's median ``price`` over all its rows, and its last known name, brand and category."""
+    attributes = ["name", "brand", "category"]
+    states = checkpoint(
+        priced(observations)
+        .groupBy("url", "price", *attributes)
+        .agg(F.count("*").alias("rows"), F.max("created_at").alias("created_at"))
+    )
+    last_known = [
+        F.max(F.when(F.isnotnull(name), F.struct("created_at", name)))[name].alias(name) for name in attributes
+    ]
+    prices = median_by_key(states, ["url"], "price", weight="rows").select("url", F.col("median").alias("price"))
+    return states.groupBy("url").agg(*last_known).join(prices, "url")
+
+
+def _described(products: DataFrame) -> DataFrame:
+    """Name words, category nodes and the unit as ``terms``, and the logarithm of the pack size per unit."""
+    sized = products.withColumns({"size": pack_size(size_in_name("name")), "pieces": category_pieces("category")})
+    tags = [F.concat(F.lit("/"), F.array_join(F.slice("pieces", 1, depth), "/")) for depth in (1, 2, 3)]
+    tags.append(F.concat(F.lit("unit:"), "size.unit"))
+    log_sizes = [
+        F.when(F.col("size.unit") == unit, F.log1p("size.quantity")).otherwise(0.0).alias(unit) for unit in UNITS
+    ]
+    return sized.select(
+        "url",
+        "price",
+        F.coalesce(F.lower(F.trim("brand")), F.lit("")).alias("brand"),
+        F.concat(word_set(F.coalesce("name", F.lit(""))), F.array_compact(F.array(*tags))).alias("terms"),
+        *log_sizes,
+    )
 
 
-def learn_price_from_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict held-out products' median prices by ridge regression of log price on their attributes."""
-    rows = read_priced(spark, data_dir)
-    last_known = (
-        F.max(F.when(F.isnotnull(name), F.struct("created_at", name)))[name].alias(name)
-        for name in ("name", "brand", "category")
-    )
-    prices = median_by_key(rows, ["url"], "price").select("url", F.col("median").alias("price"))
-    described = _price_features(rows.groupBy("url").agg(*last_known).join(prices, "url"))
-    products = checkpoint(described.select("url", "price", "features"))
-    training = products.where(~is_held_out("url")).withColumn("label", F.log("price"))
-    asked = products.where(is_held_out("url"))
+def predicted_prices(observations: DataFrame) -> DataFrame:
+    """What each held-out product should cost, beside its real median ``price``.
 
+    Ridge regression fits the logarithm of the price to kind and pack size in a single pass. Brands are
+    too many for it, so each one's premium is then taken from what the regression left unexplained.
+    """
+    label = F.when(~is_held_out("url"), F.log("price"))
+    products = checkpoint(_described(_priced_products(observations)).withColumn("label", label))
+    training = products.where(F.isnotnull("label"))
     examples, lowest, highest = training.agg(F.count("*"), F.min("label"), F.max("label")).first()
     if lowest == highest:
-        return asked.select("url", "price", F.exp(F.lit(lowest)).alias("predicted_price"))
-    model = LinearRegression(regParam=1 / examples, standardization=False, solver="l-bfgs", maxIter=40).fit(training)
-    within_experience = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
-    return model.transform(asked).select("url", "price", F.exp(within_experience).alias("predicted_price"))
+        return products.where(F.isnull("label")).select("url", "price", F.exp(F.lit(lowest)).alias("predicted_price"))
+
+    encoded = _term_encoder(training, PRICE_TERMS, "indicators").transform(products)
+    featured = VectorAssembler(inputCols=["indicators", *UNITS], outputCol="features").transform(encoded)
+    ridge = LinearRegression(regParam=1 / examples, standardization=False, solver="normal")
+    fitted = ridge.fit(featured.where(F.isnotnull("label"))).transform(featured)
+    fitted = checkpoint(fitted.select("url", "price", "brand", "label", "prediction"))
+
+    unexplained = F.coalesce(F.sum(F.col("label") - F.col("prediction")), F.lit(0.0))
+    brands = fitted.groupBy("brand").agg(
+        (unexplained / (F.count("label") + _BRAND_PRIOR)).alias("premium"), F.count("*").alias("products")
+    )
+    asked = join_summary(fitted.where(F.isnull("label")), brands, ["brand"], "products")
+    within_experience = F.least(F.greatest(F.col("prediction") + F.col("premium"), F.lit(lowest)), F.lit(highest))
+    return asked.select("url", "price", F.exp(within_experience).alias("predicted_price"))
+
+
+def learn_category_from_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the marketplace's top categories from names, to file products; see :func:`predicted_categories`."""
+    return predicted_categories(read_prices(spark, data_dir))
+
+
+def learn_price_from_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn what a marketplace product should cost, to spot overpriced ones; see :func:`predicted_prices`."""
+    return predicted_prices(read_prices(spark, data_dir))

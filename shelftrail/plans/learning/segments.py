@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelftrail.plans.observations import daily_offers, read_priced
+from shelftrail.plans.observations import by_day, daily_offers
+from shelftrail.plans.pricing.promotions import is_promoted
 from shelftrail.session import checkpoint, concurrently
+from shelftrail.sources.tables import read_prices
 
 SHARES = ["rise_share", "fall_share", "promo_share"]
 MIN_DAYS = 10
@@ -17,14 +19,18 @@ MIN_DAYS = 10
 SEEDS = (1, 2, 3)
 
 
-def price_behaviour(offers: DataFrame) -> DataFrame:
-    """For products seen on enough days: how often their price rises, falls and is promoted."""
-    step = F.col("price") - F.lag("price").over(Window.partitionBy("url").orderBy("day"))
-    counts = offers.withColumn("step", step).groupBy("url").agg(
-        F.count("*").alias("days"),
-        F.count_if(F.col("step") > 0).alias("rises"),
-        F.count_if(F.col("step") < 0).alias("falls"),
-        F.count_if(F.col("prev_price") > F.col("price")).alias("promotions"),
+def price_behaviour(observations: DataFrame) -> DataFrame:
+    """For products seen on enough days: how often their daily price rises, falls and is promoted."""
+    counts = (
+        daily_offers(observations)
+        .withColumn("step", F.col("price") - F.lag("price").over(by_day()))
+        .groupBy("url")
+        .agg(
+            F.count("*").alias("days"),
+            F.count_if(F.col("step") > 0).alias("rises"),
+            F.count_if(F.col("step") < 0).alias("falls"),
+            F.count_if(is_promoted()).alias("promotions"),
+        )
     )
     return counts.where(F.col("days") >= MIN_DAYS).select(
         "url",
@@ -34,18 +40,25 @@ def price_behaviour(offers: DataFrame) -> DataFrame:
     )
 
 
-def price_behaviour_segments(spark: SparkSession, data_dir: str, segments: int = 4) -> DataFrame:
-    """Cluster products by :func:`price_behaviour`, into kinds such as steady, volatile or often promoted."""
-    behaviour = checkpoint(price_behaviour(daily_offers(read_priced(spark, data_dir))))
+def behaviour_segments(observations: DataFrame, segments: int = 4) -> DataFrame:
+    """Each product's :func:`price_behaviour` with the number of its k-means ``segment``."""
+    behaviour = checkpoint(price_behaviour(observations))
     assembler = VectorAssembler(inputCols=SHARES, outputCol="features")
 
     # Shares are ratios of day counts, so far fewer distinct points exist than products.
     points = checkpoint(assembler.transform(behaviour.groupBy(SHARES).count().sortWithinPartitions(SHARES)))
-    if points.isEmpty():
+    segments = min(segments, points.count())
+    if segments < 2:
         return behaviour.withColumn("segment", F.lit(0))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, weightCol="count", predictionCol="segment", seed=seed, maxIter=100, tol=1e-5).fit(points)
+        k_means = KMeans(k=segments, weightCol="count", predictionCol="segment", seed=seed, maxIter=100, tol=1e-5)
+        return k_means.fit(points)
 
-    best = min(concurrently(spark, fit, SEEDS), key=lambda model: model.summary.trainingCost)
+    best = min(concurrently(observations.sparkSession, fit, SEEDS), key=lambda model: model.summary.trainingCost)
     return best.transform(assembler.transform(behaviour)).drop("features")
+
+
+def price_behaviour_segments(spark: SparkSession, data_dir: str, segments: int = 4) -> DataFrame:
+    """Group marketplace products into kinds such as steady or often promoted; see :func:`behaviour_segments`."""
+    return behaviour_segments(read_prices(spark, data_dir), segments)

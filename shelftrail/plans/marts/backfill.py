@@ -1,4 +1,4 @@
-"""Load the daily fact over all history, one month at a time, so that a stop costs one month at most."""
+"""Load the fact over all history, one month at a time, so that a stop costs one month at most."""
 
 from __future__ import annotations
 
@@ -18,7 +18,8 @@ class Progress:
     """The finished months of a backfill, as one marker file each beside the mart's tables."""
 
     def __init__(self, mart: Mart) -> None:
-        self.spark, self.folder = mart.spark, f"{mart.folder}/backfilled_months"
+        self.spark = mart.spark
+        self.folder = f"{mart.folder}/backfilled_months"
 
     def is_done(self, month: datetime.date) -> bool:
         """Whether the month has been loaded in full."""
@@ -35,7 +36,9 @@ def month_ends(observations: DataFrame) -> list[datetime.date]:
     return sorted(usable.agg(F.collect_set(F.last_day(F.to_date("created_at")))).first()[0])
 
 
-def backfill(mart: Mart, observations: DataFrame, shop: Shop, progress: Progress | None = None) -> list[datetime.date]:
+def backfill(
+    mart: Mart, observations: DataFrame, shop: Shop, progress: Progress | None = None, grain: str = "day"
+) -> list[datetime.date]:
     """Load the months that are not finished yet, oldest first, and return their first days.
 
     A month is recorded only after its facts are in. If the job stops in between, the month is loaded
@@ -48,6 +51,6 @@ def backfill(mart: Mart, observations: DataFrame, shop: Shop, progress: Progress
         mart.load_dimensions(rows.where(within_days("created_at", pending[0][0], pending[-1][1])))
     for first, last in pending:
         month = rows.where(within_days("created_at", first, last))
-        mart.load_facts(with_dimensions(latest_prices(month, "day")), first, last)
+        mart.load_facts(with_dimensions(latest_prices(month, grain)), first, last)
         progress.record(first)
     return [first for first, _ in pending]

@@ -6,28 +6,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftrail.functions.text import product_url
-from shelftrail.operators.data_tests import run_rules
+from shelftrail.operators.data_tests import require_passed, run_rules
 from shelftrail.plans.marts.dimensions import brand_dimension, calendar_dimension, category_dimension
 from shelftrail.plans.marts.facts import newest_day, normalised, with_keys
 from shelftrail.plans.marts.store import RULES
-from shelftrail.shops import MARKET
+from shelftrail.session import checkpoint
+from shelftrail.shops import MARKET, Shop
 from shelftrail.sources.tables import read_prices
 
 
-def mart_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the mart's tests on a fact of all marketplace rows and the newest day's dimensions.
-
-    :func:`shelftrail.operators.data_tests.require_passed` turns the report into an overall verdict.
-    """
-    observations = read_prices(spark, data_dir, MARKET)
+def candidate_tables(observations: DataFrame, shop: Shop) -> dict[str, DataFrame]:
+    """A mart with a fact row for every observation, and dimensions of the newest day that include null."""
     every_row = observations.withColumns(
-        {"url": product_url("item_url"), "brand": F.trim("brand"), "category": F.trim("category")}
+        {"url": product_url("item_url"), "brand": F.trim("brand"), "category": F.trim(shop.category_path)}
     )
-    snapshot = normalised(newest_day(observations), MARKET)
-    tables = {
+    snapshot = normalised(newest_day(observations), shop)
+    return {
         "fact": with_keys(every_row, "day"),
         "dim_brands": brand_dimension(snapshot),
         "dim_categories": category_dimension(snapshot),
-        "dim_dates": calendar_dimension(spark),
+        "dim_dates": calendar_dimension(observations.sparkSession),
     }
-    return run_rules(tables, RULES)
+
+
+def mart_test_report(spark: SparkSession, data_dir: str, must_pass: bool = False) -> DataFrame:
+    """Run the mart's not-null, unique and relationship tests on the uncleaned marketplace rows.
+
+    Every test is run and reported. With ``must_pass``, any failure raises ``DataTestsFailed``.
+    """
+    report = run_rules(candidate_tables(read_prices(spark, data_dir), MARKET), RULES)
+    if must_pass:
+        report = checkpoint(report)
+        require_passed(report)
+    return report

@@ -27,7 +27,9 @@ def category_dimension(rows: DataFrame) -> DataFrame:
     return rows.select("category").distinct().select(F.md5("category").alias("category_hash"), "category", *levels)
 
 
-def calendar_dimension(spark: SparkSession, first: datetime.date = CALENDAR_START, last: datetime.date = CALENDAR_END) -> DataFrame:
+def calendar_dimension(
+    spark: SparkSession, first: datetime.date = CALENDAR_START, last: datetime.date = CALENDAR_END
+) -> DataFrame:
     """One row per day. Weeks are ISO weeks and ``dow_no`` counts from Sunday.
 
     Despite its name, ``day_of_year`` is the day of the month, as existing dashboards expect.

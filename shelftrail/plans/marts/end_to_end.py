@@ -9,33 +9,40 @@ from shelftrail.plans.marts.facts import latest_prices, normalised, with_dimensi
 from shelftrail.plans.marts.store import Mart
 from shelftrail.plans.staging.stage import StagingArea
 from shelftrail.plans.warehouse.loads import warehouse_rows
-from shelftrail.session import scratch_folder
-from shelftrail.shops import MARKET
+from shelftrail.session import output_folder, run_together
+from shelftrail.shops import MARKET, Shop
 from shelftrail.sources.tables import read_table
 from shelftrail.sources.warehouse import ParquetWarehouse
 
 
-def feed_to_mart_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Take all days of the marketplace feed to a tested daily star schema and return the described fact.
+def run_chain(feed: DataFrame, shop: Shop, folder: str) -> DataFrame:
+    """Take all days of a raw feed to a tested daily star schema, and return the fact with its attributes.
 
-    Every step reads what the one before it stored and can be repeated, so after a stop at any point
-    the run is simply started again.
+    Every step reads what the one before it stored below ``folder`` and can be repeated, so after a
+    stop at any point the run is simply started again.
     """
-    folder = output_dir or scratch_folder(spark, "run")
-
+    spark = feed.sparkSession
     staging = StagingArea(spark, f"{folder}/staging")
-    staging.stage_feed(read_table(spark, data_dir, "market_feed"), MARKET)
+    staging.stage_feed(feed, shop)
 
     warehouse = ParquetWarehouse(spark, f"{folder}/warehouse")
-    warehouse.load(warehouse_rows(staging.records(MARKET), MARKET), MARKET.name, "replace")
-
-    mart = Mart(spark, f"{folder}/marts/{MARKET.name}")
-    rows = normalised(warehouse.read(MARKET.name), MARKET).dropna(subset="price")
-    first, last = rows.agg(F.min("created_at").cast("date"), F.max("created_at").cast("date")).first()
-    calendar = mart.write_calendar()
-    mart.load_dimensions(rows)
-    mart.load_facts(with_dimensions(latest_prices(rows, "day", ties=("price", "brand", "category"))), first, last)
+    warehouse.load(warehouse_rows(staging.records(shop), shop), shop.prices_table, "replace")
+
+    mart = Mart(spark, f"{folder}/marts/{shop.name}")
+    rows = normalised(warehouse.read(shop.prices_table), shop).where(F.isnotnull("price"))
+    days = rows.agg(F.min("created_at").cast("date"), F.max("created_at").cast("date"))
+    (first, last), calendar, _ = run_together(
+        spark, days.first, mart.write_calendar, lambda: mart.load_dimensions(rows)
+    )
+    if first is not None:
+        facts = latest_prices(rows, "day", ties=("price", "brand", "category"))
+        mart.load_facts(with_dimensions(facts), first, last)
     mart.test()
 
     described = mart.described_facts().join(calendar, "date_id", "left")
     return described.select("date_id", "url_hash", "price", "brand", "category", "category_1", "month_year")
+
+
+def feed_to_mart_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the whole chain from the raw marketplace feed to a tested star schema; see :func:`run_chain`."""
+    return run_chain(read_table(spark, data_dir, MARKET.feed_table), MARKET, output_folder(spark, output_dir))

@@ -14,6 +14,8 @@ from shelftrail.operators.dedup import latest_per_key
 from shelftrail.shops import MARKET, Shop
 from shelftrail.sources.tables import read_prices
 
+FACT_KEY = "dateid_url_hash"
+
 # How finely a fact tells times apart: one row per product and day, or per product and second.
 GRAINS = {"day": midnight_seconds, "second": epoch_seconds}
 
@@ -31,18 +33,22 @@ def newest_day(observations: DataFrame) -> DataFrame:
 
 def normalised(observations: DataFrame, shop: Shop) -> DataFrame:
     """Observations of known products, with ``url``, ``brand`` and ``category`` in their key form."""
-    return observations.dropna(subset="item_url").withColumns(
+    return observations.where(F.isnotnull("item_url")).withColumns(
         {"url": product_url("item_url"), "brand": F.trim("brand"), "category": F.trim(shop.category_path)}
     )
 
 
 def with_keys(rows: DataFrame, grain: str) -> DataFrame:
-    """Add the fact's keys and its ``day`` to :func:`normalised` rows."""
+    """Add the fact's keys and its ``day`` to :func:`normalised` rows.
+
+    ``date_id`` is the time in epoch seconds, cut to the grain. The other keys are MD5 hashes, so
+    that any run on any engine arrives at the same keys without looking anything up.
+    """
     date_id = GRAINS[grain]("created_at")
     return rows.withColumns(
         {
             "date_id": date_id,
-            "dateid_url_hash": surrogate_key(date_id, F.col("url")),
+            FACT_KEY: surrogate_key(date_id, F.col("url")),
             "url_hash": F.md5("url"),
             "brand_hash": F.md5("brand"),
             "category_hash": F.md5("category"),
@@ -51,30 +57,33 @@ def with_keys(rows: DataFrame, grain: str) -> DataFrame:
     )
 
 
-def latest_prices(rows: DataFrame, grain: str, ties: Sequence[str] = TIES, within: Sequence[str] = ()) -> DataFrame:
-    """The last priced observation of each product per unit of ``grain``, with the fact's keys."""
-    candidates = with_keys(rows.dropna(subset="price"), grain)
-    latest = latest_per_key(candidates, [*within, "date_id", "url"], ties)
-    # Deriving the keys anew keeps the URL hashes out of the sort and the shuffle.
-    return with_keys(latest, grain)
+def latest_prices(
+    rows: DataFrame, grain: str, ties: Sequence[str] = TIES, key: Sequence[str] = (FACT_KEY,)
+) -> DataFrame:
+    """The last observation with any price of each product per unit of ``grain``, with the fact's keys."""
+    return latest_per_key(with_keys(rows.where(F.isnotnull("price")), grain), key, ties)
 
 
 def with_dimensions(prices: DataFrame) -> DataFrame:
-    """The prices that have both a brand and a category to refer to."""
-    return prices.dropna(subset=["brand", "category"])
+    """The keyed prices that have both a brand and a category to refer to.
+
+    Dimensions are loaded from the same rows, so this equals an inner join with them.
+    """
+    return prices.dropna(subset=["brand_hash", "category_hash"])
 
 
-def _price_view(spark: SparkSession, data_dir: str, grain: str, name: str) -> DataFrame:
-    snapshot = normalised(newest_day(read_prices(spark, data_dir, MARKET)), MARKET)
-    latest_prices(snapshot, grain).select(_VIEW_COLUMNS).createOrReplaceTempView(name)
-    return spark.table(name)
+def _price_view(observations: DataFrame, grain: str, name: str) -> DataFrame:
+    snapshot = normalised(newest_day(observations), MARKET)
+    prices = latest_prices(snapshot, grain).select(_VIEW_COLUMNS)
+    prices.createOrReplaceTempView(name)
+    return prices
 
 
 def stg_prices_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every marketplace product's latest price on the newest day, also as the view ``stg_prices_day``."""
-    return _price_view(spark, data_dir, "day", "stg_prices_day")
+    """Show each marketplace product's latest price on the newest day, also as the view ``stg_prices_day``."""
+    return _price_view(read_prices(spark, data_dir), "day", "stg_prices_day")
 
 
 def stg_prices_exact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest day's marketplace prices by product and second, also as the view ``stg_prices_exact``."""
-    return _price_view(spark, data_dir, "second", "stg_prices_exact")
+    """Show the newest day's marketplace prices by product and second, also as the view ``stg_prices_exact``."""
+    return _price_view(read_prices(spark, data_dir), "second", "stg_prices_exact")

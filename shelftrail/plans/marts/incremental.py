@@ -11,71 +11,88 @@ from shelftrail.functions.times import moment
 from shelftrail.operators.days import within_days
 from shelftrail.plans.marts.facts import latest_prices, newest_day, normalised, with_dimensions
 from shelftrail.plans.marts.store import Mart
-from shelftrail.session import concurrently, scratch_folder
+from shelftrail.session import concurrently, output_folder
 from shelftrail.shops import GROCER, MARKET, WAREHOUSE_SHOPS, Shop
 from shelftrail.sources.tables import read_prices, union_all
 
+RunTimes = Sequence[str | None]
+
 # When the replayed runs started; None is a run that sees everything loaded so far.
 RUN_TIMES = ("2024-11-30 12:00:00", "2024-12-01 00:00:00", None)
 
 
-def load_newest_day(mart: Mart, observations: DataFrame, shop: Shop, run_no: int | None = None, grain: str = "second") -> None:
-    """One run: insert the newest day's unseen brands, categories and prices."""
+def load_newest_day(
+    mart: Mart, observations: DataFrame, shop: Shop, run_no: int | None = None, grain: str = "second"
+) -> None:
+    """One run: insert the unseen brands, categories and prices of the newest day among ``observations``.
+
+    Earlier days are not looked at; :func:`shelftrail.plans.marts.backfill.backfill` loads past months.
+    """
     day = observations.agg(F.max("created_at").cast("date")).first()[0]
-    if day is not None:
-        snapshot = normalised(observations.where(within_days("created_at", day, day)), shop)
-        mart.load_dimensions(snapshot, run_no)
-        mart.load_facts(with_dimensions(latest_prices(snapshot, grain)), day, day, run_no)
+    if day is None:
+        return
+    snapshot = normalised(observations.where(within_days("created_at", day, day)), shop)
+    mart.load_dimensions(snapshot, run_no)
+    mart.load_facts(with_dimensions(latest_prices(snapshot, grain)), day, day, run_no)
 
 
-def runs_as_of(observations: DataFrame, run_times: Sequence[str | None]) -> Iterator[tuple[int, DataFrame]]:
+def runs_as_of(observations: DataFrame, run_times: RunTimes) -> Iterator[tuple[int, DataFrame]]:
     """Each run's number and the observations that had been loaded when it started."""
     for run_no, started in enumerate(run_times, start=1):
         yield run_no, observations.where(F.col("loaded_at") < moment(started)) if started else observations
 
 
-def replay_mart(
-    spark: SparkSession, data_dir: str, shop: Shop, output_dir: str | None = None, run_times: Sequence[str | None] = RUN_TIMES
-) -> Mart:
-    """Build a shop's mart as runs at ``run_times`` would have, then record its test results."""
-    mart = Mart(spark, f"{output_dir or scratch_folder(spark, 'marts')}/{shop.name}")
-    for run_no, visible in runs_as_of(read_prices(spark, data_dir, shop), run_times):
+def replay_mart(observations: DataFrame, shop: Shop, folder: str, run_times: RunTimes = RUN_TIMES) -> Mart:
+    """Build a mart in ``<folder>/<shop>`` as runs at ``run_times`` would have, then record its test results."""
+    mart = Mart(observations.sparkSession, f"{folder}/{shop.name}")
+    for run_no, visible in runs_as_of(observations, run_times):
         load_newest_day(mart, visible, shop, run_no)
     mart.test()
     return mart
 
 
-def market_mart_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def market_mart_build(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_times: RunTimes = RUN_TIMES
+) -> DataFrame:
     """Build the marketplace's star schema run by run and return its fact."""
-    return replay_mart(spark, data_dir, MARKET, output_dir).table("fact").drop("day")
+    mart = replay_mart(read_prices(spark, data_dir, MARKET), MARKET, output_folder(spark, output_dir), run_times)
+    return mart.fact.read().drop("day")
 
 
-def grocer_mart_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def grocer_mart_build(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_times: RunTimes = RUN_TIMES
+) -> DataFrame:
     """Build the grocer's star schema run by run and return its fact with brand and category path."""
-    facts = replay_mart(spark, data_dir, GROCER, output_dir).described_facts()
-    keys = "dateid_url_hash", "date_id", "url_hash", "price", "brand_hash", "category_hash"
-    return facts.select(*keys, "brand", "category", "run_no")
+    mart = replay_mart(read_prices(spark, data_dir, GROCER), GROCER, output_folder(spark, output_dir), run_times)
+    keys = ["dateid_url_hash", "date_id", "url_hash", "price", "brand_hash", "category_hash"]
+    return mart.described_facts().select(*keys, "brand", "category", "run_no")
 
 
 def _replay_dimension(
-    spark: SparkSession, data_dir: str, output_dir: str | None, table: str, load: Callable[[Mart, DataFrame, int], None]
-) -> DataFrame:
-    folder = output_dir or scratch_folder(spark, "marts")
+    spark: SparkSession, data_dir: str, folder: str, run_times: RunTimes, load: Callable[[Mart, DataFrame, int], None]
+) -> dict[str, Mart]:
+    """Each shop's mart after ``load`` has been given the newest day of every run."""
 
-    def replay(shop: Shop) -> DataFrame:
+    def replay(shop: Shop) -> tuple[str, Mart]:
         mart = Mart(spark, f"{folder}/{shop.name}")
-        for run_no, visible in runs_as_of(read_prices(spark, data_dir, shop), RUN_TIMES):
+        for run_no, visible in runs_as_of(read_prices(spark, data_dir, shop), run_times):
             load(mart, normalised(newest_day(visible), shop), run_no)
-        return mart.table(table).select(F.lit(shop.name).alias("source"), "*")
+        return shop.name, mart
 
-    return union_all(concurrently(spark, replay, WAREHOUSE_SHOPS))
+    return dict(concurrently(spark, replay, WAREHOUSE_SHOPS))
 
 
-def dim_brands_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def dim_brands_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_times: RunTimes = RUN_TIMES
+) -> DataFrame:
     """Load each shop's brand dimension run by run and return both."""
-    return _replay_dimension(spark, data_dir, output_dir, "dim_brands", Mart.load_brands)
+    marts = _replay_dimension(spark, data_dir, output_folder(spark, output_dir), run_times, Mart.load_brands)
+    return union_all(mart.brands.read().select(F.lit(name).alias("source"), "*") for name, mart in marts.items())
 
 
-def dim_categories_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load each shop's category dimension run by run and return both."""
-    return _replay_dimension(spark, data_dir, output_dir, "dim_categories", Mart.load_categories)
+def dim_categories_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_times: RunTimes = RUN_TIMES
+) -> DataFrame:
+    """Load each shop's category dimension, with five levels per path, run by run and return both."""
+    marts = _replay_dimension(spark, data_dir, output_folder(spark, output_dir), run_times, Mart.load_categories)
+    return union_all(mart.categories.read().select(F.lit(name).alias("source"), "*") for name, mart in marts.items())

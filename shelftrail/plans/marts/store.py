@@ -3,25 +3,29 @@
 from __future__ import annotations
 
 import datetime
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftrail.functions.times import midnight_seconds
 from shelftrail.operators.data_tests import NOT_NULL, RELATIONSHIPS, UNIQUE, Rule, run_rules
-from shelftrail.operators.incremental import unseen_rows
 from shelftrail.plans.marts.dimensions import CALENDAR_END, brand_dimension, calendar_dimension, category_dimension
-from shelftrail.session import concurrently
-from shelftrail.sources.parquet import read_parquet, store, write_parquet
-
-TABLES = {
-    "fact": "dateid_url_hash string, date_id bigint, url_hash string, price int, brand_hash string, "
-    "category_hash string, run_no int, day date",
-    "dim_brands": "brand_hash string, brand string, run_no int",
-    "dim_categories": "category_hash string, category string, category_1 string, category_2 string, "
-    "category_3 string, category_4 string, category_5 string, run_no int",
-    "test_report": "table_name string, column_name string, test string, failures bigint, passed boolean",
-}
+from shelftrail.plans.marts.facts import FACT_KEY
+from shelftrail.session import run_together
+from shelftrail.sources.insert_only import InsertOnlyTable
+from shelftrail.sources.parquet import store
+
+log = logging.getLogger(__name__)
+
+FACT_COLUMNS = """
+    dateid_url_hash string, date_id bigint, url_hash string, price int, brand_hash string, category_hash string
+"""
+_BRAND_COLUMNS = "brand_hash string, brand string"
+_CATEGORY_COLUMNS = """
+    category_hash string, category string,
+    category_1 string, category_2 string, category_3 string, category_4 string, category_5 string
+"""
 
 RULES = (
     Rule("fact", "date_id", NOT_NULL),
@@ -45,36 +49,40 @@ RULES = (
 
 
 class Mart:
-    """Insert-only Parquet tables in one folder, with the fact in folders by day.
+    """A shop's star schema: insert-only Parquet tables in one folder, with the fact in folders by day.
 
-    A load appends only keys that are not stored yet. However much of an interrupted load got in,
-    repeating it adds exactly the rest. ``run_no`` tells which run inserted a row.
+    Loaded rows never change, and repeating a load, finished or not, doubles nothing. ``run_no``
+    tells which run inserted a row.
     """
 
     def __init__(self, spark: SparkSession, folder: str, calendar_end: datetime.date = CALENDAR_END) -> None:
-        self.spark, self.folder, self.calendar_end = spark, folder, calendar_end
-
-    def table(self, name: str) -> DataFrame:
-        """One of ``TABLES``, empty before its first load."""
-        return read_parquet(self.spark, f"{self.folder}/{name}", TABLES[name])
+        self.spark = spark
+        self.folder = folder
+        self.calendar_end = calendar_end
+        self.fact = InsertOnlyTable(spark, f"{folder}/fact", f"{FACT_COLUMNS}, run_no int, day date", FACT_KEY)
+        self.brands = InsertOnlyTable(spark, f"{folder}/dim_brands", f"{_BRAND_COLUMNS}, run_no int", "brand_hash")
+        self.categories = InsertOnlyTable(
+            spark, f"{folder}/dim_categories", f"{_CATEGORY_COLUMNS}, run_no int", "category_hash"
+        )
 
     def load_brands(self, rows: DataFrame, run_no: int | None = None) -> None:
-        """Insert the unseen brands of normalised rows."""
-        self._append("dim_brands", unseen_rows(brand_dimension(rows), self.table("dim_brands"), "brand_hash"), run_no)
+        """Insert the unseen brands of normalised rows. Null is no brand, but '' is."""
+        self.brands.insert_unseen(_numbered(brand_dimension(rows), run_no))
 
     def load_categories(self, rows: DataFrame, run_no: int | None = None) -> None:
         """Insert the unseen category paths of normalised rows."""
-        stored = self.table("dim_categories")
-        self._append("dim_categories", unseen_rows(category_dimension(rows), stored, "category_hash"), run_no)
+        self.categories.insert_unseen(_numbered(category_dimension(rows), run_no))
 
     def load_dimensions(self, rows: DataFrame, run_no: int | None = None) -> None:
         """Insert unseen brands and categories. This precedes the facts, which then always find theirs."""
-        concurrently(self.spark, lambda load: load(rows, run_no), [self.load_brands, self.load_categories])
+        run_together(self.spark, lambda: self.load_brands(rows, run_no), lambda: self.load_categories(rows, run_no))
 
-    def load_facts(self, facts: DataFrame, first: datetime.date, last: datetime.date, run_no: int | None = None) -> None:
+    def load_facts(
+        self, facts: DataFrame, first: datetime.date, last: datetime.date, run_no: int | None = None
+    ) -> None:
         """Insert the unseen facts of the days from ``first`` to ``last``, reading only those days' keys."""
-        stored = self.table("fact").where(F.col("day").between(first, last))
-        self._append("fact", unseen_rows(facts, stored, "dateid_url_hash"), run_no, "day")
+        self.fact.insert_unseen(_numbered(facts, run_no), (first, last))
+        log.info("%s holds the facts from %s to %s", self.folder, first, last)
 
     def write_calendar(self) -> DataFrame:
         """Store the calendar dimension and return it."""
@@ -82,20 +90,20 @@ class Mart:
 
     def test(self) -> DataFrame:
         """Run ``RULES``, store the report and return it. A fact belongs to the calendar by its day."""
+        day_id = F.when(F.isnotnull("date_id"), midnight_seconds("day"))
         tables = {
-            "fact": self.table("fact").withColumn("date_id", F.when(F.isnotnull("date_id"), midnight_seconds("day"))),
-            "dim_brands": self.table("dim_brands"),
-            "dim_categories": self.table("dim_categories"),
+            "fact": self.fact.read().withColumn("date_id", day_id),
+            "dim_brands": self.brands.read(),
+            "dim_categories": self.categories.read(),
             "dim_dates": calendar_dimension(self.spark, last=self.calendar_end),
         }
         return store(run_rules(tables, RULES), f"{self.folder}/test_report")
 
     def described_facts(self) -> DataFrame:
         """The fact with the attributes of its brands and categories."""
-        brands, categories = (self.table(name).drop("run_no") for name in ("dim_brands", "dim_categories"))
-        return self.table("fact").join(brands, "brand_hash").join(categories, "category_hash")
+        brands, categories = self.brands.read().drop("run_no"), self.categories.read().drop("run_no")
+        return self.fact.read().join(brands, "brand_hash").join(categories, "category_hash")
+
 
-    def _append(self, name: str, rows: DataFrame, run_no: int | None, *partition_by: str) -> None:
-        columns = [definition.split()[0] for definition in TABLES[name].split(",")]
-        numbered = rows.withColumn("run_no", F.lit(run_no).cast("int")).select(columns)
-        write_parquet(numbered, f"{self.folder}/{name}", partition_by, mode="append")
+def _numbered(rows: DataFrame, run_no: int | None) -> DataFrame:
+    return rows.withColumn("run_no", F.lit(run_no).cast("int"))

@@ -9,45 +9,58 @@ from pyspark.sql import functions as F
 
 from shelftrail.plans.marts.dimensions import brand_dimension, calendar_dimension, category_dimension
 from shelftrail.plans.marts.facts import TIES, latest_prices, normalised, with_dimensions
-from shelftrail.session import concurrently, scratch_folder
+from shelftrail.session import output_folder, run_together
 from shelftrail.shops import WAREHOUSE_SHOPS
-from shelftrail.sources.parquet import save_clustered, store
+from shelftrail.sources.parquet import save_clustered, store, write_parquet
 from shelftrail.sources.tables import read_all_prices, read_prices, union_all
 
 
-def _all_shops(spark: SparkSession, data_dir: str) -> DataFrame:
+def _read_normalised(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(
         normalised(read_prices(spark, data_dir, shop), shop).withColumn("source", F.lit(shop.name))
         for shop in WAREHOUSE_SHOPS
-    ).dropna(subset="price")
+    )
+
 
+def daily_facts(rows: DataFrame) -> DataFrame:
+    """One price per ``source``, day and product of several shops' normalised rows."""
+    latest = latest_prices(rows, "day", ties=(*TIES, "stock_status"), key=("url_hash", "date_id", "source"))
+    return with_dimensions(latest).select(
+        "source", "date_id", "url_hash", "price", "brand_hash", "category_hash", "stock_status"
+    )
 
-def _daily_facts(rows: DataFrame) -> DataFrame:
-    facts = with_dimensions(latest_prices(rows, "day", ties=(*TIES, "stock_status"), within=["source"]))
-    return facts.select("source", "date_id", "url_hash", "price", "brand_hash", "category_hash", "stock_status")
+
+def write_unified_mart(rows: DataFrame, folder: str) -> DataFrame:
+    """Store :func:`daily_facts` in folders by source and date, with one pair of dimensions for all shops.
+
+    A brand or category has the same hash in every shop, so they can be compared. Returns the fact.
+    """
+    described = rows.dropna(subset=["price", "brand", "category"])
+    fact, *_ = run_together(
+        rows.sparkSession,
+        lambda: store(daily_facts(rows), f"{folder}/fact", ["source", "date_id"]),
+        lambda: write_parquet(brand_dimension(described), f"{folder}/dim_brands"),
+        lambda: write_parquet(category_dimension(described), f"{folder}/dim_categories"),
+    )
+    return fact
 
 
 def unified_fact_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write one daily fact for both shops, in folders by source and date, with shared dimensions."""
-    folder = output_dir or scratch_folder(spark, "unified")
-    rows = _all_shops(spark, data_dir)
-    writes = [
-        (_daily_facts(rows), f"{folder}/fact", ["source", "date_id"]),
-        (brand_dimension(with_dimensions(rows)), f"{folder}/dim_brands"),
-        (category_dimension(with_dimensions(rows)), f"{folder}/dim_categories"),
-    ]
-    return concurrently(spark, lambda write: store(*write), writes)[0]
-
-
-def product_price_ranges(spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str | None = None) -> DataFrame:
+    """Hold both shops' daily prices in one fact with shared dimensions; see :func:`write_unified_mart`."""
+    return write_unified_mart(_read_normalised(spark, data_dir), output_folder(spark, output_dir))
+
+
+def product_price_ranges(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str | None = None
+) -> DataFrame:
     """Register the daily fact as a catalog table clustered by product, and summarise each product from it.
 
     The summary, like any join or grouping on ``url_hash``, runs without a shuffle.
     """
     stored = save_clustered(
-        _daily_facts(_all_shops(spark, data_dir)),
+        daily_facts(_read_normalised(spark, data_dir)),
         table or f"prices_by_product_{uuid.uuid4().hex}",
-        f"{output_dir or scratch_folder(spark, 'clustered')}/prices_by_product",
+        f"{output_folder(spark, output_dir)}/prices_by_product",
         key="url_hash",
         buckets=int(spark.conf.get("spark.sql.shuffle.partitions")),
         sort_by=["date_id"],
@@ -61,7 +74,7 @@ def product_price_ranges(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def calendar_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The calendar dimension with each day's number of observations and of shops observed."""
+    """Show the calendar dimension with each day's number of observations and of shops observed."""
     observations = read_all_prices(spark, data_dir)
     per_shop = observations.groupBy(F.to_date("created_at").alias("date_value"), "source").count()
     per_day = per_shop.groupBy("date_value").agg(F.sum("count").alias("observations"), F.count("*").alias("shops"))

@@ -11,7 +11,7 @@ from shelftrail.functions.times import midnight_seconds
 from shelftrail.operators.dedup import latest_per_key
 from shelftrail.plans.feed_typing import readable_prices
 from shelftrail.plans.marts.facts import normalised
-from shelftrail.session import scratch_folder
+from shelftrail.session import output_folder
 from shelftrail.shops import MARKET
 from shelftrail.sources.commits import ReplaceTable
 from shelftrail.sources.tables import read_prices, read_table
@@ -27,16 +27,22 @@ class DailyPriceTable:
         self.table = ReplaceTable(spark, path, _SCHEMA, partition="date_id")
 
     def merge(self, observations: DataFrame, merge_id: str) -> None:
-        """Merge ``url, created_at, price``: new keys are inserted and strictly later times replace."""
+        """Merge ``url, created_at, price``: new keys are inserted and strictly later times replace.
+
+        Readers see the table from before or after the merge, never a mix. Repeating it changes nothing.
+        """
         keyed = observations.withColumn("date_id", midnight_seconds("created_at"))
         updates = latest_per_key(keyed, _KEY, ["price"]).select(*_KEY, F.struct("price", "created_at").alias("new"))
-        stored = self.table.read_touched(keyed)
-        stored = stored.select(*_KEY, F.struct("price", "created_at", "action", "merge_id").alias("old"))
+        stored = self.table.read_touched(keyed).select(
+            *_KEY, F.struct("price", "created_at", "action", "merge_id").alias("old")
+        )
 
-        action = F.when(F.isnull("old"), "inserted").when(F.col("new.created_at") > F.col("old.created_at"), "updated")
+        is_later = F.col("new.created_at") > F.col("old.created_at")
+        action = F.when(F.isnull("old"), "inserted").when(is_later, "updated")
         changed = F.struct("new.price", "new.created_at", action.alias("action"), F.lit(merge_id).alias("merge_id"))
         row = F.when(action.isNotNull(), changed).otherwise(F.col("old"))
-        self.table.commit(stored.join(updates, _KEY, "full").withColumn("row", row).select(*_KEY, "row.*"), merge_id)
+        merged = stored.join(updates, _KEY, "full").withColumn("row", row).select(*_KEY, "row.*")
+        self.table.commit(merged, merge_id)
 
     def read(self, merge_id: str) -> DataFrame:
         """All rows, with what the given merge did to each: 'inserted', 'updated' or 'kept'."""
@@ -45,9 +51,12 @@ class DailyPriceTable:
 
 
 def fact_prices_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the marketplace's daily prices, merge its feed into them and return the merged table."""
-    prices = DailyPriceTable(spark, f"{output_dir or scratch_folder(spark, 'upsert')}/daily_prices")
-    prices.merge(normalised(read_prices(spark, data_dir, MARKET), MARKET).dropna(subset="price"), "warehouse")
+    """Merge the marketplace feed into its stored daily prices, so that corrected prices replace old ones.
+
+    The first run fills the table from the warehouse. The result is the whole merged table.
+    """
+    prices = DailyPriceTable(spark, f"{output_folder(spark, output_dir)}/daily_prices")
+    prices.merge(normalised(read_prices(spark, data_dir), MARKET).where(F.isnotnull("price")), "warehouse")
     merge_id = f"feed-{uuid.uuid4().hex}"
-    prices.merge(readable_prices(read_table(spark, data_dir, "market_feed")), merge_id)
+    prices.merge(readable_prices(read_table(spark, data_dir, MARKET.feed_table)), merge_id)
     return prices.read(merge_id)

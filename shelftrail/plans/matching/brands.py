@@ -17,20 +17,24 @@ from shelftrail.sources.tables import read_all_prices, read_table
 MIN_LINKED_LENGTH = 6
 
 
-def fuzzy_brand_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each normalised product name of the feed with its most similar known brand and a 0 to 100 score."""
+def brands_of_names(products: DataFrame, brands: DataFrame) -> DataFrame:
+    """Each distinct ``name`` with its :func:`closest_brand`, both lower-cased and single-spaced."""
 
-    def normalised(table: str, text: str) -> DataFrame:
-        values = read_table(spark, data_dir, table).select(text).where(F.trim(text) != "").distinct()
+    def normalised(table: DataFrame, text: str) -> DataFrame:
+        values = table.select(text).where(F.trim(text) != "").distinct()
         return values.select(F.array_join(spaced_words(text), " ").alias(text))
 
-    return closest_brand(normalised("market_feed", "name"), normalised("brand_list", "brand"))
+    return closest_brand(normalised(products, "name"), normalised(brands, "brand"))
 
 
-def brand_alias_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge brand spellings that are chained by single edits under their most used spelling."""
-    brands = read_all_prices(spark, data_dir).where(F.trim("brand") != "")
-    spellings = checkpoint(brands.groupBy(F.lower(F.trim("brand")).alias("spelling")).agg(F.count("*").alias("row_count")))
+def spelling_clusters(observations: DataFrame) -> DataFrame:
+    """Each lower-cased brand ``spelling`` with its ``canonical`` form, the most used one of its cluster.
+
+    A cluster is all spellings that are chained by single edits; ``spellings`` is its size.
+    """
+    branded = observations.where(F.trim("brand") != "")
+    counted = branded.groupBy(F.lower(F.trim("brand")).alias("spelling")).agg(F.count("*").alias("row_count"))
+    spellings = checkpoint(counted)
     linkable = spellings.where(F.length("spelling") >= MIN_LINKED_LENGTH).select("spelling")
     roots = connected_components(one_edit_links(linkable)).withColumnRenamed("node", "spelling")
 
@@ -38,3 +42,13 @@ def brand_alias_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     most_used = F.min_by("spelling", F.struct(-F.col("row_count"), "spelling"))
     clusters = members.groupBy("root").agg(most_used.alias("canonical"), F.count("*").alias("spellings"))
     return join_summary(members, clusters, ["root"], "spellings").drop("root")
+
+
+def fuzzy_brand_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every marketplace feed name its most similar known brand; see :func:`brands_of_names`."""
+    return brands_of_names(read_table(spark, data_dir, "market_feed"), read_table(spark, data_dir, "brand_list"))
+
+
+def brand_alias_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge both shops' variants and misspellings of brands under one spelling; see :func:`spelling_clusters`."""
+    return spelling_clusters(read_all_prices(spark, data_dir))

@@ -4,62 +4,112 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelftrail.functions.text import empty_to_null, has_words, product_url, word_set
+from shelftrail.functions.text import empty_to_null, product_url, word_set
 from shelftrail.operators.graphs import connected_components
 from shelftrail.operators.similarity import similar_sets
-from shelftrail.operators.skew import join_summary
+from shelftrail.operators.skew import broadcast_if_small, join_summary
 from shelftrail.plans.observations import priced
 from shelftrail.session import checkpoint
-from shelftrail.sources.tables import read_all_prices, read_table
+from shelftrail.sources.tables import read_all_prices, read_prices, union_all
 
+SIMILARITY_THRESHOLD = Fraction(4, 5)
 
-def product_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link all URLs that share a sku, directly or through others, so that relistings keep their history."""
-    listings = read_table(spark, data_dir, "market_prices").select(
-        product_url("item_url").alias("url"), empty_to_null(F.trim("sku")).alias("sku")
-    )
-    listings = checkpoint(listings.where(F.col("url") != "").distinct())
+
+def identity_clusters(observations: DataFrame) -> DataFrame:
+    """Each URL with its cluster: all URLs that share a sku with it, directly or through others.
+
+    Relisted products change their URL and their sku in turn, so a cluster keeps their history
+    together. It is named by its smallest URL.
+    """
+    pairs = observations.select(product_url("item_url").alias("url"), empty_to_null(F.trim("sku")).alias("sku"))
+    listings = checkpoint(pairs.distinct()).where(F.col("url") != "")
 
     # Each sku is represented by its smallest URL, so its URLs need one edge each instead of all pairs.
-    links = listings.dropna()
+    links = listings.where(F.isnotnull("sku"))
     skus = links.groupBy("sku").agg(F.min("url").alias("anchor"), F.count("*").alias("urls"))
     roots = connected_components(join_summary(links, skus, ["sku"], "urls").select("url", "anchor"))
 
-    anchored = listings.select("url", F.lit(0).alias("skus")).union(skus.select("anchor", F.lit(1)))
-    urls = anchored.groupBy("url").agg(F.sum("skus").alias("skus")).join(roots.withColumnRenamed("node", "url"), "url", "left")
-    members = checkpoint(urls.select("url", "skus", F.coalesce("root", "url").alias("cluster_url")))
-    clusters = members.groupBy("cluster_url").agg(F.count("*").alias("cluster_urls"), F.sum("skus").alias("cluster_skus"))
+    facts_about_urls = [
+        listings.select("url"),
+        skus.select(F.col("anchor").alias("url"), "sku"),
+        roots.withColumnRenamed("node", "url"),
+    ]
+    members = checkpoint(
+        union_all(facts_about_urls)
+        .groupBy("url")
+        .agg(F.count("sku").alias("skus"), F.coalesce(F.min("root"), "url").alias("cluster_url"))
+    )
+    clusters = members.groupBy("cluster_url").agg(
+        F.count("*").alias("cluster_urls"), F.sum("skus").alias("cluster_skus")
+    )
     return join_summary(members, clusters, ["cluster_url"], "cluster_urls").select("url", *clusters.columns)
 
 
-def cross_shop_price_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both shops' prices on the same day for products whose names consist of the same words."""
-    rows = priced(read_all_prices(spark, data_dir)).where(has_words("name"))
-    signed = rows.withColumn("signature", F.array_join(word_set("name"), " "))
-    latest_then_lowest = F.struct("created_at", (-F.col("price")).alias("minus_price"))
-    prices = signed.groupBy("signature", "day").agg(
-        *(
-            (-F.max(F.when(F.col("source") == source, latest_then_lowest))["minus_price"]).alias(f"{source}_price")
-            for source in ("market", "grocer")
-        )
+def _signed_names(observations: DataFrame) -> DataFrame:
+    """Each source's distinct names that have words, with those words in order as their ``signature``."""
+    names = observations.select("source", "name").distinct()
+    return checkpoint(names.withColumn("signature", F.array_join(word_set("name"), " "))).where("signature != ''")
+
+
+def price_gaps(observations: DataFrame) -> DataFrame:
+    """The marketplace's and the grocer's last price of a day for names with the same words.
+
+    Word order, case and punctuation don't matter. ``price_ratio`` is the grocer's over the marketplace's.
+    """
+    names = _signed_names(observations)
+    usage = names.groupBy("signature").agg(F.count("*").alias("names"), F.count_distinct("source").alias("shops"))
+    shared_names = join_summary(names, usage.where("shops > 1"), ["signature"], "names").select(names.columns)
+
+    def last_price(source: str) -> Column:
+        latest_then_lowest = F.struct("created_at", (-F.col("price")).alias("minus_price"))
+        return -F.max(F.when(F.col("source") == source, latest_then_lowest))["minus_price"]
+
+    prices = (
+        priced(observations)
+        .join(broadcast_if_small(shared_names), ["source", "name"])
+        .groupBy("signature", "day")
+        .agg(last_price("market").alias("market_price"), last_price("grocer").alias("grocer_price"))
     )
     market, grocer = F.col("market_price"), F.col("grocer_price")
     cheaper = F.when(market < grocer, "market").when(grocer < market, "grocer").otherwise("same")
     return prices.dropna().withColumns({"price_ratio": grocer / market, "cheaper": cheaper})
 
 
-def similar_names_across_shops(spark: SparkSession, data_dir: str, threshold: Fraction = Fraction(4, 5)) -> DataFrame:
-    """Every pair of a marketplace and a grocer name that share at least ``threshold`` of their words."""
-    names = read_all_prices(spark, data_dir).select("source", "name").where(has_words("name")).distinct()
-    names = checkpoint(names.withColumn("words", word_set("name")).withColumn("id", F.md5(F.array_join("words", " "))))
-    market, grocer = (names.where(F.col("source") == source) for source in ("market", "grocer"))
+def similar_names(observations: DataFrame, threshold: Fraction = SIMILARITY_THRESHOLD) -> DataFrame:
+    """Every marketplace and grocer name whose shared words are at least ``threshold`` of the words in either."""
+    names = _signed_names(observations)
+
+    def names_at(source: str, id_column: str) -> DataFrame:
+        own = names.where(F.col("source") == source)
+        return own.select(F.md5("signature").alias(id_column), F.col("name").alias(f"{source}_name"))
+
+    def word_sets(source: str) -> DataFrame:
+        signatures = names.where(F.col("source") == source).select("signature").distinct()
+        return signatures.select(F.md5("signature").alias("id"), F.split("signature", " ").alias("words"))
 
-    pairs = similar_sets(market.select("id", "words").distinct(), grocer.select("id", "words").distinct(), threshold)
     return (
-        pairs.join(market.select(F.col("id").alias("left_id"), F.col("name").alias("market_name")), "left_id")
-        .join(grocer.select(F.col("id").alias("right_id"), F.col("name").alias("grocer_name")), "right_id")
+        similar_sets(word_sets("market"), word_sets("grocer"), threshold)
+        .join(names_at("market", "left_id"), "left_id")
+        .join(names_at("grocer", "right_id"), "right_id")
         .select("market_name", "grocer_name", "similarity")
     )
+
+
+def product_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recognise marketplace products across relistings; see :func:`identity_clusters`."""
+    return identity_clusters(read_prices(spark, data_dir))
+
+
+def cross_shop_price_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare both shops' prices for the same product on the same day; see :func:`price_gaps`."""
+    return price_gaps(read_all_prices(spark, data_dir))
+
+
+def similar_names_across_shops(
+    spark: SparkSession, data_dir: str, threshold: Fraction = SIMILARITY_THRESHOLD
+) -> DataFrame:
+    """Find products of the two shops with nearly the same name; see :func:`similar_names`."""
+    return similar_names(read_all_prices(spark, data_dir), threshold)

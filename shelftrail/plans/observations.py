@@ -1,15 +1,18 @@
-"""The shared starting points of price analyses."""
+"""The shared starting points of price analyses.
+
+An observation is one sighting of a product, a row of a shop's warehouse table. Crawlers see some
+products many times a day and others rarely, and loads repeat rows. Analyses therefore first reduce
+the observations to one row per product and day.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelftrail.functions.text import product_url
+from shelftrail.functions.text import product_url, top_category
 from shelftrail.functions.times import moment
-from shelftrail.operators.dedup import latest_per_key
-from shelftrail.shops import MARKET, Shop
-from shelftrail.sources.tables import read_prices
+from shelftrail.operators.dedup import latest_per_key, latest_state
 
 # Earlier times are stand-ins for times that could not be read.
 HISTORY_START = "2020-01-01"
@@ -31,22 +34,47 @@ def priced(observations: DataFrame) -> DataFrame:
     return sightings(observations).where(F.col("price") > 0)
 
 
-def read_priced(spark: SparkSession, data_dir: str, shop: Shop = MARKET) -> DataFrame:
-    """The :func:`priced` rows of a shop's warehouse table."""
-    return priced(read_prices(spark, data_dir, shop))
-
-
-def daily_prices(priced_rows: DataFrame, *keys: str) -> DataFrame:
-    """Each product's last price of each day, the lowest if several share that time.
+def daily_prices(observations: DataFrame, *keys: str) -> DataFrame:
+    """Each product's last positive price of each day, the lowest if several share that time.
 
     After this step a product has at most one row per day however often it was seen, so windows over
-    a product are bounded by the calendar.
+    a product are bounded by the calendar. ``keys`` are further columns that tell products apart.
     """
     grain = [*keys, "url", "day"]
-    return latest_per_key(priced_rows, grain, ["price"]).select(*grain, "price")
+    return latest_per_key(priced(observations), grain, ["price"]).select(*grain, "price")
 
 
-def daily_offers(priced_rows: DataFrame) -> DataFrame:
+def daily_offers(observations: DataFrame) -> DataFrame:
     """Like :func:`daily_prices`, with the highest crossed-out price shown beside that price."""
-    latest = latest_per_key(priced_rows, ["url", "day"], ["price", F.desc_nulls_last("prev_price")])
+    latest = latest_per_key(priced(observations), ["url", "day"], ["price", F.desc_nulls_last("prev_price")])
     return latest.select("url", "day", "price", "prev_price")
+
+
+def by_day() -> WindowSpec:
+    """The window over a product's daily rows in order."""
+    return Window.partitionBy("url").orderBy("day")
+
+
+def days_back(most: int, least: int) -> WindowSpec:
+    """The window over a product's daily rows from ``most`` to ``least`` calendar days before each."""
+    return Window.partitionBy("url").orderBy(F.unix_date("day")).rangeBetween(-most, -least)
+
+
+def period_prices(observations: DataFrame, period: str, *keys: str) -> DataFrame:
+    """The median (lower middle value) of each product's daily prices per 'week' or 'month'.
+
+    The column named like the period holds its first day. The result is partitioned by product, so
+    further work on each product needs no shuffle.
+    """
+    product = [*keys, "url"]
+    days = daily_prices(observations, *keys).withColumn(period, F.trunc("day", period)).repartition(*product)
+    by_price = Window.partitionBy(*product, period).orderBy("price")
+    days_priced = F.count("*").over(by_price.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    is_middle = F.row_number().over(by_price) == F.shiftright(days_priced + 1, 1)
+    return days.withColumn("is_middle", is_middle).where("is_middle").select(*product, period, "price")
+
+
+def current_top_categories(observations: DataFrame) -> DataFrame:
+    """The ``top_category`` under which each product was last seen with a price."""
+    filed = priced(observations).withColumn("top_category", top_category("category"))
+    return latest_state(filed, ["url"], ["top_category"])

@@ -1,4 +1,4 @@
-"""Prices by category and brand."""
+"""Prices by category and brand. A median is always the lower middle value."""
 
 from __future__ import annotations
 
@@ -9,45 +9,58 @@ from pyspark.sql import functions as F
 
 from shelftrail.functions.text import category_pieces, top_category
 from shelftrail.operators.days import within_days
-from shelftrail.operators.dedup import latest_per_key
+from shelftrail.operators.dedup import latest_per_key, latest_state
 from shelftrail.operators.medians import median_by_key, short_median
 from shelftrail.plans.marts.dimensions import CALENDAR_END, CALENDAR_START
-from shelftrail.plans.observations import daily_prices, read_priced
-from shelftrail.session import checkpoint, scratch_folder
+from shelftrail.plans.observations import current_top_categories, daily_prices, priced
+from shelftrail.session import checkpoint, output_folder
 from shelftrail.sources.parquet import store
+from shelftrail.sources.tables import read_prices
 
 EVENT_DAY = datetime.date(2024, 10, 1)
 
 
-def current_top_categories(priced_rows: DataFrame) -> DataFrame:
-    """The ``top_category`` under which each product was last seen."""
-    filed = priced_rows.withColumn("top_category", top_category("category"))
-    return latest_per_key(filed, ["url"], ["top_category"]).select("url", "top_category")
+def price_movers(observations: DataFrame, event_day: datetime.date, span_days: int = 30, top: int = 10) -> DataFrame:
+    """Per top category, the products that rose ('up') and fell ('down') most around an event.
 
-
-def top_price_movers(
-    spark: SparkSession, data_dir: str, event_day: datetime.date = EVENT_DAY, span_days: int = 30, top: int = 10
-) -> DataFrame:
-    """Per top category, the products whose median price rose and fell most around ``event_day``."""
-    rows = read_priced(spark, data_dir)
-    first, last = event_day - datetime.timedelta(span_days), event_day + datetime.timedelta(span_days - 1)
+    A product's ``ratio`` compares the median of its daily prices in the ``span_days`` from the event
+    on with that in as many days before. Equal ratios are ranked by URL.
+    """
+    span = datetime.timedelta(span_days)
+    around = observations.where(within_days("created_at", event_day - span, event_day + span - datetime.timedelta(1)))
     is_after = F.col("day") >= event_day
-    medians = daily_prices(rows.where(within_days("created_at", first, last))).groupBy("url").agg(
-        short_median(F.when(~is_after, F.col("price"))).alias("price_before"),
-        short_median(F.when(is_after, F.col("price"))).alias("price_after"),
+    medians = (
+        daily_prices(around)
+        .groupBy("url")
+        .agg(
+            short_median(F.when(~is_after, F.col("price"))).alias("price_before"),
+            short_median(F.when(is_after, F.col("price"))).alias("price_after"),
+        )
     )
+
     ratio = F.col("price_after") / F.col("price_before")
-    moves = medians.where(ratio != 1).withColumns({"ratio": ratio, "direction": F.when(ratio > 1, "up").otherwise("down")})
-    strongest_first = Window.partitionBy("top_category", "direction").orderBy(F.when(ratio > 1, -ratio).otherwise(ratio), "url")
-    ranked = moves.join(current_top_categories(rows), "url").withColumn("rank", F.row_number().over(strongest_first))
-    return ranked.where(F.col("rank") <= top).select("top_category", "direction", "rank", *medians.columns, "ratio")
+    direction = F.when(ratio > 1, "up").otherwise("down")
+    moves = medians.where(ratio != 1).withColumns({"ratio": ratio, "direction": direction})
+    strongest_first = F.when(ratio > 1, -ratio).otherwise(ratio)
+    rank = F.row_number().over(Window.partitionBy("top_category", "direction").orderBy(strongest_first, "url"))
+    return (
+        moves.join(current_top_categories(observations), "url")
+        .withColumn("rank", rank)
+        .where(F.col("rank") <= top)
+        .select("top_category", "direction", "rank", "url", "price_before", "price_after", "ratio")
+    )
 
 
-def category_tree_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current prices at every node of the category tree, however deep."""
-    current = latest_per_key(read_priced(spark, data_dir), ["url"], ["price", "category"])
+def category_tree(observations: DataFrame) -> DataFrame:
+    """The current prices under every node of the category tree, however deep.
+
+    A product counts once, as it was last seen, in every node along its path. ``direct_urls`` are the
+    products filed at the node itself and ``children`` the nodes one level below.
+    """
+    current = latest_state(priced(observations), ["url"], ["price", "category"])
     shelves = checkpoint(current.groupBy(category_pieces("category").alias("pieces"), "price").count())
-    placed = shelves.where(F.size("pieces") > 0).withColumn("depth", F.explode(F.sequence(F.lit(1), F.size("pieces"))))
+    depths = F.explode(F.sequence(F.lit(1), F.size("pieces")))
+    placed = shelves.where(F.size("pieces") > 0).withColumn("depth", depths)
     nodes = placed.withColumns(
         {"node": F.array_join(F.slice("pieces", 1, F.col("depth")), "/"), "child": F.get("pieces", F.col("depth"))}
     )
@@ -58,20 +71,26 @@ def category_tree_prices(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
     )
-    medians = median_by_key(nodes, ["node"], "price", weight="count")
-    return figures.join(medians, "node").select(*figures.columns[:-1], F.col("median").alias("median_price"), "max_price")
+    medians = median_by_key(nodes, ["node"], "price", weight="count").withColumnRenamed("median", "median_price")
+    return figures.join(medians, "node").select(
+        "node", "depth", "urls", "direct_urls", "children", "min_price", "median_price", "max_price"
+    )
 
 
-def brand_month_dashboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write and return prices by month, top category and brand, with subtotals and a grand total."""
+def brand_months(observations: DataFrame, calendar_end: datetime.date = CALENDAR_END) -> DataFrame:
+    """Daily prices within the calendar, summed up by month, top category and brand.
+
+    ``level`` says by how many of these three a row is grouped, from 3 down to 0 for the grand total;
+    the others hold 'ALL'.
+    """
     groups = ["month", "top_category", "brand"]
-    rows = read_priced(spark, data_dir).where(within_days("created_at", CALENDAR_START, CALENDAR_END))
-    labelled = rows.withColumns({"top_category": top_category("category"), "brand": F.coalesce(F.trim("brand"), F.lit(""))})
-    days = latest_per_key(labelled, ["url", "day"], ["price", "top_category", "brand"])
+    rows = priced(observations).where(within_days("created_at", CALENDAR_START, calendar_end))
+    labels = {"top_category": top_category("category"), "brand": F.coalesce(F.trim("brand"), F.lit(""))}
+    days = latest_per_key(rows.withColumns(labels), ["url", "day"], ["price", "top_category", "brand"])
 
     # The rollup repeats its input once per level, so a product's days are summed up first.
     weekend_price = F.when(F.weekday("day") >= 5, F.col("price"))
-    products = days.withColumn("month", F.trunc("day", "month")).groupBy(*groups, "url").agg(
+    products = days.groupBy("url", F.trunc("day", "month").alias("month"), "top_category", "brand").agg(
         F.count("*").alias("days"),
         F.sum("price").alias("total"),
         F.count(weekend_price).alias("weekend_days"),
@@ -79,7 +98,8 @@ def brand_month_dashboard(spark: SparkSession, data_dir: str, output_dir: str |
         F.min("price").alias("low"),
         F.max("price").alias("high"),
     )
-    totals = products.withColumn("month", F.date_format("month", "yyyy-MM")).rollup(*groups).agg(
+    levels = products.withColumn("month", F.date_format("month", "yyyy-MM")).rollup(*groups)
+    totals = levels.agg(
         (len(groups) - F.bit_count(F.grouping_id())).alias("level"),
         F.sum("days").alias("product_days"),
         F.count_distinct("url").alias("urls"),
@@ -88,5 +108,24 @@ def brand_month_dashboard(spark: SparkSession, data_dir: str, output_dir: str |
         F.min("low").alias("min_price"),
         F.max("high").alias("max_price"),
     )
-    dashboard = totals.where("urls > 0").fillna("ALL", groups).select("level", *totals.drop("level").columns)
-    return store(dashboard, f"{output_dir or scratch_folder(spark, 'dashboard')}/brand_months")
+    return totals.where("urls > 0").fillna("ALL", groups).select("level", *totals.drop("level").columns)
+
+
+def top_price_movers(
+    spark: SparkSession, data_dir: str, event_day: datetime.date = EVENT_DAY, span_days: int = 30, top: int = 10
+) -> DataFrame:
+    """Rank the marketplace products whose prices moved most around a date; see :func:`price_movers`."""
+    return price_movers(read_prices(spark, data_dir), event_day, span_days, top)
+
+
+def category_tree_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarise current prices at every node of the marketplace's category tree; see :func:`category_tree`."""
+    return category_tree(read_prices(spark, data_dir))
+
+
+def brand_month_dashboard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar_end: datetime.date = CALENDAR_END
+) -> DataFrame:
+    """Store marketplace prices by month, top category and brand for dashboards; see :func:`brand_months`."""
+    dashboard = brand_months(read_prices(spark, data_dir), calendar_end)
+    return store(dashboard, f"{output_folder(spark, output_dir)}/brand_months")

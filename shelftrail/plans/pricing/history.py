@@ -2,98 +2,121 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelftrail.operators.dedup import latest_per_key
-from shelftrail.plans.observations import daily_offers, daily_prices, read_priced
-from shelftrail.session import scratch_folder
+from shelftrail.plans.observations import by_day, daily_prices, days_back, priced
+from shelftrail.session import output_folder
 from shelftrail.sources.parquet import store
+from shelftrail.sources.tables import read_prices
 
 
-def _by_day() -> WindowSpec:
-    return Window.partitionBy("url").orderBy(F.unix_date("day"))
+def price_changes(observations: DataFrame) -> DataFrame:
+    """The days on which a product's price differs from that of its previous observed day.
 
-
-def price_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rise and fall from one observed day to the next, and how long the old price had held."""
-    steps = daily_prices(read_priced(spark, data_dir)).withColumns(
-        {"previous_day": F.lag("day").over(_by_day()), "previous_price": F.lag("price").over(_by_day())}
+    ``days_held`` is how long the old price had stood, since the last change or the first sighting.
+    """
+    steps = daily_prices(observations).withColumns(
+        {"previous_day": F.lag("day").over(by_day()), "previous_price": F.lag("price").over(by_day())}
     )
     change = F.col("price") - F.col("previous_price")
     new_prices = steps.where(~F.col("price").eqNullSafe(F.col("previous_price"))).withColumns(
         {
             "change": change,
             "change_pct": 100.0 * change / F.col("previous_price"),
-            "days_held": F.datediff("day", F.lag("day").over(_by_day())),
+            "days_held": F.datediff("day", F.lag("day").over(by_day())),
         }
     )
     return new_prices.dropna(subset="previous_day")
 
 
-def price_validity_periods(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write and return the history table of periods with unchanged price, brand and category."""
+def validity_periods(observations: DataFrame) -> DataFrame:
+    """A product's history as numbered periods of unchanged price, brand and category.
+
+    A period lasts from ``valid_from`` up to, but not including, ``valid_to``; days without a sighting
+    don't end it. The newest period is open and ``is_current``.
+    """
     state = ["price", "brand", "category"]
-    rows = read_priced(spark, data_dir).withColumns({"brand": F.trim("brand"), "category": F.trim("category")})
+    rows = priced(observations).withColumns({"brand": F.trim("brand"), "category": F.trim("category")})
+    all_days = by_day().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     days = latest_per_key(rows, ["url", "day"], state).withColumns(
         {
-            "starts_period": ~F.struct(*state).eqNullSafe(F.lag(F.struct(*state)).over(_by_day())),
-            "day_no": F.row_number().over(_by_day()),
-            "days": F.count("*").over(Window.partitionBy("url")),
+            "starts_period": ~F.struct(*state).eqNullSafe(F.lag(F.struct(*state)).over(by_day())),
+            "day_no": F.row_number().over(by_day()),
+            "days": F.count("*").over(all_days),
         }
     )
-    valid_to = F.lead("day").over(_by_day())
-    next_day_no = F.coalesce(F.lead("day_no").over(_by_day()), F.col("days") + 1)
-    periods = days.where("starts_period").select(
+    valid_to = F.lead("day").over(by_day())
+    next_day_no = F.coalesce(F.lead("day_no").over(by_day()), F.col("days") + 1)
+    return days.where("starts_period").select(
         "url",
         F.col("day").alias("valid_from"),
         valid_to.alias("valid_to"),
-        F.row_number().over(_by_day()).alias("version"),
+        F.row_number().over(by_day()).alias("version"),
         *state,
         (next_day_no - F.col("day_no")).alias("days_seen"),
         valid_to.isNull().alias("is_current"),
     )
-    return store(periods, f"{output_dir or scratch_folder(spark, 'periods')}/price_periods")
 
 
-def daily_price_grid(spark: SparkSession, data_dir: str, carry_days: int = 7) -> DataFrame:
-    """A price for every product and day, carrying the last one over gaps of up to ``carry_days``."""
-    rows = read_priced(spark, data_dir)
-    newest_day = rows.agg(F.max("day")).scalar()
-    spans = daily_prices(rows).withColumn("until", F.date_sub(F.lead("day").over(_by_day()), 1))
+def price_grid(observations: DataFrame, carry_days: int = 7) -> DataFrame:
+    """A price for every product and calendar day, so that gaps in the crawls don't distort comparisons.
+
+    A price is carried forward for up to ``carry_days``, but not beyond the newest day of all.
+    ``observed_on`` is the day it was really seen.
+    """
+    newest_day = priced(observations).agg(F.max("day")).scalar()
+    spans = daily_prices(observations).withColumn("until", F.date_sub(F.lead("day").over(by_day()), 1))
     oldest_age = F.least(F.datediff(F.coalesce("until", newest_day), "day"), F.lit(carry_days))
-    return spans.withColumn("oldest_age", oldest_age).withColumn("age_days", F.explode(F.sequence(F.lit(0), "oldest_age"))).select(
+    ages = F.explode(F.sequence(F.lit(0), "oldest_age"))
+    carried = spans.withColumn("oldest_age", oldest_age).withColumn("age_days", ages)
+    return carried.select(
         "url", F.date_add("day", "age_days").alias("day"), "price", F.col("day").alias("observed_on"), "age_days"
     )
 
 
-def rolling_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each daily price with its 7-day mean, its 30-day range and whether it is a new low."""
-    week, month, before = (_by_day().rangeBetween(*span) for span in ((-6, 0), (-29, 0), (-29, -1)))
-    return daily_prices(read_priced(spark, data_dir)).withColumns(
+def rolling_stats(observations: DataFrame) -> DataFrame:
+    """Each daily price with the mean of the last 7 calendar days and the range of the last 30.
+
+    Days without a price are skipped, not filled. ``new_low`` marks a price below all others of the 30 days.
+    """
+    week, before = days_back(6, 0), days_back(29, 1)
+    days = daily_prices(observations).withColumns(
         {
             "avg_7d": F.avg("price").over(week),
-            "low_30d": F.min("price").over(month),
-            "high_30d": F.max("price").over(month),
-            "days_30d": F.count("*").over(month),
-            "new_low": F.coalesce(F.col("price") < F.min("price").over(before), F.lit(False)),
+            "low_before": F.min("price").over(before),
+            "high_before": F.max("price").over(before),
+            "days_before": F.count("*").over(before),
         }
     )
+    return days.select(
+        "url",
+        "day",
+        "price",
+        "avg_7d",
+        F.least("price", "low_before").alias("low_30d"),
+        F.greatest("price", "high_before").alias("high_30d"),
+        (F.col("days_before") + 1).alias("days_30d"),
+        F.coalesce(F.col("price") < F.col("low_before"), F.lit(False)).alias("new_low"),
+    )
 
 
-def discount_audit(spark: SparkSession, data_dir: str, lookback_days: int = 30) -> DataFrame:
-    """Judge every advertised discount by what the product really cost in the days before."""
-    before = _by_day().rangeBetween(-lookback_days, -1)
-    price, claimed = F.col("price"), F.col("prev_price")
-    offers = daily_offers(read_priced(spark, data_dir))
-    judged = offers.withColumns({"prior_low": F.min(price).over(before), "prior_high": F.max(price).over(before)})
-    verdict = (
-        F.when(F.isnull("prior_low"), "no_history")
-        .when(claimed > F.col("prior_high"), "inflated")
-        .when(price > F.col("prior_low"), "not_lowest")
-        .otherwise("genuine")
-    )
-    claimed_pct = 100.0 * (claimed - price) / claimed
-    return judged.where(claimed > price).select(
-        *offers.columns, claimed_pct.alias("claimed_pct"), "prior_low", "prior_high", verdict.alias("verdict")
-    )
+def price_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every rise and fall of a marketplace price; see :func:`price_changes`."""
+    return price_changes(read_prices(spark, data_dir))
+
+
+def price_validity_periods(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the periods in which a marketplace product stayed the same; see :func:`validity_periods`."""
+    return store(validity_periods(read_prices(spark, data_dir)), f"{output_folder(spark, output_dir)}/price_periods")
+
+
+def daily_price_grid(spark: SparkSession, data_dir: str, carry_days: int = 7) -> DataFrame:
+    """Give every marketplace product a price on each day, across crawl gaps; see :func:`price_grid`."""
+    return price_grid(read_prices(spark, data_dir), carry_days)
+
+
+def rolling_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set each daily marketplace price beside its recent mean, low and high; see :func:`rolling_stats`."""
+    return rolling_stats(read_prices(spark, data_dir))

@@ -2,49 +2,48 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelftrail.operators.days import fill_gaps
-from shelftrail.operators.medians import median_by_key, short_median
-from shelftrail.plans.observations import daily_prices, priced, read_priced
-from shelftrail.plans.pricing.categories import current_top_categories
-from shelftrail.session import ship_with_tasks
+from shelftrail.operators.fixed_effects import period_effects
+from shelftrail.operators.medians import median_by_key
+from shelftrail.plans.observations import current_top_categories, daily_prices, period_prices
 from shelftrail.shops import GROCER
-from shelftrail.sources.tables import read_all_prices
-
-ship_with_tasks(__name__)
+from shelftrail.sources.tables import read_all_prices, read_prices
 
 IN_STOCK = ("inStock", "lowStock")
 
 
-def category_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A monthly index per top category, chained from products that were priced in both months."""
-    rows = read_priced(spark, data_dir)
-    monthly = daily_prices(rows).groupBy("url", F.trunc("day", "month").alias("month")).agg(short_median("price").alias("price"))
+def chained_index(observations: DataFrame) -> DataFrame:
+    """A monthly index per top category that starts at 100.
+
+    A month's ``link`` is the geometric mean of the price ratios of the ``matched`` products, those
+    also priced in the month before. A month without any has no link and leaves the index as it is.
+    """
     by_month = Window.partitionBy("url").orderBy("month")
     follows_on = F.lag("month").over(by_month) == F.add_months("month", -1)
-    steps = monthly.withColumn("log_ratio", F.when(follows_on, F.log(F.col("price") / F.lag("price").over(by_month))))
-    links = steps.join(current_top_categories(rows), "url").groupBy("top_category", "month").agg(
-        F.count("*").alias("urls"), F.count("log_ratio").alias("matched"), F.avg("log_ratio").alias("log_link")
+    log_ratio = F.when(follows_on, F.log(F.col("price") / F.lag("price").over(by_month)))
+    links = (
+        period_prices(observations, "month")
+        .withColumn("log_ratio", log_ratio)
+        .join(current_top_categories(observations), "url")
+        .groupBy("top_category", "month")
+        .agg(F.count("*").alias("urls"), F.count("log_ratio").alias("matched"), F.avg("log_ratio").alias("log_link"))
     )
     log_level = F.sum(F.coalesce("log_link", F.lit(0.0))).over(Window.partitionBy("top_category").orderBy("month"))
     return links.withColumns({"link": F.exp("log_link"), "price_index": 100 * F.exp(log_level)}).drop("log_link")
 
 
-def basket_cost_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily cost of one median in-stock product from every grocer category seen so far.
+def basket_cost(observations: DataFrame) -> DataFrame:
+    """The daily cost of one median in-stock product from every category seen so far.
 
-    Each category contributes only its price changes, so carrying prices forward is a running sum
-    over one row per day.
+    A category without a price on a day is ``carried`` at its last one. Each category contributes only
+    its price changes, so carrying is a running sum over one row per calendar day.
     """
-    rows = read_priced(spark, data_dir, GROCER).where(F.col("stock_status").isin(*IN_STOCK))
-    filed = rows.dropna(subset="category").withColumn("category", F.trim("category"))
-    medians = median_by_key(daily_prices(filed, "category"), ["category", "day"], "price")
+    on_sale = observations.where(F.col("stock_status").isin(*IN_STOCK) & F.isnotnull("category"))
+    prices = daily_prices(on_sale.withColumn("category", F.trim("category")), "category")
+    medians = median_by_key(prices, ["category", "day"], "price")
     steps = medians.withColumn("previous", F.lag("median").over(Window.partitionBy("category").orderBy("day")))
     changes = steps.groupBy("day").agg(
         F.count("*").alias("priced"),
@@ -60,70 +59,28 @@ def basket_cost_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def time_product_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each shop's weekly price level, by least squares of log price on a product and a week effect.
+def weekly_price_level(observations: DataFrame) -> DataFrame:
+    """Each source's weekly price level, with its first week at 100.
 
-    Subtracting each product's mean removes the product effects. What remains is a weeks-by-weeks
-    system whose entries are sums over products; tasks add these up, and the small system is solved
-    exactly. A week that no chain of products links to the first week has no index.
+    The logarithm of every product's weekly median price is fitted as a product effect plus a week
+    effect, so products that come and go don't move the level. A week that no chain of shared
+    products links to the first has no index.
     """
-    daily = daily_prices(priced(read_all_prices(spark, data_dir)), "source")
-    week = F.unix_date(F.trunc("day", "week")).alias("week")
-    weekly = daily.groupBy("source", "url", week).agg(F.log(short_median("price")).alias("log_price"))
-    products = weekly.groupBy("source", "url").agg(F.collect_list(F.struct("week", "log_price")).alias("weeks"))
+    prices = period_prices(observations, "week", "source").withColumn("log_price", F.log("price"))
+    effects = period_effects(prices, group="source", unit="url", period="week", value="log_price")
+    return effects.select("source", "week", F.col("units").alias("urls"), (100 * F.exp("effect")).alias("price_index"))
 
-    parts = products.drop("url").mapInArrow(_normal_equations, "source string, week int, other int, overlap double, excess double")
-    system = parts.groupBy("source", "week", "other").agg(F.sum("overlap").alias("overlap"), F.sum("excess").alias("excess"))
-    solved = system.groupBy("source").applyInArrow(_week_levels, "source string, week int, urls bigint, price_index double")
-    return solved.withColumn("week", F.date_from_unix_date("week"))
 
+def category_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the marketplace's monthly inflation per top category; see :func:`chained_index`."""
+    return chained_index(read_prices(spark, data_dir))
 
-def _normal_equations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum a batch of products into the system.
 
-    ``overlap`` adds 1 / (its number of weeks) for each product in both weeks. ``excess``, kept on the
-    diagonal, adds how far a week's log prices lie above their products' means.
-    """
-    for batch in batches:
-        for source in batch["source"].unique().to_pylist():
-            products = batch["weeks"].filter(batch["source"].to_numpy(zero_copy_only=False) == source)
-            product = products.value_parent_indices().to_numpy()
-            week, log_price = (values.to_numpy() for values in products.flatten().flatten())
-            weeks, column = np.unique(week, return_inverse=True)
-            sizes = np.bincount(product)
-            present = np.zeros((len(sizes), len(weeks)))
-            present[product, column] = 1
-            overlap = present.T @ (present / sizes[:, None])
-            excess = np.diag(np.bincount(column, log_price - (np.bincount(product, log_price) / sizes)[product]))
-            cells = np.nonzero(overlap)
-            yield pa.record_batch(
-                {
-                    "source": pa.repeat(source, len(cells[0])),
-                    "week": weeks[cells[0]],
-                    "other": weeks[cells[1]],
-                    "overlap": overlap[cells],
-                    "excess": excess[cells],
-                }
-            )
-
-
-def _week_levels(system: pa.Table) -> pa.Table:
-    weeks, row = np.unique(system["week"].to_numpy(), return_inverse=True)
-    overlap = np.zeros((len(weeks), len(weeks)))
-    overlap[row, np.searchsorted(weeks, system["other"].to_numpy())] = system["overlap"].to_numpy()
-    excess, urls = np.bincount(row, system["excess"].to_numpy()), overlap.sum(axis=1)
-
-    linked = np.arange(len(weeks)) == 0
-    while (wider := overlap[linked].any(axis=0)).sum() > linked.sum():
-        linked = wider
-    free = np.flatnonzero(linked)[1:]
-    effects = np.zeros(len(weeks))
-    effects[free] = np.linalg.solve((np.diag(urls) - overlap)[np.ix_(free, free)], excess[free])
-    return pa.table(
-        {
-            "source": pa.repeat(system["source"][0], len(weeks)),
-            "week": weeks,
-            "urls": np.rint(urls).astype(np.int64),
-            "price_index": pa.array(100 * np.exp(effects), mask=~linked),
-        }
-    )
+def basket_cost_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track the daily cost of a household basket at the grocer; see :func:`basket_cost`."""
+    return basket_cost(read_prices(spark, data_dir, GROCER))
+
+
+def time_product_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate each shop's weekly price level from all its products at once; see :func:`weekly_price_level`."""
+    return weekly_price_level(read_all_prices(spark, data_dir))

@@ -2,60 +2,89 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftrail.functions.text import product_url, top_category
 from shelftrail.plans.observations import dated, sightings
-from shelftrail.session import scratch_folder
+from shelftrail.session import output_folder
 from shelftrail.sources.parquet import store
-from shelftrail.sources.tables import read_all_prices, read_table
+from shelftrail.sources.tables import read_all_prices, read_prices
 
 # 2**14 HyperLogLog registers give a standard error of 0.8% in at most 16 KB.
 SKETCH_BITS = 14
+
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 QUANTILE_ACCURACY = 2000
 
+# With this many counters a frequency is too high by less than 0.05% of all rows, and never too low.
+FREQUENCY_COUNTERS = 6000
 
-def approx_distinct_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store one sketch of the products per shop and day, and estimate days, months and all time from them."""
+
+def daily_product_sketches(observations: DataFrame) -> DataFrame:
+    """Per ``source`` and day, the exact ``row_count`` and a ``sketch`` of the products seen."""
     # A sketch ignores empty text, so every URL is given a leading character.
     sketch = F.hll_sketch_agg(F.concat(F.lit("/"), "url"), SKETCH_BITS)
-    daily = sightings(read_all_prices(spark, data_dir)).groupBy("source", "day").agg(
-        F.count("*").alias("row_count"), sketch.alias("sketch")
-    )
-    stored = store(daily, f"{output_dir or scratch_folder(spark, 'sketches')}/daily_products")
-    periods = F.array(F.col("day").cast("string"), F.date_format("day", "yyyy-MM"), F.lit("all"))
-    return stored.withColumn("period", F.explode(periods)).groupBy("source", "period").agg(
-        F.sum("row_count").alias("row_count"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("urls")
+    return sightings(observations).groupBy("source", "day").agg(F.count("*").alias("row_count"), sketch.alias("sketch"))
+
+
+def products_per_period(daily_sketches: DataFrame) -> DataFrame:
+    """The estimated number of distinct products per source and day, month and 'all' time."""
+    periods = F.explode(F.array(F.col("day").cast("string"), F.date_format("day", "yyyy-MM"), F.lit("all")))
+    return (
+        daily_sketches.withColumn("period", periods)
+        .groupBy("source", "period")
+        .agg(F.sum("row_count").alias("row_count"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("urls"))
     )
 
 
-def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Price quantiles per top category and month, with a rank error of ``1 / QUANTILE_ACCURACY``."""
-    rows = dated(read_table(spark, data_dir, "market_prices")).where("price > 0")
+def price_quantiles(observations: DataFrame) -> DataFrame:
+    """Quantiles of the positive prices per top category and month, off by ``1 / QUANTILE_ACCURACY`` in rank."""
+    rows = dated(observations).where(F.col("price") > 0)
     groups = rows.groupBy(top_category("category").alias("top_category"), F.trunc("day", "month").alias("month")).agg(
         F.count("*").alias("row_count"),
         F.percentile_approx("price", list(QUANTILES.values()), QUANTILE_ACCURACY).alias("estimates"),
     )
-    return groups.withColumns({name: F.col("estimates")[index] for index, name in enumerate(QUANTILES)}).drop("estimates")
+    estimates = {name: F.col("estimates")[index] for index, name in enumerate(QUANTILES)}
+    return groups.withColumns(estimates).drop("estimates")
 
 
-def approx_frequent_values(spark: SparkSession, data_dir: str, min_percent: float = 1) -> DataFrame:
-    """URLs, skus, brands and categories that hold at least ``min_percent`` of the rows.
+def frequent_values(values: DataFrame, min_percent: float = 1.0) -> DataFrame:
+    """Of each text column, the non-null values that hold at least ``min_percent`` of the rows.
 
-    A first pass keeps a fixed number of counters per column, which cannot miss such a value. A second
-    pass counts only those candidates, so no value's rows are ever shuffled.
+    One pass keeps a fixed number of counters per column, which cannot miss such a value.
     """
-    prices = read_table(spark, data_dir, "market_prices")
-    values = prices.select(
-        product_url("item_url").alias("item_url"), *(F.trim(name).alias(name) for name in ("sku", "brand", "category"))
-    )
-    candidates = values.freqItems(values.columns, support=min_percent / 200).first()
-    cells = [
-        F.struct(F.lit(name).alias("column_name"), F.when(F.col(name).isin(found), F.col(name)).alias("value"))
-        for name, found in zip(values.columns, candidates)
+    most = F.lit(math.ceil(200 / min_percent))
+    commonest = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.call_function("approx_top_k", F.col(name), most, F.lit(FREQUENCY_COUNTERS)).alias("commonest"),
+        )
+        for name in values.columns
     ]
-    counts = values.select(F.inline(F.array(*cells))).dropna().groupBy("column_name", "value").agg(F.count("*").alias("estimate"))
-    sized = counts.withColumn("total_rows", F.lit(prices.count()).cast("bigint"))
-    return sized.where(100 * F.col("estimate") >= min_percent * F.col("total_rows"))
+    return (
+        values.agg(F.count("*").alias("total_rows"), F.array(*commonest).alias("columns"))
+        .select("total_rows", F.inline("columns"))
+        .select("column_name", F.inline("commonest").alias("value", "estimate"), "total_rows")
+        .where(F.isnotnull("value") & (100 * F.col("estimate") >= min_percent * F.col("total_rows")))
+    )
+
+
+def approx_distinct_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Estimate how many products each shop showed per day, month and overall, from stored daily sketches."""
+    daily = daily_product_sketches(read_all_prices(spark, data_dir))
+    return products_per_period(store(daily, f"{output_folder(spark, output_dir)}/daily_products"))
+
+
+def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the marketplace's price distribution per top category and month; see :func:`price_quantiles`."""
+    return price_quantiles(read_prices(spark, data_dir))
+
+
+def approx_frequent_values(spark: SparkSession, data_dir: str, min_percent: float = 1.0) -> DataFrame:
+    """Spot marketplace URLs, skus, brands and categories with an outsized share, such as sponsored links."""
+    trimmed = [F.trim(name).alias(name) for name in ("sku", "brand", "category")]
+    values = read_prices(spark, data_dir).select(product_url("item_url").alias("item_url"), *trimmed)
+    return frequent_values(values, min_percent)

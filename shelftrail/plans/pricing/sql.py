@@ -133,3 +133,17 @@ SELECT day, count(*) AS categories, count(*) FILTER (priced_on < day) AS carried
     CAST(sum(price) AS BIGINT) AS basket_cost
 FROM basket GROUP BY day
 """
+
+PROMOTION_PERIODS = f"""
+WITH days AS (
+    SELECT *, coalesce(prev_price > price, false) AS is_promoted FROM {DAILY}
+), framed AS (
+    SELECT *, max(day) FILTER (NOT is_promoted) OVER earlier AS ordinary_day,
+        arg_max(price, day) FILTER (NOT is_promoted) OVER earlier AS price_before,
+        arg_min(price, day) FILTER (NOT is_promoted) OVER later AS price_after
+    FROM days WINDOW earlier AS (PARTITION BY url ORDER BY day), later AS (PARTITION BY url ORDER BY day DESC)
+)
+SELECT url, min(day) AS first_day, max(day) AS last_day, count(*) AS days_seen, price_before,
+    min(price) AS lowest_price, price_after
+FROM framed WHERE is_promoted GROUP BY url, ordinary_day, price_before, price_after
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelftrail.functions.documents import parse_document
@@ -21,11 +21,21 @@ from shelftrail.sources.tables import read_all_prices, read_payloads
 LATE_AFTER = datetime.timedelta(hours=24)
 
 
-def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per shop and day, whether the crawl was missing, thin against the week before, or fine."""
+def daily_coverage(observations: DataFrame) -> DataFrame:
+    """Per ``source`` and calendar day, how much was seen and how much of it was loaded late.
+
+    The ``status`` is 'missing' without rows, 'thin' with fewer than half of ``usual_urls``, the mean
+    number of products over the seven days before, and otherwise 'ok'.
+    """
     is_late = is_later_by(F.col("loaded_at"), F.col("created_at"), LATE_AFTER)
-    counts = dated(read_all_prices(spark, data_dir)).groupBy("source", "day").agg(
-        F.count("*").alias("row_count"), F.count_distinct("url").alias("urls"), F.count_if(is_late).alias("late_rows")
+    counts = (
+        dated(observations)
+        .groupBy("source", "day")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("url").alias("urls"),
+            F.count_if(is_late).alias("late_rows"),
+        )
     )
     week_before = Window.partitionBy("source").orderBy("day").rowsBetween(-7, -1)
     days = fill_gaps(counts, ["source"], "day").withColumn("usual_urls", F.avg("urls").over(week_before))
@@ -33,18 +43,26 @@ def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.withColumn("status", status.otherwise("ok"))
 
 
-def grocer_crawl_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each grocer crawl against the page count it announces, with the first page to fetch again."""
-    responses = read_payloads(spark, data_dir, "grocer_responses")
+def _fetched_pages(responses: DataFrame) -> DataFrame:
+    """Each crawl's pages with their ``fetches`` and announced ``total``; unreadable ones have no ``page``."""
+
+    def announced(field: str) -> Column:
+        return F.when(F.isnotnull("body.products"), F.coalesce(F.col("paging")[field], F.lit(1)))
+
     bodies = responses.select("crawl_id", parse_document("body", RESPONSE_SCHEMA).alias("body"))
-    paged = bodies.withColumn("paging", F.from_json("body.pagination", PAGINATION_SCHEMA))
-    page, total = (
-        F.when(F.isnotnull("body.products"), F.coalesce(f"paging.{field}", F.lit(1)))
-        for field in ("currentPage", "totalPages")
-    )
-    pages = checkpoint(
-        paged.groupBy("crawl_id", page.alias("page")).agg(F.count("*").alias("fetches"), F.max(total).alias("total"))
+    return (
+        bodies.withColumn("paging", F.from_json("body.pagination", PAGINATION_SCHEMA))
+        .groupBy("crawl_id", announced("currentPage").alias("page"))
+        .agg(F.count("*").alias("fetches"), F.max(announced("totalPages")).alias("total"))
     )
+
+
+def page_completeness(responses: DataFrame) -> DataFrame:
+    """Each crawl of a numbered listing against the greatest page count that its responses announce.
+
+    ``first_missing`` is the page from which to fetch again, and null for a ``complete`` crawl.
+    """
+    pages = checkpoint(_fetched_pages(responses))
     crawls = pages.groupBy("crawl_id").agg(
         F.sum("fetches").alias("responses"),
         F.sum(F.when(F.isnotnull("page"), F.col("fetches")).otherwise(0)).alias("readable"),
@@ -66,19 +84,26 @@ def grocer_crawl_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.withColumn("complete", F.isnull("first_missing"))
 
 
-def pagination_walk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each marketplace crawl's next-page links: how far they lead and why they end."""
-    fetches = read_payloads(spark, data_dir, "market_pages").select(
+def link_walks(pages: DataFrame) -> DataFrame:
+    """How far each crawl's next-page links lead from its first page; a URL's latest fetch counts.
+
+    The ``ending`` is 'end' at a page without such a link, 'missing' if the link's target was not
+    fetched, and 'loop' if it leads back to a page already visited.
+    """
+    fetches = pages.select(
         F.col("crawl_id").alias("group"),
         F.col("url").alias("node"),
         F.struct("fetched_at", "page_id").alias("fetch"),
         next_page_url("html").alias("next"),
     )
-    pages = checkpoint(fetches.groupBy("group", "node").agg(F.max_by("next", "fetch").alias("next"), F.min("fetch").alias("fetch")))
-    links = pages.drop("fetch")
-    starts = pages.groupBy("group").agg(F.min_by("node", "fetch").alias("start"), F.count("*").alias("nodes"))
+    urls = checkpoint(
+        fetches.groupBy("group", "node").agg(F.max_by("next", "fetch").alias("next"), F.min("fetch").alias("fetch"))
+    )
+    links = urls.drop("fetch")
+    starts = urls.groupBy("group").agg(F.min_by("node", "fetch").alias("start"), F.count("*").alias("nodes"))
 
-    walks = follow_links(links, starts).groupBy("group").agg(F.count("*").alias("reached"), F.max_by("node", "step").alias("node"))
+    visits = follow_links(links, starts)
+    walks = visits.groupBy("group").agg(F.count("*").alias("reached"), F.max_by("node", "step").alias("node"))
     fetched = links.select("group", F.col("node").alias("next"), F.lit(True).alias("was_fetched"))
     ends = walks.join(starts, "group").join(links, ["group", "node"]).join(fetched, ["group", "next"], "left")
     return ends.select(
@@ -88,3 +113,18 @@ def pagination_walk(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("node").alias("last_url"),
         F.when(F.isnull("next"), "end").when(F.col("was_fetched"), "loop").otherwise("missing").alias("ending"),
     )
+
+
+def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each day whether a shop was crawled in full, thinly or not at all; see :func:`daily_coverage`."""
+    return daily_coverage(read_all_prices(spark, data_dir))
+
+
+def grocer_crawl_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that each grocer crawl fetched all the pages announced to it; see :func:`page_completeness`."""
+    return page_completeness(read_payloads(spark, data_dir, "grocer_responses"))
+
+
+def pagination_walk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each marketplace crawl's next-page links to see why it ended; see :func:`link_walks`."""
+    return link_walks(read_payloads(spark, data_dir, "market_pages"))

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from shelftrail.operators.asof import join_as_of
 from shelftrail.plans.feed_typing import readable_prices, with_typed_fields
-from shelftrail.plans.observations import read_priced
-from shelftrail.session import concurrently, scratch_folder
+from shelftrail.plans.observations import priced
+from shelftrail.session import output_folder, run_together
 from shelftrail.sources.parquet import store
-from shelftrail.sources.tables import read_table, union_all
+from shelftrail.sources.tables import read_prices, read_table, union_all
+
+_REPORTED = ["file_name", "item_url", "created_at", "price", "prev_price", "voters", "rating", "discount"]
 
 
 def with_reject_reason(feed: DataFrame) -> DataFrame:
@@ -24,26 +26,28 @@ def with_reject_reason(feed: DataFrame) -> DataFrame:
     return typed.withColumn("reject_reason", reason)
 
 
-def feed_typing_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Type the marketplace feed into ``accepted``, keep the rest in ``quarantine`` and return both.
+def sort_out(feed: DataFrame, folder: str) -> DataFrame:
+    """Store the usable rows in ``<folder>/accepted`` and the rest in ``<folder>/quarantine``; return both.
 
     Quarantined rows keep their raw text, so that they can be repaired and sent again.
     """
-    folder = output_dir or scratch_folder(spark, "typed-feed")
-    rows = with_reject_reason(read_table(spark, data_dir, "market_feed"))
-    tables = {
-        f"{folder}/accepted": rows.where(F.isnull("reject_reason")).drop("raw", "reject_reason"),
-        f"{folder}/quarantine": rows.dropna(subset="reject_reason"),
-    }
-    stored = union_all(concurrently(spark, lambda path: store(tables[path], path), tables))
-    numbers = "price", "prev_price", "voters", "rating", "discount"
-    return stored.select("file_name", "item_url", "created_at", *numbers, "reject_reason")
+    rows = with_reject_reason(feed)
+    is_usable = F.isnull("reject_reason")
+    tables = run_together(
+        feed.sparkSession,
+        lambda: store(rows.where(is_usable).drop("raw", "reject_reason"), f"{folder}/accepted"),
+        lambda: store(rows.where(~is_usable), f"{folder}/quarantine"),
+    )
+    return union_all(tables)
 
 
-def feed_price_asof_check(spark: SparkSession, data_dir: str, factor: int = 2) -> DataFrame:
-    """Each feed price beside the warehouse price known at its time; a jump beyond ``factor`` is suspect."""
-    incoming = readable_prices(read_table(spark, data_dir, "market_feed")).distinct()
-    history = read_priced(spark, data_dir).groupBy("url", "created_at").agg(F.min("price").alias("price"))
+def against_known_prices(feed: DataFrame, observations: DataFrame, factor: int = 2) -> DataFrame:
+    """Each distinct feed price beside the product's latest warehouse price at or before its time.
+
+    It is ``suspect`` if it differs from that by more than ``factor``, and null if nothing was known.
+    """
+    incoming = readable_prices(feed).distinct()
+    history = priced(observations).select("url", "created_at", "price")
     price, known = F.col("price").cast("bigint"), F.col("known.price").cast("bigint")
     return join_as_of(incoming, history, ["url"], "created_at").select(
         *incoming.columns,
@@ -51,3 +55,14 @@ def feed_price_asof_check(spark: SparkSession, data_dir: str, factor: int = 2) -
         F.col("known.price").alias("known_price"),
         ((price > known * factor) | (price * factor < known)).alias("suspect"),
     )
+
+
+def feed_typing_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Turn the marketplace feed's printed numbers into types and set unusable rows aside; see :func:`sort_out`."""
+    stored = sort_out(read_table(spark, data_dir, "market_feed"), output_folder(spark, output_dir))
+    return stored.select(*_REPORTED, "reject_reason")
+
+
+def feed_price_asof_check(spark: SparkSession, data_dir: str, factor: int = 2) -> DataFrame:
+    """Flag marketplace feed prices that jump away from the known price; see :func:`against_known_prices`."""
+    return against_known_prices(read_table(spark, data_dir, "market_feed"), read_prices(spark, data_dir), factor)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,34 +10,30 @@ from pyspark.sql import functions as F
 
 from shelftrail.functions.text import product_url
 from shelftrail.operators.data_tests import null_counts, orphans
-from shelftrail.operators.medians import median_by_key
-from shelftrail.operators.skew import join_summary
-from shelftrail.plans.marts.dimensions import calendar_dimension
-from shelftrail.plans.observations import read_priced
-from shelftrail.sources.tables import read_table, union_all
+from shelftrail.operators.medians import histogram, histogram_median
+from shelftrail.operators.skew import broadcast_if_small
+from shelftrail.plans.marts.dimensions import CALENDAR_END, calendar_dimension
+from shelftrail.plans.observations import priced
+from shelftrail.sources.tables import read_prices, read_table, union_all
 
 PRICE_TABLES = ("market_prices", "grocer_prices")
 REQUIRED_COLUMNS = ("created_at", "item_url", "price", "brand", "category")
 
 
-def _tagged_rows(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> DataFrame:
-    return union_all(read_table(spark, data_dir, table).withColumn("table_name", F.lit(table)) for table in tables)
-
-
-def dq_not_null(
-    spark: SparkSession, data_dir: str, tables: Sequence[str] = PRICE_TABLES, columns: Sequence[str] = REQUIRED_COLUMNS
-) -> DataFrame:
-    """Nulls in required columns, per table, column and day of loading."""
-    rows = _tagged_rows(spark, data_dir, tables).withColumn("load_day", F.to_date("loaded_at"))
+def nulls_per_load(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per ``table_name``, column and day of loading, the rows and how many of them are null there."""
+    counts = null_counts(rows.withColumn("load_day", F.to_date("loaded_at")), columns, ["table_name", "load_day"])
     share = (F.col("failures") / F.col("row_count")).alias("failure_share")
-    counts = null_counts(rows, columns, ["table_name", "load_day"])
     return counts.select("table_name", "column_name", "load_day", "row_count", "failures", share)
 
 
-def dq_unique(spark: SparkSession, data_dir: str, tables: Sequence[str] = PRICE_TABLES) -> DataFrame:
-    """Product and time keys that repeat; more than one price tells a conflict from a plain repeat."""
-    rows = _tagged_rows(spark, data_dir, tables).dropna(subset="item_url")
-    keys = rows.groupBy("table_name", "created_at", product_url("item_url").alias("url")).agg(
+def repeated_keys(rows: DataFrame) -> DataFrame:
+    """Per ``table_name``, the products seen more than once at one time.
+
+    One distinct price among ``prices`` means a plain repeat, and more mean a conflict.
+    """
+    known = rows.where(F.isnotnull("item_url"))
+    keys = known.groupBy("table_name", "created_at", product_url("item_url").alias("url")).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("price").alias("prices"),
         F.min("price").alias("min_price"),
@@ -45,12 +42,15 @@ def dq_unique(spark: SparkSession, data_dir: str, tables: Sequence[str] = PRICE_
     return keys.where("row_count > 1")
 
 
-def dq_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Values without a parent: unlisted brands, dates off the calendar and unknown feed products."""
-    prices, feed, brands = (read_table(spark, data_dir, name) for name in ("market_prices", "market_feed", "brand_list"))
+def missing_parents(prices: DataFrame, feed: DataFrame, brands: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each ``orphan`` value with its ``row_count``, for three tests.
+
+    'brand' finds brands on sale that aren't listed, 'date' observations outside the calendar, and
+    'url' products in the feed that the warehouse has never seen.
+    """
     children_and_parents = {
         "brand": (prices.select(F.trim("brand")), brands.select(F.trim("brand"))),
-        "date": (prices.select(F.to_date("created_at")), calendar_dimension(spark).select("date_value")),
+        "date": (prices.select(F.to_date("created_at")), calendar.select("date_value")),
         "url": (feed.select(product_url("item_url")), prices.select(product_url("item_url"))),
     }
     return union_all(
@@ -59,16 +59,55 @@ def dq_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def price_outliers(spark: SparkSession, data_dir: str, factor: int = 5, min_observations: int = 5) -> DataFrame:
-    """Prices more than ``factor`` times above or below their product's median, which are likely misread."""
-    seen = read_priced(spark, data_dir).select("url", "created_at", "price").distinct()
-    medians = median_by_key(seen, ["url"], "price").where(F.col("count") >= min_observations)
+def outlying_prices(observations: DataFrame, factor: int = 5, min_observations: int = 5) -> DataFrame:
+    """Prices more than ``factor`` times above ('high') or below ('low') their product's median.
+
+    Such prices are most likely misread. Repeated rows count once, and products seen fewer than
+    ``min_observations`` times are not judged.
+    """
+    seen = priced(observations).select("url", "created_at", "price")
+    prices = histogram(seen.distinct(), ["url"], "price")
+    medians = histogram_median(prices, ["url"], "price").where(F.col("count") >= min_observations)
+
     price, median = F.col("price").cast("bigint"), F.col("median").cast("bigint")
     direction = F.when(price > median * factor, "high").when(price * factor < median, "low")
-    judged = join_summary(seen, medians, ["url"], "count").select(
-        *seen.columns,
+    judged = prices.join(medians, "url").select(
+        "url",
+        "price",
         F.col("median").alias("median_price"),
         F.col("count").alias("observations"),
         direction.alias("direction"),
     )
-    return judged.dropna(subset="direction")
+    outliers = seen.join(broadcast_if_small(judged.dropna(subset="direction")), ["url", "price"])
+    return outliers.select(*seen.columns, "median_price", "observations", "direction").distinct()
+
+
+def _read_tagged(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> DataFrame:
+    return union_all(read_table(spark, data_dir, table).withColumn("table_name", F.lit(table)) for table in tables)
+
+
+def dq_not_null(
+    spark: SparkSession, data_dir: str, tables: Sequence[str] = PRICE_TABLES, columns: Sequence[str] = REQUIRED_COLUMNS
+) -> DataFrame:
+    """Show which loads brought nulls into required warehouse columns; see :func:`nulls_per_load`."""
+    return nulls_per_load(_read_tagged(spark, data_dir, tables), columns)
+
+
+def dq_unique(spark: SparkSession, data_dir: str, tables: Sequence[str] = PRICE_TABLES) -> DataFrame:
+    """List observations that occur more than once, with or without conflict; see :func:`repeated_keys`."""
+    return repeated_keys(_read_tagged(spark, data_dir, tables))
+
+
+def dq_relationships(spark: SparkSession, data_dir: str, calendar_end: datetime.date = CALENDAR_END) -> DataFrame:
+    """List the marketplace's unlisted brands, stray dates and unknown products; see :func:`missing_parents`."""
+    return missing_parents(
+        prices=read_prices(spark, data_dir),
+        feed=read_table(spark, data_dir, "market_feed"),
+        brands=read_table(spark, data_dir, "brand_list"),
+        calendar=calendar_dimension(spark, last=calendar_end),
+    )
+
+
+def price_outliers(spark: SparkSession, data_dir: str, factor: int = 5, min_observations: int = 5) -> DataFrame:
+    """Find marketplace prices that lie far from their product's usual price; see :func:`outlying_prices`."""
+    return outlying_prices(read_prices(spark, data_dir), factor, min_observations)

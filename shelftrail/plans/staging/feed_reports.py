@@ -2,38 +2,35 @@
 
 from __future__ import annotations
 
-import datetime
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftrail.functions.documents import json_type, parse_object_array
-from shelftrail.functions.times import moment
+from shelftrail.operators.columns import with_load_time
 from shelftrail.session import checkpoint
 from shelftrail.shops import ALL_SHOPS
-from shelftrail.sources.landing import describe_archive, feed_records, parse_feed_files, read_feed_files, shop_folders
+from shelftrail.sources.landing import FeedFolder, describe_archive, feed_records, parse_feed_files, shop_folders
 from shelftrail.sources.tables import read_payloads, read_table, union_all
 
 COMMON_FIELDS = dict.fromkeys(("created_at", "sku", "name", "price", "item_url"), "string")
 
 
-def with_load_time(df: DataFrame, name: str = "last_updated") -> DataFrame:
-    """Add the current UTC time as a constant, which stays the same however often ``df`` is computed."""
-    return df.withColumn(name, moment(datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)))
-
-
 def records_with_lineage(spark: SparkSession, landing_dir: str, sources: Iterable[str] | None = None) -> DataFrame:
-    """The common fields of all shops' records, each with its file and the time of this run."""
+    """The raw fields that all shops' records share, so that any value can be traced to its file.
+
+    ``last_updated`` is the time of this run. Broken files give no records and don't stop it.
+    """
     chosen = sources or sorted({*shop_folders(spark, landing_dir), *(shop.name for shop in ALL_SHOPS)})
-    feed_files = union_all(read_feed_files(spark, landing_dir, source) for source in chosen)
-    return with_load_time(feed_records(parse_feed_files(feed_files, COMMON_FIELDS), COMMON_FIELDS, "source", "file_path"))
+    feed_files = union_all(FeedFolder(spark, landing_dir, source).read() for source in chosen)
+    records = feed_records(parse_feed_files(feed_files, COMMON_FIELDS), COMMON_FIELDS, "source", "file_path")
+    return with_load_time(records)
 
 
-def feed_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count and size the feed files per shop and file date, sound or not."""
-    feed_files = describe_archive(read_table(spark, data_dir, "feed_files"))
-    sized = feed_files.withColumn("bytes", F.octet_length("content"))
+def file_inventory(archive: DataFrame) -> DataFrame:
+    """Per shop and file date, how many feed files arrived, sound or not, how large they are and when."""
+    sized = describe_archive(archive).withColumn("bytes", F.octet_length("content"))
     return sized.groupBy("source", "file_date").agg(
         F.count("*").alias("files"),
         F.sum("bytes").alias("total_bytes"),
@@ -44,23 +41,27 @@ def feed_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which fields and JSON types each shop's records carry, and since when, to catch crawler changes."""
-    feed_files = describe_archive(read_payloads(spark, data_dir, "feed_files"))
+def field_profile(archive: DataFrame) -> DataFrame:
+    """Per shop, top-level field and JSON type: the records and sound files that have it, and when.
+
+    A field that appears, vanishes or changes type shows that a crawler was changed. ``share`` is the
+    part of all the shop's records that have the field in that type.
+    """
     origin = ["source", "file_path", "modified_at"]
-    records = feed_files.select(*origin, F.explode(parse_object_array("content", "map<string, variant>")).alias("record"))
+    record = F.explode(parse_object_array("content", "map<string, variant>")).alias("record")
+    records = describe_archive(archive).select(*origin, record)
 
     # Every record also gives one entry without a field name, by which records are counted in the same pass.
     kinds = F.transform(
         F.map_entries("record"),
         lambda entry: F.struct(entry["key"].alias("field"), json_type(entry["value"]).alias("json_type")),
     )
-    fields = records.select(*origin, F.inline(F.concat(F.array_distinct(kinds), F.array(F.lit(None)))))
-    per_file = fields.groupBy(*origin, "field", "json_type").count()
+    shapes = records.groupBy(*origin, kinds.alias("kinds")).count()
+    fields = shapes.select(*origin, "count", F.inline(F.concat(F.array_distinct("kinds"), F.array(F.lit(None)))))
     profile = checkpoint(
-        per_file.groupBy("source", "field", "json_type").agg(
+        fields.groupBy("source", "field", "json_type").agg(
             F.sum("count").alias("records"),
-            F.count("*").alias("files"),
+            F.count_distinct("file_path").alias("files"),
             F.min("modified_at").alias("first_seen"),
             F.max("modified_at").alias("last_seen"),
         )
@@ -69,3 +70,13 @@ def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     share = (F.col("records") / F.col("total")).alias("share")
     named = profile.dropna(subset="field").join(totals, "source")
     return named.select("source", "field", "json_type", "records", share, "files", "first_seen", "last_seen")
+
+
+def feed_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and size the feed files per shop and date; see :func:`file_inventory`."""
+    return file_inventory(read_table(spark, data_dir, "feed_files"))
+
+
+def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile the fields of each shop's feed files to catch crawler changes; see :func:`field_profile`."""
+    return field_profile(read_payloads(spark, data_dir, "feed_files"))

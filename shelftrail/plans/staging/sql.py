@@ -23,7 +23,9 @@ FROM {FEED_FILES} GROUP BY ALL
 
 FIELD_PROFILE = f"""
 WITH records AS (SELECT *, count(*) OVER (PARTITION BY source) AS total FROM {FEED_RECORDS}),
-fields AS (SELECT *, lower(json_type(r, '/' || field)) AS kind FROM (SELECT *, unnest(json_keys(r)) AS field FROM records))
+fields AS (
+    SELECT *, lower(json_type(r, '/' || field)) AS kind FROM (SELECT *, unnest(json_keys(r)) AS field FROM records)
+)
 SELECT source, field,
     CASE WHEN kind = 'varchar' THEN 'string' WHEN kind IN ('bigint', 'ubigint', 'double') THEN 'number'
         ELSE kind END AS json_type,

@@ -1,4 +1,4 @@
-"""The price history as folders by date."""
+"""The price history as folders by date, so that a reader of some days opens only their files."""
 
 from __future__ import annotations
 
@@ -6,16 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelftrail.session import scratch_folder
+from shelftrail.session import output_folder
 from shelftrail.sources.commits import ReplaceTable
 from shelftrail.sources.parquet import DATE_FOLDERS, write_by_date
-from shelftrail.sources.tables import read_table, union_all
+from shelftrail.sources.tables import read_prices, union_all
 
 
-def partitioned_history_write(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the whole marketplace history by year, month and day, and report each folder as read back."""
-    path = f"{output_dir or scratch_folder(spark, 'history')}/price_history"
-    stored = write_by_date(read_table(spark, data_dir, "market_prices"), path, "created_at")
+def folder_totals(stored: DataFrame) -> DataFrame:
+    """For each date folder of a stored history: its rows, price sum, files and the rows of its largest file."""
     per_file = stored.groupBy(*DATE_FOLDERS, "_metadata.file_name").agg(
         F.count("*").alias("rows"), F.sum("price").alias("price_sum")
     )
@@ -27,6 +25,12 @@ def partitioned_history_write(spark: SparkSession, data_dir: str, output_dir: st
     )
 
 
+def partitioned_history_write(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the whole marketplace history by year, month and day, and report each folder as read back."""
+    path = f"{output_folder(spark, output_dir)}/price_history"
+    return folder_totals(write_by_date(read_prices(spark, data_dir), path, "created_at"))
+
+
 class DailyHistory:
     """Observations in one folder per day, which can take in late rows."""
 

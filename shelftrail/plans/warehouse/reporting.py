@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftrail.functions.text import without_trailing_slash
 from shelftrail.functions.times import repair_timestamp
-from shelftrail.operators.columns import add_hash_keys, conform, fill_from
+from shelftrail.operators.columns import add_hash_keys, conform, fill_from, with_load_time
 from shelftrail.operators.dedup import at_max_date
-from shelftrail.plans.staging.feed_reports import with_load_time
-from shelftrail.session import scratch_folder
+from shelftrail.session import output_folder
 from shelftrail.shops import WAREHOUSE_SHOPS
 from shelftrail.sources.parquet import write_by_date
 from shelftrail.sources.tables import read_table, union_all
@@ -34,13 +35,19 @@ def _in_layout(feed: DataFrame, source: str) -> DataFrame:
     )
 
 
-def reporting_extract(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the latest records of both feeds by year, month and day, and return them as read back.
+def latest_product_records(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """From ``{source: raw feed}``, the records at each product's latest time, equal ones once.
 
-    The stored rows also carry ``last_updated`` and the first ``source_file`` that brought them.
+    A product is a source and a URL without padding and trailing slash. Each record carries the first
+    ``source_file`` that brought it, and the time of this run as ``last_updated``.
     """
-    feeds = union_all(_in_layout(read_table(spark, data_dir, f"{shop.name}_feed"), shop.name) for shop in WAREHOUSE_SHOPS)
-    latest = add_hash_keys(at_max_date(feeds, ["source", "url"], "observed_at"), {"product_key": ["source", "url"]})
-    extract = with_load_time(latest.groupBy(_PUBLISHED).agg(F.min("file_name").alias("source_file")))
-    path = f"{output_dir or scratch_folder(spark, 'reporting')}/latest_products"
-    return write_by_date(extract, path, "observed_at").drop("source_file", "last_updated")
+    records = union_all(_in_layout(feed, source) for source, feed in feeds.items())
+    latest = add_hash_keys(at_max_date(records, ["source", "url"], "observed_at"), {"product_key": ["source", "url"]})
+    return with_load_time(latest.groupBy(_PUBLISHED).agg(F.min("file_name").alias("source_file")))
+
+
+def reporting_extract(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish every product's latest feed record by year, month and day; see :func:`latest_product_records`."""
+    feeds = {shop.name: read_table(spark, data_dir, shop.feed_table) for shop in WAREHOUSE_SHOPS}
+    path = f"{output_folder(spark, output_dir)}/latest_products"
+    return write_by_date(latest_product_records(feeds), path, "observed_at").drop("source_file", "last_updated")

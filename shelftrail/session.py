@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import sys
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -16,25 +17,44 @@ from shelftrail.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-DEFAULT_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+# Settings that only take effect when a session starts.
+STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Settings that spark-submit or the caller may override.
+SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_choosing_folder = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Create a session with the library's defaults; without ``master``, spark-submit decides."""
-    builder = SparkSession.builder.appName("shelftrail").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("shelftrail").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    set_where_missing(spark, SQL_DEFAULTS)
+    return spark
+
+
+def set_where_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply the settings for which the session has no value of its own, and return their names."""
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, settings[name])
+    return missing
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,13 +63,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="shelftrail-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
+    with _choosing_folder:
+        folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+        if not folder:
+            if context.master.partition("[")[0] != "local":
+                raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+            folder = tempfile.mkdtemp(prefix="shelftrail-")
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(folder)
     return folder
 
 
@@ -58,6 +79,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return files.make_temporary_folder(spark, f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}")
 
 
+def output_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """Where a job stores its tables: the caller's folder, or a scratch folder if none was given."""
+    return output_dir or scratch_folder(spark, "output")
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once onto shared storage, so that reusing it survives lost executors."""
     shared_folder(df.sparkSession)
@@ -65,12 +91,17 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Run independent Spark jobs side by side; once all have ended, the first failure is raised."""
+    """Run ``job`` on all items side by side; once all have ended, the first failure is raised."""
     with ThreadPoolExecutor() as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in futures]
 
 
+def run_together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Like :func:`concurrently`, for independent steps that have nothing in common."""
+    return concurrently(spark, lambda step: step(), steps)
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's task-side code inside the tasks, so executors need no copy of the package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

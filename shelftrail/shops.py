@@ -27,6 +27,16 @@ class Shop:
     category_path: str = "category"
     staged_only: Sequence[str] = ()
 
+    @property
+    def prices_table(self) -> str:
+        """The name of the warehouse table that holds the shop's observations."""
+        return f"{self.name}_prices"
+
+    @property
+    def feed_table(self) -> str:
+        """The name of the table that holds the raw records of the shop's feed files."""
+        return f"{self.name}_feed"
+
 
 def _strings(names: str) -> dict[str, str]:
     return dict.fromkeys(names.split(), "string")

@@ -1,4 +1,4 @@
-"""Parquet tables whose writes are all-or-nothing and safe to repeat.
+"""Parquet writes that are all-or-nothing and safe to repeat.
 
 Overwriting a folder in place loses rows if the job stops halfway, and appending to it doubles them
 on a retry. Here every write goes to a new folder ``commit=<number>-<label>`` and counts only once
@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelftrail.sources import files
-from shelftrail.sources.parquet import as_schema, no_rows, write_parquet
+from shelftrail.sources.parquet import as_schema, read_folders, write_parquet
 
 
 def committed(spark: SparkSession, path: str) -> dict[str, str]:
     """The finished commits of a table, oldest first, as ``{label: folder}``."""
     folders = [marker.rpartition("/")[0] for marker in files.find(spark, path, "commit=*/_SUCCESS")]
-    return {folder.rpartition("/commit=")[2].partition("-")[2]: folder for folder in folders}
+    return {_number_and_label(folder)[1]: folder for folder in folders}
 
 
 def commit(rows: DataFrame, path: str, label: str, partition_by: Sequence[str] = ()) -> None:
@@ -31,18 +31,26 @@ def commit(rows: DataFrame, path: str, label: str, partition_by: Sequence[str] =
     if not re.fullmatch(r"[A-Za-z0-9_.-]+", label):
         raise ValueError(f"a commit label holds only letters, digits, '_', '.' and '-', not {label!r}")
     spark = rows.sparkSession
-    if label not in committed(spark, path):
-        attempts = [folder.rpartition("/commit=")[2] for folder in files.find(spark, path, "commit=*")]
-        number = max((int(name.partition("-")[0]) for name in attempts), default=0) + 1
-        write_parquet(rows, f"{path}/commit={number:09d}-{label}", partition_by, mode="errorifexists")
+    if label in committed(spark, path):
+        return
+    attempts = [_number_and_label(folder)[0] for folder in files.find(spark, path, "commit=*")]
+    number = max(attempts, default=0) + 1
+    write_parquet(rows, f"{path}/commit={number:09d}-{label}", partition_by, mode="errorifexists")
 
 
-class AppendTable:
-    """A table that holds the rows of all its commits, optionally in folders by one non-null column."""
+def _number_and_label(folder: str) -> tuple[int, str]:
+    number, _, label = folder.rpartition("/commit=")[2].partition("-")
+    return int(number), label
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition: str | None = None) -> None:
-        self.spark, self.path, self.partition = spark, path, partition
+
+class ReplaceTable:
+    """A table in folders by a non-null date column, where a commit replaces the dates it has rows for."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition: str) -> None:
+        self.spark = spark
+        self.path = path
         self.schema = as_schema(schema)
+        self.partition = partition
 
     def labels(self) -> list[str]:
         """The labels of the finished commits, oldest first."""
@@ -50,47 +58,28 @@ class AppendTable:
 
     def commit(self, rows: DataFrame, label: str) -> None:
         """Store ``rows`` under ``label``; repeating a label changes nothing."""
-        stored = rows.select(self.schema.names).to(self.schema)
-        commit(stored, self.path, label, [self.partition] if self.partition else [])
+        commit(rows.select(self.schema.names).to(self.schema), self.path, label, [self.partition])
 
     def read(self, before: str | None = None) -> DataFrame:
-        """The current rows, or those from just before commit ``before``, which a replayed step needs."""
+        """The current rows, or those from just before the commit labelled ``before``."""
         return self.read_commits(takewhile(lambda label: label != before, self.labels()))
 
     def read_commits(self, labels: Iterable[str]) -> DataFrame:
         """The table as these commits alone make it."""
-        commits = committed(self.spark, self.path)
-        folders = self._visible([commits[label] for label in labels])
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(self.schema.names)
-
-    def read_touched(self, arrivals: DataFrame, before: str | None = None) -> DataFrame:
-        """Like :meth:`read`, scanning only the partitions that ``arrivals`` has rows for."""
-        touched = arrivals.agg(F.collect_set(self.partition)).first()[0] if self.labels() else []
-        return self.read(before).where(F.col(self.partition).isin(touched))
-
-    def _visible(self, commits: list[str]) -> list[str]:
-        return commits
+        newest = {folder.rpartition("/")[2]: folder for folder in self._partition_folders(labels)}
+        return read_folders(self.spark, self.path, list(newest.values()), self.schema)
 
-
-class ReplaceTable(AppendTable):
-    """A table in which a commit replaces the partitions it has rows for, or everything if unpartitioned."""
-
-    def _visible(self, commits: list[str]) -> list[str]:
-        if not self.partition or len(commits) == 1:
-            return commits[-1:]
-        finished = set(commits)
-        found = (folder.rpartition("/") for folder in files.find(self.spark, self.path, f"commit=*/{self.partition}=*"))
-        newest = {name: f"{parent}/{name}" for parent, _, name in found if parent in finished}
-        return list(newest.values())
+    def read_touched(self, arrivals: DataFrame) -> DataFrame:
+        """The current rows of just the dates that ``arrivals`` has rows for."""
+        touched = arrivals.agg(F.collect_set(self.partition)).first()[0] if self.labels() else []
+        return self.read().where(F.col(self.partition).isin(touched))
 
     def superseded(self) -> list[str]:
         """Folders that new readers no longer need, for the storage's retention policy to expire."""
-        commits = list(committed(self.spark, self.path).values())
-        if not self.partition:
-            return commits[:-1]
-        needed = set(self._visible(commits))
-        older = (folder for parent in commits[:-1] for folder in files.find(self.spark, parent, f"{self.partition}=*"))
-        return [folder for folder in older if folder not in needed]
+        folders = self._partition_folders(self.labels())
+        newest = {folder.rpartition("/")[2]: folder for folder in folders}
+        return sorted(set(folders) - set(newest.values()))
+
+    def _partition_folders(self, labels: Iterable[str]) -> list[str]:
+        commits = committed(self.spark, self.path)
+        return [folder for label in labels for folder in files.find(self.spark, commits[label], f"{self.partition}=*")]

@@ -16,7 +16,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelftrail.functions.times import FILE_DATE_FORMAT, TIME_FORMAT
+from shelftrail.functions.times import TIME_FORMAT, as_file_date
 from shelftrail.operators.skew import with_running_total
 from shelftrail.session import ship_with_tasks
 from shelftrail.sources import files
@@ -74,7 +74,7 @@ def write_feed(
     record = F.struct(*(name for name in records.columns if name not in identity))
     lines = records.select(
         *identity,
-        F.date_format(F.to_date("created_at"), FILE_DATE_FORMAT).alias("file_date"),
+        as_file_date("created_at").alias("file_date"),
         F.to_json(record, {"ignoreNullFields": "false", "timestampNTZFormat": TIME_FORMAT}).alias("line"),
     )
     band = F.pmod(F.xxhash64(identity[0]), F.lit(_BANDS_PER_DAY))
@@ -86,9 +86,9 @@ def write_feed(
         .agg(F.concat(F.lit("[\n"), F.array_join(in_order, ",\n"), F.lit("\n]")).alias("content"))
         .withColumn("file_path", F.format_string("%s/%s-%03d.json", F.lit(source), "file_date", "file_no"))
     )
-    last_files = write_text_files(texts, landing_dir).groupBy("file_date").agg(F.max("file_no")).collect()
+    last_file_per_day = write_text_files(texts, landing_dir).groupBy("file_date").agg(F.max("file_no"))
 
-    for date, last in last_files:
+    for date, last in last_file_per_day.collect():
         surplus = f"{landing_dir}/{source}/{date}-{last + 1:03d}.json"
         if files.exists(records.sparkSession, surplus):
             raise FileExistsError(f"{surplus} is left from a larger export of that day and would be staged too")

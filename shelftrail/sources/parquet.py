@@ -18,9 +18,12 @@ DATE_FOLDERS = ("year", "month", "day")
 def with_date_folders(df: DataFrame, date_column: str) -> DataFrame:
     """Add ``year``, ``month`` and ``day`` as zero-padded text, so that folders sort by date."""
     date = F.to_date(date_column)
-    parts = (F.year(date), 4), (F.month(date), 2), (F.dayofmonth(date), 2)
     return df.withColumns(
-        {name: F.lpad(part.cast("string"), width, "0") for name, (part, width) in zip(DATE_FOLDERS, parts)}
+        {
+            "year": F.lpad(F.year(date).cast("string"), 4, "0"),
+            "month": F.lpad(F.month(date).cast("string"), 2, "0"),
+            "day": F.lpad(F.dayofmonth(date).cast("string"), 2, "0"),
+        }
     )
 
 
@@ -48,7 +51,11 @@ def write_parquet(
 
 
 def write_by_date(
-    df: DataFrame, path: str, date_column: str | None, mode: str = "overwrite", max_rows_per_file: int = MAX_ROWS_PER_FILE
+    df: DataFrame,
+    path: str,
+    date_column: str | None,
+    mode: str = "overwrite",
+    max_rows_per_file: int = MAX_ROWS_PER_FILE,
 ) -> DataFrame:
     """Write folders by year, month and day of ``date_column`` and return the stored rows."""
     if date_column not in df.columns:
@@ -65,8 +72,7 @@ def as_schema(schema: StructType | str) -> StructType:
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in as_schema(schema)]
-    return spark.range(0).select(nulls).limit(0)
+    return spark.range(0).select(F.lit(None).cast(as_schema(schema)).alias("row")).select("row.*").limit(0)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -77,6 +83,13 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> Da
     return spark.read.schema(declared).parquet(path).select(declared.names)
 
 
+def read_folders(spark: SparkSession, path: str, folders: Sequence[str], schema: StructType) -> DataFrame:
+    """Some partition folders of the table at ``path``; the rest of the table is not even listed."""
+    if not folders:
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(schema.names)
+
+
 def store(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` in place of earlier output and return the stored rows."""
     write_parquet(df, path, partition_by)
@@ -93,7 +106,9 @@ def read_nested(spark: SparkSession, path: str, schema_if_empty: StructType) ->
         return no_rows(spark, schema_if_empty)
 
 
-def save_clustered(df: DataFrame, table: str, path: str, key: str, buckets: int, sort_by: Sequence[str] = ()) -> DataFrame:
+def save_clustered(
+    df: DataFrame, table: str, path: str, key: str, buckets: int, sort_by: Sequence[str] = ()
+) -> DataFrame:
     """Store a catalog table bucketed and sorted by ``key``; joins and groupings on it need no shuffle."""
     writer = df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key, *sort_by)
     writer.saveAsTable(table, format="parquet", mode="overwrite", path=path)

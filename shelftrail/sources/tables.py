@@ -1,4 +1,4 @@
-"""Input tables, stored as ``<data folder>/<table>.parquet``."""
+"""The input tables of the jobs: their columns, and how they are found in a data folder."""
 
 from __future__ import annotations
 
@@ -8,35 +8,81 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelftrail.shops import WAREHOUSE_SHOPS, Shop
+from shelftrail.operators.skew import spread
+from shelftrail.shops import MARKET, WAREHOUSE_SHOPS, Shop
+from shelftrail.sources.warehouse import ParquetWarehouse
 
-
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One input table."""
-    return spark.read.parquet(f"{data_dir}/{table}.parquet")
+SCHEMAS = {
+    # Fetched pages and API responses.
+    "market_pages": "page_id bigint, crawl_id bigint, url string, fetched_at timestamp_ntz, html string",
+    "grocer_responses": "response_id bigint, crawl_id bigint, url string, fetched_at timestamp_ntz, body string",
+    "babyshop_pages": "page_id bigint, url string, fetched_at timestamp_ntz, html string",
+    "pharmacy_responses": "response_id bigint, url string, fetched_at timestamp_ntz, body string",
+    # Feed files, whole and as raw records.
+    "feed_files": "file_path string, modified_at timestamp_ntz, content string",
+    "market_feed": """
+        file_name string, created_at string, sku string, brand string, category string, name string,
+        price string, rating string, voters string, prev_price string, discount string, item_url string
+    """,
+    "grocer_feed": """
+        file_name string, created_at string, source_id string, sku string, category string, name string,
+        brand string, item_size string, price string, item_type string, stock_status string,
+        no_of_stock string, category_hierarchy string, item_url string, origin string, supplier string,
+        type string, availability_status boolean, availability_max bigint
+    """,
+    # The warehouse: one row per sighting of a product.
+    "market_prices": """
+        created_at timestamp_ntz, sku string, brand string, category string, name string, price int,
+        rating double, voters int, prev_price int, discount double, item_url string, loaded_at timestamp_ntz
+    """,
+    "grocer_prices": """
+        created_at timestamp_ntz, source_id string, sku string, category string, name string, brand string,
+        item_size string, price int, item_type string, stock_status string, no_of_stock int,
+        category_hierarchy string, item_url string, origin string, supplier string, type string,
+        availability_status string, availability_max string, loaded_at timestamp_ntz
+    """,
+    # Product data and lists that are kept by hand.
+    "grocer_catalog": """
+        source_id string, name string, fetched_at timestamp_ntz, offer_ends string,
+        category array<struct<level: int, name: string>>,
+        badges array<string>,
+        brand struct<name: string>,
+        price struct<formatted_value: string, offer: double, regular: double>,
+        stock struct<stock_level_status: string, value: bigint>,
+        links struct<product_url: struct<href: string, rel: string>, image: struct<href: string, rel: string>>
+    """,
+    "match_labels": "pair_id bigint, market_name string, grocer_name string, is_match boolean",
+    "brand_list": "brand_id bigint, brand string",
+}
 
 
-def read_payloads(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A table of pages or files to parse.
+def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """One table: ``<data_dir>/<table>.parquet``, or the table of a Parquet warehouse in that folder.
 
-    Such text compresses so well that a small file holds much work. If the scan alone would leave
-    cores idle, the rows are spread over all of them; a large table is never shuffled.
+    The tables of ``SCHEMAS`` are read by their declared columns, so no file is opened to find them.
     """
-    payloads = read_table(spark, data_dir, table)
-    cores = spark.sparkContext.defaultParallelism
-    return payloads.repartition(cores) if payloads.rdd.getNumPartitions() < cores else payloads
+    warehouse = ParquetWarehouse(spark, data_dir)
+    if warehouse.has_table(table):
+        return warehouse.read(table)
+    reader = spark.read.schema(SCHEMAS[table]) if table in SCHEMAS else spark.read
+    return reader.parquet(f"{data_dir}/{table}.parquet")
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of the frames, matched by column name; a column that one lacks is null there."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+def read_payloads(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A table of pages or files to parse. Such text compresses so well that a small file holds much work."""
+    return spread(read_table(spark, data_dir, table))
 
 
-def read_prices(spark: SparkSession, data_dir: str, shop: Shop) -> DataFrame:
+def read_prices(spark: SparkSession, data_dir: str, shop: Shop = MARKET) -> DataFrame:
     """A shop's warehouse table of price observations."""
-    return read_table(spark, data_dir, f"{shop.name}_prices")
+    return read_table(spark, data_dir, shop.prices_table)
 
 
 def read_all_prices(spark: SparkSession, data_dir: str, shops: Iterable[Shop] = WAREHOUSE_SHOPS) -> DataFrame:
     """The observations of several shops, each row with its shop as ``source``."""
     return union_all(read_prices(spark, data_dir, shop).withColumn("source", F.lit(shop.name)) for shop in shops)
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of the frames, matched by column name; a column that one lacks is null there."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -47,15 +47,19 @@ class ParquetWarehouse:
     """A warehouse in a folder. A table is its latest full load and the appends that followed it."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark, self.folder = spark, folder
+        self.spark = spark
+        self.folder = folder
+
+    def has_table(self, table: str) -> bool:
+        """Whether at least one load of the table has finished."""
+        return bool(committed(self.spark, f"{self.folder}/{table}"))
 
     def load(self, rows: DataFrame, table: str, mode: str = "append", load_id: str | None = None) -> None:
         """See :meth:`Warehouse.load`."""
         check_mode(mode)
-        path = f"{self.folder}/{table}"
-        if mode != "replace" and committed(self.spark, path):
+        if mode != "replace" and self.has_table(table):
             rows = fit_to_table(rows, self.read(table).schema)
-        commit(rows, path, f"{mode}-{load_id or uuid.uuid4().hex}")
+        self._commit(rows, table, mode, load_id)
 
     def append_changed(self, batch: DataFrame, table: str, load_id: str | None = None) -> None:
         """Append a batch whose columns differ, and let the table follow it.
@@ -66,21 +70,27 @@ class ParquetWarehouse:
         stored = self.read(table)
         shared = [name for name in batch.columns if name in stored.columns]
         widened = batch.unionByName(stored.select(shared).limit(0), allowMissingColumns=True)
-        commit(widened, f"{self.folder}/{table}", f"change-{load_id or uuid.uuid4().hex}")
+        self._commit(widened, table, "change", load_id)
 
     def read(self, table: str) -> DataFrame:
         """See :meth:`Warehouse.read`."""
+        # Each inner list holds consecutive loads with the same columns, which one scan can read.
         layouts: list[list[str]] = []
         for label, folder in committed(self.spark, f"{self.folder}/{table}").items():
             kind = label.partition("-")[0]
             if kind == "append" and layouts:
                 layouts[-1].append(folder)
+            elif kind == "change":
+                layouts.append([folder])
             else:
-                layouts = [*layouts, [folder]] if kind == "change" else [[folder]]
+                layouts = [[folder]]
         if not layouts:
             raise LookupError(f"no table {table!r} in {self.folder}")
         return reduce(_follow_newer, (self.spark.read.parquet(*folders) for folders in layouts))
 
+    def _commit(self, rows: DataFrame, table: str, kind: str, load_id: str | None) -> None:
+        commit(rows, f"{self.folder}/{table}", f"{kind}-{load_id or uuid.uuid4().hex}")
+
 
 def _follow_newer(older: DataFrame, newer: DataFrame) -> DataFrame:
     return newer.unionByName(older, allowMissingColumns=True).select(newer.columns)

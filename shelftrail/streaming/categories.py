@@ -1,98 +1,129 @@
-"""Follow each top category: its daily figures and the crawl runs that visit it."""
+"""Follow each top category: its daily figures and the crawl runs that visit it.
+
+Both jobs need their rows in ``loaded_at`` order and leave out those that came too late.
+"""
 
 from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from shelftrail.functions.text import product_url, top_category
 from shelftrail.functions.times import epoch_seconds, is_later_by
-from shelftrail.session import checkpoint, concurrently
-from shelftrail.sources.commits import AppendTable, ReplaceTable
-from shelftrail.streaming.job import StreamJob, is_too_late
+from shelftrail.plans.pricing.promotions import is_promoted
+from shelftrail.session import checkpoint
+from shelftrail.streaming.job import ALLOWED_LATENESS, StreamJob, is_too_late, newest_load, with_event_time
+from shelftrail.streaming.tables import KeyedTable, SettlingTable
 
 SESSION_GAP = datetime.timedelta(minutes=30)
 
-_OBSERVATION = ["day", "top_category", "url", "created_at", "price"]
-_COUNTED = "day date, top_category string, url string, created_at timestamp_ntz, price int, is_promoted boolean"
-_FIGURES = "day date, top_category string, observations bigint, price_sum bigint, min_price int, max_price int, promoted bigint"
+_FIGURES = """
+    day date, top_category string, observations bigint, avg_price double, min_price int, max_price int,
+    promoted bigint, price_sum bigint
+"""
 _SESSIONS = "top_category string, started_at timestamp_ntz, ended_at timestamp_ntz, row_count bigint, unpriced bigint"
 
 
 class DailyCategoryStats(StreamJob):
-    """Keep price and promotion figures per day and top category, counting repeated observations once.
+    """Keep price and promotion figures per day and top category in ``daily_figures``.
 
-    ``counted`` lists the observations already in the figures. A batch looks only at the days it has
-    rows for, which the allowed lateness keeps to the last few, and adds what is new to the figures.
+    An observation is a product's price at one time. It counts once however often it is loaded, and as
+    ``promoted`` if any of its rows advertises a discount. Spark's state remembers observations until
+    the watermark shows that no more copies can come.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.counted = AppendTable(spark, f"{folder}/counted", _COUNTED, partition="day")
-        self.figures = ReplaceTable(spark, f"{folder}/daily_figures", _FIGURES)
-
-    def process(self, batch: DataFrame, label: str) -> None:
-        arriving = batch.where(F.isnotnull("item_url") & (F.col("price") > 0) & ~is_too_late()).select(
-            F.to_date("created_at").alias("day"),
-            top_category("category").alias("top_category"),
-            product_url("item_url").alias("url"),
-            "created_at",
-            "price",
-            F.coalesce(F.col("prev_price") > F.col("price"), F.lit(False)).alias("is_promoted"),
-        )
-        known = self.counted.read_touched(arriving, before=label).withColumnRenamed("is_promoted", "was_promoted")
-        compared = known.unionByName(arriving, allowMissingColumns=True).groupBy(_OBSERVATION).agg(
-            F.bool_or("is_promoted").alias("is_promoted"), F.bool_or("was_promoted").alias("was_promoted")
-        )
-        news = checkpoint(compared.where("was_promoted is null or (is_promoted and not was_promoted)"))
+        self.figures = KeyedTable(spark, f"{folder}/daily_figures", _FIGURES, ["day", "top_category"])
 
-        is_new = F.isnull("was_promoted").cast("bigint")
-        additions = news.select(
-            "day", "top_category", is_new, is_new * F.col("price"), "price", "price", F.col("is_promoted").cast("bigint")
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        rows = with_event_time(stream.where(F.isnotnull("item_url") & (F.col("price") > 0))).withColumns(
+            {"top_category": top_category("category"), "url": product_url("item_url"), "batch": F.current_timestamp()}
         )
-        figures = self.figures.read(before=label).union(additions).groupBy("day", "top_category").agg(
-            *(F.sum(name).alias(name) for name in ("observations", "price_sum", "promoted")),
-            F.min("min_price").alias("min_price"),
-            F.max("max_price").alias("max_price"),
+        # Unlike dropDuplicates, an aggregate merges copies before the shuffle. Every batch has one
+        # timestamp, so an observation is new if the first batch that had it is also the last.
+        this_batch = F.max("batch")
+        observations = rows.groupBy("event_time", "created_at", "top_category", "url", "price").agg(
+            (F.min("batch") == this_batch).alias("is_new"),
+            F.min(F.when(is_promoted(), F.col("batch"))).eqNullSafe(this_batch).alias("is_newly_promoted"),
         )
-        concurrently(self.spark, lambda write: write[0].commit(write[1], label), [(self.counted, news), (self.figures, figures)])
+        news = observations.select("created_at", "top_category", "price", "is_new", "is_newly_promoted")
+        return news.writeStream.outputMode("update").foreachBatch(self._add_to_figures)
 
     def result(self) -> DataFrame:
-        mean = F.col("price_sum") / F.col("observations")
-        return self.figures.read().withColumn("price_sum", mean).withColumnRenamed("price_sum", "avg_price")
+        return self.figures.read().drop("price_sum")
+
+    def _add_to_figures(self, news: DataFrame, batch_id: int) -> None:
+        additions = news.groupBy(F.to_date("created_at").alias("day"), "top_category").agg(
+            F.count_if("is_new").alias("observations"),
+            F.sum(F.when(F.col("is_new"), F.col("price")).otherwise(0)).alias("price_sum"),
+            F.count_if("is_newly_promoted").alias("promoted"),
+            F.min("price").alias("min_price"),
+            F.max("price").alias("max_price"),
+        )
+
+        def total(name: str) -> Column:
+            return F.col(name) + F.coalesce(F.col("stored")[name], F.lit(0))
+
+        figures = self.figures.with_stored(additions, batch_id).withColumns(
+            {
+                "observations": total("observations"),
+                "price_sum": total("price_sum"),
+                "promoted": total("promoted"),
+                "avg_price": total("price_sum") / total("observations"),
+                "min_price": F.least("min_price", "stored.min_price"),
+                "max_price": F.greatest("max_price", "stored.max_price"),
+            }
+        )
+        self.figures.upsert(figures, batch_id)
 
 
 class CrawlSessions(StreamJob):
-    """Recognise crawl runs as bursts of rows per top category; rows may arrive in any order.
+    """Keep in ``sessions`` the crawl runs of each top category: bursts of rows without a longer pause than ``gap``.
 
     Rows in one slot of the gap's length always share a session, so a batch is first reduced to its
-    slots. These are joined up with the stored sessions, at most a few dozen per category and day.
+    slots, a few dozen per category and day. These are joined up with the sessions that are still
+    open; a session settles once no row that is in time can reach it any more.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap: datetime.timedelta = SESSION_GAP) -> None:
         super().__init__(spark, folder)
         self.gap = gap
-        self.sessions = ReplaceTable(spark, f"{folder}/sessions", _SESSIONS)
+        self.sessions = SettlingTable(spark, f"{folder}/sessions", _SESSIONS)
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        rows = stream.where(~is_too_late()).select(
+            top_category("category").alias("top_category"), "created_at", "loaded_at", "price"
+        )
+        return rows.writeStream.foreachBatch(self._take_batch)
+
+    def result(self) -> DataFrame:
+        return self.sessions.read()
 
-    def process(self, batch: DataFrame, label: str) -> None:
-        slot = F.floor(epoch_seconds("created_at") / self.gap.total_seconds()).alias("slot")
-        slots = batch.where(~is_too_late()).groupBy(top_category("category"), slot).agg(
-            F.min("created_at"), F.max("created_at"), F.count("*"), F.count_if(F.isnull("price"))
+    def _take_batch(self, rows: DataFrame, batch_id: int) -> None:
+        gap_seconds = int(self.gap.total_seconds())
+        slots = checkpoint(
+            rows.groupBy("top_category", F.floor(epoch_seconds("created_at") / gap_seconds)).agg(
+                F.min("created_at").alias("started_at"),
+                F.max("created_at").alias("ended_at"),
+                F.count("*").alias("row_count"),
+                F.count_if(F.isnull("price")).alias("unpriced"),
+                F.max("loaded_at").alias("loaded_at"),
+            )
         )
-        spans = self.sessions.read(before=label).union(slots.drop("slot"))
+        still_open = self.sessions.left_open(batch_id)
+        spans = still_open.unionByName(slots.select(still_open.columns))
 
-        by_start = Window.partitionBy("top_category").orderBy("started_at")
-        reached = F.max("ended_at").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-        marked = spans.withColumn("after_gap", is_later_by(F.col("started_at"), reached, self.gap))
-        merged = marked.withColumn("session", F.count_if("after_gap").over(by_start)).groupBy("top_category", "session").agg(
+        seconds_long = F.timestamp_diff("MICROSECOND", "started_at", "ended_at").cast("decimal(18)") / 1_000_000
+        session = F.session_window("started_at", F.make_interval(secs=seconds_long + gap_seconds))
+        sessions = spans.groupBy("top_category", session).agg(
             F.min("started_at").alias("started_at"),
             F.max("ended_at").alias("ended_at"),
             F.sum("row_count").alias("row_count"),
             F.sum("unpriced").alias("unpriced"),
         )
-        self.sessions.commit(merged, label)
-
-    def result(self) -> DataFrame:
-        return self.sessions.read()
+        is_out_of_reach = is_later_by(newest_load(slots), F.col("ended_at"), ALLOWED_LATENESS + self.gap)
+        self.sessions.append(sessions, is_out_of_reach, batch_id)

@@ -4,55 +4,70 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
+from shelftrail.functions.times import moment
 from shelftrail.operators.dedup import first_per_key
-from shelftrail.operators.incremental import unseen_rows
-from shelftrail.plans.marts.facts import TIES, normalised, with_keys
-from shelftrail.plans.marts.store import Mart
-from shelftrail.session import checkpoint, concurrently
+from shelftrail.plans.marts.facts import FACT_KEY, TIES, normalised, with_keys
+from shelftrail.plans.marts.store import FACT_COLUMNS, Mart
+from shelftrail.session import run_together
 from shelftrail.shops import MARKET
-from shelftrail.sources.commits import AppendTable, ReplaceTable
-from shelftrail.streaming.job import OBSERVATION_SCHEMA, StreamJob, is_in_newest_load, is_too_late
+from shelftrail.sources.insert_only import InsertOnlyTable
+from shelftrail.streaming.job import OBSERVATION_SCHEMA, StreamJob, is_too_late
+from shelftrail.streaming.tables import BatchTable
 
-_KEY = "dateid_url_hash"
-_FACT = (
-    "dateid_url_hash string, date_id bigint, url_hash string, price int, brand_hash string, "
-    "category_hash string, loaded_at timestamp_ntz, day date"
-)
+_FACT = f"{FACT_COLUMNS}, loaded_at timestamp_ntz, day date"
 
 
 class FactAppender(StreamJob):
-    """Keep the first loaded price of each product and second. Rows must arrive in ``loaded_at`` order.
+    """Append the first loaded price of each product and second to ``fact``, and keep its dimensions complete.
+
+    Rows must arrive in ``loaded_at`` order; those that come too late go to ``too_late``. A batch
+    therefore has to look for repeats only in the last few days' folders.
 
     A batch may end in the middle of a load whose remaining rows could still win a tie. The newest
-    load's facts therefore wait in ``open_load`` and are appended for good when a later load begins.
-    Rows that are too late go to ``too_late``.
+    load's facts wait in ``open_load`` and are appended for good when a later load begins.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.dimensions = Mart(spark, folder)
-        self.settled = AppendTable(spark, f"{folder}/prices", _FACT, partition="day")
-        self.open_load = ReplaceTable(spark, f"{folder}/open_load", _FACT)
-        self.too_late = AppendTable(spark, f"{folder}/too_late", OBSERVATION_SCHEMA)
-
-    def process(self, batch: DataFrame, label: str) -> None:
-        complete = batch.dropna(subset=["item_url", "price", "brand", "category"])
-        timely = normalised(complete.where(~is_too_late()), MARKET)
-        waiting = self.open_load.read(before=label)
-        candidates = with_keys(timely, "second").select(waiting.columns).union(waiting)
-        firsts = checkpoint(first_per_key(candidates, [_KEY], ["loaded_at", *TIES]))
-        unseen = unseen_rows(firsts, self.settled.read_touched(firsts, before=label), _KEY)
-        is_open = is_in_newest_load(firsts)
-
-        steps = [
-            lambda: self.dimensions.load_dimensions(timely),
-            lambda: self.too_late.commit(complete.where(is_too_late()), label),
-            lambda: self.settled.commit(unseen.where(~is_open), label),
-        ]
-        concurrently(self.spark, lambda step: step(), steps)
-        self.open_load.commit(unseen.where(is_open), label)
+        self.fact = InsertOnlyTable(spark, f"{folder}/fact", _FACT, FACT_KEY)
+        self.open_load = BatchTable(spark, f"{folder}/open_load", _FACT)
+        self.too_late = BatchTable(spark, f"{folder}/too_late", OBSERVATION_SCHEMA)
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        complete = stream.dropna(subset=["item_url", "price", "brand", "category"])
+        return complete.writeStream.foreachBatch(self._take_batch)
 
     def result(self) -> DataFrame:
-        finished = self.open_load.labels()
-        return self.settled.read_commits(finished).union(self.open_load.read_commits(finished)).drop("day")
+        # The waiting load may repeat keys that earlier loads brought.
+        waiting = self.open_load.batch(self.open_load.last_batch())
+        days = waiting.agg(F.min("day"), F.max("day")).first()
+        unseen = self.fact.unseen(waiting, tuple(days)) if all(days) else waiting
+        return self.fact.read().unionByName(unseen).drop("day")
+
+    def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
+        timely = normalised(batch.where(~is_too_late()), MARKET)
+        waiting = self.open_load.batch(batch_id - 1)
+        candidates = waiting.unionByName(with_keys(timely, "second").select(waiting.columns))
+        (first_day, last_day, newest), *_ = run_together(
+            self.spark,
+            candidates.agg(F.min("day"), F.max("day"), F.max("loaded_at").cast("string")).first,
+            lambda: self.dimensions.load_dimensions(timely),
+            lambda: self.too_late.write(batch.where(is_too_late()), batch_id),
+        )
+        if newest is None:
+            self.open_load.write(waiting, batch_id)
+            return
+
+        is_open = F.col("loaded_at") == moment(newest)
+        run_together(
+            self.spark,
+            lambda: self.fact.insert_unseen(_first_loaded(candidates.where(~is_open)), (first_day, last_day)),
+            lambda: self.open_load.write(_first_loaded(candidates.where(is_open)), batch_id),
+        )
+
+
+def _first_loaded(candidates: DataFrame) -> DataFrame:
+    return first_per_key(candidates, [FACT_KEY], ["loaded_at", *TIES])

@@ -1,10 +1,4 @@
-"""What all continuous jobs share.
-
-The jobs keep their state in committed Parquet tables instead of behind a watermark. A watermark
-follows the newest time seen, so one row with a wrong clock would silently drop good ones; here
-lateness is a property of the row itself. Each batch is also aggregated before it meets the state,
-which a per-key state function would not allow, so a hot product never lands on one task.
-"""
+"""What all continuous jobs share: their input, their rule for late rows and how they are run."""
 
 from __future__ import annotations
 
@@ -13,16 +7,17 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
-from shelftrail.functions.times import is_later_by, moment
+from shelftrail.functions.times import as_instant, is_later_by, moment
+from shelftrail.session import set_where_missing
 
 ALLOWED_LATENESS = datetime.timedelta(hours=72)
 
-OBSERVATION_SCHEMA = (
-    "created_at timestamp_ntz, loaded_at timestamp_ntz, item_url string, brand string, category string, "
-    "price int, prev_price int"
-)
+OBSERVATION_SCHEMA = """
+    created_at timestamp_ntz, loaded_at timestamp_ntz, item_url string, brand string, category string,
+    price int, prev_price int
+"""
 
 
 def stream_observations(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -32,43 +27,61 @@ def stream_observations(spark: SparkSession, folder: str, files_per_batch: int |
 
 
 def is_too_late() -> Column:
-    """Whether a row was loaded more than ``ALLOWED_LATENESS`` after it was observed."""
+    """Whether a row was loaded more than ``ALLOWED_LATENESS`` after it was observed.
+
+    Lateness is a property of the row itself, so results don't depend on where batches end.
+    """
     return is_later_by(F.col("loaded_at"), F.col("created_at"), ALLOWED_LATENESS)
 
 
-def is_in_newest_load(rows: DataFrame) -> Column:
-    """Whether a row belongs to the newest load among ``rows``, the only one that may be incomplete."""
+def with_event_time(observations: DataFrame) -> DataFrame:
+    """The rows that are not too late, with ``created_at`` as a watermarked ``event_time``.
+
+    Given rows in ``loaded_at`` order, the watermark only frees state and never drops a row. Rows dated
+    after their own load are kept but don't move it, or one wrong clock would make good rows late.
+    """
+    # A watermark starts at the epoch, so anything up to then would be late from the outset.
+    event_time = F.greatest(as_instant("created_at"), F.timestamp_seconds(F.lit(1)))
+    timely = observations.where(~is_too_late()).withColumn("event_time", event_time)
+    is_ahead = F.col("created_at") > F.col("loaded_at")
+    delay = f"{ALLOWED_LATENESS.total_seconds() + 1:.0f} seconds"
+    return timely.where(~is_ahead).withWatermark("event_time", delay).unionByName(timely.where(is_ahead))
+
+
+def newest_load(rows: DataFrame) -> Column:
+    """The greatest ``loaded_at`` as a constant, null without rows. Only that load can be incomplete."""
     newest = rows.agg(F.max("loaded_at").cast("string")).first()[0]
-    return F.col("loaded_at").eqNullSafe(moment(newest)) if newest else F.lit(False)
+    return moment(newest) if newest else F.lit(None).cast("timestamp_ntz")
 
 
 class StreamJob(ABC):
-    """A job whose tables and stream position live in one folder.
-
-    Spark replays a batch that was cut short. Every table commits a batch once, under the batch's
-    label, and a batch reads only what was committed before that label, so a replay is harmless.
-    """
+    """A job whose tables and stream position live in one folder, from which it resumes after a stop."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark, self.folder = spark, folder
+        self.spark = spark
+        self.folder = folder
 
     @abstractmethod
-    def process(self, batch: DataFrame, label: str) -> None:
-        """Fold one batch into the job's tables."""
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        """The job's streaming query, ready to be started."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's output as of its last finished batch."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run at an interval such as '5 minutes', or by default until the available input is used up."""
-
-        def on_batch(batch: DataFrame, batch_id: int) -> None:
-            self.process(batch, f"batch{batch_id}")
-
-        writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{self.folder}/position")
-        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
-
-    def catch_up(self, stream: DataFrame) -> None:
-        """Process everything that has arrived since the last run, then stop."""
-        self.start(stream).awaitTermination()
+    def run(self, stream: DataFrame, every: str | None = None) -> None:
+        """Process what has arrived since the last run; given an interval such as '5 minutes', keep running."""
+        settings = {
+            # No job has anything to emit without new rows.
+            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+            # By default Spark starts one task to look at each file of a batch.
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(self.spark.sparkContext.defaultParallelism),
+        }
+        writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/position")
+        triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        borrowed = set_where_missing(self.spark, settings)
+        try:
+            triggered.start().awaitTermination()
+        finally:
+            for name in borrowed:
+                self.spark.conf.unset(name)

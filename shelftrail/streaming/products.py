@@ -4,77 +4,95 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
+from shelftrail.operators.dedup import first_per_key
 from shelftrail.plans.observations import priced
-from shelftrail.session import checkpoint
-from shelftrail.sources.commits import AppendTable, ReplaceTable
-from shelftrail.sources.tables import union_all
-from shelftrail.streaming.job import StreamJob, is_in_newest_load
+from shelftrail.session import checkpoint, run_together
+from shelftrail.streaming.job import StreamJob, newest_load
+from shelftrail.streaming.tables import KeyedTable, SettlingTable
 
 ALERT_DROP_PERCENT = 10
 
-_CURRENT = (
-    "url string, price int, last_seen timestamp_ntz, first_seen timestamp_ntz, "
-    "min_price int, max_price int, row_count bigint"
-)
-_LOAD_LOWS = "url string, loaded_at timestamp_ntz, price int, previous_low int"
+_CURRENT = """
+    url string, price int, last_seen timestamp_ntz, first_seen timestamp_ntz,
+    min_price int, max_price int, row_count bigint
+"""
+_NEW_LOW = "url string, loaded_at timestamp_ntz, price int, previous_low int"
 
 
 class LatestPrices(StreamJob):
-    """Upsert every product's newest price and its extremes; rows may arrive in any order."""
+    """Keep every product's newest price, its extremes and its number of rows in ``current_prices``.
+
+    Rows may arrive in any order: a late one counts, but never replaces a newer price. Spark's state
+    holds one small row per product, and a batch writes only the products it changed.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.current = ReplaceTable(spark, f"{folder}/current_prices", _CURRENT)
-
-    def process(self, batch: DataFrame, label: str) -> None:
-        arriving = priced(batch).select("url", "price", "created_at", "created_at", "price", "price", F.lit(1))
-        newest = F.max(F.struct("last_seen", (-F.col("price")).alias("minus_price")))
-        merged = self.current.read(before=label).union(arriving).groupBy("url").agg(
-            (-newest["minus_price"]).alias("price"),
-            newest["last_seen"].alias("last_seen"),
-            F.min("first_seen").alias("first_seen"),
-            F.min("min_price").alias("min_price"),
-            F.max("max_price").alias("max_price"),
-            F.sum("row_count").alias("row_count"),
+        self.current = KeyedTable(spark, f"{folder}/current_prices", _CURRENT, ["url"])
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        newest_then_lowest = F.max(F.struct("created_at", (-F.col("price")).alias("minus_price")))
+        products = (
+            priced(stream)
+            .groupBy("url")
+            .agg(
+                (-newest_then_lowest["minus_price"]).alias("price"),
+                F.max("created_at").alias("last_seen"),
+                F.min("created_at").alias("first_seen"),
+                F.min("price").alias("min_price"),
+                F.max("price").alias("max_price"),
+                F.count("*").alias("row_count"),
+            )
         )
-        self.current.commit(merged, label)
+        return products.writeStream.outputMode("update").foreachBatch(self.current.upsert)
 
     def result(self) -> DataFrame:
         return self.current.read()
 
 
 class PriceAlerts(StreamJob):
-    """Alert when a load undercuts a product's lowest earlier price. Rows must arrive in ``loaded_at`` order.
+    """Alert when a load's lowest price for a product is ``drop_percent`` below that of all earlier loads.
 
-    ``lows`` remembers each product's low before the newest load (with a null ``loaded_at``) and its
-    low within that load. The newest load may continue in the next batch, so its alerts are read from
-    ``lows`` and appended to ``alerts`` only once a later load has begun.
+    Rows must arrive in ``loaded_at`` order. ``lows`` remembers which load set each product's low. A
+    batch may end in the middle of a load, so that load's alerts stay open until a later one begins.
+    The lows are a table because a state function would send all of a hot product's rows to one task.
     """
 
     def __init__(self, spark: SparkSession, folder: str, drop_percent: int = ALERT_DROP_PERCENT) -> None:
         super().__init__(spark, folder)
         self.drop_percent = drop_percent
-        self.lows = ReplaceTable(spark, f"{folder}/lows", _LOAD_LOWS)
-        self.alerts = AppendTable(spark, f"{folder}/alerts", f"{_LOAD_LOWS}, drop_pct double")
+        self.lows = KeyedTable(spark, f"{folder}/lows", _NEW_LOW, ["url"])
+        self.alerts = SettlingTable(spark, f"{folder}/alerts", f"{_NEW_LOW}, drop_pct double")
 
-    def process(self, batch: DataFrame, label: str) -> None:
-        rows = union_all([self.lows.read(before=label), priced(batch).select("url", "loaded_at", "price")])
-        earlier = Window.partitionBy("url").orderBy(F.asc_nulls_first("loaded_at")).rowsBetween(Window.unboundedPreceding, -1)
-        per_load = rows.groupBy("url", "loaded_at").agg(F.min("price").alias("price"))
-        loads = checkpoint(per_load.withColumn("previous_low", F.min("price").over(earlier)))
-        is_open = is_in_newest_load(loads)
-
-        closed = loads.where(~is_open)
-        self.alerts.commit(self._alerts(closed), label)
-        closed_lows = closed.groupBy("url").agg(F.min("price").alias("price"))
-        self.lows.commit(union_all([loads.where(is_open), closed_lows]), label)
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return priced(stream).select("url", "loaded_at", "price").writeStream.foreachBatch(self._take_batch)
 
     def result(self) -> DataFrame:
-        finished = self.lows.labels()
-        return self.alerts.read_commits(finished).unionByName(self._alerts(self.lows.read_commits(finished)))
+        return self.alerts.read()
 
-    def _alerts(self, loads: DataFrame) -> DataFrame:
+    def _take_batch(self, prices: DataFrame, batch_id: int) -> None:
+        new_lows, newest = run_together(
+            self.spark, lambda: checkpoint(self._new_lows(prices, batch_id)), lambda: newest_load(prices)
+        )
         low = F.col("previous_low").cast("bigint")
         drop = 100 * (low - F.col("price"))
-        return loads.where(drop >= self.drop_percent * low).withColumn("drop_pct", drop / low)
+        raised = new_lows.where(drop >= self.drop_percent * low).withColumn("drop_pct", drop / low)
+        alerts = first_per_key(raised.unionByName(self.alerts.left_open(batch_id)), ["url", "loaded_at"], ["price"])
+        run_together(
+            self.spark,
+            lambda: self.alerts.append(alerts, F.col("loaded_at") < newest, batch_id),
+            lambda: self.lows.upsert(first_per_key(new_lows, ["url"], ["price"]), batch_id),
+        )
+
+    def _new_lows(self, prices: DataFrame, batch_id: int) -> DataFrame:
+        """The loads that undercut all that was seen of a product before, with the low of its earlier loads."""
+        per_load = prices.groupBy("url", "loaded_at").agg(F.min("price").alias("price"))
+        earlier = Window.partitionBy("url").orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
+        loads = self.lows.with_stored(per_load, batch_id).withColumn("batch_low", F.min("price").over(earlier))
+
+        continues_load = F.col("stored.loaded_at") == F.col("loaded_at")
+        stored_low = F.when(continues_load, F.col("stored.previous_low")).otherwise(F.col("stored.price"))
+        is_new_low = F.coalesce(F.col("price") < F.least("stored.price", "batch_low"), F.lit(True))
+        return loads.where(is_new_low).select(*per_load.columns, F.least(stored_low, "batch_low").alias("previous_low"))

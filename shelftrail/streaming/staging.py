@@ -4,34 +4,48 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from shelftrail.plans.staging.stage import stage_records, staged_schema
 from shelftrail.shops import MARKET, Shop
-from shelftrail.sources.commits import AppendTable
-from shelftrail.sources.landing import feed_records, parse_feed_files
+from shelftrail.sources.landing import parse_feed_files, records_or_placeholders
+from shelftrail.sources.parquet import MAX_ROWS_PER_FILE, read_parquet
 from shelftrail.streaming.job import StreamJob
 
 
 class FileStager(StreamJob):
-    """Append each sound file's records to folders by file date, and keep broken files in ``broken``.
+    """Append each sound file's records to ``records/status=staged``, in folders by file date.
 
-    Its input is :func:`shelftrail.sources.landing.stream_feed_files`.
+    A broken file doesn't stop the job; it leaves one row with its path in ``records/status=broken``.
+    Spark's file sink makes every file count exactly once, also across a stop. The input is
+    :meth:`shelftrail.sources.landing.FeedFolder.stream`, which passes over files of zero bytes.
     """
 
     def __init__(self, spark: SparkSession, folder: str, shop: Shop = MARKET) -> None:
         super().__init__(spark, folder)
         self.shop = shop
-        self.staged = AppendTable(spark, f"{folder}/staged", staged_schema(spark, shop), partition="file_date")
-        self.broken = AppendTable(spark, f"{folder}/broken", "file_path string, file_date string")
-
-    def process(self, batch: DataFrame, label: str) -> None:
-        parsed = parse_feed_files(batch, self.shop.feed_fields).persist()
-        try:
-            records = feed_records(parsed, self.shop.feed_fields, "file_date")
-            self.staged.commit(stage_records(records, self.shop), label)
-            self.broken.commit(parsed.where(F.isnull("records")), label)
-        finally:
-            parsed.unpersist()
+        self.path = f"{folder}/records"
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        fields = self.shop.feed_fields
+        status = F.when(F.isnull("records"), "broken").otherwise("staged")
+        parsed = parse_feed_files(stream, fields).withColumn("status", status)
+        rows = records_or_placeholders(parsed, fields, "status", "file_path", "file_date")
+        kept = rows.where(F.col("is_record") | (F.col("status") == "broken")).drop("is_record")
+
+        folders = ["status", "file_date"]
+        staged = stage_records(kept, self.shop).hint("rebalance", *folders)
+        writer = staged.writeStream.format("parquet").partitionBy(*folders)
+        return writer.options(path=self.path, maxRecordsPerFile=MAX_ROWS_PER_FILE)
 
     def result(self) -> DataFrame:
-        return self.staged.read().fillna({"file_date": ""})
+        return self._stored("staged").drop("file_path")
+
+    def broken_files(self) -> DataFrame:
+        """The files that were set aside because they are not one JSON array of objects."""
+        return self._stored("broken").select("file_path", "file_date")
+
+    def _stored(self, status: str) -> DataFrame:
+        schema = staged_schema(self.spark, self.shop).add("file_path", "string").add("status", "string")
+        stored = read_parquet(self.spark, self.path, schema).where(F.col("status") == status)
+        return stored.drop("status").fillna({"file_date": ""})

@@ -19,14 +19,16 @@ CLOCK = ["00:00:00", "01:30:00", "02:00:00", "02:00:00.5", "02:30:00.500001", "0
 LOAD_DELAY_HOURS = [-200, 0, 11, 11, 22, 24, 26, 72, 74, 200]
 URLS = [None, "", " ", "https://s.example/a", " HTTPS://S.EXAMPLE/A ", "https://s.example/a/", "https://s.example/É"]
 URLS += ["https://s.example/é", "https://s.example/b\t", "https://s.example/b//", "https://s.example/🌟", "～"]
-BRANDS = [None, "", "Zorvan", " Zorvan ", "zorvan", "Zorvin", "Zorvins", "Zorvan\t", "Zørvan", "Zorva", "ALL", "Kel Bay"]
+BRANDS = [None, "", "Zorvan", " Zorvan ", "zorvan", "Zorvin", "Zorvins", "Zorvan\t", "Zørvan", "Zorva"]
+BRANDS += ["ALL", "Kel Bay"]
 PATHS = [None, "", "/", "Food", " Food /Rice", "Food/Rice", "Food//Rice/ ", "ALL", "Home/a/b/c/d/e/f", "food\t/x"]
 NAMES = [None, "", "?!", "Zorvan Fine Rice - 1kg", "ZORVAN RICE FINE 1KG", "Zorvan Rice Fine 1kg Pack", "Rice", "rice!"]
 NAMES += ["Kel  Bey Soap 2x50g", "Crème Zørvan 🌟", "kel"]
 PRICES = [None, -5, 0, 1, 20, 90, 91, 100, 100, 100, 100, 110, 500, 501, 2_147_483_647]
 SIZES = [None, "Each", "0g", "500g", "0.5 KG", "2x250g", "450g", "1.005L", "1005ml", "999999x999999.999kg", "1.2345g"]
 TIME_TEXTS = [None, "", "2024-02-30 10:00:00", "2024-11-30 24:00:00", "30/11/2024 10:00:00", "2024-11-30 02:00:00\t"]
-TIME_TEXTS += ["2024-11-30 2:00:00", "2024-11-30", "2024-11-30 02:00:00\n", "2024-03-10 02:30:00", "2024-12-05 08:00:00"]
+TIME_TEXTS += ["2024-11-30 2:00:00", "2024-11-30", "2024-11-30 02:00:00\n"]
+TIME_TEXTS += ["2024-03-10 02:30:00", "2024-12-05 08:00:00"]
 TIME_TEXTS += 3 * [" 2024-11-30 02:00:00 ", "2024-11-30 23:59:59", "2024-11-03 01:30:00", "2024-10-15 09:15:00"]
 PRICE_TEXTS = [None, "", "0", ".12", "12.", "12.7", "-12.7", "+7", "-.5", "12x", "1e3", "NaN", "12\t", "2147483648"]
 PRICE_TEXTS += 2 * [" 100 ", "100", "49", "201.99", "999999999", "١٢"]
@@ -41,7 +43,7 @@ BROKEN_BODIES = [None, "", "<html>", '{"error": "x"}', '{"products": null}', '{"
 BROKEN_BODIES += ['{"products": [{"id": "1"}]', '{"products": [{"id": "1"}]} x', '{"products": [{"id": "1"}], "a": }']
 
 
-def messy_tables(seed: int = 7) -> dict[str, list[dict]]:
+def messy_tables(seed: int = 7) -> dict[str, list[dict | tuple]]:
     """Rows for :func:`tests.support.write_tables`."""
     chance = random.Random(seed)
     pick = chance.choice
@@ -52,7 +54,8 @@ def messy_tables(seed: int = 7) -> dict[str, list[dict]]:
 
     def listing() -> dict:
         skus = [None, "", " ", "S1", " S1", "s1", *(12 * [None]), f"S{chance.randrange(900)}"]
-        return {"sku": pick(skus), "brand": pick(BRANDS), "category": pick(PATHS), "name": pick(NAMES), "item_url": pick(URLS)}
+        choices = {"sku": skus, "brand": BRANDS, "category": PATHS, "name": NAMES, "item_url": URLS}
+        return {name: pick(values) for name, values in choices.items()}
 
     def observation() -> dict:
         day = pick(DAYS)
@@ -61,7 +64,11 @@ def messy_tables(seed: int = 7) -> dict[str, list[dict]]:
 
     def grocery() -> dict:
         stock = pick([None, "inStock", "lowStock", "outOfStock", "outOfStock", " outOfStock"])
-        return {"item_size": pick(SIZES), "stock_status": stock, "category_hierarchy": pick(PATHS), "supplier": pick(BRANDS)}
+        choices = {"item_size": SIZES, "category_hierarchy": PATHS, "supplier": BRANDS}
+        return {"stock_status": stock, **{name: pick(values) for name, values in choices.items()}}
+
+    def market_observation() -> dict:
+        return {**observation(), "prev_price": pick(PRICES), "rating": pick([None, float("nan"), 4.5])}
 
     def record() -> dict:
         return {**listing(), "created_at": pick(TIME_TEXTS), "price": pick(PRICE_TEXTS)}
@@ -76,8 +83,13 @@ def messy_tables(seed: int = 7) -> dict[str, list[dict]]:
             "discount": pick([None, "13%", "-13.5%", "5 % or 7%", "1.2.3%", "%"]),
         }
 
+    def grocer_record() -> dict:
+        fields = {**record(), **grocery(), "file_name": pick(FILE_NAMES)}
+        return {**fields, "availability_status": pick([None, True, False])}
+
     def catalog_row() -> dict:
-        number, link = [None, float("nan"), 0.0, 1.5], [None, {"href": "/a", "rel": None}, {"href": None, "rel": "self"}]
+        number = [None, float("nan"), 0.0, 1.5]
+        link = [None, {"href": "/a", "rel": None}, {"href": None, "rel": "self"}]
         return {
             "source_id": pick([None, "1", "NaN"]),
             "name": pick([None, None, "", "NaN"]),
@@ -92,8 +104,8 @@ def messy_tables(seed: int = 7) -> dict[str, list[dict]]:
         }
 
     def feed_content() -> str:
-        extras = [{}, {"price": 1299}, {"sellerName": " A ", "badges": ["é", 'say "hi"']}, {"shippingInfo": {"days": 2}}]
-        extras += [{"SKU": True, "badges": []}]
+        extras = [{}, {"price": 1299}, {"sellerName": " A ", "badges": ["é", 'say "hi"']}]
+        extras += [{"shippingInfo": {"days": 2}}, {"SKU": True, "badges": []}]
         return json.dumps([{**record(), **pick(extras)} for _ in range(chance.randrange(5))], indent=1)
 
     def api_product() -> dict:
@@ -122,19 +134,14 @@ def messy_tables(seed: int = 7) -> dict[str, list[dict]]:
     contents = [*BROKEN_FILES, *(feed_content() for _ in range(50))]
     bodies = [*BROKEN_BODIES, *(api_body() for _ in range(60))]
     return {
-        "market_prices": many(900, lambda: {**observation(), "prev_price": pick(PRICES), "rating": pick([None, float("nan"), 4.5])}),
+        "market_prices": many(900, market_observation),
         "grocer_prices": many(700, lambda: {**observation(), **grocery()}),
         "market_feed": many(400, market_record),
-        "grocer_feed": many(
-            150, lambda: {**record(), **grocery(), "file_name": pick(FILE_NAMES), "availability_status": pick([None, True, False])}
-        ),
+        "grocer_feed": many(150, grocer_record),
         "grocer_catalog": many(120, catalog_row),
-        "feed_files": [
-            {"file_path": path, "modified_at": at(pick(DAYS[2:])), "content": content} for path, content in zip(paths, contents)
-        ],
+        "feed_files": [(path, at(pick(DAYS[2:])), content) for path, content in zip(paths, contents)],
         "grocer_responses": [
-            {"response_id": number, "crawl_id": chance.randrange(25), "url": "u", "fetched_at": at(pick(DAYS[-3:])), "body": body}
-            for number, body in enumerate(bodies)
+            (number, chance.randrange(25), "u", at(pick(DAYS[-3:])), body) for number, body in enumerate(bodies)
         ],
-        "brand_list": [{"brand_id": number, "brand": brand} for number, brand in enumerate([None, " ", *BRANDS[2:5], *BRANDS[8:]])],
+        "brand_list": list(enumerate([None, " ", *BRANDS[2:5], *BRANDS[8:]])),
     }

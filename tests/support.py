@@ -14,32 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-_MARKET = "sku string, brand string, category string, name string"
-_GROCER = "source_id string, sku string, category string, name string, brand string, item_size string"
-_GROCER_REST = "category_hierarchy string, item_url string, origin string, supplier string, type string"
-
-TABLES = {
-    "market_prices": f"created_at timestamp_ntz, {_MARKET}, price int, rating double, voters int, prev_price int, "
-    "discount double, item_url string, loaded_at timestamp_ntz",
-    "grocer_prices": f"created_at timestamp_ntz, {_GROCER}, price int, item_type string, stock_status string, "
-    f"no_of_stock int, {_GROCER_REST}, availability_status string, availability_max string, loaded_at timestamp_ntz",
-    "market_feed": f"file_name string, created_at string, {_MARKET}, price string, rating string, voters string, "
-    "prev_price string, discount string, item_url string",
-    "grocer_feed": f"file_name string, created_at string, {_GROCER}, price string, item_type string, "
-    f"stock_status string, no_of_stock string, {_GROCER_REST}, availability_status boolean, availability_max bigint",
-    "feed_files": "file_path string, modified_at timestamp_ntz, content string",
-    "market_pages": "page_id bigint, crawl_id bigint, url string, fetched_at timestamp_ntz, html string",
-    "grocer_responses": "response_id bigint, crawl_id bigint, url string, fetched_at timestamp_ntz, body string",
-    "babyshop_pages": "page_id bigint, url string, fetched_at timestamp_ntz, html string",
-    "pharmacy_responses": "response_id bigint, url string, fetched_at timestamp_ntz, body string",
-    "grocer_catalog": "source_id string, name string, fetched_at timestamp_ntz, offer_ends string, "
-    "category array<struct<level:int, name:string>>, badges array<string>, brand struct<name:string>, "
-    "price struct<formatted_value:string, offer:double, regular:double>, "
-    "stock struct<stock_level_status:string, value:bigint>, "
-    "links struct<product_url:struct<href:string, rel:string>, image:struct<href:string, rel:string>>",
-    "match_labels": "pair_id bigint, market_name string, grocer_name string, is_match boolean",
-    "brand_list": "brand_id bigint, brand string",
-}
+from shelftrail.sources.tables import SCHEMAS
+
+Rows = DataFrame | pa.Table | Iterable[tuple]
 
 
 def at(text: str) -> datetime.datetime:
@@ -66,7 +43,7 @@ def frame(spark: SparkSession, schema: str, records: Iterable[tuple | dict]) ->
 def write_tables(folder: Path, **tables: Iterable[tuple | dict]) -> str:
     """A data folder with the given rows, in which all other tables are empty."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name, schema in TABLES.items():
+    for name, schema in SCHEMAS.items():
         pq.write_table(_arrow(schema, tables.get(name, ())), folder / f"{name}.parquet")
     return str(folder)
 
@@ -87,7 +64,7 @@ def read_records(data_dir: str, table: str) -> list[dict]:
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run SQL in DuckDB over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
+        for name in SCHEMAS:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         return connection.sql(sql).to_arrow_table()
 
@@ -97,7 +74,7 @@ def _sort_key(row: tuple) -> tuple:
     return exact, [f"{value:.6g}" if isinstance(value, float) else "" for value in row]
 
 
-def rows(table: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
+def rows(table: Rows) -> list[tuple]:
     """The rows as tuples, in an order that depends only on their values."""
     table = table.toArrow() if isinstance(table, DataFrame) else table
     tuples = zip(*(column.to_pylist() for column in table.columns)) if isinstance(table, pa.Table) else table
@@ -110,7 +87,7 @@ def _same(one: object, other: object) -> bool:
     return one == other
 
 
-def assert_rows(actual: DataFrame | pa.Table | Iterable[tuple], expected: DataFrame | pa.Table | Iterable[tuple]) -> None:
+def assert_rows(actual: Rows, expected: Rows) -> None:
     """Both hold the same rows equally often, in any order."""
     found, wanted = rows(actual), rows(expected)
     for one, other in zip(found, wanted):

@@ -1,52 +1,105 @@
-"""The commands, chained the way a schedule would run them."""
+"""The commands, chained the way a schedule would run them. The pages and feeds are made up."""
 
 import json
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from shelftrail.cli import main, table_jobs
-from shelftrail.plans.pricing.sql import PRICE_CHANGES
+from shelftrail.cli import main
+from shelftrail.jobs import JOBS
+from shelftrail.plans.pricing.sql import PRICE_CHANGES, TOP_MOVERS
 from shelftrail.session import shared_folder
 from shelftrail.sources.warehouse import ParquetWarehouse
-from tests.support import assert_matches_sql, assert_rows, at, write_files, write_tables
+from shelftrail.streaming.job import OBSERVATION_SCHEMA
+from shelftrail.streaming.products import LatestPrices
+from tests.support import assert_matches_sql, assert_rows, at, frame, on, write_files, write_tables
+
+NOON = at("2024-11-24 12:00")
 
 
 def run(spark, command):
     return main(command.split(), spark)
 
 
-def test_from_a_fetched_page_to_a_tested_mart(spark, tmp_path, capsys):
+def test_from_a_fetched_page_to_a_tested_mart_and_an_analysis(spark, tmp_path, capsys):
     card = "<a class=core href=/rice data-brand=Zorvan data-category=Food/Rice><div class=prc>LUM 1,299.50</div></a>"
-    page = (1, 1, "u", at("2024-11-24 12:00"), f"<section class=card><article class=c-prd>{card}")
-    data, folders = write_tables(tmp_path / "data", market_pages=[page]), f"--warehouse {tmp_path}/warehouse --shop market"
+    page = (1, 1, "u", NOON, f"<section class=card><article class=c-prd>{card}")
+    data = write_tables(tmp_path / "data", market_pages=[page])
+    folders = f"--warehouse {tmp_path}/warehouse --shop market"
     assert run(spark, f"extract --data {data} --output {tmp_path} --shop market") == 0
     assert run(spark, f"stage --landing {tmp_path}/landing --staging {tmp_path}/staging") == 0
     assert run(spark, f"append --staging {tmp_path}/staging --date 20241124 {folders}") == 0
-    assert run(spark, f"backfill --output {tmp_path}/marts {folders}") == 0
+    assert run(spark, f"backfill --output {tmp_path}/marts --grain day {folders}") == 0
     assert run(spark, f"mart --output {tmp_path}/marts --grain day {folders}") == 0
     assert_rows(spark.read.parquet(f"{tmp_path}/marts/market/fact").select("date_id", "price"), [(1732406400, 1299)])
 
+    assert run(spark, f"run rolling_price_stats --data {tmp_path}/warehouse --output {tmp_path}") == 0
+    assert_rows(spark.read.parquet(f"{tmp_path}/rolling_price_stats").select("day", "price"), [(NOON.date(), 1299)])
+
     assert run(spark, f"mart --output {tmp_path}/marts --grain day --calendar-end 2024-01-01 {folders}") == 1
     assert "fact.date_id relationships: 1" in capsys.readouterr().err
 
 
 def test_a_new_shop_needs_only_configuration(spark, tmp_path):
-    bakery = {"name": "bakery", "feed_fields": {"seenAt": "string", "itemName": "string"}, "text_fields": ["itemName"], "time_fields": ["seenAt"]}
-    write_files(tmp_path, {"shops.json": json.dumps([bakery]), "landing/bakery/20241124-001.json": '[{"itemName": " Bun "}]'})
+    bakery = {
+        "name": "bakery",
+        "feed_fields": {"seenAt": "string", "itemName": "string"},
+        "text_fields": ["itemName"],
+        "time_fields": ["seenAt"],
+    }
+    feed = '[{"itemName": " Bun "}]'
+    write_files(tmp_path, {"shops.json": json.dumps([bakery]), "landing/bakery/20241124-001.json": feed})
     shared = f"--staging {tmp_path}/staging --config {tmp_path}/shops.json"
     run(spark, f"stage --landing {tmp_path}/landing {shared}")
     run(spark, f"load --warehouse {tmp_path}/warehouse {shared}")
     run(spark, f"stream-files --landing {tmp_path}/landing --output {tmp_path}/live --config {tmp_path}/shops.json")
-    for table in ParquetWarehouse(spark, f"{tmp_path}/warehouse").read("bakery"), spark.read.parquet(f"{tmp_path}/live/bakery/staged"):
+    loaded = ParquetWarehouse(spark, f"{tmp_path}/warehouse").read("bakery_prices")
+    for table in loaded, spark.read.parquet(f"{tmp_path}/live/bakery/records"):
         assert_rows(table.select("seen_at", "item_name"), [(at("2001-01-01 01:01:01"), "Bun")])
 
 
-def test_any_table_job_runs_by_name(spark, messy_dir, tmp_path):
-    assert all(job.__doc__ for job in table_jobs().values())
-    run(spark, f"run price_change_events --data {messy_dir} --output {tmp_path}")
+def test_arriving_observations_are_archived_once_and_streamed(spark, tmp_path):
+    frame(spark, OBSERVATION_SCHEMA, [(NOON, NOON, "u", "Zorvan", "Food", 5, None)]).write.parquet(f"{tmp_path}/in")
+    for _ in range(2):
+        run(spark, f"archive --input {tmp_path}/in --output {tmp_path}/history --load-id first")
+        run(spark, f"stream latest-prices --input {tmp_path}/in --output {tmp_path}/live --batch-files 10")
+    assert_rows(spark.read.parquet(f"{tmp_path}/history").select("day", "price"), [(on("2024-11-24"), 5)])
+    assert_rows(LatestPrices(spark, f"{tmp_path}/live").result().select("price", "row_count"), [(5, 1)])
+
+
+def test_a_job_runs_by_name_and_takes_parameters(spark, messy_dir, tmp_path):
+    folders = f"--data {messy_dir} --output {tmp_path}"
+    run(spark, f"run price_change_events {folders}")
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/price_change_events"), messy_dir, PRICE_CHANGES)
 
+    run(spark, f"run top_price_movers {folders} --set top=1 --set event_day=20241001")
+    strongest = f"SELECT * FROM ({TOP_MOVERS}) WHERE rank = 1"
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/top_price_movers"), messy_dir, strongest)
+
+    assert run(spark, f"run mart_test_report {folders} --set must_pass=true") == 1
+
+
+@pytest.mark.parametrize(
+    "command",
+    [
+        "run top_price_movers --data d --output o --set top=many",
+        "run top_price_movers --data d --output o --set colour=red",
+        "stage --landing l --staging s --shop bakery",
+        "stage --landing l --staging s --date tomorrow",
+        "stream-files --landing l --output o",
+    ],
+)
+def test_wrong_options_end_with_status_two(spark, command):
+    with pytest.raises(SystemExit, match="2"):
+        run(spark, command)
+
+
+def test_every_job_is_listed_and_documented(capsys):
+    assert main(["jobs"]) == 0
+    listing, readme = capsys.readouterr().out, (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in JOBS if name not in listing or f"`{name}`" not in readme] == []
+
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):

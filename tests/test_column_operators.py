@@ -9,16 +9,25 @@ import pytest
 
 from shelftrail.operators import casting, columns, days, nested
 from shelftrail.operators.chunks import assign_chunks
-from shelftrail.operators.data_tests import NOT_NULL, RELATIONSHIPS, UNIQUE, DataTestsFailed, Rule, require_passed, run_rules
+from shelftrail.operators.data_tests import (
+    NOT_NULL,
+    RELATIONSHIPS,
+    UNIQUE,
+    DataTestsFailed,
+    Rule,
+    require_passed,
+    run_rules,
+)
 from shelftrail.operators.dedup import latest_records
 from shelftrail.operators.incremental import unseen_by_rule
 from shelftrail.plans.cleaning.reshaping import nested_to_json
 from shelftrail.plans.cleaning.rows import chunk_assign
-from tests.support import assert_rows, at, frame, on, read_records, rows, run_sql
+from tests.support import assert_rows, at, frame, on, plan_of, read_records, rows, run_sql, write_tables
 
 
 def test_snake_case_rule():
-    assert [columns.snake_case(name) for name in ("itemUrl", "SKU", "already_ok", "")] == ["item_url", "s_k_u", "already_ok", ""]
+    expected = {"itemUrl": "item_url", "SKU": "s_k_u", "already_ok": "already_ok", "": ""}
+    assert {name: columns.snake_case(name) for name in expected} == expected
     assert columns.snake_case("productSKU", ("SKU", "Code")) == "product_code"
 
 
@@ -30,7 +39,14 @@ def test_snake_case_wants_one_pair(replacement):
 
 def test_columns_with_dots_are_plain_names(spark):
     df = frame(spark, "`a.b` string, `c.d` array<int>", [(" x ", [1, 2])])
-    assert_rows(columns.conform(nested.nested_as_json(columns.trim_text(df, ["a.b"])), {"c.d": "c", "a.b": "a"}), [("[1,2]", "x")])
+    flat = nested.nested_as_json(columns.trim_text(df, ["a.b"]))
+    assert_rows(columns.conform(flat, {"c.d": "c", "a.b": "a"}), [("[1,2]", "x")])
+
+
+def test_lineage_names_the_file_and_one_time(spark, messy_dir):
+    traced = columns.with_lineage(spark.read.parquet(f"{messy_dir}/brand_list.parquet"))
+    [(path, time)] = set(rows(traced.select("file_path", "last_updated")))
+    assert path.endswith("/brand_list.parquet") and time is not None
 
 
 def test_hash_keys_tell_column_boundaries_apart(spark):
@@ -47,13 +63,15 @@ def test_fill_skips_absent_candidates(spark):
 
 
 def test_casting_accepts_typed_input_and_other_date_formats(spark):
-    df = frame(spark, "n double, d string, e double, t timestamp_ntz", [(1e10, "31.12.2024", 1.7e9, at("2024-01-01 00:00:00.5"))])
+    row = (1e10, "31.12.2024", 1.7e9, at("2024-01-01 00:00:00.5"))
+    df = frame(spark, "n double, d string, e double, t timestamp_ntz", [row])
     cast = casting.cast_columns(df, {"int": ["n"], "date": ["d"], "epoch": ["e"], "timestamp": ["t"]}, "dd.MM.yyyy")
     assert_rows(cast, [(None, on("2024-12-31"), "2023-11-14 22:13:20", at("2024-01-01 00:00:00.5"), on("2023-11-14"))])
 
 
 def test_structs_of_unlike_structs_unstack_by_name(spark):
-    df = frame(spark, "s struct<p:struct<a:int>, q:struct<b:string, a:int>>", [({"p": {"a": 1}, "q": {"b": "x", "a": 2}},)])
+    value = {"p": {"a": 1}, "q": {"b": "x", "a": 2}}
+    df = frame(spark, "s struct<p:struct<a:int>, q:struct<b:string, a:int>>", [(value,)])
     unstacked = nested.structs_to_rows(df)
     assert unstacked.columns == ["s_field", "a", "b"]
     assert_rows(unstacked, [("p", 1, None), ("q", 2, "x")])
@@ -68,7 +86,8 @@ def test_nested_columns_become_compact_json(spark, data_dir):
         return "NaN" if isinstance(value, float) and math.isnan(value) else value
 
     def as_text(value):
-        return json.dumps(plain(value), separators=(",", ":"), ensure_ascii=False) if isinstance(value, (dict, list)) else value
+        is_nested = isinstance(value, (dict, list))
+        return json.dumps(plain(value), separators=(",", ":"), ensure_ascii=False) if is_nested else value
 
     expected = [tuple(map(as_text, row.values())) for row in read_records(data_dir, "grocer_catalog")]
     assert_rows(nested_to_json(spark, data_dir), expected)
@@ -76,7 +95,14 @@ def test_nested_columns_become_compact_json(spark, data_dir):
 
 @pytest.mark.parametrize(
     ("phrase", "day"),
-    [("today", "2024-03-31"), ("yesterday", "2024-03-30"), ("2_weeks_ago", "2024-03-17"), ("1_month_ago", "2024-02-29"), ("13_months_ago", "2023-02-28"), ("4_years_ago", "2020-03-31")],
+    [
+        ("today", "2024-03-31"),
+        ("yesterday", "2024-03-30"),
+        ("2_weeks_ago", "2024-03-17"),
+        ("1_month_ago", "2024-02-29"),
+        ("13_months_ago", "2023-02-28"),
+        ("4_years_ago", "2020-03-31"),
+    ],
 )
 def test_phrases_count_back_from_the_anchor(phrase, day):
     assert days.resolve_phrase(phrase, on("2024-03-31")) == on(day)
@@ -90,14 +116,15 @@ def test_unknown_phrases_are_errors(phrase):
 
 def test_relative_range_includes_both_ends(spark):
     moments = [(at(text),) for text in ("2024-03-28 23:59:59", "2024-03-29", "2024-03-30 23:59:59.9", "2024-03-31")]
-    selected = days.select_relative_range(frame(spark, "t timestamp_ntz", moments), "t", "2_days_ago", "yesterday", on("2024-03-31"))
+    df = frame(spark, "t timestamp_ntz", moments)
+    selected = days.select_relative_range(df, "t", "2_days_ago", "yesterday", on("2024-03-31"))
     assert_rows(selected, moments[1:3])
     assert days.resolve_phrase("today") == days.today()
 
 
 def test_latest_records_are_a_fixed_point(spark):
-    df = frame(spark, "k string, t int, v string", [(None, 2, "a"), ("", 2, "a"), ("", 2, "a"), ("", 1, "b"), ("x", None, "c")])
-    latest = latest_records(df, ["k"], "t")
+    records = [(None, 2, "a"), ("", 2, "a"), ("", 2, "a"), ("", 1, "b"), ("x", None, "c")]
+    latest = latest_records(frame(spark, "k string, t int, v string", records), ["k"], "t")
     assert_rows(latest, [(None, 2, "a"), ("", 2, "a")])
     assert_rows(latest_records(latest, ["k"], "t"), latest)
 
@@ -110,7 +137,9 @@ def test_strict_rule_follows_three_valued_logic(spark, loaded, passing):
 
 def test_chunks_keep_every_row_and_are_even(spark, data_dir):
     chunked = chunk_assign(spark, data_dir).toArrow()
-    assert_rows(chunked.drop_columns("chunk_id"), run_sql(data_dir, "SELECT created_at, item_url, price, loaded_at FROM market_prices"))
+    expected = run_sql(data_dir, "SELECT created_at, item_url, price, loaded_at FROM market_prices")
+    assert_rows(chunked.drop_columns("chunk_id"), expected)
+    assert_rows(chunk_assign(spark, data_dir), chunked)
     sizes, count = Counter(chunked["chunk_id"].to_pylist()), max(len(chunked) // 1000, 1)
     assert set(sizes) <= set(range(count))
     assert all(sizes[chunk] == pytest.approx(len(chunked) / count, rel=0.25) for chunk in range(count))
@@ -123,9 +152,25 @@ def test_chunks_spread_equal_rows_and_ignore_partitioning(spark):
     assert all(750 <= size <= 1250 for size in Counter(chunk for _, chunk in chunked).values())
 
 
+def test_equal_rows_of_a_file_are_chunked_without_a_shuffle(spark, tmp_path):
+    chunked = chunk_assign(spark, write_tables(tmp_path, market_prices=4000 * [{"price": 1}]))
+    assert "Exchange" not in plan_of(chunked)
+    sizes = Counter(chunk for *_, chunk in rows(chunked))
+    assert all(750 <= sizes[chunk] <= 1250 for chunk in range(4))
+
+
 def test_a_rule_on_a_missing_column_fails_alone(spark):
-    tables = {"child": frame(spark, "k int", zip([1, 1, 2, 2, 2, None])), "parent": frame(spark, "k int", zip([1, 1, None]))}
-    rules = [Rule("child", "gone", UNIQUE), Rule("child", "k", NOT_NULL), Rule("child", "k", UNIQUE), Rule("child", "k", RELATIONSHIPS, ("parent", "k")), Rule("parent", "k", RELATIONSHIPS, ("child", "k"))]
+    tables = {
+        "child": frame(spark, "k int", zip([1, 1, 2, 2, 2, None])),
+        "parent": frame(spark, "k int", zip([1, 1, None])),
+    }
+    rules = [
+        Rule("child", "gone", UNIQUE),
+        Rule("child", "k", NOT_NULL),
+        Rule("child", "k", UNIQUE),
+        Rule("child", "k", RELATIONSHIPS, ("parent", "k")),
+        Rule("parent", "k", RELATIONSHIPS, ("child", "k")),
+    ]
     report = run_rules(tables, rules)
     assert_rows(report, [(*rule[:3], failures, failures == 0) for rule, failures in zip(rules, [None, 1, 2, 3, 0])])
     require_passed(report.where("table_name = 'parent'"))

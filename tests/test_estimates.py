@@ -17,7 +17,8 @@ def test_distinct_products_are_within_five_percent(spark, data_dir):
             FROM {BOTH_SHOPS} WHERE item_url IS NOT NULL AND created_at >= TIMESTAMP '2020-01-01'
         ) GROUP BY ALL
     """
-    for found, exact in zip(rows(sketches.approx_distinct_products(spark, data_dir)), rows(run_sql(data_dir, sql)), strict=True):
+    estimates = sketches.approx_distinct_products(spark, data_dir)
+    for found, exact in zip(rows(estimates), rows(run_sql(data_dir, sql)), strict=True):
         assert found[:3] == exact[:3]
         assert found[3] == pytest.approx(exact[3], rel=0.05)
 
@@ -27,7 +28,8 @@ def test_quantiles_are_real_prices_near_their_rank(spark, data_dir):
         SELECT {TOP_CATEGORY}, CAST(date_trunc('month', created_at) AS DATE), count(*), list(price)
         FROM market_prices WHERE price > 0 AND created_at >= TIMESTAMP '2020-01-01' GROUP BY ALL
     """
-    for found, exact in zip(rows(sketches.approx_price_quantiles(spark, data_dir)), rows(run_sql(data_dir, sql)), strict=True):
+    estimates = sketches.approx_price_quantiles(spark, data_dir)
+    for found, exact in zip(rows(estimates), rows(run_sql(data_dir, sql)), strict=True):
         assert found[:3] == exact[:3]
         prices = np.array(exact[3])
         for estimate, quantile in zip(found[3:], sketches.QUANTILES.values(), strict=True):
@@ -61,7 +63,8 @@ def test_weekly_index_is_the_least_squares_solution(spark, data_dir):
         (weeks, week), (urls, url) = (np.unique(prices[name], return_inverse=True) for name in ("week", "url"))
         design = np.hstack([np.eye(len(weeks))[week][:, 1:], np.eye(len(urls))[url]])
         effects = [0, *np.linalg.lstsq(design, prices["y"])[0]]
-        expected += [(source, on(day), int((week == n).sum()), float(100 * np.exp(effects[n]))) for n, day in enumerate(weeks)]
+        for number, day in enumerate(weeks):
+            expected.append((source, on(day), int((week == number).sum()), float(100 * np.exp(effects[number]))))
     assert_rows(time_product_price_index(spark, data_dir), expected)
 
 

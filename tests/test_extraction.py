@@ -64,10 +64,11 @@ def test_market_listings_of_the_sample(spark, sample_dir):
             link, price = start_tag("core"), text(card, "prc", "</div>")
             if re.search(link, card) and price is not None:
                 ids = (attribute(card, link, name) for name in ("data-id", "data-brand", "data-category"))
-                texts = (text(card, *part) for part in (("stars", "</div>"), ("rev", "</a>"), ("old", "</div>"), ("_dsct", "</div>")))
+                parts = ("stars", "</div>"), ("rev", "</a>"), ("old", "</div>"), ("_dsct", "</div>")
+                texts = text(card, "name", "</h3>"), number(price), *(text(card, *part) for part in parts)
                 href = attribute(card, link, "href")
                 url = None if href is None else f"https://market.example{href}"
-                expected.append((page["page_id"], position, page["fetched_at"], *ids, text(card, "name", "</h3>"), number(price), *texts, url))
+                expected.append((page["page_id"], position, page["fetched_at"], *ids, *texts, url))
     assert expected
     assert_rows(export.extract_market_listings(spark, sample_dir), expected)
 
@@ -80,7 +81,10 @@ def test_babyshop_listings_of_the_sample(spark, sample_dir):
             name, price = text(block, "title", "</span>"), text(block, "money", "</span>")
             href = attribute(block, start_tag("product-info__caption"), "href")
             if None not in (name, price, href):
-                reviews = (attribute(block, start_tag("prev-badge"), f"data-{part}") or None for part in ("average-rating", "number-of-reviews"))
+                reviews = (
+                    attribute(block, start_tag("prev-badge"), name) or None
+                    for name in ("data-average-rating", "data-number-of-reviews")
+                )
                 expected.append(
                     (page["page_id"], position, page["fetched_at"], category and category[1], name.strip(" \t\n"))
                     + (attribute(block, start_tag("badge"), "data-id"), number(price, r"\d*"))
@@ -105,7 +109,8 @@ def test_pharmacy_products_of_the_sample(spark, sample_dir):
                 expected.append(
                     (response["response_id"], position, response["fetched_at"], name, *matches[name])
                     + (attribute(card, start_tag("product-item"), "data-category"), link)
-                    + (*(number(price) if price else None for price in printed), attribute(card, start_tag("prd-description"), "href"))
+                    + tuple(number(price) if price else None for price in printed)
+                    + (attribute(card, start_tag("prd-description"), "href"),)
                 )
     assert expected
     assert_rows(export.extract_pharmacy_products(spark, sample_dir), expected)
@@ -148,7 +153,8 @@ def test_pagination_walk_follows_every_crawl(spark, data_dir):
 def test_skipped_cards_are_counted_and_reported(spark, tmp_path):
     cards = ["<div class=prc>1</div>", "<a class=core></a>", "<a class=core><div class=prc>n/a</div></a>"]
     page = "<section class=card>" + "".join(f"<article class=c-prd>{card}</article>" for card in cards)
-    data_dir = write_tables(tmp_path / "data", market_pages=[(1, 1, "u", NOON, page), (2, 1, "u", NOON, None), (3, 1, "u", NOON, "<![x")])
+    pages = [(1, 1, "u", NOON, page), (2, 1, "u", NOON, None), (3, 1, "u", NOON, "<![x")]
+    data_dir = write_tables(tmp_path / "data", market_pages=pages)
     records = export.extract_market_listings(spark, data_dir, str(tmp_path))
     assert_rows(records.select("page_id", "position", "price", "item_url"), [(1, 3, "", None)])
     skipped = spark.read.parquet(f"{tmp_path}/skipped/market").drop("file_date")
@@ -157,8 +163,11 @@ def test_skipped_cards_are_counted_and_reported(spark, tmp_path):
 
 def test_pharmacy_without_brand_lists_leaves_brands_null(spark, tmp_path):
     card = "<div class=col-sm-4><h2 class=prd-titlel><a title='Syrup'></a></h2><div class=price></div></div>"
-    bodies = [json.dumps({"d": json.dumps({"status": status, "products": card}) + tail}) for status, tail in (("success", ""), ("failed", ""), ("success", "}"))]
-    data_dir = write_tables(tmp_path, pharmacy_responses=[(number, "u", NOON, body) for number, body in enumerate(bodies)])
+    responses = [
+        (number, "u", NOON, json.dumps({"d": json.dumps({"status": status, "products": card}) + tail}))
+        for number, (status, tail) in enumerate([("success", ""), ("failed", ""), ("success", "}")])
+    ]
+    data_dir = write_tables(tmp_path, pharmacy_responses=responses)
     assert_rows(export.extract_pharmacy_products(spark, data_dir), [(0, 1, NOON, "Syrup", *(7 * [None]))])
     assert_rows(pharmacy.brand_match_weighted_score(spark, data_dir), [("Syrup", None, None)])
 
@@ -166,7 +175,9 @@ def test_pharmacy_without_brand_lists_leaves_brands_null(spark, tmp_path):
 def test_all_shops_export_full_numbered_files(spark, data_dir, tmp_path):
     report = rows(export.extract_all_shops(spark, data_dir, str(tmp_path)))
     pages = Counter(
-        (name, f"{page['fetched_at']:%Y%m%d}") for name, extraction in export.EXTRACTIONS.items() for page in read_records(data_dir, extraction.table)
+        (name, f"{page['fetched_at']:%Y%m%d}")
+        for name, extraction in export.EXTRACTIONS.items()
+        for page in read_records(data_dir, extraction.table)
     )
     assert {row[:2]: row[2] for row in report} == pages
     for source, date, _, records, files in report:
@@ -182,7 +193,8 @@ def test_unknown_shop_is_an_error(spark, empty_dir):
 
 
 def test_export_repairs_an_interrupted_run_and_refuses_surplus_files(spark, tmp_path):
-    records = frame(spark, "page int, created_at timestamp_ntz, sku string", [(page, NOON, f"é{page}") for page in range(25)])
+    schema = "page int, created_at timestamp_ntz, sku string"
+    records = frame(spark, schema, [(page, NOON, f"é{page}") for page in range(25)])
 
     def exported(df):
         write_feed(df, str(tmp_path), "market", ["page"], records_per_file=10)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelftrail.functions import documents, numbers, text, times
 from shelftrail.functions.markup import Pick, select_blocks
-from shelftrail.functions.weighted_ratio import comparable, score_ceiling, weighted_ratio
+from shelftrail.functions.weighted_ratio import best_of, comparable, score_ceiling, weighted_ratio
 from tests.messy import BROKEN_FILES
 from tests.support import at, frame
 
@@ -23,9 +23,11 @@ def evaluate(spark, function, values, data_type="string"):
 @pytest.mark.parametrize(
     ("function", "expected"),
     [
-        (numbers.price_text, {"LUM 1,299.125": "1299.12", "1,299 - 1,500": "12991500", "12|3": "12", "Lum. 450": ".45"}),
+        (numbers.price_text, {"LUM 1,299.125": "1299.12", "1,299 - 1,500": "12991500"}),
+        (numbers.price_text, {"12|3": "12", "Lum. 450": ".45"}),
         (lambda value: numbers.price_text(value, decimals=False), {"LUM1,299.50": "1299", ".99": "", None: None}),
-        (numbers.parse_int, {"12.7": 12, "-12.7": -12, "-.5": 0, " +7 ": 7, "1e3": None, "2147483648": None, ".": None}),
+        (numbers.parse_int, {"12.7": 12, "-12.7": -12, "-.5": 0, " +7 ": 7}),
+        (numbers.parse_int, {"1e3": None, "2147483648": None, ".": None}),
         (numbers.parse_double, {"12.": 12.0, ".5": 0.5, "NaN": None, "1d": None, "4\n": None}),
         (numbers.bracketed_count, {"4.3 out of 5(1,204)": 1204, "(x)(7)": 7, "(1234567890)": None}),
         (numbers.percentage, {"-13%": 13.0, "5 % or 7.5%": 7.5, "%": None}),
@@ -54,7 +56,8 @@ def test_only_a_whole_array_of_objects_gives_records(spark):
 
 
 def test_record_fields_keep_numbers_as_written(spark):
-    content = '[{"price": 12.50}, {"price": -1E3}, {"price": -0}, {"price": "\\"price\\": 1.0"}, {"Price": 1}, {"price": [1]}]'
+    content = '[{"price": 12.50}, {"price": -1E3}, {"price": -0}, '
+    content += '{"price": "\\"price\\": 1.0"}, {"Price": 1}, {"price": [1]}]'
     [records, empty] = evaluate(spark, lambda value: documents.parse_records(value, ["price"]), [content, " [\n] "])
     assert [record["price"] for record in records] == ["12.50", "-1E3", "-0", '"price": 1.0', None, "[1]"]
     assert empty == []
@@ -71,6 +74,8 @@ HTML_CASES = {
     "<ul><li class=b>first<li class=b>second<ul><li>nested</ul></ul>": ["first", "secondnested"],
     "<p class=b>para<div>block</div>": ["para"],
     "<h3 class=b>title</h2>rest": ["title"],
+    "<div title='a > b' class=b>1 < 2 &lt; 3<!--></div>": ["1 < 2 < 3"],
+    "<title><div class=b>no</div></title><div class=b>kept<span class='b": ["kept"],
     "<div class=b>outer<div class=b>cut\r\noff": ["outercut\noff", "cut\noff"],
 }
 
@@ -80,6 +85,12 @@ def test_html_is_read_as_a_browser_reads_it(spark):
     assert found == [*HTML_CASES.values(), None]
 
 
+def test_picks_stay_inside_their_block_and_decode_only_whole_entities(spark):
+    page = "<ul><li><a HREF='/x?a=1&copy=2&amp;b=&#39;&eacute;' href=again>one<li>two<li><a href>three</ul><a href=out>"
+    [links] = evaluate(spark, lambda html: select_blocks(html, "li", {"href": Pick("a", "href")})["href"], [page])
+    assert links == ["/x?a=1&copy=2&b='é", None, ""]
+
+
 @pytest.mark.parametrize(
     ("name", "brand", "score"),
     [
@@ -102,3 +113,11 @@ def test_weighted_ratio_weighs_its_views(name, brand, score):
 def test_no_weighted_ratio_exceeds_its_ceiling(name, brand):
     name, brand = comparable(name), comparable(brand)
     assert weighted_ratio(name, brand) <= score_ceiling(name, brand)
+
+
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.text("abcd  ", max_size=30), st.sets(st.text("abcd -", max_size=9), min_size=1, max_size=8))
+def test_skipping_hopeless_brands_never_changes_the_winner(name, brands):
+    forms = {brand: comparable(brand) for brand in brands}
+    ranks = [(-weighted_ratio(comparable(name), form), -len(brand), brand) for brand, form in forms.items()]
+    assert best_of(name, forms) == min(ranks)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from shelftrail.plans.assortment import shelves
+from shelftrail.plans.assortment import packs, shelves
 from shelftrail.plans.assortment import sql as assortment_sql
 from shelftrail.plans.cleaning import reshaping, rows, values
 from shelftrail.plans.cleaning import sql as cleaning_sql
@@ -12,7 +12,7 @@ from shelftrail.plans.marts import candidate, end_to_end, facts, incremental, un
 from shelftrail.plans.marts import sql as marts_sql
 from shelftrail.plans.matching import products
 from shelftrail.plans.matching import sql as matching_sql
-from shelftrail.plans.pricing import categories, history, indexes
+from shelftrail.plans.pricing import categories, history, indexes, promotions
 from shelftrail.plans.pricing import sql as pricing_sql
 from shelftrail.plans.quality import crawl_checks, feed_checks, warehouse_checks
 from shelftrail.plans.quality import sql as quality_sql
@@ -20,6 +20,7 @@ from shelftrail.plans.staging import feed_reports
 from shelftrail.plans.staging import sql as staging_sql
 from shelftrail.plans.warehouse import reporting
 from shelftrail.plans.warehouse import sql as warehouse_sql
+from shelftrail.session import concurrently
 from tests.support import assert_matches_sql, plan_of
 
 CASES = [
@@ -66,13 +67,15 @@ CASES = [
     (history.price_validity_periods, pricing_sql.VALIDITY_PERIODS),
     (history.daily_price_grid, pricing_sql.PRICE_GRID),
     (history.rolling_price_stats, pricing_sql.ROLLING_STATS),
-    (history.discount_audit, pricing_sql.DISCOUNT_VERDICTS),
+    (promotions.discount_audit, pricing_sql.DISCOUNT_VERDICTS),
+    (promotions.promotion_spells, pricing_sql.PROMOTION_PERIODS),
     (categories.top_price_movers, pricing_sql.TOP_MOVERS),
     (categories.category_tree_prices, pricing_sql.CATEGORY_TREE),
     (categories.brand_month_dashboard, pricing_sql.BRAND_MONTHS),
     (indexes.category_price_index, pricing_sql.CHAINED_INDEX),
     (indexes.basket_cost_daily, pricing_sql.BASKET_COST),
-    (shelves.pack_size_changes, assortment_sql.PACK_SIZE_CHANGES),
+    (packs.pack_size_changes, assortment_sql.PACK_SIZE_CHANGES),
+    (packs.unit_price_ranking, assortment_sql.BEST_BUYS),
     (shelves.stockout_spells, assortment_sql.STOCKOUT_SPELLS),
     (shelves.assortment_churn, assortment_sql.WEEKLY_CHURN),
     (products.product_identity_clusters, matching_sql.PRODUCT_CLUSTERS),
@@ -82,7 +85,10 @@ CASES = [
 
 
 @pytest.mark.parametrize(("job", "sql"), CASES, ids=[job.__name__ for job, _ in CASES])
-def test_job_matches_its_sql(spark, data_dir, job, sql):
-    result = job(spark, data_dir)
-    assert_matches_sql(result, data_dir, sql)
-    assert not any(step in plan_of(result) for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
+def test_job_matches_its_sql(spark, sample_dir, messy_dir, empty_dir, job, sql):
+    def check(data_dir):
+        result = job(spark, data_dir)
+        assert_matches_sql(result, data_dir, sql)
+        assert not any(step in plan_of(result) for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
+
+    concurrently(spark, check, [sample_dir, messy_dir, empty_dir])

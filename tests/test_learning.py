@@ -2,6 +2,7 @@
 
 import datetime
 import hashlib
+import itertools
 
 import numpy as np
 import pytest
@@ -11,10 +12,17 @@ from shelftrail.plans.learning.matches import learn_product_matches
 from shelftrail.plans.learning.products import learn_category_from_name, learn_price_from_attributes
 from shelftrail.plans.learning.segments import SHARES, price_behaviour_segments
 from shelftrail.plans.sql import DAILY, TOP_CATEGORY, URL, lower_median, priced
+from tests.messy import NAMES, messy_tables
 from tests.support import assert_rows, at, read_records, run_sql, write_tables
 
 HELD_OUT = "md5(url) < '3'"
-JOBS = [learn_category_from_name, learn_price_from_attributes, learn_product_matches, forecast_product_prices, price_behaviour_segments]
+JOBS = [
+    learn_category_from_name,
+    learn_price_from_attributes,
+    learn_product_matches,
+    forecast_product_prices,
+    price_behaviour_segments,
+]
 
 
 @pytest.fixture(params=["sf0.01", "sf0.1"])
@@ -37,7 +45,8 @@ def test_categories_beat_guessing_the_commonest(spark, usual_dir):
         QUALIFY row_number() OVER (PARTITION BY url ORDER BY created_at DESC, name, label) = 1
     )"""
     result = learn_category_from_name(spark, usual_dir).toArrow()
-    assert_rows(result.select(["url", "label"]), run_sql(usual_dir, f"FROM {products} WHERE {HELD_OUT} OR label IS NULL"))
+    asked = run_sql(usual_dir, f"FROM {products} WHERE {HELD_OUT} OR label IS NULL")
+    assert_rows(result.select(["url", "label"]), asked)
     commonest = run_sql(usual_dir, f"SELECT mode(label) FROM {products} WHERE NOT {HELD_OUT}")[0][0].as_py()
     judged = result.to_pandas().dropna(subset="label")
     assert (judged.predicted != judged.label).mean() <= 0.5 * (judged.label != commonest).mean()
@@ -67,7 +76,8 @@ def test_forecast_holds_up_against_the_last_price(spark, usual_dir, tmp_path):
         WITH daily AS (SELECT *, max(day) OVER () - 6 AS start FROM {DAILY}),
         wanted AS (
             SELECT url, start + CAST(unnest(range(7)) AS INTEGER) AS day, arg_max(price, daily.day) AS last_price
-            FROM daily WHERE daily.day < start GROUP BY url, start HAVING count(*) >= 10 AND max(daily.day) >= start - 14
+            FROM daily WHERE daily.day < start GROUP BY url, start
+            HAVING count(*) >= 10 AND max(daily.day) >= start - 14
         )
         SELECT url, day, last_price, price FROM wanted LEFT JOIN daily USING (url, day)
     """
@@ -99,10 +109,38 @@ def test_segments_are_tight_clusters(spark, usual_dir):
 @pytest.mark.parametrize(
     ("job", "table", "is_secret", "change", "outputs"),
     [
-        (learn_category_from_name, "market_prices", lambda row: is_held_out(row["item_url"]), {"category": "Leak"}, ["url", "predicted"]),
-        (learn_price_from_attributes, "market_prices", lambda row: is_held_out(row["item_url"]) and (row["price"] or 0) > 0, {"price": 7}, ["url", "round(predicted_price, 1)"]),
-        (learn_product_matches, "match_labels", lambda row: row["pair_id"] % 5 == 0, {"is_match": True}, ["pair_id", "round(score, 6)"]),
-        (forecast_product_prices, "market_prices", lambda row: row["created_at"] >= at("2024-11-27") and (row["price"] or 0) > 0, {"price": 7}, ["url", "day", "forecast"]),
+        pytest.param(
+            learn_category_from_name,
+            "market_prices",
+            lambda row: is_held_out(row["item_url"]),
+            {"category": "Leak"},
+            ["url", "predicted"],
+            id="categories",
+        ),
+        pytest.param(
+            learn_price_from_attributes,
+            "market_prices",
+            lambda row: is_held_out(row["item_url"]) and (row["price"] or 0) > 0,
+            {"price": 7},
+            ["url", "round(predicted_price, 1)"],
+            id="prices",
+        ),
+        pytest.param(
+            learn_product_matches,
+            "match_labels",
+            lambda row: row["pair_id"] % 5 == 0,
+            {"is_match": True},
+            ["pair_id", "round(score, 6)"],
+            id="matches",
+        ),
+        pytest.param(
+            forecast_product_prices,
+            "market_prices",
+            lambda row: row["created_at"] >= at("2024-11-27") and (row["price"] or 0) > 0,
+            {"price": 7},
+            ["url", "day", "forecast"],
+            id="forecast",
+        ),
     ],
 )
 def test_held_out_answers_do_not_reach_training(spark, sample_dir, tmp_path, job, table, is_secret, change, outputs):
@@ -116,12 +154,27 @@ def test_no_rows_give_no_predictions(spark, empty_dir, job):
     assert job(spark, empty_dir).isEmpty()
 
 
+@pytest.mark.parametrize("job", JOBS)
+def test_odd_rows_still_get_predictions(spark, tmp_path, job):
+    tables = messy_tables()
+    prices = [{**row, "item_url": f"u{number % 20}"} for number, row in enumerate(tables["market_prices"])]
+    pairs = [
+        (number, *names, [None, True, False][number % 3])
+        for number, names in enumerate(itertools.product(NAMES, repeat=2))
+    ]
+    predictions = job(spark, write_tables(tmp_path, market_prices=prices, match_labels=pairs)).toArrow().columns[-1]
+    assert len(predictions) > 0
+    assert all(value is not None and value == value for value in predictions.to_pylist())
+
+
 @pytest.mark.parametrize(("urls", "category", "price"), [("a", None, None), ("ab", "Food", 10.0)])
 def test_one_training_product_or_none(spark, tmp_path, urls, category, price):
     assert is_held_out("a") and not is_held_out("b")
     days = [at("2024-01-01") + datetime.timedelta(day) for day in range(12)]
-    prices = [{"item_url": url, "created_at": day, "name": "", "category": "Food", "price": 10} for url in urls for day in days]
-    data_dir = write_tables(tmp_path, market_prices=prices, match_labels=[(5, None, "x", True), (6, "x", "x", price and True)])
+    listing = {"name": "", "category": "Food", "price": 10}
+    prices = [{**listing, "item_url": url, "created_at": day} for url in urls for day in days]
+    pairs = [(5, None, "x", True), (6, "x", "x", price and True)]
+    data_dir = write_tables(tmp_path, market_prices=prices, match_labels=pairs)
     assert_rows(learn_category_from_name(spark, data_dir), [("a", "Food", category)])
     assert_rows(learn_price_from_attributes(spark, data_dir), [("a", 10, price)])
     assert_rows(price_behaviour_segments(spark, data_dir), [(url, 0.0, 0.0, 0.0, 0) for url in urls])

@@ -22,7 +22,7 @@ def test_loaded_facts_never_change_and_null_brands_block_nothing(spark, tmp_path
     for run_no, visible in enumerate([first, second, second], start=1):
         load_newest_day(mart, frame(spark, OBSERVATIONS, visible), MARKET, run_no)
     assert_rows(mart.described_facts().select("price", "brand", "run_no"), [(10, "X", 1), (7, "Y", 2)])
-    assert_rows(mart.table("dim_brands").select("brand", "run_no"), [("X", 1), ("Y", 2), ("Z", 2)])
+    assert_rows(mart.brands.read().select("brand", "run_no"), [("X", 1), ("Y", 2), ("Z", 2)])
     assert_rows(mart.test().select("passed"), 17 * [(True,)])
 
 

@@ -10,12 +10,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelftrail.operators.asof import join_as_of
+from shelftrail.operators.dedup import first_per_key
 from shelftrail.operators.graphs import connected_components, follow_links
+from shelftrail.operators.incremental import unseen_rows
 from shelftrail.operators.medians import median_by_key
 from shelftrail.operators.similarity import one_edit_links, similar_sets
-from shelftrail.operators.skew import join_summary, with_running_total
+from shelftrail.operators.skew import broadcast_if_small, join_summary, spread, with_running_total
 from shelftrail.plans.marts.unified import product_price_ranges
-from shelftrail.plans.observations import daily_prices, read_priced
+from shelftrail.plans.observations import daily_prices
+from shelftrail.sources.tables import read_prices
 from tests import brute_force
 from tests.support import assert_rows, at, frame, plan_of, rows
 
@@ -26,6 +29,27 @@ def test_salted_join_equals_the_plain_join(spark):
     assert_rows(join_summary(df, summary, ["key"], "size", rows_per_task=7), df.join(summary, "key"))
 
 
+@pytest.mark.parametrize(("max_bytes", "strategy"), [(10_000, "BroadcastHashJoin"), (100, "SortMergeJoin")])
+def test_only_a_lookup_within_its_limit_is_broadcast(spark, max_bytes, strategy):
+    lookup = spark.range(40).selectExpr("id AS key", "repeat('x', 20) AS text")
+    joined = spark.range(300).selectExpr("id % 50 AS key").join(broadcast_if_small(lookup, max_bytes), "key")
+    assert strategy in plan_of(joined)
+    assert joined.count() == 240
+
+
+def test_only_a_table_with_few_partitions_is_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert "Exchange" in plan_of(spread(spark.range(1000, numPartitions=1)))
+    assert "Exchange" not in plan_of(spread(spark.range(1000, numPartitions=cores + 1)))
+
+
+def test_stored_keys_are_compared_after_deduplication(spark):
+    candidates = first_per_key(spark.range(300).selectExpr("id % 3 AS key", "id"), ["key"], ["id"])
+    unseen = unseen_rows(candidates, spark.range(2).toDF("key"), "key")
+    assert "Join" not in plan_of(unseen).partition("WindowGroupLimit")[2]
+    assert_rows(unseen, [(2, 2)])
+
+
 def test_running_total_numbers_each_key_without_gaps(spark):
     df = spark.range(200).selectExpr("id", "if(id < 150, 'hot', 'cold') AS key")
     numbered = with_running_total(df, ["key"], F.col("id") % 9, ["id"], F.lit(1))
@@ -37,17 +61,21 @@ def test_median_is_exact_across_bands(spark):
     chance = random.Random(1)
     pool = [-(2**31), -70_000, -1, 0, 1, 65_535, 65_536, 900_000, 2**31 - 1]
     groups = {key: chance.choices(pool, k=key + 1) for key in range(30)}
-    df = frame(spark, "key int, value int", [(key, value) for key, values in groups.items() for value in [*values, None]])
+    with_nulls = [(key, value) for key, values in groups.items() for value in [*values, None]]
+    df = frame(spark, "key int, value int", with_nulls)
     expected = [(key, statistics.median_low(values), len(values)) for key, values in groups.items()]
     assert_rows(median_by_key(df, ["key"], "value"), expected)
 
 
-def test_as_of_join_finds_the_latest_fact_in_any_bucket(spark):
+@pytest.mark.parametrize("period", [slice(0, 60), slice(30, 45)])
+def test_as_of_join_finds_the_latest_fact_in_any_bucket(spark, period):
     chance = random.Random(2)
     moments = [at("2024-01-01") + datetime.timedelta(minutes=20 * step) for step in range(60)]
     facts = [(key, time, chance.randrange(99)) for key in "ab" for time in chance.sample(moments, 9)]
-    probes = [(key, time) for key in "abc" for time in moments[::2] + moments[:4]]
-    joined = join_as_of(frame(spark, "k string, t timestamp_ntz", probes), frame(spark, "k string, t timestamp_ntz, v int", facts), ["k"], "t")
+    probes = [(key, time) for key in "abc" for time in moments[period][::2] + moments[period][:4]]
+    probe_table = frame(spark, "k string, t timestamp_ntz", probes)
+    beaten = [(key, time, value + 1) for key, time, value in facts]
+    joined = join_as_of(probe_table, frame(spark, "k string, t timestamp_ntz, v int", beaten + facts), ["k"], "t")
     expected = [
         (key, time, *max((fact[1:] for fact in facts if fact[0] == key and fact[1] <= time), default=(None, None)))
         for key, time in probes
@@ -55,14 +83,15 @@ def test_as_of_join_finds_the_latest_fact_in_any_bucket(spark):
     assert_rows(joined.select("k", "t", F.col("known.t").alias("known_at"), "known.v"), expected)
 
 
-def test_components_of_chains_stars_and_tangles(spark):
+@pytest.mark.parametrize("edges_per_task", [30, 1000])
+def test_components_of_chains_stars_and_tangles(spark, edges_per_task):
     chance = random.Random(3)
     chain = chance.sample(range(200), 200)
     edges = [*itertools.pairwise(chain), *((399, leaf) for leaf in range(300, 399)), (7, 7), (900, 900)]
     edges += [(chance.randrange(400, 600), chance.randrange(400, 600)) for _ in range(120)]
     groups = brute_force.components(itertools.chain(*edges), edges)
     expected = [(node, min(group)) for node, group in groups.items() if node != min(group)]
-    assert_rows(connected_components(frame(spark, "a int, b int", edges)), expected)
+    assert_rows(connected_components(frame(spark, "a int, b int", edges), edges_per_task), expected)
 
 
 def test_short_and_long_link_chains_are_followed_alike(spark):
@@ -70,18 +99,26 @@ def test_short_and_long_link_chains_are_followed_alike(spark):
     groups = {group: {node: chance.choice([None, *range(8)]) for node in range(1 + group % 7)} for group in range(30)}
     groups[98] = {node: node + 1 for node in range(21)}
     groups[99] = {**groups[98], 20: 5, 50: 0}
-    links = frame(spark, "group int, node int, next int", [(group, *link) for group in groups for link in groups[group].items()])
+    every_link = [(group, *link) for group in groups for link in groups[group].items()]
+    links = frame(spark, "group int, node int, next int", every_link)
     starts = frame(spark, "group int, start int, nodes int", [(group, 0, len(groups[group])) for group in groups])
     expected = [(group, step, node) for group in groups for step, node in enumerate(brute_force.walk(groups[group], 0))]
     assert_rows(follow_links(links, starts, short_chain=4).select("group", "step", "node"), expected)
 
 
-@pytest.mark.parametrize(("threshold", "pair_keys_up_to"), [(Fraction(4, 5), 32), (Fraction(4, 5), 8), (Fraction(1, 2), 5), (Fraction(1), 3)])
-def test_similar_sets_misses_no_pair(spark, threshold, pair_keys_up_to):
+@pytest.mark.parametrize(
+    ("threshold", "short_set"), [(Fraction(4, 5), 14), (Fraction(4, 5), 8), (Fraction(1, 2), 5), (Fraction(1), 3)]
+)
+def test_similar_sets_misses_no_pair(spark, threshold, short_set):
     chance = random.Random(5)
-    left, right = ([(number, chance.sample("abcdefghijklm", chance.randint(1, 13))) for number in range(150)] for _ in "lr")
+
+    def word_sets():
+        return [(number, chance.sample("abcdefghijklm", chance.randint(1, 13))) for number in range(150)]
+
+    left, right = word_sets(), word_sets()
     likeness = {(i, j): Fraction(len({*a} & {*b}), len({*a, *b})) for i, a in left for j, b in right}
-    found = similar_sets(*(frame(spark, "id int, words array<string>", side) for side in (left, right)), threshold, pair_keys_up_to)
+    sides = [frame(spark, "id int, words array<string>", side) for side in (left, right)]
+    found = similar_sets(*sides, threshold, short_set)
     assert_rows(found, [(*pair, float(value)) for pair, value in likeness.items() if value >= threshold])
 
 
@@ -94,7 +131,7 @@ def test_one_edit_links_connect_what_all_pairs_would(spark):
 
 
 def test_daily_prices_prune_filter_and_reduce_before_the_shuffle(spark, sample_dir):
-    before_shuffle = plan_of(daily_prices(read_priced(spark, sample_dir))).partition("Exchange")[2]
+    before_shuffle = plan_of(daily_prices(read_prices(spark, sample_dir))).partition("Exchange")[2]
     assert "WindowGroupLimit" in before_shuffle and "Exchange" not in before_shuffle
     assert "ReadSchema: struct<created_at:timestamp_ntz,price:int,item_url:string>" in before_shuffle
     assert "GreaterThanOrEqual(created_at" in before_shuffle.partition("PushedFilters")[2]

@@ -17,6 +17,7 @@ from shelftrail.shops import MARKET
 from shelftrail.sources.commits import ReplaceTable
 from shelftrail.sources.jdbc import JdbcWarehouse
 from shelftrail.sources.parquet import write_by_date
+from shelftrail.sources.tables import SCHEMAS, read_table
 from shelftrail.sources.warehouse import ParquetWarehouse
 from tests.support import assert_rows, at, frame, on, rows, run_sql, write_files
 
@@ -25,12 +26,19 @@ SPARK_FAILURE = (PySparkException, Py4JJavaError)
 
 def failing_at(df, name, condition):
     """The same rows, except that computing one that meets the condition fails."""
-    return df.repartition(2).withColumn(name, F.when(F.expr(condition), F.raise_error("stopped")).otherwise(F.col(name)))
+    value = F.when(F.expr(condition), F.raise_error("stopped")).otherwise(F.col(name))
+    return df.repartition(2).withColumn(name, value)
 
 
 @pytest.fixture
 def landing(tmp_path):
-    record = {"created_at": "2024-12-03 10:00:00", "sku": " a\t ", "price": "12.50", "item_url": "u", "shippingInfo": {"days": 2}}
+    record = {
+        "created_at": "2024-12-03 10:00:00",
+        "sku": " a\t ",
+        "price": "12.50",
+        "item_url": "u",
+        "shippingInfo": {"days": 2},
+    }
     return write_files(
         tmp_path / "landing",
         {
@@ -54,11 +62,20 @@ def warehouse(request, spark, tmp_path):
     return JdbcWarehouse(spark, f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true", connections=2)
 
 
+def test_declared_columns_are_those_of_the_sample_tables(spark, sample_dir):
+    for table in SCHEMAS:
+        assert read_table(spark, sample_dir, table).dtypes == spark.read.parquet(f"{sample_dir}/{table}.parquet").dtypes
+
+
 def test_staging_cleans_records_and_lists_bad_files(spark, landing, tmp_path):
     staging = StagingArea(spark, f"{tmp_path}/staging")
     staging.stage_landing(landing, date="20241203")
     staged = staging.records(MARKET).select("file_date", "created_at", "sku", "shipping_info", "source")
-    assert_rows(staged, [("20241203", at("2024-12-03 10:00"), "a\t", '{"days":2}', "market"), ("20241203", at("2001-01-01 01:01:01"), "b", None, "market")])
+    expected = [
+        ("20241203", at("2024-12-03 10:00"), "a\t", '{"days":2}', "market"),
+        ("20241203", at("2001-01-01 01:01:01"), "b", None, "market"),
+    ]
+    assert_rows(staged, expected)
     assert_rows(staging.bad_files().select("file_path"), [("market/20241203-002.json",), ("market/20241203-003.json",)])
 
 
@@ -74,7 +91,12 @@ def test_restaging_a_date_replaces_only_that_date(spark, landing, tmp_path):
 
 def test_lineage_names_each_file_and_one_load_time(spark, landing):
     records = records_with_lineage(spark, landing)
-    expected = [("market/20241203-001.json", " a\t "), ("market/20241203-001.json", "b"), ("market/20241204-001.json", "c"), ("bakery/20241204-001.json", "d")]
+    expected = [
+        ("market/20241203-001.json", " a\t "),
+        ("market/20241203-001.json", "b"),
+        ("market/20241204-001.json", "c"),
+        ("bakery/20241204-001.json", "d"),
+    ]
     assert_rows(records.select("file_path", "sku"), expected)
     assert len({*rows(records.select("last_updated")), *rows(records.select("last_updated"))}) == 1
 
@@ -85,12 +107,16 @@ def test_daily_load_waits_for_its_date_and_happens_once(spark, landing, warehous
     staging.stage_landing(landing)
     for date in ("20241203", "20241204", "20241203"):
         loads.load_day(staging, warehouse, date, targets=["market", "bakery"])
-    assert_rows(warehouse.read("market").select("sku", "price"), [("a\t", 12), ("b", None), ("c", None)])
+    assert_rows(warehouse.read("market_prices").select("sku", "price"), [("a\t", 12), ("b", None), ("c", None)])
 
 
 def test_every_value_survives_the_warehouse(spark, warehouse):
-    values = [(at("2024-03-10 02:30:00.000001"), 40_000 * "é🌟", math.nan, -(2**31)), (at("2001-01-01"), " ", 0.1 + 0.2, 0)]
-    values += 2 * [(None, None, None, None)]
+    values = [
+        (at("2024-03-10 02:30:00.000001"), 40_000 * "é🌟", math.nan, -(2**31)),
+        (at("2001-01-01"), " ", 0.1 + 0.2, 0),
+        (None, None, None, None),
+        (None, None, None, None),
+    ]
     df = frame(spark, "created_at timestamp_ntz, name string, rating double, price int", values)
     warehouse.load(df, "prices", "replace")
     assert warehouse.read("prices").dtypes == df.dtypes
@@ -153,7 +179,8 @@ def test_late_rows_rewrite_only_their_days_and_survive_a_stop(spark, tmp_path):
     assert_rows(history.table.read().drop("day"), stored)
     for _ in range(2):
         history.take_in(late, "late")
-    assert_rows(history.report("late"), [(on("2024-11-01"), 1, 1, 1, False), (on("2024-11-02"), 1, 2, 4, True), (on("2024-11-03"), 0, 1, None, True)])
+    expected = [(first.date(), 1, 1, 1, False), (second.date(), 1, 2, 4, True), (third.date(), 0, 1, None, True)]
+    assert_rows(history.report("late"), expected)
     assert len(list(tmp_path.glob("*/day=2024-11-01"))) == 1
 
 
@@ -165,7 +192,8 @@ def test_history_folders_hold_all_rows(spark, data_dir):
         FROM market_prices GROUP BY ALL
     """
     assert_rows(report.select(range(5)), run_sql(data_dir, sql))
-    assert all(row["largest_file"] <= row["row_count"] <= row["files"] * row["largest_file"] for row in report.to_pylist())
+    for folder in report.to_pylist():
+        assert folder["largest_file"] <= folder["row_count"] <= folder["files"] * folder["largest_file"]
 
 
 def test_date_folders_cap_their_files_and_need_a_date(spark, tmp_path):

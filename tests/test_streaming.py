@@ -5,13 +5,13 @@ import json
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from shelftrail.sources.commits import AppendTable
-from shelftrail.sources.landing import stream_feed_files
+from shelftrail.sources.landing import FeedFolder
 from shelftrail.streaming.categories import CrawlSessions, DailyCategoryStats
 from shelftrail.streaming.facts import FactAppender
 from shelftrail.streaming.job import OBSERVATION_SCHEMA, stream_observations
 from shelftrail.streaming.products import LatestPrices, PriceAlerts
 from shelftrail.streaming.staging import FileStager
+from shelftrail.streaming.tables import BatchTable, KeyedTable
 from tests.support import assert_rows, at, frame, on, read_records, rows, write_files
 
 
@@ -20,8 +20,11 @@ def seen(created, loaded, price, prev_price=None):
 
 
 def feed(job, *batches):
-    for number, batch in enumerate(batches):
-        job.process(frame(job.spark, OBSERVATION_SCHEMA, batch), f"batch{number}")
+    """Deliver each list of rows as one batch, with a restart in between."""
+    inbox = f"{job.folder}/inbox"
+    for batch in batches:
+        frame(job.spark, OBSERVATION_SCHEMA, batch).coalesce(1).write.mode("append").parquet(inbox)
+        job.run(stream_observations(job.spark, inbox))
     return job.result()
 
 
@@ -29,25 +32,22 @@ def feed(job, *batches):
 def test_split_loads_and_a_stop_between_writes_change_nothing(spark, messy_dir, tmp_path, monkeypatch, job_type):
     observations = sorted(read_records(messy_dir, "market_prices"), key=lambda row: row["loaded_at"])
     expected = rows(feed(job_type(spark, f"{tmp_path}/at-once"), observations))
-    first, second = [cut for cut in range(300, 900, 50) if observations[cut - 1]["loaded_at"] == observations[cut]["loaded_at"]][:2]
-    commit = AppendTable.commit
+    loads = [row["loaded_at"] for row in observations]
+    first, second, *_ = (cut for cut in range(300, 900, 50) if loads[cut - 1] == loads[cut])
+    write = BatchTable.write
 
-    def commit_and_stop(table, batch, label):
-        commit(table, batch, label)
+    def write_and_stop(table, batch, batch_id):
+        write(table, batch, batch_id)
         raise InterruptedError("stopped after a write")
 
-    def deliver(part):
-        frame(spark, OBSERVATION_SCHEMA, part).coalesce(1).write.mode("append").parquet(f"{tmp_path}/inbox")
-        job = job_type(spark, f"{tmp_path}/in-parts")
-        job.catch_up(stream_observations(spark, f"{tmp_path}/inbox"))
-        return job.result()
-
-    deliver(observations[:first])
+    job = job_type(spark, f"{tmp_path}/in-parts")
+    assert job.result().isEmpty()
+    feed(job, observations[:first])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped after a write"):
-        patch.setattr(AppendTable, "commit", commit_and_stop)
-        deliver(observations[first:second])
+        patch.setattr(BatchTable, "write", write_and_stop)
+        feed(job, observations[first:second])
     assert expected
-    assert_rows(deliver(observations[second:]), expected)
+    assert_rows(feed(job, observations[second:]), expected)
 
 
 def test_first_load_wins_and_too_late_rows_are_set_aside(spark, tmp_path):
@@ -56,12 +56,14 @@ def test_first_load_wins_and_too_late_rows_are_set_aside(spark, tmp_path):
     facts = feed(job, [seen("01 09:00", "01 11:00", 20)], [], [seen("01 09:00", "01 11:00", 10)], later)
     assert_rows(facts.select("price"), [(10,), (7,)])
     assert_rows(job.too_late.read().select("price"), [(8,)])
-    assert_rows(job.dimensions.table("dim_brands").select("brand"), [("Zorvan",)])
+    assert_rows(job.dimensions.brands.read().select("brand"), [("Zorvan",)])
 
 
 def test_a_load_split_over_batches_alerts_once(spark, tmp_path):
-    batches = [[seen("01", "01", 100)], [seen("02", "02", 90)], [seen("02", "02", 50)], [seen("03", "03", 46), seen("04", "04", 42)]]
-    assert_rows(feed(PriceAlerts(spark, str(tmp_path)), *batches), [("u", at("2024-11-02"), 50, 100, 50.0)])
+    job = PriceAlerts(spark, str(tmp_path))
+    later = [seen("03", "03", 46), seen("04", "04", 42)]
+    alerts = feed(job, [seen("01", "01", 100)], [seen("02", "02", 90)], [], [seen("02", "02", 50)], later)
+    assert_rows(alerts, [("u", at("2024-11-02"), 50, 100, 50.0)])
 
 
 def test_a_late_row_counts_but_does_not_replace_the_price(spark, tmp_path):
@@ -70,8 +72,28 @@ def test_a_late_row_counts_but_does_not_replace_the_price(spark, tmp_path):
 
 
 def test_a_repeat_can_reveal_a_promotion_but_counts_once(spark, tmp_path):
-    batches = [[seen("01", "01", 10)], [seen("01", "02", 10, 15), seen("01", "02", 20)], [seen("01", "04", 10, 15), seen("01", "05", 99)]]
-    assert_rows(feed(DailyCategoryStats(spark, str(tmp_path)), *batches), [(on("2024-11-01"), "Food", 2, 15.0, 10, 20, 1)])
+    figures = feed(
+        DailyCategoryStats(spark, str(tmp_path)),
+        [seen("01", "01", 10)],
+        [seen("01", "02", 10, 15), seen("01", "02", 20)],
+        [seen("01", "04", 10, 15), seen("01", "05", 99)],
+    )
+    assert_rows(figures, [(on("2024-11-01"), "Food", 2, 15.0, 10, 20, 1)])
+
+
+def test_a_wrong_clock_costs_no_rows_and_old_state_is_freed(spark, tmp_path):
+    job = DailyCategoryStats(spark, str(tmp_path))
+    figures = feed(
+        job,
+        [seen("01", "01", 1), seen("28", "01", 9)],
+        [seen("10", "10", 2)],
+        [seen("07", "10", 3)],
+        [seen("07", "10", 4), seen("28", "10", 9)],
+    )
+    counts = {"01": 1, "07": 2, "10": 1, "28": 1}
+    assert_rows(figures.select("day", "observations"), [(on(f"2024-11-{day}"), count) for day, count in counts.items()])
+    state = spark.read.format("statestore").load(f"{tmp_path}/position")
+    assert_rows(state.select("key.price"), [(2,), (3,), (4,), (9,)])
 
 
 def test_a_late_row_joins_two_sessions(spark, tmp_path):
@@ -80,15 +102,33 @@ def test_a_late_row_joins_two_sessions(spark, tmp_path):
     assert_rows(sessions.select("started_at", "row_count", "unpriced"), [(early[0][0], 3, 1), (early[2][0], 1, 0)])
 
 
+def test_a_session_settles_only_when_no_timely_row_can_reach_it(spark, tmp_path):
+    job = CrawlSessions(spark, str(tmp_path))
+    feed(job, [seen("01 10:00", "01 11:00", 1), seen("01 12:00", "01 13:00", 1), seen("04 12:00", "04 12:30", 1)])
+    assert_rows(job.sessions.left_open(1).select("started_at"), [(at("2024-11-01 12:00"),), (at("2024-11-04 12:00"),)])
+    assert_rows(feed(job, [seen("01 12:30", "04 12:30", 1)]).select("row_count"), [(1,), (2,), (1,)])
+
+
+def test_a_keyed_table_writes_changes_and_reads_no_further_back_than_its_full_copy(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "FULL_COPY_EVERY", 2)
+    table = KeyedTable(spark, str(tmp_path), "key string, value int", ["key"])
+    for batch_id, changes in enumerate([[("a", 0), ("b", 0)], [("a", 1)], [("c", 2)], [("b", 3)]]):
+        table.upsert(frame(spark, "key string, value int", changes), batch_id)
+    assert_rows(table.batch(1), [("a", 1)])
+    assert_rows(table.read(), [("a", 1), ("b", 3), ("c", 2)])
+    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"batch=2", "batch=3"}
+
+
 def test_each_landed_file_is_staged_once(spark, tmp_path):
+    job = FileStager(spark, f"{tmp_path}/job")
+
     def land(contents):
-        job = FileStager(spark, f"{tmp_path}/job")
-        job.catch_up(stream_feed_files(spark, write_files(tmp_path / "landing", contents), "market"))
-        return job
+        job.run(FeedFolder(spark, write_files(tmp_path / "landing", contents), "market").stream())
 
     content = json.dumps([{"sku": " a ", "badges": ["new", "é"]}], indent=1)
     # The cut-off file is made up for this test.
     land({"market/20241203-001.json": content, "market/20241203-002.json": content[:-2], "market/old/1.json": content})
-    job = land({"market/20241101-001.json": content, "market/20241101-002.JSON": content})
-    assert_rows(job.result().select("file_date", "sku", "badges"), [(date, "a", '["new","é"]') for date in ("20241203", "20241101")])
-    assert_rows(job.broken.read().select("file_path"), [("market/20241203-002.json",)])
+    land({"market/20241101-001.json": content, "market/20241101-002.JSON": content, "market/20241101-003.json": "[]"})
+    expected = [(date, "a", '["new","é"]') for date in ("20241203", "20241101")]
+    assert_rows(job.result().select("file_date", "sku", "badges"), expected)
+    assert_rows(job.broken_files(), [("market/20241203-002.json", "20241203")])
