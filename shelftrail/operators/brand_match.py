@@ -118,7 +118,9 @@ def _with_dictionary(items: DataFrame, item: str, entries: DataFrame, blocks: in
         F.sort_array(F.collect_list("entry")).alias("entries")
     )
     sharded = items.withColumn("_shard", hashed(item, shards)).withColumn("_block", every(blocks))
-    return sharded.repartition(tasks, *tile).join(packed.withColumn("_shard", every(shards)), tile)
+    # Left to choose, Spark may broadcast the items and do all scoring in the dictionary's one task.
+    copies = packed.withColumn("_shard", every(shards)).hint("shuffle_hash")
+    return sharded.repartition(tasks, *tile).join(copies, tile)
 
 
 def _rank(score: Column, length: Column, brand: Column) -> Column:

@@ -14,9 +14,14 @@ from shelftrail.functions.keys import surrogate_key
 from shelftrail.functions.times import moment
 
 
+def quoted(name: str) -> str:
+    """A column's name as SQL takes it, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str) -> Column:
     """The top-level column of exactly this name, even if the name holds dots."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
 
 
 def append_tag(df: DataFrame, tag: str, names: Iterable[str]) -> DataFrame:

@@ -6,9 +6,11 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelftrail.operators.columns import quoted
 from shelftrail.operators.incremental import unseen_rows
 
 NOT_NULL = "not_null"
@@ -48,17 +50,13 @@ def run_rules(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFra
         for number, rule in enumerate(rules)
         if exists(rule.table, rule.column) and (not rule.parent or exists(*rule.parent))
     }
-    declared = [
-        F.struct(
-            F.lit(number).alias("rule"),
-            F.lit(rule.table).alias("table_name"),
-            F.lit(rule.column).alias("column_name"),
-            F.lit(rule.test).alias("test"),
-        )
-        for number, rule in enumerate(rules)
-    ]
-    spark = next(iter(tables.values())).sparkSession
-    report = spark.range(1, numPartitions=1).select(F.inline(F.array(*declared)))
+    declared = {
+        "rule": pa.array(range(len(rules)), pa.int32()),
+        "table_name": pa.array([rule.table for rule in rules], pa.string()),
+        "column_name": pa.array([rule.column for rule in rules], pa.string()),
+        "test": pa.array([rule.test for rule in rules], pa.string()),
+    }
+    report = next(iter(tables.values())).sparkSession.createDataFrame(pa.table(declared))
     if runnable:
         failures = F.when(F.col("rule").isin(*runnable), F.coalesce("failures", F.lit(0)))
         report = report.join(_count_failures(tables, runnable), "rule", "left").withColumn("failures", failures)
@@ -68,21 +66,19 @@ def run_rules(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFra
 
 
 def _count_failures(tables: Mapping[str, DataFrame], rules: Mapping[int, Rule]) -> DataFrame:
-    probes: dict[str, list[Column]] = {}
-
-    def probe(number: int, table: str, column: str, nulls: bool, is_parent: bool) -> None:
-        value = F.col(column)
-        fields = F.lit(number).alias("rule"), value.cast("string").alias("value"), F.lit(is_parent).alias("is_parent")
-        probes.setdefault(table, []).append(F.when(value.isNull() == nulls, F.struct(*fields)))
+    """``failures`` per ``rule`` number; a rule that found nothing to count may have no row."""
+    parts = []
+    for name, table in tables.items():
+        own = [(number, rule) for number, rule in rules.items() if rule.table == name]
+        referring = [(number, rule) for number, rule in rules.items() if rule.parent and rule.parent[0] == name]
+        probes = [_probe(number, rule.column, of_nulls=rule.test == NOT_NULL) for number, rule in own]
+        probes += [_probe(number, rule.parent[1], is_parent=True) for number, rule in referring]
+        if probes:
+            parts.append(table.select(F.inline(F.array(*probes))))
 
-    for number, rule in rules.items():
-        probe(number, rule.table, rule.column, nulls=rule.test == NOT_NULL, is_parent=False)
-        if rule.parent:
-            probe(number, *rule.parent, nulls=False, is_parent=True)
-
-    values = reduce(DataFrame.union, (tables[name].select(F.inline(F.array(*row))) for name, row in probes.items()))
     counted = (
-        values.where(F.col("rule").isNotNull())
+        reduce(DataFrame.unionByName, parts)
+        .where(F.isnotnull("rule"))
         .groupBy("rule", "value")
         .agg(F.count("*").alias("rows"), F.bool_or("is_parent").alias("has_parent"))
     )
@@ -91,6 +87,14 @@ def _count_failures(tables: Mapping[str, DataFrame], rules: Mapping[int, Rule])
     return counted.groupBy("rule").agg(F.sum(failures).alias("failures"))
 
 
+def _probe(number: int, column: str, of_nulls: bool = False, is_parent: bool = False) -> Column:
+    """What a row contributes to a rule: its value if the rule is about such values, otherwise null."""
+    return F.expr(
+        f"IF(isnull({quoted(column)}) = {of_nulls}, "
+        f"struct({number} AS rule, string({quoted(column)}) AS value, {is_parent} AS is_parent), NULL)"
+    )
+
+
 def require_passed(report: DataFrame) -> None:
     """Raise :class:`DataTestsFailed`, naming every rule of ``report`` that did not pass."""
     failed = report.where(~F.col("passed")).orderBy("table_name", "column_name", "test").collect()

@@ -13,7 +13,7 @@ NULL_RULES = ("strict", "skip_nulls", "keep_nulls")
 def unseen_rows(candidates: DataFrame, loaded: DataFrame, key: str) -> DataFrame:
     """Candidates whose key is not loaded. Null keys never pass and never block the others."""
     # Spark would move an anti join in front of the step that deduplicates the candidates, where it
-    # meets every copy of a hot key. An outer join stays put and reuses that step's partitioning.
+    # meets every copy of a hot key. An outer join stays where it is.
     loaded_key = F.col("_loaded_key")
     marked = candidates.join(loaded.select(key).toDF("_loaded_key"), F.col(key) == loaded_key, "left")
     return marked.where(~F.col(key).eqNullSafe(loaded_key)).drop("_loaded_key")

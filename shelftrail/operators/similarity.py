@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftrail.operators.skew import join_summary
-from shelftrail.session import checkpoint
+from shelftrail.session import checkpoint, shuffle_partitions
 
 # Sets of up to this many words are matched through their subsets. At a threshold of 0.8 the largest
 # of them has 106 subsets to offer; a set of fifteen would have 576.
@@ -47,7 +47,9 @@ def _subsets(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
     choices = F.aggregate("words", F.array(F.array()).cast("array<array<string>>"), with_and_without)
     ordered = sets.select("id", F.sort_array("words").alias("words"), _spare_words(size, threshold).alias("spare"))
-    return ordered.withColumn("choice", F.explode(choices)).select(
+    # Spark sizes tasks by what they read, and these write many times more.
+    shared_out = ordered.repartition(shuffle_partitions(sets.sparkSession), "id")
+    return shared_out.withColumn("choice", F.explode(choices)).select(
         "id",
         F.array_join(F.array_except("words", "choice"), " ").alias("subset"),
         (size - F.size("choice")).alias("kept"),
@@ -65,7 +67,7 @@ def _pairs_by_common_subset(left: DataFrame, right: DataFrame, threshold: Fracti
     left_size = F.col("kept") + F.col("dropped")
     offered = _subsets(left, threshold).withColumn("extra", F.explode(F.sequence(F.lit(0), most_in_either - left_size)))
     sought = _subsets(right, threshold).select(F.col("id").alias("right_id"), "subset", F.col("dropped").alias("extra"))
-    return offered.join(sought, ["subset", "extra"]).select(
+    return offered.join(sought.hint("merge"), ["subset", "extra"]).select(
         F.col("id").alias("left_id"), "right_id", (F.col("kept") / (left_size + F.col("extra"))).alias("similarity")
     )
 

@@ -109,3 +109,5 @@ SELECT 'strict' AS rule, * FROM candidates WHERE sku NOT IN (SELECT sku FROM loa
 UNION ALL SELECT 'skip_nulls', * FROM candidates ANTI JOIN loaded USING (sku) WHERE sku IS NOT NULL
 UNION ALL SELECT 'keep_nulls', * FROM candidates ANTI JOIN loaded USING (sku)
 """
+
+ROWS_TO_CHUNK = "SELECT created_at, item_url, price, loaded_at FROM market_prices"

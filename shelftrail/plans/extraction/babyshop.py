@@ -12,6 +12,7 @@ from shelftrail.functions.text import empty_to_null, strip_white_space
 COLLECTIONS = "https://babyshop.example/collections"
 DEFAULT_STOCK_STATUS = "In store"
 
+# Where a page keeps its product blocks, and a block each of its fields.
 _BLOCK = ".product-details"
 _BLOCK_PARTS = {
     "href": Pick("a.product-info__caption", "href"),

@@ -10,6 +10,7 @@ from shelftrail.functions.numbers import price_text
 
 SITE = "https://market.example"
 
+# Where a page keeps its cards, and a card each of its fields.
 _CARD = "section.card article.c-prd"
 _CARD_PARTS = {
     "link_class": Pick("a.core", "class"),

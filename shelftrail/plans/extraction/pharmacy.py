@@ -19,6 +19,7 @@ from shelftrail.operators.skew import broadcast_if_small
 from shelftrail.session import checkpoint, concurrently
 from shelftrail.sources.tables import read_payloads
 
+# Where a response keeps its cards, a card each of its fields, and a list item its brand.
 _CARD = "div.col-sm-4"
 _CARD_PARTS = {
     "name": Pick("h2.prd-titlel a", "title"),

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, HashingTF, IndexToString, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +17,8 @@ from shelftrail.plans.observations import priced
 from shelftrail.session import checkpoint
 from shelftrail.sources.tables import read_prices
 
-# A model has one weight for each of the commonest terms, so its size doesn't grow with the data.
-CATEGORY_TERMS = 20_000
+# Both models have a fixed number of weights, so their size doesn't grow with the data.
+HASHED_WORDS = 2**15
 PRICE_TERMS = 400
 
 UNITS = ("g", "ml", "pcs")
@@ -32,13 +32,6 @@ def is_held_out(url: Column | str) -> Column:
     return F.substring(F.md5(url), 1, 1).isin("0", "1", "2")
 
 
-def _term_encoder(training: DataFrame, size: int, output: str) -> CountVectorizerModel:
-    """An encoder of ``terms`` as indicators of the ``size`` terms that most training products have."""
-    counts = training.select(F.explode("terms").alias("term")).groupBy("term").count()
-    vocabulary = [row.term for row in counts.orderBy(F.desc("count"), "term").take(size)]
-    return CountVectorizerModel.from_vocabulary(vocabulary or [""], "terms", output, binary=True)
-
-
 def predicted_categories(observations: DataFrame) -> DataFrame:
     """The top category of held-out and unfiled products, by naive Bayes over the words of their names.
 
@@ -55,7 +48,7 @@ def predicted_categories(observations: DataFrame) -> DataFrame:
     labels = indexer.labels
     if len(labels) < 2:
         return asked.select("url", "label", F.lit(labels[0] if labels else None).cast("string").alias("predicted"))
-    encoder = _term_encoder(training, CATEGORY_TERMS, "features")
+    encoder = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_WORDS, binary=True)
     model = NaiveBayes(labelCol="label_no", smoothing=0.1).fit(indexer.transform(encoder.transform(training)))
     to_label = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
     return to_label.transform(model.transform(encoder.transform(asked))).select("url", "label", "predicted")
@@ -93,6 +86,13 @@ def _described(products: DataFrame) -> DataFrame:
     )
 
 
+def _term_encoder(training: DataFrame) -> CountVectorizerModel:
+    """An encoder of ``terms`` as ``indicators`` of those terms that most training products have."""
+    counts = training.select(F.explode("terms").alias("term")).groupBy("term").count()
+    vocabulary = [row.term for row in counts.orderBy(F.desc("count"), "term").take(PRICE_TERMS)]
+    return CountVectorizerModel.from_vocabulary(vocabulary or [""], "terms", "indicators", binary=True)
+
+
 def predicted_prices(observations: DataFrame) -> DataFrame:
     """What each held-out product should cost, beside its real median ``price``.
 
@@ -106,7 +106,7 @@ def predicted_prices(observations: DataFrame) -> DataFrame:
     if lowest == highest:
         return products.where(F.isnull("label")).select("url", "price", F.exp(F.lit(lowest)).alias("predicted_price"))
 
-    encoded = _term_encoder(training, PRICE_TERMS, "indicators").transform(products)
+    encoded = _term_encoder(training).transform(products)
     featured = VectorAssembler(inputCols=["indicators", *UNITS], outputCol="features").transform(encoded)
     ridge = LinearRegression(regParam=1 / examples, standardization=False, solver="normal")
     fitted = ridge.fit(featured.where(F.isnotnull("label"))).transform(featured)

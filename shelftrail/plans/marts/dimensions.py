@@ -11,8 +11,10 @@ from shelftrail.functions.text import category_level
 from shelftrail.functions.times import midnight_seconds
 from shelftrail.operators.days import date_spine
 
+# The first and last day of the calendar that existing dashboards are built on.
 CALENDAR_START = datetime.date(2020, 1, 1)
 CALENDAR_END = datetime.date(2024, 11, 30)
+
 CATEGORY_LEVELS = 5
 
 

@@ -44,24 +44,27 @@ def with_keys(rows: DataFrame, grain: str) -> DataFrame:
     ``date_id`` is the time in epoch seconds, cut to the grain. The other keys are MD5 hashes, so
     that any run on any engine arrives at the same keys without looking anything up.
     """
-    date_id = GRAINS[grain]("created_at")
-    return rows.withColumns(
-        {
-            "date_id": date_id,
-            FACT_KEY: surrogate_key(date_id, F.col("url")),
-            "url_hash": F.md5("url"),
-            "brand_hash": F.md5("brand"),
-            "category_hash": F.md5("category"),
-            "day": F.to_date("created_at"),
-        }
-    )
+    described = {
+        "day": F.to_date("created_at"),
+        "date_id": GRAINS[grain]("created_at"),
+        "brand_hash": F.md5("brand"),
+        "category_hash": F.md5("category"),
+    }
+    return with_url_keys(rows.withColumns(described))
+
+
+def with_url_keys(rows: DataFrame) -> DataFrame:
+    """Derive the keys that hash ``url``. Deriving them anew after a shuffle keeps them out of it."""
+    return rows.withColumns({FACT_KEY: surrogate_key(F.col("date_id"), F.col("url")), "url_hash": F.md5("url")})
 
 
-def latest_prices(
-    rows: DataFrame, grain: str, ties: Sequence[str] = TIES, key: Sequence[str] = (FACT_KEY,)
-) -> DataFrame:
-    """The last observation with any price of each product per unit of ``grain``, with the fact's keys."""
-    return latest_per_key(with_keys(rows.where(F.isnotnull("price")), grain), key, ties)
+def latest_prices(rows: DataFrame, grain: str, ties: Sequence[str] = TIES, within: Sequence[str] = ()) -> DataFrame:
+    """The last observation with any price of each product per unit of ``grain``, with the fact's keys.
+
+    ``within`` names further columns that tell products apart.
+    """
+    candidates = with_keys(rows.where(F.isnotnull("price")), grain)
+    return with_url_keys(latest_per_key(candidates, ["date_id", "url", *within], ties))
 
 
 def with_dimensions(prices: DataFrame) -> DataFrame:

@@ -27,6 +27,7 @@ _CATEGORY_COLUMNS = """
     category_1 string, category_2 string, category_3 string, category_4 string, category_5 string
 """
 
+# The tests that every mart must pass.
 RULES = (
     Rule("fact", "date_id", NOT_NULL),
     Rule("fact", "date_id", RELATIONSHIPS, ("dim_dates", "date_id")),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelftrail.plans.marts.dimensions import brand_dimension, calendar_dimension, category_dimension
 from shelftrail.plans.marts.facts import TIES, latest_prices, normalised, with_dimensions
-from shelftrail.session import output_folder, run_together
+from shelftrail.session import output_folder, run_together, shuffle_partitions
 from shelftrail.shops import WAREHOUSE_SHOPS
 from shelftrail.sources.parquet import save_clustered, store, write_parquet
 from shelftrail.sources.tables import read_all_prices, read_prices, union_all
@@ -24,7 +24,7 @@ def _read_normalised(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_facts(rows: DataFrame) -> DataFrame:
     """One price per ``source``, day and product of several shops' normalised rows."""
-    latest = latest_prices(rows, "day", ties=(*TIES, "stock_status"), key=("url_hash", "date_id", "source"))
+    latest = latest_prices(rows, "day", ties=(*TIES, "stock_status"), within=["source"])
     return with_dimensions(latest).select(
         "source", "date_id", "url_hash", "price", "brand_hash", "category_hash", "stock_status"
     )
@@ -62,7 +62,7 @@ def product_price_ranges(
         table or f"prices_by_product_{uuid.uuid4().hex}",
         f"{output_folder(spark, output_dir)}/prices_by_product",
         key="url_hash",
-        buckets=int(spark.conf.get("spark.sql.shuffle.partitions")),
+        buckets=shuffle_partitions(spark),
         sort_by=["date_id"],
     )
     return stored.groupBy("source", "url_hash").agg(

@@ -1,6 +1,6 @@
-"""What the exact price analyses must return, in DuckDB SQL."""
+"""What the price analyses must return, or what their estimates are measured against, in DuckDB SQL."""
 
-from shelftrail.plans.sql import DAILY, lower_median, priced
+from shelftrail.plans.sql import BOTH_SHOPS, DAILY, TOP_CATEGORY, URL, lower_median, priced
 
 _CURRENT_TOP_CATEGORY = f"""(
     SELECT url, first(top_category ORDER BY created_at DESC, top_category) AS top_category FROM {priced()} GROUP BY url
@@ -147,3 +147,34 @@ SELECT url, min(day) AS first_day, max(day) AS last_day, count(*) AS days_seen,
     min(price) AS lowest_price, price_after
 FROM framed WHERE is_promoted GROUP BY url, ordinary_day, price_before, price_after
 """
+
+EXACT_PRODUCT_COUNTS = f"""
+SELECT source, period, count(*) AS row_count, count(DISTINCT {URL}) AS urls
+FROM (
+    SELECT *, unnest([strftime(created_at, '%Y-%m-%d'), strftime(created_at, '%Y-%m'), 'all']) AS period
+    FROM {BOTH_SHOPS} WHERE item_url IS NOT NULL AND created_at >= TIMESTAMP '2020-01-01'
+) GROUP BY ALL
+"""
+
+PRICES_PER_CATEGORY_MONTH = f"""
+SELECT {TOP_CATEGORY} AS top_category, CAST(date_trunc('month', created_at) AS DATE) AS month, count(*) AS row_count,
+    list(price) AS prices
+FROM market_prices WHERE price > 0 AND created_at >= TIMESTAMP '2020-01-01' GROUP BY ALL
+"""
+
+FREQUENT_VALUES = f"""
+SELECT column_name, value, count(*) AS estimate, total_rows
+FROM (
+    SELECT unnest(['item_url', 'sku', 'brand', 'category']) AS column_name, count(*) OVER () AS total_rows,
+        unnest([{URL}, trim(sku, ' '), trim(brand, ' '), trim(category, ' ')]) AS value
+    FROM market_prices
+) WHERE value IS NOT NULL GROUP BY column_name, value, total_rows HAVING 100 * count(*) >= total_rows
+"""
+
+WEEKLY_LOG_PRICES = f"""
+SELECT source, url, strftime(date_trunc('week', day), '%Y-%m-%d') AS week, ln({lower_median("price")}) AS log_price
+FROM (
+    SELECT * FROM {priced(BOTH_SHOPS)}
+    QUALIFY row_number() OVER (PARTITION BY source, url, day ORDER BY created_at DESC, price) = 1
+) GROUP BY 1, 2, 3
+"""

@@ -1,4 +1,4 @@
-"""What the reporting extract must return, in DuckDB SQL."""
+"""What the reporting extract and the stored history must hold, in DuckDB SQL."""
 
 from shelftrail.plans.sql import REPAIRED_TIME
 
@@ -18,3 +18,9 @@ SELECT DISTINCT source, md5(source || '-' || url) AS product_key, url, observed_
     strftime(observed_at, '%d') AS day
 FROM latest
 """
+
+HISTORY_FOLDER_TOTALS = """
+SELECT strftime(created_at, '%Y') AS year, strftime(created_at, '%m') AS month, strftime(created_at, '%d') AS day,
+    count(*) AS row_count, CAST(sum(price) AS BIGINT) AS price_sum
+FROM market_prices GROUP BY ALL
+"""

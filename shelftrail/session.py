@@ -5,7 +5,6 @@ from __future__ import annotations
 import sys
 import tempfile
 import threading
-import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -21,6 +20,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs are many short queries. These two let them share the code that Spark generates for them.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -57,6 +59,16 @@ def set_where_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[
     return missing
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many parts the session cuts a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether tasks run inside the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -66,7 +78,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _choosing_folder:
         folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
         if not folder:
-            if context.master.partition("[")[0] != "local":
+            if not is_single_machine(spark):
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="shelftrail-")
         if not context.getCheckpointDir():
@@ -76,7 +88,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder on shared storage that lasts as long as the application."""
-    return files.make_temporary_folder(spark, f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}")
+    return files.make_session_folder(spark, shared_folder(spark), label)
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:

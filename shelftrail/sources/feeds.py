@@ -10,6 +10,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyarrow import fs
@@ -23,6 +24,8 @@ from shelftrail.sources import files
 
 ship_with_tasks(__name__)
 
+_FILE_NAME = "%s-%03d.json"
+
 # A day's records are numbered in this many independent parts.
 _BANDS_PER_DAY = 16_384
 
@@ -33,33 +36,35 @@ def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
 
 
-def write_text_files(texts: DataFrame, folder: str) -> DataFrame:
-    """Store each row's ``content`` at its relative ``file_path``, and pass on the other columns.
+def write_text_files(texts: DataFrame, folder: str) -> None:
+    """Store each row's ``content`` at its relative ``file_path``.
 
-    The files are written when the result is computed. Each appears whole or not at all, because it
-    is moved into place from a folder of this run, so retried and duplicate tasks do no harm.
+    Each file appears whole or not at all, because it is moved into place from a hidden folder of this
+    run, so retried and duplicate tasks do no harm.
     """
     spark = texts.sparkSession
     uri = files.qualified(spark, folder)
-    pending = f"_pending-{uuid.uuid4().hex}"
-    files.make_temporary_folder(spark, f"{uri}/{pending}")
-
-    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = _file_system(uri)
-        for batch in batches:
-            paths = batch["file_path"].to_pylist()
-            if any(".." in path.split("/") for path in paths):
-                raise ValueError(f"a file path leads out of {uri}")
-            for parent in {posixpath.dirname(path) for path in paths}:
-                file_system.create_dir(f"{root}/{parent}")
-            for path, content in zip(paths, batch["content"]):
-                draft = f"{root}/{pending}/{uuid.uuid4().hex}"
-                with file_system.open_output_stream(draft) as stream:
-                    stream.write(content.as_buffer())
-                file_system.move(draft, f"{root}/{path}")
-            yield batch.drop_columns("content")
-
-    return texts.mapInArrow(store, texts.drop("content").schema)
+    with files.temporary_folder(spark, uri, "_drafts") as drafts_uri:
+        store = partial(_store_files, uri, drafts_uri)
+        stored = texts.select("file_path", "content").mapInArrow(store, "file_path string")
+        stored.write.format("noop").mode("append").save()
+
+
+def _store_files(uri: str, drafts_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, root = _file_system(uri)
+    drafts = f"{root}/{posixpath.basename(drafts_uri)}"
+    for batch in batches:
+        paths = batch["file_path"].to_pylist()
+        if any(".." in path.split("/") for path in paths):
+            raise ValueError(f"a file path leads out of {uri}")
+        for parent in {posixpath.dirname(path) for path in paths}:
+            file_system.create_dir(f"{root}/{parent}")
+        for path, content in zip(paths, batch["content"]):
+            draft = f"{drafts}/{uuid.uuid4().hex}"
+            with file_system.open_output_stream(draft) as stream:
+                stream.write(content.as_buffer())
+            file_system.move(draft, f"{root}/{path}")
+        yield batch.select(["file_path"])
 
 
 def write_feed(
@@ -69,8 +74,9 @@ def write_feed(
 
     A day's files are numbered from 001 without gaps and only the last may be short. The ``identity``
     columns tell records apart and are not written; they fix each record's file, so that a rerun
-    writes the same files again. It is an error if a day already had more files than it gets now.
+    writes the same files again. ``records`` is read several times, so it should be cheap to compute.
     """
+    _refuse_surplus_files(records, f"{landing_dir}/{source}", records_per_file)
     record = F.struct(*(name for name in records.columns if name not in identity))
     lines = records.select(
         *identity,
@@ -84,11 +90,16 @@ def write_feed(
     texts = (
         numbered.groupBy("file_date", F.ceil(F.col("running_total") / records_per_file).alias("file_no"))
         .agg(F.concat(F.lit("[\n"), F.array_join(in_order, ",\n"), F.lit("\n]")).alias("content"))
-        .withColumn("file_path", F.format_string("%s/%s-%03d.json", F.lit(source), "file_date", "file_no"))
+        .withColumn("file_path", F.format_string(f"%s/{_FILE_NAME}", F.lit(source), "file_date", "file_no"))
     )
-    last_file_per_day = write_text_files(texts, landing_dir).groupBy("file_date").agg(F.max("file_no"))
+    write_text_files(texts, landing_dir)
+
 
-    for date, last in last_file_per_day.collect():
-        surplus = f"{landing_dir}/{source}/{date}-{last + 1:03d}.json"
+def _refuse_surplus_files(records: DataFrame, folder: str, records_per_file: int) -> None:
+    """Stop before anything is written if a day already has more files than it would get now."""
+    per_day = records.groupBy(F.to_date("created_at").alias("day")).count()
+    last_files = per_day.select(as_file_date("day"), F.ceil(F.col("count") / records_per_file))
+    for date, last in last_files.collect():
+        surplus = f"{folder}/{_FILE_NAME % (date, last + 1)}"
         if files.exists(records.sparkSession, surplus):
             raise FileExistsError(f"{surplus} is left from a larger export of that day and would be staged too")

@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _open(spark: SparkSession, path: str):
+def _open(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """A path's Hadoop file system, and the path in the form that it takes."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -36,18 +41,40 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
-def find(spark: SparkSession, folder: str, pattern: str, folders_only: bool = False) -> list[str]:
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths below ``folder`` that match a glob pattern."""
     file_system, location = _open(spark, re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", folder) + "/" + pattern)
-    found = file_system.globStatus(location) or ()
-    return sorted(status.getPath().toString() for status in found if not folders_only or status.isDirectory())
+    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> str:
-    """Create a folder that must not exist yet and that goes away when the application ends."""
-    file_system, location = _open(spark, path)
-    if file_system.exists(location):
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of the folders directly in an existing folder."""
+    file_system, location = _open(spark, folder)
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location) if status.isDirectory())
+
+
+def _make_new_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+    if exists(spark, path):
         raise FileExistsError(path)
-    file_system.mkdirs(location)
+    make_folder(spark, path)
+    return path
+
+
+def make_session_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Make a folder of a new, random name in ``parent`` that goes away when the application ends."""
+    path = _make_new_folder(spark, parent, prefix)
+    file_system, location = _open(spark, path)
     file_system.deleteOnExit(location)
     return path
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Make a folder of a new, random name in ``parent`` that goes away at the end of the block."""
+    path = _make_new_folder(spark, parent, prefix)
+    file_system, location = _open(spark, path)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)

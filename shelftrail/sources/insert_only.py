@@ -42,4 +42,6 @@ class InsertOnlyTable:
     def insert_unseen(self, rows: DataFrame, days: DayRange | None = None) -> None:
         """Append the :meth:`unseen` among ``rows``, which hold each key once."""
         new_rows = self.unseen(rows, days).select(self.schema.names)
-        write_parquet(new_rows, self.path, ["day"] if "day" in self.schema.names else [], mode="append")
+        folders = ["day"] if "day" in self.schema.names else []
+        is_one_day = days is not None and days[0] == days[1]
+        write_parquet(new_rows, self.path, folders, mode="append", rebalance=not is_one_day)

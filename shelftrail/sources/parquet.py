@@ -34,14 +34,15 @@ def write_parquet(
     mode: str = "overwrite",
     only_written_folders: bool = False,
     max_rows_per_file: int = MAX_ROWS_PER_FILE,
+    rebalance: bool = True,
 ) -> None:
     """Write Parquet with a cap on rows per file.
 
     With ``only_written_folders`` an overwrite keeps the partition folders that ``df`` has no rows
     for. Partitioned rows are rebalanced: a small folder gets one file instead of one from every
-    task, and a hot folder is shared among several tasks.
+    task, and a hot folder is shared among several tasks. Rows for a single folder can do without.
     """
-    rows = df.hint("rebalance", *partition_by) if partition_by else df
+    rows = df.hint("rebalance", *partition_by) if partition_by and rebalance else df
     options = {
         "maxRecordsPerFile": max_rows_per_file,
         "partitionOverwriteMode": "dynamic" if only_written_folders else "static",

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shelftrail.functions.times import moment
 from shelftrail.operators.dedup import first_per_key
-from shelftrail.plans.marts.facts import FACT_KEY, TIES, normalised, with_keys
+from shelftrail.plans.marts.facts import FACT_KEY, TIES, normalised, with_keys, with_url_keys
 from shelftrail.plans.marts.store import FACT_COLUMNS, Mart
 from shelftrail.session import run_together
 from shelftrail.shops import MARKET
@@ -33,7 +33,7 @@ class FactAppender(StreamJob):
         super().__init__(spark, folder)
         self.dimensions = Mart(spark, folder)
         self.fact = InsertOnlyTable(spark, f"{folder}/fact", _FACT, FACT_KEY)
-        self.open_load = BatchTable(spark, f"{folder}/open_load", _FACT)
+        self.open_load = BatchTable(spark, f"{folder}/open_load", f"{_FACT}, url string")
         self.too_late = BatchTable(spark, f"{folder}/too_late", OBSERVATION_SCHEMA)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -42,7 +42,7 @@ class FactAppender(StreamJob):
 
     def result(self) -> DataFrame:
         # The waiting load may repeat keys that earlier loads brought.
-        waiting = self.open_load.batch(self.open_load.last_batch())
+        waiting = self.open_load.batch(self.open_load.last_batch()).drop("url")
         days = waiting.agg(F.min("day"), F.max("day")).first()
         unseen = self.fact.unseen(waiting, tuple(days)) if all(days) else waiting
         return self.fact.read().unionByName(unseen).drop("day")
@@ -70,4 +70,4 @@ class FactAppender(StreamJob):
 
 
 def _first_loaded(candidates: DataFrame) -> DataFrame:
-    return first_per_key(candidates, [FACT_KEY], ["loaded_at", *TIES])
+    return with_url_keys(first_per_key(candidates, ["date_id", "url"], ["loaded_at", *TIES]))

@@ -22,6 +22,7 @@ from shelftrail.operators.dedup import latest_records
 from shelftrail.operators.incremental import unseen_by_rule
 from shelftrail.plans.cleaning.reshaping import nested_to_json
 from shelftrail.plans.cleaning.rows import chunk_assign
+from shelftrail.plans.cleaning.sql import ROWS_TO_CHUNK
 from tests.support import assert_rows, at, frame, on, plan_of, read_records, rows, run_sql, write_tables
 
 
@@ -137,8 +138,7 @@ def test_strict_rule_follows_three_valued_logic(spark, loaded, passing):
 
 def test_chunks_keep_every_row_and_are_even(spark, data_dir):
     chunked = chunk_assign(spark, data_dir).toArrow()
-    expected = run_sql(data_dir, "SELECT created_at, item_url, price, loaded_at FROM market_prices")
-    assert_rows(chunked.drop_columns("chunk_id"), expected)
+    assert_rows(chunked.drop_columns("chunk_id"), run_sql(data_dir, ROWS_TO_CHUNK))
     assert_rows(chunk_assign(spark, data_dir), chunked)
     sizes, count = Counter(chunked["chunk_id"].to_pylist()), max(len(chunked) // 1000, 1)
     assert set(sizes) <= set(range(count))

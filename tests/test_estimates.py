@@ -3,33 +3,21 @@
 import numpy as np
 import pytest
 
-from shelftrail.plans.pricing import sketches
+from shelftrail.plans.pricing import sketches, sql
 from shelftrail.plans.pricing.indexes import time_product_price_index
-from shelftrail.plans.sql import BOTH_SHOPS, TOP_CATEGORY, URL, lower_median, priced
 from tests.support import assert_rows, at, on, rows, run_sql, write_tables
 
 
 def test_distinct_products_are_within_five_percent(spark, data_dir):
-    sql = f"""
-        SELECT source, period, count(*), count(DISTINCT {URL})
-        FROM (
-            SELECT *, unnest([strftime(created_at, '%Y-%m-%d'), strftime(created_at, '%Y-%m'), 'all']) AS period
-            FROM {BOTH_SHOPS} WHERE item_url IS NOT NULL AND created_at >= TIMESTAMP '2020-01-01'
-        ) GROUP BY ALL
-    """
     estimates = sketches.approx_distinct_products(spark, data_dir)
-    for found, exact in zip(rows(estimates), rows(run_sql(data_dir, sql)), strict=True):
+    for found, exact in zip(rows(estimates), rows(run_sql(data_dir, sql.EXACT_PRODUCT_COUNTS)), strict=True):
         assert found[:3] == exact[:3]
         assert found[3] == pytest.approx(exact[3], rel=0.05)
 
 
 def test_quantiles_are_real_prices_near_their_rank(spark, data_dir):
-    sql = f"""
-        SELECT {TOP_CATEGORY}, CAST(date_trunc('month', created_at) AS DATE), count(*), list(price)
-        FROM market_prices WHERE price > 0 AND created_at >= TIMESTAMP '2020-01-01' GROUP BY ALL
-    """
     estimates = sketches.approx_price_quantiles(spark, data_dir)
-    for found, exact in zip(rows(estimates), rows(run_sql(data_dir, sql)), strict=True):
+    for found, exact in zip(rows(estimates), rows(run_sql(data_dir, sql.PRICES_PER_CATEGORY_MONTH)), strict=True):
         assert found[:3] == exact[:3]
         prices = np.array(exact[3])
         for estimate, quantile in zip(found[3:], sketches.QUANTILES.values(), strict=True):
@@ -39,30 +27,22 @@ def test_quantiles_are_real_prices_near_their_rank(spark, data_dir):
 
 
 def test_frequent_values_are_all_found_and_counted_exactly(spark, data_dir):
-    sql = f"""
-        SELECT name, value, count(*), total
-        FROM (
-            SELECT unnest(['item_url', 'sku', 'brand', 'category']) AS name, count(*) OVER () AS total,
-                unnest([{URL}, trim(sku, ' '), trim(brand, ' '), trim(category, ' ')]) AS value
-            FROM market_prices
-        ) WHERE value IS NOT NULL GROUP BY name, value, total HAVING 100 * count(*) >= total
-    """
-    assert_rows(sketches.approx_frequent_values(spark, data_dir), run_sql(data_dir, sql))
+    assert_rows(sketches.approx_frequent_values(spark, data_dir), run_sql(data_dir, sql.FREQUENT_VALUES))
+
+
+def test_frequent_values_are_found_among_more_values_than_counters(spark):
+    value = "CASE WHEN id % 100 = 0 THEN 'frequent' WHEN id % 250 = 1 THEN 'rare' ELSE string(id) END AS value"
+    [(_, found, estimate, total)] = rows(sketches.frequent_values(spark.range(200_000).selectExpr(value)))
+    assert (found, total) == ("frequent", 200_000)
+    assert 2000 <= estimate <= 2100
 
 
 def test_weekly_index_is_the_least_squares_solution(spark, data_dir):
-    sql = f"""
-        SELECT source, url, strftime(date_trunc('week', day), '%Y-%m-%d') AS week, ln({lower_median("price")}) AS y
-        FROM (
-            SELECT * FROM {priced(BOTH_SHOPS)}
-            QUALIFY row_number() OVER (PARTITION BY source, url, day ORDER BY created_at DESC, price) = 1
-        ) GROUP BY 1, 2, 3
-    """
     expected = []
-    for source, prices in run_sql(data_dir, sql).to_pandas().groupby("source"):
+    for source, prices in run_sql(data_dir, sql.WEEKLY_LOG_PRICES).to_pandas().groupby("source"):
         (weeks, week), (urls, url) = (np.unique(prices[name], return_inverse=True) for name in ("week", "url"))
         design = np.hstack([np.eye(len(weeks))[week][:, 1:], np.eye(len(urls))[url]])
-        effects = [0, *np.linalg.lstsq(design, prices["y"])[0]]
+        effects = [0, *np.linalg.lstsq(design, prices["log_price"])[0]]
         for number, day in enumerate(weeks):
             expected.append((source, on(day), int((week == number).sum()), float(100 * np.exp(effects[number]))))
     assert_rows(time_product_price_index(spark, data_dir), expected)

@@ -207,3 +207,4 @@ def test_export_repairs_an_interrupted_run_and_refuses_surplus_files(spark, tmp_
     assert exported(records.repartition(5)) == first
     with pytest.raises(FileExistsError, match="20241124-002.json"):
         exported(records.where("page < 5"))
+    assert {path.name: path.read_text() for path in tmp_path.rglob("*") if path.name != "market"} == first

@@ -7,15 +7,14 @@ import itertools
 import numpy as np
 import pytest
 
+from shelftrail.plans.learning import sql
 from shelftrail.plans.learning.forecast import forecast_product_prices
 from shelftrail.plans.learning.matches import learn_product_matches
 from shelftrail.plans.learning.products import learn_category_from_name, learn_price_from_attributes
 from shelftrail.plans.learning.segments import SHARES, price_behaviour_segments
-from shelftrail.plans.sql import DAILY, TOP_CATEGORY, URL, lower_median, priced
 from tests.messy import NAMES, messy_tables
 from tests.support import assert_rows, at, read_records, run_sql, write_tables
 
-HELD_OUT = "md5(url) < '3'"
 JOBS = [
     learn_category_from_name,
     learn_price_from_attributes,
@@ -39,32 +38,24 @@ def log_error(estimate, actual):
 
 
 def test_categories_beat_guessing_the_commonest(spark, usual_dir):
-    products = f"""(
-        SELECT {URL} AS url, nullif({TOP_CATEGORY}, '') AS label FROM market_prices
-        WHERE url IS NOT NULL AND name IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY url ORDER BY created_at DESC, name, label) = 1
-    )"""
     result = learn_category_from_name(spark, usual_dir).toArrow()
-    asked = run_sql(usual_dir, f"FROM {products} WHERE {HELD_OUT} OR label IS NULL")
-    assert_rows(result.select(["url", "label"]), asked)
-    commonest = run_sql(usual_dir, f"SELECT mode(label) FROM {products} WHERE NOT {HELD_OUT}")[0][0].as_py()
+    assert_rows(result.select(["url", "label"]), run_sql(usual_dir, sql.PRODUCTS_TO_FILE))
+    commonest = run_sql(usual_dir, sql.COMMONEST_TRAINING_LABEL)[0][0].as_py()
     judged = result.to_pandas().dropna(subset="label")
     assert (judged.predicted != judged.label).mean() <= 0.5 * (judged.label != commonest).mean()
 
 
 def test_prices_beat_guessing_the_median(spark, usual_dir):
-    products = f"(SELECT url, {lower_median('price')} AS price FROM {priced()} GROUP BY url)"
     result = learn_price_from_attributes(spark, usual_dir).toArrow()
-    assert_rows(result.select(["url", "price"]), run_sql(usual_dir, f"FROM {products} WHERE {HELD_OUT}"))
-    median = run_sql(usual_dir, f"SELECT median(price) FROM {products} WHERE NOT {HELD_OUT}")[0][0].as_py()
+    assert_rows(result.select(["url", "price"]), run_sql(usual_dir, sql.PRODUCTS_TO_PRICE))
+    median = run_sql(usual_dir, sql.MEDIAN_TRAINING_PRICE)[0][0].as_py()
     prices = result["price"].to_numpy()
     assert log_error(result["predicted_price"].to_numpy(), prices) <= 0.7 * log_error(median, prices)
 
 
 def test_match_scores_separate_held_out_pairs(spark, usual_dir):
     result = learn_product_matches(spark, usual_dir).toArrow()
-    asked = "SELECT pair_id, is_match FROM match_labels WHERE pair_id % 5 = 0 OR is_match IS NULL"
-    assert_rows(result.select(["pair_id", "is_match"]), run_sql(usual_dir, asked))
+    assert_rows(result.select(["pair_id", "is_match"]), run_sql(usual_dir, sql.PAIRS_TO_SCORE))
     judged = result.drop_null().to_pandas()
     gaps = np.subtract.outer(judged.score[judged.is_match].to_numpy(), judged.score[~judged.is_match].to_numpy())
     assert (np.sign(gaps).mean() + 1) / 2 >= 0.85
@@ -72,17 +63,8 @@ def test_match_scores_separate_held_out_pairs(spark, usual_dir):
 
 
 def test_forecast_holds_up_against_the_last_price(spark, usual_dir, tmp_path):
-    expected = f"""
-        WITH daily AS (SELECT *, max(day) OVER () - 6 AS start FROM {DAILY}),
-        wanted AS (
-            SELECT url, start + CAST(unnest(range(7)) AS INTEGER) AS day, arg_max(price, daily.day) AS last_price
-            FROM daily WHERE daily.day < start GROUP BY url, start
-            HAVING count(*) >= 10 AND max(daily.day) >= start - 14
-        )
-        SELECT url, day, last_price, price FROM wanted LEFT JOIN daily USING (url, day)
-    """
     result = forecast_product_prices(spark, usual_dir, str(tmp_path)).toArrow()
-    assert_rows(result.drop_columns("forecast"), run_sql(usual_dir, expected))
+    assert_rows(result.drop_columns("forecast"), run_sql(usual_dir, sql.DAYS_TO_FORECAST))
     assert (result["forecast"].to_numpy() > 0).all()
     judged = result.drop_null().to_pandas()
     errors = float(log_error(judged.forecast, judged.actual)), float(log_error(judged.last_price, judged.actual))
@@ -91,14 +73,8 @@ def test_forecast_holds_up_against_the_last_price(spark, usual_dir, tmp_path):
 
 
 def test_segments_are_tight_clusters(spark, usual_dir):
-    expected = f"""
-        SELECT url, avg(CAST(step > 0 AS INTEGER)), avg(CAST(step < 0 AS INTEGER)),
-            count(*) FILTER (prev_price > price) / count(*)
-        FROM (SELECT *, price - lag(price) OVER (PARTITION BY url ORDER BY day) AS step FROM {DAILY})
-        GROUP BY url HAVING count(*) >= 10
-    """
     result = price_behaviour_segments(spark, usual_dir).toArrow()
-    assert_rows(result.drop_columns("segment"), run_sql(usual_dir, expected))
+    assert_rows(result.drop_columns("segment"), run_sql(usual_dir, sql.PRICE_BEHAVIOUR))
     points, segment = result.select(SHARES).to_pandas().to_numpy(), result["segment"].to_numpy()
     assert set(segment) == {0, 1, 2, 3}
     means = np.array([points[segment == number].mean(axis=0) for number in range(4)])

@@ -7,15 +7,17 @@ import uuid
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from shelftrail.plans.staging.feed_reports import records_with_lineage
 from shelftrail.plans.staging.stage import StagingArea
 from shelftrail.plans.warehouse import loads
 from shelftrail.plans.warehouse.history import DailyHistory, partitioned_history_write
+from shelftrail.plans.warehouse.sql import HISTORY_FOLDER_TOTALS
 from shelftrail.shops import MARKET
 from shelftrail.sources.commits import ReplaceTable
-from shelftrail.sources.jdbc import JdbcWarehouse
+from shelftrail.sources.jdbc import IncompleteLoad, JdbcWarehouse
 from shelftrail.sources.parquet import write_by_date
 from shelftrail.sources.tables import SCHEMAS, read_table
 from shelftrail.sources.warehouse import ParquetWarehouse
@@ -147,6 +149,22 @@ def test_failed_loads_raise_and_leave_the_table_as_it_was(spark, warehouse):
     assert_rows(warehouse.read("prices"), batch)
 
 
+@pytest.mark.parametrize("warehouse", ["database"], indirect=True)
+def test_rows_that_a_retried_task_inserted_twice_are_never_published(spark, warehouse, monkeypatch):
+    insert, doublings = DataFrameWriter.jdbc, [True, False, True, True, True]
+
+    def insert_as_if_retried(writer, url, table, mode, properties):
+        insert(writer, url, table, mode, properties)
+        if doublings.pop(0):
+            insert(writer, url, table, "append", properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", insert_as_if_retried)
+    warehouse.load(frame(spark, "price int", [(1,)]), "prices")
+    with pytest.raises(IncompleteLoad):
+        warehouse.load(frame(spark, "price int", [(2,)]), "prices")
+    assert_rows(warehouse.read("prices"), [(1,)])
+
+
 def test_a_dropped_column_does_not_come_back_with_its_old_values(spark, tmp_path):
     warehouse = ParquetWarehouse(spark, str(tmp_path))
     warehouse.load(frame(spark, "price int, note string", [(1, "old")]), "t")
@@ -186,12 +204,7 @@ def test_late_rows_rewrite_only_their_days_and_survive_a_stop(spark, tmp_path):
 
 def test_history_folders_hold_all_rows(spark, data_dir):
     report = partitioned_history_write(spark, data_dir).toArrow()
-    sql = """
-        SELECT strftime(created_at, '%Y'), strftime(created_at, '%m'), strftime(created_at, '%d'), count(*),
-            CAST(sum(price) AS BIGINT)
-        FROM market_prices GROUP BY ALL
-    """
-    assert_rows(report.select(range(5)), run_sql(data_dir, sql))
+    assert_rows(report.select(range(5)), run_sql(data_dir, HISTORY_FOLDER_TOTALS))
     for folder in report.to_pylist():
         assert folder["largest_file"] <= folder["row_count"] <= folder["files"] * folder["largest_file"]
 
