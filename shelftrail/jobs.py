@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from shelftrail.plans.assortment import packs, shelves
 from shelftrail.plans.cleaning import reshaping, rows, values
-from shelftrail.plans.extraction import export, pharmacy
+from shelftrail.plans.extraction import coverage, export, pharmacy
 from shelftrail.plans.learning import forecast, matches, segments
 from shelftrail.plans.learning import products as product_models
 from shelftrail.plans.marts import candidate, end_to_end, facts, incremental, unified, upsert
@@ -30,10 +30,12 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         export.extract_pharmacy_products,
         pharmacy.pharmacy_brand_dictionary,
         pharmacy.brand_match_weighted_score,
+        coverage.extraction_field_coverage,
     ),
     "Feeds and stored history": (
         feed_reports.feed_file_inventory,
         feed_reports.feed_schema_drift,
+        feed_reports.feed_current_prices,
         stored_history.partitioned_history_write,
         reporting.reporting_extract,
     ),
@@ -48,6 +50,7 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         end_to_end.feed_to_mart_run,
         upsert.fact_prices_upsert,
         unified.unified_fact_prices,
+        unified.dim_products_build,
         unified.product_price_ranges,
         unified.calendar_activity,
     ),
@@ -89,6 +92,7 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         promotions.discount_audit,
         promotions.promotion_spells,
         categories.top_price_movers,
+        categories.price_change_frequency,
         categories.category_tree_prices,
         categories.brand_month_dashboard,
         indexes.category_price_index,

@@ -37,15 +37,21 @@ def month_ends(observations: DataFrame) -> list[datetime.date]:
 
 
 def backfill(
-    mart: Mart, observations: DataFrame, shop: Shop, progress: Progress | None = None, grain: str = "day"
+    mart: Mart,
+    observations: DataFrame,
+    shop: Shop,
+    progress: Progress | None = None,
+    grain: str = "day",
+    redo: bool = False,
 ) -> list[datetime.date]:
     """Load the months that are not finished yet, oldest first, and return their first days.
 
     A month is recorded only after its facts are in. If the job stops in between, the month is loaded
-    again and the mart keeps out the rows it already has.
+    again and the mart keeps out the rows it already has. For the same reason ``redo``, which goes
+    over finished months too, adds only keys that have arrived since.
     """
     progress = progress or Progress(mart)
-    pending = [(last.replace(day=1), last) for last in month_ends(observations) if not progress.is_done(last)]
+    pending = [(last.replace(day=1), last) for last in month_ends(observations) if redo or not progress.is_done(last)]
     rows = normalised(observations, shop).dropna(subset="price")
     if pending:
         mart.load_dimensions(rows.where(within_days("created_at", pending[0][0], pending[-1][1])))

@@ -1,4 +1,4 @@
-"""The brand, category and calendar dimensions."""
+"""The brand, category, product and calendar dimensions."""
 
 from __future__ import annotations
 
@@ -29,6 +29,28 @@ def category_dimension(rows: DataFrame) -> DataFrame:
     return rows.select("category").distinct().select(F.md5("category").alias("category_hash"), "category", *levels)
 
 
+def product_dimension(rows: DataFrame) -> DataFrame:
+    """What each ``source``'s ``url_hash`` stands for, and when and how often the product was seen.
+
+    Name, sku, brand and category are those of the latest sighting, the greatest of them in a tie.
+    """
+    attributes = ["name", "sku", "brand", "category"]
+    states = rows.groupBy("url", "source", *attributes).agg(
+        F.min("created_at").alias("first_seen"), F.max("created_at").alias("last_seen"), F.count("*").alias("rows")
+    )
+    latest = F.max(F.struct("last_seen", *attributes))
+    products = states.groupBy("source", "url").agg(
+        latest["name"].alias("name"),
+        latest["sku"].alias("sku"),
+        F.md5(latest["brand"]).alias("brand_hash"),
+        F.md5(latest["category"]).alias("category_hash"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.sum("rows").alias("observations"),
+    )
+    return products.select(F.md5("url").alias("url_hash"), "*")
+
+
 def calendar_dimension(
     spark: SparkSession, first: datetime.date = CALENDAR_START, last: datetime.date = CALENDAR_END
 ) -> DataFrame:

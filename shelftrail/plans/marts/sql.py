@@ -142,3 +142,13 @@ dim_categories AS (SELECT DISTINCT category_hash, trim(category, ' ') AS categor
 dim_dates AS (SELECT date_id FROM ({CALENDAR_ACTIVITY}))
 SELECT *, failures = 0 AS passed FROM ({" UNION ALL ".join(_TESTS)}) tests (table_name, column_name, test, failures)
 """
+
+PRODUCT_DIMENSION = f"""
+SELECT url_hash, source, url, name, sku, brand_hash, category_hash, min(created_at) OVER product AS first_seen,
+    created_at AS last_seen, count(*) OVER product AS observations
+FROM {keyed(BOTH_SHOPS, MIDNIGHT)} WHERE url IS NOT NULL AND created_at >= TIMESTAMP '2020-01-01'
+WINDOW product AS (PARTITION BY source, url)
+QUALIFY row_number() OVER (
+    PARTITION BY source, url ORDER BY created_at DESC, name DESC, sku DESC, trim(brand, ' ') DESC, trim(path, ' ') DESC
+) = 1
+"""

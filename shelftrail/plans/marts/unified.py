@@ -7,8 +7,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelftrail.plans.marts.dimensions import brand_dimension, calendar_dimension, category_dimension
+from shelftrail.plans.marts.dimensions import brand_dimension, calendar_dimension, category_dimension, product_dimension
 from shelftrail.plans.marts.facts import TIES, latest_prices, normalised, with_dimensions
+from shelftrail.plans.observations import dated
 from shelftrail.session import output_folder, run_together, shuffle_partitions
 from shelftrail.shops import WAREHOUSE_SHOPS
 from shelftrail.sources.parquet import save_clustered, store, write_parquet
@@ -50,6 +51,15 @@ def unified_fact_prices(spark: SparkSession, data_dir: str, output_dir: str | No
     return write_unified_mart(_read_normalised(spark, data_dir), output_folder(spark, output_dir))
 
 
+def dim_products_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store a product dimension for both shops, to give the facts' URL hashes names; see :func:`product_dimension`.
+
+    Only sightings with a real time count.
+    """
+    products = product_dimension(dated(_read_normalised(spark, data_dir)))
+    return store(products, f"{output_folder(spark, output_dir)}/dim_products")
+
+
 def product_price_ranges(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str | None = None
 ) -> DataFrame:

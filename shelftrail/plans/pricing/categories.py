@@ -12,7 +12,7 @@ from shelftrail.operators.days import within_days
 from shelftrail.operators.dedup import latest_per_key, latest_state
 from shelftrail.operators.medians import median_by_key, short_median
 from shelftrail.plans.marts.dimensions import CALENDAR_END, CALENDAR_START
-from shelftrail.plans.observations import current_top_categories, daily_prices, priced
+from shelftrail.plans.observations import by_day, current_top_categories, daily_prices, priced
 from shelftrail.session import checkpoint, output_folder
 from shelftrail.sources.parquet import store
 from shelftrail.sources.tables import read_prices
@@ -51,6 +51,25 @@ def price_movers(observations: DataFrame, event_day: datetime.date, span_days: i
     )
 
 
+def change_frequency(observations: DataFrame) -> DataFrame:
+    """Per top category and month, how many of the ``steps`` from a product's day to its next were changes.
+
+    Inflation shows first as more frequent rises, before it shows in their size.
+    """
+    change = F.col("price") - F.lag("price").over(by_day())
+    steps = daily_prices(observations).withColumn("change", change).where(F.isnotnull("change"))
+    counts = (
+        steps.join(current_top_categories(observations), "url")
+        .groupBy("top_category", F.trunc("day", "month").alias("month"))
+        .agg(
+            F.count("*").alias("steps"),
+            F.count_if(F.col("change") > 0).alias("rises"),
+            F.count_if(F.col("change") < 0).alias("falls"),
+        )
+    )
+    return counts.withColumn("change_share", (F.col("rises") + F.col("falls")) / F.col("steps"))
+
+
 def category_tree(observations: DataFrame) -> DataFrame:
     """The current prices under every node of the category tree, however deep.
 
@@ -118,6 +137,11 @@ def top_price_movers(
     return price_movers(read_prices(spark, data_dir), event_day, span_days, top)
 
 
+def price_change_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how often marketplace prices change, per top category and month; see :func:`change_frequency`."""
+    return change_frequency(read_prices(spark, data_dir))
+
+
 def category_tree_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise current prices at every node of the marketplace's category tree; see :func:`category_tree`."""
     return category_tree(read_prices(spark, data_dir))

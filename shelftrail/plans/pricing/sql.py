@@ -134,6 +134,14 @@ SELECT day, count(*) AS categories, count(*) FILTER (priced_on < day) AS carried
 FROM basket GROUP BY day
 """
 
+CHANGE_FREQUENCY = f"""
+SELECT top_category, CAST(date_trunc('month', day) AS DATE) AS month, count(*) AS steps,
+    count(*) FILTER (price > previous) AS rises, count(*) FILTER (price < previous) AS falls,
+    avg(CAST(price <> previous AS INTEGER)) AS change_share
+FROM (SELECT *, lag(price) OVER (PARTITION BY url ORDER BY day) AS previous FROM {DAILY})
+JOIN {_CURRENT_TOP_CATEGORY} USING (url) WHERE previous IS NOT NULL GROUP BY ALL
+"""
+
 PROMOTION_PERIODS = f"""
 WITH days AS (
     SELECT *, coalesce(prev_price > price, false) AS is_promoted FROM {DAILY}

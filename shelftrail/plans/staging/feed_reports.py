@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from shelftrail.functions.documents import json_type, parse_object_array
 from shelftrail.operators.columns import with_load_time
+from shelftrail.operators.dedup import latest_per_key
+from shelftrail.plans.feed_typing import with_typed_fields
+from shelftrail.plans.observations import priced
 from shelftrail.session import checkpoint
 from shelftrail.shops import ALL_SHOPS
 from shelftrail.sources.landing import FeedFolder, describe_archive, feed_records, parse_feed_files, shop_folders
@@ -28,6 +31,17 @@ def records_with_lineage(spark: SparkSession, landing_dir: str, sources: Iterabl
     return with_load_time(records)
 
 
+def current_feed_prices(archive: DataFrame) -> DataFrame:
+    """Each product's latest positive price in the sound feed files, with the file that brought it.
+
+    This covers every shop that has a feed, also those that have no warehouse table.
+    """
+    parsed = parse_feed_files(describe_archive(archive), COMMON_FIELDS)
+    records = priced(with_typed_fields(feed_records(parsed, COMMON_FIELDS, "source", "file_path")))
+    latest = latest_per_key(records, ["url", "source"], ["price", "name", "file_path"])
+    return latest.select("source", "url", "name", "price", "created_at", "file_path")
+
+
 def file_inventory(archive: DataFrame) -> DataFrame:
     """Per shop and file date, how many feed files arrived, sound or not, how large they are and when."""
     sized = describe_archive(archive).withColumn("bytes", F.octet_length("content"))
@@ -80,3 +94,8 @@ def feed_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the fields of each shop's feed files to catch crawler changes; see :func:`field_profile`."""
     return field_profile(read_payloads(spark, data_dir, "feed_files"))
+
+
+def feed_current_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the current prices of all shops straight from their feed files; see :func:`current_feed_prices`."""
+    return current_feed_prices(read_payloads(spark, data_dir, "feed_files"))

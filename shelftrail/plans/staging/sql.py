@@ -1,5 +1,7 @@
 """What the reports on feed files must return, in DuckDB SQL."""
 
+from shelftrail.plans.sql import FEED_PRICE, FEED_TIME, URL
+
 FEED_FILES = r"""(
     SELECT *, split_part(file_name, '-', 1) AS file_date,
         CASE WHEN len([e FOR e IN elements IF json_type(e) = 'OBJECT']) = len(elements) THEN elements END AS records
@@ -33,3 +35,15 @@ SELECT source, field,
     min(modified_at) AS first_seen, max(modified_at) AS last_seen
 FROM fields GROUP BY ALL
 """
+
+CURRENT_FEED_PRICES = f"""
+WITH raw AS (
+    SELECT source, file_path, r ->> 'item_url' AS item_url, r ->> 'name' AS name, r ->> 'price' AS price,
+        r ->> 'created_at' AS created_at
+    FROM {FEED_RECORDS}
+), typed AS (
+    SELECT source, {URL} AS url, name, {FEED_PRICE} AS price, {FEED_TIME} AS created_at, file_path FROM raw
+)
+SELECT * FROM typed WHERE url IS NOT NULL AND price > 0 AND created_at >= TIMESTAMP '2020-01-01'
+QUALIFY row_number() OVER (PARTITION BY source, url ORDER BY created_at DESC, price, name, file_path) = 1
+"""

@@ -9,8 +9,10 @@ import pytest
 
 from shelftrail.functions.weighted_ratio import comparable, weighted_ratio
 from shelftrail.plans.extraction import export, pharmacy
+from shelftrail.plans.extraction.coverage import extraction_field_coverage
 from shelftrail.plans.quality.crawl_checks import pagination_walk
 from shelftrail.sources.feeds import write_feed
+from shelftrail.sources.tables import read_table
 from tests import brute_force
 from tests.support import assert_rows, at, frame, read_records, rows, write_tables
 
@@ -161,6 +163,31 @@ def test_skipped_cards_are_counted_and_reported(spark, tmp_path):
     assert_rows(skipped, [(1, 1, "no_link"), (1, 2, "no_price"), (2, None, "no_products"), (3, None, "no_products")])
 
 
+def test_a_renamed_class_shows_in_the_field_coverage(spark, tmp_path):
+    def page(*price_classes):
+        cards = (f"<article class=c-prd><a class=core href=/a><div class={name}>5</article>" for name in price_classes)
+        return "<section class=card>" + "".join(cards)
+
+    later = at("2024-11-25 12:00")
+    pages = [(1, 1, "u", NOON, page("prc", "prc")), (2, 1, "u", later, page("prc", "cost")), (3, 1, "u", later, None)]
+    report = extraction_field_coverage(spark, write_tables(tmp_path, market_pages=pages))
+    expected = [("market", NOON.date(), "price", 2, 2, 1.0), ("market", later.date(), "price", 2, 1, 0.5)]
+    assert_rows(report.where("field = 'price'"), expected)
+
+
+def test_field_coverage_counts_what_extraction_finds(spark, data_dir):
+    found, filled = Counter(), Counter()
+    for source, extraction in export.EXTRACTIONS.items():
+        parse = pharmacy.pharmacy_cards if source == "pharmacy" else extraction.parse
+        for product in parse(read_table(spark, data_dir, extraction.table)).toArrow().to_pylist():
+            for field in product.keys() & extraction.shop.feed_fields.keys() - {"created_at"}:
+                key = source, product["created_at"].date(), field
+                found[key] += product["position"] is not None
+                filled[key] += product["position"] is not None and product[field] not in (None, "")
+    expected = [(*key, count, filled[key], filled[key] / count) for key, count in found.items() if count]
+    assert_rows(extraction_field_coverage(spark, data_dir), expected)
+
+
 def test_pharmacy_without_brand_lists_leaves_brands_null(spark, tmp_path):
     card = "<div class=col-sm-4><h2 class=prd-titlel><a title='Syrup'></a></h2><div class=price></div></div>"
     responses = [

@@ -27,6 +27,7 @@ CASES = [
     (export.extract_grocer_products, extraction_sql.GROCER_PRODUCT_RECORDS),
     (feed_reports.feed_file_inventory, staging_sql.FILE_INVENTORY),
     (feed_reports.feed_schema_drift, staging_sql.FIELD_PROFILE),
+    (feed_reports.feed_current_prices, staging_sql.CURRENT_FEED_PRICES),
     (reporting.reporting_extract, warehouse_sql.LATEST_PRODUCT_RECORDS),
     (facts.stg_prices_day, marts_sql.NEWEST_DAY_PRICES),
     (facts.stg_prices_exact, marts_sql.NEWEST_DAY_PRICES_BY_SECOND),
@@ -38,6 +39,7 @@ CASES = [
     (end_to_end.feed_to_mart_run, marts_sql.DESCRIBED_FEED_FACT),
     (upsert.fact_prices_upsert, marts_sql.MERGED_DAILY_PRICES),
     (unified.unified_fact_prices, marts_sql.UNIFIED_FACT),
+    (unified.dim_products_build, marts_sql.PRODUCT_DIMENSION),
     (unified.product_price_ranges, marts_sql.PRODUCT_PRICE_RANGES),
     (unified.calendar_activity, marts_sql.CALENDAR_ACTIVITY),
     (reshaping.affix_columns, cleaning_sql.TAGGED_COLUMNS),
@@ -70,6 +72,7 @@ CASES = [
     (promotions.discount_audit, pricing_sql.DISCOUNT_VERDICTS),
     (promotions.promotion_spells, pricing_sql.PROMOTION_PERIODS),
     (categories.top_price_movers, pricing_sql.TOP_MOVERS),
+    (categories.price_change_frequency, pricing_sql.CHANGE_FREQUENCY),
     (categories.category_tree_prices, pricing_sql.CATEGORY_TREE),
     (categories.brand_month_dashboard, pricing_sql.BRAND_MONTHS),
     (indexes.category_price_index, pricing_sql.CHAINED_INDEX),

@@ -47,6 +47,15 @@ def test_backfill_resumes_after_a_half_written_month(spark, messy_dir, tmp_path)
     assert_rows(mart.described_facts().select(columns), expected)
 
 
+def test_a_finished_month_takes_late_rows_only_when_redone(spark, tmp_path):
+    mart, early = Mart(spark, str(tmp_path)), [(at("9999-12-31 23:59:59.999999"), "a", 1, "X", "c")]
+    backfill(mart, frame(spark, OBSERVATIONS, early), MARKET)
+    with_late_row = frame(spark, OBSERVATIONS, [*early, (at("9999-12-01"), "b", 2, "Y", "c")])
+    assert backfill(mart, with_late_row, MARKET) == []
+    backfill(mart, with_late_row, MARKET, redo=True)
+    assert_rows(mart.described_facts().select("price", "brand"), [(1, "X"), (2, "Y")])
+
+
 def test_merge_keeps_old_readers_consistent_and_can_be_repeated(spark, tmp_path):
     schema = "url string, created_at timestamp_ntz, price int"
     early, late, other_day = at("2024-11-30 09:00"), at("2024-11-30 10:00"), at("2024-11-01")
