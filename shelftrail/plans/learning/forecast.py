@@ -28,7 +28,9 @@ MAX_SILENCE_DAYS = 14
 
 # A situation's lesson is trusted only if it rests on this many replayed days.
 _MIN_EXAMPLES = 30
+
 _OLD_PROMOTION_DAYS = 21
+_MISREAD_FACTOR = 2
 
 # The last price, the median of the last three, and the median of the last three outside promotions.
 _CANDIDATES = ["last_price", "steady_price", "shelf_price"]
@@ -80,11 +82,12 @@ def _cases(histories: DataFrame, week_start: Column) -> DataFrame:
     week = F.when(is_followed, F.sequence(F.lit(0), F.lit(HORIZON_DAYS - 1)))
     days = states.withColumn("offset", F.explode(week)).withColumn("day", F.date_add("start", "offset"))
     age = F.least(F.datediff("day", "promoted_since"), F.lit(_OLD_PROMOTION_DAYS))
+    is_near = (F.col("last_price") / F.col("steady_price")).between(1 / _MISREAD_FACTOR, _MISREAD_FACTOR)
     return days.withColumns(
         {
             "shelf_price": F.coalesce("shelf_price", "steady_price"),
-            "is_confirmed": F.col("last_price") == F.col("steady_price"),
-            "is_far_off": ~(F.col("last_price") / F.col("steady_price")).between(0.5, 2),
+            "is_confirmed": F.col("last_price").eqNullSafe(F.col("steady_price")),
+            "is_far_off": ~is_near.eqNullSafe(True),
             "promotion_age": F.when(F.isnotnull("promoted_since"), age).otherwise(0),
             "actual": F.get("prices", F.array_position("days", F.col("day")).cast("int") - 1),
         }
