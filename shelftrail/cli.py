@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import argparse
+import dataclasses
 import datetime
 import inspect
+import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
@@ -19,13 +21,13 @@ from shelftrail.plans.marts.backfill import backfill
 from shelftrail.plans.marts.facts import GRAINS
 from shelftrail.plans.marts.incremental import load_newest_day
 from shelftrail.plans.marts.store import Mart
-from shelftrail.plans.staging.stage import StagingArea
+from shelftrail.plans.staging.stage import StagingArea, describe_shop
 from shelftrail.plans.warehouse.history import DailyHistory
 from shelftrail.plans.warehouse.loads import load_day, load_everything
 from shelftrail.session import build_session
 from shelftrail.shops import ALL_SHOPS, WAREHOUSE_SHOPS, Shop, choose_shops, read_shops
 from shelftrail.sources.jdbc import URL_VARIABLE, JdbcWarehouse
-from shelftrail.sources.landing import FeedFolder
+from shelftrail.sources.landing import FeedFolder, shop_folders
 from shelftrail.sources.parquet import write_parquet
 from shelftrail.sources.warehouse import LOAD_MODES, ParquetWarehouse, Warehouse
 from shelftrail.streaming.categories import CrawlSessions, DailyCategoryStats
@@ -120,6 +122,12 @@ def _extract(spark: SparkSession, options: argparse.Namespace) -> None:
     extract_all_shops(spark, options.data, options.output, options.shop or ())
 
 
+def _describe(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Print shop definitions for --config, inferred from the landing folder's feed files."""
+    names = options.shop or shop_folders(spark, options.landing)
+    print(json.dumps([dataclasses.asdict(describe_shop(spark, options.landing, name)) for name in names], indent=2))
+
+
 def _stage(spark: SparkSession, options: argparse.Namespace) -> None:
     """Clean the landing folder's feed files into Parquet, for one date or all."""
     StagingArea(spark, options.staging).stage_landing(options.landing, _shops(spark, options), options.date)
@@ -205,6 +213,7 @@ _COMMANDS: dict[str, tuple[Callable, str]] = {
     "jobs": (_list_jobs, ""),
     "run": (_run, "job --data --output --set"),
     "extract": (_extract, "--data --output --shop"),
+    "describe": (_describe, "--landing --shop"),
     "stage": (_stage, "--landing --staging --date --shop --config"),
     "load": (_load, "--staging --warehouse --mode --shop --config"),
     "append": (_append, "--staging --warehouse --date --shop --config"),

@@ -7,8 +7,10 @@ apart. Texts of unlike length are compared by their best-fitting stretch, at a d
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from difflib import SequenceMatcher
+from itertools import accumulate
+from operator import sub
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -23,6 +25,8 @@ _WORD_VIEW_WEIGHT = 0.95
 _STRETCH_FROM, _STRETCH_WEIGHT = 1.5, 0.9
 _TINY_STRETCH_ABOVE, _TINY_STRETCH_WEIGHT = 8, 0.6
 
+Measure = Callable[[str, str], int]
+
 
 def comparable(text: str) -> str:
     """Lower-cased text with spaces for punctuation and without accented Latin-1 letters."""
@@ -54,27 +58,34 @@ def _word_views(name: str, brand: str) -> set[tuple[str, str]]:
     return {view for view in (in_order, (core, left), (core, right), (left, right)) if all(view)}
 
 
-def weighted_ratio(name: str, brand: str) -> int:
+def weighted_ratio(name: str, brand: str, whole: Measure = _whole, stretch: Measure = _best_stretch) -> int:
     """The score of two :func:`comparable` texts."""
     if not name or not brand:
         return 0
     weight = _stretch_weight(name, brand)
-    measure = _best_stretch if weight else _whole
+    measure = stretch if weight else whole
     by_words = max(measure(*view) for view in _word_views(name, brand)) * _WORD_VIEW_WEIGHT
-    discounted = max(_best_stretch(name, brand), by_words) * weight if weight else by_words
-    return round(max(_whole(name, brand), discounted))
-
-
-def score_ceiling(name: str, brand: str) -> float:
-    """A cheap upper bound of the score: long matches need shared pairs of adjacent characters."""
-    name_words, brand_words = set(name.split()), set(brand.split())
-    if not name or not brand or name_words & brand_words:
-        return 100
-    shared_pairs = sum(" " in pair or pair in name for pair in map(str.__add__, brand, brand[1:]))
-    density = (shared_pairs + 1) / min(len(" ".join(name_words)), len(" ".join(brand_words)))
-    any_view = min(200 * (1 + density) / (3 + density), 100)
-    by_length = 200 * min(len(name), len(brand)) / (len(name) + len(brand))
-    return max(min(any_view, by_length), any_view * (_stretch_weight(name, brand) or 1)) + 1
+    discounted = max(stretch(name, brand), by_words) * weight if weight else by_words
+    return round(max(whole(name, brand), discounted))
+
+
+def _whole_ceiling(one: str, other: str) -> int:
+    common = sum(min(one.count(letter), other.count(letter)) for letter in set(other))
+    return round(100 * (2 * common / (len(one) + len(other))))
+
+
+def _stretch_ceiling(one: str, other: str) -> int:
+    short, long = sorted((one, other), key=len)
+    size = len(short)
+    # How many of the last 0, 1, 2, ... characters occur in the short text. The last stretches are cut short.
+    hits = list(accumulate(map(short.__contains__, reversed(long)), initial=0))
+    full = max(map(sub, hits[size:], hits)) / size
+    return round(100 * max(full, *(2 * hits[length] / (size + length) for length in range(size))))
+
+
+def score_ceiling(name: str, brand: str) -> int:
+    """A cheap upper bound: the score if characters matched whatever their order."""
+    return weighted_ratio(name, brand, _whole_ceiling, _stretch_ceiling)
 
 
 def _can_reach(name: str, brand: str, score: int) -> bool:

@@ -13,13 +13,16 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    """The session runs in a zone with daylight saving time, since no result may depend on the zone."""
+    """The session runs in a zone with daylight saving time, since no result may depend on the zone.
+
+    As on a cluster, a task that fails is tried again.
+    """
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "6g",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -59,6 +59,17 @@ def test_a_new_shop_needs_only_configuration(spark, tmp_path):
         assert_rows(table.select("seen_at", "item_name"), [(at("2001-01-01 01:01:01"), "Bun")])
 
 
+def test_a_described_shop_is_staged_with_all_its_fields(spark, tmp_path, capsys):
+    record = {"created_at": " 2024-11-24 12:00:00", "itemName": " Bun ", "stockLeft": 3, "maker": {"town": "Zor"}}
+    feeds = {"bakery/20241124-001.json": json.dumps([record], indent=1), "bakery/20241124-002.json": '[{"cut'}
+    landing = write_files(tmp_path / "landing", feeds)
+    run(spark, f"describe --landing {landing}")
+    write_files(tmp_path, {"shops.json": capsys.readouterr().out})
+    run(spark, f"stage --landing {landing} --staging {tmp_path}/staging --config {tmp_path}/shops.json")
+    staged = spark.read.parquet(f"{tmp_path}/staging/bakery").select("created_at", "item_name", "stock_left", "maker")
+    assert_rows(staged, [(NOON, "Bun", 3, '{"town":"Zor"}')])
+
+
 def test_arriving_observations_are_archived_once_and_streamed(spark, tmp_path):
     frame(spark, OBSERVATION_SCHEMA, [(NOON, NOON, "u", "Zorvan", "Food", 5, None)]).write.parquet(f"{tmp_path}/in")
     for _ in range(2):

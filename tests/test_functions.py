@@ -1,6 +1,8 @@
 """Column expressions on hand-picked values. The damaged JSON and HTML is made up for these tests."""
 
+import random
 from decimal import Decimal
+from xml.etree import ElementTree
 
 import pytest
 from hypothesis import given, settings
@@ -91,6 +93,28 @@ def test_picks_stay_inside_their_block_and_decode_only_whole_entities(spark):
     assert links == ["/x?a=1&copy=2&b='é", None, ""]
 
 
+def test_random_well_formed_pages_are_read_like_xml(spark):
+    chance = random.Random(8)
+
+    def element(depth):
+        node = ElementTree.Element(chance.choice(["div", "span", "section"]))
+        node.set("title", chance.choice(["a > b", "it's", "<!-- & -->"]))
+        node.set("class", chance.choice(["b", "x b", "bx"]))
+        node.text, node.tail = chance.choices(["", " ", "é & <b>", "&amp;"], k=2)
+        node.extend(element(depth - 1) for _ in range(chance.randrange(depth + 1)))
+        return node
+
+    def picked(block):
+        blocks_inside = (node for node in block.iterfind(".//span") if "b" in node.get("class").split())
+        return {"text": "".join(block.itertext()), "title": next((node.get("title") for node in blocks_inside), None)}
+
+    trees = [element(4) for _ in range(100)]
+    pages = [ElementTree.tostring(tree, "unicode", short_empty_elements=False) for tree in trees]
+    picks = {"text": Pick(), "title": Pick("span.b", "title")}
+    expected = [[picked(node) for node in tree.iter("div") if "b" in node.get("class").split()] for tree in trees]
+    assert evaluate(spark, lambda html: select_blocks(html, "div.b", picks), pages) == expected
+
+
 @pytest.mark.parametrize(
     ("name", "brand", "score"),
     [

@@ -4,6 +4,7 @@ import datetime
 import itertools
 import random
 import statistics
+from collections import Counter
 from fractions import Fraction
 
 import pytest
@@ -29,6 +30,18 @@ def test_salted_join_equals_the_plain_join(spark):
     assert_rows(join_summary(df, summary, ["key"], "size", rows_per_task=7), df.join(summary, "key"))
 
 
+def test_salted_join_shares_a_hot_key_among_tasks(spark):
+    df = spark.range(3000).selectExpr("id", "if(id < 2000, -1, id) AS key")
+    summary = df.groupBy("key").agg(F.count("*").alias("size")).hint("merge")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        joined = join_summary(df, summary, ["key"], "size", rows_per_task=50)
+        tasks = Counter(rows(joined.select(F.spark_partition_id())))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert max(tasks.values()) < 1000
+
+
 @pytest.mark.parametrize(("max_bytes", "strategy"), [(10_000, "BroadcastHashJoin"), (100, "SortMergeJoin")])
 def test_only_a_lookup_within_its_limit_is_broadcast(spark, max_bytes, strategy):
     lookup = spark.range(40).selectExpr("id AS key", "repeat('x', 20) AS text")

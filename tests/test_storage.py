@@ -6,6 +6,7 @@ import uuid
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from shelftrail.plans.warehouse.history import DailyHistory, partitioned_history
 from shelftrail.plans.warehouse.sql import HISTORY_FOLDER_TOTALS
 from shelftrail.shops import MARKET
 from shelftrail.sources.commits import ReplaceTable
+from shelftrail.sources.feeds import write_text_files
+from shelftrail.sources.insert_only import InsertOnlyTable
 from shelftrail.sources.jdbc import IncompleteLoad, JdbcWarehouse
 from shelftrail.sources.parquet import write_by_date
 from shelftrail.sources.tables import SCHEMAS, read_table
@@ -202,6 +205,30 @@ def test_late_rows_rewrite_only_their_days_and_survive_a_stop(spark, tmp_path):
     assert len(list(tmp_path.glob("*/day=2024-11-01"))) == 1
 
 
+def test_tasks_that_fail_after_writing_files_double_nothing(spark, tmp_path):
+    def fail_at_the_end_of_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise InterruptedError("the executor was lost")
+
+    texts = spark.range(6, numPartitions=2).selectExpr("concat('market/', id) AS file_path", "string(id) AS content")
+    flaky = texts.mapInArrow(fail_at_the_end_of_the_first_attempt, texts.schema)
+    write_text_files(flaky, f"{tmp_path}/landing")
+    written = [(path.name, path.read_text()) for path in tmp_path.glob("landing/*/*")]
+    assert sorted(written) == [(str(number), str(number)) for number in range(6)]
+
+    table = InsertOnlyTable(spark, f"{tmp_path}/table", "file_path string, content string", "file_path")
+    for _ in range(2):
+        table.insert_unseen(flaky)
+    assert_rows(table.read(), texts)
+
+
+def test_a_file_path_cannot_lead_out_of_its_folder(spark, tmp_path):
+    with pytest.raises(SPARK_FAILURE, match="leads out of"):
+        write_text_files(frame(spark, "file_path string, content string", [("../out", "")]), f"{tmp_path}/landing")
+    assert list(tmp_path.rglob("*")) == [tmp_path / "landing"]
+
+
 def test_history_folders_hold_all_rows(spark, data_dir):
     report = partitioned_history_write(spark, data_dir).toArrow()
     assert_rows(report.select(range(5)), run_sql(data_dir, HISTORY_FOLDER_TOTALS))
