@@ -13,7 +13,7 @@ from shelftrail.session import checkpoint
 
 
 def join_as_of(
-    probes: DataFrame, facts: DataFrame, keys: Sequence[str], time: str, bucket_seconds: int = 3600
+    probes: DataFrame, facts: DataFrame, keys: Sequence[str], time: str, bucket_seconds: int = 60
 ) -> DataFrame:
     """Add to each probe ``known``: a struct of its key's latest fact at or before its time, or null.
 

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, HashingTF, IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +16,10 @@ from shelftrail.plans.observations import priced
 from shelftrail.session import checkpoint
 from shelftrail.sources.tables import read_prices
 
-# Both models have a fixed number of weights, so their size doesn't grow with the data.
-HASHED_WORDS = 2**15
+# A word's reliability is damped as if it had this many more products in other categories.
+_WORD_PRIOR = 1
+
+# The price regression has a weight for this many terms, so its size doesn't grow with the data.
 PRICE_TERMS = 400
 
 UNITS = ("g", "ml", "pcs")
@@ -32,26 +33,42 @@ def is_held_out(url: Column | str) -> Column:
     return F.substring(F.md5(url), 1, 1).isin("0", "1", "2")
 
 
+def word_evidence(products: DataFrame) -> DataFrame:
+    """For each ``word``: the category it most often has in training, how reliably, and in how many names it is.
+
+    ``products`` has each name's ``words`` and a ``training_label`` that is null where it must not be learned.
+    """
+    counts = products.withColumn("word", F.explode("words")).groupBy("word", "training_label").count()
+    examples = F.when(F.isnotnull("training_label"), F.col("count"))
+    return counts.groupBy("word").agg(
+        F.max_by("training_label", F.struct(examples, "training_label")).alias("predicted"),
+        (F.max(examples) / (F.sum(examples) + _WORD_PRIOR)).alias("reliability"),
+        F.sum("count").alias("names"),
+    )
+
+
 def predicted_categories(observations: DataFrame) -> DataFrame:
-    """The top category of held-out and unfiled products, by naive Bayes over the words of their names.
+    """The top category of held-out and unfiled products, as the most reliable word of the name suggests.
 
-    Each product counts as it was last seen. ``label`` is its stated category, to judge the model by.
+    This is a decision list (Yarowsky, 1994). The model is a table, so any number of words and
+    categories fit. Each product counts as it was last seen; ``label`` is its stated category.
     """
     listings = observations.where(F.isnotnull("item_url") & F.isnotnull("name")).withColumns(
         {"url": product_url("item_url"), "label": empty_to_null(top_category("category"))}
     )
-    products = checkpoint(latest_state(listings, ["url"], ["name", "label"]).withColumn("terms", word_set("name")))
-    is_asked = is_held_out("url") | F.isnull("label")
-    training, asked = products.where(~is_asked), products.where(is_asked)
-
-    indexer = StringIndexer(inputCol="label", outputCol="label_no").fit(training)
-    labels = indexer.labels
-    if len(labels) < 2:
-        return asked.select("url", "label", F.lit(labels[0] if labels else None).cast("string").alias("predicted"))
-    encoder = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_WORDS, binary=True)
-    model = NaiveBayes(labelCol="label_no", smoothing=0.1).fit(indexer.transform(encoder.transform(training)))
-    to_label = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
-    return to_label.transform(model.transform(encoder.transform(asked))).select("url", "label", "predicted")
+    # Every name also has the empty word, which suggests the commonest category where no other is known.
+    products = checkpoint(
+        latest_state(listings, ["url"], ["name", "label"]).select(
+            "url",
+            "label",
+            F.when(~is_held_out("url"), F.col("label")).alias("training_label"),
+            F.array_append(word_set("name"), "").alias("words"),
+        )
+    )
+    asked = products.where(F.isnull("training_label")).select("url", "label", F.explode("words").alias("word"))
+    suggestions = join_summary(asked, word_evidence(products), ["word"], "names")
+    most_reliable = F.max_by("predicted", F.struct("reliability", "predicted"))
+    return suggestions.groupBy("url", "label").agg(most_reliable.alias("predicted"))
 
 
 def _priced_products(observations: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftrail.functions.text import product_url, top_category
@@ -21,6 +21,7 @@ QUANTILE_ACCURACY = 2000
 
 # With this many counters a frequency is too high by less than 0.05% of all rows, and never too low.
 FREQUENCY_COUNTERS = 6000
+_MERGE_GROUPS = 512
 
 
 def daily_product_sketches(observations: DataFrame) -> DataFrame:
@@ -54,19 +55,20 @@ def price_quantiles(observations: DataFrame) -> DataFrame:
 def frequent_values(values: DataFrame, min_percent: float = 1.0) -> DataFrame:
     """Of each text column, the non-null values that hold at least ``min_percent`` of the rows.
 
-    One pass keeps a fixed number of counters per column, which cannot miss such a value.
+    One pass keeps a fixed number of counters per column, which cannot miss such a value. The tasks'
+    counters are merged in two steps, so that no task has to take in those of all others.
     """
-    most = F.lit(math.ceil(200 / min_percent))
-    commonest = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.call_function("approx_top_k", F.col(name), most, F.lit(FREQUENCY_COUNTERS)).alias("commonest"),
-        )
-        for name in values.columns
-    ]
+    counters = F.lit(FREQUENCY_COUNTERS)
+    sketches = [F.call_function("approx_top_k_accumulate", name, counters).alias(name) for name in values.columns]
+    merged = F.call_function("approx_top_k_combine", "sketch", counters)
+    commonest = F.call_function("approx_top_k_estimate", merged, F.lit(math.ceil(200 / min_percent)))
     return (
-        values.agg(F.count("*").alias("total_rows"), F.array(*commonest).alias("columns"))
-        .select("total_rows", F.inline("columns"))
+        values.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("merge_group")
+        .agg(F.count("*").alias("row_count"), *sketches)
+        .unpivot("row_count", values.columns, "column_name", "sketch")
+        .groupBy("column_name")
+        .agg(commonest.alias("commonest"), F.sum("row_count").alias("total_rows"))
         .select("column_name", F.inline("commonest").alias("value", "estimate"), "total_rows")
         .where(F.isnotnull("value") & (100 * F.col("estimate") >= min_percent * F.col("total_rows")))
     )
