@@ -33,7 +33,8 @@ class Progress:
 def month_ends(observations: DataFrame) -> list[datetime.date]:
     """The last day of every month that has a priced observation of a known product, oldest first."""
     usable = observations.dropna(subset=["item_url", "price"])
-    return sorted(usable.agg(F.collect_set(F.last_day(F.to_date("created_at")))).first()[0])
+    months = usable.select(F.last_day(F.to_date("created_at"))).distinct()
+    return sorted(last for (last,) in months.collect())
 
 
 def backfill(

@@ -97,6 +97,8 @@ def write_feed(
 
 def _refuse_surplus_files(records: DataFrame, folder: str, records_per_file: int) -> None:
     """Stop before anything is written if a day already has more files than it would get now."""
+    if not files.exists(records.sparkSession, folder):
+        return
     per_day = records.groupBy(F.to_date("created_at").alias("day")).count()
     last_files = per_day.select(as_file_date("day"), F.ceil(F.col("count") / records_per_file))
     for date, last in last_files.collect():
