@@ -7,6 +7,7 @@ inside an expression that returns only the winner; name-brand pairs never become
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,7 @@ from shelftrail.functions.reuse import computed_once
 from shelftrail.functions.text import spaced_words
 from shelftrail.functions.weighted_ratio import best_weighted
 from shelftrail.operators.skew import join_summary
-from shelftrail.session import checkpoint, concurrently
+from shelftrail.session import checkpoint, concurrently, shuffle_partitions
 
 # A dictionary is cut into blocks of about this many bytes; a usual one is a single block.
 BLOCK_BYTES = 256 * 1024
@@ -101,26 +102,29 @@ def _score_pieces(pieces: DataFrame, entries: DataFrame, blocks: int) -> DataFra
 def _with_dictionary(items: DataFrame, item: str, entries: DataFrame, blocks: int, on: Sequence[str] = ()) -> DataFrame:
     """Give each item one row per dictionary block, with the block as the sorted array ``entries``.
 
-    Items are hashed into shards and each shard gets its own copy of the blocks, which keeps every
-    core busy and puts no limit on the dictionary's size.
+    A dictionary of one block is broadcast. For a larger one the items are hashed into shards, and
+    each pair of a shard and a block goes to one task, which puts no limit on the dictionary's size.
     """
-    tasks = items.sparkSession.sparkContext.defaultParallelism
-    shards = 16 * tasks
 
     def hashed(value: str, parts: int) -> Column:
-        return F.pmod(F.hash(value), F.lit(parts))
+        return F.pmod(F.xxhash64(value), F.lit(parts))
 
     def every(parts: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(parts - 1)))
 
-    tile = [*on, "_block", "_shard"]
+    # Scoring is far more work than the items' size suggests, so the number of tasks is not left to Spark.
+    tasks = shuffle_partitions(items.sparkSession)
     packed = entries.groupBy(*on, hashed("entry", blocks).alias("_block")).agg(
         F.sort_array(F.collect_list("entry")).alias("entries")
     )
-    sharded = items.withColumn("_shard", hashed(item, shards)).withColumn("_block", every(blocks))
-    # Left to choose, Spark may broadcast the items and do all scoring in the dictionary's one task.
+    per_block = items.withColumn("_block", every(blocks))
+    if blocks == 1:
+        return per_block.repartition(tasks, item).join(F.broadcast(packed), [*on, "_block"])
+
+    shards = math.ceil(4 * tasks / blocks)
+    tile = [*on, "_block", "_shard"]
     copies = packed.withColumn("_shard", every(shards)).hint("shuffle_hash")
-    return sharded.repartition(tasks, *tile).join(copies, tile)
+    return per_block.withColumn("_shard", hashed(item, shards)).repartition(tasks, *tile).join(copies, tile)
 
 
 def _rank(score: Column, length: Column, brand: Column) -> Column:

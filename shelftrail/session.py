@@ -31,6 +31,8 @@ STARTUP_SETTINGS = {
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Feed files are small; by default a task would take only 32 of them.
+    "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -9,6 +9,7 @@ import datetime
 import json
 import random
 
+from tests.messy_pages import messy_pages
 from tests.support import at
 
 DAYS = (
@@ -144,4 +145,5 @@ def messy_tables(seed: int = 7) -> dict[str, list[dict | tuple]]:
             (number, chance.randrange(25), "u", at(pick(DAYS[-3:])), body) for number, body in enumerate(bodies)
         ],
         "brand_list": list(enumerate([None, " ", *BRANDS[2:5], *BRANDS[8:]])),
+        **messy_pages(chance),
     }

@@ -19,7 +19,12 @@ from tests.support import assert_rows, at, frame, read_records, rows, write_tabl
 NOON = at("2024-11-24 12:00")
 
 
-# The sample pages are regular enough for regular expressions, which makes an independent reader.
+@pytest.fixture(params=["sample_dir", "messy_dir"])
+def pages_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+# Both sets of pages are regular enough for regular expressions, which makes an independent reader.
 def attribute(markup, tag, name):
     start = re.search(tag, markup)
     value = start and re.search(rf" {name}=([\"'])(.*?)\1", start[0], re.S)
@@ -58,9 +63,9 @@ def brand_items(payload):
     return [(attribute(tag, ".*", "data-brandid"), attribute(tag, ".*", "data-name")) for tag in tags]
 
 
-def test_market_listings_of_the_sample(spark, sample_dir):
+def test_market_listings_match_an_independent_reading(spark, pages_dir):
     expected = []
-    for page in read_records(sample_dir, "market_pages"):
+    for page in read_records(pages_dir, "market_pages"):
         section = "".join(re.findall("<section.*</section>", visible(page), re.S))
         for position, card in enumerate(re.findall("<article.*?</article>", section, re.S), start=1):
             link, price = start_tag("core"), text(card, "prc", "</div>")
@@ -72,12 +77,12 @@ def test_market_listings_of_the_sample(spark, sample_dir):
                 url = None if href is None else f"https://market.example{href}"
                 expected.append((page["page_id"], position, page["fetched_at"], *ids, *texts, url))
     assert expected
-    assert_rows(export.extract_market_listings(spark, sample_dir), expected)
+    assert_rows(export.extract_market_listings(spark, pages_dir), expected)
 
 
-def test_babyshop_listings_of_the_sample(spark, sample_dir):
+def test_babyshop_listings_match_an_independent_reading(spark, pages_dir):
     expected = []
-    for page in read_records(sample_dir, "babyshop_pages"):
+    for page in read_records(pages_dir, "babyshop_pages"):
         category = re.search(r"collections/([\w+-]+)", page["url"], re.ASCII)
         for position, block in enumerate(re.split(start_tag("product-details"), visible(page))[1:], start=1):
             name, price = text(block, "title", "</span>"), text(block, "money", "</span>")
@@ -94,11 +99,11 @@ def test_babyshop_listings_of_the_sample(spark, sample_dir):
                     + ("https://babyshop.example/collections" + href.replace("/collections", ""),)
                 )
     assert expected
-    assert_rows(export.extract_babyshop_listings(spark, sample_dir), expected)
+    assert_rows(export.extract_babyshop_listings(spark, pages_dir), expected)
 
 
-def test_pharmacy_products_of_the_sample(spark, sample_dir):
-    payloads = list(pharmacy_payloads(sample_dir))
+def test_pharmacy_products_match_an_independent_reading(spark, pages_dir):
+    payloads = list(pharmacy_payloads(pages_dir))
     brands = {name.lower() for _, payload in payloads for _, name in brand_items(payload) if name}
     expected, matches = [], {}
     for response, payload in payloads:
@@ -115,18 +120,18 @@ def test_pharmacy_products_of_the_sample(spark, sample_dir):
                     + (attribute(card, start_tag("prd-description"), "href"),)
                 )
     assert expected
-    assert_rows(export.extract_pharmacy_products(spark, sample_dir), expected)
+    assert_rows(export.extract_pharmacy_products(spark, pages_dir), expected)
 
     def best_weighted(name):
         scored = [(name, brand, weighted_ratio(comparable(name), comparable(brand))) for brand in brands]
         return min(scored, key=lambda row: (-row[2], -len(row[1]), row[1]))
 
-    assert_rows(pharmacy.brand_match_weighted_score(spark, sample_dir), map(best_weighted, matches))
+    assert_rows(pharmacy.brand_match_weighted_score(spark, pages_dir), map(best_weighted, matches))
 
 
-def test_brand_dictionary_of_the_sample(spark, sample_dir):
+def test_brand_dictionary_matches_an_independent_reading(spark, pages_dir):
     entries = defaultdict(list)
-    for response, payload in pharmacy_payloads(sample_dir):
+    for response, payload in pharmacy_payloads(pages_dir):
         for index, (brand_id, name) in enumerate(brand_items(payload)):
             if brand_id is not None and name is not None:
                 entries[brand_id].append((response["fetched_at"], response["response_id"], index, name))
@@ -135,7 +140,7 @@ def test_brand_dictionary_of_the_sample(spark, sample_dir):
         for brand_id, seen in entries.items()
     ]
     assert expected
-    assert_rows(pharmacy.pharmacy_brand_dictionary(spark, sample_dir), expected)
+    assert_rows(pharmacy.pharmacy_brand_dictionary(spark, pages_dir), expected)
 
 
 def test_pagination_walk_follows_every_crawl(spark, data_dir):

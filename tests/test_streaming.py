@@ -1,6 +1,8 @@
 """The continuous jobs: their rules, and that neither batch boundaries nor stops change a result."""
 
 import json
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -35,6 +37,7 @@ def test_split_loads_and_a_stop_between_writes_change_nothing(spark, messy_dir,
     loads = [row["loaded_at"] for row in observations]
     first, second, *_ = (cut for cut in range(300, 900, 50) if loads[cut - 1] == loads[cut])
     write = BatchTable.write
+    monkeypatch.setattr(KeyedTable, "FULL_COPY_EVERY", 2)
 
     def write_and_stop(table, batch, batch_id):
         write(table, batch, batch_id)
@@ -71,6 +74,25 @@ def test_a_late_row_counts_but_does_not_replace_the_price(spark, tmp_path):
     assert_rows(current, [("u", 20, at("2024-11-05"), at("2024-11-01"), 5, 20, 2)])
 
 
+def test_with_an_interval_a_job_keeps_running(spark, tmp_path):
+    job, inbox = LatestPrices(spark, str(tmp_path)), f"{tmp_path}/inbox"
+    feed(job, [seen("01", "01", 20)])
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(job.run, stream_observations(spark, inbox), "100 milliseconds")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            frame(spark, OBSERVATION_SCHEMA, [seen("02", "02", 30)]).coalesce(1).write.mode("append").parquet(inbox)
+            # The first call may return on a look at the folder that began before the file was there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    running.result()
+    assert_rows(job.result().select("price", "row_count"), [(30, 2)])
+
+
 def test_a_repeat_can_reveal_a_promotion_but_counts_once(spark, tmp_path):
     figures = feed(
         DailyCategoryStats(spark, str(tmp_path)),
