@@ -156,9 +156,9 @@ def _mart(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse, reports = _warehouse(spark, options), []
     for shop in _shops(spark, options):
         mart = Mart(spark, f"{options.output}/{shop.name}", options.calendar_end)
-        load_newest_day(mart, warehouse.read(shop.prices_table), shop, options.run_no, options.grain)
+        day = load_newest_day(mart, warehouse.read(shop.prices_table), shop, options.run_no, options.grain)
         mart.write_calendar()
-        reports.append(mart.test())
+        reports.append(mart.test((day, day) if day and not options.test_all else None))
     for report in reports:
         require_passed(report)
 
@@ -203,6 +203,7 @@ _ARGUMENTS = {
     "--grain": {"choices": list(GRAINS), "default": "second", "help": "one price per product and day or second"},
     "--calendar-end": {"type": _day, "default": today(), "help": "last day of the calendar; today by default"},
     "--run-no": {"type": int, "help": "a number to mark the rows that this run inserts"},
+    "--test-all": {"action": "store_true", "help": "test the facts of all days, not just the loaded one"},
     "--redo": {"action": "store_true", "help": "go over finished months too, to take in rows that came late"},
     "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a parameter of the job"},
     "--every": {"help": "keep running at this interval, such as '5 minutes'; by default stop when caught up"},
@@ -218,7 +219,7 @@ _COMMANDS: dict[str, tuple[Callable, str]] = {
     "load": (_load, "--staging --warehouse --mode --shop --config"),
     "append": (_append, "--staging --warehouse --date --shop --config"),
     "archive": (_archive, "--input --output --load-id"),
-    "mart": (_mart, "--warehouse --output --grain --run-no --calendar-end --shop --config"),
+    "mart": (_mart, "--warehouse --output --grain --run-no --test-all --calendar-end --shop --config"),
     "backfill": (_backfill, "--warehouse --output --grain --redo --shop --config"),
     "stream-files": (_stream_files, "--landing --output --every --batch-files --shop --config"),
     "stream": (_stream, "stream --input --output --every --batch-files"),

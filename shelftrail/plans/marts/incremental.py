@@ -23,17 +23,18 @@ RUN_TIMES = ("2024-11-30 12:00:00", "2024-12-01 00:00:00", None)
 
 def load_newest_day(
     mart: Mart, observations: DataFrame, shop: Shop, run_no: int | None = None, grain: str = "second"
-) -> None:
-    """One run: insert the unseen brands, categories and prices of the newest day among ``observations``.
+) -> datetime.date | None:
+    """One run: insert the newest day's unseen brands, categories and prices, and return that day if there is one.
 
     Earlier days are not looked at; :func:`shelftrail.plans.marts.backfill.backfill` loads past months.
     """
     day = observations.agg(F.max("created_at").cast("date")).first()[0]
     if day is None:
-        return
+        return None
     snapshot = normalised(observations.where(within_days("created_at", day, day)), shop)
     mart.load_dimensions(snapshot, run_no)
     mart.load_facts(with_dimensions(latest_prices(snapshot, grain)), day, day, run_no)
+    return day
 
 
 def runs_as_of(observations: DataFrame, run_times: RunTimes) -> Iterator[tuple[int, DataFrame]]:

@@ -13,7 +13,7 @@ from shelftrail.operators.data_tests import NOT_NULL, RELATIONSHIPS, UNIQUE, Rul
 from shelftrail.plans.marts.dimensions import CALENDAR_END, brand_dimension, calendar_dimension, category_dimension
 from shelftrail.plans.marts.facts import FACT_KEY
 from shelftrail.session import run_together
-from shelftrail.sources.insert_only import InsertOnlyTable
+from shelftrail.sources.insert_only import DayRange, InsertOnlyTable
 from shelftrail.sources.parquet import store
 
 log = logging.getLogger(__name__)
@@ -89,11 +89,14 @@ class Mart:
         """Store the calendar dimension and return it."""
         return store(calendar_dimension(self.spark, last=self.calendar_end), f"{self.folder}/dim_dates")
 
-    def test(self) -> DataFrame:
-        """Run ``RULES``, store the report and return it. A fact belongs to the calendar by its day."""
+    def test(self, days: DayRange | None = None) -> DataFrame:
+        """Run ``RULES``, store the report and return it. A fact belongs to the calendar by its day.
+
+        Facts never change and their keys never span days, so after a load its ``days`` are enough to test.
+        """
         day_id = F.when(F.isnotnull("date_id"), midnight_seconds("day"))
         tables = {
-            "fact": self.fact.read().withColumn("date_id", day_id),
+            "fact": self.fact.read(days).withColumn("date_id", day_id),
             "dim_brands": self.brands.read(),
             "dim_categories": self.categories.read(),
             "dim_dates": calendar_dimension(self.spark, last=self.calendar_end),

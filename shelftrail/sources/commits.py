@@ -13,7 +13,6 @@ from collections.abc import Iterable, Sequence
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelftrail.sources import files
@@ -44,7 +43,10 @@ def _number_and_label(folder: str) -> tuple[int, str]:
 
 
 class ReplaceTable:
-    """A table in folders by a non-null date column, where a commit replaces the dates it has rows for."""
+    """A table in folders by date, where a commit replaces the dates it has rows for.
+
+    The ``partition`` column is never null and holds a date or a whole number that stands for one.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition: str) -> None:
         self.spark = spark
@@ -66,20 +68,26 @@ class ReplaceTable:
 
     def read_commits(self, labels: Iterable[str]) -> DataFrame:
         """The table as these commits alone make it."""
-        newest = {folder.rpartition("/")[2]: folder for folder in self._partition_folders(labels)}
-        return read_folders(self.spark, self.path, list(newest.values()), self.schema)
+        return self._read(_newest_per_date(self._date_folders(labels)).values())
 
     def read_touched(self, arrivals: DataFrame) -> DataFrame:
         """The current rows of just the dates that ``arrivals`` has rows for."""
-        touched = arrivals.agg(F.collect_set(self.partition)).first()[0] if self.labels() else []
-        return self.read().where(F.col(self.partition).isin(touched))
+        stored = _newest_per_date(self._date_folders(self.labels()))
+        touched = arrivals.select(self.partition).distinct().collect() if stored else []
+        return self._read(stored[str(date)] for (date,) in touched if str(date) in stored)
 
     def superseded(self) -> list[str]:
         """Folders that new readers no longer need, for the storage's retention policy to expire."""
-        folders = self._partition_folders(self.labels())
-        newest = {folder.rpartition("/")[2]: folder for folder in folders}
-        return sorted(set(folders) - set(newest.values()))
+        folders = self._date_folders(self.labels())
+        return sorted(set(folders) - set(_newest_per_date(folders).values()))
 
-    def _partition_folders(self, labels: Iterable[str]) -> list[str]:
+    def _date_folders(self, labels: Iterable[str]) -> list[str]:
         commits = committed(self.spark, self.path)
         return [folder for label in labels for folder in files.find(self.spark, commits[label], f"{self.partition}=*")]
+
+    def _read(self, folders: Iterable[str]) -> DataFrame:
+        return read_folders(self.spark, self.path, list(folders), self.schema)
+
+
+def _newest_per_date(folders: Iterable[str]) -> dict[str, str]:
+    return {folder.rpartition("=")[2]: folder for folder in folders}

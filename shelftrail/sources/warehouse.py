@@ -58,7 +58,7 @@ class ParquetWarehouse:
         """See :meth:`Warehouse.load`."""
         check_mode(mode)
         if mode != "replace" and self.has_table(table):
-            rows = fit_to_table(rows, self.read(table).schema)
+            rows = fit_to_table(rows, self._last_load(table).schema)
         self._commit(rows, table, mode, load_id)
 
     def append_changed(self, batch: DataFrame, table: str, load_id: str | None = None) -> None:
@@ -67,7 +67,7 @@ class ParquetWarehouse:
         Columns are matched by name: new ones are null in old rows, absent ones go, and shared ones
         take the wider of the two types. No stored file is rewritten.
         """
-        stored = self.read(table)
+        stored = self._last_load(table)
         shared = [name for name in batch.columns if name in stored.columns]
         widened = batch.unionByName(stored.select(shared).limit(0), allowMissingColumns=True)
         self._commit(widened, table, "change", load_id)
@@ -76,7 +76,7 @@ class ParquetWarehouse:
         """See :meth:`Warehouse.read`."""
         # Each inner list holds consecutive loads with the same columns, which one scan can read.
         layouts: list[list[str]] = []
-        for label, folder in committed(self.spark, f"{self.folder}/{table}").items():
+        for label, folder in self._loads(table).items():
             kind = label.partition("-")[0]
             if kind == "append" and layouts:
                 layouts[-1].append(folder)
@@ -84,10 +84,18 @@ class ParquetWarehouse:
                 layouts.append([folder])
             else:
                 layouts = [[folder]]
-        if not layouts:
-            raise LookupError(f"no table {table!r} in {self.folder}")
         return reduce(_follow_newer, (self.spark.read.parquet(*folders) for folders in layouts))
 
+    def _loads(self, table: str) -> dict[str, str]:
+        loads = committed(self.spark, f"{self.folder}/{table}")
+        if not loads:
+            raise LookupError(f"no table {table!r} in {self.folder}")
+        return loads
+
+    def _last_load(self, table: str) -> DataFrame:
+        """The newest load, which has the table's current columns."""
+        return self.spark.read.parquet(list(self._loads(table).values())[-1])
+
     def _commit(self, rows: DataFrame, table: str, kind: str, load_id: str | None) -> None:
         commit(rows, f"{self.folder}/{table}", f"{kind}-{load_id or uuid.uuid4().hex}")
 

@@ -26,6 +26,16 @@ def test_loaded_facts_never_change_and_null_brands_block_nothing(spark, tmp_path
     assert_rows(mart.test().select("passed"), 17 * [(True,)])
 
 
+def test_testing_some_days_looks_at_their_facts_only(spark, tmp_path):
+    mart = Mart(spark, str(tmp_path))
+    days = [
+        load_newest_day(mart, frame(spark, OBSERVATIONS, [(at(time), "a", 1, "X", "c")]), MARKET)
+        for time in ("2019-12-31 23:59:59", "2020-01-01")
+    ]
+    assert mart.test((days[1], days[1])).where("not passed").isEmpty()
+    assert_rows(mart.test().where("not passed").select("column_name", "failures"), [("date_id", 1)])
+
+
 def test_backfill_resumes_after_a_half_written_month(spark, messy_dir, tmp_path):
     october = on("2024-10-01")
 
