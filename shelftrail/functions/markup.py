@@ -37,11 +37,11 @@ _LIST_ITEM_LIMITS = _BLOCKS - {"address", "div", "p"}
 
 _MARKUP = re.compile(
     r"""<(?:
-        !--(?:-?>|.*?(?:--!?>|\Z))                                           # a comment
-      | (script|style|template|textarea|title)[\s/>].*?(?:</\1[^>]*>|\Z)     # an element that shows no content
-      | (/?[a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>     # a tag and its attributes
-      | [a-z].*                                                              # a tag that the page ends in
-      | [!?/][^>]*+>?                                                        # a doctype or the like
+        !--(?:-?>|.*?(?:--!?>|\Z))                                            # a comment
+      | (script|style|template|textarea|title)[\s/>].*?(?:</\1\b[^>]*+>?|\Z)  # an element that shows no content
+      | (/?[a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>      # a tag and its attributes
+      | [a-z].*                                                               # a tag that the page ends in
+      | [!?/][^>]*+>?                                                         # a doctype or the like
     )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
@@ -169,8 +169,8 @@ def select_blocks(page: Column | str, block: str, picks: Mapping[str, Pick]) ->
     """One struct of ``picks`` for each element of the HTML ``page`` that matches ``block``.
 
     A selector is a chain of descendants, each written ``tag.class[attribute="value"]`` with any
-    part left out. Entities are decoded; comments, scripts and templates are ignored. Any text is
-    some page, so this never fails; a null page gives null.
+    part left out. Entities are decoded; comments, scripts and templates are ignored. A null or
+    unreadable page gives null, never an error.
     """
     block_steps = tuple(_SELECTOR_STEP.findall(block))
     wanted = [(tuple(_SELECTOR_STEP.findall(pick.selector)), pick.attribute) for pick in picks.values()]
@@ -180,7 +180,11 @@ def select_blocks(page: Column | str, block: str, picks: Mapping[str, Pick]) ->
         if content is None:
             return None
         parsed = _Page(content.decode(errors="replace"))
-        return [tuple(parsed.pick(found, *pick) for pick in wanted) for found in parsed.find(block_steps)]
+        try:
+            return [tuple(parsed.pick(found, *pick) for pick in wanted) for found in parsed.find(block_steps)]
+        except ValueError:
+            # Python refuses to decode a numeric entity of thousands of digits.
+            return None
 
     @F.arrow_udf("array<struct<" + ",".join(f"`{name}`:string" for name in picks) + ">>")
     def html_blocks(pages: pa.Array) -> pa.Array:

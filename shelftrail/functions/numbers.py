@@ -14,6 +14,8 @@ _WHOLE_PRICE = r"^\d*"
 
 _NUMBER = r"^[+-]?(?:\d++\.?\d*+|\.\d++)\z"
 _PACK_SIZE = r"^(?:\d{1,6}x)?\d{1,6}(?:\.\d{1,3})?(g|kg|ml|l|pcs)\z"
+
+PACK_UNITS = ("g", "ml", "pcs")
 SIZE_IN_NAME = r"(?i)\b(?:\d++ ?x ?)?\d++(?:\.\d++)? ?(?:g|kg|ml|l|pcs)\b"
 
 

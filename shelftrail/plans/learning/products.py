@@ -7,7 +7,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelftrail.functions.numbers import pack_size, size_in_name
+from shelftrail.functions.numbers import PACK_UNITS, pack_size, size_in_name
 from shelftrail.functions.text import category_pieces, empty_to_null, product_url, top_category, word_set
 from shelftrail.operators.dedup import latest_state
 from shelftrail.operators.medians import median_by_key
@@ -22,8 +22,6 @@ _WORD_PRIOR = 1
 # The price regression has a weight for this many terms, so its size doesn't grow with the data.
 PRICE_TERMS = 400
 
-UNITS = ("g", "ml", "pcs")
-
 # A brand's premium is damped as if it had this many more products at no premium.
 _BRAND_PRIOR = 3
 
@@ -92,7 +90,7 @@ def _described(products: DataFrame) -> DataFrame:
     tags = [F.concat(F.lit("/"), F.array_join(F.slice("pieces", 1, depth), "/")) for depth in (1, 2, 3)]
     tags.append(F.concat(F.lit("unit:"), "size.unit"))
     log_sizes = [
-        F.when(F.col("size.unit") == unit, F.log1p("size.quantity")).otherwise(0.0).alias(unit) for unit in UNITS
+        F.when(F.col("size.unit") == unit, F.log1p("size.quantity")).otherwise(0.0).alias(unit) for unit in PACK_UNITS
     ]
     return sized.select(
         "url",
@@ -124,7 +122,7 @@ def predicted_prices(observations: DataFrame) -> DataFrame:
         return products.where(F.isnull("label")).select("url", "price", F.exp(F.lit(lowest)).alias("predicted_price"))
 
     encoded = _term_encoder(training).transform(products)
-    featured = VectorAssembler(inputCols=["indicators", *UNITS], outputCol="features").transform(encoded)
+    featured = VectorAssembler(inputCols=["indicators", *PACK_UNITS], outputCol="features").transform(encoded)
     ridge = LinearRegression(regParam=1 / examples, standardization=False, solver="normal")
     fitted = ridge.fit(featured.where(F.isnotnull("label"))).transform(featured)
     fitted = checkpoint(fitted.select("url", "price", "brand", "label", "prediction"))

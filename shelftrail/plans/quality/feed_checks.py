@@ -10,7 +10,7 @@ from shelftrail.plans.feed_typing import readable_prices, with_typed_fields
 from shelftrail.plans.observations import priced
 from shelftrail.session import output_folder, run_together
 from shelftrail.sources.parquet import store
-from shelftrail.sources.tables import read_prices, read_table, union_all
+from shelftrail.sources.tables import read_payloads, read_prices, read_table, union_all
 
 _REPORTED = ["file_name", "item_url", "created_at", "price", "prev_price", "voters", "rating", "discount"]
 
@@ -59,7 +59,7 @@ def against_known_prices(feed: DataFrame, observations: DataFrame, factor: int =
 
 def feed_typing_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the marketplace feed's printed numbers into types and set unusable rows aside; see :func:`sort_out`."""
-    stored = sort_out(read_table(spark, data_dir, "market_feed"), output_folder(spark, output_dir))
+    stored = sort_out(read_payloads(spark, data_dir, "market_feed"), output_folder(spark, output_dir))
     return stored.select(*_REPORTED, "reject_reason")
 
 

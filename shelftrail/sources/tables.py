@@ -69,7 +69,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def read_payloads(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A table of pages or files to parse. Such text compresses so well that a small file holds much work."""
+    """A table of raw text to parse, which compresses so well that a small file holds much work."""
     return spread(read_table(spark, data_dir, table))
 
 

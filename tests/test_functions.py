@@ -83,8 +83,9 @@ HTML_CASES = {
 
 
 def test_html_is_read_as_a_browser_reads_it(spark):
-    found = evaluate(spark, lambda html: select_blocks(html, ".b", {"text": Pick()})["text"], [*HTML_CASES, None])
-    assert found == [*HTML_CASES.values(), None]
+    pages = [*HTML_CASES, None, "<p class=b>&#" + 5000 * "1"]
+    found = evaluate(spark, lambda html: select_blocks(html, ".b", {"text": Pick()})["text"], pages)
+    assert found == [*HTML_CASES.values(), None, None]
 
 
 def test_picks_stay_inside_their_block_and_decode_only_whole_entities(spark):
