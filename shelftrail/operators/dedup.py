@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelftrail.operators.columns import column
+from shelftrail.operators.skew import join_summary
+from shelftrail.session import checkpoint
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -38,12 +40,13 @@ def latest_state(df: DataFrame, keys: Sequence[str], state: Sequence[str]) -> Da
 def at_max_date(df: DataFrame, keys: Sequence[str], date_column: str) -> DataFrame:
     """Every row at its key's greatest date. A null key part counts as ''; undated rows are dropped.
 
-    Any number of rows may tie, so this is a join, which Spark can split for a hot key, and not a rank.
+    Any number of rows may tie, so this is a salted join and not a rank, which would put them in one task.
     """
     parts = {f"_key_{name}": F.coalesce(column(name).cast("string"), F.lit("")) for name in keys}
     keyed = df.withColumns(parts)
-    newest = keyed.groupBy(*parts).agg(F.max(date_column).alias(date_column))
-    return keyed.join(newest, [*parts, date_column], "left_semi").select(*map(column, df.columns))
+    newest = keyed.groupBy(*parts).agg(F.max(date_column).alias("_newest"), F.count("*").alias("_rows"))
+    compared = join_summary(keyed, checkpoint(newest), list(parts), "_rows")
+    return compared.where(column(date_column) == F.col("_newest")).select(*map(column, df.columns))
 
 
 def latest_records(df: DataFrame, keys: Sequence[str], date_column: str) -> DataFrame:

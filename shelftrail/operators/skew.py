@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelftrail.operators.columns import column
 from shelftrail.session import checkpoint
 
 ROWS_PER_TASK = 200_000
@@ -27,25 +28,16 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
 
 
-def broadcast_if_small(lookup: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Compute a derived table, measure it and mark it for broadcast only if it fits ``max_bytes``.
-
-    Spark learns an aggregate's size only after it has begun to shuffle the join's other side too.
-    Measuring first saves that shuffle. A larger table takes an ordinary join, whose skewed
-    partitions adaptive execution splits.
-    """
-    stored = checkpoint(lookup)
-    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(stored) if size <= max_bytes else stored.hint("merge")
-
-
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], size_column: str, rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
-    """Attach to distinct ``rows`` their key's one ``summary`` row, which counts them in ``size_column``.
+    """Attach to ``rows`` their key's one ``summary`` row, which counts them in ``size_column``.
+
+    Adaptive execution cannot split a skewed join against an aggregate of the same key, and it goes by
+    compressed bytes, of which copies take few. So each hot key gets as many salts as its size needs,
+    and its summary is repeated once per salt. Copies get different salts in different partitions.
 
-    Adaptive execution cannot split a skewed join against an aggregate of the same key. So each hot
-    key gets as many salts as its size needs, and its summary is repeated once per salt.
+    Filter the result and not the summary: a hot key that the summary lacks is not spread.
     """
     salts = F.greatest(F.ceil(F.col(size_column) / rows_per_task), F.lit(1))
     hot = (
@@ -54,12 +46,34 @@ def join_summary(
         .orderBy(F.desc("_salts"), *keys)
         .limit(SALTED_KEYS)
     )
-    salt = F.pmod(F.xxhash64(*rows.columns), F.coalesce("_salts", F.lit(1)))
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *map(column, rows.columns)), F.coalesce("_salts", F.lit(1)))
     salted_rows = rows.join(F.broadcast(hot), list(keys), "left").withColumn("_salt", salt).drop("_salts")
     salted_summary = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted_rows.join(salted_summary, [*keys, "_salt"]).drop("_salt")
 
 
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    max_bytes: int = BROADCAST_BYTES,
+    rows_per_task: int = ROWS_PER_TASK,
+) -> DataFrame:
+    """Inner join with a derived table of one row per key, which is broadcast only if it fits ``max_bytes``.
+
+    Spark learns an aggregate's size only after it has begun to shuffle the join's other side too.
+    Measuring first saves that shuffle. For a larger lookup the rows are counted and hot keys salted.
+    """
+    stored = checkpoint(lookup)
+    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if size <= max_bytes:
+        return rows.join(F.broadcast(stored), list(keys))
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    found = stored.withColumn("_found", F.lit(True)).hint("merge")
+    summary = checkpoint(counts.join(found, list(keys), "left")).hint("merge")
+    return join_summary(rows, summary, keys, "_rows", rows_per_task).where("_found").drop("_rows", "_found")
+
+
 def with_running_total(
     df: DataFrame, keys: Sequence[str], band: Column, order: Sequence[str], weight: Column
 ) -> DataFrame:

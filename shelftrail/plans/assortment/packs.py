@@ -7,19 +7,20 @@ from pyspark.sql import functions as F
 
 from shelftrail.functions.numbers import pack_size
 from shelftrail.operators.dedup import latest_per_key, latest_state
-from shelftrail.operators.skew import broadcast_if_small
+from shelftrail.operators.skew import join_lookup
 from shelftrail.plans.observations import priced
 from shelftrail.shops import GROCER
 from shelftrail.sources.tables import read_prices
 
 
-def with_quantity(observations: DataFrame) -> DataFrame:
+def with_quantity(observations: DataFrame, *columns: str) -> DataFrame:
     """The priced rows whose ``item_size`` is a real amount, with that ``quantity`` of ``unit`` g, ml or pcs.
 
-    Few distinct sizes exist, so each is parsed once and looked up.
+    Few distinct sizes exist, so each is parsed once and looked up. ``columns`` are carried along.
     """
     sizes = observations.select("item_size").distinct().withColumn("size", pack_size("item_size"))
-    return priced(observations).join(broadcast_if_small(sizes), "item_size").select("*", "size.*").where("quantity > 0")
+    rows = priced(observations).select("url", "day", "created_at", "price", "item_size", *columns)
+    return join_lookup(rows, sizes, ["item_size"]).select("*", "size.*").where("quantity > 0")
 
 
 def size_changes(observations: DataFrame) -> DataFrame:
@@ -52,8 +53,8 @@ def best_buys(observations: DataFrame, top: int = 5) -> DataFrame:
 
     The unit price is per kilogram, litre or piece. Equal ones are ranked by URL.
     """
-    filed = with_quantity(observations.where(F.isnotnull("category"))).withColumn("category", F.trim("category"))
-    current = latest_state(filed, ["url"], ["price", "quantity", "unit", "category"])
+    filed = observations.where(F.isnotnull("category")).withColumn("category", F.trim("category"))
+    current = latest_state(with_quantity(filed, "category"), ["url"], ["price", "quantity", "unit", "category"])
     quantity = F.col("quantity").cast("double")
     per = F.when(F.col("unit") == "pcs", 1.0).otherwise(1000.0)
     rank = F.row_number().over(Window.partitionBy("category", "unit").orderBy("unit_price", "url"))

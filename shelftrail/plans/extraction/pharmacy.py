@@ -15,9 +15,9 @@ from shelftrail.functions.markup import Pick, select_blocks
 from shelftrail.functions.numbers import price_text
 from shelftrail.functions.text import empty_to_null
 from shelftrail.operators.brand_match import best_weighted_brand, closest_brand
-from shelftrail.operators.skew import broadcast_if_small
+from shelftrail.operators.skew import join_lookup
 from shelftrail.session import checkpoint, concurrently
-from shelftrail.sources.tables import read_payloads
+from shelftrail.sources.tables import read_payloads, union_all
 
 # Where a response keeps its cards, a card each of its fields, and a list item its brand.
 _CARD = "div.col-sm-4"
@@ -97,10 +97,11 @@ def pharmacy_products(
     """
     spark = responses.sparkSession
     cards, brands = concurrently(spark, checkpoint, [pharmacy_cards(responses), brand_names(responses)])
-    matches = match(cards.dropna(subset="name"), brands).withColumnRenamed("score", "brand_match_ratio")
+    named, nameless = cards.where(F.isnotnull("name")), cards.where(F.isnull("name"))
+    matches = match(named, brands).withColumnRenamed("score", "brand_match_ratio")
     front = ["response_id", "position", "created_at", *matches.columns]
     rest = [name for name in cards.columns if name not in front]
-    return cards.join(broadcast_if_small(matches), "name", "left").select(*front, *rest)
+    return union_all([join_lookup(named, matches, ["name"]), nameless]).select(*front, *rest)
 
 
 def brand_match_weighted_score(spark: SparkSession, data_dir: str) -> DataFrame:

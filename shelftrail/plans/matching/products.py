@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelftrail.functions.text import empty_to_null, product_url, word_set
 from shelftrail.operators.graphs import connected_components
 from shelftrail.operators.similarity import similar_sets
-from shelftrail.operators.skew import broadcast_if_small, join_summary
+from shelftrail.operators.skew import join_lookup, join_summary
 from shelftrail.plans.observations import priced
 from shelftrail.session import checkpoint
 from shelftrail.sources.tables import read_all_prices, read_prices, union_all
@@ -61,15 +61,15 @@ def price_gaps(observations: DataFrame) -> DataFrame:
     """
     names = _signed_names(observations)
     usage = names.groupBy("signature").agg(F.count("*").alias("names"), F.count_distinct("source").alias("shops"))
-    shared_names = join_summary(names, usage.where("shops > 1"), ["signature"], "names").select(names.columns)
+    shared_names = join_summary(names, usage, ["signature"], "names").where("shops > 1").select(names.columns)
 
     def last_price(source: str) -> Column:
         latest_then_lowest = F.struct("created_at", (-F.col("price")).alias("minus_price"))
         return -F.max(F.when(F.col("source") == source, latest_then_lowest))["minus_price"]
 
+    rows = priced(observations).select("source", "name", "day", "created_at", "price")
     prices = (
-        priced(observations)
-        .join(broadcast_if_small(shared_names), ["source", "name"])
+        join_lookup(rows, shared_names, ["source", "name"])
         .groupBy("signature", "day")
         .agg(last_price("market").alias("market_price"), last_price("grocer").alias("grocer_price"))
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelftrail.functions.text import product_url
 from shelftrail.operators.data_tests import null_counts, orphans
 from shelftrail.operators.medians import histogram, histogram_median
-from shelftrail.operators.skew import broadcast_if_small
+from shelftrail.operators.skew import join_lookup
 from shelftrail.plans.marts.dimensions import CALENDAR_END, calendar_dimension
 from shelftrail.plans.observations import priced
 from shelftrail.sources.tables import read_prices, read_table, union_all
@@ -78,7 +78,7 @@ def outlying_prices(observations: DataFrame, factor: int = 5, min_observations:
         F.col("count").alias("observations"),
         direction.alias("direction"),
     )
-    outliers = seen.join(broadcast_if_small(judged.dropna(subset="direction")), ["url", "price"])
+    outliers = join_lookup(seen, judged.dropna(subset="direction"), ["url", "price"])
     return outliers.select(*seen.columns, "median_price", "observations", "direction").distinct()
 
 

@@ -16,7 +16,7 @@ from shelftrail.operators.graphs import connected_components, follow_links
 from shelftrail.operators.incremental import unseen_rows
 from shelftrail.operators.medians import median_by_key
 from shelftrail.operators.similarity import one_edit_links, similar_sets
-from shelftrail.operators.skew import broadcast_if_small, join_summary, spread, with_running_total
+from shelftrail.operators.skew import join_lookup, join_summary, spread, with_running_total
 from shelftrail.plans.marts.unified import product_price_ranges
 from shelftrail.plans.observations import daily_prices
 from shelftrail.sources.tables import read_prices
@@ -30,8 +30,9 @@ def test_salted_join_equals_the_plain_join(spark):
     assert_rows(join_summary(df, summary, ["key"], "size", rows_per_task=7), df.join(summary, "key"))
 
 
-def test_salted_join_shares_a_hot_key_among_tasks(spark):
-    df = spark.range(3000).selectExpr("id", "if(id < 2000, -1, id) AS key")
+@pytest.mark.parametrize(("value", "partitions"), [("id", 8), ("'a copy'", 60)])
+def test_salted_join_shares_a_hot_key_among_tasks(spark, value, partitions):
+    df = spark.range(3000, numPartitions=partitions).selectExpr(f"{value} AS value", "if(id < 2000, -1, id) AS key")
     summary = df.groupBy("key").agg(F.count("*").alias("size")).hint("merge")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
@@ -45,7 +46,7 @@ def test_salted_join_shares_a_hot_key_among_tasks(spark):
 @pytest.mark.parametrize(("max_bytes", "strategy"), [(10_000, "BroadcastHashJoin"), (100, "SortMergeJoin")])
 def test_only_a_lookup_within_its_limit_is_broadcast(spark, max_bytes, strategy):
     lookup = spark.range(40).selectExpr("id AS key", "repeat('x', 20) AS text")
-    joined = spark.range(300).selectExpr("id % 50 AS key").join(broadcast_if_small(lookup, max_bytes), "key")
+    joined = join_lookup(spark.range(300).selectExpr("id % 50 AS key"), lookup, ["key"], max_bytes, rows_per_task=2)
     assert strategy in plan_of(joined)
     assert joined.count() == 240
 
