@@ -40,6 +40,15 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         links = _small_star(checkpoint(_large_star(links).distinct()))
 
 
+def unite(root: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Add edges to a forest in which ``root`` gives each position the lowest one of its component."""
+    while (root[one] != root[other]).any():
+        np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _join_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Point every node at the smallest one that this task's edges connect it to."""
     share = list(batches)
@@ -48,11 +57,7 @@ def _join_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     links = pa.Table.from_batches(share)
     names = pa.chunked_array(links["node"].chunks + links["root"].chunks).unique().sort()
     one, other = (pc.index_in(links[end], names).to_numpy() for end in ("node", "root"))
-    root = np.arange(len(names))
-    while (root[one] != root[other]).any():
-        np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
-        while (root != root[root]).any():
-            root = root[root]
+    root = unite(np.arange(len(names)), one, other)
     moved = np.flatnonzero(root != np.arange(len(names)))
     yield pa.record_batch({"node": names.take(moved), "root": names.take(root[moved])})
 

@@ -104,6 +104,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def scratch_table(df: DataFrame, label: str) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet, which is far smaller and lets readers skip columns."""
+    path = f"{scratch_folder(df.sparkSession, label)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run ``job`` on all items side by side; once all have ended, the first failure is raised."""
     with ThreadPoolExecutor() as pool:
