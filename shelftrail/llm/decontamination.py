@@ -148,8 +148,9 @@ def _verified_windows(docs: DataFrame, passages: DataFrame, rule: OverlapRule) -
     equal_around_hit = reduce(operator.add, map(bit_if_equal, range(-rule.lead, rule.window)))
     equal = F.col("equal")
     window_start = F.col("place") - rule.lead + F.col("shift")
+    # As a generator the comparison gets a method of its own, and the loop stays small enough for the JIT.
     return (
-        hits.withColumn("around", equal_around_hit)
+        hits.withColumn("around", F.explode(F.array(equal_around_hit)))
         .withColumn("shift", F.explode(F.lit(list(range(rule.lead + 1)))))
         .withColumn("equal", F.expr("shiftright(around, shift)").bitwiseAND((1 << rule.window) - 1))
         .where(F.bit_count(equal) >= F.col("required"))
