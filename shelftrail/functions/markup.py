@@ -26,7 +26,7 @@ from shelftrail.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 # Element groups of the HTML standard.
-_VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = _HEADINGS | frozenset(
     "address article aside blockquote dd details div dl dt fieldset figcaption figure footer form "
@@ -35,16 +35,22 @@ _BLOCKS = _HEADINGS | frozenset(
 _CELLS = frozenset("caption table td th".split())
 _LIST_ITEM_LIMITS = _BLOCKS - {"address", "div", "p"}
 
+_UNSHOWN = "iframe|noembed|noframes|script|style|template|textarea|title|xmp"
+_TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+"""
 _MARKUP = re.compile(
-    r"""<(?:
-        !--(?:-?>|.*?(?:--!?>|\Z))                                            # a comment
-      | (script|style|template|textarea|title)[\s/>].*?(?:</\1\b[^>]*+>?|\Z)  # an element that shows no content
-      | (/?[a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>      # a tag and its attributes
-      | [a-z].*                                                               # a tag that the page ends in
-      | [!?/][^>]*+>?                                                         # a doctype or the like
+    rf"""<(?:
+        !--(?:-?>|.*?(?:--!?>|\Z))                  # a comment
+      | ({_UNSHOWN})[\s/>].*?(?:</\1\b[^>]*+>?|\Z)  # an element that shows no content
+      | (/?[a-z][^\s/>]*+)({_TAG_REST})>            # a tag and its attributes
+      | [a-z].*                                     # a tag that the page ends in
+      | [!?/][^>]*+>?                               # a doctype or the like
     )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+# Unlike in HTML, a tag inside SVG or MathML can close itself.
+_FOREIGN = re.compile(r"<(svg|math)[\s>].*?(?:</\1\b|\Z)", re.ASCII | re.DOTALL | re.IGNORECASE)
+_SELF_CLOSED_UNSHOWN = re.compile(rf"<(?:{_UNSHOWN})(?:\s[^<>]*)?/>", re.ASCII | re.IGNORECASE)
+_LONG_NUMBER = re.compile(r"&#([0-9]{8,})")
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ENTITY = re.compile(r"&(#?[0-9A-Za-z]+[;=]?)")
 _SELECTOR_STEP = re.compile(r'(?=\S)([\w-]*)(?:\.([\w-]+))?(?:\[([\w-]+)="([^"]*)"\])?(?:\s+|$)')
@@ -60,13 +66,34 @@ class Pick(NamedTuple):
     attribute: str | None = None
 
 
+def split_markup(markup: str) -> tuple[list[str], list[str | None], list[str | None]]:
+    """A page's undecoded texts, and the name and attribute source of the tag between each two of them.
+
+    An end tag's name begins with '/'. Comments and elements that show no content have None for both.
+    """
+    markup = markup.replace("\r\n", "\n").replace("\r", "\n")
+    if "/>" in markup and _SELF_CLOSED_UNSHOWN.search(markup):
+        markup = _FOREIGN.sub(lambda drawing: _SELF_CLOSED_UNSHOWN.sub("", drawing[0]), markup)
+    # Splitting gives a text, the three groups of the markup after it, the next text, and so on.
+    parts = _MARKUP.split(markup)
+    return parts[::4], parts[2::4], parts[3::4]
+
+
+def decode_text(text: str) -> str:
+    """Decode character references. A number beyond Unicode gives U+FFFD, however many digits it has."""
+    if "&#" in text:
+        text = _LONG_NUMBER.sub(lambda number: "&#0" + number[1].lstrip("0")[:8], text)
+    return html.unescape(text)
+
+
 def _decode_entity(entity: re.Match) -> str:
     """In an attribute only a complete entity counts, so that a URL keeps its '&copy=1'."""
     is_complete = entity[1].startswith("#") or entity[1] in html.entities.html5
-    return html.unescape(entity[0]) if is_complete else entity[0]
+    return decode_text(entity[0]) if is_complete else entity[0]
 
 
-def _read_attributes(source: str) -> dict[str, str]:
+def read_attributes(source: str) -> dict[str, str]:
+    """A tag's decoded attributes by their lower-case names; of two with one name, the first counts."""
     attributes: dict[str, str] = {}
     for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(source):
         value = double_quoted or single_quoted or bare
@@ -81,22 +108,20 @@ class _Element:
 
     def __init__(self, tag: str, source: str, parent: _Element | None, start: int) -> None:
         self.tag, self.source, self.parent, self.start = tag, source, parent, start
-        self.end = start if tag in _VOID else sys.maxsize
+        self.end = start if tag in VOID_TAGS else sys.maxsize
 
 
 class _Page:
     """A page's elements in document order, with unclosed and stray tags mended as browsers do."""
 
     def __init__(self, markup: str) -> None:
-        # Splitting gives a text, the three groups of the markup after it, the next text, and so on.
-        parts = _MARKUP.split(markup.replace("\r\n", "\n").replace("\r", "\n"))
-        self.texts = parts[::4]
+        self.texts, tags, sources = split_markup(markup)
         self.elements: list[_Element] = []
-        self.attributes = cache(_read_attributes)
+        self.attributes = cache(read_attributes)
         self._matches: dict[_Steps, list[_Element]] = {}
         self._open: _Element | None = None
         self._paragraph_began = False
-        for place, (tag, source) in enumerate(zip(parts[2::4], parts[3::4]), start=1):
+        for place, (tag, source) in enumerate(zip(tags, sources), start=1):
             if tag and tag[0] == "/":
                 self._end_tag(tag[1:].lower(), place)
             elif tag:
@@ -119,7 +144,7 @@ class _Page:
             found = matches[first]
         if attribute:
             return self.attributes(found.source).get(attribute)
-        return "".join(map(html.unescape, self.texts[found.start : found.end]))
+        return "".join(map(decode_text, self.texts[found.start : found.end]))
 
     def _is_match(self, element: _Element, steps: _Steps) -> bool:
         if not self._fits(element, *steps[-1]):
@@ -146,7 +171,7 @@ class _Page:
             self._paragraph_began = tag == "p"
         element = _Element(tag, source, self._open, place)
         self.elements.append(element)
-        if tag not in _VOID:
+        if tag not in VOID_TAGS:
             self._open = element
 
     def _end_tag(self, tag: str, place: int) -> None:
@@ -169,8 +194,8 @@ def select_blocks(page: Column | str, block: str, picks: Mapping[str, Pick]) ->
     """One struct of ``picks`` for each element of the HTML ``page`` that matches ``block``.
 
     A selector is a chain of descendants, each written ``tag.class[attribute="value"]`` with any
-    part left out. Entities are decoded; comments, scripts and templates are ignored. A null or
-    unreadable page gives null, never an error.
+    part left out. Entities are decoded; comments, scripts, frames and templates are ignored. A null
+    page gives null, and no page gives an error.
     """
     block_steps = tuple(_SELECTOR_STEP.findall(block))
     wanted = [(tuple(_SELECTOR_STEP.findall(pick.selector)), pick.attribute) for pick in picks.values()]
@@ -180,11 +205,7 @@ def select_blocks(page: Column | str, block: str, picks: Mapping[str, Pick]) ->
         if content is None:
             return None
         parsed = _Page(content.decode(errors="replace"))
-        try:
-            return [tuple(parsed.pick(found, *pick) for pick in wanted) for found in parsed.find(block_steps)]
-        except ValueError:
-            # Python refuses to decode a numeric entity of thousands of digits.
-            return None
+        return [tuple(parsed.pick(found, *pick) for pick in wanted) for found in parsed.find(block_steps)]
 
     @F.arrow_udf("array<struct<" + ",".join(f"`{name}`:string" for name in picks) + ">>")
     def html_blocks(pages: pa.Array) -> pa.Array:

@@ -79,13 +79,17 @@ HTML_CASES = {
     "<div title='a > b' class=b>1 < 2 &lt; 3<!--></div>": ["1 < 2 < 3"],
     "<title><div class=b>no</div></title><div class=b>kept<span class='b": ["kept"],
     "<div class=b>outer<div class=b>cut\r\noff": ["outercut\noff", "cut\noff"],
+    "<div class=b><svg><title/><style x='1'/></svg>one</div><div class=b>two</div>": ["one", "two"],
+    "<div class=b>one</div><script/><div class=b>no</div></script>": ["one"],
+    "<iframe src=x><div class=b>no</div></iframe><div class=b>yes</div>": ["yes"],
+    f"<p class=b>&#{5000 * '1'};<p class=b>&#{5000 * '0'}65;": ["\ufffd", "A"],
 }
 
 
 def test_html_is_read_as_a_browser_reads_it(spark):
-    pages = [*HTML_CASES, None, "<p class=b>&#" + 5000 * "1"]
+    pages = [*HTML_CASES, None]
     found = evaluate(spark, lambda html: select_blocks(html, ".b", {"text": Pick()})["text"], pages)
-    assert found == [*HTML_CASES.values(), None, None]
+    assert found == [*HTML_CASES.values(), None]
 
 
 def test_picks_stay_inside_their_block_and_decode_only_whole_entities(spark):
