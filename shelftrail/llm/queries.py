@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from shelftrail.llm.corpus import is_held_out, read_corpus_table
 from shelftrail.llm.decontamination import find_overlaps
+from shelftrail.llm.html_extraction import extract_main_text, fit_block_classifier
 from shelftrail.llm.language_id import fit_language_model, identify_languages
+from shelftrail.llm.licenses import scan_licenses
 from shelftrail.llm.packing import pack_documents
+from shelftrail.llm.quality import fit_rule_ensemble, score_quality
+from shelftrail.llm.search import quantized, top_inner_products
 from shelftrail.llm.secret_scan import PATTERN_KINDS, find_secrets
 from shelftrail.llm.simhash import near_duplicate_groups
 from shelftrail.llm.token_counts import count_tokens
@@ -61,9 +65,38 @@ def packing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(_documents(spark, data_dir), keep_ids=False)
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn quality rules from the labels of two thirds of the documents and score all."""
+    held_out = is_held_out(folds=3, fold=1)
+    docs = _documents(spark, data_dir)
+    model = fit_rule_ensemble(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 20, query_every: int = 20) -> DataFrame:
+    """For each embedding whose id ``query_every`` divides, find the ``k`` others of highest inner product."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantized(F.col("embedding"), scale=64).alias("vector"))
+    return top_inner_products(vectors.where(F.col("vec_id") % query_every == 0), vectors, k)
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every web page."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    extracted = extract_main_text(spread(pages), fit_block_classifier(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the languages from four fifths of the documents and predict those of all."""
     docs = _documents(spark, data_dir).withColumn("held_out", is_held_out(folds=5, fold=0))
     predicted = identify_languages(docs, fit_language_model(docs.where("not held_out")))
     languages = F.array_join("mixture.lang", ",").alias("languages")
     return predicted.select("doc_id", "held_out", "lang_pred", "score", languages)
+
+
+def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document its canonical digest and the licences that it states, joined by commas."""
+    scanned = scan_licenses(read_corpus_table(spark, data_dir, "documents"))
+    return scanned.withColumn("licenses", F.array_join("licenses", ","))
