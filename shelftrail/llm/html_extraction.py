@@ -38,6 +38,7 @@ _NEWTON_STEPS = 10
 _SENTENCE_ENDS = tuple(".!?:\"”»…。")
 _NOTICE = re.compile(r"©|all rights reserved|cookies|privacy policy|terms of (use|service)|newsletter|^advertisement$")
 _NOTICE_LENGTH = 250
+_HEADLINE_REACH = 3
 
 
 class BlockFeatures(NamedTuple):
@@ -53,7 +54,7 @@ class BlockFeatures(NamedTuple):
 
 
 # The weights that learning starts from, and stays near where pages offer few examples.
-PRIOR_WEIGHTS = BlockFeatures(-5.0, 0.5, 0.7, -5.0, 3.5, -1.5, 4.5)
+PRIOR_WEIGHTS = BlockFeatures(-5.0, 0.5, 0.7, -5.0, 5.5, -1.5, 4.5)
 
 
 class _Evidence(NamedTuple):
@@ -128,13 +129,14 @@ def _log_odds(found: _Evidence, weights: BlockFeatures) -> float:
 def _evidence(page: Page) -> Iterator[_Evidence]:
     verdicts = _markup_verdicts(page)
     densest = _densest_part(page, verdicts)
+    headline = _headline(page.blocks, densest)
     for text, link_share, element in page.blocks:
         features = BlockFeatures(
             constant=1.0,
             log_length=math.log(len(text)),
             ends_sentence=text.endswith(_SENTENCE_ENDS),
             link_share=link_share,
-            is_headline=element.tag == "h1",
+            is_headline=element is headline,
             sounds_like_notice=len(text) < _NOTICE_LENGTH and bool(_NOTICE.search(text.lower())),
             in_densest_part=element in densest,
         )
@@ -190,6 +192,14 @@ def _densest_part(page: Page, verdicts: dict[Element, bool | None]) -> set[Eleme
     return part
 
 
+def _headline(blocks: list[Block], densest: set[Element]) -> Element | None:
+    """The top-level heading nearest to the start of the densest part, if at most a byline or two lie between."""
+    start = next((number for number, block in enumerate(blocks) if block.element in densest), 0)
+    distances = {block.element: abs(number - start) for number, block in enumerate(blocks) if block.element.tag == "h1"}
+    nearest = min(distances, key=distances.get, default=None)
+    return nearest if nearest and distances[nearest] <= _HEADLINE_REACH else None
+
+
 def _smoothness_edges(blocks: list[Block]) -> Iterator[tuple[int, int, float]]:
     latest_sibling: dict[Element | None, int] = {}
     for number, block in enumerate(blocks):
