@@ -20,8 +20,8 @@ _TARGET = re.compile(
     | \b(?:define|setenv|putenv|setProperty|put|set)\(\s*+["'](?P<defined>[\w.:-]++)["']\s*+,
     | \b(?:set|with)_?(?P<setter>\w++)\((?=\s*+["'])                                      # setName("...
     | (?<![\w.-])(?P<name>[\w.-]++)(?:["']\]?)?
-      (?::[ \t]*&?[\w.]++(?:\[\w*+\])?(?=[ \t]+=[ \t])|\[\w*+\]|[ \t]+string)?            # a declared type
-      [ \t]*+(?P<sign>:=|=>|[+?.]?=(?!=)|:(?!:|//))
+      (?=(?::[ \t]*&?[\w.]++(?:\[\w*+\])?(?=[ \t]+=[ \t])|\[\w*+\]|[ \t]+string)?         # a declared type
+      [ \t]*+(?P<sign>:=|=>|[+?.]?=(?!=)|:(?!:|//)))
     """,
     re.ASCII | re.VERBOSE,
 )
@@ -55,10 +55,11 @@ def assignments(text: str) -> Iterator[Assignment]:
     bare_end = 0
     for target in _TARGET.finditer(text):
         name = _plain(target["name"] or target[target.lastgroup])
-        literals, references = _expression(text, target.end())
-        if not literals and target.start() >= bare_end and (bare := _BARE.match(text, target.end())):
+        value_start = max(target.end(), target.end("sign"))
+        literals, references = _expression(text, value_start)
+        if not literals and target.start() >= bare_end and (bare := _BARE.match(text, value_start)):
             bare_end = bare.end()
-            is_tight = target["sign"] == "=" and bare.start(1) == target.end()
+            is_tight = target["sign"] == "=" and bare.start(1) == value_start
             if is_tight or _LINE_END.match(text, bare_end):
                 literals.append(bare.span(1))
         if target["sign"] in ("+=", ".="):

@@ -147,16 +147,18 @@ def _markup_verdicts(page: Page) -> dict[Element, bool | None]:
     """For each element: False inside furniture such as menus, else True inside an article, else None.
 
     A wrapper around most of the page and its headline or main part is no furniture, whatever its name.
-    Neither is a heading in an article's own header.
+    Neither is a heading in an article's own header. A wrapper around an article is not itself one.
     """
     lengths: Counter[Element] = Counter()
     for block in page.blocks:
         lengths[block.element] += len(block.text)
-    holds_lead = set()
+    holds_lead, holds_article = set(), set()
     for element in reversed(page.elements[1:]):
         lengths[element.parent] += lengths[element]
         if element.tag in ("h1", "main") or element in holds_lead:
             holds_lead.add(element.parent)
+        if not element.is_furniture and (element.tag == "article" or element in holds_article):
+            holds_article.add(element.parent)
 
     root = page.elements[0]
     verdicts: dict[Element, bool | None] = {root: None}
@@ -168,7 +170,8 @@ def _markup_verdicts(page: Page) -> dict[Element, bool | None]:
         elif verdicts[parent] is False or (element.is_furniture and not is_wrapper):
             verdicts[element] = False
         else:
-            verdicts[element] = element.is_article or verdicts[parent]
+            is_article = element.tag == "article" or (element.is_article and element not in holds_article)
+            verdicts[element] = is_article or verdicts[parent]
     return verdicts
 
 

@@ -59,27 +59,29 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
 
     Columns: ``doc_id``; ``digest``, the SHA-256 of the entire canonical text; ``is_license_text``, whether
     that is a known one; and ``licenses``, the sorted ids whose digest equals that of the entire text,
-    or of an entire paragraph or line of it. A licence that a sentence merely mentions is not found.
+    or else of an entire paragraph or line of it. A licence that a sentence merely mentions is not found.
 
     A null text counts as empty and has no licence. Long texts are read whole. Repeated rows give one
     result, null ids are kept, and other columns are ignored. Only one row per document is shuffled.
     """
-    known = _known_digests(catalogue or built_in_catalogue(docs.sparkSession))
+    known = _known_digests(built_in_catalogue(docs.sparkSession) if catalogue is None else catalogue)
     lines = F.col("lines")
     passages = F.array_distinct(F.concat(F.array(lines), F.split(lines, r"\n\n+"), F.split(lines, "\n")))
     digests = (
         docs.select("doc_id", text_hash().alias("text_hash"), _bare_lines(whole_text()).alias("lines"))
         .select("doc_id", "text_hash", F.posexplode(passages).alias("place", "passage"))
-        .select("doc_id", "text_hash", (F.col("place") == 0).alias("is_entire"), _digest(F.col("passage")).alias("digest"))
+        .withColumns({"is_entire": F.col("place") == 0, "digest": _digest(F.col("passage"))})
     )
     # The entire text's digest and the matches are all that has to leave the scan.
     found = digests.join(F.broadcast(known), "digest", "left").where("is_entire or license is not null")
+    of_entire_text = F.collect_set(F.when(F.col("is_entire"), F.col("license")))
+    is_license_text = F.size(of_entire_text) > 0
     return (
         found.groupBy("doc_id", "text_hash")
         .agg(
             F.max(F.when(F.col("is_entire"), F.col("digest"))).alias("digest"),
-            F.bool_or(F.col("is_entire") & F.col("license").isNotNull()).alias("is_license_text"),
-            F.sort_array(F.collect_set("license")).alias("licenses"),
+            is_license_text.alias("is_license_text"),
+            F.sort_array(F.when(is_license_text, of_entire_text).otherwise(F.collect_set("license"))).alias("licenses"),
         )
         .drop("text_hash")
     )

@@ -44,7 +44,8 @@ _WORD_BREAK = re.compile(r"[^A-Za-z0-9]+|(?<=[a-z])(?=[A-Z])|(?<=[A-Za-z])(?=[0-
 
 # Values that stand for a secret without being one.
 _PLACEHOLDER = re.compile(
-    r"""\$\w+|\$?\{.*\}|\$\(.*\)|<.*>|\[.*\]|%\w+%|%\(\w+\)s|(.)\1*+|your[\W_].*|(?:os|process|self|this|config|settings)\..*
+    r"""\$\w+|\$?\{.*\}|\$\(.*\)|<.*>|\[.*\]|%\w+%|%\(\w+\)s|(.)\1*+|your[\W_].*
+    |(?:os|process|self|this|config|settings)\..*|/(?:etc|home|opt|run|tmp|usr|var)/.*
     |none|null|true|false|undefined|string|required|optional|example|change_?me|redacted|placeholder""",
     re.IGNORECASE | re.VERBOSE,
 )
@@ -145,11 +146,11 @@ def _sensitivity(name: str) -> float:
 
 
 def _plausibility(literal: str) -> float:
-    """From 0 for a placeholder over 0.5 for a plain word to 1 for a long mix of letters, digits and signs."""
+    """From 0 for a placeholder over 0.6 for a plain word to 1 for a long mix of letters, digits and signs."""
     if len(literal) < 4 or _PLACEHOLDER.fullmatch(literal):
         return 0.0
     is_mixed = sum(1 for kind in _CHARACTER_CLASSES if kind.search(literal)) > 1
-    return 0.5 + 0.3 * is_mixed + 0.2 * (is_mixed and len(literal) >= 16 and " " not in literal)
+    return 0.6 + 0.2 * is_mixed + 0.2 * (is_mixed and len(literal) >= 16 and " " not in literal)
 
 
 def _masked(text: str, spans: list[Span], mask: str) -> str | None:

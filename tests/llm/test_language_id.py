@@ -30,8 +30,10 @@ def test_expectation_maximisation_finds_the_likeliest_shares():
 
 
 def test_only_languages_that_are_present_are_chosen(spark, model):
-    texts = [mixed(bb=5), mixed(cc=400), mixed(aa=100, cc=300), mixed(aa=50, bb=30, cc=20), mixed(aa=10) + 42 * " язык"]
-    expected = [{"bb": 1}, {"cc": 1}, {"cc": 0.75, "aa": 0.25}, {"aa": 0.5, "bb": 0.3, "cc": 0.2}, {"und": 0.75, "aa": 0.25}]
+    unknown = prose(1, 100, "ка ло ми ну пе ра")[:210]
+    texts = [mixed(bb=5), mixed(cc=400), mixed(aa=100, cc=300), mixed(aa=50, bb=30, cc=20), f"{mixed(aa=10)} {unknown}"]
+    expected = [{"bb": 1}, {"cc": 1}, {"cc": 0.75, "aa": 0.25}, {"aa": 0.5, "bb": 0.3, "cc": 0.2}]
+    expected.append({"und": 0.75, "aa": 0.25})
     found = identify_languages(documents(spark, enumerate(texts)), model).orderBy("doc_id").collect()
     assert [dict(row.mixture) for row in found] == [pytest.approx(shares, abs=0.05) for shares in expected]
     assert [row.lang_pred for row in found] == ["bb", "cc", "cc", "aa", "aa"]
