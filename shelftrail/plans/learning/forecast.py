@@ -1,7 +1,7 @@
 """Forecast each product's price for the coming week.
 
 Shelf prices mostly stay put, so the question is when the last price will not last: it may be a
-misreading, or a promotion about to end. Past weeks are replayed to learn, for each situation, which
+misreading, or a promotion about to end. All past weeks are replayed to learn, for each situation, which
 of a few plain candidates has come closest.
 """
 
@@ -20,7 +20,6 @@ from shelftrail.sources.parquet import store, write_parquet
 from shelftrail.sources.tables import read_prices
 
 HORIZON_DAYS = 7
-REPLAYED_WEEKS = 6
 
 # A product gets a forecast if it has this many daily prices and was seen this recently.
 MIN_HISTORY = 10
@@ -104,7 +103,8 @@ def forecast_week(histories: DataFrame, week_start: datetime.date | None) -> Dat
     ``actual`` is the price that was really seen, if the histories reach that far.
     """
     start = F.lit(week_start).cast("date")
-    past_starts = F.array(*(F.date_sub(start, HORIZON_DAYS * back) for back in range(1, REPLAYED_WEEKS + 1)))
+    past_weeks = F.greatest(F.floor(F.datediff(start, F.array_min("days")) / HORIZON_DAYS).cast("int"), F.lit(1))
+    past_starts = F.transform(F.sequence(F.lit(1), past_weeks), lambda back: F.date_sub(start, HORIZON_DAYS * back))
     errors = F.array(*(F.round(F.sum(_log_error(name)), 6) for name in _CANDIDATES))
     lessons = (
         _cases(histories, F.explode(past_starts))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +19,8 @@ from shelftrail.sources.tables import read_prices
 # A word's reliability is damped as if it had this many more products in other categories.
 _WORD_PRIOR = 1
 
-# The price regression has a weight for this many terms, so its size doesn't grow with the data.
-PRICE_TERMS = 400
+# Every term is hashed to one of this many weights, so the regression's size doesn't grow with the data.
+_TERM_WEIGHTS = 2**16
 
 # A brand's premium is damped as if it had this many more products at no premium.
 _BRAND_PRIOR = 3
@@ -87,8 +87,8 @@ def _priced_products(observations: DataFrame) -> DataFrame:
 def _described(products: DataFrame) -> DataFrame:
     """Name words, category nodes and the unit as ``terms``, and the logarithm of the pack size per unit."""
     sized = products.withColumns({"size": pack_size(size_in_name("name")), "pieces": category_pieces("category")})
-    tags = [F.concat(F.lit("/"), F.array_join(F.slice("pieces", 1, depth), "/")) for depth in (1, 2, 3)]
-    tags.append(F.concat(F.lit("unit:"), "size.unit"))
+    nodes = F.transform("pieces", lambda _, depth: F.concat_ws("/", F.lit(""), F.slice("pieces", 1, depth + 1)))
+    tags = F.array_append(F.coalesce(nodes, F.array()), F.concat(F.lit("unit:"), "size.unit"))
     log_sizes = [
         F.when(F.col("size.unit") == unit, F.log1p("size.quantity")).otherwise(0.0).alias(unit) for unit in PACK_UNITS
     ]
@@ -96,23 +96,16 @@ def _described(products: DataFrame) -> DataFrame:
         "url",
         "price",
         F.coalesce(F.lower(F.trim("brand")), F.lit("")).alias("brand"),
-        F.concat(word_set(F.coalesce("name", F.lit(""))), F.array_compact(F.array(*tags))).alias("terms"),
+        F.concat(word_set(F.coalesce("name", F.lit(""))), F.array_compact(tags)).alias("terms"),
         *log_sizes,
     )
 
 
-def _term_encoder(training: DataFrame) -> CountVectorizerModel:
-    """An encoder of ``terms`` as ``indicators`` of those terms that most training products have."""
-    counts = training.select(F.explode("terms").alias("term")).groupBy("term").count()
-    vocabulary = [row.term for row in counts.orderBy(F.desc("count"), "term").take(PRICE_TERMS)]
-    return CountVectorizerModel.from_vocabulary(vocabulary or [""], "terms", "indicators", binary=True)
-
-
 def predicted_prices(observations: DataFrame) -> DataFrame:
     """What each held-out product should cost, beside its real median ``price``.
 
-    Ridge regression fits the logarithm of the price to kind and pack size in a single pass. Brands are
-    too many for it, so each one's premium is then taken from what the regression left unexplained.
+    Ridge regression fits the logarithm of the price to every word of the name, every level of the
+    category and the pack size. Each brand's premium is then taken from what that left unexplained.
     """
     label = F.when(~is_held_out("url"), F.log("price"))
     products = checkpoint(_described(_priced_products(observations)).withColumn("label", label))
@@ -121,9 +114,10 @@ def predicted_prices(observations: DataFrame) -> DataFrame:
     if lowest == highest:
         return products.where(F.isnull("label")).select("url", "price", F.exp(F.lit(lowest)).alias("predicted_price"))
 
-    encoded = _term_encoder(training).transform(products)
+    encoder = HashingTF(inputCol="terms", outputCol="indicators", numFeatures=_TERM_WEIGHTS, binary=True)
+    encoded = encoder.transform(products)
     featured = VectorAssembler(inputCols=["indicators", *PACK_UNITS], outputCol="features").transform(encoded)
-    ridge = LinearRegression(regParam=1 / examples, standardization=False, solver="normal")
+    ridge = LinearRegression(regParam=1 / examples, standardization=False, solver="l-bfgs", maxIter=60)
     fitted = ridge.fit(featured.where(F.isnotnull("label"))).transform(featured)
     fitted = checkpoint(fitted.select("url", "price", "brand", "label", "prediction"))
 

@@ -155,3 +155,32 @@ def test_one_training_product_or_none(spark, tmp_path, urls, category, price):
     assert_rows(learn_price_from_attributes(spark, data_dir), [("a", 10, price)])
     assert_rows(price_behaviour_segments(spark, data_dir), [(url, 0.0, 0.0, 0.0, 0) for url in urls])
     assert_rows(learn_product_matches(spark, data_dir).where("pair_id = 5").select("predicted"), [(bool(price),)])
+
+
+def test_a_rare_word_and_a_deep_category_level_each_affect_the_price(spark, tmp_path):
+    urls = [f"u{number}" for number in range(1500)]
+    training, asked = ([url for url in urls if is_held_out(url) == held_out] for held_out in (False, True))
+    usual, rare_word, deep_level = ("rice", "a/b/c/d/plain"), ("rice saffron", "a/b/c/d/plain"), ("rice", "a/b/c/d/fine")
+    listings = [(f"rice kind{number % 500}", usual[1], (25, 400)[number % 2]) for number in range(1000)]
+    listings += [(*rare_word, 1000), (*deep_level, 1000)]
+    products = [*zip(training, listings), *zip(asked, [(*usual, 1), (*rare_word, 2), (*deep_level, 3)])]
+    prices = [
+        {"item_url": url, "name": name, "category": category, "price": price, "created_at": at("2024-11-01")}
+        for url, (name, category, price) in products
+    ]
+    predicted = learn_price_from_attributes(spark, write_tables(tmp_path, market_prices=prices)).orderBy("price")
+    plain, *dearer = (row.predicted_price for row in predicted.collect())
+    assert len(dearer) == 2 and min(dearer) > 2 * plain
+
+
+def test_a_lesson_of_months_ago_affects_the_forecast(spark, tmp_path):
+    def history(url, days, misread_day):
+        for day in days:
+            time = at("2024-01-01") + datetime.timedelta(day)
+            yield {"item_url": url, "created_at": time, "price": 900 if day == misread_day else 100}
+
+    recent = list(history("recent", range(120, 147), misread_day=139))
+    long_ago = [row for number in range(5) for row in history(f"old{number}", range(21), misread_day=13)]
+    for name, prices, forecast in (("without", recent, 900.0), ("with", recent + long_ago, 100.0)):
+        forecasts = forecast_product_prices(spark, write_tables(tmp_path / name, market_prices=prices))
+        assert_rows(forecasts.select("forecast"), 7 * [(forecast,)])
