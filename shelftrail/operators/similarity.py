@@ -15,8 +15,13 @@ from shelftrail.session import checkpoint, shuffle_partitions
 # of them has 106 subsets to offer; a set of fifteen would have 576.
 SHORT_SET = 14
 
+# Long sets that share a rare word are compared in tiles of about this many.
+SETS_PER_TILE = 1000
 
-def similar_sets(left: DataFrame, right: DataFrame, threshold: Fraction, short_set: int = SHORT_SET) -> DataFrame:
+
+def similar_sets(
+    left: DataFrame, right: DataFrame, threshold: Fraction, short_set: int = SHORT_SET, tile_size: int = SETS_PER_TILE
+) -> DataFrame:
     """All ``left_id, right_id, similarity`` whose word sets reach a Jaccard ``threshold``.
 
     Each side has one row per ``id`` with its distinct ``words``, which hold no spaces. No qualifying
@@ -28,7 +33,7 @@ def similar_sets(left: DataFrame, right: DataFrame, threshold: Fraction, short_s
     # A set that is similar to a long one cannot itself be much shorter.
     long_sides = [side.where(size >= math.ceil((short_set + 1) * threshold)) for side in (left, right)]
     if not any(side.isEmpty() for side in long_sides):
-        pairs = pairs.unionByName(_pairs_by_rare_word(*long_sides, threshold))
+        pairs = pairs.unionByName(_pairs_by_rare_word(*long_sides, threshold, tile_size))
     return pairs.groupBy("left_id", "right_id").agg(F.max("similarity").alias("similarity"))
 
 
@@ -72,27 +77,46 @@ def _pairs_by_common_subset(left: DataFrame, right: DataFrame, threshold: Fracti
     )
 
 
-def _pairs_by_rare_word(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFrame:
-    """Prefix filtering (Chaudhuri et al., 2006): two similar sets share one of their rarest words."""
+def _pairs_by_rare_word(left: DataFrame, right: DataFrame, threshold: Fraction, tile_size: int) -> DataFrame:
+    """Prefix filtering (Chaudhuri et al., 2006): two similar sets share one of their rarest words.
+
+    The sets of a heavy word are cut into parts, and each pair of parts is a tile of its own. Within a
+    tile, a pair is verified only at the first word it shares, and only if enough words follow that one
+    on both sides (Xiao et al., 2008). Candidates are never shuffled.
+    """
     sides = left.withColumn("side", F.lit("left")).unionByName(right.withColumn("side", F.lit("right")))
     tokens = sides.select("id", "side", F.explode("words").alias("word"))
     counted = join_summary(tokens, tokens.groupBy("word").count(), ["word"], "count")
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "word")))["word"]
     sets = checkpoint(counted.groupBy("id", "side").agg(rarest_first.alias("words")))
 
-    def by_rare_word(side: str) -> DataFrame:
-        rarest = F.slice("words", 1, _spare_words(F.size("words"), threshold) + 1)
-        return sets.where(F.col("side") == side).select(
-            F.col("id").alias(f"{side}_id"), F.col("words").alias(f"{side}_words"), F.explode(rarest).alias("word")
+    rarest = F.slice("words", 1, _spare_words(F.size("words"), threshold) + 1)
+    prefixes = sets.select("*", F.posexplode(rarest).alias("place", "word"))
+    prefixes = join_summary(prefixes, prefixes.groupBy("word").count(), ["word"], "count")
+    parts, tile = F.ceil(F.col("count") / tile_size), ["word", "left_part", "right_part"]
+
+    def tiled(side: str, other: str) -> DataFrame:
+        entries = prefixes.where(F.col("side") == side).select(
+            "word",
+            *(F.col(name).alias(f"{side}_{name}") for name in ("id", "words", "place")),
+            F.slice("words", 1, F.col("place")).alias(f"{side}_earlier"),
+            F.pmod(F.xxhash64("id"), parts).alias(f"{side}_part"),
+            F.explode(F.sequence(F.lit(0), parts - 1)).alias(f"{other}_part"),
         )
+        return entries.repartition(shuffle_partitions(sets.sparkSession), *tile).hint("merge")
+
+    def suffices(shared: Column) -> Column:
+        both_sizes = F.size("left_words") + F.size("right_words")
+        return shared * (threshold.denominator + threshold.numerator) >= both_sizes * threshold.numerator
 
+    at_most = F.least(F.size("left_words") - F.col("left_place"), F.size("right_words") - F.col("right_place"))
     shared = F.size(F.array_intersect("left_words", "right_words"))
-    either = F.size("left_words") + F.size("right_words") - shared
+    similarity = shared / (F.size("left_words") + F.size("right_words") - shared)
     return (
-        by_rare_word("left")
-        .join(by_rare_word("right"), "word")
-        .where(shared * threshold.denominator >= either * threshold.numerator)
-        .select("left_id", "right_id", (shared / either).alias("similarity"))
+        tiled("left", "right")
+        .join(tiled("right", "left"), tile)
+        .where(suffices(at_most) & ~F.arrays_overlap("left_earlier", "right_earlier") & suffices(shared))
+        .select("left_id", "right_id", similarity.alias("similarity"))
     )
 
 

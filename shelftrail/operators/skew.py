@@ -13,9 +13,8 @@ from shelftrail.session import checkpoint
 ROWS_PER_TASK = 200_000
 BROADCAST_BYTES = 64 * 1024 * 1024
 
-# Only the heaviest keys are salted, which bounds their broadcast list. Every key beyond them
-# holds less than 1/10000 of the rows and is joined in the ordinary way.
-SALTED_KEYS = 10_000
+# So many of the heaviest keys are broadcast. Any further hot keys reach their rows through a shuffle.
+BROADCAST_KEYS = 10_000
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -29,7 +28,12 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def join_summary(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], size_column: str, rows_per_task: int = ROWS_PER_TASK
+    rows: DataFrame,
+    summary: DataFrame,
+    keys: Sequence[str],
+    size_column: str,
+    rows_per_task: int = ROWS_PER_TASK,
+    broadcast_keys: int = BROADCAST_KEYS,
 ) -> DataFrame:
     """Attach to ``rows`` their key's one ``summary`` row, which counts them in ``size_column``.
 
@@ -40,14 +44,23 @@ def join_summary(
     Filter the result and not the summary: a hot key that the summary lacks is not spread.
     """
     salts = F.greatest(F.ceil(F.col(size_column) / rows_per_task), F.lit(1))
-    hot = (
-        summary.where(F.col(size_column) > rows_per_task)
-        .select(*keys, salts.alias("_salts"))
-        .orderBy(F.desc("_salts"), *keys)
-        .limit(SALTED_KEYS)
-    )
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *map(column, rows.columns)), F.coalesce("_salts", F.lit(1)))
-    salted_rows = rows.join(F.broadcast(hot), list(keys), "left").withColumn("_salt", salt).drop("_salts")
+    hot = summary.where(F.col(size_column) > rows_per_task).select(*keys, salts.alias("_salts"))
+    heaviest = hot.orderBy(F.desc("_salts"), *keys).limit(broadcast_keys).toArrow()
+    if not len(heaviest):
+        return rows.join(summary, list(keys))
+
+    def salt(default_salts: int) -> Column:
+        draw = F.xxhash64(F.spark_partition_id(), *map(column, rows.columns))
+        return F.pmod(draw, F.coalesce("_salts", F.lit(default_salts)))
+
+    counted = rows.join(F.broadcast(rows.sparkSession.createDataFrame(heaviest, hot.schema)), list(keys), "left")
+    if len(heaviest) == broadcast_keys:
+        # No key beyond the list needs more salts than its last one, so that many spread this join too.
+        most = heaviest["_salts"][-1].as_py()
+        copies = hot.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.greatest("_salts", F.lit(most)) - 1)))
+        counted = counted.withColumn("_salt", salt(most)).drop("_salts")
+        counted = counted.join(copies.hint("merge"), [*keys, "_salt"], "left")
+    salted_rows = counted.withColumn("_salt", salt(1)).drop("_salts")
     salted_summary = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted_rows.join(salted_summary, [*keys, "_salt"]).drop("_salt")
 

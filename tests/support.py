@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import datetime
 import math
-from collections.abc import Iterable
+import uuid
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -106,3 +109,31 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
 def plan_of(df: DataFrame) -> str:
     """The physical plan as text."""
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply settings that the session otherwise leaves at their defaults."""
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
+@contextmanager
+def measured_work(spark: SparkSession) -> Iterator[Counter]:
+    """Counts, once the block has ended, the rows that its jobs ``read`` from files and ``shuffled``."""
+    context, group, work = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield work
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    for stage_id in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        stage = context._jsc.sc().statusStore().lastStageAttempt(stage_id)
+        work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())

@@ -21,7 +21,7 @@ from shelftrail.plans.marts.unified import product_price_ranges
 from shelftrail.plans.observations import daily_prices
 from shelftrail.sources.tables import read_prices
 from tests import brute_force
-from tests.support import assert_rows, at, frame, plan_of, rows
+from tests.support import assert_rows, at, frame, plan_of, rows, session_settings
 
 
 def test_salted_join_equals_the_plain_join(spark):
@@ -153,3 +153,21 @@ def test_daily_prices_prune_filter_and_reduce_before_the_shuffle(spark, sample_d
 
 def test_clustered_table_is_grouped_without_a_shuffle(spark, messy_dir):
     assert "Exchange" not in plan_of(product_price_ranges(spark, messy_dir))
+
+
+def test_hot_keys_beyond_the_broadcast_list_are_split_too(spark):
+    df = spark.range(3000).selectExpr("id", "if(id < 2900, id % 6, id) AS key")
+    summary = df.groupBy("key").agg(F.count("*").alias("size")).hint("merge")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        joined = join_summary(df, summary, ["key"], "size", rows_per_task=20, broadcast_keys=2)
+        placed = rows(joined.withColumn("task", F.spark_partition_id()))
+    assert_rows([row[:3] for row in placed], df.join(summary, "key"))
+    assert all(len({task for key, *_, task in placed if key == hot}) > 3 for hot in range(6))
+
+
+def test_long_sets_of_a_small_vocabulary_are_matched_across_tiles(spark):
+    chance = random.Random(3)
+    left, right = ([(number, chance.sample("abcdefghijklmnopqrstuv", 17)) for number in range(150)] for _ in range(2))
+    scores = ((one, other, len({*a} & {*b}) / len({*a} | {*b})) for one, a in left for other, b in right)
+    sides = (frame(spark, "id int, words array<string>", side) for side in (left, right))
+    assert_rows(similar_sets(*sides, Fraction(4, 5), tile_size=40), [pair for pair in scores if pair[2] >= 0.8])
