@@ -7,14 +7,12 @@ apart. Texts of unlike length are compared by their best-fitting stretch, at a d
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Mapping
+from collections import Counter, defaultdict
+from collections.abc import Iterable
 from difflib import SequenceMatcher
-from itertools import accumulate
-from operator import sub
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from shelftrail.session import ship_with_tasks
 
@@ -25,7 +23,10 @@ _WORD_VIEW_WEIGHT = 0.95
 _STRETCH_FROM, _STRETCH_WEIGHT = 1.5, 0.9
 _TINY_STRETCH_ABOVE, _TINY_STRETCH_WEIGHT = 8, 0.6
 
-Measure = Callable[[str, str], int]
+RANKED_NAME = "name string, minus_score bigint, minus_length bigint, brand string"
+
+# How many pairs of a brand and a place in the name are bounded at once.
+_CELLS_AT_ONCE = 2**20
 
 
 def comparable(text: str) -> str:
@@ -58,73 +59,90 @@ def _word_views(name: str, brand: str) -> set[tuple[str, str]]:
     return {view for view in (in_order, (core, left), (core, right), (left, right)) if all(view)}
 
 
-def weighted_ratio(name: str, brand: str, whole: Measure = _whole, stretch: Measure = _best_stretch) -> int:
+def weighted_ratio(name: str, brand: str) -> int:
     """The score of two :func:`comparable` texts."""
     if not name or not brand:
         return 0
     weight = _stretch_weight(name, brand)
-    measure = stretch if weight else whole
+    measure = _best_stretch if weight else _whole
     by_words = max(measure(*view) for view in _word_views(name, brand)) * _WORD_VIEW_WEIGHT
-    discounted = max(stretch(name, brand), by_words) * weight if weight else by_words
-    return round(max(whole(name, brand), discounted))
-
-
-def _whole_ceiling(one: str, other: str) -> int:
-    common = sum(min(one.count(letter), other.count(letter)) for letter in set(other))
-    return round(100 * (2 * common / (len(one) + len(other))))
-
-
-def _stretch_ceiling(one: str, other: str) -> int:
-    short, long = sorted((one, other), key=len)
-    size = len(short)
-    # How many of the last 0, 1, 2, ... characters occur in the short text. The last stretches are cut short.
-    hits = list(accumulate(map(short.__contains__, reversed(long)), initial=0))
-    full = max(map(sub, hits[size:], hits)) / size
-    return round(100 * max(full, *(2 * hits[length] / (size + length) for length in range(size))))
-
-
-def score_ceiling(name: str, brand: str) -> int:
-    """A cheap upper bound: the score if characters matched whatever their order."""
-    return weighted_ratio(name, brand, _whole_ceiling, _stretch_ceiling)
-
-
-def _can_reach(name: str, brand: str, score: int) -> bool:
-    """False where a much shorter brand would have to stand in the name, and doesn't, to score so high."""
-    is_much_shorter = 0 < len(brand) * _STRETCH_FROM <= len(name)
-    # From 100 characters on, a stretch with one character amiss still counts as a full match.
-    return score < 100 * _STRETCH_WEIGHT or not is_much_shorter or len(brand) >= 100 or brand in name
-
-
-def best_of(name: str, forms: Mapping[str, str]) -> tuple[int, int, str]:
-    """The best of ``{brand: comparable form}`` for a name, as ``(-score, -length, brand)``.
-
-    Scoring is slow, so brands that stand in the name go first and the rest only while they could win.
-    """
-    text = comparable(re.sub(r"\W", " ", name.lower()))
-
-    def ranked(brand: str) -> tuple[int, int, str]:
-        return -weighted_ratio(text, forms[brand]), -len(brand), brand
-
-    best = min((ranked(brand) for brand, form in forms.items() if form in text), default=(1, 0, ""))
-    rivals = [brand for brand, form in forms.items() if form not in text and _can_reach(text, form, -best[0])]
-    for ceiling, brand in sorted(((score_ceiling(text, forms[brand]), brand) for brand in rivals), reverse=True):
-        if ceiling < -best[0]:
-            break
-        best = min(best, ranked(brand))
-    return best
-
-
-def best_weighted(name: Column | str, brands: Column | str) -> Column:
-    """:func:`best_of` an array of brands as a struct, so that the least of several structs wins."""
-    rank = pa.struct([("minus_score", pa.int32()), ("minus_length", pa.int32()), ("brand", pa.string())])
-
-    @F.arrow_udf("struct<minus_score:int, minus_length:int, brand:string>")
-    def best_weighted_brand(names: pa.Array, choices: pa.Array) -> pa.Array:
-        ranks, block, forms = [], None, {}
-        for name, brands in zip(names, choices):
-            if brands != block:
-                block, forms = brands, {brand: comparable(brand) for brand in brands.as_py()}
-            ranks.append(best_of(name.as_py(), forms))
-        return pa.array(ranks, rank)
-
-    return best_weighted_brand(name, brands)
+    discounted = max(_best_stretch(name, brand), by_words) * weight if weight else by_words
+    return round(max(_whole(name, brand), discounted))
+
+
+class BrandIndex:
+    """Brands with their letter counts, from which the scores of all are bounded at once."""
+
+    def __init__(self, brands: Iterable[str]) -> None:
+        # In this order, the first of equally good brands wins.
+        self.brands = sorted(brands, key=lambda brand: (-len(brand), brand))
+        self.forms = list(map(comparable, self.brands))
+        self.sizes = np.array(list(map(len, self.forms)))
+        self.letter_counts = defaultdict(lambda: np.zeros(len(self.brands), np.int32))
+        self.having_word = defaultdict(list)
+        self.is_irregular = np.array([len(" ".join(set(form.split()))) != len(form) for form in self.forms])
+        for number, form in enumerate(self.forms):
+            for letter, count in Counter(form).items():
+                self.letter_counts[letter][number] = count
+            for word in set(form.split()):
+                self.having_word[word].append(number)
+
+    def best(self, name: str) -> tuple[int, int, str]:
+        """The best brand for a name, as ``(-score, -length, brand)``. Brands are scored only while they could win."""
+        text = comparable(re.sub(r"\W", " ", name.lower()))
+        ceilings = self.ceilings(text)
+        best = (1, 0)
+        for number in np.argsort(-ceilings, kind="stable").tolist():
+            if (-ceilings[number], number) > best:
+                break
+            best = min(best, (-weighted_ratio(text, self.forms[number]), number))
+        brand = self.brands[best[1]]
+        return best[0], -len(brand), brand
+
+    def ceilings(self, text: str) -> np.ndarray:
+        """An upper bound of each brand's score: what it would be if letters matched whatever their order."""
+        if not text:
+            return np.zeros(len(self.brands))
+        words = text.split()
+        views = {" ".join(sorted(words)), " ".join(sorted(set(words)))}
+        disparity = np.maximum(self.sizes, len(text)) / np.clip(self.sizes, 1, len(text))
+        by_stretch = disparity >= _STRETCH_FROM
+        by_words = np.max([np.where(by_stretch, self._stretch(view), self._whole(view)) for view in views], axis=0)
+        # Shared or repeated words and double blanks make views that these two do not cover.
+        by_words[self.is_irregular] = 100
+        by_words[[number for word in words for number in self.having_word.get(word, ())]] = 100
+        by_words = by_words * _WORD_VIEW_WEIGHT
+        weight = np.where(disparity > _TINY_STRETCH_ABOVE, _TINY_STRETCH_WEIGHT, _STRETCH_WEIGHT)
+        discounted = np.where(by_stretch, np.maximum(self._stretch(text), by_words) * weight, by_words)
+        return np.round(np.maximum(self._whole(text), discounted))
+
+    def _whole(self, text: str) -> np.ndarray:
+        letters = self.letter_counts.keys() & text
+        common = sum(np.minimum(self.letter_counts[letter], text.count(letter)) for letter in letters)
+        return np.round(100 * (2 * common / (self.sizes + len(text))))
+
+    def _stretch(self, text: str) -> np.ndarray:
+        """The bound for the best stretch of the text, and 100 for brands that are not shorter than it."""
+        codes, starts = np.array(list(map(ord, text))), np.arange(len(text))
+        letters = self.letter_counts.keys() & text
+        seen = {letter: np.concatenate([[0], np.cumsum(codes == ord(letter))]) for letter in letters}
+        bounds, step = np.full(len(self.brands), 100.0), max(_CELLS_AT_ONCE // len(text), 1)
+        shorter = np.flatnonzero(self.sizes < len(text))
+        for part in (shorter[first : first + step] for first in range(0, len(shorter), step)):
+            sizes, size_of = np.unique(self.sizes[part], return_inverse=True)
+            ends = np.minimum(starts + sizes[:, None], len(text))
+            common = np.zeros((len(part), len(text)), np.int32)
+            for letter in letters:
+                in_stretch = (seen[letter][ends] - seen[letter][:-1]).astype(np.int32)
+                common += np.minimum(in_stretch[size_of], self.letter_counts[letter][part, None])
+            lengths = np.maximum(sizes[:, None] + ends - starts, 1)[size_of]
+            bounds[part] = np.round(100 * (2 * common / lengths).max(axis=1))
+        return bounds
+
+
+def best_weighted(names: pa.Table, brands: pa.Table) -> pa.Table:
+    """Each ``name`` with the best ``entry`` of the brands, in the columns of ``RANKED_NAME``."""
+    index = BrandIndex(brands["entry"].to_pylist())
+    ranked = [(name, *index.best(name)) for name in names["name"].to_pylist() if index.brands]
+    columns = {"name": pa.string(), "minus_score": pa.int64(), "minus_length": pa.int64(), "brand": pa.string()}
+    return pa.Table.from_struct_array(pa.array(ranked, pa.struct(columns)))

@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 
 from shelftrail.functions.reuse import computed_once
 from shelftrail.functions.text import spaced_words
-from shelftrail.functions.weighted_ratio import best_weighted
+from shelftrail.functions.weighted_ratio import RANKED_NAME, best_weighted
 from shelftrail.operators.skew import join_summary
 from shelftrail.session import checkpoint, concurrently, shuffle_partitions
 
 # A dictionary is cut into blocks of about this many bytes; a usual one is a single block.
 BLOCK_BYTES = 256 * 1024
+NAMES_PER_SHARD = 100_000
+
+_TILE = ("_block", "_shard")
 
 
 def closest_brand(names: DataFrame, brands: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -65,8 +68,15 @@ def best_weighted_brand(names: DataFrame, brands: DataFrame, block_bytes: int =
     size = entries.agg(F.sum(F.octet_length("entry"))).first()[0]
     if size is None:
         return _unmatched(names)
-    scored = _with_dictionary(names, "name", entries, size // block_bytes + 1)
-    return _matches(scored.groupBy("name").agg(F.min(best_weighted("name", "entries")).alias("best")))
+
+    # Each task scores a shard of the names against a block of the brands, and gets that block once.
+    tasks, blocks = shuffle_partitions(names.sparkSession), size // block_bytes + 1
+    shards = max(math.ceil(4 * tasks / blocks), names.count() // NAMES_PER_SHARD)
+    tiled_names = names.withColumns({"_shard": _hashed("name", shards), "_block": _every(blocks)})
+    tiled_brands = entries.withColumns({"_block": _hashed("entry", blocks), "_shard": _every(shards)})
+    left, right = (side.repartition(tasks, *_TILE).groupBy(*_TILE) for side in (tiled_names, tiled_brands))
+    scored = left.cogroup(right).applyInArrow(best_weighted, RANKED_NAME)
+    return _matches(scored.groupBy("name").agg(F.min(F.struct("minus_score", "minus_length", "brand")).alias("best")))
 
 
 def _pieces(names: DataFrame, widths: Sequence[int]) -> DataFrame:
@@ -105,26 +115,27 @@ def _with_dictionary(items: DataFrame, item: str, entries: DataFrame, blocks: in
     A dictionary of one block is broadcast. For a larger one the items are hashed into shards, and
     each pair of a shard and a block goes to one task, which puts no limit on the dictionary's size.
     """
-
-    def hashed(value: str, parts: int) -> Column:
-        return F.pmod(F.xxhash64(value), F.lit(parts))
-
-    def every(parts: int) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(parts - 1)))
-
     # Scoring is far more work than the items' size suggests, so the number of tasks is not left to Spark.
     tasks = shuffle_partitions(items.sparkSession)
-    packed = entries.groupBy(*on, hashed("entry", blocks).alias("_block")).agg(
+    packed = entries.groupBy(*on, _hashed("entry", blocks).alias("_block")).agg(
         F.sort_array(F.collect_list("entry")).alias("entries")
     )
-    per_block = items.withColumn("_block", every(blocks))
+    per_block = items.withColumn("_block", _every(blocks))
     if blocks == 1:
         return per_block.repartition(tasks, item).join(F.broadcast(packed), [*on, "_block"])
 
     shards = math.ceil(4 * tasks / blocks)
-    tile = [*on, "_block", "_shard"]
-    copies = packed.withColumn("_shard", every(shards)).hint("shuffle_hash")
-    return per_block.withColumn("_shard", hashed(item, shards)).repartition(tasks, *tile).join(copies, tile)
+    tile = [*on, *_TILE]
+    copies = packed.withColumn("_shard", _every(shards)).hint("shuffle_hash")
+    return per_block.withColumn("_shard", _hashed(item, shards)).repartition(tasks, *tile).join(copies, tile)
+
+
+def _hashed(value: str, parts: int) -> Column:
+    return F.pmod(F.xxhash64(value), F.lit(parts))
+
+
+def _every(parts: int) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(parts - 1)))
 
 
 def _rank(score: Column, length: Column, brand: Column) -> Column:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from difflib import SequenceMatcher
 
 
 def edit_distance(one: str, other: str) -> int:
@@ -34,6 +35,39 @@ def closest(name: str, brands: Iterable[str]) -> tuple[str | None, int | None]:
     return min(scored, key=lambda pair: (-pair[1], -len(pair[0]), pair[0]), default=(None, None))
 
 
+def weighted_score(name: str, brand: str) -> int:
+    """The weighted 0 to 100 likeness as the maximum of its separately computed variants."""
+
+    def ratio(one: str, other: str) -> int:
+        return round(100 * SequenceMatcher(None, one, other).ratio()) if one and other else 0
+
+    def partial_ratio(one: str, other: str) -> int:
+        short, long = (one, other) if len(one) <= len(other) else (other, one)
+        blocks = SequenceMatcher(None, short, long).get_matching_blocks()
+        return max(ratio(short, long[max(b - a, 0) :][: len(short)]) for a, b, _ in blocks)
+
+    def by_words(measure: Callable[[str, str], int]) -> float:
+        ours, theirs = set(left.split()), set(right.split())
+        both = " ".join(sorted(ours & theirs))
+        with_ours, with_theirs = (f"{both} {' '.join(sorted(own))}".strip() for own in (ours - theirs, theirs - ours))
+        in_order = measure(" ".join(sorted(left.split())), " ".join(sorted(right.split())))
+        as_sets = measure(both, with_ours), measure(both, with_theirs), measure(with_ours, with_theirs)
+        return 0.95 * max(in_order, *as_sets)
+
+    def plain(text: str) -> str:
+        kept = (letter for letter in text if not 128 <= ord(letter) < 256)
+        return "".join(letter if letter.isalnum() or letter == "_" else " " for letter in kept).lower().strip()
+
+    left, right = plain(name), plain(brand)
+    if not left or not right:
+        return 0
+    lengths = max(len(left), len(right)) / min(len(left), len(right))
+    if lengths < 1.5:
+        return round(max(ratio(left, right), by_words(ratio)))
+    scale = 0.6 if lengths > 8 else 0.9
+    return round(max(ratio(left, right), scale * partial_ratio(left, right), scale * by_words(partial_ratio)))
+
+
 def components(nodes: Iterable, edges: Iterable[tuple]) -> dict:
     """Each node's set of connected nodes."""
     groups = {node: {node} for node in nodes}

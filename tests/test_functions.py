@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from shelftrail.functions import documents, numbers, text, times
 from shelftrail.functions.markup import Pick, select_blocks
-from shelftrail.functions.weighted_ratio import best_of, comparable, score_ceiling, weighted_ratio
+from shelftrail.functions.weighted_ratio import BrandIndex, comparable, weighted_ratio
+from tests import brute_force
 from tests.messy import BROKEN_FILES
 from tests.support import at, frame
 
@@ -141,12 +142,11 @@ def test_weighted_ratio_weighs_its_views(name, brand, score):
 @given(st.text("abcdefg  -", max_size=45), st.text("abcdefg ", max_size=14))
 def test_no_weighted_ratio_exceeds_its_ceiling(name, brand):
     name, brand = comparable(name), comparable(brand)
-    assert weighted_ratio(name, brand) <= score_ceiling(name, brand)
+    assert weighted_ratio(name, brand) <= BrandIndex([brand]).ceilings(name)[0]
 
 
 @settings(max_examples=500, deadline=None, database=None)
 @given(st.text("abcd  ", max_size=30), st.sets(st.text("abcd -", max_size=9), min_size=1, max_size=8))
 def test_skipping_hopeless_brands_never_changes_the_winner(name, brands):
-    forms = {brand: comparable(brand) for brand in brands}
-    ranks = [(-weighted_ratio(comparable(name), form), -len(brand), brand) for brand, form in forms.items()]
-    assert best_of(name, forms) == min(ranks)
+    ranks = [(-brute_force.weighted_score(name, brand), -len(brand), brand) for brand in brands]
+    assert BrandIndex(brands).best(name) == min(ranks)
