@@ -25,7 +25,7 @@ _BLOCK_PARTS = {
 }
 
 
-def babyshop_blocks(pages: DataFrame) -> DataFrame:
+def babyshop_blocks(pages: DataFrame, with_defaults: bool = True) -> DataFrame:
     """One row per product block.
 
     Blocks name no category, so it is taken from the page's URL, and they show a stock badge only
@@ -38,6 +38,7 @@ def babyshop_blocks(pages: DataFrame) -> DataFrame:
         .when(F.isnull("block.price"), "no_price")
         .when(F.isnull("block.href"), "no_link")
     )
+    default_status = F.lit(DEFAULT_STOCK_STATUS if with_defaults else None)
     return pages.select("page_id", "url", "fetched_at", blocks).select(
         "page_id",
         (F.col("index") + 1).alias("position"),
@@ -46,7 +47,7 @@ def babyshop_blocks(pages: DataFrame) -> DataFrame:
         strip_white_space("block.name").alias("name"),
         "block.sku",
         price_text("block.price", decimals=False).alias("price"),
-        F.coalesce(empty_to_null(strip_white_space("block.badge")), F.lit(DEFAULT_STOCK_STATUS)).alias("stock_status"),
+        F.coalesce(empty_to_null(strip_white_space("block.badge")), default_status).alias("stock_status"),
         empty_to_null("block.rating").alias("rating"),
         empty_to_null("block.votes").alias("votes"),
         F.concat(F.lit(COLLECTIONS), F.replace("block.href", F.lit("/collections"))).alias("item_url"),

@@ -6,30 +6,43 @@ A changed layout raises no error: a selector simply stops matching, and its fiel
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftrail.functions.text import empty_to_null
-from shelftrail.operators.data_tests import null_counts
+from shelftrail.plans.extraction.babyshop import babyshop_blocks
 from shelftrail.plans.extraction.export import EXTRACTIONS, Extraction
+from shelftrail.plans.extraction.grocer import grocer_products
+from shelftrail.plans.extraction.market import market_cards
 from shelftrail.plans.extraction.pharmacy import pharmacy_cards
-from shelftrail.shops import PHARMACY
+from shelftrail.shops import BABYSHOP, GROCER, MARKET, PHARMACY
 from shelftrail.sources.tables import read_payloads, union_all
 
+# Defaults and matched brands are not read from a page, so they would hide a change in it.
+_AS_READ = {
+    MARKET.name: market_cards,
+    GROCER.name: partial(grocer_products, with_defaults=False),
+    BABYSHOP.name: partial(babyshop_blocks, with_defaults=False),
+    PHARMACY.name: pharmacy_cards,
+}
+
 
 def field_coverage(products: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Per day and ``field``, the ``products`` found and in how many the field is neither null nor ''."""
-    texts = [empty_to_null(F.col(name).cast("string")).alias(name) for name in fields]
-    counts = null_counts(products.select(F.to_date("created_at").alias("day"), *texts), fields, ["day"])
-    filled = F.col("row_count") - F.col("failures")
-    return counts.select(
-        "day",
-        F.col("column_name").alias("field"),
-        F.col("row_count").alias("products"),
-        filled.alias("filled"),
-        (filled / F.col("row_count")).alias("share"),
+    """Per day and ``field``: the ``pages`` fetched, the ``products`` found and how many have the field ``filled``.
+
+    A page without products is one row with a null ``position``. A day without any has ``share`` 0.
+    """
+    is_product = F.isnotnull("position")
+    filled = [F.count_if(is_product & empty_to_null(F.col(name).cast("string")).isNotNull()) for name in fields]
+    per_day = products.groupBy(F.to_date("created_at").alias("day")).agg(
+        F.count_if(~is_product | (F.col("position") == 1)).alias("pages"),
+        F.count("position").alias("products"),
+        *(count.alias(name) for name, count in zip(fields, filled)),
     )
+    per_field = per_day.unpivot(["day", "pages", "products"], list(fields), "field", "filled")
+    return per_field.withColumn("share", F.col("filled") / F.greatest("products", F.lit(1)))
 
 
 def extraction_field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,9 +52,7 @@ def extraction_field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """
 
     def of_shop(extraction: Extraction) -> DataFrame:
-        # The pharmacy's brands are matched, not read, so they say nothing about its pages.
-        parse = pharmacy_cards if extraction.shop is PHARMACY else extraction.parse
-        products = parse(read_payloads(spark, data_dir, extraction.table)).where(F.isnotnull("position"))
+        products = _AS_READ[extraction.shop.name](read_payloads(spark, data_dir, extraction.table))
         fields = products.drop(extraction.page_id, "position", "created_at", "skip_reason").columns
         return field_coverage(products, fields).select(F.lit(extraction.shop.name).alias("source"), "*")
 

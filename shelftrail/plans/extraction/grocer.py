@@ -37,12 +37,13 @@ def response_products(responses: DataFrame) -> DataFrame:
     )
 
 
-def grocer_products(responses: DataFrame) -> DataFrame:
+def grocer_products(responses: DataFrame, with_defaults: bool = True) -> DataFrame:
     """Flat product records. Defaults stand in only where a whole object is missing."""
     product = F.col("product")
 
     def defaulted(parent: str, field: str, default: object) -> Column:
-        return F.when(product[parent].isNull(), F.lit(default)).otherwise(product[parent][field])
+        value = product[parent][field]
+        return F.when(product[parent].isNull(), F.lit(default)).otherwise(value) if with_defaults else value
 
     return response_products(responses).select(
         "response_id",

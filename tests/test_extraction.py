@@ -7,7 +7,6 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from shelftrail.functions.weighted_ratio import comparable, weighted_ratio
 from shelftrail.plans.extraction import export, pharmacy
 from shelftrail.plans.extraction.coverage import extraction_field_coverage
 from shelftrail.plans.quality.crawl_checks import pagination_walk
@@ -123,7 +122,7 @@ def test_pharmacy_products_match_an_independent_reading(spark, pages_dir):
     assert_rows(export.extract_pharmacy_products(spark, pages_dir), expected)
 
     def best_weighted(name):
-        scored = [(name, brand, weighted_ratio(comparable(name), comparable(brand))) for brand in brands]
+        scored = [(name, brand, brute_force.weighted_score(name, brand)) for brand in brands]
         return min(scored, key=lambda row: (-row[2], -len(row[1]), row[1]))
 
     assert_rows(pharmacy.brand_match_weighted_score(spark, pages_dir), map(best_weighted, matches))
@@ -175,21 +174,38 @@ def test_a_renamed_class_shows_in_the_field_coverage(spark, tmp_path):
 
     later = at("2024-11-25 12:00")
     pages = [(1, 1, "u", NOON, page("prc", "prc")), (2, 1, "u", later, page("prc", "cost")), (3, 1, "u", later, None)]
-    report = extraction_field_coverage(spark, write_tables(tmp_path, market_pages=pages))
-    expected = [("market", NOON.date(), "price", 2, 2, 1.0), ("market", later.date(), "price", 2, 1, 0.5)]
-    assert_rows(report.where("field = 'price'"), expected)
+    renamed_cards = (4, 1, "u", at("2024-11-26 12:00"), page("prc").replace("c-prd", "tile"))
+    report = extraction_field_coverage(spark, write_tables(tmp_path, market_pages=[*pages, renamed_cards]))
+    figures = report.where("field = 'price'").selectExpr("day(day)", "pages", "products", "filled", "share")
+    assert_rows(figures, [(24, 1, 2, 2, 1.0), (25, 2, 2, 1, 0.5), (26, 1, 0, 0, 0.0)])
+
+
+def test_defaults_do_not_hide_a_renamed_key_in_the_field_coverage(spark, tmp_path):
+    body = json.dumps({"products": [{"name": "Rice", "cost": {"formattedValue": "5"}, "inventory": {"value": 1}}]})
+    report = extraction_field_coverage(spark, write_tables(tmp_path, grocer_responses=[(1, 1, "u", NOON, body)]))
+    assert_rows(report.where("share > 0").select("field"), [("name",)])
+    assert_rows(report.where("field = 'price'").select("products", "share"), [(1, 0.0)])
 
 
 def test_field_coverage_counts_what_extraction_finds(spark, data_dir):
-    found, filled = Counter(), Counter()
+    readers = {
+        "market": export.market_cards,
+        "grocer": lambda responses: export.grocer_products(responses, with_defaults=False),
+        "babyshop": lambda pages: export.babyshop_blocks(pages, with_defaults=False),
+        "pharmacy": pharmacy.pharmacy_cards,
+    }
+    fetched, found, filled = Counter(), Counter(), Counter()
     for source, extraction in export.EXTRACTIONS.items():
-        parse = pharmacy.pharmacy_cards if source == "pharmacy" else extraction.parse
-        for product in parse(read_table(spark, data_dir, extraction.table)).toArrow().to_pylist():
+        fetched.update((source, page["fetched_at"].date()) for page in read_records(data_dir, extraction.table))
+        for product in readers[source](read_table(spark, data_dir, extraction.table)).toArrow().to_pylist():
             for field in product.keys() & extraction.shop.feed_fields.keys() - {"created_at"}:
                 key = source, product["created_at"].date(), field
                 found[key] += product["position"] is not None
                 filled[key] += product["position"] is not None and product[field] not in (None, "")
-    expected = [(*key, count, filled[key], filled[key] / count) for key, count in found.items() if count]
+    expected = [
+        (*key[:2], fetched[key[:2]], count, key[2], filled[key], filled[key] / max(count, 1))
+        for key, count in found.items()
+    ]
     assert_rows(extraction_field_coverage(spark, data_dir), expected)
 
 
