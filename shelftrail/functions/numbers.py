@@ -43,6 +43,11 @@ def feed_price(text: Column | str) -> Column:
     return F.regexp_extract(F.trim(text), r"^(\d{1,9})(?:\.\d*)?\z", 1).try_cast("int")
 
 
+def exact_feed_price(text: Column | str) -> Column:
+    """Like :func:`feed_price`, with the fraction rounded to hundredths."""
+    return F.regexp_extract(F.trim(text), r"^\d{1,9}(?:\.\d*)?\z", 0).try_cast("decimal(12, 2)")
+
+
 def _grouped_count(text: Column | str, pattern: str) -> Column:
     digits = F.regexp_extract(F.replace(text, F.lit(",")), pattern, 1)
     return F.when(F.length(digits) <= 9, digits.try_cast("int"))

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from shelftrail.functions.numbers import pack_size
 from shelftrail.operators.dedup import latest_per_key, latest_state
 from shelftrail.operators.skew import join_lookup
-from shelftrail.plans.observations import priced
+from shelftrail.plans.observations import priced, sightings
+from shelftrail.session import checkpoint
 from shelftrail.shops import GROCER
 from shelftrail.sources.tables import read_prices
 
+MAX_UNSEEN_DAYS = 30
+
 
 def with_quantity(observations: DataFrame, *columns: str) -> DataFrame:
     """The priced rows whose ``item_size`` is a real amount, with that ``quantity`` of ``unit`` g, ml or pcs.
@@ -48,21 +51,30 @@ def size_changes(observations: DataFrame) -> DataFrame:
     )
 
 
-def best_buys(observations: DataFrame, top: int = 5) -> DataFrame:
+def best_buys(observations: DataFrame, top: int = 5, max_unseen_days: int = MAX_UNSEEN_DAYS) -> DataFrame:
     """Per category and unit, the products with the lowest ``unit_price``, each as it was last seen.
 
-    The unit price is per kilogram, litre or piece. Equal ones are ranked by URL.
+    The unit price is per kilogram, litre or piece. Equal ones are ranked by URL. Only what can be
+    bought takes part: it was not out of stock when last seen, at most ``max_unseen_days`` before the newest day.
     """
+    last_sightings = checkpoint(
+        latest_per_key(sightings(observations), ["url"], ["stock_status"]).select(
+            "url", F.col("day").alias("last_seen"), "stock_status"
+        )
+    )
+    unseen_days = F.datediff(last_sightings.agg(F.max("last_seen")).scalar(), "last_seen")
+    on_sale = last_sightings.where((unseen_days <= max_unseen_days) & ~F.col("stock_status").eqNullSafe("outOfStock"))
     filed = observations.where(F.isnotnull("category")).withColumn("category", F.trim("category"))
     current = latest_state(with_quantity(filed, "category"), ["url"], ["price", "quantity", "unit", "category"])
     quantity = F.col("quantity").cast("double")
     per = F.when(F.col("unit") == "pcs", 1.0).otherwise(1000.0)
     rank = F.row_number().over(Window.partitionBy("category", "unit").orderBy("unit_price", "url"))
     return (
-        current.withColumn("unit_price", F.col("price") * per / quantity)
+        current.join(on_sale, "url")
+        .withColumn("unit_price", F.col("price") * per / quantity)
         .withColumn("rank", rank)
         .where(F.col("rank") <= top)
-        .select("category", "unit", "rank", "url", "price", quantity, "unit_price")
+        .select("category", "unit", "rank", "url", "price", quantity, "unit_price", "last_seen", "stock_status")
     )
 
 

@@ -17,15 +17,22 @@ _SIZED = rf"""(
 )"""
 
 BEST_BUYS = f"""
-WITH last_seen AS (
+WITH last_sightings AS (
+    SELECT {URL} AS url, {DAY} AS last_seen, stock_status FROM grocer_prices
+    WHERE item_url IS NOT NULL AND created_at >= TIMESTAMP '2020-01-01'
+    QUALIFY row_number() OVER (PARTITION BY url ORDER BY created_at DESC, stock_status) = 1
+), on_sale AS (
+    SELECT * FROM last_sightings
+    WHERE stock_status IS DISTINCT FROM 'outOfStock' AND (SELECT max(last_seen) FROM last_sightings) - last_seen <= 30
+), last_priced AS (
     SELECT *, price * CAST(CASE unit WHEN 'pcs' THEN 1 ELSE 1000 END AS DOUBLE) / quantity AS unit_price
     FROM {_SIZED} WHERE category IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY url ORDER BY created_at DESC, price, quantity, unit, category) = 1
 )
 SELECT category, unit,
     CAST(row_number() OVER (PARTITION BY category, unit ORDER BY unit_price, url) AS INTEGER) AS rank,
-    url, price, quantity, unit_price
-FROM last_seen QUALIFY rank <= 5
+    url, price, quantity, unit_price, last_seen, stock_status
+FROM last_priced JOIN on_sale USING (url) QUALIFY rank <= 5
 """
 
 PACK_SIZE_CHANGES = f"""

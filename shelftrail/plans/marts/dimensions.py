@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftrail.functions.text import category_level
-from shelftrail.functions.times import midnight_seconds
+from shelftrail.functions.times import midnight_seconds, moment
 from shelftrail.operators.days import date_spine
+from shelftrail.plans.observations import HISTORY_START
 
 # The first and last day of the calendar that existing dashboards are built on.
 CALENDAR_START = datetime.date(2020, 1, 1)
@@ -33,10 +34,12 @@ def product_dimension(rows: DataFrame) -> DataFrame:
     """What each ``source``'s ``url_hash`` stands for, and when and how often the product was seen.
 
     Name, sku, brand and category are those of the latest sighting, the greatest of them in a tie.
+    A product that was never seen at a real time has its row too, with null for both times.
     """
     attributes = ["name", "sku", "brand", "category"]
+    seen = F.when(F.col("created_at") >= moment(HISTORY_START), F.col("created_at"))
     states = rows.groupBy("url", "source", *attributes).agg(
-        F.min("created_at").alias("first_seen"), F.max("created_at").alias("last_seen"), F.count("*").alias("rows")
+        F.min(seen).alias("first_seen"), F.max(seen).alias("last_seen"), F.count("*").alias("rows")
     )
     latest = F.max(F.struct("last_seen", *attributes))
     products = states.groupBy("source", "url").agg(

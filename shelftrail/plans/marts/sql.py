@@ -72,10 +72,12 @@ SELECT source, date_id, url_hash, price, brand_hash, category_hash, stock_status
 FROM {latest(BOTH_SHOPS, MIDNIGHT)} WHERE {HAS_DIMENSIONS}
 """
 
+_PRICED = f"(SELECT * FROM {BOTH_SHOPS} WHERE price > 0 AND created_at >= TIMESTAMP '2020-01-01')"
+
 PRODUCT_PRICE_RANGES = f"""
 SELECT source, url_hash, count(*) AS days, min(price) AS min_price, max(price) AS max_price,
     arg_max(price, date_id) AS last_price
-FROM ({UNIFIED_FACT}) GROUP BY ALL
+FROM {latest(_PRICED, MIDNIGHT)} WHERE {HAS_DIMENSIONS} GROUP BY ALL
 """
 
 CALENDAR_ACTIVITY = f"""
@@ -85,7 +87,10 @@ SELECT CAST(epoch(d) AS BIGINT) AS date_id, CAST(d AS DATE) AS date_value, CAST(
     CAST(day(d) AS INTEGER) AS day_of_year, CAST(dayofweek(d) + 1 AS INTEGER) AS dow_no,
     upper(strftime(d, '%a')) AS day_name, CAST(isodow(d) > 5 AS INTEGER) AS is_weekend,
     count(source) AS observations, count(DISTINCT source) AS shops
-FROM generate_series(TIMESTAMP '2020-01-01', TIMESTAMP '2024-11-30', INTERVAL 1 DAY) days (d)
+FROM (
+    SELECT unnest(generate_series(TIMESTAMP '2020-01-01', coalesce(max(created_at), '2020-01-01'), INTERVAL 1 DAY)) AS d
+    FROM {BOTH_SHOPS}
+)
 LEFT JOIN {BOTH_SHOPS} ON {DAY} = CAST(d AS DATE) GROUP BY d
 """
 
@@ -139,16 +144,22 @@ WITH fact AS {keyed(_MARKET, MIDNIGHT)},
 snapshot AS (SELECT * FROM {keyed(_NEWEST_DAY, MIDNIGHT)} WHERE url IS NOT NULL),
 dim_brands AS (SELECT DISTINCT brand_hash, trim(brand, ' ') AS brand FROM snapshot),
 dim_categories AS (SELECT DISTINCT category_hash, trim(category, ' ') AS category FROM snapshot),
-dim_dates AS (SELECT date_id FROM ({CALENDAR_ACTIVITY}))
+dim_dates AS (
+    SELECT CAST(epoch(d) AS BIGINT) AS date_id
+    FROM generate_series(TIMESTAMP '2020-01-01', TIMESTAMP '2024-11-30', INTERVAL 1 DAY) days (d)
+)
 SELECT *, failures = 0 AS passed FROM ({" UNION ALL ".join(_TESTS)}) tests (table_name, column_name, test, failures)
 """
 
 PRODUCT_DIMENSION = f"""
-SELECT url_hash, source, url, name, sku, brand_hash, category_hash, min(created_at) OVER product AS first_seen,
-    created_at AS last_seen, count(*) OVER product AS observations
-FROM {keyed(BOTH_SHOPS, MIDNIGHT)} WHERE url IS NOT NULL AND created_at >= TIMESTAMP '2020-01-01'
-WINDOW product AS (PARTITION BY source, url)
+WITH sightings AS (
+    SELECT *, CASE WHEN created_at >= TIMESTAMP '2020-01-01' THEN created_at END AS seen
+    FROM {keyed(BOTH_SHOPS, MIDNIGHT)} WHERE url IS NOT NULL
+)
+SELECT url_hash, source, url, name, sku, brand_hash, category_hash, min(seen) OVER product AS first_seen,
+    seen AS last_seen, count(*) OVER product AS observations
+FROM sightings WINDOW product AS (PARTITION BY source, url)
 QUALIFY row_number() OVER (
-    PARTITION BY source, url ORDER BY created_at DESC, name DESC, sku DESC, trim(brand, ' ') DESC, trim(path, ' ') DESC
+    PARTITION BY source, url ORDER BY seen DESC, name DESC, sku DESC, trim(brand, ' ') DESC, trim(path, ' ') DESC
 ) = 1
 """

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import datetime
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelftrail.plans.marts.dimensions import brand_dimension, calendar_dimension, category_dimension, product_dimension
+from shelftrail.plans.marts.dimensions import (
+    CALENDAR_START,
+    brand_dimension,
+    calendar_dimension,
+    category_dimension,
+    product_dimension,
+)
 from shelftrail.plans.marts.facts import TIES, latest_prices, normalised, with_dimensions
-from shelftrail.plans.observations import dated
-from shelftrail.session import output_folder, run_together, shuffle_partitions
+from shelftrail.plans.observations import priced
+from shelftrail.session import checkpoint, output_folder, run_together, shuffle_partitions
 from shelftrail.shops import WAREHOUSE_SHOPS
 from shelftrail.sources.parquet import save_clustered, store, write_parquet
 from shelftrail.sources.tables import read_all_prices, read_prices, union_all
@@ -52,11 +59,8 @@ def unified_fact_prices(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def dim_products_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store a product dimension for both shops, to give the facts' URL hashes names; see :func:`product_dimension`.
-
-    Only sightings with a real time count.
-    """
-    products = product_dimension(dated(_read_normalised(spark, data_dir)))
+    """Store a product dimension for both shops, to give the facts' URL hashes names; see :func:`product_dimension`."""
+    products = product_dimension(_read_normalised(spark, data_dir))
     return store(products, f"{output_folder(spark, output_dir)}/dim_products")
 
 
@@ -65,16 +69,20 @@ def product_price_ranges(
 ) -> DataFrame:
     """Register the daily fact as a catalog table clustered by product, and summarise each product from it.
 
-    The summary, like any join or grouping on ``url_hash``, runs without a shuffle.
+    The summary, like any join or grouping on ``url_hash``, runs without a shuffle. Only positive
+    prices with a real time count. Unless ``table`` names it, the table leaves the catalog again.
     """
+    name = table or f"prices_by_product_{uuid.uuid4().hex}"
     stored = save_clustered(
-        daily_facts(_read_normalised(spark, data_dir)),
-        table or f"prices_by_product_{uuid.uuid4().hex}",
+        daily_facts(priced(_read_normalised(spark, data_dir))),
+        name,
         f"{output_folder(spark, output_dir)}/prices_by_product",
         key="url_hash",
         buckets=shuffle_partitions(spark),
         sort_by=["date_id"],
     )
+    if not table:
+        spark.sql(f"DROP TABLE {name}")
     return stored.groupBy("source", "url_hash").agg(
         F.count("*").alias("days"),
         F.min("price").alias("min_price"),
@@ -83,10 +91,15 @@ def product_price_ranges(
     )
 
 
-def calendar_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the calendar dimension with each day's number of observations and of shops observed."""
+def calendar_activity(spark: SparkSession, data_dir: str, calendar_end: datetime.date | str | None = None) -> DataFrame:
+    """Show the calendar dimension with each day's number of observations and of shops observed.
+
+    The calendar ends with the newest observed day, unless ``calendar_end`` names another.
+    """
     observations = read_all_prices(spark, data_dir)
     per_shop = observations.groupBy(F.to_date("created_at").alias("date_value"), "source").count()
     per_day = per_shop.groupBy("date_value").agg(F.sum("count").alias("observations"), F.count("*").alias("shops"))
-    calendar = calendar_dimension(spark)
+    per_day = checkpoint(per_day)
+    last = calendar_end or per_day.agg(F.max("date_value")).first()[0] or CALENDAR_START
+    calendar = calendar_dimension(spark, last=datetime.date.fromisoformat(str(last)))
     return calendar.join(per_day, "date_value", "left").fillna(0).select(*calendar.columns, "observations", "shops")

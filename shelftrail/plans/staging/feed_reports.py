@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftrail.functions.documents import json_type, parse_object_array
+from shelftrail.functions.numbers import exact_feed_price
 from shelftrail.operators.columns import with_load_time
 from shelftrail.operators.dedup import latest_per_key
 from shelftrail.plans.feed_typing import with_typed_fields
@@ -37,7 +38,8 @@ def current_feed_prices(archive: DataFrame) -> DataFrame:
     This covers every shop that has a feed, also those that have no warehouse table.
     """
     parsed = parse_feed_files(describe_archive(archive), COMMON_FIELDS)
-    records = priced(with_typed_fields(feed_records(parsed, COMMON_FIELDS, "source", "file_path")))
+    records = feed_records(parsed, COMMON_FIELDS, "source", "file_path")
+    records = priced(with_typed_fields(records.withColumn("price", exact_feed_price("price"))))
     latest = latest_per_key(records, ["url", "source"], ["price", "name", "file_path"])
     return latest.select("source", "url", "name", "price", "created_at", "file_path")
 

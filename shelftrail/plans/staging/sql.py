@@ -1,6 +1,6 @@
 """What the reports on feed files must return, in DuckDB SQL."""
 
-from shelftrail.plans.sql import FEED_PRICE, FEED_TIME, URL
+from shelftrail.plans.sql import FEED_TIME, URL
 
 FEED_FILES = r"""(
     SELECT *, split_part(file_name, '-', 1) AS file_date,
@@ -36,13 +36,15 @@ SELECT source, field,
 FROM fields GROUP BY ALL
 """
 
+_EXACT_PRICE = r"try_cast(regexp_extract(trim(price, ' '), '^\d{1,9}(\.\d*)?$') AS DECIMAL(12, 2))"
+
 CURRENT_FEED_PRICES = f"""
 WITH raw AS (
     SELECT source, file_path, r ->> 'item_url' AS item_url, r ->> 'name' AS name, r ->> 'price' AS price,
         r ->> 'created_at' AS created_at
     FROM {FEED_RECORDS}
 ), typed AS (
-    SELECT source, {URL} AS url, name, {FEED_PRICE} AS price, {FEED_TIME} AS created_at, file_path FROM raw
+    SELECT source, {URL} AS url, name, {_EXACT_PRICE} AS price, {FEED_TIME} AS created_at, file_path FROM raw
 )
 SELECT * FROM typed WHERE url IS NOT NULL AND price > 0 AND created_at >= TIMESTAMP '2020-01-01'
 QUALIFY row_number() OVER (PARTITION BY source, url ORDER BY created_at DESC, price, name, file_path) = 1
