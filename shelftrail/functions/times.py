@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,15 +26,23 @@ def moment(value: str | datetime.date) -> Column:
     return F.lit(str(value)).cast("timestamp_ntz")
 
 
-def parse_timestamp(text: Column | str) -> Column:
-    """Read trimmed ``yyyy-MM-dd HH:mm:ss`` text; anything else, or an impossible time, is null."""
+def parse_timestamp(text: Column | str, time_format: str | None = None) -> Column:
+    """Read trimmed ``yyyy-MM-dd HH:mm:ss`` text; anything else, or an impossible time, is null.
+
+    Another ``time_format`` is read as UTC, unless it holds an offset or a zone.
+    """
     trimmed = F.trim(text)
-    return F.when(trimmed.rlike(_TIME_PATTERN), trimmed.try_cast("timestamp_ntz"))
+    if time_format is None:
+        return F.when(trimmed.rlike(_TIME_PATTERN), trimmed.try_cast("timestamp_ntz"))
+    if not re.search("[VzOXxZ]", re.sub("'[^']*'", "", time_format)):
+        trimmed, time_format = F.concat(trimmed, F.lit(" Z")), f"{time_format} X"
+    instant = F.try_to_timestamp(trimmed, F.lit(time_format))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), moment(_EPOCH))
 
 
-def repair_timestamp(text: Column | str, default: str = UNDATED) -> Column:
+def repair_timestamp(text: Column | str, default: str = UNDATED, time_format: str | None = None) -> Column:
     """Like :func:`parse_timestamp`, with a recognisable stand-in in place of null."""
-    return F.coalesce(parse_timestamp(text), moment(default))
+    return F.coalesce(parse_timestamp(text, time_format), moment(default))
 
 
 def parse_date(text: Column | str, date_format: str = FILE_DATE_FORMAT) -> Column:

@@ -30,7 +30,8 @@ _FILE_NAME = "%s-%03d.json"
 _BANDS_PER_DAY = 16_384
 
 
-def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
+def task_file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system by which a Python task reaches a qualified path, and the path in the form that it takes."""
     if uri.startswith("file:"):
         return fs.LocalFileSystem(), uri.removeprefix("file:")
     return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
@@ -51,7 +52,7 @@ def write_text_files(texts: DataFrame, folder: str) -> None:
 
 
 def _store_files(uri: str, drafts_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, root = _file_system(uri)
+    file_system, root = task_file_system(uri)
     drafts = f"{root}/{posixpath.basename(drafts_uri)}"
     for batch in batches:
         paths = batch["file_path"].to_pylist()

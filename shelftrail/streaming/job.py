@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from shelftrail.session import set_where_missing
 
 ALLOWED_LATENESS = datetime.timedelta(hours=72)
 
+_CHORE_SECONDS = 300
+
 OBSERVATION_SCHEMA = """
     created_at timestamp_ntz, loaded_at timestamp_ntz, item_url string, brand string, category string,
     price int, prev_price int
@@ -69,8 +72,11 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's output as of its last finished batch."""
 
-    def run(self, stream: DataFrame, every: str | None = None) -> None:
-        """Process what has arrived since the last run; given an interval such as '5 minutes', keep running."""
+    def run(self, stream: DataFrame, every: str | None = None, chore: Callable[[], None] = lambda: None) -> None:
+        """Process what has arrived since the last run; given an interval such as '5 minutes', keep running.
+
+        ``chore`` is done every five minutes while the stream runs, and when it has caught up.
+        """
         settings = {
             # No job has anything to emit without new rows.
             "spark.sql.streaming.noDataMicroBatches.enabled": "false",
@@ -81,7 +87,10 @@ class StreamJob(ABC):
         triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         borrowed = set_where_missing(self.spark, settings)
         try:
-            triggered.start().awaitTermination()
+            query = triggered.start()
+            while not query.awaitTermination(_CHORE_SECONDS):
+                chore()
+            chore()
         finally:
             for name in borrowed:
                 self.spark.conf.unset(name)

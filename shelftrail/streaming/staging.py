@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelftrail.plans.staging.stage import stage_records, staged_schema
+from shelftrail.session import checkpoint
 from shelftrail.shops import MARKET, Shop
-from shelftrail.sources.landing import parse_feed_files, records_or_placeholders
-from shelftrail.sources.parquet import MAX_ROWS_PER_FILE, read_parquet
+from shelftrail.sources.commits import commit, committed
+from shelftrail.sources.landing import FeedFolder, parse_feed_files, records_or_placeholders
+from shelftrail.sources.parquet import MAX_ROWS_PER_FILE, read_folders, read_parquet
 from shelftrail.streaming.job import StreamJob
 
 
@@ -17,24 +21,23 @@ class FileStager(StreamJob):
     """Append each sound file's records to ``records/status=staged``, in folders by file date.
 
     A broken file doesn't stop the job; it leaves one row with its path in ``records/status=broken``.
-    Spark's file sink makes every file count exactly once, also across a stop. The input is
-    :meth:`shelftrail.sources.landing.FeedFolder.stream`, which passes over files of zero bytes.
+    Spark's file sink makes every file count exactly once, also across a stop. The empty and hidden files
+    that Spark's stream passes over are taken in the same way, but stored in ``overlooked``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, shop: Shop = MARKET) -> None:
         super().__init__(spark, folder)
         self.shop = shop
         self.path = f"{folder}/records"
+        self.schema = staged_schema(spark, shop).add("status", "string")
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        fields = self.shop.feed_fields
-        status = F.when(F.isnull("records"), "broken").otherwise("staged")
-        parsed = parse_feed_files(stream, fields).withColumn("status", status)
-        rows = records_or_placeholders(parsed, fields, "status", "file_path", "file_date")
-        kept = rows.where(F.col("is_record") | (F.col("status") == "broken")).drop("is_record")
+    def follow(self, landing: FeedFolder, files_per_batch: int | None = None, every: str | None = None) -> None:
+        """Stage every file of the folder that has not been staged yet; see :meth:`run`."""
+        self.run(landing.stream(files_per_batch), every, chore=lambda: self._take_overlooked(landing))
 
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
         folders = ["status", "file_date"]
-        staged = stage_records(kept, self.shop).hint("rebalance", *folders)
+        staged = self._staged(stream).where("status != 'empty'").hint("rebalance", *folders)
         writer = staged.writeStream.format("parquet").partitionBy(*folders)
         return writer.options(path=self.path, maxRecordsPerFile=MAX_ROWS_PER_FILE)
 
@@ -45,7 +48,24 @@ class FileStager(StreamJob):
         """The files that were set aside because they are not one JSON array of objects."""
         return self._stored("broken").select("file_path", "file_date")
 
+    def _staged(self, feed_files: DataFrame) -> DataFrame:
+        """The records, and one row for each file that is 'broken' or 'empty', told apart by ``status``."""
+        fields = self.shop.feed_fields
+        parsed = parse_feed_files(feed_files, fields).withColumn("is_broken", F.isnull("records"))
+        rows = records_or_placeholders(parsed, fields, "is_broken", "file_path", "file_date")
+        status = F.when(F.col("is_record"), "staged").when(F.col("is_broken"), "broken").otherwise("empty")
+        return stage_records(rows.withColumn("status", status).drop("is_record", "is_broken"), self.shop)
+
+    def _take_overlooked(self, landing: FeedFolder) -> None:
+        passed_over = landing.listing().where("is_hidden or bytes = 0")
+        new = checkpoint(passed_over.join(self._overlooked(), "file_path", "anti"))
+        if not new.isEmpty():
+            commit(self._staged(landing.open(new)), f"{self.folder}/overlooked", uuid.uuid4().hex)
+
+    def _overlooked(self) -> DataFrame:
+        path = f"{self.folder}/overlooked"
+        return read_folders(self.spark, path, list(committed(self.spark, path).values()), self.schema)
+
     def _stored(self, status: str) -> DataFrame:
-        schema = staged_schema(self.spark, self.shop).add("file_path", "string").add("status", "string")
-        stored = read_parquet(self.spark, self.path, schema).where(F.col("status") == status)
-        return stored.drop("status").fillna({"file_date": ""})
+        stored = read_parquet(self.spark, self.path, self.schema).union(self._overlooked())
+        return stored.where(F.col("status") == status).drop("status", "staging_run").fillna({"file_date": ""})

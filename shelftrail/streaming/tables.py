@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftrail.operators.dedup import first_per_key
+from shelftrail.operators.skew import join_lookup
 from shelftrail.sources import files
 from shelftrail.sources.parquet import as_schema, read_folders, write_parquet
 
@@ -79,8 +80,14 @@ class KeyedTable(BatchTable):
         return self._newest(self._versions(batch_id))
 
     def with_stored(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Add ``stored``: the row that each key had before the given batch as a struct, or null."""
-        stored = self.as_of(batch_id - 1)
+        """Add ``stored``: the row that each key had before the given batch as a struct, or null.
+
+        Versions of other keys are left out in the scan, so a small batch shuffles only its own keys.
+        """
+        versions = self._versions(batch_id - 1)
+        if batch_id > 0:
+            versions = join_lookup(versions, rows.select(self.keys).distinct(), self.keys)
+        stored = self._newest(versions).select(self.schema.names)
         return rows.join(stored.select(*self.keys, F.struct(*stored.columns).alias("stored")), self.keys, "left")
 
     def _versions(self, batch_id: int) -> DataFrame:

@@ -14,7 +14,7 @@ from shelftrail.streaming.job import OBSERVATION_SCHEMA, stream_observations
 from shelftrail.streaming.products import LatestPrices, PriceAlerts
 from shelftrail.streaming.staging import FileStager
 from shelftrail.streaming.tables import BatchTable, KeyedTable
-from tests.support import assert_rows, at, frame, on, read_records, rows, write_files
+from tests.support import assert_rows, at, frame, measured_work, on, read_records, rows, write_files
 
 
 def seen(created, loaded, price, prev_price=None):
@@ -145,12 +145,24 @@ def test_each_landed_file_is_staged_once(spark, tmp_path):
     job = FileStager(spark, f"{tmp_path}/job")
 
     def land(contents):
-        job.run(FeedFolder(spark, write_files(tmp_path / "landing", contents), "market").stream())
+        job.follow(FeedFolder(spark, write_files(tmp_path / "landing", contents), "market"))
 
     content = json.dumps([{"sku": " a ", "badges": ["new", "é"]}], indent=1)
     # The cut-off file is made up for this test.
     land({"market/20241203-001.json": content, "market/20241203-002.json": content[:-2], "market/old/1.json": content})
     land({"market/20241101-001.json": content, "market/20241101-002.JSON": content, "market/20241101-003.json": "[]"})
-    expected = [(date, "a", '["new","é"]') for date in ("20241203", "20241101")]
+    for _ in range(2):
+        land({"market/20241101-004.json": "", "market/_retry.json": content, "market/.none.json": "[]"})
+    expected = [(date, "a", '["new","é"]') for date in ("20241203", "20241101", "_retry.json")]
     assert_rows(job.result().select("file_date", "sku", "badges"), expected)
-    assert_rows(job.broken_files(), [("market/20241203-002.json", "20241203")])
+    broken = [("market/20241203-002.json", "20241203"), ("market/20241101-004.json", "20241101")]
+    assert_rows(job.broken_files(), broken)
+
+
+def test_a_small_batch_shuffles_only_its_own_keys_of_a_keyed_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "key bigint, version int", ["key"])
+    for batch_id in range(2):
+        table.upsert(spark.range(5000).selectExpr("id AS key", f"{batch_id} AS version"), batch_id)
+    with measured_work(spark) as work:
+        assert_rows(table.with_stored(frame(spark, "key bigint", [(7,)]), 2).select("stored.*"), [(7, 1)])
+    assert 0 < work["shuffled"] < 20
