@@ -152,12 +152,12 @@ def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _mart(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Load the warehouse's newest day into each shop's star schema and test it."""
+    """Load the warehouse's newest day into each shop's star schema, register its tables and test it."""
     warehouse, reports = _warehouse(spark, options), []
     for shop in _shops(spark, options):
         mart = Mart(spark, f"{options.output}/{shop.name}", options.calendar_end)
-        day = load_newest_day(mart, warehouse.read(shop.prices_table), shop, options.run_no, options.grain)
-        mart.write_calendar()
+        day = load_newest_day(mart, warehouse.read_newest_day(shop.prices_table), shop, options.run_no, options.grain)
+        mart.register(shop.name)
         reports.append(mart.test((day, day) if day and not options.test_all else None))
     for report in reports:
         require_passed(report)
@@ -177,7 +177,7 @@ def _stream_files(spark: SparkSession, options: argparse.Namespace) -> None:
     if others:
         raise UsageError("a stream follows one shop; choose it with --shop")
     landing = FeedFolder(spark, options.landing, shop.name)
-    FileStager(spark, f"{options.output}/{shop.name}", shop).run(landing.stream(options.batch_files), options.every)
+    FileStager(spark, f"{options.output}/{shop.name}", shop).follow(landing, options.batch_files, options.every)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -38,7 +38,7 @@ def resolve_phrase(phrase: str, anchor: datetime.date | None = None) -> datetime
 
 
 def within_days(time_column: str, first: datetime.date, last: datetime.date) -> Column:
-    """Whether a time falls on a day from ``first`` to ``last``, as a range that a scan can use."""
+    """Whether a time falls on a day from ``first`` to ``last``."""
     return F.col(time_column).between(moment(first), moment(datetime.datetime.combine(last, datetime.time.max)))
 
 

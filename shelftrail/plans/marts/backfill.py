@@ -7,11 +7,13 @@ import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelftrail.operators.days import within_days
-from shelftrail.plans.marts.facts import latest_prices, normalised, with_dimensions
+from shelftrail.operators.days import today
+from shelftrail.plans.marts.facts import latest_prices, mart_rows, with_dimensions
 from shelftrail.plans.marts.store import Mart
+from shelftrail.session import shared_folder
 from shelftrail.shops import Shop
 from shelftrail.sources import files
+from shelftrail.sources.parquet import store
 
 
 class Progress:
@@ -49,15 +51,20 @@ def backfill(
 
     A month is recorded only after its facts are in. If the job stops in between, the month is loaded
     again and the mart keeps out the rows it already has. For the same reason ``redo``, which goes
-    over finished months too, adds only keys that have arrived since.
+    over finished months too, adds only keys that have arrived since. A month that has not ended
+    yet is never recorded. The pending months are laid out in one pass, so each then reads only its own rows.
     """
     progress = progress or Progress(mart)
     pending = [(last.replace(day=1), last) for last in month_ends(observations) if redo or not progress.is_done(last)]
-    rows = normalised(observations, shop).dropna(subset="price")
-    if pending:
-        mart.load_dimensions(rows.where(within_days("created_at", pending[0][0], pending[-1][1])))
-    for first, last in pending:
-        month = rows.where(within_days("created_at", first, last))
-        mart.load_facts(with_dimensions(latest_prices(month, grain)), first, last)
-        progress.record(first)
+    if not pending:
+        return []
+    month = F.trunc(F.to_date("created_at"), "month")
+    rows = mart_rows(observations, shop).dropna(subset="price").withColumn("month", month)
+    with files.temporary_folder(mart.spark, shared_folder(mart.spark), "backfill") as folder:
+        months = store(rows.where(F.col("month").isin([first for first, _ in pending])), f"{folder}/rows", ["month"])
+        mart.load_dimensions(months)
+        for first, last in pending:
+            mart.load_facts(with_dimensions(latest_prices(months.where(F.col("month") == first), grain)), first, last)
+            if last < today():
+                progress.record(first)
     return [first for first, _ in pending]

@@ -38,6 +38,11 @@ def normalised(observations: DataFrame, shop: Shop) -> DataFrame:
     )
 
 
+def mart_rows(observations: DataFrame, shop: Shop, *columns: str) -> DataFrame:
+    """Just what a mart needs of the :func:`normalised` observations, and any further ``columns``."""
+    return normalised(observations, shop).select("created_at", "url", "price", "brand", "category", *columns)
+
+
 def with_keys(rows: DataFrame, grain: str) -> DataFrame:
     """Add the fact's keys and its ``day`` to :func:`normalised` rows.
 

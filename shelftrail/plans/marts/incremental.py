@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftrail.functions.times import moment
-from shelftrail.operators.days import within_days
-from shelftrail.plans.marts.facts import latest_prices, newest_day, normalised, with_dimensions
+from shelftrail.plans.marts.facts import latest_prices, mart_rows, with_dimensions
 from shelftrail.plans.marts.store import Mart
-from shelftrail.session import concurrently, output_folder
+from shelftrail.session import checkpoint, concurrently, output_folder
 from shelftrail.shops import GROCER, MARKET, WAREHOUSE_SHOPS, Shop
 from shelftrail.sources.tables import read_prices, union_all
 
@@ -26,28 +26,45 @@ def load_newest_day(
 ) -> datetime.date | None:
     """One run: insert the newest day's unseen brands, categories and prices, and return that day if there is one.
 
-    Earlier days are not looked at; :func:`shelftrail.plans.marts.backfill.backfill` loads past months.
+    Earlier days play no part, so a warehouse's ``read_newest_day`` is input enough.
+    :func:`shelftrail.plans.marts.backfill.backfill` loads past months.
     """
-    day = observations.agg(F.max("created_at").cast("date")).first()[0]
-    if day is None:
-        return None
-    snapshot = normalised(observations.where(within_days("created_at", day, day)), shop)
+    for _, day, snapshot in snapshots_as_of(observations, shop, [None]):
+        _load_snapshot(mart, snapshot, day, run_no, grain)
+        return day
+    return None
+
+
+def _load_snapshot(mart: Mart, snapshot: DataFrame, day: datetime.date, run_no: int | None, grain: str) -> None:
     mart.load_dimensions(snapshot, run_no)
     mart.load_facts(with_dimensions(latest_prices(snapshot, grain)), day, day, run_no)
-    return day
 
 
-def runs_as_of(observations: DataFrame, run_times: RunTimes) -> Iterator[tuple[int, DataFrame]]:
-    """Each run's number and the observations that had been loaded when it started."""
-    for run_no, started in enumerate(run_times, start=1):
-        yield run_no, observations.where(F.col("loaded_at") < moment(started)) if started else observations
+def snapshots_as_of(
+    observations: DataFrame, shop: Shop, run_times: RunTimes
+) -> Iterator[tuple[int, datetime.date, DataFrame]]:
+    """For each run that sees any rows: its number, the newest day loaded when it started, and that day's rows.
+
+    However many runs there are, one pass over the times finds their days and one more stores those days.
+    """
+
+    def is_visible(started: str | None) -> Column:
+        return F.col("loaded_at") < moment(started) if started else F.lit(True)
+
+    day = F.to_date("created_at")
+    days = observations.agg(*(F.max(F.when(is_visible(started), day)) for started in run_times)).first()
+    timed = ["loaded_at"] if any(run_times) else []
+    rows = checkpoint(mart_rows(observations.where(day.isin(*days)), shop, *timed))
+    for run_no, (started, newest) in enumerate(zip(run_times, days), start=1):
+        if newest:
+            yield run_no, newest, rows.where(is_visible(started) & (day == newest))
 
 
 def replay_mart(observations: DataFrame, shop: Shop, folder: str, run_times: RunTimes = RUN_TIMES) -> Mart:
     """Build a mart in ``<folder>/<shop>`` as runs at ``run_times`` would have, then record its test results."""
     mart = Mart(observations.sparkSession, f"{folder}/{shop.name}")
-    for run_no, visible in runs_as_of(observations, run_times):
-        load_newest_day(mart, visible, shop, run_no)
+    for run_no, day, snapshot in snapshots_as_of(observations, shop, run_times):
+        _load_snapshot(mart, snapshot, day, run_no, "second")
     mart.test()
     return mart
 
@@ -76,8 +93,8 @@ def _replay_dimension(
 
     def replay(shop: Shop) -> tuple[str, Mart]:
         mart = Mart(spark, f"{folder}/{shop.name}")
-        for run_no, visible in runs_as_of(read_prices(spark, data_dir, shop), run_times):
-            load(mart, normalised(newest_day(visible), shop), run_no)
+        for run_no, _, snapshot in snapshots_as_of(read_prices(spark, data_dir, shop), shop, run_times):
+            load(mart, snapshot, run_no)
         return shop.name, mart
 
     return dict(concurrently(spark, replay, WAREHOUSE_SHOPS))

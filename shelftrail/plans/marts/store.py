@@ -8,13 +8,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelftrail.functions.times import midnight_seconds
 from shelftrail.operators.data_tests import NOT_NULL, RELATIONSHIPS, UNIQUE, Rule, run_rules
 from shelftrail.plans.marts.dimensions import CALENDAR_END, brand_dimension, calendar_dimension, category_dimension
 from shelftrail.plans.marts.facts import FACT_KEY
 from shelftrail.session import run_together
 from shelftrail.sources.insert_only import DayRange, InsertOnlyTable
-from shelftrail.sources.parquet import store
+from shelftrail.sources.parquet import register_table, store
 
 log = logging.getLogger(__name__)
 
@@ -48,6 +47,12 @@ RULES = (
     Rule("dim_categories", "category", UNIQUE),
 )
 
+# A stored fact may tell seconds apart in its date_id, so it is its day that refers to the calendar.
+STORED_RULES = tuple(
+    Rule("fact", "day", RELATIONSHIPS, ("dim_dates", "date_value")) if rule.parent == ("dim_dates", "date_id") else rule
+    for rule in RULES
+)
+
 
 class Mart:
     """A shop's star schema: insert-only Parquet tables in one folder, with the fact in folders by day.
@@ -89,19 +94,30 @@ class Mart:
         """Store the calendar dimension and return it."""
         return store(calendar_dimension(self.spark, last=self.calendar_end), f"{self.folder}/dim_dates")
 
+    def register(self, prefix: str) -> None:
+        """Store the calendar, and make ``<prefix>_fact`` and ``<prefix>_dim_*`` current in the session's catalog."""
+        schemas = {
+            "fact": self.fact.schema,
+            "dim_brands": self.brands.schema,
+            "dim_categories": self.categories.schema,
+            "dim_dates": self.write_calendar().schema,
+        }
+        for name, schema in schemas.items():
+            folders = ["day"] if name == "fact" else []
+            register_table(self.spark, f"{prefix}_{name}", f"{self.folder}/{name}", schema, folders)
+
     def test(self, days: DayRange | None = None) -> DataFrame:
-        """Run ``RULES``, store the report and return it. A fact belongs to the calendar by its day.
+        """Run ``STORED_RULES``, store the report and return it.
 
         Facts never change and their keys never span days, so after a load its ``days`` are enough to test.
         """
-        day_id = F.when(F.isnotnull("date_id"), midnight_seconds("day"))
         tables = {
-            "fact": self.fact.read(days).withColumn("date_id", day_id),
+            "fact": self.fact.read(days),
             "dim_brands": self.brands.read(),
             "dim_categories": self.categories.read(),
             "dim_dates": calendar_dimension(self.spark, last=self.calendar_end),
         }
-        return store(run_rules(tables, RULES), f"{self.folder}/test_report")
+        return store(run_rules(tables, STORED_RULES), f"{self.folder}/test_report")
 
     def described_facts(self) -> DataFrame:
         """The fact with the attributes of its brands and categories."""

@@ -114,3 +114,21 @@ def save_clustered(
     writer = df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key, *sort_by)
     writer.saveAsTable(table, format="parquet", mode="overwrite", path=path)
     return df.sparkSession.table(table)
+
+
+def register_table(
+    spark: SparkSession, table: str, path: str, schema: StructType, partition_by: Sequence[str] = ()
+) -> None:
+    """Point a catalog name at a Parquet folder as it is now. No data is written or removed.
+
+    A managed table of that name is an error, since dropping it would delete its files.
+    """
+    name = {"table": table}
+    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType == "EXTERNAL":
+        spark.sql("DROP TABLE IDENTIFIER(:table)", name)
+    files.make_folder(spark, path)
+    folders = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    statement = f"CREATE TABLE IDENTIFIER(:table) ({schema.toDDL()}) USING parquet {folders} LOCATION :path"
+    spark.sql(statement, {**name, "path": files.qualified(spark, path)})
+    if partition_by:
+        spark.catalog.recoverPartitions(table)

@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelftrail.sources import files
 from shelftrail.sources.commits import commit, committed
 
 LOAD_MODES = ("append", "replace", "truncate")
 
+_DAY = "created_on"
+
 
 class Warehouse(Protocol):
     """Named tables that take whole loads: a load is either entirely in or entirely out."""
@@ -28,6 +31,12 @@ class Warehouse(Protocol):
     def read(self, table: str) -> DataFrame:
         """The table's current rows."""
 
+    def read_newest_day(self, table: str) -> DataFrame:
+        """The rows of the newest date of ``created_at``, fetched without those of other days."""
+
+    def load_ids(self, table: str) -> set[str]:
+        """The ids of the loads that the table has taken."""
+
 
 def check_mode(mode: str) -> None:
     """Reject an unknown load mode before anything is written."""
@@ -44,7 +53,10 @@ def fit_to_table(rows: DataFrame, schema: StructType) -> DataFrame:
 
 
 class ParquetWarehouse:
-    """A warehouse in a folder. A table is its latest full load and the appends that followed it."""
+    """A warehouse in a folder. A table is its latest full load and the appends that followed it.
+
+    A load with a timestamp ``created_at`` is stored in folders by that day.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -74,7 +86,28 @@ class ParquetWarehouse:
 
     def read(self, table: str) -> DataFrame:
         """See :meth:`Warehouse.read`."""
-        # Each inner list holds consecutive loads with the same columns, which one scan can read.
+        return reduce(_follow_newer, map(self._scan, self._layouts(table)))
+
+    def read_newest_day(self, table: str) -> DataFrame:
+        """See :meth:`Warehouse.read_newest_day`."""
+        layouts = self._layouts(table)
+        loads = {folder for folders in layouts for folder in folders}
+        found = files.find(self.spark, f"{self.folder}/{table}", f"*/{_DAY}=[0-9]*")
+        days = {(load, day) for load, _, day in (path.rpartition("/") for path in found) if load in loads}
+        newest = max((day for _, day in days), default=None)
+
+        def scan(folders: list[str]) -> DataFrame:
+            wanted = [f"{load}/{newest}" for load in folders if (load, newest) in days]
+            return self._scan(wanted) if wanted else self._scan(folders[-1:]).limit(0)
+
+        return reduce(_follow_newer, map(scan, layouts))
+
+    def load_ids(self, table: str) -> set[str]:
+        """See :meth:`Warehouse.load_ids`."""
+        return {label.partition("-")[2] for label in committed(self.spark, f"{self.folder}/{table}")}
+
+    def _layouts(self, table: str) -> list[list[str]]:
+        """The folders of the current loads, in runs that have the same columns and so can share a scan."""
         layouts: list[list[str]] = []
         for label, folder in self._loads(table).items():
             kind = label.partition("-")[0]
@@ -84,7 +117,10 @@ class ParquetWarehouse:
                 layouts.append([folder])
             else:
                 layouts = [[folder]]
-        return reduce(_follow_newer, (self.spark.read.parquet(*folders) for folders in layouts))
+        return layouts
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        return self.spark.read.option("recursiveFileLookup", "true").parquet(*folders)
 
     def _loads(self, table: str) -> dict[str, str]:
         loads = committed(self.spark, f"{self.folder}/{table}")
@@ -94,10 +130,13 @@ class ParquetWarehouse:
 
     def _last_load(self, table: str) -> DataFrame:
         """The newest load, which has the table's current columns."""
-        return self.spark.read.parquet(list(self._loads(table).values())[-1])
+        return self._scan(list(self._loads(table).values())[-1:])
 
     def _commit(self, rows: DataFrame, table: str, kind: str, load_id: str | None) -> None:
-        commit(rows, f"{self.folder}/{table}", f"{kind}-{load_id or uuid.uuid4().hex}")
+        # Without rows, folders by day would leave no file to hold the columns.
+        by_day = ("created_at", "timestamp_ntz") in rows.dtypes and not rows.isEmpty()
+        stored = rows.withColumn(_DAY, F.to_date("created_at")) if by_day else rows
+        commit(stored, f"{self.folder}/{table}", f"{kind}-{load_id or uuid.uuid4().hex}", [_DAY] if by_day else [])
 
 
 def _follow_newer(older: DataFrame, newer: DataFrame) -> DataFrame:

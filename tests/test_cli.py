@@ -38,7 +38,7 @@ def test_from_a_fetched_page_to_a_tested_mart_and_an_analysis(spark, tmp_path, c
     assert_rows(spark.read.parquet(f"{tmp_path}/rolling_price_stats").select("day", "price"), [(NOON.date(), 1299)])
 
     assert run(spark, f"mart --output {tmp_path}/marts --grain day --calendar-end 2024-01-01 {folders}") == 1
-    assert "fact.date_id relationships: 1" in capsys.readouterr().err
+    assert "fact.day relationships: 1" in capsys.readouterr().err
 
 
 def test_a_new_shop_needs_only_configuration(spark, tmp_path):
@@ -47,8 +47,9 @@ def test_a_new_shop_needs_only_configuration(spark, tmp_path):
         "feed_fields": {"seenAt": "string", "itemName": "string"},
         "text_fields": ["itemName"],
         "time_fields": ["seenAt"],
+        "time_format": "yyyy-MM-dd'T'HH:mm:ss",
     }
-    feed = '[{"itemName": " Bun "}]'
+    feed = '[{"itemName": " Bun "}, {"seenAt": "2024-03-10T02:30:00", "oven": {"no": 2}}]'
     write_files(tmp_path, {"shops.json": json.dumps([bakery]), "landing/bakery/20241124-001.json": feed})
     shared = f"--staging {tmp_path}/staging --config {tmp_path}/shops.json"
     run(spark, f"stage --landing {tmp_path}/landing {shared}")
@@ -56,7 +57,11 @@ def test_a_new_shop_needs_only_configuration(spark, tmp_path):
     run(spark, f"stream-files --landing {tmp_path}/landing --output {tmp_path}/live --config {tmp_path}/shops.json")
     loaded = ParquetWarehouse(spark, f"{tmp_path}/warehouse").read("bakery_prices")
     for table in loaded, spark.read.parquet(f"{tmp_path}/live/bakery/records"):
-        assert_rows(table.select("seen_at", "item_name"), [(at("2001-01-01 01:01:01"), "Bun")])
+        expected = [(at("2001-01-01 01:01:01"), "Bun"), (at("2024-03-10 02:30"), None)]
+        assert_rows(table.select("seen_at", "item_name"), expected)
+    for folder in "staging/bakery", "live/bakery/records":
+        extra_fields = spark.read.parquet(f"{tmp_path}/{folder}").select("extra_fields")
+        assert_rows(extra_fields, [(None,), ('{"oven":{"no":2}}',)])
 
 
 def test_a_described_shop_is_staged_with_all_its_fields(spark, tmp_path, capsys):

@@ -10,7 +10,8 @@ from shelftrail.plans.marts.store import Mart
 from shelftrail.plans.marts.upsert import DailyPriceTable
 from shelftrail.shops import MARKET
 from shelftrail.sources.tables import read_prices
-from tests.support import assert_matches_sql, assert_rows, at, frame, on, run_sql
+from shelftrail.sources.warehouse import ParquetWarehouse
+from tests.support import assert_matches_sql, assert_rows, at, frame, measured_work, on, run_sql
 
 OBSERVATIONS = "created_at timestamp_ntz, item_url string, price int, brand string, category string"
 
@@ -33,7 +34,7 @@ def test_testing_some_days_looks_at_their_facts_only(spark, tmp_path):
         for time in ("2019-12-31 23:59:59", "2020-01-01")
     ]
     assert mart.test((days[1], days[1])).where("not passed").isEmpty()
-    assert_rows(mart.test().where("not passed").select("column_name", "failures"), [("date_id", 1)])
+    assert_rows(mart.test().where("not passed").select("column_name", "failures"), [("day", 1)])
 
 
 def test_backfill_resumes_after_a_half_written_month(spark, messy_dir, tmp_path):
@@ -58,9 +59,9 @@ def test_backfill_resumes_after_a_half_written_month(spark, messy_dir, tmp_path)
 
 
 def test_a_finished_month_takes_late_rows_only_when_redone(spark, tmp_path):
-    mart, early = Mart(spark, str(tmp_path)), [(at("9999-12-31 23:59:59.999999"), "a", 1, "X", "c")]
+    mart, early = Mart(spark, str(tmp_path)), [(at("2023-12-31 23:59:59.999999"), "a", 1, "X", "c")]
     backfill(mart, frame(spark, OBSERVATIONS, early), MARKET)
-    with_late_row = frame(spark, OBSERVATIONS, [*early, (at("9999-12-01"), "b", 2, "Y", "c")])
+    with_late_row = frame(spark, OBSERVATIONS, [*early, (at("2023-12-01"), "b", 2, "Y", "c")])
     assert backfill(mart, with_late_row, MARKET) == []
     backfill(mart, with_late_row, MARKET, redo=True)
     assert_rows(mart.described_facts().select("price", "brand"), [(1, "X"), (2, "Y")])
@@ -86,4 +87,56 @@ def test_whole_chain_gives_the_same_tables_when_run_again(spark, messy_dir, tmp_
     feed_to_mart_run(spark, messy_dir, str(tmp_path))
     assert_matches_sql(feed_to_mart_run(spark, messy_dir, str(tmp_path)), messy_dir, sql.DESCRIBED_FEED_FACT)
     failed = spark.read.parquet(f"{tmp_path}/marts/market/test_report").where("not passed")
-    assert_rows(failed.select("column_name", "test"), [("date_id", "relationships")])
+    assert_rows(failed.select("column_name", "test"), [("day", "relationships")])
+
+
+def history(spark, days):
+    """500 products on each of so many days from the start of 2024."""
+    return spark.range(500 * days).selectExpr(
+        "timestamp_ntz'2024-01-01 10:00:00' + make_dt_interval(int(id div 500)) AS created_at",
+        "string(id % 500) AS item_url",
+        "5 AS price",
+        "'X' AS brand",
+        "'c' AS category",
+    )
+
+
+def test_a_daily_run_on_a_stored_warehouse_reads_only_its_day(spark, tmp_path):
+    def rows_read(days):
+        warehouse = ParquetWarehouse(spark, f"{tmp_path}/{days}")
+        warehouse.load(history(spark, days), "prices")
+        with measured_work(spark) as work:
+            load_newest_day(Mart(spark, f"{tmp_path}/{days}/mart"), warehouse.read_newest_day("prices"), MARKET)
+        return work["read"]
+
+    assert 500 <= rows_read(30) == rows_read(1)
+
+
+def test_the_backfills_passes_over_its_input_do_not_grow_with_the_months(spark, tmp_path):
+    def passes(days):
+        history(spark, days).write.parquet(f"{tmp_path}/{days}/prices")
+        with measured_work(spark) as work:
+            backfill(Mart(spark, f"{tmp_path}/{days}/mart"), spark.read.parquet(f"{tmp_path}/{days}/prices"), MARKET)
+        return work["read"] / (500 * days)
+
+    assert 1 <= passes(120) == pytest.approx(passes(30), abs=0.1)
+
+
+def test_a_month_that_has_not_ended_is_not_finished(spark, tmp_path):
+    observations = frame(spark, OBSERVATIONS, [(at("9999-12-31 23:59:59.999999"), "a", 1, "X", "c")])
+    mart = Mart(spark, str(tmp_path))
+    assert backfill(mart, observations, MARKET) == backfill(mart, observations, MARKET) == [on("9999-12-01")]
+    assert mart.fact.read().count() == 1
+
+
+def test_a_registered_mart_is_joined_by_name_and_its_report_can_be_checked(spark, tmp_path):
+    mart = Mart(spark, str(tmp_path))
+    for time in ("2019-12-31 09:00", "2020-01-01 09:00"):
+        load_newest_day(mart, frame(spark, OBSERVATIONS, [(at(time), "a", 1, "X", "c")]), MARKET)
+        mart.register("shop")
+    star = spark.sql("""
+        SELECT brand, category, month_year FROM shop_fact JOIN shop_dim_brands USING (brand_hash)
+        JOIN shop_dim_categories USING (category_hash) LEFT JOIN shop_dim_dates ON day = date_value
+    """)
+    assert_rows(star, [("X", "c", None), ("X", "c", "Jan 2020")])
+    assert_rows(mart.test().where("not passed").select("column_name", "failures"), [("day", 1)])

@@ -242,3 +242,64 @@ def test_date_folders_cap_their_files_and_need_a_date(spark, tmp_path):
     assert len(list(tmp_path.glob("year=2024/month=08/day=01/*.parquet"))) == 3
     with pytest.raises(ValueError, match="need a date column"):
         write_by_date(df, str(tmp_path), None)
+
+
+@pytest.mark.parametrize("date", [None, "20241204"])
+def test_a_date_whose_files_no_longer_give_records_is_emptied(spark, landing, tmp_path, date):
+    staging = StagingArea(spark, f"{tmp_path}/staging")
+    staging.stage_landing(landing, [MARKET])
+    write_files(tmp_path / "landing", {"market/20241204-001.json": '[{"sku": "cut'})
+    staging.stage_landing(landing, [MARKET], date)
+    assert_rows(staging.summary(), [("market", "20241203", 3, 2, 2, 1, 1), ("market", "20241204", 1, 1, 0, 0, 0)])
+
+
+def test_files_with_hidden_names_are_staged_and_traced(spark, tmp_path):
+    names = ["market/_retry.json", "market/.part.json", "market/_a=b.json", "market/plain.json"]
+    landing = write_files(tmp_path / "landing", {**dict.fromkeys(names, '[{"sku": "a"}]'), "market/_none.json": "[]"})
+    staging = StagingArea(spark, f"{tmp_path}/staging")
+    staging.stage_landing(landing, [MARKET])
+    assert_rows(staging.records(MARKET).select("file_path"), zip(names))
+    assert_rows(staging.manifest().select("file_path", "records"), [*zip(names, 4 * [1]), ("market/_none.json", 0)])
+    assert_rows(records_with_lineage(spark, landing).select("file_path"), zip(names))
+
+
+def test_a_late_file_is_appended_exactly_once(spark, landing, warehouse, tmp_path, monkeypatch):
+    staging = StagingArea(spark, f"{tmp_path}/staging")
+    staging.stage_landing(landing, [MARKET], "20241204")
+    loads.load_day(staging, warehouse, "20241204")
+    write_files(tmp_path / "landing", {"market/20241204-002.json": '[{"sku": "late"}]'})
+    staging.stage_landing(landing, [MARKET], "20241204")
+    with monkeypatch.context() as stopped, pytest.raises(ZeroDivisionError):
+        stopped.setattr(loads, "warehouse_rows", lambda *_: 1 / 0)
+        loads.load_day(staging, warehouse, "20241204")
+    for _ in range(2):
+        loads.load_day(staging, warehouse, "20241204")
+    assert_rows(warehouse.read("market_prices").select("sku"), [("c",), ("late",)])
+
+
+def test_the_newest_day_is_read_across_the_current_loads(spark, warehouse):
+    def load(mode, *times):
+        warehouse.load(frame(spark, "created_at timestamp_ntz", [(time and at(time),) for time in times]), "t", mode)
+
+    load("replace")
+    assert warehouse.read_newest_day("t").isEmpty()
+    load("append", "2025-01-01")
+    load("replace", "2024-11-01 23:59", "2024-11-02 00:00", None)
+    load("append", "2024-11-02 23:59", "2024-10-01")
+    assert_rows(warehouse.read_newest_day("t"), [(at("2024-11-02 00:00"),), (at("2024-11-02 23:59"),)])
+
+
+@pytest.mark.parametrize("warehouse", ["database"], indirect=True)
+def test_only_the_doubled_slices_are_inserted_again(spark, warehouse, monkeypatch):
+    insert, sizes = DataFrameWriter.jdbc, []
+
+    def insert_one_slice_twice(writer, *arguments):
+        insert(writer, *arguments)
+        if not sizes:
+            insert(writer._df.where("load_slice = 3").write, *arguments)
+        sizes.append(writer._df.count())
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", insert_one_slice_twice)
+    warehouse.load(spark.range(2048, numPartitions=1), "numbers")
+    assert sizes == [2048, 2]
+    assert_rows(warehouse.read("numbers"), spark.range(2048))
