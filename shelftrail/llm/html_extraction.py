@@ -39,6 +39,9 @@ _SENTENCE_ENDS = tuple(".!?:\"”»…。")
 _NOTICE = re.compile(r"©|all rights reserved|cookies|privacy policy|terms of (use|service)|newsletter|^advertisement$")
 _NOTICE_LENGTH = 250
 _HEADLINE_REACH = 3
+_PARAGRAPH_LENGTH = 60
+_ARTICLE_FACTOR = 4
+_GRANDPARENT_SHARE = 0.6
 
 
 class BlockFeatures(NamedTuple):
@@ -164,7 +167,7 @@ def _markup_verdicts(page: Page) -> dict[Element, bool | None]:
     verdicts: dict[Element, bool | None] = {root: None}
     for element in page.elements[1:]:
         parent = element.parent
-        is_wrapper = element in holds_lead and 2 * lengths[element] > lengths[root]
+        is_wrapper = element in holds_lead and (element.tag == "article" or 2 * lengths[element] > lengths[root])
         if element.tag in HEADINGS and parent.tag == "header" and verdicts[parent.parent]:
             verdicts[element] = True
         elif verdicts[parent] is False or (element.is_furniture and not is_wrapper):
@@ -176,15 +179,23 @@ def _markup_verdicts(page: Page) -> dict[Element, bool | None]:
 
 
 def _densest_part(page: Page, verdicts: dict[Element, bool | None]) -> set[Element]:
-    """The elements within the one that holds most running text nearby, or within the article around that."""
+    """The elements within the one that holds most running text nearby, or within the article around that.
+
+    Text counts more inside a marked article, and where the first paragraph after a headline stands.
+    """
     weights: Counter[Element] = Counter()
+    after_headline, lead = False, None
     for text, link_share, element in page.blocks:
         if verdicts[element] is not False:
-            weight = len(text) * (1 - link_share) * (4 if verdicts[element] else 1)
-            holder = element.parent or element
+            running_text, holder = len(text) * (1 - link_share), element.parent or element
+            weight = running_text * (_ARTICLE_FACTOR if verdicts[element] else 1)
             weights[holder] += weight
-            if holder.parent:
-                weights[holder.parent] += weight * 0.6
+            weights[holder.parent or holder] += weight * _GRANDPARENT_SHARE
+            if after_headline and not lead and running_text >= _PARAGRAPH_LENGTH:
+                lead = holder
+            after_headline |= element.tag == "h1"
+    for element in {lead, lead.parent or lead} if lead else ():
+        weights[element] *= _ARTICLE_FACTOR
     if not +weights:
         return set()
     densest = around = max(weights, key=weights.get)

@@ -73,6 +73,14 @@ def pack_documents(
     return best_fit(pieces, capacity, ["doc_id", "text_hash", "piece"]).drop("text_hash")
 
 
+def assemble_sequences(packed: DataFrame) -> DataFrame:
+    """One row per ``sequence_id`` of :func:`pack_documents`: its ``ids``, and the ``offsets`` where pieces begin."""
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))
+    sequences = packed.groupBy("sequence_id").agg(in_order.alias("parts"))
+    ids = F.aggregate("parts.ids", F.lit(b""), lambda so_far, piece: F.concat(so_far, piece))
+    return sequences.select("sequence_id", ids.alias("ids"), F.col("parts.offset").alias("offsets"))
+
+
 def best_fit(pieces: DataFrame, capacity: int, tie_order: Sequence[str]) -> DataFrame:
     """Give each row, whose ``length`` is 1 to ``capacity``, a ``sequence_id`` and an ``offset``.
 
@@ -159,7 +167,8 @@ def _sweep(events: DataFrame, tie_order: Sequence[str]) -> DataFrame:
 
     run = ["range", "size", "is_piece"]
     step = F.when(F.col("is_piece"), -1).otherwise(1)
-    runs = ordered.groupBy(*run).agg(F.min("place").alias("first"), F.sum(step).alias("rise")).toArrow().sort_by("first")
+    runs = ordered.groupBy(*run).agg(F.min("place").alias("first"), F.sum(step).alias("rise"))
+    runs = runs.toArrow().sort_by("first")
     runs = runs.append_column("height", pc.subtract(pc.cumulative_sum(runs["rise"]), runs["rise"]))
     level = F.col("height") + step * (F.col("place") - F.col("first")) + F.greatest(step, F.lit(0))
     starts = F.broadcast(events.sparkSession.createDataFrame(runs))
@@ -177,7 +186,8 @@ def _place(events: DataFrame) -> DataFrame:
     before = F.lag("id").over(Window.partitionBy("level").orderBy("place"))
     matched = _sweep(events, ["id"]).withColumn("into", F.when(F.col("is_piece"), before))
     is_placed = F.col("into").isNotNull()
-    return matched.groupBy((F.col("is_piece") & ~is_placed).alias("is_piece"), F.coalesce("into", "id").alias("id")).agg(
+    still_waits = F.col("is_piece") & ~is_placed
+    return matched.groupBy(still_waits.alias("is_piece"), F.coalesce("into", "id").alias("id")).agg(
         F.sum(F.when(is_placed, -F.col("size")).otherwise(F.col("size"))).alias("size"),
         F.collect_list(F.when(is_placed, F.col("id"))).alias("placed"),
     )

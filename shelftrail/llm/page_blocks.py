@@ -12,8 +12,8 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # Elements of the HTML standard that run on within a line; every other element begins a new block.
 _INLINE = frozenset(
-    "a abbr acronym b bdi bdo big button cite code data del dfn em font i img input ins kbd label mark math "
-    "mi mn mo mrow nobr picture q rp rt ruby s samp small source span strike strong sub sup svg time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big button cite code data del dfn em font i img input ins kbd label mark math mi mn "
+    "mo mrow nobr picture q rp rt ruby s samp small source span strike strong sub sup svg time tt u var wbr".split()
 )
 _UNREAD = frozenset("audio button canvas datalist noscript object option select svg video".split())
 # An open element of the second kind ends where one of the first kind begins.
@@ -36,7 +36,7 @@ _FURNITURE_WORDS = frozenset(
     "signup social sponsor sponsored subscribe toolbar topbar trending widget widgets".split()
 )
 _ARTICLE_TAGS = frozenset({"article", "main"})
-_ARTICLE_WORDS = frozenset("article content entry main post story".split())
+_ARTICLE_WORDS = frozenset("article content entry post story".split())
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 _STATE_NAME = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -140,6 +140,10 @@ class Page:
         if tag not in _INLINE and not self._open[place].is_unread:
             self._end_block()
         elif self._open[place].parent is not container:
+            # A block inside the element is still open and goes on, but no longer as a link.
+            if tag == "a" and self._open[place].is_link:
+                for element in self._open[place:]:
+                    element.is_link = False
             return
         while len(self._open) > place:
             self._places[self._open.pop().tag].pop()
@@ -153,7 +157,7 @@ class Page:
             attributes = read_attributes(source)
             names = _STATE_NAME.sub("", " ".join(attributes.get(name, "") for name in _NAMING_ATTRIBUTES))
             words = set(map(str.lower, _NAME_WORD.findall(names)))
-            names_article = not words.isdisjoint(_ARTICLE_WORDS)
+            names_article = not words.isdisjoint(_ARTICLE_WORDS) or ("main" in words and "header" not in words)
             element.is_furniture |= not words.isdisjoint(_FURNITURE_WORDS) or ("header" in words and not names_article)
             element.is_article |= names_article
             element.is_link |= tag == "a" and "href" in attributes

@@ -7,6 +7,7 @@ for Web Crawling", 2007). Distances are verified inside the buckets.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import combinations, count, islice, repeat
@@ -29,6 +30,7 @@ CELL_SIZE = 1024
 _SEED = 42
 # Up to about this many unrelated fingerprints in a bucket, comparing them is cheaper than more tables.
 _CHANCE_COMPANIONS = 128
+_MAX_TABLES = 500
 
 
 def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -109,7 +111,8 @@ def block_masks(fingerprints: int, max_distance: int) -> list[int]:
     for n_blocks in count(max_distance + 1):
         blocks = [sum(1 << bit for bit in range(64) if bit * n_blocks // 64 == block) for block in range(n_blocks)]
         masks = [sum(chosen) for chosen in combinations(blocks, n_blocks - max_distance)]
-        if fingerprints <= _CHANCE_COMPANIONS << min(mask.bit_count() for mask in masks):
+        is_selective = fingerprints <= _CHANCE_COMPANIONS << min(mask.bit_count() for mask in masks)
+        if is_selective or math.comb(n_blocks + 1, max_distance) > _MAX_TABLES:
             return np.array(masks, np.uint64).view(np.int64).tolist()
 
 

@@ -20,7 +20,9 @@ PATTERN_MATCH_COUNTS = """
     with matches as (
         select doc_id,
             regexp_extract_all(
-                coalesce(text, ''), '(?i:password|passwd|secret|token|api_?key)["'']? *[:=] *["'']?([A-Za-z0-9+/_.=-]+)', 1
+                coalesce(text, ''),
+                '(?i:password|passwd|secret|token|api_?key)["'']? *[:=] *["'']?([A-Za-z0-9+/_.=-]+)',
+                1
             ) as assigned,
             regexp_extract_all(coalesce(text, ''), 'AKIA[A-Z0-9]+') as access_keys,
             regexp_extract_all(coalesce(text, ''), '[0-9a-f]+') as hex_runs

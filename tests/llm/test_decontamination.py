@@ -22,7 +22,7 @@ def all_overlaps(docs, items, rule=OverlapRule()):
             words, asked = (re.findall(r"\w+", side.lower()) for side in (text, item))
             required, windows = min(len(asked), rule.window - rule.substitutions), []
             for shift in range(-len(asked), len(words)):
-                equal = [at for at in range(len(words)) if 0 <= at - shift < len(asked) and words[at] == asked[at - shift]]
+                equal = [at for at, word in enumerate(asked, start=shift) if 0 <= at < len(words) and words[at] == word]
                 windows += [[at for at in equal if start <= at < start + rule.window] for start in equal]
             windows = [window for window in windows if len(window) >= required >= rule.min_item_words]
             if windows:

@@ -2,7 +2,7 @@
 
 import random
 import time
-from itertools import combinations, product
+from itertools import combinations, count, product
 
 import pytest
 
@@ -24,10 +24,12 @@ LAYOUTS = [
     f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>We use cookies. All rights reserved.</table>",
     f"<body class=sidebar><form><div class='page sidebar-left'><nav>{LINKS}</nav><main>{STORY}</main></div></form>",
     f"<article><header><h1>Title</h1><p>By Anon</header><p>{ONE}<div class=ad>{OTHER}</div><h2>Part</h2><p>Yes."
-    f"<script>'</p>'</script><p hidden>{OTHER}</p><p>{TWO}<form><label>Mail</label><button>Go</button></form></article>",
+    f"<script>'</p>'</script><p hidden>{OTHER}</p><p>{TWO}<form><label>Mail</label><button>Go</button></form>",
     f"<nav>{LINKS}</nav><h1>Title</h1><div><div><p>{ONE}</div><div><h2>Part</h2><p>Yes.<p>{TWO}</div></div>",
     f"<div>{LINKS}</div><div><h1>Title</h1>{ONE}<br> <br>Part<br><br>Yes.<br><br>{TWO}</div><footer>{OTHER}",
     f"<main><article>{STORY}</article><section><div><p>{OTHER}</div><div><p>{OTHER}</div></section></main>",
+    f"<div class=main-header><h1>Site</h1></div><div>{STORY}</div><div>{4 * f'<div><b>Anon</b><p>{REMARK}</div>'}",
+    f"<a href=/><p>Skip</a></p><article class='post share-enabled'>{STORY}</article><aside>{3 * REMARK}</aside>",
 ]
 DETAILS = {
     "<article><p>a&nbsp;&amp;\n\t<b>b</b>c &lt;p&gt; &#x1F600;<br>d.</article>": "a & bc <p> 😀 d.",
@@ -57,7 +59,7 @@ def test_the_cut_is_the_cheapest_of_all_labellings():
         assert tuple(minimum_cut(preferences, edges)) == min(product([False, True], repeat=7), key=cost)
 
 
-@pytest.mark.parametrize("html, expected", [*((html, ARTICLE) for html in LAYOUTS), *DETAILS.items()], ids=range(16))
+@pytest.mark.parametrize("html, expected", [*((html, ARTICLE) for html in LAYOUTS), *DETAILS.items()], ids=count())
 def test_the_article_is_found_with_the_prior_weights(html, expected):
     assert main_text(html) == expected
 
@@ -76,7 +78,9 @@ def test_an_empty_table_teaches_nothing(spark):
     assert extract_main_text(pages(spark, [])).collect() == []
 
 
-@pytest.mark.parametrize("unit", ["<div>a", "<b>", "</i>", "<p>a.", "<a href=x><li>a", "<", "<!--", "&#", "<svg><title/>"])
+@pytest.mark.parametrize(
+    "unit", ["<div>a", "<b>", "</i>", "<p>a.", "<a href=x><li>a", "<a href=x><div>", "<", "<!--", "&#", "<svg><title/>"]
+)
 def test_repetitive_markup_is_read_in_linear_time(unit):
     started = time.process_time()
     main_text(f"<nav>x</nav>{20_000 * unit}<footer>x")

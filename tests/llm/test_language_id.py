@@ -3,7 +3,13 @@
 import numpy as np
 import pytest
 
-from shelftrail.llm.language_id import MAX_LANGUAGES, estimate_shares, fit_language_model, identify_languages, keep_identified
+from shelftrail.llm.language_id import (
+    MAX_LANGUAGES,
+    estimate_shares,
+    fit_language_model,
+    identify_languages,
+    keep_identified,
+)
 from tests.llm.support import documents, odd_documents, prose, with_clashing_columns
 from tests.support import assert_rows, frame
 
@@ -20,7 +26,7 @@ def mixed(**words):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    examples = [(lang, prose(seed, 200, syllables)) for lang, syllables in SYLLABLES.items() for seed in range(100, 110)]
+    examples = [(lang, prose(seed, 200, SYLLABLES[lang])) for lang in SYLLABLES for seed in range(100, 110)]
     return fit_language_model(labelled(spark, [*examples, (None, "unlabelled"), ("aa", None), ("dd", "123")]))
 
 

@@ -30,7 +30,7 @@ def test_only_entire_texts_paragraphs_and_lines_match(spark):
     cases = {
         FULL_TEXTS["MIT"].replace("free of charge", "for a fee"): (False, []),
         f"The MIT License (MIT)\n\nCopyright Wombat\n{FULL_TEXTS['MIT']}": (True, ["MIT"]),
-        f"{prose(1, 30)}\nReleased under the MIT License.\nLicensed under CC BY-NC 4.0.": (False, ["CC-BY-NC-4.0", "MIT"]),
+        "x\nReleased under the MIT License.\nLicensed under CC BY-NC 4.0.": (False, ["CC-BY-NC-4.0", "MIT"]),
         f"{prose(1, 30)}\n\n# Licensed under the Apache\n# Licence, Version 2.0.\n\nx": (False, ["Apache-2.0"]),
         f"{prose(1, 30)}\nCopyright 2031 Wombat. All rights reserved.": (False, ["LicenseRef-All-Rights-Reserved"]),
         "x\nThis work is licensed under the GNU General Public License, version 3.": (False, ["GPL-3.0-only"]),

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from shelftrail.llm.packing import best_fit, pack_documents, sequences_needed
+from shelftrail.llm.packing import assemble_sequences, best_fit, pack_documents, sequences_needed
 from tests.llm.support import documents, library_ids, odd_documents, prose
 from tests.support import assert_rows, frame
 
@@ -59,6 +59,12 @@ def test_a_piece_takes_the_tightest_gap_and_ties_go_by_rank(spark):
     assert_rows(best_fit(pieces, 10, ["name"]), expected)
 
 
+def test_assembled_sequences_hold_their_documents_in_order(spark):
+    [sequence] = assemble_sequences(pack_documents(documents(spark, [(1, "one"), (2, "two and three")]))).collect()
+    expected = [*library_ids("two and three"), 2, *library_ids("one"), 2]
+    assert list(struct.unpack("<6I", sequence.ids)) == expected and sequence.offsets == [0, 4]
+
+
 def test_sequences_are_opened_by_volume_and_by_number():
     assert sequences_needed(Counter({4: 6}), Counter(), 10) == 3
     assert sequences_needed(Counter({4: 2, 1: 30}), Counter({3: 2}), 10) == 4

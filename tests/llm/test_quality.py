@@ -11,7 +11,12 @@ from tests.llm.support import documents, odd_documents, prose, with_clashing_col
 from tests.support import assert_rows, frame
 
 # Deliberately corrupted forms of made-up prose.
-JUNK = (str.upper, lambda text: text.replace(" ", "$$ "), lambda text: "\n".join(text.split()), lambda text: 80 * text[:6])
+JUNK = (
+    str.upper,
+    lambda text: text.replace(" ", "$$ "),
+    lambda text: text.replace(" ", "\n"),
+    lambda text: 80 * text[:6],
+)
 
 
 def labels(spark, records):
@@ -20,7 +25,8 @@ def labels(spark, records):
 
 def test_statistics_of_a_small_text(spark):
     [(found,)] = spark.range(1).select(text_statistics(F.lit("Ab ab 12 #.\nab\n\nab"))).collect()
-    assert tuple(found) == pytest.approx((6, 2, 4 / 6, 3 / 6, 2, 2 / 3, 1 / 3, 1 / 3, 8 / 18, 1 / 8, 2 / 18, 1 / 18, 1 / 18))
+    assert found[:8] == pytest.approx((6, 2, 4 / 6, 3 / 6, 2, 2 / 3, 1 / 3, 1 / 3))
+    assert found[8:] == pytest.approx((8 / 18, 1 / 8, 2 / 18, 1 / 18, 1 / 18))
 
 
 def test_every_path_of_a_tree_becomes_a_rule():

@@ -1,5 +1,6 @@
 """The ready-made queries and the pipeline on the sample corpus."""
 
+import hashlib
 import html
 import re
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from shelftrail.llm import queries, sql
+from shelftrail.llm.cli import main
 from shelftrail.llm.corpus import SCHEMAS, join_listed, read_corpus_table, text_hash
 from shelftrail.session import scratch_table
 from tests.llm.support import documents, library_ids, odd_documents, prose, with_clashing_columns
@@ -64,7 +66,8 @@ def test_held_out_accuracy(spark, data_root, query, table, is_right, least):
 def test_listed_documents_are_told_by_id_and_text(spark, max_broadcast):
     docs = documents(spark, [(1, "a"), (1, "b"), (None, "a"), (None, None), (2, "a")])
     listed = documents(spark, [(1, "a"), (None, None)]).select("doc_id", text_hash().alias("text_hash"))
-    assert_rows(join_listed(docs, listed, "anti", max_broadcast).select("doc_id", "text"), [(1, "b"), (None, "a"), (2, "a")])
+    unlisted = join_listed(docs, listed, "anti", max_broadcast)
+    assert_rows(unlisted.select("doc_id", "text"), [(1, "b"), (None, "a"), (2, "a")])
 
 
 def write_corpus(spark, folder, docs, items):
@@ -77,8 +80,8 @@ def write_corpus(spark, folder, docs, items):
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     # The token is made up for the test.
     leaky = f'{prose(4, 50)} token = "n0t-a-real-one"'
-    docs = [(1, prose(1, 300)), (2, prose(1, 300).lower()), (3, f"{prose(3, 40)} {prose(0, 20)}"), (4, leaky), (5, "1 2")]
-    folder = write_corpus(spark, tmp_path, [*docs, *odd_documents()], [(1, prose(0, 20))])
+    docs = [(1, prose(1, 300)), (2, prose(1, 300).lower()), (3, f"{prose(3, 40)} {prose(0, 20)}"), (4, leaky)]
+    folder = write_corpus(spark, tmp_path, [*docs, (5, "1 2"), *odd_documents()], [(1, prose(0, 20))])
     kept, outputs = read_corpus_table(spark, folder, "documents"), []
     for name, stage in corpus_pipeline.STAGES:
         outputs.append(kept := scratch_table(stage(spark, kept, folder), name))
@@ -93,3 +96,22 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
 
 def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).isEmpty()
+
+
+def test_a_query_runs_from_the_command_line(spark, tmp_path):
+    folder = write_corpus(spark, tmp_path, [(1, "Released under the MIT License."), (2, None)], [])
+    main(["license_report", "--data", folder, "--output", f"{tmp_path}/out"], spark)
+    main(["simhash_components", "--data", folder, "--output", f"{tmp_path}/out"], spark)
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/license_report").select("licenses"), [("MIT",), ("",)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/simhash_components").where("doc_id = 2"), [(2, 16 * "0", 2)])
+
+
+def test_the_secret_report_digests_pattern_matches_and_lists_all_spans(spark, tmp_path):
+    # The credentials are made up for the test.
+    folder = write_corpus(spark, tmp_path, [(1, f"pwd='f4ke!' 😀 token={24 * 'a'}"), (2, None)], [])
+    matches = "assign:20:44,hex:20:44"
+    expected = [
+        (1, 1, 0, 1, hashlib.sha256(matches.encode()).hexdigest(), f"literal:5:10,{matches}"),
+        (2, 0, 0, 0, hashlib.sha256().hexdigest(), ""),
+    ]
+    assert_rows(queries.secret_report(spark, folder), expected)

@@ -1,5 +1,7 @@
 """Exact top-k search against all inner products."""
 
+from operator import mul
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -16,8 +18,8 @@ def vectors(spark, records):
 
 def all_products(queries, candidates, k):
     for query_id, query in queries:
-        scored = [(-sum(a * b for a, b in zip(query, vector)), vec_id) for vec_id, vector in candidates if vec_id != query_id]
-        yield from ((query_id, rank, vec_id, -cost) for rank, (cost, vec_id) in enumerate(sorted(scored)[:k], start=1))
+        scored = sorted((-sum(map(mul, query, vector)), vec_id) for vec_id, vector in candidates if vec_id != query_id)
+        yield from ((query_id, rank, vec_id, -cost) for rank, (cost, vec_id) in enumerate(scored[:k], start=1))
 
 
 @pytest.mark.parametrize("largest, dimensions", [(1, 3), (50, 16), (2**29, 4)])

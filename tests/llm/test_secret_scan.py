@@ -54,7 +54,8 @@ def test_assignments_are_lexed_followed_and_scored(spark):
 
 def test_fixed_patterns_match_their_plain_form(spark):
     chance = random.Random(2)
-    parts = ["token", "API_key", "apikey", "ſecret", "Passwd", "=", ": ", '"', " ", "\n", "AKIA", "😀", "ab", 9 * "0", 8 * "Z"]
+    parts = ["token", "API_key", "apikey", "ſecret", "Passwd", "=", ": ", '"', " ", "\n"]
+    parts += ["AKIA", "😀", "ab", 9 * "0", 8 * "Z"]
     texts = ["".join(chance.choices(parts, k=40)) for _ in range(1500)]
     scanned = find_secrets(documents(spark, enumerate(texts))).collect()
     assert {span.kind for row in scanned for span in row.secrets} >= set(PATTERN_KINDS)

@@ -36,12 +36,13 @@ def plain_components(prints):
 
 def test_groups_equal_those_of_all_pairs(spark):
     docs = [(number, prose(number % 9, 400) + " " + prose(number, number % 20)) for number in range(90)]
-    docs += [(100, "ONE two"), (101, "one\x0btwo"), (102, "É a b c"), (103, "é a b c"), (104, "a\xa0b"), *odd_documents()]
+    docs += [(100, "ONE two"), (101, "one\x0btwo"), (102, "É a b c"), (103, "é a b c"), (104, "a\xa0b")]
+    docs += odd_documents()
     prints = [(doc_id, plain_fingerprint(text)) for doc_id, text in docs]
     component = plain_components(bits for _, bits in prints)
 
     def smallest_id(bits):
-        return min((doc_id for doc_id, other in prints if other in component[bits] and doc_id is not None), default=None)
+        return min({doc_id for doc_id, other in prints if other in component[bits]} - {None}, default=None)
 
     found = near_duplicate_groups(documents(spark, docs)).select("doc_id", "fingerprint", "component_id")
     assert max(map(len, component.values())) > 2
