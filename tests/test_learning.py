@@ -160,7 +160,7 @@ def test_one_training_product_or_none(spark, tmp_path, urls, category, price):
 def test_a_rare_word_and_a_deep_category_level_each_affect_the_price(spark, tmp_path):
     urls = [f"u{number}" for number in range(1500)]
     training, asked = ([url for url in urls if is_held_out(url) == held_out] for held_out in (False, True))
-    usual, rare_word, deep_level = ("rice", "a/b/c/d/plain"), ("rice saffron", "a/b/c/d/plain"), ("rice", "a/b/c/d/fine")
+    usual, rare_word, deep_level = ("rice", "a/b/c/d/e"), ("rice saffron", "a/b/c/d/e"), ("rice", "a/b/c/d/fine")
     listings = [(f"rice kind{number % 500}", usual[1], (25, 400)[number % 2]) for number in range(1000)]
     listings += [(*rare_word, 1000), (*deep_level, 1000)]
     products = [*zip(training, listings), *zip(asked, [(*usual, 1), (*rare_word, 2), (*deep_level, 3)])]

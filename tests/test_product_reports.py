@@ -3,6 +3,7 @@
 import json
 from decimal import Decimal
 
+from shelftrail.functions.times import UNDATED
 from shelftrail.plans.assortment.packs import unit_price_ranking
 from shelftrail.plans.marts import unified
 from shelftrail.plans.staging.feed_reports import feed_current_prices
@@ -14,7 +15,7 @@ def sighting(url, time, price, **more):
 
 
 def test_price_ranges_hold_only_positive_prices_of_real_days(spark, tmp_path):
-    prices = {"2001-01-01 01:01:01": 1, "2024-11-01 09:00": 20, "2024-11-01 10:00": -5, "2024-11-02": 30, "2024-11-03": 0}
+    prices = {UNDATED: 1, "2024-11-01 09:00": 20, "2024-11-01 10:00": -5, "2024-11-02": 30, "2024-11-03": 0}
     data_dir = write_tables(tmp_path, market_prices=[sighting("a", *entry) for entry in prices.items()])
     tables = spark.catalog.listTables()
     assert_rows(unified.product_price_ranges(spark, data_dir).drop("url_hash"), [("market", 2, 20, 30, 30)])
@@ -22,7 +23,7 @@ def test_price_ranges_hold_only_positive_prices_of_real_days(spark, tmp_path):
 
 
 def test_a_product_without_a_real_time_still_has_its_dimension_row(spark, tmp_path):
-    seen = [sighting("a", "2001-01-01 01:01:01", 1), sighting("b", "2001-01-01 01:01:01", 1), sighting("b", "2024-11-02", 1)]
+    seen = [sighting("a", UNDATED, 1), sighting("b", UNDATED, 1), sighting("b", "2024-11-02", 1)]
     data_dir = write_tables(tmp_path, market_prices=seen)
     products = unified.dim_products_build(spark, data_dir)
     assert_rows(products.select("url", "first_seen", "observations"), [("a", None, 1), ("b", at("2024-11-02"), 2)])
@@ -37,7 +38,8 @@ def test_the_calendar_reaches_the_newest_day_unless_told_otherwise(spark, tmp_pa
 
 
 def test_current_feed_prices_keep_their_fractions(spark, tmp_path):
-    records = [{"item_url": url, "created_at": "2024-11-24 12:00:00", "price": price} for url, price in zip("ab", ("12.99", 0.99))]
+    prices = {"a": "12.99", "b": 0.99}
+    records = [{"item_url": url, "created_at": "2024-11-24 12:00:00", "price": price} for url, price in prices.items()]
     data_dir = write_tables(tmp_path, feed_files=[("market/20241124-001.json", at("2024-11-24"), json.dumps(records))])
     assert_rows(feed_current_prices(spark, data_dir).select("price"), [(Decimal("12.99"),), (Decimal("0.99"),)])
 
