@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import islice
 from typing import NamedTuple
 
 # Every assignment holds one of these, which lets a caller skip most prose. The pattern also suits RE2.
@@ -52,11 +53,14 @@ class Assignment(NamedTuple):
 
 def assignments(text: str) -> Iterator[Assignment]:
     """The assignments of a text in order, including those inside another one's quoted value."""
-    bare_end = 0
+    bare_end = chain_end = 0
     for target in _TARGET.finditer(text):
         name = _plain(target["name"] or target[target.lastgroup])
         value_start = max(target.end(), target.end("sign"))
-        literals, references = _expression(text, value_start)
+        # An assignment inside another's chain gets one term, so that no chain is read twice.
+        terms = list(islice(_terms(text, value_start), 1 if value_start < chain_end else None))
+        chain_end = max(chain_end, terms[-1].end() if terms else 0)
+        literals, references = _parts(terms)
         if not literals and target.start() >= bare_end and (bare := _BARE.match(text, value_start)):
             bare_end = bare.end()
             is_tight = target["sign"] == "=" and bare.start(1) == value_start
@@ -71,17 +75,23 @@ def _plain(name: str) -> str:
     return _OWNER.sub("", name)
 
 
-def _expression(text: str, place: int) -> tuple[list[tuple[int, int]], list[str]]:
-    """The quoted literals and the names in a chain of concatenations and fallbacks."""
-    literals, references = [], []
+def _terms(text: str, place: int) -> Iterator[re.Match]:
+    """The terms of a chain of concatenations and fallbacks."""
     while term := _TERM.match(text, place):
+        yield term
+        if not (joiner := _JOINER.match(text, term.end())):
+            return
+        place = joiner.end()
+
+
+def _parts(terms: list[re.Match]) -> tuple[list[tuple[int, int]], list[str]]:
+    """The spans of the quoted literals among the terms, and the names that the terms use."""
+    literals, references = [], []
+    for term in terms:
         if term["reference"]:
             references.append(term["reference"])
         else:
             content = "block" if term["fence"] else "line"
             literals.append(term.span(content))
             references += _INTERPOLATED.findall(term[content])
-        if not (joiner := _JOINER.match(text, term.end())):
-            break
-        place = joiner.end()
     return literals, list(map(_plain, references))

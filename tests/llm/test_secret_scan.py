@@ -76,7 +76,9 @@ def test_an_empty_table_has_no_secrets(spark):
     assert find_secrets(documents(spark, [])).collect() == mask_secrets(documents(spark, [])).collect() == []
 
 
-@pytest.mark.parametrize("unit", ["a=", 'a="', "a = a + a\n", "pwd='''", "a-", "<a>", "pwd: ", "set", "a='b'+", "pwd="])
+@pytest.mark.parametrize(
+    "unit", ["a=", 'a="', 'a="\\"', "a = a + a\n", "pwd='''", "a-", "<a>", "pwd: ", "set", "a='b'+", "pwd="]
+)
 def test_repetitive_texts_are_scanned_in_linear_time(unit):
     started = time.process_time()
     scan(30_000 * unit)
