@@ -48,17 +48,6 @@ def parse_records(text: Column | str, fields: Iterable[str]) -> Column:
     return parse_object_array(as_written, "struct<" + ",".join(f"`{name}`:string" for name in names) + ">")
 
 
-def undeclared_fields(text: Column | str, fields: Iterable[str]) -> Column:
-    """For each record of a JSON array, its fields other than the named ones as a JSON object, or null for none."""
-    names = list(fields)
-
-    def rest(record: Column) -> Column:
-        others = F.map_filter(record, lambda name, _: ~name.isin(names))
-        return computed_once(others, lambda found: F.when(F.size(found) > 0, F.to_json(found)))
-
-    return F.transform(F.from_json(text, "array<map<string, variant>>"), rest)
-
-
 def from_json_text(text: Column, data_type: str) -> Column:
     """Give one field of :func:`parse_records` its declared type, null if it has another."""
     if data_type.startswith(("struct", "array", "map")):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,23 +27,26 @@ def moment(value: str | datetime.date) -> Column:
     return F.lit(str(value)).cast("timestamp_ntz")
 
 
-def parse_timestamp(text: Column | str, time_format: str | None = None) -> Column:
-    """Read trimmed ``yyyy-MM-dd HH:mm:ss`` text; anything else, or an impossible time, is null.
+def parse_timestamp(text: Column | str, time_format: str = TIME_FORMAT) -> Column:
+    """Read trimmed text by a Spark pattern; anything else, or an impossible time, is null.
 
-    Another ``time_format`` is read as UTC, unless it holds an offset or a zone.
+    A time with an offset or a zone is converted to UTC, and any other is taken as UTC.
     """
     trimmed = F.trim(text)
-    if time_format is None:
+    if time_format == TIME_FORMAT:
         return F.when(trimmed.rlike(_TIME_PATTERN), trimmed.try_cast("timestamp_ntz"))
     if not re.search("[VzOXxZ]", re.sub("'[^']*'", "", time_format)):
         trimmed, time_format = F.concat(trimmed, F.lit(" Z")), f"{time_format} X"
     instant = F.try_to_timestamp(trimmed, F.lit(time_format))
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), moment(_EPOCH))
+    time = F.timestamp_add("MICROSECOND", F.unix_micros(instant), moment(_EPOCH))
+    return F.when(F.year(time).between(1, 9999), time)
 
 
-def repair_timestamp(text: Column | str, default: str = UNDATED, time_format: str | None = None) -> Column:
-    """Like :func:`parse_timestamp`, with a recognisable stand-in in place of null."""
-    return F.coalesce(parse_timestamp(text, time_format), moment(default))
+def repair_timestamp(
+    text: Column | str, default: str = UNDATED, time_formats: Sequence[str] = (TIME_FORMAT,)
+) -> Column:
+    """Like :func:`parse_timestamp` by the first format that fits, with a recognisable stand-in in place of null."""
+    return F.coalesce(*(parse_timestamp(text, time_format) for time_format in time_formats), moment(default))
 
 
 def parse_date(text: Column | str, date_format: str = FILE_DATE_FORMAT) -> Column:

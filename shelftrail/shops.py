@@ -8,14 +8,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from shelftrail.functions.times import TIME_FORMAT
+
 
 @dataclass(frozen=True)
 class Shop:
     """One source of price observations.
 
     ``feed_fields`` maps each JSON field of the feed to its Spark type. Staging turns
-    ``text_fields`` into trimmed text and ``time_fields`` into timestamps; ``time_format`` is their
-    Spark pattern if it is not ``yyyy-MM-dd HH:mm:ss``. ``category_path`` is the column that holds the
+    ``text_fields`` into trimmed text and ``time_fields`` into timestamps, by the first of the Spark
+    patterns in ``time_formats`` that fits. ``category_path`` is the column that holds the
     '/'-separated category. ``staged_only`` are staged columns that the warehouse does not take.
     """
 
@@ -26,7 +28,7 @@ class Shop:
     records_per_file: int = 1000
     category_path: str = "category"
     staged_only: Sequence[str] = ()
-    time_format: str | None = None
+    time_formats: Sequence[str] = (TIME_FORMAT,)
 
     @property
     def prices_table(self) -> str:

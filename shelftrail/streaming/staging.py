@@ -51,7 +51,7 @@ class FileStager(StreamJob):
     def _staged(self, feed_files: DataFrame) -> DataFrame:
         """The records, and one row for each file that is 'broken' or 'empty', told apart by ``status``."""
         fields = self.shop.feed_fields
-        parsed = parse_feed_files(feed_files, fields).withColumn("is_broken", F.isnull("records"))
+        parsed = parse_feed_files(feed_files, fields, keep_undeclared=True).withColumn("is_broken", F.isnull("records"))
         rows = records_or_placeholders(parsed, fields, "is_broken", "file_path", "file_date")
         status = F.when(F.col("is_record"), "staged").when(F.col("is_broken"), "broken").otherwise("empty")
         return stage_records(rows.withColumn("status", status).drop("is_record", "is_broken"), self.shop)
