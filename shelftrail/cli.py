@@ -18,14 +18,17 @@ from shelftrail.operators.data_tests import DataTestsFailed, require_passed
 from shelftrail.operators.days import resolve_phrase, today
 from shelftrail.plans.extraction.export import extract_all_shops
 from shelftrail.plans.marts.backfill import backfill
+from shelftrail.plans.marts.catalog import publish_calendar
 from shelftrail.plans.marts.facts import GRAINS
 from shelftrail.plans.marts.incremental import load_newest_day
 from shelftrail.plans.marts.store import Mart
 from shelftrail.plans.staging.stage import StagingArea, describe_shop
+from shelftrail.plans.warehouse.catch_up import catch_up
 from shelftrail.plans.warehouse.history import DailyHistory
 from shelftrail.plans.warehouse.loads import load_day, load_everything
 from shelftrail.session import build_session
 from shelftrail.shops import ALL_SHOPS, WAREHOUSE_SHOPS, Shop, choose_shops, read_shops
+from shelftrail.sources.commits import committed
 from shelftrail.sources.jdbc import URL_VARIABLE, JdbcWarehouse
 from shelftrail.sources.landing import FeedFolder, shop_folders
 from shelftrail.sources.parquet import write_parquet
@@ -145,15 +148,32 @@ def _append(spark: SparkSession, options: argparse.Namespace) -> None:
     load_day(staging, _warehouse(spark, options), options.date, shops=_shops(spark, options))
 
 
+def _catch_up(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Stage and append every landed file that the warehouse has not taken yet, of whatever date."""
+    staging = StagingArea(spark, options.staging)
+    catch_up(options.landing, staging, _warehouse(spark, options), _shops(spark, options), options.run_no)
+
+
 def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
     """Take observations, however late, into a history stored by day."""
     arrivals = spark.read.parquet(options.input)
-    DailyHistory(spark, options.output, arrivals.schema).take_in(arrivals, options.load_id)
+    history = DailyHistory(spark, options.output, arrivals.schema)
+    (history.append if options.add else history.take_in)(arrivals, options.load_id)
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the small files that 'archive --add' has left in a history."""
+    commits = committed(spark, options.output).values()
+    if not commits:
+        raise UsageError(f"{options.output} holds no history")
+    stored = spark.read.option("recursiveFileLookup", "true").parquet(*commits)
+    DailyHistory(spark, options.output, stored.schema).table.compact()
 
 
 def _mart(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the warehouse's newest day into each shop's star schema, register its tables and test it."""
     warehouse, reports = _warehouse(spark, options), []
+    publish_calendar(spark, options.output, options.calendar_end)
     for shop in _shops(spark, options):
         mart = Mart(spark, f"{options.output}/{shop.name}", options.calendar_end)
         day = load_newest_day(mart, warehouse.read_newest_day(shop.prices_table), shop, options.run_no, options.grain)
@@ -169,6 +189,7 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     for shop in _shops(spark, options):
         mart = Mart(spark, f"{options.output}/{shop.name}")
         backfill(mart, warehouse.read(shop.prices_table), shop, grain=options.grain, redo=options.redo)
+        mart.register(shop.name)
 
 
 def _stream_files(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -204,6 +225,7 @@ _ARGUMENTS = {
     "--calendar-end": {"type": _day, "default": today(), "help": "last day of the calendar; today by default"},
     "--run-no": {"type": int, "help": "a number to mark the rows that this run inserts"},
     "--test-all": {"action": "store_true", "help": "test the facts of all days, not just the loaded one"},
+    "--add": {"action": "store_true", "help": "add small files to the days instead of rewriting them"},
     "--redo": {"action": "store_true", "help": "go over finished months too, to take in rows that came late"},
     "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a parameter of the job"},
     "--every": {"help": "keep running at this interval, such as '5 minutes'; by default stop when caught up"},
@@ -218,7 +240,9 @@ _COMMANDS: dict[str, tuple[Callable, str]] = {
     "stage": (_stage, "--landing --staging --date --shop --config"),
     "load": (_load, "--staging --warehouse --mode --shop --config"),
     "append": (_append, "--staging --warehouse --date --shop --config"),
-    "archive": (_archive, "--input --output --load-id"),
+    "catch-up": (_catch_up, "--landing --staging --warehouse --run-no --shop --config"),
+    "archive": (_archive, "--input --output --load-id --add"),
+    "compact": (_compact, "--output"),
     "mart": (_mart, "--warehouse --output --grain --run-no --test-all --calendar-end --shop --config"),
     "backfill": (_backfill, "--warehouse --output --grain --redo --shop --config"),
     "stream-files": (_stream_files, "--landing --output --every --batch-files --shop --config"),

@@ -11,9 +11,9 @@ from shelftrail.plans.cleaning import reshaping, rows, values
 from shelftrail.plans.extraction import coverage, export, pharmacy
 from shelftrail.plans.learning import forecast, matches, segments
 from shelftrail.plans.learning import products as product_models
-from shelftrail.plans.marts import candidate, end_to_end, facts, incremental, unified, upsert
+from shelftrail.plans.marts import candidate, catalog, end_to_end, facts, incremental, losses, unified, upsert
 from shelftrail.plans.matching import brands, products
-from shelftrail.plans.pricing import categories, history, indexes, promotions, sketches
+from shelftrail.plans.pricing import categories, history, indexes, promotions, shifts, sketches
 from shelftrail.plans.quality import crawl_checks, feed_checks, warehouse_checks
 from shelftrail.plans.staging import feed_reports
 from shelftrail.plans.warehouse import history as stored_history
@@ -53,6 +53,8 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         unified.dim_products_build,
         unified.product_price_ranges,
         unified.calendar_activity,
+        catalog.mart_catalog_publish,
+        losses.mart_loss_audit,
     ),
     "Cleaning": (
         reshaping.affix_columns,
@@ -89,6 +91,7 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         history.price_validity_periods,
         history.daily_price_grid,
         history.rolling_price_stats,
+        shifts.price_level_shifts,
         promotions.discount_audit,
         promotions.promotion_spells,
         categories.top_price_movers,

@@ -163,3 +163,25 @@ QUALIFY row_number() OVER (
     PARTITION BY source, url ORDER BY seen DESC, name DESC, sku DESC, trim(brand, ' ') DESC, trim(path, ' ') DESC
 ) = 1
 """
+
+MONTHLY_CATEGORY_FIGURES = f"""
+SELECT source,
+    CASE WHEN {DAY} BETWEEN '2020-01-01' AND '2024-11-30' THEN strftime(created_at, '%b %Y') ELSE 'none' END
+        AS month_year,
+    split_part(trim(path, ' '), '/', 1) AS category_1, count(*) AS facts, count(DISTINCT url) AS urls,
+    count(DISTINCT trim(brand, ' ')) AS brands, CAST(sum(price) AS BIGINT) AS price_sum
+FROM {latest(BOTH_SHOPS, SECOND)} WHERE {HAS_DIMENSIONS} GROUP BY ALL
+"""
+
+LOAD_OUTCOMES = f"""
+WITH judged AS (
+    SELECT source, {DAY} AS day, {URL} AS url, CASE
+        WHEN item_url IS NULL THEN 'no_url' WHEN price IS NULL THEN 'no_price'
+        WHEN max({DAY}) OVER (PARTITION BY source ORDER BY loaded_at) > {DAY} THEN 'not_newest'
+        WHEN brand IS NULL THEN 'no_brand' WHEN path IS NULL THEN 'no_category' ELSE 'eligible' END AS outcome
+    FROM {BOTH_SHOPS}
+)
+SELECT source, day, outcome, count(*) AS row_count, count(DISTINCT url) AS urls,
+    count(DISTINCT url) FILTER (NOT is_kept) AS lost_urls
+FROM (SELECT *, bool_or(outcome = 'eligible') OVER (PARTITION BY source, day, url) AS is_kept FROM judged) GROUP BY ALL
+"""

@@ -95,16 +95,10 @@ class Mart:
         return store(calendar_dimension(self.spark, last=self.calendar_end), f"{self.folder}/dim_dates")
 
     def register(self, prefix: str) -> None:
-        """Store the calendar, and make ``<prefix>_fact`` and ``<prefix>_dim_*`` current in the session's catalog."""
-        schemas = {
-            "fact": self.fact.schema,
-            "dim_brands": self.brands.schema,
-            "dim_categories": self.categories.schema,
-            "dim_dates": self.write_calendar().schema,
-        }
-        for name, schema in schemas.items():
-            folders = ["day"] if name == "fact" else []
-            register_table(self.spark, f"{prefix}_{name}", f"{self.folder}/{name}", schema, folders)
+        """Make ``<prefix>_fact``, ``<prefix>_dim_brands`` and ``<prefix>_dim_categories`` current in the catalog."""
+        register_table(self.spark, f"{prefix}_fact", self.fact.path, self.fact.schema, ["day"])
+        register_table(self.spark, f"{prefix}_dim_brands", self.brands.path, self.brands.schema)
+        register_table(self.spark, f"{prefix}_dim_categories", self.categories.path, self.categories.schema)
 
     def test(self, days: DayRange | None = None) -> DataFrame:
         """Run ``STORED_RULES``, store the report and return it.

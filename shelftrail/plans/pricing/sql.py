@@ -186,3 +186,21 @@ FROM (
     QUALIFY row_number() OVER (PARTITION BY source, url, day ORDER BY created_at DESC, price) = 1
 ) GROUP BY 1, 2, 3
 """
+
+LEVEL_SHIFTS = f"""
+WITH histories AS (
+    SELECT url, list(day ORDER BY day) AS days, list(price ORDER BY day) AS prices FROM {DAILY} GROUP BY url
+), splits AS (
+    SELECT url, days[cut + 1] AS shift_day, prices, prices[:cut] AS earlier, prices[cut + 1:] AS later
+    FROM (SELECT *, unnest(range(5, len(prices) - 4)) AS cut FROM histories)
+), levels AS (
+    SELECT *, list_sort(earlier)[(len(earlier) + 1) // 2] AS price_before,
+        list_sort(later)[(len(later) + 1) // 2] AS price_after, list_sort(prices)[(len(prices) + 1) // 2] AS level
+    FROM splits
+)
+SELECT url, shift_day, price_before, price_after, len(earlier) AS days_before, len(later) AS days_after,
+    list_sum([abs(p::BIGINT - price_before) FOR p IN earlier] || [abs(p::BIGINT - price_after) FOR p IN later])::BIGINT
+        AS split_cost,
+    list_sum([abs(p::BIGINT - level) FOR p IN prices])::BIGINT AS flat_cost
+FROM levels QUALIFY row_number() OVER (PARTITION BY url ORDER BY split_cost, shift_day) = 1 AND split_cost < flat_cost
+"""

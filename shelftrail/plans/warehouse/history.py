@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelftrail.session import output_folder
+from shelftrail.session import checkpoint, output_folder
 from shelftrail.sources.commits import ReplaceTable
 from shelftrail.sources.parquet import DATE_FOLDERS, write_by_date
 from shelftrail.sources.tables import read_prices, union_all
@@ -46,6 +46,27 @@ class DailyHistory:
         if load_id not in self.table.labels():
             self.table.commit(self.table.read_touched(arriving).unionByName(arriving), load_id)
 
+    def append(self, arrivals: DataFrame, load_id: str) -> None:
+        """Add ``arrivals`` to their days in files of their own, for :meth:`compact` to merge later."""
+        self.table.append(arrivals.withColumn("day", F.to_date("created_at")), load_id)
+
+    def compact(self) -> DataFrame:
+        """Merge the small files of the days that have many, and report every day's files and totals as read back.
+
+        No row changes and other days are not touched. If the run stops, the history stays as it was.
+        """
+        before = checkpoint(self.table.file_counts().select("day", F.col("files").alias("files_before")))
+        self.table.compact()
+        per_load = self.table.read().groupBy("day", "loaded_at").agg(F.sum("price").alias("price_sum"))
+        totals = per_load.groupBy("day").agg(F.count("loaded_at").alias("loads"), F.sum("price_sum").alias("price_sum"))
+        return (
+            before.join(self.table.file_counts(), "day")
+            .join(totals, "day")
+            .withColumnsRenamed({"files": "files_after", "rows": "row_count"})
+            .withColumn("rewritten", F.col("files_after") < F.col("files_before"))
+            .select("day", "files_before", "files_after", "rewritten", "row_count", "loads", "price_sum")
+        )
+
     def report(self, load_id: str) -> DataFrame:
         """Each day's rows before the given load and now, and whether that load rewrote the day."""
         readings = union_all(

@@ -9,14 +9,19 @@ so a reader keeps a consistent view. A table takes one writer at a time.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterable, Sequence
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelftrail.operators.columns import column
 from shelftrail.sources import files
-from shelftrail.sources.parquet import as_schema, read_folders, write_parquet
+from shelftrail.sources.parquet import MAX_ROWS_PER_FILE, as_schema, read_folders, write_parquet
+
+_ADDITION = "added."
 
 
 def committed(spark: SparkSession, path: str) -> dict[str, str]:
@@ -25,7 +30,7 @@ def committed(spark: SparkSession, path: str) -> dict[str, str]:
     return {_number_and_label(folder)[1]: folder for folder in folders}
 
 
-def commit(rows: DataFrame, path: str, label: str, partition_by: Sequence[str] = ()) -> None:
+def commit(rows: DataFrame, path: str, label: str, partition_by: Sequence[str] = (), rebalance: bool = True) -> None:
     """Write ``rows`` as the table's next commit, unless ``label`` is already committed."""
     if not re.fullmatch(r"[A-Za-z0-9_.-]+", label):
         raise ValueError(f"a commit label holds only letters, digits, '_', '.' and '-', not {label!r}")
@@ -34,7 +39,7 @@ def commit(rows: DataFrame, path: str, label: str, partition_by: Sequence[str] =
         return
     attempts = [_number_and_label(folder)[0] for folder in files.find(spark, path, "commit=*")]
     number = max(attempts, default=0) + 1
-    write_parquet(rows, f"{path}/commit={number:09d}-{label}", partition_by, mode="errorifexists")
+    write_parquet(rows, f"{path}/commit={number:09d}-{label}", partition_by, mode="errorifexists", rebalance=rebalance)
 
 
 def _number_and_label(folder: str) -> tuple[int, str]:
@@ -43,7 +48,7 @@ def _number_and_label(folder: str) -> tuple[int, str]:
 
 
 class ReplaceTable:
-    """A table in folders by date, where a commit replaces the dates it has rows for.
+    """A table in folders by date, where a commit replaces the dates it has rows for, or adds to them.
 
     The ``partition`` column is never null and holds a date or a whole number that stands for one.
     """
@@ -58,9 +63,32 @@ class ReplaceTable:
         """The labels of the finished commits, oldest first."""
         return list(committed(self.spark, self.path))
 
-    def commit(self, rows: DataFrame, label: str) -> None:
-        """Store ``rows`` under ``label``; repeating a label changes nothing."""
-        commit(rows.select(self.schema.names).to(self.schema), self.path, label, [self.partition])
+    def commit(self, rows: DataFrame, label: str, rebalance: bool = True) -> None:
+        """Store ``rows`` in place of their dates under ``label``; repeating a label changes nothing."""
+        commit(rows.select(self.schema.names).to(self.schema), self.path, label, [self.partition], rebalance)
+
+    def append(self, rows: DataFrame, label: str) -> None:
+        """Like :meth:`commit`, but the dates keep their rows. This is cheap and leaves small files to compact."""
+        self.commit(rows, _ADDITION + label)
+
+    def file_counts(self) -> DataFrame:
+        """Each date's current ``files`` and ``rows``. Only the files' footers are read."""
+        per_file = self.read().groupBy(self.partition, F.input_file_name()).count()
+        return per_file.groupBy(self.partition).agg(F.count("*").alias("files"), F.sum("count").alias("rows"))
+
+    def compact(self) -> None:
+        """Rewrite, in one commit, the dates that have at least twice the files that their rows need.
+
+        A date is dealt into as many parts as it needs files. However uneven they are, it ends below twice that.
+        """
+        counts = self.file_counts().withColumn("_needed", F.ceil(F.col("rows") / MAX_ROWS_PER_FILE))
+        scattered = counts.where(F.col("files") >= 2 * F.col("_needed")).select(self.partition, "_needed").toArrow()
+        if not len(scattered):
+            return
+        dates = self.spark.createDataFrame(scattered)
+        part = F.pmod(F.xxhash64(F.spark_partition_id(), *map(column, self.schema.names)), "_needed")
+        rows = self.read_touched(dates).join(F.broadcast(dates), self.partition).withColumn("_part", part)
+        self.commit(rows.repartition(self.partition, "_part"), f"compacted.{uuid.uuid4().hex}", rebalance=False)
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows, or those from just before the commit labelled ``before``."""
@@ -68,18 +96,18 @@ class ReplaceTable:
 
     def read_commits(self, labels: Iterable[str]) -> DataFrame:
         """The table as these commits alone make it."""
-        return self._read(_newest_per_date(self._date_folders(labels)).values())
+        return self._read(_current(self._date_folders(labels)))
 
     def read_touched(self, arrivals: DataFrame) -> DataFrame:
         """The current rows of just the dates that ``arrivals`` has rows for."""
-        stored = _newest_per_date(self._date_folders(self.labels()))
-        touched = arrivals.select(self.partition).distinct().collect() if stored else []
-        return self._read(stored[str(date)] for (date,) in touched if str(date) in stored)
+        stored = _current(self._date_folders(self.labels()))
+        touched = {str(date) for (date,) in arrivals.select(self.partition).distinct().collect()} if stored else ()
+        return self._read(folder for folder in stored if folder.rpartition("=")[2] in touched)
 
     def superseded(self) -> list[str]:
         """Folders that new readers no longer need, for the storage's retention policy to expire."""
         folders = self._date_folders(self.labels())
-        return sorted(set(folders) - set(_newest_per_date(folders).values()))
+        return sorted(set(folders) - set(_current(folders)))
 
     def _date_folders(self, labels: Iterable[str]) -> list[str]:
         commits = committed(self.spark, self.path)
@@ -89,5 +117,10 @@ class ReplaceTable:
         return read_folders(self.spark, self.path, list(folders), self.schema)
 
 
-def _newest_per_date(folders: Iterable[str]) -> dict[str, str]:
-    return {folder.rpartition("=")[2]: folder for folder in folders}
+def _current(folders: Iterable[str]) -> list[str]:
+    """Of date folders in the order of their commits, each date's last replacement and the additions since."""
+    by_date: dict[str, list[str]] = {}
+    for folder in folders:
+        date, is_addition = folder.rpartition("=")[2], _number_and_label(folder)[1].startswith(_ADDITION)
+        by_date[date] = [*(by_date.get(date, ()) if is_addition else ()), folder]
+    return [folder for current in by_date.values() for folder in current]

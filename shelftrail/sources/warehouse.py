@@ -21,6 +21,9 @@ _DAY = "created_on"
 class Warehouse(Protocol):
     """Named tables that take whole loads: a load is either entirely in or entirely out."""
 
+    def has_table(self, table: str) -> bool:
+        """Whether at least one load of the table has finished."""
+
     def load(self, rows: DataFrame, table: str, mode: str = "append", load_id: str | None = None) -> None:
         """Load ``rows``, creating the table if need be. Failures are raised.
 
@@ -63,7 +66,7 @@ class ParquetWarehouse:
         self.folder = folder
 
     def has_table(self, table: str) -> bool:
-        """Whether at least one load of the table has finished."""
+        """See :meth:`Warehouse.has_table`."""
         return bool(committed(self.spark, f"{self.folder}/{table}"))
 
     def load(self, rows: DataFrame, table: str, mode: str = "append", load_id: str | None = None) -> None:

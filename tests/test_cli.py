@@ -47,7 +47,7 @@ def test_a_new_shop_needs_only_configuration(spark, tmp_path):
         "feed_fields": {"seenAt": "string", "itemName": "string"},
         "text_fields": ["itemName"],
         "time_fields": ["seenAt"],
-        "time_format": "yyyy-MM-dd'T'HH:mm:ss",
+        "time_formats": ["dd/MM/yyyy HH:mm", "yyyy-MM-dd'T'HH:mm:ss"],
     }
     feed = '[{"itemName": " Bun "}, {"seenAt": "2024-03-10T02:30:00", "oven": {"no": 2}}]'
     write_files(tmp_path, {"shops.json": json.dumps([bakery]), "landing/bakery/20241124-001.json": feed})
@@ -61,7 +61,7 @@ def test_a_new_shop_needs_only_configuration(spark, tmp_path):
         assert_rows(table.select("seen_at", "item_name"), expected)
     for folder in "staging/bakery", "live/bakery/records":
         extra_fields = spark.read.parquet(f"{tmp_path}/{folder}").select("extra_fields")
-        assert_rows(extra_fields, [(None,), ('{"oven":{"no":2}}',)])
+        assert_rows(extra_fields, [(None,), (r'{"oven":"{\"no\":2}"}',)])
 
 
 def test_a_described_shop_is_staged_with_all_its_fields(spark, tmp_path, capsys):
@@ -122,3 +122,14 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session)
+
+
+def test_catching_up_and_compacting_from_the_command_line(spark, tmp_path):
+    landing = write_files(tmp_path / "landing", {"market/20241124-001.json": json.dumps([{"created_at": str(NOON)}])})
+    run(spark, f"catch-up --landing {landing} --staging {tmp_path}/staging --warehouse {tmp_path}/warehouse")
+    ParquetWarehouse(spark, f"{tmp_path}/warehouse").read("market_prices").write.parquet(f"{tmp_path}/in")
+    for load_id in "ab":
+        run(spark, f"archive --input {tmp_path}/in --output {tmp_path}/history --load-id {load_id} --add")
+    run(spark, f"compact --output {tmp_path}/history")
+    [merged] = tmp_path.glob("history/*compacted*/day=2024-11-24/*.parquet")
+    assert_rows(spark.read.parquet(str(merged)).select("created_at"), 2 * [(NOON,)])

@@ -8,11 +8,11 @@ from shelftrail.plans.cleaning import reshaping, rows, values
 from shelftrail.plans.cleaning import sql as cleaning_sql
 from shelftrail.plans.extraction import export
 from shelftrail.plans.extraction import sql as extraction_sql
-from shelftrail.plans.marts import candidate, end_to_end, facts, incremental, unified, upsert
+from shelftrail.plans.marts import candidate, end_to_end, facts, incremental, losses, unified, upsert
 from shelftrail.plans.marts import sql as marts_sql
 from shelftrail.plans.matching import products
 from shelftrail.plans.matching import sql as matching_sql
-from shelftrail.plans.pricing import categories, history, indexes, promotions
+from shelftrail.plans.pricing import categories, history, indexes, promotions, shifts
 from shelftrail.plans.pricing import sql as pricing_sql
 from shelftrail.plans.quality import crawl_checks, feed_checks, warehouse_checks
 from shelftrail.plans.quality import sql as quality_sql
@@ -69,6 +69,8 @@ CASES = [
     (history.price_validity_periods, pricing_sql.VALIDITY_PERIODS),
     (history.daily_price_grid, pricing_sql.PRICE_GRID),
     (history.rolling_price_stats, pricing_sql.ROLLING_STATS),
+    (shifts.price_level_shifts, pricing_sql.LEVEL_SHIFTS),
+    (losses.mart_loss_audit, marts_sql.LOAD_OUTCOMES),
     (promotions.discount_audit, pricing_sql.DISCOUNT_VERDICTS),
     (promotions.promotion_spells, pricing_sql.PROMOTION_PERIODS),
     (categories.top_price_movers, pricing_sql.TOP_MOVERS),

@@ -4,6 +4,7 @@ import pytest
 
 from shelftrail.plans.marts import sql
 from shelftrail.plans.marts.backfill import Progress, backfill
+from shelftrail.plans.marts.catalog import mart_catalog_publish, publish_calendar
 from shelftrail.plans.marts.end_to_end import feed_to_mart_run
 from shelftrail.plans.marts.incremental import load_newest_day
 from shelftrail.plans.marts.store import Mart
@@ -134,9 +135,17 @@ def test_a_registered_mart_is_joined_by_name_and_its_report_can_be_checked(spark
     for time in ("2019-12-31 09:00", "2020-01-01 09:00"):
         load_newest_day(mart, frame(spark, OBSERVATIONS, [(at(time), "a", 1, "X", "c")]), MARKET)
         mart.register("shop")
+    publish_calendar(spark, str(tmp_path), prefix="shop_")
     star = spark.sql("""
         SELECT brand, category, month_year FROM shop_fact JOIN shop_dim_brands USING (brand_hash)
         JOIN shop_dim_categories USING (category_hash) LEFT JOIN shop_dim_dates ON day = date_value
     """)
     assert_rows(star, [("X", "c", None), ("X", "c", "Jan 2020")])
     assert_rows(mart.test().where("not passed").select("column_name", "failures"), [("day", 1)])
+
+
+def test_publishing_again_leaves_the_same_tables_and_figures(spark, data_dir, tmp_path):
+    mart_catalog_publish(spark, data_dir, str(tmp_path))
+    tables = spark.catalog.listTables()
+    assert_matches_sql(mart_catalog_publish(spark, data_dir, str(tmp_path)), data_dir, sql.MONTHLY_CATEGORY_FIGURES)
+    assert spark.catalog.listTables() == tables

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelftrail.plans.staging.feed_reports import records_with_lineage
 from shelftrail.plans.staging.stage import StagingArea
-from shelftrail.plans.warehouse import loads
+from shelftrail.plans.warehouse import catch_up, loads
 from shelftrail.plans.warehouse.history import DailyHistory, partitioned_history_write
 from shelftrail.plans.warehouse.sql import HISTORY_FOLDER_TOTALS
 from shelftrail.shops import MARKET
@@ -303,3 +303,32 @@ def test_only_the_doubled_slices_are_inserted_again(spark, warehouse, monkeypatc
     warehouse.load(spark.range(2048, numPartitions=1), "numbers")
     assert sizes == [2048, 2]
     assert_rows(warehouse.read("numbers"), spark.range(2048))
+
+
+def test_catching_up_takes_each_file_once_across_a_stop(spark, landing, warehouse, tmp_path, monkeypatch):
+    staging = StagingArea(spark, f"{tmp_path}/staging")
+    catch_up.catch_up(landing, staging, warehouse, [MARKET], run_no=1)
+    # A file that was taken is not read again, so it no longer matters what it holds.
+    write_files(tmp_path / "landing", {"market/20241204-001.json": "?", "market/20241204-009.json": '[{"sku": "d"}]'})
+    with monkeypatch.context() as stopped, pytest.raises(ZeroDivisionError):
+        stopped.setattr(catch_up, "warehouse_rows", lambda *_, keep: 1 / 0)
+        catch_up.catch_up(landing, staging, warehouse, [MARKET], run_no=2)
+    catch_up.catch_up(landing, staging, warehouse, [MARKET], run_no=3)
+    staging.stage_landing(landing, [MARKET], "20241204")
+    loads.load_day(staging, warehouse, "20241204")
+    report = catch_up.taken_files(staging, warehouse, [MARKET]).select("run_no", "late", "bad", "records")
+    assert_rows(report, [(1, False, False, 2), *2 * [(1, False, True, 0)], (1, False, False, 1), (3, True, False, 1)])
+
+
+def test_compaction_merges_only_scattered_days_and_changes_no_row(spark, tmp_path):
+    schema = "created_at timestamp_ntz, loaded_at timestamp_ntz, price int"
+    first, second = at("2024-11-01"), at("2024-11-02")
+    batches = [[(first, first, 1), (second, first, None)], [(second, second, 2)], [(second, second, 2)]]
+    history = DailyHistory(spark, str(tmp_path), frame(spark, schema, []).schema)
+    for number, batch in enumerate(batches):
+        history.append(frame(spark, schema, batch), str(number))
+    write_files(tmp_path, {"commit=000000004-compacted.stopped/day=2024-11-02/half-written.parquet": "PAR1"})
+    assert_rows(history.compact(), [(first.date(), 1, 1, False, 1, 1, 1), (second.date(), 3, 1, True, 3, 2, 4)])
+    assert history.compact().where("rewritten").isEmpty() and len(history.table.labels()) == 4
+    assert_rows(history.table.read().drop("day"), sum(batches, []))
+    assert len(list(tmp_path.glob("*/day=2024-11-01"))) == 1 and len(history.table.superseded()) == 3
