@@ -8,10 +8,9 @@ piece has taken, and shrinks the gaps. Pieces and gaps stay distributed througho
 
 from __future__ import annotations
 
-import struct
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from functools import lru_cache, partial, reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +27,7 @@ from shelftrail.session import checkpoint, scratch_table
 CAPACITY = 1024
 END_OF_DOCUMENT = 2
 
-_ID_BYTES = 4
-_REMEMBERED_PRE_TOKENS = 2**18
+_BYTES_ENCODED_TOGETHER = 16 * 1024 * 1024
 # A row number from monotonically_increasing_id holds its partition above this many bits.
 _PARTITION_SHIFT = 33
 
@@ -197,25 +195,15 @@ def _cut_batches(
     tokenizer: Broadcast[str], capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     bpe = ByteLevelBpe(tokenizer.value)
-    ending = struct.pack("<I", end_id)
-
-    @lru_cache(_REMEMBERED_PRE_TOKENS)
-    def packed_ids(pre_token: str) -> bytes:
-        ids = bpe.ids(pre_token)
-        return struct.pack(f"<{len(ids)}I", *ids)
-
+    ending = np.array([end_id], "<u4")
     for batch in batches:
-        for part in bounded_slices(batch["text"]):
-            pre_tokens, offsets = bpe.pre_tokens(batch["text"][part])
-            merged = pa.array(list(map(packed_ids, pre_tokens.dictionary.to_pylist())), pa.large_binary())
-            per_text = pa.LargeListArray.from_arrays(offsets, merged.take(pre_tokens.indices))
+        for part in bounded_slices(batch["text"], _BYTES_ENCODED_TOGETHER):
             rows = []
-            for owner, body in enumerate(pc.binary_join(per_text, pa.scalar(b"", pa.large_binary())).to_pylist()):
-                ids = body + ending
-                total = len(ids) // _ID_BYTES
-                for piece, end in enumerate(range((total - 1) % capacity + 1, total + 1, capacity)):
+            for owner, body in enumerate(bpe.encode(batch["text"][part])):
+                ids = np.concatenate([body, ending])
+                for piece, end in enumerate(range(len(body) % capacity + 1, len(ids) + 1, capacity)):
                     start = max(0, end - capacity)
-                    rows.append((owner, piece, start, end - start, ids[start * _ID_BYTES : end * _ID_BYTES]))
+                    rows.append((owner, piece, start, end - start, ids[start:end].tobytes()))
             owners, numbers, starts, lengths, contents = map(list, zip(*rows))
             yield pa.record_batch(
                 {

@@ -88,7 +88,7 @@ def _vocabulary(texts: DataFrame, tokenizer: Broadcast[str]) -> DataFrame:
     def count_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = ByteLevelBpe(tokenizer.value)
         for pre_tokens in batches:
-            yield pa.array([len(bpe.ids(pre_token)) for pre_token in pre_tokens.to_pylist()], pa.int32())
+            yield bpe.pieces(pre_tokens).value_lengths().cast(pa.int32())
 
     return (
         texts.select("text")

@@ -9,15 +9,19 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
-from shelftrail.llm.characters import CharacterTable, code_points, offsets_of
+from shelftrail.llm.characters import CharacterTable, bounded_slices, code_points, offsets_of
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 MAX_TOKENIZER_BYTES = 64 * 1024 * 1024
@@ -27,7 +31,11 @@ _CONTRACTION = re.compile("'(?:s|t|re|ve|m|ll|d)")
 
 # Byte-level vocabularies write each byte that is not printable in Latin-1 as a character from U+0100 on.
 _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-_BYTE_CHARACTERS = [chr(0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256)]
+_BYTE_CHARACTERS = np.array([0x100 + _UNPRINTABLE.index(b) if b in _UNPRINTABLE else b for b in range(256)], "<u2")
+
+# UTF-8 never uses this byte, so it can stand between pre-tokens that are merged in one call.
+_SEPARATOR = 0xFF
+_PRE_TOKENS_PER_CALL = 4096
 
 
 def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast[str]:
@@ -57,6 +65,8 @@ def _is_plain_byte_level(definition: dict) -> bool:
         and not cutting.get("add_prefix_space")
         and not definition["model"].get("dropout")
         and not any(token["single_word"] or token["lstrip"] or token["rstrip"] for token in added)
+        and all(re.fullmatch("[!-~]+", token["content"]) for token in added)
+        and all(chr(character) in definition["model"]["vocab"] for character in _BYTE_CHARACTERS)
     )
 
 
@@ -64,19 +74,40 @@ class ByteLevelBpe:
     """Gives the ids of the ``tokenizers`` library: special strings in a text are tokens, and none is added."""
 
     def __init__(self, definition: str) -> None:
-        tokenizer = Tokenizer.from_str(definition)
-        self._merge = tokenizer.model.tokenize
-        self._library_cut = tokenizer.pre_tokenizer.pre_tokenize_str
+        # Spark already gives every core a task.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._merger = Tokenizer.from_str(definition)
+        self._library_cut = self._merger.pre_tokenizer.pre_tokenize_str
+        self._merger.pre_tokenizer = CharDelimiterSplit(chr(_BYTE_CHARACTERS[_SEPARATOR]))
+        self._merger.no_truncation()
+        self._merger.no_padding()
+        vocabulary = self._merger.get_vocab()
+        self._piece_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
         self._kinds = CharacterTable(self._kind_of)
-        self._special_ids = {token.content: number for number, token in tokenizer.get_added_tokens_decoder().items()}
-        longest_first = sorted(self._special_ids, key=len, reverse=True)
-        self._special = re.compile("|".join(map(re.escape, longest_first)) or r"\A(?!)")
-
-    def ids(self, pre_token: str) -> list[int]:
-        """The pieces of one pre-token."""
-        if pre_token in self._special_ids:
-            return [self._special_ids[pre_token]]
-        return [piece.id for piece in self._merge(pre_token.encode().decode("latin-1").translate(_BYTE_CHARACTERS))]
+        specials = [token.content for token in self._merger.get_added_tokens_decoder().values()]
+        self._special = re.compile("|".join(map(re.escape, sorted(specials, key=len, reverse=True))) or r"\A(?!)")
+
+    def pieces(self, pre_tokens: pa.Array) -> pa.LargeListArray:
+        """The ids of each pre-token. They are merged in bulk, and told apart again by their lengths in bytes."""
+        content = pre_tokens.cast(pa.large_binary())
+        separator = pa.scalar(bytes([_SEPARATOR]), pa.large_binary())
+        calls = pa.LargeListArray.from_arrays([*range(0, len(content), _PRE_TOKENS_PER_CALL), len(content)], content)
+        merged = array("I")
+        for joined in pc.binary_join(calls, separator).to_pylist():
+            spelled = _BYTE_CHARACTERS[np.frombuffer(joined, np.uint8)].tobytes().decode("utf-16-le")
+            merged.extend(self._merger.encode_batch_fast([spelled], add_special_tokens=False)[0].ids)
+        ids = np.asarray(merged, "<u4")
+        offsets = np.searchsorted(offsets_of(self._piece_bytes[ids]), offsets_of(pc.binary_length(content).to_numpy()))
+        return pa.LargeListArray.from_arrays(offsets, ids)
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text, with every distinct pre-token among them merged once."""
+        cut = [self.pre_tokens(texts[part]) for part in bounded_slices(texts)]
+        shared = pa.chunked_array([pre_tokens for pre_tokens, _ in cut]).unify_dictionaries().chunks
+        pieces = self.pieces(shared[0].dictionary)
+        for pre_tokens, (_, offsets) in zip(shared, cut):
+            in_order = pieces.take(pre_tokens.indices)
+            yield from np.split(in_order.values.to_numpy(), in_order.offsets.to_numpy()[offsets[1:-1]])
 
     def pre_tokens(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """The pre-tokens of all texts in a row, and the offsets at which each text's pre-tokens begin."""

@@ -24,9 +24,7 @@ def bpe():
 @settings(max_examples=600, deadline=None, database=None)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8")).map("".join), min_size=1))
 def test_ids_equal_those_of_the_library(bpe, texts):
-    pre_tokens, offsets = bpe.pre_tokens(pa.array(texts))
-    for text, start, end in zip(texts, offsets, offsets[1:]):
-        assert [piece for part in pre_tokens[start:end].to_pylist() for piece in bpe.ids(part)] == library_ids(text)
+    assert [ids.tolist() for ids in bpe.encode(pa.array(texts))] == list(map(library_ids, texts))
 
 
 @pytest.mark.parametrize("common_bytes", [0, 2_000, 10**7])
