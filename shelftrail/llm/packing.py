@@ -27,7 +27,6 @@ from shelftrail.session import checkpoint, scratch_table
 CAPACITY = 1024
 END_OF_DOCUMENT = 2
 
-_BYTES_ENCODED_TOGETHER = 16 * 1024 * 1024
 # A row number from monotonically_increasing_id holds its partition above this many bits.
 _PARTITION_SHIFT = 33
 
@@ -197,9 +196,10 @@ def _cut_batches(
     bpe = ByteLevelBpe(tokenizer.value)
     ending = np.array([end_id], "<u4")
     for batch in batches:
-        for part in bounded_slices(batch["text"], _BYTES_ENCODED_TOGETHER):
+        encoded = bpe.encode(batch["text"])
+        for part in bounded_slices(batch["text"]):
             rows = []
-            for owner, body in enumerate(bpe.encode(batch["text"][part])):
+            for owner, body in zip(range(part.stop - part.start), encoded):
                 ids = np.concatenate([body, ending])
                 for piece, end in enumerate(range(len(body) % capacity + 1, len(ids) + 1, capacity)):
                     start = max(0, end - capacity)

@@ -36,6 +36,7 @@ _BYTE_CHARACTERS = np.array([0x100 + _UNPRINTABLE.index(b) if b in _UNPRINTABLE
 # UTF-8 never uses this byte, so it can stand between pre-tokens that are merged in one call.
 _SEPARATOR = 0xFF
 _PRE_TOKENS_PER_CALL = 4096
+_GROUP_BYTES = 16 * 1024 * 1024
 
 
 def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast[str]:
@@ -101,7 +102,12 @@ class ByteLevelBpe:
         return pa.LargeListArray.from_arrays(offsets, ids)
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """The ids of each text, with every distinct pre-token among them merged once."""
+        """The ids of each text. Texts are taken in groups, within which every distinct pre-token is merged once."""
+        for group in bounded_slices(texts, _GROUP_BYTES):
+            yield from self._encode_group(texts[group])
+            pa.default_memory_pool().release_unused()
+
+    def _encode_group(self, texts: pa.Array) -> Iterator[np.ndarray]:
         cut = [self.pre_tokens(texts[part]) for part in bounded_slices(texts)]
         shared = pa.chunked_array([pre_tokens for pre_tokens, _ in cut]).unify_dictionaries().chunks
         pieces = self.pieces(shared[0].dictionary)
