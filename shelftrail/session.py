@@ -39,6 +39,9 @@ SQL_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# On one machine, a job to list a table's day folders costs more than listing them directly.
+SINGLE_MACHINE_DEFAULTS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "2000"}
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -49,7 +52,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Create a session with the library's defaults; without ``master``, spark-submit decides."""
     builder = SparkSession.builder.appName("shelftrail").config(map={**STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    set_where_missing(spark, SQL_DEFAULTS)
+    set_where_missing(spark, SQL_DEFAULTS | (SINGLE_MACHINE_DEFAULTS if is_single_machine(spark) else {}))
     return spark
 
 
