@@ -38,6 +38,8 @@ _NEWTON_STEPS = 10
 _SENTENCE_ENDS = tuple(".!?:\"”»…。")
 _NOTICE = re.compile(r"©|all rights reserved|cookies|privacy policy|terms of (use|service)|newsletter|^advertisement$")
 _NOTICE_LENGTH = 250
+# From here on, more length is no sign of content: comments and teasers get as long as paragraphs.
+_FULL_LENGTH = 120
 _HEADLINE_REACH = 3
 _PARAGRAPH_LENGTH = 60
 _ARTICLE_FACTOR = 4
@@ -78,8 +80,7 @@ def fit_block_classifier(
 
     def labelled_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            evidence = (found for html in batch["html"] for found in _evidence(Page(html.as_py())))
-            rows = [[*map(float, features), float(label)] for features, label in evidence if label is not None]
+            rows = [row for html in batch["html"] for row in _examples(Page(html.as_py()))]
             yield pa.record_batch({"row": pa.array(rows, pa.list_(pa.float64()))})
 
     sample = bounded_sample(pages.select("page_id", whole_text("html").alias("html")), ["page_id"], max_pages)
@@ -87,7 +88,7 @@ def fit_block_classifier(
     if not len(blocks):
         return PRIOR_WEIGHTS
     examples = blocks["row"].combine_chunks().flatten().to_numpy().reshape(len(blocks), -1)
-    return BlockFeatures(*_logistic_weights(examples[:, :-1], examples[:, -1], np.array(PRIOR_WEIGHTS)).tolist())
+    return BlockFeatures(*_logistic_weights(examples, np.array(PRIOR_WEIGHTS)).tolist())
 
 
 def extract_main_text(pages: DataFrame, weights: BlockFeatures = PRIOR_WEIGHTS) -> DataFrame:
@@ -113,12 +114,19 @@ def main_text(html: str, weights: BlockFeatures = PRIOR_WEIGHTS) -> str:
     return "\n\n".join(block.text for block, keep in zip(page.blocks, minimum_cut(capacities, edges)) if keep)
 
 
-def _logistic_weights(features: np.ndarray, labels: np.ndarray, prior: np.ndarray) -> np.ndarray:
+def _examples(page: Page) -> list[list[float]]:
+    """Each marked-up block's features, label and importance. A long page counts no more than a short one."""
+    marked = [found for found in _evidence(page) if found.is_content is not None]
+    return [[*map(float, features), float(label), 1 / len(marked)] for features, label in marked]
+
+
+def _logistic_weights(examples: np.ndarray, prior: np.ndarray) -> np.ndarray:
+    features, labels, importance = examples[:, :-2], examples[:, -2], examples[:, -1] / examples[:, -1].sum()
     weights = prior.copy()
     for _ in range(_NEWTON_STEPS):
         predicted = 1 / (1 + np.exp(-features @ weights))
-        gradient = (predicted - labels) @ features / len(labels) + _PRIOR_STRENGTH * (weights - prior)
-        curvature = (features.T * predicted * (1 - predicted)) @ features / len(labels)
+        gradient = (importance * (predicted - labels)) @ features + _PRIOR_STRENGTH * (weights - prior)
+        curvature = (features.T * importance * predicted * (1 - predicted)) @ features
         weights -= np.linalg.solve(curvature + _PRIOR_STRENGTH * np.eye(len(prior)), gradient) / 2
     return weights
 
@@ -136,7 +144,7 @@ def _evidence(page: Page) -> Iterator[_Evidence]:
     for text, link_share, element in page.blocks:
         features = BlockFeatures(
             constant=1.0,
-            log_length=math.log(len(text)),
+            log_length=math.log(min(len(text), _FULL_LENGTH)),
             ends_sentence=text.endswith(_SENTENCE_ENDS),
             link_share=link_share,
             is_headline=element is headline,
