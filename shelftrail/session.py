@@ -5,6 +5,7 @@ from __future__ import annotations
 import sys
 import tempfile
 import threading
+import warnings
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -88,6 +89,8 @@ def shared_folder(spark: SparkSession) -> str:
             folder = tempfile.mkdtemp(prefix="shelftrail-")
         if not context.getCheckpointDir():
             context.setCheckpointDir(folder)
+    if context.getCheckpointDir().startswith("file:") and not is_single_machine(spark):
+        warnings.warn(f"{CHECKPOINT_SETTING} is a local path, which works only if all executors mount it", stacklevel=1)
     return folder
 
 

@@ -6,6 +6,7 @@ aggregation and stored by the task that holds it.
 
 from __future__ import annotations
 
+import logging
 import posixpath
 import re
 import uuid
@@ -19,11 +20,13 @@ from pyspark.sql import functions as F
 
 from shelftrail.functions.times import TIME_FORMAT, as_file_date
 from shelftrail.operators.skew import with_running_total
-from shelftrail.session import ship_with_tasks
+from shelftrail.session import is_single_machine, ship_with_tasks
 from shelftrail.sources import files
 
 ship_with_tasks(__name__)
 
+log = logging.getLogger(__name__)
+
 _FILE_NAME = "%s-%03d.json"
 
 # A day's records are numbered in this many independent parts.
@@ -45,6 +48,8 @@ def write_text_files(texts: DataFrame, folder: str) -> None:
     """
     spark = texts.sparkSession
     uri = files.qualified(spark, folder)
+    if uri.startswith("file:") and not is_single_machine(spark):
+        log.warning("%s is a local path; unless all executors mount it, each writes to its own disk", uri)
     with files.temporary_folder(spark, uri, "_drafts") as drafts_uri:
         store = partial(_store_files, uri, drafts_uri)
         stored = texts.select("file_path", "content").mapInArrow(store, "file_path string")

@@ -332,3 +332,12 @@ def test_compaction_merges_only_scattered_days_and_changes_no_row(spark, tmp_pat
     assert history.compact().where("rewritten").isEmpty() and len(history.table.labels()) == 4
     assert_rows(history.table.read().drop("day"), sum(batches, []))
     assert len(list(tmp_path.glob("*/day=2024-11-01"))) == 1 and len(history.table.superseded()) == 3
+
+
+def test_a_large_date_of_equal_rows_is_compacted_to_fewer_than_twice_the_files_it_needs(spark, tmp_path):
+    table = ReplaceTable(spark, str(tmp_path), "value int, part string", partition="part")
+    copies = spark.range(450_000, numPartitions=9).selectExpr("1 AS value", "'08' AS part")
+    table.commit(copies, "small", rebalance=False)
+    table.compact()
+    [(_, file_count, row_count)] = rows(table.file_counts())
+    assert 3 <= file_count < 6 and row_count == 450_000
