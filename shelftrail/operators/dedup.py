@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelftrail.operators.columns import column
-from shelftrail.operators.skew import join_summary
-from shelftrail.session import checkpoint
+from shelftrail.operators.skew import ROWS_PER_TASK, HotKeys
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -37,16 +36,20 @@ def latest_state(df: DataFrame, keys: Sequence[str], state: Sequence[str]) -> Da
     return latest_per_key(last_seen, keys, state).drop("created_at")
 
 
-def at_max_date(df: DataFrame, keys: Sequence[str], date_column: str) -> DataFrame:
+def at_max_date(df: DataFrame, keys: Sequence[str], date_column: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Every row at its key's greatest date. A null key part counts as ''; undated rows are dropped.
 
-    Any number of rows may tie, so this is a salted join and not a rank, which would put them in one task.
+    Each input task drops the rows that its own newer ones supersede before anything is shuffled.
+    Any number of rows may tie, so hot keys are compared with their greatest date in the scan, and salted.
     """
     parts = {f"_key_{name}": F.coalesce(column(name).cast("string"), F.lit("")) for name in keys}
-    keyed = df.withColumns(parts)
-    newest = keyed.groupBy(*parts).agg(F.max(date_column).alias("_newest"), F.count("*").alias("_rows"))
-    compared = join_summary(keyed, checkpoint(newest), list(parts), "_rows")
-    return compared.where(column(date_column) == F.col("_newest")).select(*map(column, df.columns))
+    date, group = column(date_column), list(parts)
+    keyed = df.where(date.isNotNull()).withColumns(parts)
+    sizes = keyed.groupBy(*group).agg(F.max(date).alias("_newest"), F.count("*").alias("_rows"))
+    if hot := HotKeys(sizes, group, "_rows", ["_newest"], rows_per_task):
+        keyed, group = hot.salted(keyed).where(date == F.coalesce("_newest", date)), [*group, "_salt"]
+    place = F.rank().over(Window.partitionBy(*group).orderBy(date.desc()))
+    return keyed.withColumn("_place", place).where(F.col("_place") == 1).select(*map(column, df.columns))
 
 
 def latest_records(df: DataFrame, keys: Sequence[str], date_column: str) -> DataFrame:

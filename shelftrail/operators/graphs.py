@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelftrail.operators.skew import join_summary
+from shelftrail.operators.skew import join_lookup, join_summary
 from shelftrail.session import checkpoint, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -124,10 +124,13 @@ def _walk_short(links: DataFrame) -> DataFrame:
 
 
 def _walk_long(links: DataFrame, starts: DataFrame) -> DataFrame:
-    """Pointer doubling: each pass jumps twice as far, until no new node comes into reach."""
+    """Pointer doubling: each pass jumps twice as far, until no new node comes into reach.
+
+    Any number of links may lead to one node, so their targets are looked up in a way that splits hot keys.
+    """
     place = ["group", "node"]
     known = links.select("group", F.col("node").alias("next"))
-    jumps = checkpoint(links.join(known, ["group", "next"], "left_semi"))
+    jumps = checkpoint(join_lookup(links.where("next is not null"), known, ["group", "next"]))
     visits = starts.select("group", F.col("start").alias("node"), F.lit(0).cast("bigint").alias("step"))
     stride, reached = 1, 0
     while (count := visits.count()) > reached:
@@ -136,6 +139,7 @@ def _walk_long(links: DataFrame, starts: DataFrame) -> DataFrame:
         )
         visits = checkpoint(visits.unionByName(landed).groupBy(*place).agg(F.min("step").alias("step")))
         first_leg = jumps.select("group", F.col("node").alias("origin"), F.col("next").alias("node"))
-        jumps = checkpoint(first_leg.join(jumps, place).select("group", F.col("origin").alias("node"), "next"))
+        both_legs = join_lookup(first_leg, jumps, place)
+        jumps = checkpoint(both_legs.select("group", F.col("origin").alias("node"), "next"))
         stride, reached = stride * 2, count
     return visits

@@ -27,6 +27,63 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
 
 
+class HotKeys:
+    """The keys that have more rows than one task should get, by their one ``summary`` row's ``size_column``.
+
+    Adaptive execution cannot split a skewed join against an aggregate of the same key, and it goes by
+    compressed bytes, of which copies take few. So each hot key gets as many salts as its size needs.
+    """
+
+    def __init__(
+        self,
+        summary: DataFrame,
+        keys: Sequence[str],
+        size_column: str,
+        carried: Sequence[str] = (),
+        rows_per_task: int = ROWS_PER_TASK,
+        broadcast_keys: int = BROADCAST_KEYS,
+    ) -> None:
+        self._keys = list(keys)
+        self._salts = F.greatest(F.ceil(F.col(size_column) / rows_per_task), F.lit(1))
+        hot = summary.where(F.col(size_column) > rows_per_task)
+        self._all = hot.select(*keys, *carried, self._salts.alias("_salts"))
+        self._heaviest = self._all.orderBy(F.desc("_salts"), *keys).limit(broadcast_keys).toArrow()
+        self._may_be_more = len(self._heaviest) == broadcast_keys
+
+    def __bool__(self) -> bool:
+        return len(self._heaviest) > 0
+
+    def salted(self, rows: DataFrame) -> DataFrame:
+        """Add ``_salt`` and the summary's ``carried`` columns, which are 0 and null unless the key is hot.
+
+        Copies of a row get different salts in different partitions.
+        """
+
+        def salt(default_salts: int) -> Column:
+            draw = F.xxhash64(F.spark_partition_id(), *map(column, rows.columns))
+            return F.pmod(draw, F.coalesce("_salts", F.lit(default_salts)))
+
+        heaviest = rows.sparkSession.createDataFrame(self._heaviest, self._all.schema)
+        counted = rows.join(F.broadcast(heaviest), self._keys, "left")
+        if self._may_be_more:
+            # No key beyond the list needs more salts than its last one, so that many spread this join too.
+            most = self._heaviest["_salts"][-1].as_py()
+            copies = _once_per_salt(self._all, F.greatest("_salts", F.lit(most)))
+            spread_out = counted.select(*map(column, rows.columns), salt(most).alias("_salt"))
+            counted = spread_out.join(copies.hint("merge"), [*self._keys, "_salt"], "left")
+        return counted.withColumn("_salt", salt(1)).drop("_salts")
+
+    def join(self, rows: DataFrame, partners: DataFrame) -> DataFrame:
+        """Inner join of the counted ``rows`` with ``partners``, which hold their key's size like the summary."""
+        if not self:
+            return rows.join(partners, self._keys)
+        return self.salted(rows).join(_once_per_salt(partners, self._salts), [*self._keys, "_salt"]).drop("_salt")
+
+
+def _once_per_salt(df: DataFrame, salts: Column) -> DataFrame:
+    return df.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+
+
 def join_summary(
     rows: DataFrame,
     summary: DataFrame,
@@ -37,32 +94,9 @@ def join_summary(
 ) -> DataFrame:
     """Attach to ``rows`` their key's one ``summary`` row, which counts them in ``size_column``.
 
-    Adaptive execution cannot split a skewed join against an aggregate of the same key, and it goes by
-    compressed bytes, of which copies take few. So each hot key gets as many salts as its size needs,
-    and its summary is repeated once per salt. Copies get different salts in different partitions.
-
-    Filter the result and not the summary: a hot key that the summary lacks is not spread.
+    :class:`HotKeys` are salted. Filter the result and not the summary: a key that it lacks is not spread.
     """
-    salts = F.greatest(F.ceil(F.col(size_column) / rows_per_task), F.lit(1))
-    hot = summary.where(F.col(size_column) > rows_per_task).select(*keys, salts.alias("_salts"))
-    heaviest = hot.orderBy(F.desc("_salts"), *keys).limit(broadcast_keys).toArrow()
-    if not len(heaviest):
-        return rows.join(summary, list(keys))
-
-    def salt(default_salts: int) -> Column:
-        draw = F.xxhash64(F.spark_partition_id(), *map(column, rows.columns))
-        return F.pmod(draw, F.coalesce("_salts", F.lit(default_salts)))
-
-    counted = rows.join(F.broadcast(rows.sparkSession.createDataFrame(heaviest, hot.schema)), list(keys), "left")
-    if len(heaviest) == broadcast_keys:
-        # No key beyond the list needs more salts than its last one, so that many spread this join too.
-        most = heaviest["_salts"][-1].as_py()
-        copies = hot.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.greatest("_salts", F.lit(most)) - 1)))
-        counted = counted.withColumn("_salt", salt(most)).drop("_salts")
-        counted = counted.join(copies.hint("merge"), [*keys, "_salt"], "left")
-    salted_rows = counted.withColumn("_salt", salt(1)).drop("_salts")
-    salted_summary = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted_rows.join(salted_summary, [*keys, "_salt"]).drop("_salt")
+    return HotKeys(summary, keys, size_column, (), rows_per_task, broadcast_keys).join(rows, summary)
 
 
 def join_lookup(

@@ -11,17 +11,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelftrail.operators.asof import join_as_of
-from shelftrail.operators.dedup import first_per_key
+from shelftrail.operators.dedup import at_max_date, first_per_key
 from shelftrail.operators.graphs import connected_components, follow_links
 from shelftrail.operators.incremental import unseen_rows
 from shelftrail.operators.medians import median_by_key
 from shelftrail.operators.similarity import one_edit_links, similar_sets
-from shelftrail.operators.skew import join_lookup, join_summary, spread, with_running_total
+from shelftrail.operators.skew import HotKeys, join_lookup, join_summary, spread, with_running_total
 from shelftrail.plans.marts.unified import product_price_ranges
 from shelftrail.plans.observations import daily_prices
 from shelftrail.sources.tables import read_prices
 from tests import brute_force
-from tests.support import assert_rows, at, frame, plan_of, rows, session_settings
+from tests.support import assert_rows, at, frame, measured_work, plan_of, rows, session_settings
 
 
 def test_salted_join_equals_the_plain_join(spark):
@@ -51,6 +51,30 @@ def test_only_a_lookup_within_its_limit_is_broadcast(spark, max_bytes, strategy)
     assert joined.count() == 240
 
 
+@pytest.mark.parametrize("broadcast_keys", [2, 100])
+def test_only_rows_of_hot_keys_are_salted_and_told_their_summary(spark, broadcast_keys):
+    df = spark.range(300).selectExpr("id", "if(id < 250, id % 5, id) AS key")
+    summary = df.groupBy("key").agg(F.count("*").alias("size"), F.max("id").alias("last"))
+    salted = rows(HotKeys(summary, ["key"], "size", ["last"], 20, broadcast_keys).salted(df)["id", "last", "_salt"])
+    assert {number: last for number, last, _ in salted} == {n: 245 + n % 5 if n < 250 else None for n in range(300)}
+    assert {(last is not None, salt) for _, last, salt in salted} == {(False, 0), (True, 0), (True, 1), (True, 2)}
+
+
+def test_superseded_rows_are_dropped_before_the_shuffle(spark):
+    df = spark.range(6000, numPartitions=4).selectExpr("id % 10 AS key", "id div 20 AS day", "id")
+    with measured_work(spark) as work:
+        assert_rows(at_max_date(df, ["key"], "day"), [(number % 10, 299, number) for number in range(5980, 6000)])
+    assert work["shuffled"] < 200
+
+
+def test_the_tied_rows_of_a_hot_key_are_shared_among_tasks(spark):
+    df = spark.range(4000, numPartitions=8).selectExpr("if(id < 3900, null, id) AS key", "int(id >= 1000) AS day", "id")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        newest = rows(at_max_date(df, ["key"], "day", rows_per_task=50).select("id", F.spark_partition_id()))
+    assert sorted(number for number, _ in newest) == list(range(1000, 4000))
+    assert max(Counter(task for _, task in newest).values()) < 1000
+
+
 def test_only_a_table_with_few_partitions_is_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     assert "Exchange" in plan_of(spread(spark.range(1000, numPartitions=1)))
