@@ -7,7 +7,7 @@ the observations to one row per product and day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelftrail.functions.text import product_url, top_category
@@ -44,6 +44,19 @@ def daily_prices(observations: DataFrame, *keys: str) -> DataFrame:
     return latest_per_key(priced(observations), grain, ["price"]).select(*grain, "price")
 
 
+def filed_daily_prices(observations: DataFrame) -> DataFrame:
+    """The :func:`daily_prices` with their :func:`current_top_categories`, from one scan and partitioned by product."""
+    newest_first = moment(HISTORY_START) - F.col("created_at")
+
+    def latest(value: Column) -> Column:
+        return F.min(F.struct(newest_first, value.alias("value")))["value"]
+
+    days = priced(observations).groupBy("url", "day")
+    days = days.agg(latest(F.col("price")).alias("price"), latest(top_category("category")).alias("top_category"))
+    all_days = by_day().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return days.withColumn("top_category", F.last("top_category").over(all_days))
+
+
 def daily_offers(observations: DataFrame) -> DataFrame:
     """Like :func:`daily_prices`, with the highest crossed-out price shown beside that price."""
     latest = latest_per_key(priced(observations), ["url", "day"], ["price", F.desc_nulls_last("prev_price")])
@@ -60,18 +73,18 @@ def days_back(most: int, least: int) -> WindowSpec:
     return Window.partitionBy("url").orderBy(F.unix_date("day")).rangeBetween(-most, -least)
 
 
-def period_prices(observations: DataFrame, period: str, *keys: str) -> DataFrame:
-    """The median (lower middle value) of each product's daily prices per 'week' or 'month'.
+def period_prices(daily: DataFrame, period: str, *keys: str) -> DataFrame:
+    """The row with the median (lower middle value) of each product's ``daily`` prices per 'week' or 'month'.
 
-    The column named like the period holds its first day. The result is partitioned by product, so
-    further work on each product needs no shuffle.
+    A column named like the period holds its first day, in place of ``day``. Daily prices that are
+    partitioned by product stay so, and are not shuffled.
     """
     product = [*keys, "url"]
-    days = daily_prices(observations, *keys).withColumn(period, F.trunc("day", period)).repartition(*product)
+    days = daily.withColumn(period, F.trunc("day", period))
     by_price = Window.partitionBy(*product, period).orderBy("price")
     days_priced = F.count("*").over(by_price.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     is_middle = F.row_number().over(by_price) == F.shiftright(days_priced + 1, 1)
-    return days.withColumn("is_middle", is_middle).where("is_middle").select(*product, period, "price")
+    return days.withColumn("is_middle", is_middle).where("is_middle").drop("is_middle", "day")
 
 
 def current_top_categories(observations: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from shelftrail.operators.days import within_days
 from shelftrail.operators.dedup import latest_per_key, latest_state
 from shelftrail.operators.medians import median_by_key, short_median
 from shelftrail.plans.marts.dimensions import CALENDAR_END, CALENDAR_START
-from shelftrail.plans.observations import by_day, current_top_categories, daily_prices, priced
+from shelftrail.plans.observations import by_day, current_top_categories, daily_prices, filed_daily_prices, priced
 from shelftrail.session import checkpoint, output_folder
 from shelftrail.sources.parquet import store
 from shelftrail.sources.tables import read_prices
@@ -57,15 +57,11 @@ def change_frequency(observations: DataFrame) -> DataFrame:
     Inflation shows first as more frequent rises, before it shows in their size.
     """
     change = F.col("price") - F.lag("price").over(by_day())
-    steps = daily_prices(observations).withColumn("change", change).where(F.isnotnull("change"))
-    counts = (
-        steps.join(current_top_categories(observations), "url")
-        .groupBy("top_category", F.trunc("day", "month").alias("month"))
-        .agg(
-            F.count("*").alias("steps"),
-            F.count_if(F.col("change") > 0).alias("rises"),
-            F.count_if(F.col("change") < 0).alias("falls"),
-        )
+    steps = filed_daily_prices(observations).withColumn("change", change).where(F.isnotnull("change"))
+    counts = steps.groupBy("top_category", F.trunc("day", "month").alias("month")).agg(
+        F.count("*").alias("steps"),
+        F.count_if(F.col("change") > 0).alias("rises"),
+        F.count_if(F.col("change") < 0).alias("falls"),
     )
     return counts.withColumn("change_share", (F.col("rises") + F.col("falls")) / F.col("steps"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelftrail.operators.days import fill_gaps
 from shelftrail.operators.fixed_effects import period_effects
 from shelftrail.operators.medians import median_by_key
-from shelftrail.plans.observations import current_top_categories, daily_prices, period_prices
+from shelftrail.plans.observations import daily_prices, filed_daily_prices, period_prices
 from shelftrail.shops import GROCER
 from shelftrail.sources.tables import read_all_prices, read_prices
 
@@ -25,9 +25,8 @@ def chained_index(observations: DataFrame) -> DataFrame:
     follows_on = F.lag("month").over(by_month) == F.add_months("month", -1)
     log_ratio = F.when(follows_on, F.log(F.col("price") / F.lag("price").over(by_month)))
     links = (
-        period_prices(observations, "month")
+        period_prices(filed_daily_prices(observations), "month")
         .withColumn("log_ratio", log_ratio)
-        .join(current_top_categories(observations), "url")
         .groupBy("top_category", "month")
         .agg(F.count("*").alias("urls"), F.count("log_ratio").alias("matched"), F.avg("log_ratio").alias("log_link"))
     )
@@ -66,7 +65,8 @@ def weekly_price_level(observations: DataFrame) -> DataFrame:
     effect, so products that come and go don't move the level. A week that no chain of shared
     products links to the first has no index.
     """
-    prices = period_prices(observations, "week", "source").withColumn("log_price", F.log("price"))
+    days = daily_prices(observations, "source").repartition("source", "url")
+    prices = period_prices(days, "week", "source").withColumn("log_price", F.log("price"))
     effects = period_effects(prices, group="source", unit="url", period="week", value="log_price")
     return effects.select("source", "week", F.col("units").alias("urls"), (100 * F.exp("effect")).alias("price_index"))
 
