@@ -5,9 +5,10 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -41,6 +42,23 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def write_hint(spark: SparkSession, path: str, number: int) -> None:
+    """Note a number in a file of its own, in place of the one noted before."""
+    file_system, location = _open(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.writeLong(number)
+
+
+def read_hint(spark: SparkSession, path: str) -> int | None:
+    """The number that :func:`write_hint` noted, or None if its file is missing or not yet whole."""
+    file_system, location = _open(spark, path)
+    try:
+        with closing(file_system.open(location)) as stream:
+            return stream.readLong()
+    except Py4JJavaError:
+        return None
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths below ``folder`` that match a glob pattern."""
     file_system, location = _open(spark, re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", folder) + "/" + pattern)

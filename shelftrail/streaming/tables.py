@@ -25,10 +25,12 @@ class BatchTable:
         self.path = path
         self.schema = as_schema(schema)
         self._with_batch = as_schema(f"{schema}, batch bigint")
+        self._hint = f"{path}/_last_batch"
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch's rows in place of any earlier attempt at it."""
         write_parquet(rows.select(self.schema.names).to(self.schema), self._folder(batch_id))
+        files.write_hint(self.spark, self._hint, batch_id)
 
     def batches(self, first: int, last: int) -> DataFrame:
         """The rows of the batches from ``first`` to ``last``, each with its ``batch``."""
@@ -40,7 +42,15 @@ class BatchTable:
         return self.batches(batch_id, batch_id).drop("batch")
 
     def last_batch(self) -> int:
-        """The id of the newest batch that was written in full, -1 if there is none."""
+        """The id of the newest batch that was written in full, -1 if there is none.
+
+        The search goes on from the batch that the writer last noted. Only without one are all folders listed.
+        """
+        batch_id = files.read_hint(self.spark, self._hint)
+        if batch_id is not None and self._is_whole(batch_id):
+            while self._is_whole(batch_id + 1):
+                batch_id += 1
+            return batch_id
         markers = files.find(self.spark, self.path, "batch=*/_SUCCESS")
         return max((int(marker.rpartition("=")[2].partition("/")[0]) for marker in markers), default=-1)
 
@@ -52,6 +62,9 @@ class BatchTable:
         """The table's rows just after the given batch."""
         return self.batches(0, batch_id).drop("batch")
 
+    def _is_whole(self, batch_id: int) -> bool:
+        return files.exists(self.spark, f"{self._folder(batch_id)}/_SUCCESS")
+
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/batch={batch_id}"
 

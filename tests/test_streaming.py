@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shelftrail.sources import files
 from shelftrail.sources.landing import FeedFolder
 from shelftrail.streaming.categories import CrawlSessions, DailyCategoryStats
 from shelftrail.streaming.facts import FactAppender
@@ -141,6 +142,22 @@ def test_a_keyed_table_writes_changes_and_reads_no_further_back_than_its_full_co
     assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"batch=2", "batch=3"}
 
 
+def test_the_last_batch_is_found_without_a_listing_unless_its_hint_is_unusable(spark, tmp_path, monkeypatch):
+    table, hint = BatchTable(spark, str(tmp_path), "id bigint"), tmp_path / "_last_batch"
+    assert table.last_batch() == -1
+    for batch_id in range(3):
+        table.write(spark.range(1), batch_id)
+    with monkeypatch.context() as without_listing:
+        without_listing.delattr(files, "find")
+        assert table.last_batch() == 2
+        files.write_hint(spark, str(hint), 0)
+        assert table.last_batch() == 2
+    files.write_hint(spark, str(hint), 9)
+    assert table.last_batch() == 2
+    hint.write_bytes(b"")
+    assert table.last_batch() == 2
+
+
 def test_each_landed_file_is_staged_once(spark, tmp_path):
     job = FileStager(spark, f"{tmp_path}/job")
 
