@@ -7,6 +7,7 @@ words around each such hit are then compared. Only built-in Spark functions are
 
 from __future__ import annotations
 
+import math
 import operator
 from dataclasses import dataclass
 from functools import reduce
@@ -16,10 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftrail.llm.corpus import join_listed, text_hash, whole_text
+from shelftrail.llm.seed_filter import where_possibly_among
+from shelftrail.operators.skew import HotKeys
 from shelftrail.session import scratch_table
 
 # A benchmark word takes about 200 bytes of hash table, with its three seeds.
-WORDS_PER_BLOCK = 500_000
+BROADCAST_WORDS = 500_000
+# A filter of the largest size lets under 1% of foreign seeds through if it holds those of this many words.
+WORDS_PER_BLOCK = 10_000_000
 WORDS_PER_PASSAGE = 2_000
 
 _SEPARATORS = r"[^\p{L}\p{M}\p{N}]+"
@@ -65,7 +70,11 @@ class OverlapRule:
 
 
 def find_overlaps(
-    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule(), words_per_block: int = WORDS_PER_BLOCK
+    docs: DataFrame,
+    benchmark: DataFrame,
+    rule: OverlapRule = OverlapRule(),
+    broadcast_words: int = BROADCAST_WORDS,
+    words_per_block: int = WORDS_PER_BLOCK,
 ) -> DataFrame:
     """One row per document (``doc_id, text``) and benchmark item (``item_id, text``) that overlap.
 
@@ -76,17 +85,19 @@ def find_overlaps(
     Null and empty texts overlap nothing. Null ids are reported as null, repeated rows once, and other
     columns are ignored. Texts of any length are searched whole.
 
-    The benchmark is counted and broadcast in blocks of about ``words_per_block`` words, with one scan
-    of the documents per block. Hits are verified where they are found, so only confirmed pairs are
-    shuffled, and a passage that many documents share burdens no single task.
+    The benchmark is counted first. Up to ``broadcast_words`` it is broadcast and hits are verified in the
+    scan, so that only confirmed pairs are shuffled. A larger one is joined by a salted shuffle, behind
+    a Bloom filter of bounded size, with one scan of the documents per ``words_per_block`` of its words.
     """
     passages = scratch_table(_passages(benchmark, rule), "benchmark")
-    blocks = (passages.agg(F.sum(F.size("words"))).first()[0] or 0) // words_per_block + 1
-    if blocks == 1:
-        return _per_pair(_verified_windows(docs, passages, rule))
-    block_of = F.pmod("passage", F.lit(blocks))
-    found = (_per_pair(_verified_windows(docs, passages.where(block_of == block), rule)) for block in range(blocks))
-    return _per_pair(reduce(lambda one, other: one.union(other), (scratch_table(part, "overlaps") for part in found)))
+    n_words = passages.agg(F.sum(F.size("words"))).first()[0] or 0
+    doc_seeds = _with_seeds(docs.select("doc_id", text_hash().alias("text_hash"), _word_hashes().alias("words")), rule)
+    if n_words <= broadcast_words:
+        return _per_pair(_verified_windows(_broadcast_hits(doc_seeds, passages, rule), rule))
+    blocks = math.ceil(n_words / words_per_block)
+    parts = (passages.where(F.pmod("passage", F.lit(blocks)) == block) for block in range(blocks))
+    hits = reduce(lambda one, other: one.union(other), (_shuffled_hits(doc_seeds, part, rule) for part in parts))
+    return _per_pair(_verified_windows(hits, rule))
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
@@ -127,27 +138,48 @@ def _with_seeds(texts: DataFrame, rule: OverlapRule) -> DataFrame:
     return places.withColumn("seed", F.explode(F.array(*(seed(*numbered) for numbered in enumerate(rule.masks)))))
 
 
-def _verified_windows(docs: DataFrame, passages: DataFrame, rule: OverlapRule) -> DataFrame:
-    """Every window around a seed hit that has enough equal words.
-
-    Nothing after the word hashes uses a lambda. All of it thus runs in one generated loop, which
-    never copies a document's words for its seeds or hits.
-    """
-    doc_words = docs.select("doc_id", text_hash().alias("text_hash"), _word_hashes().alias("words"))
+def _broadcast_hits(doc_seeds: DataFrame, passages: DataFrame, rule: OverlapRule) -> DataFrame:
+    """The seed hits, each with the whole words of its document and its passage."""
     item_seeds = _with_seeds(passages, rule).select("seed", "passage", F.col("place").alias("item_place"))
-    hits = (
-        _with_seeds(doc_words, rule)
-        .join(F.broadcast(item_seeds), "seed")
+    return (
+        doc_seeds.join(F.broadcast(item_seeds), "seed")
         .join(F.broadcast(passages.withColumnRenamed("words", "item_words")), "passage")
+        .withColumn("skipped", F.lit(0))
     )
 
+
+def _shuffled_hits(doc_seeds: DataFrame, passages: DataFrame, rule: OverlapRule) -> DataFrame:
+    """The seed hits, each with only those words of either side that a window around it can reach."""
+    skipped = F.greatest(F.col("place") - rule.lead, F.lit(0))
+    place = F.col("place") - skipped
+    words = F.slice("words", skipped + 1, place + rule.window)
+
+    item_seeds = _with_seeds(passages, rule).where("seed is not null")
+    suspects = where_possibly_among(doc_seeds, item_seeds, "seed").select(
+        "seed", "doc_id", "text_hash", words.alias("words"), place.alias("place"), skipped.alias("skipped")
+    )
+    suspects = scratch_table(suspects, "suspects")
+    counts = scratch_table(suspects.groupBy("seed").count(), "suspect-counts")
+    partners = item_seeds.select("seed", "item_id", "required", words.alias("item_words"), place.alias("item_place"))
+    partners = partners.join(counts.hint("merge"), "seed")
+    return HotKeys(counts, ["seed"], "count").join(suspects, partners.hint("merge"))
+
+
+def _verified_windows(hits: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Every window around a seed hit that has enough equal words.
+
+    A hit lies at ``place`` in ``words``, before which ``skipped`` words of the document were left out,
+    and at ``item_place`` in ``item_words``. Nothing after the word hashes uses a lambda. All of it thus
+    runs in one generated loop, which never copies a document's words for its seeds or hits.
+    """
+
     def bit_if_equal(step: int) -> Column:
         is_equal = F.get("words", F.col("place") + step) == F.get("item_words", F.col("item_place") + step)
         return F.when(is_equal, F.lit(1 << (step + rule.lead)).cast("bigint")).otherwise(0)
 
     equal_around_hit = reduce(operator.add, map(bit_if_equal, range(-rule.lead, rule.window)))
     equal = F.col("equal")
-    window_start = F.col("place") - rule.lead + F.col("shift")
+    window_start = F.col("skipped") + F.col("place") - rule.lead + F.col("shift")
     # As a generator the comparison gets a method of its own, and the loop stays small enough for the JIT.
     return (
         hits.withColumn("around", F.explode(F.array(equal_around_hit)))

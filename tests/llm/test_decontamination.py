@@ -6,10 +6,12 @@ import re
 import pytest
 
 from shelftrail.llm.decontamination import WORDS_PER_PASSAGE, OverlapRule, decontaminate, find_overlaps
+from shelftrail.llm.seed_filter import where_possibly_among
 from tests.llm.support import documents, odd_documents, prose, with_clashing_columns
-from tests.support import assert_rows, frame, plan_of
+from tests.support import assert_rows, frame, measured_work, plan_of
 
 REPORT = ["doc_id", "item_id", "first_word", "end_word", "matched_words"]
+BROADCAST, SHUFFLED = {}, {"broadcast_words": 0}
 
 
 def benchmark(spark, items):
@@ -29,8 +31,8 @@ def all_overlaps(docs, items, rule=OverlapRule()):
                 yield doc_id, item_id, min(map(min, windows)), max(map(max, windows)) + 1, max(map(len, windows))
 
 
-@pytest.mark.parametrize("words_per_block", [10**6, 100])
-def test_finds_exactly_the_overlaps_that_brute_force_finds(spark, words_per_block):
+@pytest.mark.parametrize("limits", [BROADCAST, SHUFFLED, SHUFFLED | {"words_per_block": 100}])
+def test_finds_exactly_the_overlaps_that_brute_force_finds(spark, limits):
     chance = random.Random(1)
     items = [(number, prose(100 + number, length)) for number, length in enumerate([5, 8, 9, 11, 13, 14, 30, 45, 60])]
     docs = []
@@ -40,15 +42,16 @@ def test_finds_exactly_the_overlaps_that_brute_force_finds(spark, words_per_bloc
         passage = " ".join("other" if chance.random() < rate else word.upper() for word in words)
         docs.append((doc_id, f"{prose(doc_id, chance.choice([0, 1, 20]))}\n{passage}, {prose(-doc_id, doc_id % 3)}"))
     expected = list(all_overlaps(docs, items))
-    found = find_overlaps(documents(spark, docs), benchmark(spark, items), words_per_block=words_per_block)
+    found = find_overlaps(documents(spark, docs), benchmark(spark, items), **limits)
     assert 20 < len(expected) < 100
     assert_rows(found.select(REPORT), expected)
 
 
-def test_an_overlap_across_the_passages_of_a_long_item_is_found(spark):
+@pytest.mark.parametrize("limits", [BROADCAST, SHUFFLED])
+def test_an_overlap_across_the_passages_of_a_long_item_is_found(spark, limits):
     item = prose(1, 2 * WORDS_PER_PASSAGE + 50)
     docs = [(1, " ".join(item.split()[WORDS_PER_PASSAGE - 5 : WORDS_PER_PASSAGE + 5])), (2, item)]
-    found = find_overlaps(documents(spark, docs), benchmark(spark, [(7, item)]))
+    found = find_overlaps(documents(spark, docs), benchmark(spark, [(7, item)]), **limits)
     assert_rows(found.select(REPORT), [(1, 7, 0, 10, 10), (2, 7, 0, 2 * WORDS_PER_PASSAGE + 50, 13)])
 
 
@@ -57,7 +60,9 @@ def test_only_leaking_rows_go_whatever_their_ids(spark):
     leaks = [(906, item), (906, item), (None, f"{prose(6, 50_000)} {item}")]
     docs = documents(spark, [*odd_documents(), *leaks])
     items = benchmark(spark, [(None, item), (None, item), (2, None), (3, "")])
-    assert_rows(find_overlaps(docs, items).select(REPORT), [(906, None, 0, 20, 13), (None, None, 50_000, 50_020, 13)])
+    for limits in (BROADCAST, SHUFFLED):
+        found = find_overlaps(docs, items, **limits)
+        assert_rows(found.select(REPORT), [(906, None, 0, 20, 13), (None, None, 50_000, 50_020, 13)])
     kept = decontaminate(docs, items)
     assert kept.columns == docs.columns
     assert_rows(kept.select("doc_id", "text"), odd_documents())
@@ -65,6 +70,7 @@ def test_only_leaking_rows_go_whatever_their_ids(spark):
 
 def test_empty_tables_overlap_nothing(spark):
     assert find_overlaps(documents(spark, []), benchmark(spark, [(1, prose(1, 20))])).isEmpty()
+    assert find_overlaps(documents(spark, []), benchmark(spark, [(1, prose(1, 20))]), **SHUFFLED).isEmpty()
     assert decontaminate(documents(spark, [(1, prose(1, 20))]), benchmark(spark, [])).count() == 1
 
 
@@ -73,6 +79,24 @@ def test_masks_that_could_miss_an_overlap_are_refused():
         OverlapRule(masks=("11111",))
 
 
-def test_no_python_runs_in_tasks(spark):
-    plan = plan_of(find_overlaps(documents(spark, [(1, "a")]), benchmark(spark, [(1, prose(1, 20))])))
+@pytest.mark.parametrize("limits", [BROADCAST, SHUFFLED])
+def test_no_python_runs_in_tasks(spark, limits):
+    plan = plan_of(find_overlaps(documents(spark, [(1, "a")]), benchmark(spark, [(1, prose(1, 20))]), **limits))
     assert not re.search("Python|Arrow|Pandas|NestedLoop", plan)
+
+
+def test_the_seeds_of_clean_documents_are_not_shuffled(spark):
+    docs = documents(spark, [(number, prose(number, 1000)) for number in range(100)])
+    with measured_work(spark) as work:
+        found = find_overlaps(docs, benchmark(spark, [(1, prose(7, 30))]), **SHUFFLED)
+        assert_rows(found.select(REPORT), [(7, 1, 0, 30, 13)])
+    assert work["shuffled"] < 5000
+
+
+@pytest.mark.parametrize(("max_bytes", "most_others"), [(10**6, 100), (40_960, 1000), (0, 50_000)])
+def test_a_filter_of_any_size_keeps_all_known_hashes(spark, max_bytes, most_others):
+    hashes = spark.range(120_000).selectExpr("id", "if(id = 0, null, xxhash64(id)) AS hash")
+    kept = where_possibly_among(hashes, hashes.where("id < 20000"), "hash", max_bytes)
+    known, others = kept.selectExpr("count_if(id < 20000)", "count_if(id >= 20000)").first()
+    assert known == 19_999 and others < most_others
+    assert not re.search("Python|Arrow|Pandas|NestedLoop", plan_of(kept))
