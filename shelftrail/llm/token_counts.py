@@ -68,9 +68,12 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None, common_byte
 
 
 def _variant(docs: DataFrame) -> Column:
-    """What tells texts of one id apart. Where ids are unique, it is a constant that costs shuffles nothing."""
+    """What tells texts of one id apart. Where ids are unique, it is a constant that costs shuffles nothing.
+
+    Copies of a row are summed together only within their input partition, so no task gets all of them.
+    """
     ids_are_unique = docs.groupBy("doc_id").count().where("count > 1").isEmpty()
-    return F.lit(0).cast("bigint") if ids_are_unique else F.xxhash64("text")
+    return F.lit(0).cast("bigint") if ids_are_unique else F.xxhash64("text", F.spark_partition_id())
 
 
 def _vocabulary(texts: DataFrame, tokenizer: Broadcast[str]) -> DataFrame:

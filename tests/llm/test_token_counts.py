@@ -2,6 +2,7 @@
 
 import os
 import random
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 from shelftrail.llm.token_counts import count_tokens
 from shelftrail.llm.tokenizer import ByteLevelBpe
 from tests.llm.support import documents, library_ids, library_tokenizer, odd_documents, prose
-from tests.support import assert_rows
+from tests.support import assert_rows, rows, session_settings
 
 FRAGMENTS = [*"'stmdS \n\t\r\x1c\x85\xa0 ́.!<|1²é漢😀", "re", "ve", "ll", "  ", "<|endoftext|>", "word"]
 
@@ -37,6 +38,14 @@ def test_counts_do_not_depend_on_what_is_broadcast(spark, common_bytes, with_odd
     assert_rows(count_tokens(documents(spark, docs), common_bytes=common_bytes), expected)
 
 
+def test_copies_of_one_row_are_shared_among_tasks(spark):
+    docs = spark.range(3000, numPartitions=24).selectExpr("7L AS doc_id", "'the same text' AS text")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        counted = rows(count_tokens(docs).selectExpr("*", "spark_partition_id()"))
+    assert [row[:3] for row in counted] == 3000 * [(7, 13, len(library_ids("the same text")))]
+    assert max(Counter(row[3] for row in counted).values()) < 1500
+
+
 def test_tables_without_any_token(spark):
     assert count_tokens(documents(spark, [])).isEmpty()
     assert_rows(count_tokens(documents(spark, [(1, None), (1, "")])), 2 * [(1, 0, 0)])
