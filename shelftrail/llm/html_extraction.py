@@ -31,6 +31,7 @@ _IN_ARTICLE, _IN_FURNITURE, _CLASSIFIER_LIMIT = 1.5, -10.0, 4.0
 # What it costs to part neighbouring blocks, by the number of steps between their elements.
 _NEIGHBOUR_COSTS = (1.5, 1.5, 1.5, 0.6, 0.3, 0.1)
 _SIBLING_COST = 1.0
+_ALL_LINK = 0.9
 _CAPACITY_UNIT = 0.01
 
 _PRIOR_STRENGTH = 0.05
@@ -44,6 +45,8 @@ _HEADLINE_REACH = 3
 _PARAGRAPH_LENGTH = 60
 _ARTICLE_FACTOR = 4
 _GRANDPARENT_SHARE = 0.6
+# The titles of an article and its sections often link to themselves.
+_SECTION_TITLES = ("h1", "h2")
 
 
 class BlockFeatures(NamedTuple):
@@ -190,15 +193,17 @@ def _densest_part(page: Page, verdicts: dict[Element, bool | None]) -> set[Eleme
     """The elements within the one that holds most running text nearby, or within the article around that.
 
     Text counts more inside a marked article, and where the first paragraph after a headline stands.
+    Entries that open with a link, as comments and teasers do, don't add up in the list around them.
     """
     weights: Counter[Element] = Counter()
-    after_headline, lead = False, None
+    after_headline, lead, opens_with_link = False, None, {}
     for text, link_share, element in page.blocks:
         if verdicts[element] is not False:
             running_text, holder = len(text) * (1 - link_share), element.parent or element
             weight = running_text * (_ARTICLE_FACTOR if verdicts[element] else 1)
             weights[holder] += weight
-            weights[holder.parent or holder] += weight * _GRANDPARENT_SHARE
+            if not opens_with_link.setdefault(holder, link_share >= _ALL_LINK and element.tag not in _SECTION_TITLES):
+                weights[holder.parent or holder] += weight * _GRANDPARENT_SHARE
             if after_headline and not lead and running_text >= _PARAGRAPH_LENGTH:
                 lead = holder
             after_headline |= element.tag == "h1"
@@ -223,13 +228,17 @@ def _headline(blocks: list[Block], densest: set[Element]) -> Element | None:
 
 
 def _smoothness_edges(blocks: list[Block]) -> Iterator[tuple[int, int, float]]:
+    """A bare ``div`` that is all link, as inserted adverts are, is tied to nothing; the ties pass over it."""
     latest_sibling: dict[Element | None, int] = {}
-    for number, block in enumerate(blocks):
-        if number:
-            yield number - 1, number, _NEIGHBOUR_COSTS[_steps_between(blocks[number - 1].element, block.element)]
-        if latest_sibling.get(block.element.parent, number) < number - 1:
-            yield latest_sibling[block.element.parent], number, _SIBLING_COST
-        latest_sibling[block.element.parent] = number
+    previous = None
+    for number, (_, link_share, element) in enumerate(blocks):
+        if element.tag == "div" and link_share >= _ALL_LINK:
+            continue
+        if previous is not None:
+            yield previous, number, _NEIGHBOUR_COSTS[_steps_between(blocks[previous].element, element)]
+        if latest_sibling.get(element.parent, previous) != previous:
+            yield latest_sibling[element.parent], number, _SIBLING_COST
+        latest_sibling[element.parent] = previous = number
 
 
 def _steps_between(one: Element, other: Element) -> int:

@@ -8,8 +8,9 @@ import pytest
 
 from shelftrail.llm.html_extraction import PRIOR_WEIGHTS, extract_main_text, fit_block_classifier, main_text
 from shelftrail.llm.min_cut import minimum_cut
+from tests.llm.layouts import STYLES, RandomPage
 from tests.llm.support import prose, with_clashing_columns
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, rows
 
 ONE, TWO, OTHER, REMARK = prose(1, 60), prose(2, 45), prose(3, 25), prose(4, 90)
 LINKS = "<ul><li><a href=/a>Home</a><li><a href=/b>About us</a><li><a href=/c>Contact</a></ul>"
@@ -73,6 +74,15 @@ def test_fitted_weights_serve_all_layouts_and_odd_rows(spark):
     assert_rows(extract_main_text(table, weights).select("html", "text"), cases)
 
 
+@pytest.mark.parametrize(("style", "least_share"), list(zip(STYLES, [1.0, 1.0, 0.95])))
+def test_held_out_pages_of_random_layouts_are_extracted_exactly(spark, style, least_share):
+    seen = [(seed, RandomPage(seed, STYLES[seed % 3]).html, None) for seed in range(150)]
+    unseen = {seed: RandomPage(seed, style) for seed in range(5000, 5300)}
+    table = pages(spark, [(seed, page.html, None) for seed, page in unseen.items()])
+    found = rows(extract_main_text(table, fit_block_classifier(pages(spark, seen))).select("page_id", "text"))
+    assert sum(text == "\n\n".join(unseen[seed].article) for seed, text in found) >= least_share * len(unseen)
+
+
 def test_an_empty_table_teaches_nothing(spark):
     assert fit_block_classifier(pages(spark, [])) == PRIOR_WEIGHTS
     assert extract_main_text(pages(spark, [])).collect() == []
