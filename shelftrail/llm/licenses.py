@@ -14,9 +14,12 @@ from shelftrail.llm.corpus import text_hash, whole_text
 from shelftrail.llm.license_texts import known_texts
 from shelftrail.session import scratch_table
 
-# Far more than all published licences need: a digest with its id takes about 80 bytes.
+# Far more than all published licences need: a digest with its id and opening takes about 100 bytes.
 MAX_CATALOGUE_BYTES = 64 * 1024 * 1024
 
+# Known texts of this many canonical characters are also sought from each line that opens like them.
+_LONG_TEXT, _OPENING = 120, 16
+
 # Spellings that licence texts use for the same word, as they look without blanks and hyphens.
 _EQUIVALENT_SPELLINGS = {
     "acknowledgement": "acknowledgment",
@@ -59,21 +62,17 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
 
     Columns: ``doc_id``; ``digest``, the SHA-256 of the entire canonical text; ``is_license_text``, whether
     that is a known one; and ``licenses``, the sorted ids whose digest equals that of the entire text,
-    or else of an entire paragraph or line of it. A licence that a sentence merely mentions is not found.
+    or else of an entire paragraph or line of it. A long licence text is also found where it stands whole
+    among other lines, as in the header of a source file. One that a sentence merely mentions is not found.
 
     A null text counts as empty and has no licence. Long texts are read whole. Repeated rows give one
     result, null ids are kept, and other columns are ignored. Only one row per document is shuffled.
     """
     known = _known_digests(built_in_catalogue(docs.sparkSession) if catalogue is None else catalogue)
-    lines = F.col("lines")
-    passages = F.array_distinct(F.concat(F.array(lines), F.split(lines, r"\n\n+"), F.split(lines, "\n")))
-    digests = (
-        docs.select("doc_id", text_hash().alias("text_hash"), _bare_lines(whole_text()).alias("lines"))
-        .select("doc_id", "text_hash", F.posexplode(passages).alias("place", "passage"))
-        .withColumns({"is_entire": F.col("place") == 0, "digest": _digest(F.col("passage"))})
-    )
+    digests = _passage_digests(docs, known.where(F.col("length") >= _LONG_TEXT))
     # The entire text's digest and the matches are all that has to leave the scan.
-    found = digests.join(F.broadcast(known), "digest", "left").where("is_entire or license is not null")
+    found = digests.join(F.broadcast(known.select("digest", "license")), "digest", "left")
+    found = found.where("is_entire or license is not null")
     of_entire_text = F.collect_set(F.when(F.col("is_entire"), F.col("license")))
     is_license_text = F.size(of_entire_text) > 0
     return (
@@ -87,23 +86,61 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     )
 
 
+def _passage_digests(docs: DataFrame, long_texts: DataFrame) -> DataFrame:
+    """The ``digest`` of each text, paragraph and line, and of each run of lines that may be one of ``long_texts``.
+
+    Such a run starts at a line with the text's ``opening`` and has its ``length``. No lambda is used, so
+    all of this runs in one generated loop, which does not copy a document for each of its passages.
+    """
+    bare, passage, place, length = map(F.col, ("bare", "passage", "place", "length"))
+    # The row without a length stands for the opening line itself.
+    openings = long_texts.select("opening", F.explode(F.array(length, F.lit(None))).alias("length")).distinct()
+    larger_parts = F.array_except(F.concat(F.array(bare), F.split(bare, r"\n\n+")), "lines")
+    passages = (
+        docs.select("doc_id", text_hash().alias("text_hash"), _bare_lines(whole_text()).alias("bare"))
+        .withColumn("lines", F.split(bare, r"\n+"))
+        .select("*", F.posexplode(F.concat("lines", larger_parts)).alias("place", "passage"))
+        .withColumn("opening", F.when(place < F.size("lines"), _canonical_start(passage, F.lit(_OPENING))))
+        .join(F.broadcast(openings), "opening", "left")
+    )
+    run = _canonical_start(F.array_join(F.slice("lines", place + 1, length), ""), length)
+    return passages.select(
+        "doc_id",
+        "text_hash",
+        (length.isNull() & (F.octet_length(passage) == F.octet_length(bare))).alias("is_entire"),
+        F.sha2(F.when(length.isNull(), _canonical(passage)).otherwise(run), 256).alias("digest"),
+    )
+
+
 def _bare_lines(text: Column) -> Column:
     """Only the lower-case letters and digits of each line, without copyright lines and list numbers."""
     lines = F.replace(F.replace(F.lower(text), F.lit("\r\n"), F.lit("\n")), F.lit("&"), F.lit("and"))
     return F.regexp_replace(F.regexp_replace(lines, _IGNORED_LINE_STARTS, ""), r"[^\p{L}\p{N}\n]+", "")
 
 
-def _digest(bare_lines: Column) -> Column:
+def _canonical(bare_lines: Column) -> Column:
     canonical = F.replace(bare_lines, F.lit("\n"))
     for variant, usual in _EQUIVALENT_SPELLINGS.items():
         canonical = F.replace(canonical, F.lit(variant), F.lit(usual))
-    return F.sha2(canonical, 256)
+    return canonical
+
+
+def _canonical_start(bare: Column, length: Column) -> Column:
+    """The first ``length`` canonical characters of a text without line breaks. No spelling shrinks by half."""
+    return F.left(_canonical(F.left(bare, 2 * length)), length)
 
 
 def _known_digests(catalogue: DataFrame) -> DataFrame:
     texts = catalogue.where("license is not null").select("license", _bare_lines(whole_text()).alias("lines"))
-    digests = texts.where(F.col("lines").rlike(r"[^\n]")).select(_digest(F.col("lines")).alias("digest"), "license")
-    known = scratch_table(digests.distinct(), "licenses")
-    if (known.agg(F.sum(F.octet_length(F.concat("digest", "license")))).first()[0] or 0) > MAX_CATALOGUE_BYTES:
+    canonical = F.col("canonical")
+    digests = texts.withColumn("canonical", _canonical(F.col("lines"))).select(
+        F.sha2(canonical, 256).alias("digest"),
+        "license",
+        F.substring(canonical, 1, _OPENING).alias("opening"),
+        F.length(canonical).alias("length"),
+    )
+    known = scratch_table(digests.where("length > 0").distinct(), "licenses")
+    size = known.agg(F.sum(F.octet_length(F.concat("digest", "license", "opening")))).first()[0] or 0
+    if size > MAX_CATALOGUE_BYTES:
         raise ValueError(f"the catalogue's digests take more than {MAX_CATALOGUE_BYTES} bytes")
     return known

@@ -40,6 +40,20 @@ def test_only_entire_texts_paragraphs_and_lines_match(spark):
     assert_rows(found, [(number, *verdict) for number, verdict in enumerate(cases.values())])
 
 
+def test_whole_licence_texts_are_found_among_other_lines(spark):
+    def commented(text, width):
+        lines = (line for part in text.split("\n\n") for line in ["", *textwrap.wrap(part.strip(), width)])
+        return "#!/bin/sh\n# Copyright 2031 Wombat\n" + "".join(f"# {line}\n" for line in lines) + "echo hello\n"
+
+    cases = {commented(text, width): [spdx_id] for spdx_id, text in FULL_TEXTS.items() for width in (60, 72, 99)}
+    cases[commented(FULL_TEXTS["MIT"].replace("sublicense", "not sublicense"), 72)] = []
+    cases[commented(FULL_TEXTS["MIT"][:-30], 72)] = []
+    bundled = ["BSD-2-Clause", "BSD-3-Clause", "MIT"]
+    cases[300 * "".join(commented(FULL_TEXTS[spdx_id], 72) for spdx_id in bundled)] = bundled
+    found = scan_licenses(documents(spark, enumerate(cases))).select(REPORT)
+    assert_rows(found, [(number, False, licenses) for number, licenses in enumerate(cases.values())])
+
+
 def test_a_catalogue_of_ones_own_and_odd_rows(spark):
     entries = [("Own", "Use it well."), ("Own", "USE IT WELL"), ("Twin", "use-it-well"), ("Blank", "..."), (None, "x")]
     catalogue = with_clashing_columns(frame(spark, "license string, text string", [*entries, ("Null", None)]))
