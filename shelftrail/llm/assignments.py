@@ -12,14 +12,17 @@ from itertools import islice
 from typing import NamedTuple
 
 # Every assignment holds one of these, which lets a caller skip most prose. The pattern also suits RE2.
-SIGNS = r"""[=:]|</|\(\s*["']"""
+SIGNS = r"""[=:]|</|\(\s*["']|#define|ENV|--[A-Za-z]"""
 
 _TARGET = re.compile(
     r"""
       \b(?:key|name)[ \t]*[=:][ \t]*["']?(?P<entry>[\w.:-]++)["']?[\s,]++value[ \t]*[=:]  # name: X, value: ...
     | <(?P<element>[\w.:-]++)>                                                            # <name>...
     | \b(?:define|setenv|putenv|setProperty|put|set)\(\s*+["'](?P<defined>[\w.:-]++)["']\s*+,
-    | \b(?:set|with)_?(?P<setter>\w++)\((?=\s*+["'])                                      # setName("...
+    | \b(?:set|with)_?(?P<setter>\w++)\((?=\s*+["']|\w++\))                               # setName(...
+    | (?:\#define|(?m:^)ENV)[ \t]++(?P<declared>\w++)(?=[ \t]++[^\s=])                    # ENV NAME ...
+    | (?<![\w.-])--(?P<option>[A-Za-z][\w-]*+)(?=[ \t]++[^\s=:-])                         # --name ...
+    | ://[\w.%+-]*+:(?P<in_url>[^\s/@"'<>]++)@                                            # ://user:...@
     | (?<![\w.-])(?P<name>[\w.-]++)(?:["']\]?)?
       (?=(?::[ \t]*&?[\w.]++(?:\[\w*+\])?(?=[ \t]+=[ \t])|\[\w*+\]|[ \t]+string)?         # a declared type
       [ \t]*+(?P<sign>:=|=>|[+?.]?=(?!=)|:(?!:|//)))
@@ -32,13 +35,16 @@ _TERM = re.compile(
             (?P<fence>\"\"\"|''')(?P<block>(?s:.*?))(?P=fence)
           | (?P<quote>["'`])(?P<line>(?:\\.|(?!(?P=quote))[^\\\n])*+)(?P=quote)
         )
-      | (?:\$\{?)?(?P<reference>[A-Za-z_][\w.]*+)\}?(?![^\s,;)\]+|])
+      | (?:\$\{?|\*)?(?P<reference>[A-Za-z_][\w.]*+)\}?(?![^\s,;)\]+|])
     )""",
     re.ASCII | re.VERBOSE,
 )
 _JOINER = re.compile(r"""[ \t]*+(?:(?:\+|\.\.?|\|\||\?\?|or\b|\\)\s*+|(?=["']))""")
-_BARE = re.compile(r"""[ \t]*+([^\s"'`,;<>(){}\[\]]++)(?![(\[{"'`])""")
-_LINE_END = re.compile(r"[ \t]*+(?:$|[\r\n#]|</)")
+_BARE = re.compile(r"""(?![ \t]++\*\w)[ \t]*+(?:(?:Bearer|Basic)[ \t]++)?([^\s"'`,;<>(){}\[\]]++)(?![(\[{"'`])""")
+_LINE_END = re.compile(r"[ \t]*+(?:$|[\r\n#]|</|--\w)")
+# YAML may give a value a second name, and may write it in indented lines below its key.
+_ANCHOR = re.compile(r"[ \t]++&(\w++)(?=[ \t]++[^\s=])", re.ASCII)
+_INDENTED = re.compile(r"[ \t]++[|>][+-]?[ \t]*+\r?\n( ++)(?P<lines>[^\r\n]++(?:\r?\n\1[^\r\n]*+)*+)")
 _INTERPOLATED = re.compile(r"(?:\$\{?|\{)([A-Za-z_][\w.]*)", re.ASCII)
 _OWNER = re.compile(r"\A(?:-+|self\.|this\.|cls\.)")
 
@@ -53,14 +59,21 @@ class Assignment(NamedTuple):
 
 def assignments(text: str) -> Iterator[Assignment]:
     """The assignments of a text in order, including those inside another one's quoted value."""
-    bare_end = chain_end = 0
+    bare_end = chain_end = indented_end = 0
     for target in _TARGET.finditer(text):
+        if target["in_url"]:
+            yield Assignment("password", [target.span("in_url")], _INTERPOLATED.findall(target["in_url"]))
+            continue
         name = _plain(target["name"] or target[target.lastgroup])
         value_start = max(target.end(), target.end("sign"))
+        if anchor := _ANCHOR.match(text, value_start):
+            value_start = anchor.end()
         # An assignment inside another's chain gets one term, so that no chain is read twice.
         terms = list(islice(_terms(text, value_start), 1 if value_start < chain_end else None))
         chain_end = max(chain_end, terms[-1].end() if terms else 0)
         literals, references = _parts(terms)
+        if value_start >= indented_end and (indented := _INDENTED.match(text, value_start)):
+            literals, indented_end = [indented.span("lines")], indented.end()
         if not literals and target.start() >= bare_end and (bare := _BARE.match(text, value_start)):
             bare_end = bare.end()
             is_tight = target["sign"] == "=" and bare.start(1) == value_start
@@ -68,6 +81,8 @@ def assignments(text: str) -> Iterator[Assignment]:
                 literals.append(bare.span(1))
         if target["sign"] in ("+=", ".="):
             references.append(name)
+        if anchor:
+            yield Assignment(anchor[1], literals, references)
         yield Assignment(name, literals, references)
 
 

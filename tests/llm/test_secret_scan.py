@@ -29,6 +29,17 @@ ASSIGNMENTS = {
     'x := "made"\ny := "up-42"\npwd := x + y': [("propagated", "made"), ("propagated", "up-42")],
     'PART=f4ke!\nAUTH_PASS="${PART}"': [("propagated", "f4ke!")],
     "a = 'first!'\na = 'second!'\npwd = a": [("propagated", "second!")],
+    '#define API_KEY "f4ke!"': [("literal", "f4ke!")],
+    "FROM scratch\nENV DB_PASSWORD f4ke!\nENV DB_PWD=f4ke?": [("literal", "f4ke!"), ("literal", "f4ke?")],
+    "login --password f4ke! --user wombat": [("literal", "f4ke!")],
+    'url = "postgres://wombat:f4ke!@db.invalid/app"': [("literal", "f4ke!")],
+    "Authorization: Bearer f4ke.f4ke\n": [("literal", "f4ke.f4ke")],
+    "private_key: |\n  made\n  up 1\nuser: wombat": [("literal", "made\n  up 1")],
+    "run: |\n  export DB_PWD=f4ke!\n  start": [("literal", "f4ke!")],
+    "shared: &common f4ke!\npassword: *common\n": [("propagated", "f4ke!")],
+    'String k = "f4ke!";\nclient.setPassword(k);': [("propagated", "f4ke!")],
+    'k = "f4ke!"\nurl = f"redis://:{k}@db.invalid"': [("propagated", "f4ke!")],
+    "Give the --password option to log in at https://db.invalid:8080/@wombat": [],
     "pwd = a\na = 'too late'": [],
     'pwd = "<your password>"\npass = "****"\nsecret = None': [],
     "pwd = getpass()\nmax_tokens_per_line = 1234\npassword_file = '/etc/app'": [],
@@ -77,7 +88,9 @@ def test_an_empty_table_has_no_secrets(spark):
 
 
 @pytest.mark.parametrize(
-    "unit", ["a=", 'a="', 'a="\\"', "a = a + a\n", "pwd='''", "a-", "<a>", "pwd: ", "set", "a='b'+", "pwd="]
+    "unit",
+    ["a=", 'a="', 'a="\\"', "a = a + a\n", "pwd='''", "a-", "<a>", "pwd: ", "set", "a='b'+", "pwd="]
+    + [" a: |\n", "--a ", "://a:", "a: &a ", "#define ", "setA(a"],
 )
 def test_repetitive_texts_are_scanned_in_linear_time(unit):
     started = time.process_time()
