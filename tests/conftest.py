@@ -21,6 +21,8 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "6g",
+        # Some tests count the rows of finished stages, which Spark would forget after a thousand.
+        "spark.ui.retainedStages": "100000",
     }
     session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
