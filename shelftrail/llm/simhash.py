@@ -122,9 +122,10 @@ def link_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, cell_
     A bucket is cut into cells of about ``cell_size``, and each cell is linked within itself. That
     already joins most of a large group of near copies. What remains of a crowded bucket is compared
     across its cells, except for pairs inside its largest component, which could add no connection.
+    A bucket that is crowded by unrelated fingerprints is first cut again, on further blocks.
     """
     masks = block_masks(prints.count(), max_distance)
-    keys = [F.xxhash64(F.lit(table), F.col("fingerprint").bitwiseAND(mask)) for table, mask in enumerate(masks)]
+    keys = [_bucket_key(F.lit(table), mask=mask) for table, mask in enumerate(masks)]
     entries = prints.select("fingerprint", F.explode(F.array(*keys)).alias("bucket"))
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"))
     entries = scratch_table(join_summary(entries, sizes, ["bucket"], "size").where("size > 1"), "buckets")
@@ -134,7 +135,8 @@ def link_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, cell_
     crowded = entries.where(F.col("size") > cell_size)
     if crowded.isEmpty():
         return components
-    across_cells = _spanning_links(_cells_for_strays(_with_roots(crowded, components), cell_size), max_distance)
+    narrowed = _narrowed(_with_roots(crowded, components), max_distance, cell_size)
+    across_cells = _spanning_links(_cells_for_strays(narrowed, cell_size), max_distance)
     return connected_components(components.union(across_cells))
 
 
@@ -147,24 +149,61 @@ def _own_cell(size: str, cell_size: int) -> Column:
     return F.pmod(F.xxhash64("bucket", "fingerprint"), F.ceil(F.col(size) / cell_size))
 
 
-def _cells_for_strays(crowded: DataFrame, cell_size: int) -> DataFrame:
-    """Cells in which each stray, a member outside its bucket's largest component, meets every other member."""
-    crowded = scratch_table(crowded, "crowded-buckets")
-    buckets = (
-        crowded.groupBy("bucket", "size", "root")
-        .count()
-        .groupBy("bucket", "size")
-        .agg(F.max(F.struct("count", "root")).alias("main"))
-        .withColumn("strays", F.col("size") - F.col("main.count"))
+def _count_strays(members: DataFrame, *keys: str) -> DataFrame:
+    """Per group: its ``size``, the ``main_root`` of its largest component, and the ``strays`` outside that."""
+    components = members.groupBy(*keys, "root").count()
+    return components.groupBy(*keys).agg(
+        F.sum("count").alias("size"),
+        F.max(F.struct("count", "root"))["root"].alias("main_root"),
+        (F.sum("count") - F.max("count")).alias("strays"),
     )
 
+
+def _narrowed(crowded: DataFrame, max_distance: int, cell_size: int, level: int = 0) -> DataFrame:
+    """The members of buckets that have strays, with :func:`_count_strays`, after cutting those with very many.
+
+    The pigeonhole argument holds again inside a bucket, for any other division of the bits into blocks.
+    A cut is made only where it halves the pairs left to compare, so there are few levels of them.
+    """
+    crowded = scratch_table(crowded.select("bucket", "fingerprint", "root"), "crowded-buckets")
+    buckets = scratch_table(_count_strays(crowded, "bucket"), "strays")
+    members = join_summary(crowded, buckets, ["bucket"], "size").where("strays > 0")
+    has_many_strays = F.col("strays") > cell_size
+    if buckets.where(has_many_strays).isEmpty():
+        return members
+
+    masks = _crossing_masks(max_distance + 1, level)
+    part = F.explode(F.array(*(_bucket_key(F.col("bucket"), F.lit(mask), mask=mask) for mask in masks)))
+    pairs = F.col("size").cast("double") * F.col("strays")
+    parts = _count_strays(members.where(has_many_strays).withColumn("part", part), "bucket", "part")
+    costs = buckets.join(parts.groupBy("bucket").agg(F.sum(pairs).alias("pairs_if_cut")), "bucket", "left")
+    choices = costs.select(*buckets.columns, (2 * F.col("pairs_if_cut") < pairs).eqNullSafe(True).alias("is_cut"))
+    decided = join_summary(crowded, scratch_table(choices, "cuts"), ["bucket"], "size")
+    smaller = _narrowed(decided.where("is_cut").withColumn("bucket", part), max_distance, cell_size, level + 1)
+    return decided.where("strays > 0 and not is_cut").drop("is_cut").unionByName(smaller)
+
+
+def _bucket_key(*table: Column, mask: int) -> Column:
+    return F.xxhash64(*table, F.col("fingerprint").bitwiseAND(mask))
+
+
+def _crossing_masks(n_blocks: int, level: int) -> list[int]:
+    """Blocks that take the bits in turn, at a slant that lets each level cut across those before it."""
+    owners = [(bit + level * (bit // n_blocks)) % n_blocks for bit in range(64)]
+    masks = [sum(1 << bit for bit in range(64) if owners[bit] == block) for block in range(n_blocks)]
+    return np.array(masks, np.uint64).view(np.int64).tolist()
+
+
+def _cells_for_strays(members: DataFrame, cell_size: int) -> DataFrame:
+    """Cells in which each stray, a member outside its bucket's largest component, meets every other member."""
+
     def all_cells(size: str) -> Column:
         return F.sequence(F.lit(0), F.ceil(F.col(size) / cell_size) - 1)
 
     as_member = F.transform(all_cells("strays"), lambda cell: F.array(cell, _own_cell("size", cell_size)))
     as_stray = F.transform(all_cells("size"), lambda cell: F.array(_own_cell("strays", cell_size), cell))
-    cells = F.when(F.col("root") == F.col("main.root"), as_member).otherwise(F.concat(as_member, as_stray))
-    members = join_summary(crowded.drop("size"), buckets, ["bucket"], "size").where("strays > 0")
+    must_travel = (F.col("root") != F.col("main_root")) & (F.col("size") > cell_size)
+    cells = F.when(must_travel, F.concat(as_member, as_stray)).otherwise(as_member)
     return members.withColumn("cell", F.explode(cells))
 
 

@@ -9,7 +9,7 @@ from xxhash import xxh64_intdigest
 
 from shelftrail.llm.simhash import block_masks, drop_near_duplicates, link_fingerprints, near_duplicate_groups
 from tests.llm.support import documents, odd_documents, prose
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, measured_work
 
 ALL_BITS = 2**64 - 1
 
@@ -59,6 +59,18 @@ def test_crowded_buckets_lose_no_link(spark, cell_size):
     assert_rows(link_fingerprints(frame(spark, "fingerprint bigint", zip(prints)), 4, cell_size), expected)
 
 
+def test_a_bucket_of_unrelated_fingerprints_is_cut_again(spark):
+    chance = random.Random(6)
+    # All share their upper 13 bits, and so one bucket.
+    unrelated = [chance.getrandbits(51) for _ in range(20_000)]
+    pairs = [(bits, bits ^ sum(1 << bit for bit in chance.sample(range(51), 4))) for bits in unrelated[:500]]
+    prints = frame(spark, "fingerprint bigint", zip([*unrelated, *(close for _, close in pairs)]))
+    with measured_work(spark) as work:
+        assert_rows(link_fingerprints(prints, 4, cell_size=64), [(max(pair), min(pair)) for pair in pairs])
+    # Meeting all others cell by cell would send each of them to over 600 cells.
+    assert work["shuffled"] < 60 * len(unrelated)
+
+
 @pytest.mark.parametrize("fingerprints", [1, 10**7, 10**11])
 def test_close_fingerprints_share_a_key_at_every_size(fingerprints):
     chance, masks = random.Random(5), block_masks(fingerprints, 4)
