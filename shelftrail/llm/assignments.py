@@ -18,7 +18,8 @@ _TARGET = re.compile(
     r"""
       \b(?:key|name)[ \t]*[=:][ \t]*["']?(?P<entry>[\w.:-]++)["']?[\s,]++value[ \t]*[=:]  # name: X, value: ...
     | <(?P<element>[\w.:-]++)>                                                            # <name>...
-    | \b(?:define|setenv|putenv|setProperty|put|set)\(\s*+["'](?P<defined>[\w.:-]++)["']\s*+,
+    | \b(?:define|setdefault|getOrDefault|(?:get|put|set)(?:env|Property)?)
+      \(\s*+["'](?P<defined>[\w.:-]++)["']\s*+,                                           # getenv("NAME", ...
     | \b(?:set|with)_?(?P<setter>\w++)\((?=\s*+["']|\w++\))                               # setName(...
     | (?:\#define|(?m:^)ENV)[ \t]++(?P<declared>\w++)(?=[ \t]++[^\s=])                    # ENV NAME ...
     | (?<![\w.-])--(?P<option>[A-Za-z][\w-]*+)(?=[ \t]++[^\s=:-])                         # --name ...
@@ -45,6 +46,14 @@ _LINE_END = re.compile(r"[ \t]*+(?:$|[\r\n#]|</|--\w)")
 # YAML may give a value a second name, and may write it in indented lines below its key.
 _ANCHOR = re.compile(r"[ \t]++&(\w++)(?=[ \t]++[^\s=])", re.ASCII)
 _INDENTED = re.compile(r"[ \t]++[|>][+-]?[ \t]*+\r?\n( ++)(?P<lines>[^\r\n]++(?:\r?\n\1[^\r\n]*+)*+)")
+# Several names at the start of a line may take as many values, and one value may go to a row of names.
+_UNPACKING = re.compile(
+    r"""^[ \t]*+(?:(?:const|let|local|my|var)[ \t]++)?[(\[]?
+    (?P<names>\$?[\w.]++(?:,[ \t]*+\$?[\w.]++)++)[)\]]?[ \t]*+:?=(?!=)""",
+    re.ASCII | re.MULTILINE | re.VERBOSE,
+)
+_COMMA = re.compile(r"[ \t]*+,\s*+")
+_FURTHER_SIGN = re.compile(r"[ \t]++=[ \t]")
 _INTERPOLATED = re.compile(r"(?:\$\{?|\{)([A-Za-z_][\w.]*)", re.ASCII)
 _OWNER = re.compile(r"\A(?:-+|self\.|this\.|cls\.)")
 
@@ -58,9 +67,23 @@ class Assignment(NamedTuple):
 
 
 def assignments(text: str) -> Iterator[Assignment]:
-    """The assignments of a text in order, including those inside another one's quoted value."""
+    """The assignments of a text in the order they take effect, including those inside another one's quoted value."""
+    done = 0
+    for unpacking in _UNPACKING.finditer(text):
+        names = [_plain(name.strip(" \t$")) for name in unpacking["names"].split(",")]
+        values = _values(text, unpacking.end(), len(names)) if unpacking.start() >= done else []
+        if len(values) == len(names):
+            yield from _single_assignments(text, done, unpacking.start())
+            yield from (Assignment(name, *_parts(terms)) for name, terms in zip(names, values))
+            done = unpacking.end()
+    yield from _single_assignments(text, done, len(text))
+
+
+def _single_assignments(text: str, start: int, end: int) -> Iterator[Assignment]:
+    """The assignments to one name each, whose names stand between two places."""
     bare_end = chain_end = indented_end = 0
-    for target in _TARGET.finditer(text):
+    waiting: list[Assignment] = []
+    for target in _TARGET.finditer(text, start, end):
         if target["in_url"]:
             yield Assignment("password", [target.span("in_url")], _INTERPOLATED.findall(target["in_url"]))
             continue
@@ -72,6 +95,9 @@ def assignments(text: str) -> Iterator[Assignment]:
         terms = list(islice(_terms(text, value_start), 1 if value_start < chain_end else None))
         chain_end = max(chain_end, terms[-1].end() if terms else 0)
         literals, references = _parts(terms)
+        if terms and terms[0].start("reference") > value_start and _FURTHER_SIGN.match(text, terms[0].end()):
+            waiting.append(Assignment(name, literals, references))
+            continue
         if value_start >= indented_end and (indented := _INDENTED.match(text, value_start)):
             literals, indented_end = [indented.span("lines")], indented.end()
         if not literals and target.start() >= bare_end and (bare := _BARE.match(text, value_start)):
@@ -84,6 +110,19 @@ def assignments(text: str) -> Iterator[Assignment]:
         if anchor:
             yield Assignment(anchor[1], literals, references)
         yield Assignment(name, literals, references)
+        while waiting:
+            yield waiting.pop()
+
+
+def _values(text: str, place: int, most: int) -> list[list[re.Match]]:
+    """The terms of each of the first values in a row that commas part."""
+    values = []
+    while len(values) < most and (terms := list(_terms(text, place))):
+        values.append(terms)
+        if not (comma := _COMMA.match(text, terms[-1].end())):
+            break
+        place = comma.end()
+    return values
 
 
 def _plain(name: str) -> str:

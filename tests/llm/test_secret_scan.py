@@ -39,6 +39,13 @@ ASSIGNMENTS = {
     "shared: &common f4ke!\npassword: *common\n": [("propagated", "f4ke!")],
     'String k = "f4ke!";\nclient.setPassword(k);': [("propagated", "f4ke!")],
     'k = "f4ke!"\nurl = f"redis://:{k}@db.invalid"': [("propagated", "f4ke!")],
+    'user, pwd = "wombat1", "f4ke!"': [("literal", "f4ke!")],
+    'const [k, n] = ["f4ke!", "wombat1"];\npwd = k': [("propagated", "f4ke!")],
+    'connect(\n  host, pwd="f4ke!", user="wombat1")': [("literal", "f4ke!")],
+    'pwd = backup = first = "f4ke!"': [("propagated", "f4ke!")],
+    'backup = "stale!1"\npwd = backup = "f4ke!"': [("propagated", "f4ke!")],
+    'k = os.environ.get("DB_PASSWORD", "f4ke!")': [("literal", "f4ke!")],
+    'k = os.getenv("DB_PASSWORD", "")': [],
     "Give the --password option to log in at https://db.invalid:8080/@wombat": [],
     "pwd = a\na = 'too late'": [],
     'pwd = "<your password>"\npass = "****"\nsecret = None': [],
@@ -90,7 +97,8 @@ def test_an_empty_table_has_no_secrets(spark):
 @pytest.mark.parametrize(
     "unit",
     ["a=", 'a="', 'a="\\"', "a = a + a\n", "pwd='''", "a-", "<a>", "pwd: ", "set", "a='b'+", "pwd="]
-    + [" a: |\n", "--a ", "://a:", "a: &a ", "#define ", "setA(a"],
+    + [" a: |\n", "--a ", "://a:", "a: &a ", "#define ", "setA(a"]
+    + ["a, ", "a = ", "a, b = a, b\n", "a, b = 'c',\n", "a, b = '''\n"],
 )
 def test_repetitive_texts_are_scanned_in_linear_time(unit):
     started = time.process_time()
