@@ -15,13 +15,12 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelftrail.llm.characters import bounded_slices
 from shelftrail.llm.corpus import text_hash, whole_text
-from shelftrail.llm.tokenizer import ByteLevelBpe, share_tokenizer
+from shelftrail.llm.tokenizer import TokenizerLoader, share_tokenizer
 from shelftrail.session import checkpoint, scratch_table
 
 CAPACITY = 1024
@@ -41,10 +40,10 @@ def cut_into_pieces(
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
-    tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
+    load_tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
     texts = docs.select(F.col("doc_id").cast("bigint"), text_hash().alias("text_hash"), whole_text().alias("text"))
     return texts.mapInArrow(
-        partial(_cut_batches, tokenizer, capacity, end_id),
+        partial(_cut_batches, load_tokenizer, capacity, end_id),
         "doc_id bigint, text_hash bigint, piece int, start bigint, length bigint, ids binary",
     )
 
@@ -191,12 +190,12 @@ def _place(events: DataFrame) -> DataFrame:
 
 
 def _cut_batches(
-    tokenizer: Broadcast[str], capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]
+    load_tokenizer: TokenizerLoader, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    bpe = ByteLevelBpe(tokenizer.value)
+    tokenizer = load_tokenizer()
     ending = np.array([end_id], "<u4")
     for batch in batches:
-        encoded = bpe.encode(batch["text"])
+        encoded = tokenizer.encode(batch["text"])
         for part in bounded_slices(batch["text"]):
             rows = []
             for owner, body in zip(range(part.stop - part.start), encoded):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelftrail.llm.characters import bounded_slices, offsets_of
 from shelftrail.llm.corpus import whole_text
-from shelftrail.llm.tokenizer import ByteLevelBpe, share_tokenizer
+from shelftrail.llm.tokenizer import TokenizerLoader, share_tokenizer
 from shelftrail.session import scratch_table
 
 COMMON_BYTES = 8 * 1024 * 1024
@@ -35,14 +35,14 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None, common_byte
     A null or empty text has no bytes and no tokens, and long texts are counted whole. Rows with null or
     repeated ids, and repeated rows, each keep their own result. Other columns are ignored.
     """
-    tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
+    load_tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    vocabulary = scratch_table(_vocabulary(texts, tokenizer), "pre-tokens")
+    vocabulary = scratch_table(_vocabulary(texts, load_tokenizer), "pre-tokens")
     is_common = _commonest(vocabulary, common_bytes)
     common = docs.sparkSession.sparkContext.broadcast(vocabulary.where(is_common).drop("occurrences").toArrow())
 
     frequencies = texts.withColumn("variant", _variant(docs)).mapInArrow(
-        partial(_frequencies, tokenizer, common),
+        partial(_frequencies, load_tokenizer, common),
         "doc_id bigint, variant bigint, n_bytes bigint, common_tokens bigint,"
         " rare array<struct<pre_token: string, frequency: bigint>>",
     )
@@ -76,22 +76,22 @@ def _variant(docs: DataFrame) -> Column:
     return F.lit(0).cast("bigint") if ids_are_unique else F.xxhash64("text", F.spark_partition_id())
 
 
-def _vocabulary(texts: DataFrame, tokenizer: Broadcast[str]) -> DataFrame:
+def _vocabulary(texts: DataFrame, load_tokenizer: TokenizerLoader) -> DataFrame:
     """Each distinct ``pre_token`` with its ``occurrences`` and its number of ``pieces``."""
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = ByteLevelBpe(tokenizer.value)
+        tokenizer = load_tokenizer()
         for batch in batches:
             for part in bounded_slices(batch["text"], _SLICE_BYTES):
-                pre_tokens, _ = bpe.pre_tokens(batch["text"][part])
+                pre_tokens, _ = tokenizer.pre_tokens(batch["text"][part])
                 counts = np.bincount(pre_tokens.indices.to_numpy())
                 yield pa.record_batch({"pre_token": pre_tokens.dictionary.cast(pa.string()), "occurrences": counts})
 
     @F.arrow_udf("int")
     def count_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = ByteLevelBpe(tokenizer.value)
+        tokenizer = load_tokenizer()
         for pre_tokens in batches:
-            yield bpe.pieces(pre_tokens).value_lengths().cast(pa.int32())
+            yield tokenizer.pieces(pre_tokens).value_lengths().cast(pa.int32())
 
     return (
         texts.select("text")
@@ -114,16 +114,16 @@ def _commonest(vocabulary: DataFrame, max_bytes: int) -> Column:
 
 
 def _frequencies(
-    tokenizer: Broadcast[str], common: Broadcast[pa.Table], batches: Iterator[pa.RecordBatch]
+    load_tokenizer: TokenizerLoader, common: Broadcast[pa.Table], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Per document, the tokens that its common pre-tokens make, and the frequencies of its rare ones."""
-    bpe = ByteLevelBpe(tokenizer.value)
+    tokenizer = load_tokenizer()
     common_texts = common.value["pre_token"].combine_chunks().cast(pa.large_string())
     common_pieces = common.value["pieces"].combine_chunks()
     for batch in batches:
         for part in bounded_slices(batch["text"], _SLICE_BYTES):
             docs = batch[part]
-            pre_tokens, offsets = bpe.pre_tokens(docs["text"])
+            pre_tokens, offsets = tokenizer.pre_tokens(docs["text"])
             distinct, codes = pre_tokens.dictionary, pre_tokens.indices.to_numpy()
             pieces = common_pieces.take(pc.index_in(distinct, common_texts)).fill_null(0).to_numpy()[codes]
 

@@ -1,4 +1,4 @@
-"""Byte-level BPE in its two steps: cutting texts into pre-tokens, and merging each pre-token into pieces.
+"""Tokenizers in their two steps: cutting texts into pre-tokens, and merging each pre-token into pieces.
 
 Merging is the costly step, but its outcome depends on the pre-token alone. Keeping the steps apart
 lets a job merge each distinct pre-token once instead of at every occurrence.
@@ -9,8 +9,9 @@ from __future__ import annotations
 import json
 import os
 import re
+from abc import ABC, abstractmethod
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -37,47 +38,152 @@ _BYTE_CHARACTERS = np.array([0x100 + _UNPRINTABLE.index(b) if b in _UNPRINTABLE
 _SEPARATOR = 0xFF
 _PRE_TOKENS_PER_CALL = 4096
 _GROUP_BYTES = 16 * 1024 * 1024
+_ID_LISTS = pa.large_list(pa.uint32())
 
+TokenizerLoader = Callable[[], "TwoStepTokenizer"]
 
-def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast[str]:
-    """Send a ``tokenizers`` JSON file to the executors, which need no copy of their own.
 
-    The default is ``DEFAULT_TOKENIZER`` in the folder that ``TOKENIZER_DIR`` names. Anything but plain
-    byte-level BPE is refused, since its pre-tokens would be cut differently.
+def share_tokenizer(spark: SparkSession, path: str | None = None) -> TokenizerLoader:
+    """Broadcast a ``tokenizers`` .json or ``sentencepiece`` .model file, and return what loads it in a task.
+
+    The default is ``DEFAULT_TOKENIZER`` in the folder that ``TOKENIZER_DIR`` names. A tokenizer whose
+    pieces depend on more than their own pre-token is refused, since its ids would come out wrong.
     """
     if path is None and "TOKENIZER_DIR" not in os.environ:
         raise ValueError("give the path of a tokenizer or set TOKENIZER_DIR")
     file = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-    if file.suffix != ".json" or file.stat().st_size > MAX_TOKENIZER_BYTES:
-        raise ValueError(f"{file} is not a JSON tokenizer of at most {MAX_TOKENIZER_BYTES} bytes")
-    definition = file.read_text(encoding="utf-8")
-    if not _is_plain_byte_level(json.loads(definition)):
-        raise ValueError(f"{file} is not a byte-level BPE tokenizer without normalisation")
-    return spark.sparkContext.broadcast(definition)
-
-
-def _is_plain_byte_level(definition: dict) -> bool:
-    cutting = definition.get("pre_tokenizer") or {}
-    added = definition.get("added_tokens", ())
-    return (
-        definition.get("normalizer") is None
-        and cutting.get("type") == "ByteLevel"
-        and cutting.get("use_regex", True)
-        and not cutting.get("add_prefix_space")
-        and not definition["model"].get("dropout")
-        and not any(token["single_word"] or token["lstrip"] or token["rstrip"] for token in added)
-        and all(re.fullmatch("[!-~]+", token["content"]) for token in added)
-        and all(chr(character) in definition["model"]["vocab"] for character in _BYTE_CHARACTERS)
-    )
-
-
-class ByteLevelBpe:
-    """Gives the ids of the ``tokenizers`` library: special strings in a text are tokens, and none is added."""
-
-    def __init__(self, definition: str) -> None:
+    if file.stat().st_size > MAX_TOKENIZER_BYTES:
+        raise ValueError(f"{file} is not a tokenizer of at most {MAX_TOKENIZER_BYTES} bytes")
+    definition = file.read_bytes()
+    families = {".json": (ByteLevelBpe, JsonTokenizer), ".model": (SentencePieces,)}.get(file.suffix, ())
+    family = next((family for family in families if family.suits(definition)), None)
+    if family is None:
+        raise ValueError(f"{file} is not a .json or .model tokenizer that merges each pre-token on its own")
+    shared = spark.sparkContext.broadcast(definition)
+    return lambda: family(shared.value)
+
+
+class TwoStepTokenizer(ABC):
+    """Gives the ids of a tokenizer's own library, which also decides on special strings. None is added."""
+
+    @staticmethod
+    @abstractmethod
+    def suits(definition: bytes) -> bool:
+        """Whether the class is exact for the tokenizer with this file content."""
+
+    @abstractmethod
+    def pre_tokens(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The pre-tokens of all texts in a row, and the offsets at which each text's pre-tokens begin."""
+
+    @abstractmethod
+    def pieces(self, pre_tokens: pa.Array) -> pa.LargeListArray:
+        """The ids of each pre-token."""
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text. Texts are taken in groups, within which every distinct pre-token is merged once."""
+        for group in bounded_slices(texts, _GROUP_BYTES):
+            yield from self._encode_group(texts[group])
+            pa.default_memory_pool().release_unused()
+
+    def _encode_group(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        cut = [self.pre_tokens(texts[part]) for part in bounded_slices(texts)]
+        shared = pa.chunked_array([pre_tokens for pre_tokens, _ in cut]).unify_dictionaries().chunks
+        pieces = self.pieces(shared[0].dictionary)
+        for pre_tokens, (_, offsets) in zip(shared, cut):
+            in_order = pieces.take(pre_tokens.indices)
+            yield from np.split(in_order.values.to_numpy(), in_order.offsets.to_numpy()[offsets[1:-1]])
+
+
+def _special_strings(library: Tokenizer) -> re.Pattern:
+    """Finds a tokenizer's added tokens in a text, the longest first, as its only group."""
+    specials = sorted((token.content for token in library.get_added_tokens_decoder().values()), key=len, reverse=True)
+    return re.compile(f"({'|'.join(map(re.escape, specials))})" if specials else r"\A((?!))")
+
+
+def _in_a_row(pre_tokens_by_text: list[list[str]]) -> tuple[pa.DictionaryArray, np.ndarray]:
+    lists = pa.array(pre_tokens_by_text, pa.large_list(pa.large_string()))
+    return lists.values.dictionary_encode(), lists.offsets.to_numpy()
+
+
+class JsonTokenizer(TwoStepTokenizer):
+    """Any ``tokenizers`` file with a pre-tokenizer, such as WordPiece. The library normalises and cuts."""
+
+    # A pre-token's first character says which kind it is, as normalised text may spell a special string.
+    _ORDINARY, _SPECIAL = "o", "s"
+
+    def __init__(self, definition: bytes) -> None:
+        self._library = Tokenizer.from_buffer(definition)
+        self._special = _special_strings(self._library)
+
+    @staticmethod
+    def suits(definition: bytes) -> bool:
+        settings = json.loads(definition)
+        by_context = ["single_word", "lstrip", "rstrip", *(["normalized"] if settings.get("normalizer") else [])]
+        return (
+            settings.get("pre_tokenizer") is not None
+            and '"prepend_scheme": "first"' not in json.dumps(settings["pre_tokenizer"])
+            and not settings["model"].get("dropout")
+            and not any(token[option] for token in settings.get("added_tokens", ()) for option in by_context)
+        )
+
+    def pre_tokens(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        return _in_a_row([list(self._cut(text)) for text in texts.to_pylist()])
+
+    def pieces(self, pre_tokens: pa.Array) -> pa.LargeListArray:
+        return pa.array([self._ids(tagged[0], tagged[1:]) for tagged in pre_tokens.to_pylist()], _ID_LISTS)
+
+    def _cut(self, text: str) -> Iterator[str]:
+        normalizer, cutter = self._library.normalizer, self._library.pre_tokenizer
+        for number, part in enumerate(self._special.split(text)):
+            if number % 2:
+                yield self._SPECIAL + part
+            elif part:
+                words = cutter.pre_tokenize_str(part if normalizer is None else normalizer.normalize_str(part))
+                yield from (self._ORDINARY + word for word, _ in words)
+
+    def _ids(self, kind: str, pre_token: str) -> list[int]:
+        if kind == self._SPECIAL:
+            return [self._library.token_to_id(pre_token)]
+        return [token.id for token in self._library.model.tokenize(pre_token)]
+
+
+class SentencePieces(TwoStepTokenizer):
+    """A ``sentencepiece`` model in which no piece reaches from one word into the blanks before the next."""
+
+    # The library writes a blank as this character.
+    _BLANK = "\u2581"
+    _WORD = re.compile(f"{_BLANK}+[^{_BLANK}]*|[^{_BLANK}]+")
+
+    def __init__(self, definition: bytes) -> None:
+        # Imported here, so that executors need the package only for this kind of file.
+        from sentencepiece import SentencePieceProcessor
+
+        self._library = SentencePieceProcessor(model_proto=definition)
+
+    @staticmethod
+    def suits(definition: bytes) -> bool:
+        library, blank = SentencePieces(definition)._library, SentencePieces._BLANK
+        return not any(blank in library.id_to_piece(number).lstrip(blank) for number in range(len(library)))
+
+    def pre_tokens(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        return _in_a_row([self._WORD.findall(self._library.normalize(text)) for text in texts.to_pylist()])
+
+    def pieces(self, pre_tokens: pa.Array) -> pa.LargeListArray:
+        """The library adds or strips blanks at the start of a text, so words are merged behind a stand-in."""
+        stand_in, encode = "a", self._library.encode
+        skip = len(encode(stand_in))
+        words = pre_tokens.to_pylist()
+        ids = [encode(stand_in + word)[skip:] if word.startswith(self._BLANK) else encode(word) for word in words]
+        return pa.array(ids, _ID_LISTS)
+
+
+class ByteLevelBpe(TwoStepTokenizer):
+    """Plain byte-level BPE, whose cuts are simple enough to be made for many texts at once."""
+
+    def __init__(self, definition: bytes) -> None:
         # Spark already gives every core a task.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._merger = Tokenizer.from_str(definition)
+        self._merger = Tokenizer.from_buffer(definition)
         self._library_cut = self._merger.pre_tokenizer.pre_tokenize_str
         self._merger.pre_tokenizer = CharDelimiterSplit(chr(_BYTE_CHARACTERS[_SEPARATOR]))
         self._merger.no_truncation()
@@ -85,8 +191,22 @@ class ByteLevelBpe:
         vocabulary = self._merger.get_vocab()
         self._piece_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
         self._kinds = CharacterTable(self._kind_of)
-        specials = [token.content for token in self._merger.get_added_tokens_decoder().values()]
-        self._special = re.compile("|".join(map(re.escape, sorted(specials, key=len, reverse=True))) or r"\A(?!)")
+        self._special = _special_strings(self._merger)
+
+    @staticmethod
+    def suits(definition: bytes) -> bool:
+        settings = json.loads(definition)
+        cutting = settings.get("pre_tokenizer") or {}
+        return (
+            JsonTokenizer.suits(definition)
+            and settings.get("normalizer") is None
+            and cutting.get("type") == "ByteLevel"
+            and cutting.get("use_regex", True)
+            and not cutting.get("add_prefix_space")
+            and not any(map(settings["model"].get, ("continuing_subword_prefix", "end_of_word_suffix")))
+            and all(re.fullmatch("[!-~]+", token["content"]) for token in settings.get("added_tokens", ()))
+            and all(chr(character) in settings["model"]["vocab"] for character in _BYTE_CHARACTERS)
+        )
 
     def pieces(self, pre_tokens: pa.Array) -> pa.LargeListArray:
         """The ids of each pre-token. They are merged in bulk, and told apart again by their lengths in bytes."""
@@ -101,22 +221,7 @@ class ByteLevelBpe:
         offsets = np.searchsorted(offsets_of(self._piece_bytes[ids]), offsets_of(pc.binary_length(content).to_numpy()))
         return pa.LargeListArray.from_arrays(offsets, ids)
 
-    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """The ids of each text. Texts are taken in groups, within which every distinct pre-token is merged once."""
-        for group in bounded_slices(texts, _GROUP_BYTES):
-            yield from self._encode_group(texts[group])
-            pa.default_memory_pool().release_unused()
-
-    def _encode_group(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        cut = [self.pre_tokens(texts[part]) for part in bounded_slices(texts)]
-        shared = pa.chunked_array([pre_tokens for pre_tokens, _ in cut]).unify_dictionaries().chunks
-        pieces = self.pieces(shared[0].dictionary)
-        for pre_tokens, (_, offsets) in zip(shared, cut):
-            in_order = pieces.take(pre_tokens.indices)
-            yield from np.split(in_order.values.to_numpy(), in_order.offsets.to_numpy()[offsets[1:-1]])
-
     def pre_tokens(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-        """The pre-tokens of all texts in a row, and the offsets at which each text's pre-tokens begin."""
         strings = texts.to_pylist()
         joined = "".join(strings)
         text_offsets = offsets_of(np.fromiter(map(len, strings), np.int64))

@@ -1,5 +1,6 @@
 """Pre-tokens and token counts against the tokenizer's own library."""
 
+import json
 import os
 import random
 from collections import Counter
@@ -8,18 +9,21 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from shelftrail.llm.token_counts import count_tokens
-from shelftrail.llm.tokenizer import ByteLevelBpe
+from shelftrail.llm.tokenizer import ByteLevelBpe, share_tokenizer
 from tests.llm.support import documents, library_ids, library_tokenizer, odd_documents, prose
 from tests.support import assert_rows, rows, session_settings
 
 FRAGMENTS = [*"'stmdS \n\t\r\x1c\x85\xa0 ́.!<|1²é漢😀", "re", "ve", "ll", "  ", "<|endoftext|>", "word"]
+MORE_FRAGMENTS = [*FRAGMENTS, "<|ENDOFTEXT|>", "<|startoftext|>", "<s>", "<unk>", "\u2581", 20 * " ", "İ", "Σ"]
 
 
 @pytest.fixture(scope="module")
 def bpe():
-    return ByteLevelBpe(library_tokenizer().to_str())
+    return ByteLevelBpe(library_tokenizer().to_str().encode())
 
 
 @settings(max_examples=600, deadline=None, database=None)
@@ -51,7 +55,35 @@ def test_tables_without_any_token(spark):
     assert_rows(count_tokens(documents(spark, [(1, None), (1, "")])), 2 * [(1, 0, 0)])
 
 
-@pytest.mark.parametrize("name", ["word_bpe_49k.json", "piece_bpe_32k.model"])
-def test_tokenizers_that_cut_differently_are_refused(spark, name):
+@pytest.fixture(scope="module", params=["word_bpe_49k.json", "piece_bpe_32k.model"])
+def other(request, spark):
+    """A tokenizer of another kind: its path, its two-step form and the encoding of its own library."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], request.param)
+    two_step = share_tokenizer(spark, path)()
+    if path.endswith(".model"):
+        return path, two_step, SentencePieceProcessor(model_file=path).encode
+    library = Tokenizer.from_file(path)
+    return path, two_step, lambda text: library.encode(text, add_special_tokens=False).ids
+
+
+@settings(max_examples=600, deadline=None, database=None)
+@given(st.lists(st.lists(st.sampled_from(MORE_FRAGMENTS) | st.characters(codec="utf-8")).map("".join), min_size=1))
+def test_other_kinds_of_tokenizer_give_the_ids_of_their_library(other, texts):
+    _, two_step, encode = other
+    assert [ids.tolist() for ids in two_step.encode(pa.array(texts))] == list(map(encode, texts))
+
+
+def test_other_kinds_of_tokenizer_give_the_counts_of_their_library(spark, other):
+    path, _, encode = other
+    chance = random.Random(4)
+    docs = [*((number, "".join(chance.choices(MORE_FRAGMENTS, k=80))) for number in range(300)), *odd_documents()]
+    expected = [(doc_id, len((text or "").encode()), len(encode(text or ""))) for doc_id, text in docs]
+    assert_rows(count_tokens(documents(spark, docs), path, common_bytes=2_000), expected)
+
+
+@pytest.mark.parametrize("cutting", [None, {"type": "Metaspace", "replacement": "_", "prepend_scheme": "first"}])
+def test_tokenizers_without_independent_pre_tokens_are_refused(spark, tmp_path, cutting):
+    path = tmp_path / "tokenizer.json"
+    path.write_text(json.dumps(json.loads(library_tokenizer().to_str()) | {"pre_tokenizer": cutting}))
     with pytest.raises(ValueError, match="is not a"):
-        count_tokens(documents(spark, []), os.path.join(os.environ["TOKENIZER_DIR"], name))
+        count_tokens(documents(spark, []), str(path))
