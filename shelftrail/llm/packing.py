@@ -57,16 +57,23 @@ def pack_documents(
 ) -> DataFrame:
     """The pieces of :func:`cut_into_pieces`, each with ``ids_crc32``, its ``sequence_id`` and its ``offset`` there.
 
-    Sequences are filled from offset 0 without holes. Without ``keep_ids`` the result is only the plan,
-    and no ids are stored or shuffled.
+    Sequences are filled from offset 0 without holes. The plan is made from lengths alone, and the ids
+    are shuffled once, to join it. Without ``keep_ids`` the result is only the plan, and none are stored.
 
     A null or empty text is one piece that holds ``end_id``, and long texts are packed whole. Every row
     is packed, also repeated ones and those with a null id. Pieces of equal length are ranked by id, so
     the result does not depend on the order of rows. Other columns are ignored.
     """
     pieces = cut_into_pieces(docs, capacity, end_id, tokenizer_path).withColumn("ids_crc32", F.crc32("ids"))
-    pieces = scratch_table(pieces if keep_ids else pieces.drop("ids"), "pieces")
-    return best_fit(pieces, capacity, ["doc_id", "text_hash", "piece"]).drop("text_hash")
+
+    def plan(stored: DataFrame) -> DataFrame:
+        return best_fit(stored, capacity, ["doc_id", "text_hash", "piece"]).drop("text_hash")
+
+    if not keep_ids:
+        return plan(scratch_table(pieces.drop("ids"), "pieces"))
+    numbered = scratch_table(pieces.withColumn("number", F.monotonically_increasing_id()), "pieces")
+    packed = plan(numbered.drop("ids")).join(numbered.select("number", "ids").hint("merge"), "number")
+    return packed.select(*pieces.drop("text_hash").columns, "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
