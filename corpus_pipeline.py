@@ -1,48 +1,70 @@
 """From raw documents to packed training sequences.
 
-Each stage takes what the one before it kept. All but the last return the columns they were given.
+Each stage takes what the one before it kept. All but the last return the columns they were given,
+whatever their names. Every stage reads long texts whole and gives no rows for an empty table.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelftrail.llm.corpus import read_corpus_table
+from shelftrail.llm.corpus import read_corpus_table, stored_once
 from shelftrail.llm.decontamination import decontaminate
 from shelftrail.llm.language_id import fit_language_model, keep_identified
 from shelftrail.llm.packing import pack_documents
 from shelftrail.llm.secret_scan import MASK, mask_secrets
 from shelftrail.llm.simhash import drop_near_duplicates
 from shelftrail.operators.skew import spread
-from shelftrail.session import scratch_table
+from shelftrail.session import output_folder
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the documents' labels, and drop documents in which none makes up half."""
+    """Learn the languages from the documents' labels, and drop documents in which none makes up half.
+
+    Null texts and those without a letter go. A row with a null ``lang`` teaches nothing but is judged
+    like any other. Exactly half is enough to stay, and repeated rows stay or go together.
+    """
     docs = spread(docs)
     return keep_identified(docs, fit_language_model(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of close SimHash fingerprints."""
+    """Keep the document with the smallest id of each group of close SimHash fingerprints.
+
+    Null and empty texts fall into one group. Null ids rank last, equal ids are ranked by a hash of
+    their text, and one of repeated rows stays.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the folder's benchmark."""
+    """Drop documents that hold a passage of the folder's benchmark.
+
+    Null and empty texts stay. Rows with a null or shared id are judged by their own text, and repeated
+    rows stay or go together.
+    """
     return decontaminate(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret, and bring ``n_chars`` up to date where a text holds a mask."""
+    """Mask every secret, and bring ``n_chars`` up to date where a text holds a mask.
+
+    Every row stays, also repeated ones and those with nulls. A null or empty text is left as it is.
+    """
     length = F.when(F.col("text").contains(MASK), F.length("text")).otherwise(F.col("n_chars"))
     return mask_secrets(docs).withColumn("n_chars", length)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a training sequence."""
-    return pack_documents(docs, keep_ids=False)
+    """Place every piece of every document, with its token ``ids``, in a training sequence.
+
+    A null or empty text is one piece that holds the end-of-document id. Repeated rows and null ids
+    are packed like any other, and pieces of equal length are placed in the order of their ids.
+    """
+    return pack_documents(docs)
 
 
 STAGES = [
@@ -54,9 +76,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each one's result as Parquet on shared storage."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents, storing each one's result as Parquet on shared storage.
+
+    With ``output_dir`` the results are kept there, and a run that is started again goes on after the
+    last finished stage. Other documents therefore need a folder of their own.
+    """
+    folder = output_folder(spark, output_dir)
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = scratch_table(stage(spark, docs, sf_dir), name)
+        docs = stored_once(spark, f"{folder}/{name}", partial(stage, spark, docs, sf_dir))
     return docs

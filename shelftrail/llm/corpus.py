@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftrail.session import scratch_table
+from shelftrail.sources.commits import commit, committed
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -28,6 +29,13 @@ def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFra
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def stored_once(spark: SparkSession, path: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The table at ``path``, which is computed only if no earlier run has finished writing it."""
+    if not committed(spark, path):
+        commit(compute(), path, "rows")
+    return spark.read.parquet(committed(spark, path)["rows"])
+
+
 def whole_text(name: str = "text") -> Column:
     """A text column with null as the empty text, and U+FFFD for bytes that are not UTF-8."""
     return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))

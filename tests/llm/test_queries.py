@@ -3,6 +3,7 @@
 import hashlib
 import html
 import re
+import struct
 
 import duckdb
 import pytest
@@ -12,6 +13,7 @@ import corpus_pipeline
 from shelftrail.llm import queries, sql
 from shelftrail.llm.cli import main
 from shelftrail.llm.corpus import SCHEMAS, join_listed, read_corpus_table, text_hash
+from shelftrail.llm.packing import assemble_sequences
 from shelftrail.session import scratch_table
 from tests.llm.support import documents, library_ids, odd_documents, prose, with_clashing_columns
 from tests.support import assert_rows, frame, read_records
@@ -94,6 +96,23 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert kept.agg(F.sum("length")).first()[0] == sum(len(library_ids(row.text)) + 1 for row in outputs[3].collect())
 
 
+def test_a_stopped_pipeline_goes_on_and_gives_the_ids_to_train_on(spark, tmp_path, monkeypatch):
+    # The token is made up for the test.
+    folder = write_corpus(spark, tmp_path, [(1, f"{prose(1, 50)} token=n0t-a-real-one")], [])
+    *cleaning, packing = corpus_pipeline.STAGES
+
+    def stop(*_):
+        raise InterruptedError
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*cleaning, (packing[0], stop)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, folder, f"{tmp_path}/out")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*((name, stop) for name, _ in cleaning), packing])
+    [sequence] = assemble_sequences(corpus_pipeline.run(spark, folder, f"{tmp_path}/out")).collect()
+    expected = [*library_ids(f"{prose(1, 50)} token=[SECRET]"), 2]
+    assert bytes(sequence.ids) == struct.pack(f"<{len(expected)}I", *expected)
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).isEmpty()
 
