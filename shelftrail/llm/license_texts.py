@@ -112,6 +112,30 @@ _TEXTS = {
     "MPL-2.0": (_MOZILLA_HEADER, ()),
 }
 
+# Licences too long to print here, as ``catalogue_digests`` describes their published texts: id, canonical length,
+# opening and digest. Those with an appendix on how to apply them are listed without and with it.
+_PUBLISHED = """
+Apache-2.0         7428 apachelicensever e5973be2bfbeb124ea99d765ba259a425d123f4b33b3acb078ceb3a802d757fa
+Apache-2.0         8273 apachelicensever f60f8d2e92e99fe178d9276783a2fd857f8a3f6edf37446a099e0483cebce6d2
+Artistic-1.0-Perl  4832 theartisticlicen e1fa9a11cce5cc6214496f02833af373a6b77897fa3287b804c2488f505d058c
+CC0-1.0            5589 creativecommonsl f4f76c8c2fd605d5a8b4fa44eb8d0716159bc5d353ab92d6481e930f99f7f38d
+GFDL-1.2-only     16243 gnufreedocumenta 7f680bb30ce988da72d9c640b90bd38caa0beddc54d0cf6a194b13ba1514ff1b
+GFDL-1.3-only     18258 gnufreedocumenta 400b9f45d5fcf25d60d6e3941e0d1075bdee475eca6d07237e613e4b00438c87
+GPL-1.0-only       7753 gnugeneralpublic b22d0014afa3d8206ec00cbd7a0f9e8e23f9791a5f46503216030214cb375911
+GPL-1.0-only       9624 gnugeneralpublic 8d7b6513ec44fe18503ceaeebd256daabb73f38e97cbff7b4820175996051597
+GPL-2.0-only      11955 gnugeneralpublic 3f4f55ef8c3c9732171ec35fe19de593a34a9657aabe4e69a32242e85e18b370
+GPL-2.0-only      14116 gnugeneralpublic 5fc8d1eb79e6808272a01e6e9ae6b8d734050881e58db56a51c96db3926d9367
+GPL-3.0-only      25627 gnugeneralpublic 738df34e2c8313007e67a213ce17c5f623a2c4da84f673c2cc306f21c5bfd593
+GPL-3.0-only      27620 gnugeneralpublic 3e5c1b3c1d71807cd53cebdb49dc5a8b1338d829bb2d0ca3b6d77ca29778e8d4
+LGPL-2.0-only     18379 gnulibrarygenera 8e47f47c0d29da672548a42b493f9daa7feda94b5e786242cf6886d175bd5674
+LGPL-2.0-only     19844 gnulibrarygenera e43923c76919f9b75b46bcc51c06a20dee05448dcf544403007b9fcfb282e09f
+LGPL-2.1-only     19266 gnulessergeneral 0ee3efb78dfadae0e3b326d8c0d94336441c1fe32fbd6fbdbc4e4e87750bb6d9
+LGPL-2.1-only     20729 gnulessergeneral 4e1e3e9cd73c69530de9be8b40e9c7cd22f65a2c41687179891e336be3b83495
+LGPL-3.0-only      5854 gnulessergeneral a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98
+MPL-1.1           18645 mozillapubliclic 53c8158fd9e5836e06dd3720254f8992253d1b60fdcc6326be976d618adef4f3
+MPL-2.0           11895 mozillapubliclic 8634c42508452655a2ebcde0805ce2f94498dba6c0d3d4c998a10575633b395d
+"""
+
 # The terms that Creative Commons licences combine, and the combinations that exist.
 _COMMONS_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
 _COMMONS_KINDS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
@@ -156,3 +180,10 @@ def known_texts() -> Iterator[tuple[str, str]]:
     for spdx_id, names in _names():
         yield spdx_id, f"SPDX-License-Identifier: {spdx_id}"
         yield from ((spdx_id, notice.format(name)) for name in names for notice in _NOTICES)
+
+
+def published_digests() -> Iterator[tuple[str, int, str, str]]:
+    """The id, canonical length, opening and digest of each long licence text."""
+    for line in _PUBLISHED.strip().splitlines():
+        spdx_id, length, opening, digest = line.split()
+        yield spdx_id, int(length), opening, digest

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftrail.llm.corpus import text_hash, whole_text
-from shelftrail.llm.license_texts import known_texts
+from shelftrail.llm.license_texts import known_texts, published_digests
 from shelftrail.session import scratch_table
 
 # Far more than all published licences need: a digest with its id and opening takes about 100 bytes.
@@ -57,6 +57,19 @@ def built_in_catalogue(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(pa.table({"license": ids, "text": texts}))
 
 
+def catalogue_digests(catalogue: DataFrame) -> DataFrame:
+    """The ``digest``, ``license``, ``opening`` and ``length`` of each text in its canonical form, unless empty."""
+    texts = catalogue.where("license is not null").select("license", _bare_lines(whole_text()).alias("lines"))
+    canonical = F.col("canonical")
+    digests = texts.withColumn("canonical", _canonical(F.col("lines"))).select(
+        F.sha2(canonical, 256).alias("digest"),
+        "license",
+        F.substring(canonical, 1, _OPENING).alias("opening"),
+        F.length(canonical).alias("length"),
+    )
+    return digests.where("length > 0")
+
+
 def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
     """Look each document (``doc_id, text``) up in a catalogue (``license, text``), by default the built-in one.
 
@@ -64,6 +77,7 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     that is a known one; and ``licenses``, the sorted ids whose digest equals that of the entire text,
     or else of an entire paragraph or line of it. A long licence text is also found where it stands whole
     among other lines, as in the header of a source file. One that a sentence merely mentions is not found.
+    The full GNU, Apache, Mozilla and CC0 texts are known by their digests, whatever the catalogue.
 
     A null text counts as empty and has no licence. Long texts are read whole. Repeated rows give one
     result, null ids are kept, and other columns are ignored. Only one row per document is shuffled.
@@ -96,11 +110,13 @@ def _passage_digests(docs: DataFrame, long_texts: DataFrame) -> DataFrame:
     # The row without a length stands for the opening line itself.
     openings = long_texts.select("opening", F.explode(F.array(length, F.lit(None))).alias("length")).distinct()
     larger_parts = F.array_except(F.concat(F.array(bare), F.split(bare, r"\n\n+")), "lines")
+    # A title may be shorter than an opening, which then runs on into the next line.
+    two_lines = F.concat_ws("", *(F.left(line, F.lit(2 * _OPENING)) for line in (passage, F.get("lines", place + 1))))
     passages = (
         docs.select("doc_id", text_hash().alias("text_hash"), _bare_lines(whole_text()).alias("bare"))
         .withColumn("lines", F.split(bare, r"\n+"))
         .select("*", F.posexplode(F.concat("lines", larger_parts)).alias("place", "passage"))
-        .withColumn("opening", F.when(place < F.size("lines"), _canonical_start(passage, F.lit(_OPENING))))
+        .withColumn("opening", F.when(place < F.size("lines"), _canonical_start(two_lines, F.lit(_OPENING))))
         .join(F.broadcast(openings), "opening", "left")
     )
     run = _canonical_start(F.array_join(F.slice("lines", place + 1, length), ""), length)
@@ -131,15 +147,10 @@ def _canonical_start(bare: Column, length: Column) -> Column:
 
 
 def _known_digests(catalogue: DataFrame) -> DataFrame:
-    texts = catalogue.where("license is not null").select("license", _bare_lines(whole_text()).alias("lines"))
-    canonical = F.col("canonical")
-    digests = texts.withColumn("canonical", _canonical(F.col("lines"))).select(
-        F.sha2(canonical, 256).alias("digest"),
-        "license",
-        F.substring(canonical, 1, _OPENING).alias("opening"),
-        F.length(canonical).alias("length"),
-    )
-    known = scratch_table(digests.where("length > 0").distinct(), "licenses")
+    digests = catalogue_digests(catalogue)
+    published = pa.table(list(zip(*published_digests())), names=["license", "length", "opening", "digest"])
+    published = catalogue.sparkSession.createDataFrame(published).withColumn("length", F.col("length").cast("int"))
+    known = scratch_table(digests.unionByName(published).distinct(), "licenses")
     size = known.agg(F.sum(F.octet_length(F.concat("digest", "license", "opening")))).first()[0] or 0
     if size > MAX_CATALOGUE_BYTES:
         raise ValueError(f"the catalogue's digests take more than {MAX_CATALOGUE_BYTES} bytes")

@@ -3,12 +3,16 @@
 import hashlib
 import re
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from shelftrail.llm.license_texts import known_texts
 from shelftrail.llm.licenses import scan_licenses
 from tests.llm.support import documents, odd_documents, prose, with_clashing_columns
 from tests.support import assert_rows, frame, plan_of
 
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
 REPORT = ["doc_id", "is_license_text", "licenses"]
 FULL_TEXTS = {spdx_id: text for spdx_id, text in reversed(list(known_texts())) if len(text) > 180}
 
@@ -54,6 +58,20 @@ def test_whole_licence_texts_are_found_among_other_lines(spark):
     assert_rows(found, [(number, False, licenses) for number, licenses in enumerate(cases.values())])
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="needs the licence texts that Debian systems carry")
+def test_long_published_licences_are_known_by_their_digests(spark):
+    cases = {}
+    for name, spdx_id in {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0-only", "GPL-3": "GPL-3.0-only"}.items():
+        text = (SYSTEM_LICENSES / name).read_text()
+        terms = "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])
+        cases[text.replace("[yyyy] [name of copyright owner]", "2031 Wombat").replace("\n", "\r\n")] = (True, [spdx_id])
+        cases[terms.upper()] = (True, [spdx_id])
+        cases[f"{prose(1, 30)}\n{terms}\n{prose(2, 30)}"] = (False, [spdx_id])
+        cases[terms.replace("You may", "You may not", 1)] = (False, [])
+    found = scan_licenses(documents(spark, enumerate(cases))).select(REPORT)
+    assert_rows(found, [(number, *verdict) for number, verdict in enumerate(cases.values())])
+
+
 def test_a_catalogue_of_ones_own_and_odd_rows(spark):
     entries = [("Own", "Use it well."), ("Own", "USE IT WELL"), ("Twin", "use-it-well"), ("Blank", "..."), (None, "x")]
     catalogue = with_clashing_columns(frame(spark, "license string, text string", [*entries, ("Null", None)]))
