@@ -52,20 +52,27 @@ _PLACEHOLDER = re.compile(
 _CHARACTER_CLASSES = tuple(map(re.compile, (r"[^\W\d_]", r"[a-z][A-Z]", r"\d", r"[^\w\s.,-]")))
 
 _ANY_SIGN = "|".join([SIGNS, *(pattern for pattern, _ in _PATTERNS.values())])
-_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "score": pa.float64()}))
+_SPAN = pa.struct(
+    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "score": pa.float64(), "match_start": pa.int64()}
+)
 
 
 class Span(NamedTuple):
-    """A secret's place in its text, in code points and end exclusive."""
+    """A secret's place in its text, in code points and end exclusive.
+
+    The match that found it runs from ``match_start`` to the same end. That of an 'assign' begins at its
+    keyword, such as ``token`` in ``token = "..."``; all others begin with the secret itself.
+    """
 
     kind: str
     start: int
     end: int
     score: float
+    match_start: int
 
 
 def find_secrets(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """Add ``secrets`` to each row: the ``kind, start, end, score`` of those in its ``text``, by start and kind.
+    """Add ``secrets`` to each row: a :class:`Span` for each of those in its ``text``, by start and kind.
 
     The kinds 'assign', 'access' and 'hex' come from fixed patterns, leftmost and without overlap within
     a kind, and score 1. A 'literal' is assigned to a sensitive name and a 'propagated' one reaches such
@@ -75,9 +82,9 @@ def find_secrets(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     whatever its other columns hold; an existing column ``secrets`` is replaced. Nothing is shuffled.
     """
 
-    @F.arrow_udf("array<struct<kind: string, start: bigint, end: bigint, score: double>>")
+    @F.arrow_udf("array<struct<kind: string, start: bigint, end: bigint, score: double, match_start: bigint>>")
     def secret_spans(texts: pa.Array) -> pa.Array:
-        return pa.array([scan(text, min_score) if text else [] for text in _suspects(texts)], _SPANS)
+        return pa.array([scan(text, min_score) if text else [] for text in _suspects(texts)], pa.list_(_SPAN))
 
     return docs.withColumn("secrets", secret_spans(whole_text()))
 
@@ -98,7 +105,7 @@ def mask_secrets(docs: DataFrame, min_score: float = MIN_SCORE, mask: str = MASK
 def scan(text: str, min_score: float = MIN_SCORE) -> list[Span]:
     """The secrets of one text."""
     spans = [
-        Span(kind, *found.span(1), 1.0)
+        Span(kind, *found.span(1), 1.0, found.start())
         for kind, (pattern, least) in _PATTERNS.items()
         for found in re.finditer(pattern, text, re.ASCII)
         if len(found[1]) >= least
@@ -136,7 +143,7 @@ def _scored_literals(text: str) -> Iterator[Span]:
             inherited[source] = max(inherited[source], sensitivity)
         kind = "literal" if own == sensitivity else "propagated"
         for start, end in steps[number].literals:
-            yield Span(kind, start, end, sensitivity * _plausibility(text[start:end]))
+            yield Span(kind, start, end, sensitivity * _plausibility(text[start:end]), start)
 
 
 def _sensitivity(name: str) -> float:

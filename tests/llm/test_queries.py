@@ -128,9 +128,29 @@ def test_a_query_runs_from_the_command_line(spark, tmp_path):
 def test_the_secret_report_digests_pattern_matches_and_lists_all_spans(spark, tmp_path):
     # The credentials are made up for the test.
     folder = write_corpus(spark, tmp_path, [(1, f"pwd='f4ke!' 😀 token={24 * 'a'}"), (2, None)], [])
-    matches = "assign:20:44,hex:20:44"
+    matches = "assign:14:44,hex:20:44"
     expected = [
         (1, 1, 0, 1, hashlib.sha256(matches.encode()).hexdigest(), f"literal:5:10,{matches}"),
         (2, 0, 0, 0, hashlib.sha256().hexdigest(), ""),
     ]
     assert_rows(queries.secret_report(spark, folder), expected)
+
+
+def test_the_secret_report_locates_and_orders_assignments_by_their_whole_match(spark, tmp_path):
+    # The credentials are made up for the test.
+    texts = [
+        f"""é {{"db_PassWord" : 'f4ke-1', "token": "short"}} apikey=AKIA{16 * "Z"}""",
+        'pwd = "token=f4ke-1"',
+        "secret=token=f4ke-1",
+    ]
+
+    def digest(matches):
+        return hashlib.sha256(matches.encode()).hexdigest()
+
+    password, key = "assign:7:26", "assign:47:74,access:54:74"
+    expected = [
+        (0, 2, 1, 0, digest(f"{password},{key}"), f"{password},literal:39:44,{key}"),
+        (1, 1, 0, 0, digest("assign:7:19"), "assign:7:19,literal:7:19"),
+        (2, 1, 0, 0, digest("assign:0:19"), "assign:0:19"),
+    ]
+    assert_rows(queries.secret_report(spark, write_corpus(spark, tmp_path, enumerate(texts), [])), expected)
